@@ -48,17 +48,16 @@ def cluster_stores(mix: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
     seeds = _pilot(mix).groupBy("line_id").applyInPandas(
         lambda sample: _seed(sample, k), "line_id string, means array<array<double>>, anchors array<string>"
     )
-    # One store per cluster is pinned to it, so that no cluster can run empty.
-    pinned = mix.join(seeds, "line_id").selectExpr("*", "nullif(array_position(anchors, store_id), 0) AS pin")
-    stores = materialize(_measure(pinned.drop("anchors")), "clusters")
+    first_slot = "int(coalesce(nullif(array_position(anchors, store_id), 0), nearest)) AS slot"
+    assigned = materialize(_measure(mix.join(seeds, "line_id")).selectExpr(*mix.columns, first_slot), "clusters")
     for _ in range(MAX_ITERATIONS):
-        stores = stores.selectExpr("line_id", "store_id", "shares", "pin", "nearest AS slot")
-        means = materialize(_means(stores), "means")
+        means = materialize(_means(assigned), "means")
         packed = means.groupBy("line_id").agg(*named(means="sort_array(collect_list(struct(slot, mean))).mean"))
-        stores = materialize(_measure(stores.join(packed, "line_id")), "clusters")
+        stores = materialize(_measure(assigned.join(packed, "line_id")), "clusters")
         moving = stores.groupBy("line_id").agg(*named(share="avg(int(slot != nearest))"))
         if moving.where(f"share > {SETTLED_SHARE}").isEmpty():
             break
+        assigned = _reassign(stores)
 
     means = means.selectExpr("*", f"row_number() {over(['line_id'], 'least_store')} AS cluster")
     members = stores.join(means.select("line_id", "slot", "cluster"), ["line_id", "slot"])
@@ -73,11 +72,20 @@ def _measure(stores: DataFrame) -> DataFrame:
     distance = "round(aggregate(zip_with(shares, mean, (a, b) -> a - b), 0D, (total, d) -> total + d * d), 14)"
     return (
         stores.selectExpr("*", f"transform(means, mean -> {distance}) AS distances")
-        .selectExpr("*", "int(coalesce(pin, array_position(distances, array_min(distances)))) AS nearest")
+        .selectExpr("*", "int(array_position(distances, array_min(distances))) AS nearest")
         .drop("means")
     )
 
 
+def _reassign(stores: DataFrame) -> DataFrame:
+    """Move each store to its nearest mean. A cluster that all its stores would leave keeps the closest of them."""
+    keeper = "if(bool_or(slot = nearest), NULL, min_by(store_id, struct(element_at(distances, slot), store_id)))"
+    keepers = stores.groupBy("line_id", "slot").agg(*named(keeper=keeper))
+    return stores.join(keepers, ["line_id", "slot"]).selectExpr(
+        "line_id", "store_id", "shares", "if(store_id = keeper, slot, nearest) AS slot"
+    )
+
+
 def _means(stores: DataFrame) -> DataFrame:
     return (
         stores.selectExpr("line_id", "slot", "store_id", "posexplode(shares) AS (position, share)")

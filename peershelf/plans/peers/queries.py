@@ -76,13 +76,13 @@ def peer_groups(
     spark: SparkSession,
     data_dir: str,
     *,
-    min_cosine: float = 0.98,
-    min_overlap: int = 5,
+    link_cosine: float = 0.98,
+    link_overlap: int = 5,
     period: date = SCHEDULE.train_period,
     rules: Rules = RULES,
 ) -> DataFrame:
     """Sub-clusters of a store type: the stores that chains of very close peers tie together."""
-    groups = linked_groups(Peers.open(spark, data_dir, [period], rules).vectors, rules, min_cosine, min_overlap)
+    groups = linked_groups(Peers.open(spark, data_dir, [period], rules).vectors, rules, link_cosine, link_overlap)
     return groups.selectExpr(*TYPE_LINE, "store_id", "group_id", "n_members")
 
 

@@ -11,6 +11,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where the aggregation behind it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job generates several hundred classes, and the jobs share most of them: compile and warm them up once.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

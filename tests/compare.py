@@ -64,3 +64,10 @@ def assert_same_rows(actual, expected, rtol: float = 1e-9, atol: float = 2e-9, t
         elif not left.equals(right):
             row = next(index for index, (one, other) in enumerate(zip(left, right)) if one != other)
             raise AssertionError(f"{name}: {actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}")
+
+
+def values(rows: DataFrame, *columns: str) -> list:
+    """The given columns as sorted tuples, or as plain values if there is one column. Nulls sort first."""
+    found = [tuple(row) for row in rows.selectExpr(*columns).collect()]
+    found.sort(key=lambda row: [(value is not None, value) for value in row])
+    return found if len(columns) > 1 else [value for value, in found]
