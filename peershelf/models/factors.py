@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from peershelf.functions import named
 from peershelf.functions.stats import over
 from peershelf.keys import GROUP, STORE, STORE_ITEM
+from peershelf.operators.joins import lookup, match
 from peershelf.operators.skew import running_total
 from peershelf.sources.scratch import materialize
 from peershelf.tuning import limit
@@ -69,12 +70,9 @@ def complete_matrix(observed: DataFrame, stores: DataFrame, items: DataFrame) ->
     """`pred_tf` for each store and each item of its group, beside `real_tf` where the store carries the item."""
     ranges = items.groupBy(*GROUP).agg(*named(items="collect_list(struct(item_id, level, factors AS item_factors))"))
     product = "aggregate(zip_with(factors, item_factors, (a, b) -> a * b), level, (total, term) -> total + term)"
-    return (
-        stores.join(ranges, GROUP)
-        .selectExpr(*STORE, "factors", "inline(items)")
-        .selectExpr(*STORE_ITEM, f"{product} AS pred_tf")
-        .join(observed, STORE_ITEM, "left")
-        .selectExpr(*STORE_ITEM, "int(tf IS NOT NULL) AS carried", "tf AS real_tf", "pred_tf")
+    cells = lookup(stores, ranges, GROUP).selectExpr(*STORE, "factors", "inline(items)")
+    return match(cells.selectExpr(*STORE_ITEM, f"{product} AS pred_tf"), observed, STORE_ITEM, "left").selectExpr(
+        *STORE_ITEM, "int(tf IS NOT NULL) AS carried", "tf AS real_tf", "pred_tf"
     )
 
 

@@ -15,6 +15,7 @@ from peershelf.functions import named
 from peershelf.functions.numeric import sigmoid
 from peershelf.functions.sampling import uniform
 from peershelf.models.batches import Batch, map_groups
+from peershelf.operators.joins import lookup
 from peershelf.sources.scratch import materialize
 from peershelf.tuning import limit
 
@@ -56,7 +57,7 @@ def fit_large_groups(
     names = ["intercept", *terms]
     pilot_rows = limit(rows.sparkSession, "pilotRows")
     groups = rows.groupBy(*keys).agg(*named(size="count(*)", mixed=f"min({target}) < max({target})")).where("mixed")
-    pilot = rows.join(groups, list(keys)).where(f"{uniform(row_id, 'pilot')} * size < {pilot_rows}")
+    pilot = lookup(rows, groups, keys).where(f"{uniform(row_id, 'pilot')} * size < {pilot_rows}")
     start = f"array({', '.join(f'coalesce({name}, 0D)' for name in names)})"
     state = groups.join(fit_small_groups(pilot, keys, terms, target, penalty), list(keys), "left").select(
         *keys, *named(point=start, best=start, best_loss="double('inf')", done=f"size <= {pilot_rows}")
@@ -74,7 +75,7 @@ def score(rows: DataFrame, models: DataFrame, keys: Sequence[str], terms: Mappin
     """Add `probability` and the class `predicted` to the rows that have a model."""
     linear = " + ".join(["intercept", *(f"{weight} * {feature}" for weight, feature in terms.items())])
     return (
-        rows.join(models.selectExpr(*keys, "intercept", *terms), list(keys))
+        lookup(rows, models.selectExpr(*keys, "intercept", *terms), keys)
         .selectExpr(*rows.columns, f"{sigmoid(linear)} AS probability")
         .selectExpr("*", "int(round(probability, 6) > 0.5) AS predicted")
     )
@@ -90,7 +91,7 @@ def _step(
     gradient = [f"sum((p - {target}) * {a}) + {ridge[i]}D * first(point[{i}])" for i, a in x]
     hessian = [f"sum(p * (1 - p) * {a} * {b}) + {ridge[i] * (i == j)}D" for i, a in x for j, b in x]
     sums = (
-        rows.join(state.select(*keys, "point"), list(keys))
+        lookup(rows, state.select(*keys, "point"), keys)
         .selectExpr("*", " + ".join(f"point[{i}] * {a}" for i, a in x) + " AS z")
         .selectExpr("*", f"{sigmoid('z')} AS p")
         .groupBy(*keys)

@@ -10,6 +10,7 @@ from peershelf.config import Rules
 from peershelf.functions import named
 from peershelf.functions.sampling import uniform
 from peershelf.keys import GROUP, STORE
+from peershelf.operators.joins import lookup, match
 from peershelf.operators.prediction import predict
 from peershelf.operators.similarity import nearest
 from peershelf.operators.tiles import Side
@@ -27,7 +28,7 @@ _LEFT_OVER = Side("served IS NULL", "n_left")
 def _with_left_over(vectors: DataFrame, served: DataFrame) -> DataFrame:
     """The vectors of the groups that have stores outside `served`, with the columns `_LEFT_OVER` reads."""
     marked = vectors.join(served.selectExpr(*STORE, "true AS served").distinct(), STORE, "left")
-    return marked.join(marked.where(_LEFT_OVER.member).groupBy(*GROUP).agg(*named(n_left="count(*)")), GROUP)
+    return lookup(marked, marked.where(_LEFT_OVER.member).groupBy(*GROUP).agg(*named(n_left="count(*)")), GROUP)
 
 
 def approximate_nearest(vectors: DataFrame, k: int, recall: float = 0.97) -> DataFrame:
@@ -66,11 +67,11 @@ def _search_cells(vectors: DataFrame, k: int, recall: float) -> DataFrame:
         .where(f"n_probes <= {MOST_PROBES}")
     )
 
-    visits = closest.join(materialize(depths, "probes"), GROUP).where("probe <= n_probes")
+    visits = lookup(closest, materialize(depths, "probes"), GROUP).where("probe <= n_probes")
     cell = [*GROUP, "cell"]
     sizes = visits.groupBy(*cell).agg(*named(n_visitors="count(*)", n_residents="count_if(probe = 1)"))
     return nearest(
-        vectors.join(visits.join(sizes, cell), STORE),
+        match(vectors, lookup(visits, sizes, cell), STORE),
         k,
         keys=cell,
         stores=Side(size="n_visitors"),
@@ -91,8 +92,8 @@ def predict_from_panel(vectors: DataFrame, rules: Rules, per_item: int = 600, mi
     if sizes.where("sampled").isEmpty():
         return predict(vectors, rules)
 
-    drawn = drawn.join(sizes, GROUP)
+    drawn = lookup(drawn, sizes, GROUP)
     estimates = predict(drawn, rules, partners=panel, stands_for="stands_for")
-    trusted = estimates.join(sizes, GROUP).where(f"NOT sampled OR n_peers >= {min_panel_peers}")
+    trusted = lookup(estimates, sizes, GROUP).where(f"NOT sampled OR n_peers >= {min_panel_peers}")
     trusted = materialize(trusted.select(estimates.columns), "estimates")
     return trusted.unionByName(predict(_with_left_over(drawn.where("sampled"), trusted), rules, stores=_LEFT_OVER))

@@ -11,7 +11,7 @@ from peershelf.functions import named
 from peershelf.functions.calendar import month_of
 from peershelf.functions.stats import over, weighted_mean, weighted_sd
 from peershelf.keys import STORE, STORE_ITEM
-from peershelf.operators.joins import join_null_safe
+from peershelf.operators.joins import lookup
 from peershelf.operators.mart import with_daily_rates
 from peershelf.operators.skew import describe
 
@@ -34,7 +34,7 @@ def tally(receipts: DataFrame) -> DataFrame:
 
 def with_class(rows: DataFrame, items: DataFrame) -> DataFrame:
     """Add the item's `class_id`."""
-    return rows.join(items.select("item_id", "class_id"), "item_id", "left")
+    return lookup(rows, items.select("item_id", "class_id"), ["item_id"], "left")
 
 
 def with_promo(rows: DataFrame, calendar: DataFrame, discount_first: bool = False) -> DataFrame:
@@ -42,8 +42,7 @@ def with_promo(rows: DataFrame, calendar: DataFrame, discount_first: bool = Fals
     keys = [key for key in ("item_id", "yyyymm") if key in calendar.columns]
     tags = calendar.selectExpr(*keys, f"{'promo_disc_first' if discount_first else 'promo'} AS promo")
     return (
-        rows.withColumn("yyyymm", F.expr(month_of("period_start")))
-        .join(tags, keys, "left")
+        lookup(rows.withColumn("yyyymm", F.expr(month_of("period_start"))), tags, keys, "left")
         .withColumn("promo", F.expr("coalesce(promo, 'NONE')"))
         .drop("yyyymm")
     )
@@ -55,9 +54,9 @@ def expand_sets(rows: DataFrame, stores: DataFrame, recipes: DataFrame, split_am
     Adds `region_id`, `sold_item_id` and `from_set`. Line, class and promotion stay those of the sold item,
     and a component that is itself a set is not opened further.
     """
-    located = rows.join(stores.select("store_id", "region_id"), "store_id", "left")
+    located = lookup(rows, stores.select("store_id", "region_id"), ["store_id"], "left")
     return (
-        join_null_safe(located, recipes, ["item_id"], ["region_id"], "left")
+        lookup(located, recipes, ["item_id"], "left", nullable=["region_id"])
         .withColumnRenamed("item_id", "sold_item_id")
         .withColumns(
             {
@@ -73,9 +72,9 @@ def expand_sets(rows: DataFrame, stores: DataFrame, recipes: DataFrame, split_am
 
 def with_item_name(expanded: DataFrame, items: DataFrame) -> DataFrame:
     """Add `item_name`; a component without a name goes by the name of its set."""
+    components = lookup(expanded, items.selectExpr("item_id", "item_name AS own_name"), ["item_id"], "left")
     return (
-        expanded.join(items.selectExpr("item_id", "item_name AS own_name"), "item_id", "left")
-        .join(items.selectExpr("item_id AS sold_item_id", "item_name AS sold_name"), "sold_item_id", "left")
+        lookup(components, items.selectExpr("item_id AS sold_item_id", "item_name AS sold_name"), ["sold_item_id"], "left")
         .withColumn("item_name", F.expr("coalesce(own_name, sold_name)"))
         .drop("own_name", "sold_name")
     )
@@ -103,9 +102,9 @@ def group_moments(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*OUTLIER_GROUP).agg(*_moments())
 
 
-def join_moments(rows: DataFrame, moments: DataFrame, how: str = "left") -> DataFrame:
-    """Look up each row's outlier group. Adaptive execution splits the join where a group is hot."""
-    return join_null_safe(rows, moments, [*STORE, "promo"], ["class_id"], how)
+def join_moments(rows: DataFrame, moments: DataFrame) -> DataFrame:
+    """The rows whose outlier group has `moments`, with those. A missing class is a class of its own."""
+    return lookup(rows, moments, [*STORE, "promo"], nullable=["class_id"])
 
 
 def with_moments(rows: DataFrame, colocated: bool = False) -> DataFrame:
@@ -117,7 +116,8 @@ def with_moments(rows: DataFrame, colocated: bool = False) -> DataFrame:
 
 def group_statistics(rows: DataFrame, colocated: bool = False) -> DataFrame:
     """Size, mean, deviation and quartiles of quantity and amount per outlier group."""
-    values = rows.unpivot([*OUTLIER_GROUP, "n"], MEASURES, "measure", "value")
+    # Unlike `unpivot`, `stack` keeps the partitioning.
+    values = rows.selectExpr(*OUTLIER_GROUP, "n", "stack(2, 'qty', qty, 'amt', amt) AS (measure, value)")
     described = describe(values, [*OUTLIER_GROUP, "measure"], "value", {"q1": 0.25, "q3": 0.75}, "n", colocated)
     side_by_side = {
         f"{measure}_{statistic}": f"max({statistic}) FILTER (WHERE measure = '{measure}')"

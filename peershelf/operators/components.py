@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from peershelf.config import Rules
 from peershelf.functions import named
 from peershelf.keys import GROUP, STORE
+from peershelf.operators.joins import lookup
 from peershelf.operators.tiles import Tile, map_tiles
 from peershelf.sources.scratch import materialize
 
@@ -24,7 +25,8 @@ def linked_groups(vectors: DataFrame, rules: Rules, min_cosine: float, min_overl
 
     roots = settle_links(map_tiles(vectors, spanning_links, "store_id string, link string", unordered=True))
     members = vectors.join(roots, STORE, "left").selectExpr(*STORE, "coalesce(link, store_id) AS group_id")
-    return members.join(members.groupBy("group_id", *GROUP).agg(*named(n_members="count(*)")), ["group_id", *GROUP])
+    sizes = members.groupBy("group_id", *GROUP).agg(*named(n_members="count(*)"))
+    return lookup(members, sizes, ["group_id", *GROUP])
 
 
 def settle_links(links: DataFrame) -> DataFrame:
@@ -36,17 +38,14 @@ def settle_links(links: DataFrame) -> DataFrame:
     links = materialize(links, "links")
     while True:
         least = links.groupBy(*STORE).agg(*named(least="min(link)"))
-        rewired = (
-            links.join(least, STORE)
-            .join(least.selectExpr("store_id AS link", *GROUP, "least AS ahead"), ["link", *GROUP], "left")
-            .select(
-                *GROUP,
-                *named(
-                    store_id="if(link = least, store_id, link)",
-                    link="if(link = least, coalesce(ahead, link), least)",
-                    changed="link != least OR ahead IS NOT NULL",
-                ),
-            )
+        onward = least.selectExpr("store_id AS link", *GROUP, "least AS ahead")
+        rewired = lookup(lookup(links, least, STORE), onward, ["link", *GROUP], "left").select(
+            *GROUP,
+            *named(
+                store_id="if(link = least, store_id, link)",
+                link="if(link = least, coalesce(ahead, link), least)",
+                changed="link != least OR ahead IS NOT NULL",
+            ),
         )
         passed = materialize(rewired.groupBy(*STORE, "link").agg(*named(changed="bool_or(changed)")), "links")
         links = passed.drop("changed")

@@ -9,6 +9,7 @@ from peershelf.functions import named
 from peershelf.functions.numeric import rounded
 from peershelf.functions.stats import over
 from peershelf.keys import STORE_LINE
+from peershelf.operators.joins import match
 from peershelf.operators.masterdata import PROMO_KINDS
 from peershelf.periods import next_period
 
@@ -69,9 +70,9 @@ def build_frame(labelled: DataFrame, indicators: DataFrame, planner_labels: Data
         f"bool_or(split = '{split}' AND label = {label}) {over(STORE_LINE)}" for split in ("train", "test") for label in (0, 1)
     )
     return (
-        labelled.selectExpr("*", f"if(period_start = DATE '{train_period}', 'train', 'test') AS split")
+        match(labelled, judged, ["store_id", "item_id", "period_start"], "left")
+        .selectExpr("*", f"if(period_start = DATE '{train_period}', 'train', 'test') AS split")
         .join(indicators, ["item_id", "split"], "left")
-        .join(judged, ["store_id", "item_id", "period_start"], "left")
         .where(f"split = 'test' OR ({complete})")
         .selectExpr(*FRAME_COLUMNS, f"{all_kinds} AS usable")
         .where("usable")

@@ -1,4 +1,7 @@
-"""Joins on keys in which a missing value is a value like any other."""
+"""The two kinds of join that need care at scale. Neither forces a broadcast.
+
+Both compare `keys` as usual and `nullable` so that null matches null, and keep the key columns of the left side.
+"""
 
 from collections.abc import Sequence
 
@@ -6,10 +9,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], nullable: Sequence[str], how: str = "inner"
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", nullable: Sequence[str] = ()
+) -> DataFrame:
+    """Join `rows`, of which one key may hold a large share, to a `table` that has no null in its first key.
+
+    Spark broadcasts the table while it is small. Beyond that, adaptive execution splits hot keys, but only if
+    both sides come straight out of a shuffle, which a table just aggregated by the same keys does not. Comparing
+    the first key null-safely changes no match and gives the table a shuffle of its own.
+    """
+    return _join(rows, table, [*keys, *nullable], [*keys[:1], *nullable], how)
+
+
+def match(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", nullable: Sequence[str] = ()
 ) -> DataFrame:
-    """Equi-join on `keys` and on `nullable`, where null matches null. Key columns come from `left`."""
-    renamed = {key: f"_other_{key}" for key in [*keys, *nullable]}
-    condition = " AND ".join(f"{key} {'<=>' if key in nullable else '='} {other}" for key, other in renamed.items())
+    """Join two tables that both grow with the data, by sorting and merging.
+
+    Spark's size estimates behind compressed files and Python steps are far too low to risk a broadcast on.
+    """
+    return _join(left, right.hint("merge"), [*keys, *nullable], nullable, how)
+
+
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: Sequence[str], how: str) -> DataFrame:
+    renamed = {key: f"_other_{key}" for key in keys}
+    condition = " AND ".join(f"{key} {'<=>' if key in null_safe else '='} {other}" for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())

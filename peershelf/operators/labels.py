@@ -7,6 +7,7 @@ from peershelf.functions import named
 from peershelf.functions.calendar import last_day_of, period_before
 from peershelf.functions.stats import over
 from peershelf.keys import GROUP, STORE, STORE_ITEM
+from peershelf.operators.joins import match
 
 
 def top_sellers(item_daily: DataFrame, top_share: float) -> DataFrame:
@@ -29,7 +30,7 @@ def _as_outcome(rows: DataFrame, *columns: str) -> DataFrame:
 def attach_labels(predictions: DataFrame, labels: DataFrame, stores: DataFrame) -> DataFrame:
     """Add the next period's `label` and `target_qty`, for items sold then in stores open beyond this period."""
     return (
-        predictions.join(_as_outcome(labels, "label", "daily_qty AS target_qty"), STORE_ITEM)
+        match(predictions, _as_outcome(labels, "label", "daily_qty AS target_qty"), STORE_ITEM)
         .join(stores.select("store_id", "close_date"), "store_id")
         .where(f"close_date IS NULL OR close_date > {last_day_of('period_start')}")
         .drop("close_date")
@@ -52,7 +53,7 @@ def backtest(predictions: DataFrame, item_daily: DataFrame) -> DataFrame:
     `naive_rmse` is the error of assuming that a carried item goes on selling as it did.
     """
     return (
-        predictions.join(_as_outcome(item_daily, "daily_qty AS next_qty"), STORE_ITEM, "left")
+        match(predictions, _as_outcome(item_daily, "daily_qty AS next_qty"), STORE_ITEM, "left")
         .groupBy(*GROUP, "carried")
         .agg(
             *named(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from peershelf.functions import named
 from peershelf.functions.calendar import period_of
+from peershelf.operators.joins import lookup, match
 
 # Till codes of a completed sale, in the order in which a rejected line is charged to them.
 SALE_TESTS = {
@@ -55,7 +56,7 @@ def receipt_items(sales: DataFrame) -> DataFrame:
 
 def assign_groups(rows: DataFrame, items: DataFrame, types: DataFrame) -> DataFrame:
     """Add `line_id` and `store_type`: a row counts once for each type its store has in the item's line."""
-    return rows.join(items.select("item_id", "line_id"), "item_id").join(types, ["store_id", "line_id"])
+    return lookup(lookup(rows, items.select("item_id", "line_id"), ["item_id"]), types, ["store_id", "line_id"])
 
 
 def operating_days(headers: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def count_days(masks: DataFrame) -> DataFrame:
 
 def with_sale_days(rows: DataFrame, masks: DataFrame) -> DataFrame:
     """Add `sale_days`, null for a store without receipt headers in the period."""
-    return rows.join(count_days(masks), ["store_id", "period_start"], "left")
+    return lookup(rows, count_days(masks), ["store_id", "period_start"], "left")
 
 
 def with_daily_rates(rows: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def change_status(after: DataFrame, before: DataFrame) -> DataFrame:
     earlier = before.selectExpr(*MART_KEY, "true AS existed", *(f"{name} AS old_{name}" for name in measures))
     same = " AND ".join(f"coalesce(abs({name} - old_{name}) < 1e-6, {name} <=> old_{name})" for name in measures)
     receipt_first = ["receipt_id", *(key for key in MART_KEY if key != "receipt_id")]
-    return after.join(earlier, receipt_first, "left").selectExpr(
+    return match(after, earlier, receipt_first, "left").selectExpr(
         *MART_COLUMNS, f"CASE WHEN existed IS NULL THEN 'inserted' WHEN {same} THEN 'unchanged' ELSE 'updated' END AS status"
     )
 

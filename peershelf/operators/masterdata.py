@@ -94,7 +94,7 @@ def typed_stores(store_types: DataFrame) -> DataFrame:
 def set_recipes(components: DataFrame) -> DataFrame:
     """What each set holds per region; a component counts once, and only with at least one unit."""
     return (
-        components.where("component_id IS NOT NULL AND factor >= 1")
+        components.where("item_id IS NOT NULL AND component_id IS NOT NULL AND factor >= 1")
         .groupBy("item_id", "region_id", "component_id")
         .agg(*named(factor="max(factor)"))
         .selectExpr("*", "count(*) OVER (PARTITION BY item_id, region_id) AS n_components")

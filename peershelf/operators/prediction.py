@@ -13,6 +13,7 @@ from peershelf.functions import named
 from peershelf.functions.numeric import quantity_of, rounded
 from peershelf.functions.stats import over
 from peershelf.keys import GROUP, STORE, STORE_ITEM
+from peershelf.operators.joins import lookup
 from peershelf.operators.similarity import peer_cosine
 from peershelf.operators.tiles import EVERY_STORE, Side, Tile, map_tiles
 
@@ -34,8 +35,10 @@ def _describe_cells(tile: Tile, store: np.ndarray, item: np.ndarray) -> dict:
 
 
 def _add_tiles(parts: DataFrame, sums: list[str]) -> DataFrame:
+    """Add up the `sums` per store and item; the other columns are the same in every tile."""
+    values = [name for name in parts.columns if name not in STORE_ITEM]
     return parts.groupBy(*STORE_ITEM).agg(
-        *named(**{fact: f"max({fact})" for fact in _FACTS}, **{name: f"sum({name})" for name in sums})
+        *named(**{name: f"sum({name})" if name in sums else f"any_value({name})" for name in values})
     )
 
 
@@ -129,13 +132,14 @@ def predict(
         at = store, _ = np.nonzero(n_carrying)
         first_of_store = np.diff(store, prepend=-1) > 0
         return _describe_cells(tile, *at) | {
+            "threshold": tile.stores.column("threshold")[store],
             "weighted": (cosine @ tile.partners.weights)[at],
             "similarity": (cosine @ tile.partners.carried)[at],
             "n_carrying": n_carrying[at].astype(np.int64),
             "new_peers": is_peer.sum(axis=1).astype(np.int64)[store] * first_of_store,
         }
 
-    columns = f"{_CELL_COLUMNS}, weighted double, similarity double, n_carrying bigint, new_peers bigint"
+    columns = f"{_CELL_COLUMNS}, threshold int, weighted double, similarity double, n_carrying bigint, new_peers bigint"
     # A store gets one row per item and tile, and one shuffle by store serves both the sums and the window.
     parts = map_tiles(vectors, peer_sums, columns, stores=stores, partners=partners).repartition(*STORE)
     sums = _add_tiles(parts, ["weighted", "similarity", "n_carrying", "new_peers"])
@@ -151,6 +155,5 @@ def with_names(rows: DataFrame, stores: DataFrame, items: DataFrame) -> DataFram
 
 def with_carry_rates(predictions: DataFrame, rarity: DataFrame) -> DataFrame:
     """Add the shares of the store's peers, and of all stores of its type, that sell the item."""
-    return predictions.selectExpr("*", "n_carrying / n_peers AS peer_carry_rate").join(
-        rarity.selectExpr(*GROUP, "item_id", "type_carry_rate"), ["item_id", *GROUP], "left"
-    )
+    rated = lookup(predictions, rarity.selectExpr(*GROUP, "item_id", "type_carry_rate"), ["item_id", *GROUP], "left")
+    return rated.selectExpr("*", "n_carrying / n_peers AS peer_carry_rate")

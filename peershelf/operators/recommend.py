@@ -10,7 +10,7 @@ from peershelf.config import Rules
 from peershelf.functions import named
 from peershelf.functions.stats import over, quantile
 from peershelf.keys import GROUP, STORE, STORE_ITEM, TYPE_LINE
-from peershelf.operators.joins import join_null_safe
+from peershelf.operators.joins import lookup, match
 from peershelf.operators.stock import spared
 
 
@@ -20,7 +20,8 @@ def _rank(rows: DataFrame, order: str, rules: Rules) -> DataFrame:
 
 def _with_profit(rows: DataFrame, prices: DataFrame, how: str) -> DataFrame:
     margins = prices.selectExpr("item_id", "region_id", "price - cost AS margin")
-    return join_null_safe(rows, margins, ["item_id"], ["region_id"], how).selectExpr("*", "margin * pred_qty AS pred_profit")
+    priced = lookup(rows, margins, ["item_id"], how, nullable=["region_id"])
+    return priced.selectExpr("*", "margin * pred_qty AS pred_profit")
 
 
 def best_items(scores: DataFrame) -> DataFrame:
@@ -40,7 +41,8 @@ def rank_candidates(scores: DataFrame, prices: DataFrame, carry_rates: DataFrame
     """
     common = carry_rates.where(f"carry_rate >= {rules.min_carry_rate}").select(*TYPE_LINE, "item_id", "carry_rate")
     wanted = scores.where("predicted = 1 AND carried = 0").join(barred, "item_id", "left_anti")
-    return _rank(_with_profit(wanted, prices, "inner").join(common, ["item_id", *TYPE_LINE]), "pred_qty DESC, item_id", rules)
+    allowed = lookup(_with_profit(wanted, prices, "inner"), common, ["item_id", *TYPE_LINE])
+    return _rank(allowed, "pred_qty DESC, item_id", rules)
 
 
 def rank_weakest(scored: DataFrame, prices: DataFrame, rules: Rules) -> DataFrame:
@@ -59,7 +61,7 @@ def pair_swaps(weakest: DataFrame, candidates: DataFrame, rules: Rules) -> DataF
         return rows.withColumnsRenamed({column: f"{prefix}_{column}" for column in rows.columns if column not in place})
 
     return (
-        join_null_safe(side(weakest, "out"), side(candidates, "in"), [*STORE, "rank"], [rules.shelf_column])
+        match(side(weakest, "out"), side(candidates, "in"), [*STORE, "rank"], nullable=[rules.shelf_column])
         .where(f"round(in_pred_qty - greatest(out_pred_qty, out_real_qty), 9) > {rules.min_gain}")
         .selectExpr("*", "coalesce(round(in_pred_profit - out_pred_profit, 4) > 0, false) AS profit_up")
     )
@@ -78,12 +80,12 @@ def shelf_limits(candidates: DataFrame, rules: Rules) -> DataFrame:
 
 def with_most_candidates(limits: DataFrame) -> DataFrame:
     """Add `n_most`, the greatest number of candidates on any shelf of the type and line."""
-    return limits.join(limits.groupBy(*GROUP).agg(*named(n_most="max(n_candidates)")), GROUP)
+    return lookup(limits, limits.groupBy(*GROUP).agg(*named(n_most="max(n_candidates)")), GROUP)
 
 
 def replaceable(weakest: DataFrame, limits: DataFrame, rules: Rules) -> DataFrame:
     """Carried items whose predicted and real sales the shelf's best candidate matches or beats."""
-    return join_null_safe(weakest, limits, STORE, [rules.shelf_column]).where(
+    return match(weakest, limits, STORE, nullable=[rules.shelf_column]).where(
         "round(greatest(pred_qty, real_qty), 9) <= round(max_pred_qty, 9)"
     )
 

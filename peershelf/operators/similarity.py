@@ -10,6 +10,7 @@ from peershelf.config import Rules
 from peershelf.functions import named
 from peershelf.functions.stats import over
 from peershelf.keys import GROUP, STORE, STORE_LINE, TYPE_LINE
+from peershelf.operators.joins import lookup
 from peershelf.operators.tiles import EVERY_STORE, Side, Tile, map_tiles
 
 
@@ -177,7 +178,7 @@ def compare_peers(vectors: DataFrame, before: date, after: date, rules: Rules) -
     listed = {name: f"if(sum({name}) >= {rules.min_peers}, sum({name}), 0)" for name in ("n_before", "n_after")}
     columns = "store_id string, n_before bigint, n_after bigint, n_common bigint"
     return (
-        map_tiles(paired.join(sizes, TYPE_LINE), counts, columns, keys=TYPE_LINE)
+        map_tiles(lookup(paired, sizes, TYPE_LINE), counts, columns, keys=TYPE_LINE)
         .groupBy(*TYPE_LINE, "store_id")
         .agg(*named(**listed, n_common=f"if(least(sum(n_before), sum(n_after)) >= {rules.min_peers}, sum(n_common), 0)"))
         .where("n_before + n_after > 0")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from peershelf.functions import named
 from peershelf.functions.stats import over, weighted_mean, weighted_sd
-from peershelf.operators.joins import join_null_safe
+from peershelf.operators.joins import lookup
 from peershelf.sources.scratch import materialize
 from peershelf.tuning import limit
 
@@ -51,7 +51,7 @@ def running_total(
         .select(*keys, "slice", *named(before=f"sum(size) {over(keys, 'slice')} - size", total=f"sum(size) {over(keys)}"))
     )
     return (
-        join_null_safe(sliced, offsets, ["slice"], keys)
+        lookup(sliced, offsets, ["slice"], nullable=keys)
         .withColumn("running", F.expr(f"before + sum({weight}) {over([*keys, 'slice'], order)}"))
         .drop("slice", "before")
     )

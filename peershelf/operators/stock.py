@@ -8,6 +8,7 @@ from peershelf.functions import named
 from peershelf.functions.calendar import between, in_periods
 from peershelf.functions.text import store_of_code
 from peershelf.keys import TYPE_LINE
+from peershelf.operators.joins import match
 from peershelf.operators.skew import describe
 
 STOCK_KEY = ["store_id", "item_id"]
@@ -45,7 +46,7 @@ def carry_rates(scored: DataFrame, stock: DataFrame, active: DataFrame) -> DataF
     """Per type, line and item, the scored stores that received or sold it, as a share of the active stores."""
     handled = stock.where("buy_qty > 0 OR sold_qty > 0").select(*STOCK_KEY).distinct()
     return (
-        scored.join(handled, STOCK_KEY)
+        match(scored, handled, STOCK_KEY)
         .groupBy(*TYPE_LINE, "item_id")
         .agg(*named(n_stores="count(*)"))
         .join(active, TYPE_LINE)
@@ -55,7 +56,7 @@ def carry_rates(scored: DataFrame, stock: DataFrame, active: DataFrame) -> DataF
 
 def with_sell_through(rows: DataFrame, stock: DataFrame) -> DataFrame:
     """Add the `sell_through` of the row's store and item, null if unknown."""
-    return rows.join(sell_through(stock).select(*STOCK_KEY, "sell_through"), STOCK_KEY, "left")
+    return match(rows, sell_through(stock).select(*STOCK_KEY, "sell_through"), STOCK_KEY, "left")
 
 
 def profile_sell_through(rows: DataFrame, limit: float) -> DataFrame:

@@ -14,6 +14,7 @@ from peershelf.functions import named
 from peershelf.functions.numeric import inverse_store_frequency, term_frequency
 from peershelf.functions.stats import over, quantile
 from peershelf.keys import GROUP, STORE
+from peershelf.operators.joins import lookup
 from peershelf.operators.skew import running_total
 
 # A cleaned total sells unless its daily quantity is known to be zero.
@@ -44,10 +45,10 @@ def item_rarity(frequencies: DataFrame, group: Sequence[str] = GROUP, corpus: Se
 
 
 def with_fence(rarity: DataFrame, quartiles: str, group: Sequence[str] = GROUP) -> DataFrame:
-    """Add the group's `q1`, `q3` and Tukey `upper_fence` of idf, and whether the item is `too_rare`."""
-    window = over(group)
+    """Add the group's `n_items`, its `q1`, `q3` and Tukey `upper_fence` of idf, and whether an item is `too_rare`."""
+    q1, q3 = (quantile("idf", p, quartiles, over(group)) for p in (0.25, 0.75))
     return (
-        rarity.select("*", *named(q1=quantile("idf", 0.25, quartiles, window), q3=quantile("idf", 0.75, quartiles, window)))
+        rarity.select("*", *named(n_items=f"count(*) {over(group)}", q1=q1, q3=q3))
         .selectExpr("*", "q3 + 1.5D * (q3 - q1) AS upper_fence")
         .selectExpr("*", "idf - upper_fence > 1e-9 AS too_rare")
     )
@@ -76,7 +77,7 @@ def _in_store(items: DataFrame, rules: Rules) -> DataFrame:
     return items.where(F.coalesce(~F.col("class_name").contains(rules.online_marker), F.lit(True)))
 
 
-def weigh(frequencies: DataFrame, items: DataFrame, rules: Rules) -> DataFrame:
+def weigh(frequencies: DataFrame, fenced: DataFrame, items: DataFrame, rules: Rules) -> DataFrame:
     """Add `idf` and `tfidf` for the items that describe a store: named, of the line, on a shelf, not too rare.
 
     `tfidf` is null unless it is positive; a store *carries* the items where it is not null. `n_stores`,
@@ -84,25 +85,18 @@ def weigh(frequencies: DataFrame, items: DataFrame, rules: Rules) -> DataFrame:
     """
     shelved = _in_store(items, rules).where("item_name IS NOT NULL")
     terms = (
-        with_fence(item_rarity(frequencies), rules.quartiles)
-        .selectExpr("*", f"count(*) {over(GROUP)} AS n_items")
-        .where("NOT too_rare")
+        fenced.where("NOT too_rare")
         .join(shelved, ["item_id", "line_id"], "left_semi")
         .selectExpr(*GROUP, "item_id", "idf", "n_stores", "n_total", "n_items")
     )
-    return frequencies.join(terms, ["item_id", *GROUP]).selectExpr("*", "if(tf * idf > 0, tf * idf, NULL) AS tfidf")
+    return lookup(frequencies, terms, ["item_id", *GROUP]).selectExpr("*", "if(tf * idf > 0, tf * idf, NULL) AS tfidf")
 
 
-def weigh_within(frequencies: DataFrame, items: DataFrame, corpus: Sequence[str], level: str, rules: Rules) -> DataFrame:
-    """The lenient weighting: rarity against the whole `corpus`, a linear fence per `level`, any weight kept."""
-    group = [*corpus, level]
-    terms = (
-        with_fence(item_rarity(frequencies, group, corpus), "linear", group)
-        .where("NOT too_rare")
-        .join(_in_store(items, rules), "item_id", "left_semi")
-        .selectExpr(*corpus, "item_id", "idf")
-    )
-    return frequencies.join(terms, ["item_id", *corpus]).selectExpr("*", "tf * idf AS tfidf")
+def weigh_leniently(frequencies: DataFrame, fenced: DataFrame, items: DataFrame, rules: Rules) -> DataFrame:
+    """Like `weigh`, but unnamed items stay, and so do weights that are missing or not positive."""
+    key = ["item_id", "store_type", "period_start"]
+    terms = fenced.where("NOT too_rare").join(_in_store(items, rules), "item_id", "left_semi").selectExpr(*key, "idf")
+    return lookup(frequencies, terms, key).selectExpr("*", "tf * idf AS tfidf")
 
 
 def matrix_members(weights: DataFrame) -> DataFrame:
@@ -119,17 +113,14 @@ def number_members(members: DataFrame) -> DataFrame:
     )
 
 
-def _matrix_columns(weights: DataFrame) -> DataFrame:
-    return weights.groupBy(*GROUP).agg(*named(item_ids="sort_array(collect_set(item_id))"))
-
-
 def to_matrix(weights: DataFrame) -> DataFrame:
     """One row per store: `weights` has an element for each of the group's `item_ids`, null where not carried."""
-    return (
-        weights.groupBy(*STORE)
-        .agg(*named(n_carried="count(*)", carried="map_from_entries(collect_list(struct(item_id, tfidf)))"))
-        .join(_matrix_columns(weights), GROUP)
-        .selectExpr(*STORE, "n_carried", "item_ids", "transform(item_ids, item -> try_element_at(carried, item)) AS weights")
+    columns = weights.groupBy(*GROUP).agg(*named(item_ids="sort_array(collect_set(item_id))"))
+    rows = weights.groupBy(*STORE).agg(
+        *named(n_carried="count(*)", carried="map_from_entries(collect_list(struct(item_id, tfidf)))")
+    )
+    return lookup(rows, columns, GROUP).selectExpr(
+        *STORE, "n_carried", "item_ids", "transform(item_ids, item -> try_element_at(carried, item)) AS weights"
     )
 
 

@@ -20,6 +20,7 @@ from peershelf.operators.features import (
     promo_indicators,
     standardise,
 )
+from peershelf.operators.joins import match
 from peershelf.plans.flow import ITEM_KEY, Chain, Outputs, Peers, with_labels, with_names
 from peershelf.session import together
 from peershelf.sources.reports import write_report
@@ -147,8 +148,8 @@ def model_comparison(
     facts = ["store_name", "item_name", "pred_qty", "real_qty", *dict.fromkeys([forest_target, target])]
     logit = _ridge_scores(scaled, features, target).selectExpr(*ITEM_KEY, *facts, *verdict("logit"))
     forest = FOREST.score_stores(scaled, features, forest_target, ["item_id"]).selectExpr(*ITEM_KEY, *verdict("forest"))
-    both = logit.join(forest, ITEM_KEY).selectExpr("*", "logit_predicted != forest_predicted AS disagree")
-    comparison = materialize(both, "comparison")
+    both = match(logit, forest, [*STORE_LINE, "item_id"])
+    comparison = materialize(both.selectExpr("*", "logit_predicted != forest_predicted AS disagree"), "comparison")
 
     folder = f"{Outputs(spark, output_dir).folder}/reports/model_comparison/{datetime.now(UTC):%Y%m%d-%H%M%S-%f}"
     reports = {

@@ -18,6 +18,7 @@ from peershelf.functions.calendar import in_periods
 from peershelf.keys import GROUP, STORE_ITEM, STORE_LINE
 from peershelf.models import logistic
 from peershelf.operators import cleaning, labels, mart, masterdata, prediction, recommend, similarity, stock, tfidf
+from peershelf.operators.joins import lookup
 from peershelf.operators.skew import colocate
 from peershelf.operators.tiles import store_vectors
 from peershelf.periods import check_period, next_period
@@ -193,11 +194,11 @@ class Sales:
 
     @cached_property
     def rarity(self) -> DataFrame:
-        return tfidf.item_rarity(self.frequencies)
+        return materialize(tfidf.with_fence(tfidf.item_rarity(self.frequencies), self.rules.quartiles), "rarity")
 
     @cached_property
     def weighed(self) -> DataFrame:
-        return tfidf.weigh(self.frequencies, self.chain.items, self.rules)
+        return tfidf.weigh(self.frequencies, self.rarity, self.chain.items, self.rules)
 
     @cached_property
     def weights(self) -> DataFrame:
@@ -245,13 +246,10 @@ class Peers:
     def thresholds(self) -> DataFrame:
         return self._keep(prediction.choose_thresholds(self.errors), "threshold_choice")
 
-    def _with_threshold(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.thresholds.selectExpr(*GROUP, "threshold"), GROUP)
-
     @cached_property
     def tuned_vectors(self) -> DataFrame:
         """The vectors with their group's chosen `threshold`."""
-        return self._with_threshold(self.vectors)
+        return lookup(self.vectors, self.thresholds.selectExpr(*GROUP, "threshold"), GROUP)
 
     @cached_property
     def peer_list(self) -> DataFrame:
@@ -260,8 +258,7 @@ class Peers:
     @cached_property
     def fresh_predictions(self) -> DataFrame:
         """Predictions for the stores with enough peers, for a single reader; `predictions` serves several."""
-        predicted = prediction.predict(self.tuned_vectors, self.rules)
-        return self._with_threshold(predicted.where(f"n_peers >= {self.rules.min_peers}"))
+        return prediction.predict(self.tuned_vectors, self.rules).where(f"n_peers >= {self.rules.min_peers}")
 
     @cached_property
     def predictions(self) -> DataFrame:

@@ -60,8 +60,10 @@ def tfidf_by_promo(
     if level not in totals.columns:
         totals = totals.join(items.select("item_id", level), "item_id")
     corpus = ["store_type", "period_start"]
-    frequencies = materialize(tfidf.term_frequencies(totals, [*corpus, level], corpus), "promo_totals")
-    weights = tfidf.weigh_within(frequencies, items, corpus, level, rules)
+    group = [*corpus, level]
+    frequencies = materialize(tfidf.term_frequencies(totals, group, corpus), "promo_totals")
+    fenced = materialize(tfidf.with_fence(tfidf.item_rarity(frequencies, group, corpus), "linear", group), "rarity")
+    weights = tfidf.weigh_leniently(frequencies, fenced, items, rules)
     return weights.selectExpr("period_start", *ITEM_KEY, "promo", *_WEIGHTS)
 
 

@@ -11,7 +11,7 @@ from peershelf.functions import named
 from peershelf.functions.calendar import period_before, period_of
 from peershelf.keys import GROUP, STORE_ITEM
 from peershelf.operators import cleaning, mart, masterdata, stock, tfidf
-from peershelf.operators.joins import join_null_safe
+from peershelf.operators.joins import match
 from peershelf.plans.flow import Chain, Outputs, Sales
 from peershelf.sources.scratch import materialize
 from peershelf.sources.table import Scope, Table
@@ -26,7 +26,7 @@ UNUSUAL_LINE = (
 
 def _unseen(rows: DataFrame, seen: Table, scope: Scope) -> DataFrame:
     rows = rows.distinct()
-    return join_null_safe(rows, seen.read(scope), [], rows.columns, "left_anti") if seen.exists() else rows
+    return match(rows, seen.read(scope), [], "left_anti", nullable=rows.columns) if seen.exists() else rows
 
 
 def keep_sales_mart(lines: DataFrame, chain: Chain, outputs: Outputs, trigger: Mapping = CATCH_UP) -> StreamingQuery:
@@ -112,7 +112,7 @@ def screen_outliers(
     tagged = cleaning.with_promo(cleaning.with_class(sales, chain.items), chain.promotions, rules.discount_first)
     looking_back = tagged.withColumn("period_start", F.expr(period_before("period_start")))
     return (
-        cleaning.join_moments(looking_back, usual, "inner")
+        cleaning.join_moments(looking_back, usual)
         .where(cleaning.beyond_fence("qty", rules))
         .selectExpr("oper_date", *mart.MART_KEY[1:], "promo", "qty", "qty_mean", "qty_sd")
         .writeStream.option("checkpointLocation", f"{path}/_checkpoint")

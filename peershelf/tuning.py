@@ -3,12 +3,12 @@
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
-    # Input no larger than one scan partition needs no guard against skew.
-    "taskBytes": 128 * 1024 * 1024,
+    # Input smaller than one scan partition needs no guard against skew.
+    "taskBytes": 64 * 1024 * 1024,
     # Most rows of one key that are sorted in one task.
     "taskRows": 2_000_000,
     # Most stores, and most store-item cells, on one side of a similarity tile.
-    "blockStores": 1024,
+    "blockStores": 2048,
     "blockCells": 4_000_000,
     # Up to this many stores in a group, the exact neighbour search is no slower than the approximate one.
     "exactStores": 20_000,

@@ -21,7 +21,8 @@ def weigh(frame):
     def build(sold, rules=RULES):
         totals = frame("store_id string, item_id string, daily_qty double", sold).selectExpr("*", *ONE_GROUP, "1D AS qty")
         items = totals.selectExpr("item_id", "item_id AS item_name", "item_id AS class_name", "line_id").distinct()
-        return tfidf.weigh(tfidf.term_frequencies(totals), items, rules)
+        frequencies = tfidf.term_frequencies(totals)
+        return tfidf.weigh(frequencies, tfidf.with_fence(tfidf.item_rarity(frequencies), rules.quartiles), items, rules)
 
     return build
 
