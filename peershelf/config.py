@@ -50,7 +50,9 @@ class Rules:
     shelf_level: str = "subclass"
 
     def __post_init__(self):
-        choices = {"quartiles": ("averaged", "linear"), "cosine": ("common", "full"), "shelf_level": ("subclass", "class")}
+        choices = {
+            "quartiles": ("averaged", "linear"), "cosine": ("common", "full"), "shelf_level": ("subclass", "class")
+        }
         for name, allowed in choices.items():
             if getattr(self, name) not in allowed:
                 raise ValueError(f"{name} must be one of {allowed}, got {getattr(self, name)!r}")

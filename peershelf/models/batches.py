@@ -49,4 +49,5 @@ def map_groups(
                 yield pa.record_batch({**{key: batch[key].take(group) for key in keys}, **found}, schema=arrow_schema)
 
     values = ", ".join(column for column in rows.columns if column not in keys)
-    return rows.groupBy(*keys).agg(*named(members=f"sort_array(collect_list(struct({values})))")).mapInArrow(run, schema)
+    packed = rows.groupBy(*keys).agg(*named(members=f"sort_array(collect_list(struct({values})))"))
+    return packed.mapInArrow(run, schema)

@@ -34,7 +34,9 @@ def sales_mix(item_daily: DataFrame) -> tuple[DataFrame, DataFrame]:
         .groupBy("store_id", "line_id")
         .agg(*named(units="map_from_entries(collect_list(struct(item_id, qty)))", total="sum(qty)"))
         .join(axes, "line_id")
-        .selectExpr("line_id", "store_id", "transform(item_ids, i -> coalesce(try_element_at(units, i), 0D) / total) AS shares")
+        .selectExpr(
+            "line_id", "store_id", "transform(item_ids, i -> coalesce(try_element_at(units, i), 0D) / total) AS shares"
+        )
     )
     return mix, axes
 
@@ -116,7 +118,9 @@ def _seed(sample: pd.DataFrame, k: int) -> pd.DataFrame:
     random = np.random.default_rng(SEED)
     runs = (kmeans(points, weights, min(k, len(points)), random) for _ in range(RESTARTS))
     means, member, distance = min(runs, key=lambda run: weights @ run[2])
-    anchors = [sample["store_id"].iloc[np.where(member == slot, distance, np.inf).argmin()] for slot in range(len(means))]
+    anchors = [
+        sample["store_id"].iloc[np.where(member == slot, distance, np.inf).argmin()] for slot in range(len(means))
+    ]
     return pd.DataFrame({"line_id": [sample["line_id"].iloc[0]], "means": [means.tolist()], "anchors": [anchors]})
 
 

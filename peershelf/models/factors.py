@@ -33,13 +33,17 @@ class Factorisation:
         stores = members.where("axis = 'store'").selectExpr(*GROUP, "member_id AS store_id", "id AS user")
         # One imagined store that sells at the group's mean steadies the level of rare items.
         level = f"(tf + sum(tf) {over(GROUP)} / sum(n) {over(GROUP)}) / (n + 1)"
-        items = members.where("axis = 'item'").selectExpr(*GROUP, "member_id AS item_id", "id AS item", f"round({level}, 9) AS level")
+        items = members.where("axis = 'item'").selectExpr(
+            *GROUP, "member_id AS item_id", "id AS item", f"round({level}, 9) AS level"
+        )
 
         n_observed = observed.count()
         if not n_observed:
             return tuple(rows.selectExpr("*", "array(0D) AS factors").drop("user", "item") for rows in (stores, items))
         n_blocks = 1 + 10 * n_observed // limit(observed.sparkSession, "taskRows")
-        residuals = observed.join(stores, STORE).join(items, ["item_id", *GROUP]).selectExpr("user", "item", "tf - level AS rating")
+        residuals = observed.join(stores, STORE).join(items, ["item_id", *GROUP]).selectExpr(
+            "user", "item", "tf - level AS rating"
+        )
         model = ALS(
             rank=self.rank,
             regParam=self.penalty,
@@ -50,7 +54,8 @@ class Factorisation:
         ).fit(residuals)
 
         def attach(rows: DataFrame, factors: DataFrame, number: str) -> DataFrame:
-            return rows.join(factors.selectExpr(f"id AS {number}", "CAST(features AS array<double>) AS factors"), number).drop(number)
+            learnt = factors.selectExpr(f"id AS {number}", "CAST(features AS array<double>) AS factors")
+            return rows.join(learnt, number).drop(number)
 
         return attach(stores, model.userFactors, "user"), attach(items, model.itemFactors, "item")
 

@@ -108,6 +108,7 @@ def _step(
     def solve(hessians: pd.Series, gradients: pd.Series) -> pd.Series:
         return pd.Series(list(_solve(np.stack(hessians).reshape(-1, len(x), len(x)), np.stack(gradients))))
 
+    onward, back = "zip_with(point, step, (b, s) -> b - s)", "zip_with(point, best, (a, b) -> (a + b) / 2)"
     settled = f"array_max(zip_with(point, step, (b, s) -> abs(s) / (1 + abs(b)))) < {TOLERANCE}"
     return (
         sums.withColumn("step", solve("hessian", "gradient"))
@@ -116,7 +117,7 @@ def _step(
         .select(
             *keys,
             *named(
-                point="if(improved, zip_with(point, step, (b, s) -> b - s), zip_with(point, best, (a, b) -> (a + b) / 2))",
+                point=f"if(improved, {onward}, {back})",
                 best="if(improved, point, best)",
                 best_loss="if(improved, loss, best_loss)",
                 done=f"improved AND {settled}",

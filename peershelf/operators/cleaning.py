@@ -74,7 +74,9 @@ def with_item_name(expanded: DataFrame, items: DataFrame) -> DataFrame:
     """Add `item_name`; a component without a name goes by the name of its set."""
     components = lookup(expanded, items.selectExpr("item_id", "item_name AS own_name"), ["item_id"], "left")
     return (
-        lookup(components, items.selectExpr("item_id AS sold_item_id", "item_name AS sold_name"), ["sold_item_id"], "left")
+        lookup(
+            components, items.selectExpr("item_id AS sold_item_id", "item_name AS sold_name"), ["sold_item_id"], "left"
+        )
         .withColumn("item_name", F.expr("coalesce(own_name, sold_name)"))
         .drop("own_name", "sold_name")
     )
@@ -134,7 +136,8 @@ def beyond_fence(measure: str, rules: Rules) -> str:
 
 def flag_outliers(rows: DataFrame, rules: Rules) -> DataFrame:
     """Add `qty_out`, `amt_out` and `kept` to rows that have their moments."""
-    flags = {f"{measure}_out": f"coalesce({beyond_fence(measure, rules)}, {not rules.keep_untestable})" for measure in MEASURES}
+    if_untestable = not rules.keep_untestable
+    flags = {f"{measure}_out": f"coalesce({beyond_fence(measure, rules)}, {if_untestable})" for measure in MEASURES}
     return rows.select("*", *named(**flags)).selectExpr("*", "NOT (qty_out OR amt_out) AS kept")
 
 
@@ -144,7 +147,9 @@ def flag_outliers_capped(rows: DataFrame, rules: Rules) -> DataFrame:
     Free-unit promotions invite large purchases and get the deviation test; all other sales get a plain cap.
     """
     deviates = " OR ".join(beyond_fence(measure, rules) for measure in MEASURES)
-    return rows.selectExpr("*", f"if(promo IN ('B1G1', 'B2G1'), {deviates}, qty > {rules.unit_cap}) IS NOT TRUE AS kept")
+    return rows.selectExpr(
+        "*", f"if(promo IN ('B1G1', 'B2G1'), {deviates}, qty > {rules.unit_cap}) IS NOT TRUE AS kept"
+    )
 
 
 def item_totals(flagged: DataFrame) -> DataFrame:

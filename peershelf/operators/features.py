@@ -38,14 +38,15 @@ def check_model(features: Sequence[str], *targets: str) -> None:
 def promo_indicators(items: DataFrame, calendar: DataFrame, train_period: date, test_period: date) -> DataFrame:
     """Per split and item, which promotions run in the month of the split's period and in that of its labels."""
 
-    def indicators(period: date) -> str:
-        return ", ".join(
+    def indicators(split: str, period: date) -> str:
+        flags = ", ".join(
             f"coalesce(max(if({kind} > 0, 1D, {kind})) FILTER (WHERE yyyymm = '{month:%Y%m}'), 0D) AS {kind}{suffix}"
             for month, suffix in ((period, ""), (next_period(period), "_next"))
             for kind in PROMO_KINDS
         )
+        return f"struct('{split}' AS split, {flags})"
 
-    splits = f"array(struct('train' AS split, {indicators(train_period)}), struct('test' AS split, {indicators(test_period)}))"
+    splits = f"array({indicators('train', train_period)}, {indicators('test', test_period)})"
     return (
         items.select("item_id")
         .join(calendar, "item_id", "left")
@@ -67,7 +68,9 @@ def build_frame(labelled: DataFrame, indicators: DataFrame, planner_labels: Data
     )
     complete = " AND ".join(f"{column} IS NOT NULL" for column in FRAME_COLUMNS)
     all_kinds = " AND ".join(
-        f"bool_or(split = '{split}' AND label = {label}) {over(STORE_LINE)}" for split in ("train", "test") for label in (0, 1)
+        f"bool_or(split = '{split}' AND label = {label}) {over(STORE_LINE)}"
+        for split in ("train", "test")
+        for label in (0, 1)
     )
     return (
         match(labelled, judged, ["store_id", "item_id", "period_start"], "left")
@@ -102,7 +105,9 @@ def standardise(frame: DataFrame, features: Sequence[str]) -> DataFrame:
 
     def z_score(feature: str) -> str:
         low, high, mean, deviation = (
-            f"{statistic}(if(is_train, {feature}, NULL)) {over(STORE_LINE)}" for statistic in ("min", "max", "avg", "stddev_pop")
+            f"{statistic}(if(is_train, {feature}, NULL)) {over(STORE_LINE)}" for statistic in (
+                "min", "max", "avg", "stddev_pop"
+            )
         )
         return rounded(f"if({low} = {high}, {feature} - {low}, ({feature} - {mean}) / {deviation})", 9)
 

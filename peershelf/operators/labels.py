@@ -44,7 +44,8 @@ def label_balance(labelled: DataFrame) -> DataFrame:
 
 def trainable(labelled: DataFrame) -> DataFrame:
     """The rows of stores that have both labels, and so something to learn."""
-    return labelled.selectExpr("*", f"min(label) {over(STORE)} < max(label) {over(STORE)} AS mixed").where("mixed").drop("mixed")
+    mixed = f"min(label) {over(STORE)} < max(label) {over(STORE)}"
+    return labelled.withColumn("mixed", F.expr(mixed)).where("mixed").drop("mixed")
 
 
 def backtest(predictions: DataFrame, item_daily: DataFrame) -> DataFrame:

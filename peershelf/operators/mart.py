@@ -94,15 +94,14 @@ def change_status(after: DataFrame, before: DataFrame) -> DataFrame:
     earlier = before.selectExpr(*MART_KEY, "true AS existed", *(f"{name} AS old_{name}" for name in measures))
     same = " AND ".join(f"coalesce(abs({name} - old_{name}) < 1e-6, {name} <=> old_{name})" for name in measures)
     receipt_first = ["receipt_id", *(key for key in MART_KEY if key != "receipt_id")]
-    return match(after, earlier, receipt_first, "left").selectExpr(
-        *MART_COLUMNS, f"CASE WHEN existed IS NULL THEN 'inserted' WHEN {same} THEN 'unchanged' ELSE 'updated' END AS status"
-    )
+    status = f"CASE WHEN existed IS NULL THEN 'inserted' WHEN {same} THEN 'unchanged' ELSE 'updated' END"
+    return match(after, earlier, receipt_first, "left").selectExpr(*MART_COLUMNS, f"{status} AS status")
 
 
 def reconcile(lines: DataFrame, items: DataFrame, types: DataFrame) -> DataFrame:
     """Count till lines per period by the first test that keeps them out of the mart, or as "in_mart"."""
     failed = " ".join(f"WHEN ({test}) IS NOT TRUE THEN '{name}'" for name, test in SALE_TESTS.items())
-    outcome = "coalesce(failed, CASE WHEN known IS NULL THEN 'unknown_item' WHEN typed IS NULL THEN 'untyped' END, 'in_mart')"
+    outcome = "coalesce(failed, CASE WHEN typed THEN 'in_mart' WHEN known THEN 'untyped' ELSE 'unknown_item' END)"
     return (
         lines.groupBy("store_id", "item_id", *named(period_start=period_of("oper_date"), failed=f"CASE {failed} END"))
         .agg(*named(n_lines="count(*)", qty="sum(qty)"))

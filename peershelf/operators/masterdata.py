@@ -66,7 +66,9 @@ def superseded_stores(history: DataFrame) -> DataFrame:
     spells = history.where("store_id IS NOT NULL").groupBy("store_id", *SPELL_ATTRIBUTES).agg(*named(copies="count(*)"))
     return (
         running_total(spells, ["store_id"], _SPELL_ORDER, "copies")
-        .selectExpr("store_id", "explode(sequence(int(running - copies + 1), int(running))) AS version_rank", *SPELL_ATTRIBUTES)
+        .selectExpr(
+            "store_id", "explode(sequence(int(running - copies + 1), int(running))) AS version_rank", *SPELL_ATTRIBUTES
+        )
         .where("version_rank > 1")
     )
 

@@ -105,7 +105,7 @@ def choose_thresholds(errors: DataFrame) -> DataFrame:
         errors.selectExpr("*", f"{following} AS next")
         .where("next IS NULL OR next.beta > 0")
         .groupBy(*GROUP)
-        .agg(*named(threshold="min(threshold)", qty_rmse="min_by(qty_rmse, threshold)", tfidf_rmse="min_by(tfidf_rmse, threshold)"))
+        .agg(*named(**{name: f"min_by({name}, threshold)" for name in ("threshold", "qty_rmse", "tfidf_rmse")}))
     )
 
 

@@ -33,7 +33,9 @@ def best_items(scores: DataFrame) -> DataFrame:
     )
 
 
-def rank_candidates(scores: DataFrame, prices: DataFrame, carry_rates: DataFrame, barred: DataFrame, rules: Rules) -> DataFrame:
+def rank_candidates(
+    scores: DataFrame, prices: DataFrame, carry_rates: DataFrame, barred: DataFrame, rules: Rules
+) -> DataFrame:
     """Rank each shelf's possible additions, best first.
 
     They are predicted top sellers that the store lacks, that its region can supply, that enough stores of its
@@ -47,7 +49,9 @@ def rank_candidates(scores: DataFrame, prices: DataFrame, carry_rates: DataFrame
 
 def rank_weakest(scored: DataFrame, prices: DataFrame, rules: Rules) -> DataFrame:
     """Rank each shelf's carried items, the one that sold least and promises the least profit first."""
-    return _rank(_with_profit(scored.where("carried = 1"), prices, "left"), "real_qty, pred_profit NULLS FIRST, item_id", rules)
+    return _rank(
+        _with_profit(scored.where("carried = 1"), prices, "left"), "real_qty, pred_profit NULLS FIRST, item_id", rules
+    )
 
 
 def pair_swaps(weakest: DataFrame, candidates: DataFrame, rules: Rules) -> DataFrame:
@@ -75,7 +79,9 @@ def pair_profitable_swaps(weakest: DataFrame, candidates: DataFrame, rules: Rule
 
 def shelf_limits(candidates: DataFrame, rules: Rules) -> DataFrame:
     """The number of candidates and the best predicted quantity of each shelf that has any."""
-    return candidates.groupBy(*STORE, rules.shelf_column).agg(*named(n_candidates="count(*)", max_pred_qty="max(pred_qty)"))
+    return candidates.groupBy(*STORE, rules.shelf_column).agg(
+        *named(n_candidates="count(*)", max_pred_qty="max(pred_qty)")
+    )
 
 
 def with_most_candidates(limits: DataFrame) -> DataFrame:
@@ -92,7 +98,9 @@ def replaceable(weakest: DataFrame, limits: DataFrame, rules: Rules) -> DataFram
 
 def advice(swaps: DataFrame, best: DataFrame) -> DataFrame:
     """One list of the items to "add" and to "keep"."""
-    added = swaps.selectExpr(*STORE, "in_item_id AS item_id", "'add' AS kind", "in_pred_qty AS pred_qty", "double(NULL) AS real_qty")
+    added = swaps.selectExpr(
+        *STORE, "in_item_id AS item_id", "'add' AS kind", "in_pred_qty AS pred_qty", "double(NULL) AS real_qty"
+    )
     return added.unionByName(best.selectExpr(*STORE_ITEM, "'keep' AS kind", "pred_qty", "real_qty"))
 
 

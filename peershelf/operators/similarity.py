@@ -34,9 +34,8 @@ def similar_pairs(vectors: DataFrame, rules: Rules) -> DataFrame:
             "cosine": cosine[at],
         }
 
-    return map_tiles(vectors, pairs, "one string, other string, overlap bigint, cosine double", unordered=True).selectExpr(
-        *GROUP, "stack(2, one, other, other, one) AS (store_id, peer_id)", "overlap", "cosine"
-    )
+    found = map_tiles(vectors, pairs, "one string, other string, overlap bigint, cosine double", unordered=True)
+    return found.selectExpr(*GROUP, "stack(2, one, other, other, one) AS (store_id, peer_id)", "overlap", "cosine")
 
 
 def cosine_histogram(vectors: DataFrame) -> DataFrame:
@@ -79,10 +78,14 @@ def nearest(
             values[:, rank] = cosine[every, chosen[:, rank]]
             cosine[every, chosen[:, rank]] = -1.0
         at = np.nonzero(values >= 0)
-        return {"store_id": tile.stores.ids.take(at[0]), "peer_id": tile.partners.ids.take(chosen[at]), "cosine": values[at]}
+        return {
+            "store_id": tile.stores.ids.take(at[0]), "peer_id": tile.partners.ids.take(chosen[at]), "cosine": values[at]
+        }
 
     return (
-        map_tiles(vectors, best, "store_id string, peer_id string, cosine double", keys=keys, stores=stores, partners=partners)
+        map_tiles(
+            vectors, best, "store_id string, peer_id string, cosine double", keys=keys, stores=stores, partners=partners
+        )
         .selectExpr(*STORE, f"row_number() {over(STORE, 'cosine DESC, peer_id')} AS rank", "peer_id", "cosine")
         .where(f"rank <= {k}")
     )
@@ -121,7 +124,9 @@ def count_peers(vectors: DataFrame, rules: Rules) -> DataFrame:
     def counts(tile: Tile) -> dict:
         return {"store_id": tile.stores.ids, "n_peers": np.count_nonzero(peer_cosine(tile, rules), axis=1)}
 
-    return map_tiles(vectors, counts, "store_id string, n_peers bigint").groupBy(*STORE).agg(*named(n_peers="sum(n_peers)"))
+    return map_tiles(vectors, counts, "store_id string, n_peers bigint").groupBy(*STORE).agg(
+        *named(n_peers="sum(n_peers)")
+    )
 
 
 def list_peers(vectors: DataFrame, stores: DataFrame, rules: Rules) -> DataFrame:
@@ -142,9 +147,11 @@ def list_peers(vectors: DataFrame, stores: DataFrame, rules: Rules) -> DataFrame
             "cosine": cosine[store, partner],
         }
 
-    described = vectors.join(count_peers(vectors, rules), STORE).join(stores.select("store_id", "store_name"), "store_id", "left")
-    columns = "store_id string, peer_id string, store_name string, peer_name string, threshold int, cosine double, n_peers bigint"
-    return map_tiles(described, peers, columns)
+    described = vectors.join(count_peers(vectors, rules), STORE).join(
+        stores.select("store_id", "store_name"), "store_id", "left"
+    )
+    pair = "store_id string, peer_id string, store_name string, peer_name string"
+    return map_tiles(described, peers, f"{pair}, threshold int, cosine double, n_peers bigint")
 
 
 def compare_peers(vectors: DataFrame, before: date, after: date, rules: Rules) -> DataFrame:
@@ -180,7 +187,9 @@ def compare_peers(vectors: DataFrame, before: date, after: date, rules: Rules) -
     return (
         map_tiles(lookup(paired, sizes, TYPE_LINE), counts, columns, keys=TYPE_LINE)
         .groupBy(*TYPE_LINE, "store_id")
-        .agg(*named(**listed, n_common=f"if(least(sum(n_before), sum(n_after)) >= {rules.min_peers}, sum(n_common), 0)"))
+        .agg(
+            *named(**listed, n_common=f"if(least(sum(n_before), sum(n_after)) >= {rules.min_peers}, sum(n_common), 0)")
+        )
         .where("n_before + n_after > 0")
         .selectExpr("*", "n_common / (n_before + n_after - n_common) AS jaccard")
     )

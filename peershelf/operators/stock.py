@@ -28,7 +28,9 @@ def movements(stock_days: DataFrame, first: date, last: date) -> DataFrame:
 def sell_through(rows: DataFrame) -> DataFrame:
     """Totals of the quantities in `rows` per store and item, and units sold per unit received."""
     totals = {quantity: f"sum({quantity})" for quantity in QUANTITIES if quantity in rows.columns}
-    return rows.groupBy(*STOCK_KEY).agg(*named(**totals)).selectExpr("*", "try_divide(sold_qty, buy_qty) AS sell_through")
+    return rows.groupBy(*STOCK_KEY).agg(*named(**totals)).selectExpr(
+        "*", "try_divide(sold_qty, buy_qty) AS sell_through"
+    )
 
 
 def spared(limit: float) -> str:
@@ -61,7 +63,9 @@ def with_sell_through(rows: DataFrame, stock: DataFrame) -> DataFrame:
 
 def profile_sell_through(rows: DataFrame, limit: float) -> DataFrame:
     """The exact distribution of sell-through per type and line, over all rows and over those not spared."""
-    scoped = rows.selectExpr(*TYPE_LINE, "sell_through", f"explode(if({spared(limit)}, array('all'), array('all', 'below_limit'))) AS scope")
+    scoped = rows.selectExpr(
+        *TYPE_LINE, "sell_through", f"explode(if({spared(limit)}, array('all'), array('all', 'below_limit'))) AS scope"
+    )
     return describe(scoped, [*TYPE_LINE, "scope"], "sell_through", {"p25": 0.25, "p50": 0.5, "p75": 0.75}).drop("sd")
 
 

@@ -29,18 +29,24 @@ def term_frequencies(totals: DataFrame, group: Sequence[str] = GROUP, corpus: Se
     """
     first_selling = f"min(if({_SELLING}, item_id, NULL)) {over(['store_id', *corpus])}"
     return totals.select(
-        "*", *named(max_daily_qty=f"max(daily_qty) {over(['store_id', *group])}", counts_store=f"item_id <=> {first_selling}")
+        "*", *named(
+            max_daily_qty=f"max(daily_qty) {over(['store_id', *group])}", counts_store=f"item_id <=> {first_selling}"
+        )
     ).selectExpr("*", f"{term_frequency('daily_qty', 'max_daily_qty')} AS tf")
 
 
 def with_rarity(counts: DataFrame) -> DataFrame:
     """Add `idf` and `type_carry_rate` to items that `n_stores` of `n_total` stores sell."""
-    return counts.select("*", *named(idf=inverse_store_frequency("n_total", "n_stores"), type_carry_rate="n_stores / n_total"))
+    return counts.select(
+        "*", *named(idf=inverse_store_frequency("n_total", "n_stores"), type_carry_rate="n_stores / n_total")
+    )
 
 
 def item_rarity(frequencies: DataFrame, group: Sequence[str] = GROUP, corpus: Sequence[str] = GROUP) -> DataFrame:
     """Per `group` and item: the stores selling it, all selling stores of the `corpus`, idf and carry rate."""
-    counts = frequencies.where(_SELLING).groupBy(*group, "item_id").agg(*named(n_stores="count(*)", n_counted="count_if(counts_store)"))
+    counts = frequencies.where(_SELLING).groupBy(*group, "item_id").agg(
+        *named(n_stores="count(*)", n_counted="count_if(counts_store)")
+    )
     return with_rarity(counts.selectExpr(*group, "item_id", f"sum(n_counted) {over(corpus)} AS n_total", "n_stores"))
 
 
@@ -126,4 +132,5 @@ def to_matrix(weights: DataFrame) -> DataFrame:
 
 def from_matrix(matrix: DataFrame) -> DataFrame:
     """The inverse of `to_matrix`: one row per store and carried item."""
-    return matrix.selectExpr(*STORE, "inline(arrays_zip(item_ids, weights)) AS (item_id, tfidf)").where("tfidf IS NOT NULL")
+    cells = matrix.selectExpr(*STORE, "inline(arrays_zip(item_ids, weights)) AS (item_id, tfidf)")
+    return cells.where("tfidf IS NOT NULL")

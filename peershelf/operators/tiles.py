@@ -53,7 +53,9 @@ class Block:
         lists = rows[cells].combine_chunks()
         self._cells = lists.flatten()
         self._shape = (len(rows), len(items))
-        self._at = (pc.list_parent_indices(lists).to_numpy(), pc.index_in(self._cells.field("item_id"), items).to_numpy())
+        self._at = (
+            pc.list_parent_indices(lists).to_numpy(), pc.index_in(self._cells.field("item_id"), items).to_numpy()
+        )
         self.weights = self.matrix("tfidf")
         self.carried = np.sign(self.weights)
 

@@ -55,13 +55,18 @@ def quality_report(tables: Mapping[str, DataFrame], items: DataFrame, stores: Da
         .join(stores.selectExpr("store_id", "true AS known"), "store_id", "left")
         .selectExpr("*", "if(known, 0, n_rows) AS n_unknown_store")
     )
-    applies = {"n_rows": "true", "n_repeated": "true", "n_incomplete": "true", "n_unknown_item": "has_item", "n_unknown_store": "has_store"}
+    applies = {
+        "n_rows": "true",
+        "n_repeated": "true",
+        "n_incomplete": "true",
+        "n_unknown_item": "has_item",
+        "n_unknown_store": "has_store",
+    }
     totals = per_store.groupBy("table_name").agg(*named(**{count: f"sum({count})" for count in applies}))
     checks = ", ".join(
-        f"('{table}', {bool(_item_of(table, rows.columns))}, {bool(_store_of(table, rows.columns))})" for table, rows in tables.items()
-    )
-    return (
-        items.sparkSession.sql(f"VALUES {checks} AS checks(table_name, has_item, has_store)")
-        .join(totals, "table_name", "left")
-        .select("table_name", *named(**{count: f"if({test}, coalesce({count}, 0), NULL)" for count, test in applies.items()}))
+        f"('{table}', {bool(_item_of(table, rows.columns))}, {bool(_store_of(table, rows.columns))})"
+        for table, rows in tables.items()
     )
+    listed = items.sparkSession.sql(f"VALUES {checks} AS checks(table_name, has_item, has_store)")
+    counts = {count: f"if({test}, coalesce({count}, 0), NULL)" for count, test in applies.items()}
+    return listed.join(totals, "table_name", "left").select("table_name", *named(**counts))

@@ -8,7 +8,9 @@ from peershelf.keys import TYPE_LINE
 from peershelf.operators import recommend
 from peershelf.plans.flow import ITEM_KEY, Outputs, Shelves, with_names
 
-LIST_COLUMNS = [*ITEM_KEY, "kind", "store_name", "line_name", "class_id", "class_name", "item_name", "pred_qty", "real_qty"]
+LIST_COLUMNS = [
+    *ITEM_KEY, "kind", "store_name", "line_name", "class_id", "class_name", "item_name", "pred_qty", "real_qty"
+]
 
 
 def swap_columns(rules: Rules) -> list[str]:

@@ -35,7 +35,9 @@ def promo_features(spark: SparkSession, data_dir: str, *, schedule: Schedule = S
     return promo_indicators(chain.items, chain.promotions, schedule.train_period, schedule.score_period)
 
 
-def model_frame(spark: SparkSession, data_dir: str, *, schedule: Schedule = SCHEDULE, rules: Rules = RULES) -> DataFrame:
+def model_frame(
+    spark: SparkSession, data_dir: str, *, schedule: Schedule = SCHEDULE, rules: Rules = RULES
+) -> DataFrame:
     """Complete training rows and test rows of the stores whose model can be both trained and judged."""
     periods = [schedule.train_period, schedule.score_period]
     peers = Peers.open(spark, data_dir, periods, rules, outcomes=True)

@@ -270,7 +270,9 @@ def with_names(chain: Chain, rows: DataFrame) -> DataFrame:
     return prediction.with_names(rows, chain.stores, chain.items)
 
 
-def with_labels(chain: Chain, predictions: DataFrame, item_daily: DataFrame, periods: Sequence[date], rules: Rules) -> DataFrame:
+def with_labels(
+    chain: Chain, predictions: DataFrame, item_daily: DataFrame, periods: Sequence[date], rules: Rules
+) -> DataFrame:
     """The predictions of `periods`, labelled by the cleaned sales of the period after each."""
     outcomes = labels.top_sellers(of_period(item_daily, *map(next_period, periods)), rules.top_share)
     return labels.attach_labels(of_period(predictions, *periods), outcomes, chain.stores)
@@ -307,7 +309,9 @@ class Scoring:
     @cached_property
     def labelled(self) -> DataFrame:
         peers = self.peers
-        return with_labels(self.chain, peers.predictions, peers.sales.item_daily, [self.schedule.train_period], self.rules)
+        return with_labels(
+            self.chain, peers.predictions, peers.sales.item_daily, [self.schedule.train_period], self.rules
+        )
 
     @cached_property
     def unlabelled(self) -> DataFrame:

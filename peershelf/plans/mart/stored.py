@@ -62,4 +62,5 @@ class StoredMart:
 
 def _with_rates(rows: DataFrame, days: DataFrame) -> DataFrame:
     """Finish mart rows for writing. Rebalancing gives each partition few files, and splits the large ones."""
-    return mart.with_daily_rates(mart.with_sale_days(rows, days)).selectExpr(*mart.MART_COLUMNS).hint("rebalance", *PARTITIONS)
+    rated = mart.with_daily_rates(mart.with_sale_days(rows, days))
+    return rated.selectExpr(*mart.MART_COLUMNS).hint("rebalance", *PARTITIONS)

@@ -98,8 +98,7 @@ def store_type_clusters(
     """Propose `k` fresh store types per line from what stores sell. Their means go to `cluster_means`."""
     mix, axes = sales_mix(Sales.open(spark, data_dir, [period], rules).item_daily)
     members, means = cluster_stores(mix, k)
-    shares = means.join(axes, "line_id").selectExpr(
-        f"DATE '{period}' AS period_start", "line_id", "cluster", "inline(arrays_zip(item_ids, mean)) AS (item_id, share)"
-    )
+    per_item = "inline(arrays_zip(item_ids, mean)) AS (item_id, share)"
+    shares = means.join(axes, "line_id").selectExpr(f"DATE '{period}' AS period_start", "line_id", "cluster", per_item)
     Outputs(spark, output_dir).publish(shares, "cluster_means", [period])
     return members

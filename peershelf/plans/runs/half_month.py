@@ -3,6 +3,7 @@
 import json
 import logging
 from dataclasses import asdict
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -77,15 +78,11 @@ class HalfMonthRun:
             "n_swaps": (read("swaps", self.score), "1"),
             "n_best": (listed.where("kind = 'keep'"), "1"),
         }
-        first, *others = (
-            rows.selectExpr(*TYPE_LINE, f"'{name}' AS figure", f"{value} AS value") for name, (rows, value) in sources.items()
-        )
-        for rows in others:
-            first = first.union(rows)
-        figures = {
-            name: f"{'count' if name.startswith('n_') else 'max'}(value) FILTER (WHERE figure = '{name}')" for name in sources
-        }
-        return first.groupBy(*TYPE_LINE).agg(*named(**figures)).where("n_mart_rows > 0")
+        parts, figures = [], {}
+        for name, (rows, value) in sources.items():
+            parts.append(rows.selectExpr(*TYPE_LINE, f"'{name}' AS figure", f"{value} AS value"))
+            figures[name] = f"{'count' if name.startswith('n_') else 'max'}(value) FILTER (WHERE figure = '{name}')"
+        return reduce(DataFrame.union, parts).groupBy(*TYPE_LINE).agg(*named(**figures)).where("n_mart_rows > 0")
 
     def _record(self, finished: list[str]) -> None:
         self._journal.commit({"parameters": self._parameters, "finished": finished})

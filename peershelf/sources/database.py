@@ -12,7 +12,9 @@ from peershelf.sources.schemas import SCHEMAS, SchemaError
 from peershelf.sources.warehouse import Warehouse
 
 # The date by which each table that grows daily is split among connections.
-SPLIT_COLUMNS = {"pos_lines": "oper_date", "pos_headers": "oper_date", "stock_days": "stock_date", "extra_labels": "period_start"}
+SPLIT_COLUMNS = {
+    "pos_lines": "oper_date", "pos_headers": "oper_date", "stock_days": "stock_date", "extra_labels": "period_start"
+}
 
 
 @dataclass(frozen=True)
@@ -76,5 +78,10 @@ def _copy(rows: DataFrame, table: str, target_dir: str) -> DataFrame:
     n_read, checksum = source.get["n_rows"], source.get["checksum"]
     stored = Warehouse(rows.sparkSession, target_dir).raw(table).agg(*digest)
     return stored.select(
-        *named(table_name=f"'{table}'", n_read=f"{n_read}L", n_stored="n_rows", intact=f"n_rows = {n_read} AND checksum = {checksum}")
+        *named(
+            table_name=f"'{table}'",
+            n_read=f"{n_read}L",
+            n_stored="n_rows",
+            intact=f"n_rows = {n_read} AND checksum = {checksum}",
+        )
     )

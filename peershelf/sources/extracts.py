@@ -32,7 +32,9 @@ def parse_extract(records: DataFrame) -> DataFrame:
     "bad_number": no usable quantity or price. "no_item": no item code. "loaded": everything else.
     """
     required = [f"{name} IS NULL" for name, kind in COLUMNS.items() if kind not in ("string", "double")]
-    deductions = [f"({name} IS NULL AND text.{name} != '{MISSING_NUMBER}')" for name in ("member_disc", "vat", "promo_disc")]
+    deductions = [
+        f"({name} IS NULL AND text.{name} != '{MISSING_NUMBER}')" for name in ("member_disc", "vat", "promo_disc")
+    ]
     status = f"""CASE WHEN {" OR ".join(["text.record IS NOT NULL", *required, *deductions])} THEN 'malformed'
                       WHEN qty IS NULL OR price IS NULL THEN 'bad_number'
                       WHEN item_id IS NULL THEN 'no_item'
@@ -73,7 +75,9 @@ class ExtractLoader:
     def _store(self, rows: DataFrame, batch: BatchWriter) -> None:
         rows.persist()
         try:
-            batch.append(self.loaded, rows.where("status = 'loaded'").drop("status", "text").hint("rebalance", "oper_date"))
+            batch.append(
+                self.loaded, rows.where("status = 'loaded'").drop("status", "text").hint("rebalance", "oper_date")
+            )
             batch.append(self.quarantine, rows.where("status != 'loaded'").hint("rebalance"))
         finally:
             rows.unpersist()

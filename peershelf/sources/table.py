@@ -70,14 +70,18 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes, for the site's retention policy to clear."""
         used = self._journal.current.get("write_sizes", {})
-        return [f"{self.path}/{name}" for name in self._folder.names() if name.startswith("write=") and name not in used]
+        return [
+            f"{self.path}/{name}" for name in self._folder.names() if name.startswith("write=") and name not in used
+        ]
 
     def _commit(self, rows: DataFrame, replaced: set[str], scope: Scope | None, marks: Mapping | None) -> None:
         write = f"write={uuid4().hex}"
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{write}")
         written = [write]
         for column in self.partition_by:
-            written = [f"{up}/{name}" for up in written for name in self._folder.names(up) if name.startswith(f"{column}=")]
+            written = [
+                f"{up}/{name}" for up in written for name in self._folder.names(up) if name.startswith(f"{column}=")
+            ]
         if len(self._select(scope, written)) < len(written):
             raise ValueError(f"rows for {self.path} lie outside the partitions being replaced, {scope}")
 

@@ -33,10 +33,13 @@ def keep_sales_mart(lines: DataFrame, chain: Chain, outputs: Outputs, trigger: M
     """Add arriving till lines to their receipts in `live_sales_mart`."""
     table = outputs.table("live_sales_mart")
 
+    def combine(rows: DataFrame) -> DataFrame:
+        return mart.add_up(rows, *mart.MART_KEY)
+
     def apply(sales: DataFrame, batch: BatchWriter) -> None:
         rows = mart.assign_groups(mart.with_receipt(sales), chain.items, chain.types)
         touched = {"period_start": mart.periods_in(sales)}
-        batch.merge(table, rows.selectExpr(*mart.MART_KEY, "qty", "amt"), lambda both: mart.add_up(both, *mart.MART_KEY), touched)
+        batch.merge(table, rows.selectExpr(*mart.MART_KEY, "qty", "amt"), combine, touched)
 
     sales = mart.completed_sales(lines).select("store_id", "oper_date", "ticket", "item_id", "qty", "amt")
     return for_each_batch(sales, table, apply, trigger)
@@ -60,7 +63,9 @@ def keep_sale_days(headers: DataFrame, outputs: Outputs, trigger: Mapping = CATC
         touched = {"period_start": mart.periods_in(receipts)}
         new = _unseen(receipts, seen, touched).selectExpr("*", f"{period_of('oper_date')} AS period_start").persist()
         try:
-            increments = new.select("period_start", "store_id", *named(n_receipts="1L", last_date="oper_date", day_mask=mart.DAY_BIT))
+            increments = new.select(
+                "period_start", "store_id", *named(n_receipts="1L", last_date="oper_date", day_mask=mart.DAY_BIT)
+            )
             # The counts go first: until the receipts are recorded as seen, a replay finds the same ones new.
             batch.merge(counts, increments, combine, touched)
             batch.append(seen, new)
@@ -122,7 +127,11 @@ def screen_outliers(
 
 
 def keep_sell_through(
-    stock_days: DataFrame, outputs: Outputs, schedule: Schedule = SCHEDULE, rules: Rules = RULES, trigger: Mapping = CATCH_UP
+    stock_days: DataFrame,
+    outputs: Outputs,
+    schedule: Schedule = SCHEDULE,
+    rules: Rules = RULES,
+    trigger: Mapping = CATCH_UP,
 ) -> StreamingQuery:
     """Keep the stock window's totals in `live_sell_through`, marking the items that are `spared` from removal."""
     table = outputs.table("live_sell_through", ())
@@ -137,4 +146,6 @@ def keep_sell_through(
 def keep_prices(versions: DataFrame, outputs: Outputs, trigger: Mapping = CATCH_UP) -> StreamingQuery:
     """Keep the latest price version per item and region in `live_prices`, in whatever order versions arrive."""
     table = outputs.table("live_prices", ())
-    return for_each_batch(versions, table, lambda rows, batch: batch.merge(table, rows, masterdata.current_prices), trigger)
+    return for_each_batch(
+        versions, table, lambda rows, batch: batch.merge(table, rows, masterdata.current_prices), trigger
+    )

@@ -13,12 +13,20 @@ from tests.compare import SqlResults
 from tests.made_up import write_dirty_copy
 
 # Bounds so low that a hundred stores take the paths meant for very large inputs.
-TIGHT_BOUNDS = {"taskBytes": 0, "taskRows": 300, "blockStores": 12, "exactStores": 20, "pilotRows": 150, "pilotStores": 40}
+TIGHT_BOUNDS = {
+    "taskBytes": 0, "taskRows": 300, "blockStores": 12, "exactStores": 20, "pilotRows": 150, "pilotStores": 40
+}
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "6g",
+        # On inputs this small, the optimising JIT compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    }
     session = start_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -85,7 +85,9 @@ def test_shelves_can_be_whole_classes(spark, data_dir, sql):
 
 
 def test_sketched_quartiles_lie_near_their_ranks(spark, dirty_dir, dirty_sql):
-    ratios = dirty_sql.frame("item_sell_through").dropna(subset="sell_through").merge(dirty_sql.frame("item_master"), "left")
+    ratios = dirty_sql.frame("item_sell_through").dropna(subset="sell_through").merge(
+        dirty_sql.frame("item_master"), "left"
+    )
     lines = {line: np.sort(rows.sell_through) for line, rows in ratios.fillna({"line_id": ""}).groupby("line_id")}
     sketches = approx_sell_through_quartiles(spark, dirty_dir).collect()
     assert len(sketches) == len(lines)

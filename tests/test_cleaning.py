@@ -14,11 +14,15 @@ from tests.made_up import ONE_GROUP, SMALL_CHAIN, till_line, write_warehouse
 @pytest.fixture(scope="module")
 def bundle_dir(tmp_path_factory):
     """Four units of a set of two components, sold under all promotions at once in a store of no known region."""
-    recipes = [("cream", 1.0, None), ("cream", 2.0, " "), ("straw", 3.0, None), ("bread", 0.5, None), ("bread", 1.0, "07")]
+    recipes = [
+        ("cream", 1.0, None), ("cream", 2.0, " "), ("straw", 3.0, None), ("bread", 0.5, None), ("bread", 1.0, "07")
+    ]
     return write_warehouse(
         tmp_path_factory.mktemp("bundle"),
         pos_lines=[till_line(qty=4.0, price=5.0)],
-        set_components=[dict(zip(("component_id", "factor", "region_id"), recipe), item_id="milk") for recipe in recipes],
+        set_components=[
+            dict(zip(("component_id", "factor", "region_id"), recipe), item_id="milk") for recipe in recipes
+        ],
         promotions=[{"item_id": "milk", "yyyymm": "202104", "b2g1": 1.0, "b1g1": 1.0, "disc": 1.0}],
         **SMALL_CHAIN,
     )

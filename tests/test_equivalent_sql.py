@@ -19,7 +19,8 @@ QUERIES = all_queries()
 STATED = [name for name in QUERIES if name in equivalent_sql.definitions()]
 # Results that rounding to few decimals or an iterative fit leaves less precise than the others.
 TOLERANCES = dict.fromkeys(
-    ["component_revenue", "standardised_features", "store_logit_fit", "store_logit_scores"], {"rtol": 1e-6, "atol": 2e-6}
+    ["component_revenue", "standardised_features", "store_logit_fit", "store_logit_scores"],
+    {"rtol": 1e-6, "atol": 2e-6},
 )
 
 

@@ -30,7 +30,9 @@ def test_labels_come_from_the_next_period_for_stores_still_open(frame):
     shared = ["*", *ONE_GROUP[:2], "'milk' AS item_id"]
     ids = ["closes on the last day", "closes later", "open", "unknown"]
     predictions = frame(columns, [(store, date(2024, 2, 16)) for store in ids]).selectExpr(*shared)
-    outcomes = frame(columns, [(store, date(2024, 3, 1)) for store in ids]).selectExpr(*shared, "1 AS label", "2D AS daily_qty")
+    outcomes = frame(columns, [(store, date(2024, 3, 1)) for store in ids]).selectExpr(
+        *shared, "1 AS label", "2D AS daily_qty"
+    )
     stores = frame("store_id string, close_date date", zip(ids, [date(2024, 2, 29), date(2024, 3, 1), None]))
     assert values(labels.attach_labels(predictions, outcomes, stores), "store_id") == ["closes later", "open"]
 

@@ -16,7 +16,9 @@ def warehouse(folder, lines, headers=None) -> str:
 
 
 def test_receipt_totals_skip_unknown_terms_and_rates_need_headers(spark, tmp_path):
-    lines = [till_line(), till_line(), till_line(vat=None), till_line(cancelled="n"), till_line(store_id="V2", qty=None)]
+    lines = [
+        till_line(), till_line(), till_line(vat=None), till_line(cancelled="n"), till_line(store_id="V2", qty=None)
+    ]
     headers = [till_line(), till_line(), till_line(oper_date=date(2021, 4, 15)), till_line(oper_date=APRIL_16)]
     mart = queries.sales_mart(spark, warehouse(tmp_path, lines, headers))
     assert values(mart, "receipt_id", "sale_days", "qty", "amt", "daily_qty") == [
@@ -51,10 +53,14 @@ def test_a_rerun_replaces_its_own_scope_even_with_nothing(spark, tmp_path):
 def late_load(spark, tmp_path):
     """A stored mart of two periods, and a load that adds a line and an operating day to the later one."""
     output = str(tmp_path / "out")
-    queries.sales_mart(spark, warehouse(tmp_path / "first", [till_line(), till_line(oper_date=APRIL_16)]), output_dir=output)
+    queries.sales_mart(
+        spark, warehouse(tmp_path / "first", [till_line(), till_line(oper_date=APRIL_16)]), output_dir=output
+    )
     late = warehouse(tmp_path / "late", [till_line(oper_date=APRIL_16)], [till_line(oper_date=date(2021, 4, 20))])
     chain = Chain(spark, late)
-    return lambda: StoredMart(chain, Outputs(spark, output)), (chain.read("pos_lines"), chain.read("pos_headers"), "night 1")
+    return lambda: StoredMart(chain, Outputs(spark, output)), (
+        chain.read("pos_lines"), chain.read("pos_headers"), "night 1"
+    )
 
 
 def test_a_batch_is_merged_once_and_spares_other_periods(late_load):

@@ -37,7 +37,8 @@ def plain_logistic(train: pd.DataFrame, test: pd.DataFrame, features: list[str],
 
 def area_under_curve(scores: pd.DataFrame) -> float:
     n_top = scores.label.sum()
-    return (scores.probability.rank()[scores.label == 1].sum() - n_top * (n_top + 1) / 2) / n_top / (len(scores) - n_top)
+    rank_sum = scores.probability.rank()[scores.label == 1].sum()
+    return (rank_sum - n_top * (n_top + 1) / 2) / n_top / (len(scores) - n_top)
 
 
 def slope(x: np.ndarray, y: np.ndarray, fitted: np.ndarray, penalty: float) -> np.ndarray:
@@ -109,7 +110,9 @@ def scores(spark, dirty_dir):
         "forest_promo": queries.store_forest_promo_scores,
         "ridge": queries.store_ridge_scores,
     }
-    return dict(zip(jobs, together(spark, *(lambda job=job: job(spark, dirty_dir).toPandas() for job in jobs.values()))))
+    return dict(
+        zip(jobs, together(spark, *(lambda job=job: job(spark, dirty_dir).toPandas() for job in jobs.values())))
+    )
 
 
 def test_ridge_scores_match_a_plain_fit(scores, dirty_sql):
@@ -117,7 +120,9 @@ def test_ridge_scores_match_a_plain_fit(scores, dirty_sql):
     stores = [dict(list(store.groupby("split"))) for _, store in rows.groupby(STORE_LINE)]
     scaled = [f"z_{feature}" for feature in MODEL_FEATURES]
     expected = pd.concat(
-        plain_logistic(store["train"], store["test"], scaled, "label3") for store in stores if store["train"].label3.nunique() == 2
+        plain_logistic(store["train"], store["test"], scaled, "label3")
+        for store in stores
+        if store["train"].label3.nunique() == 2
     )
     expected["predicted"] = (expected.probability.round(6) > 0.5).astype("int32")
     assert_same_rows(scores["ridge"], expected[scores["ridge"].columns], rtol=1e-6, typed=False)
@@ -141,7 +146,9 @@ def test_a_forest_depends_neither_on_row_order_nor_on_test_labels(spark, sql):
 
 
 def test_accuracy_agrees_with_the_scores(spark, dirty_dir, scores):
-    judged = pd.concat(rows.assign(model=model, truth=rows.get("label3", rows.get("label"))) for model, rows in scores.items())
+    judged = pd.concat(
+        rows.assign(model=model, truth=rows.get("label3", rows.get("label"))) for model, rows in scores.items()
+    )
     judged = judged.dropna(subset="truth").assign(
         n_rows=1,
         n_positive=lambda rows: rows.truth == 1,
@@ -165,14 +172,17 @@ def test_the_comparison_joins_both_models_and_exports_three_reports(spark, dirty
     assert_same_rows(comparison.select(*expected.columns), expected)
 
     (folder,) = (tmp_path / "reports" / "model_comparison").iterdir()
-    for name, rows in {"all": "true", "disagreements": "disagree", "forest_errors": "forest_predicted != label"}.items():
+    reports = {"all": "true", "disagreements": "disagree", "forest_errors": "forest_predicted != label"}
+    for name, rows in reports.items():
         assert_same_rows(read_report(spark, str(folder / name), comparison.schema), comparison.where(rows))
         with next((folder / name).glob("*.csv")).open(encoding="utf-8", newline="") as report:
             assert next(csv.reader(report)) == comparison.columns
 
 
 def test_features_and_targets_are_parameters(spark, tiny_dir):
-    comparison = queries.model_comparison(spark, tiny_dir, features=["pred_tfidf"], target="label2", forest_target="label2")
+    comparison = queries.model_comparison(
+        spark, tiny_dir, features=["pred_tfidf"], target="label2", forest_target="label2"
+    )
     assert "label2" in comparison.columns and not comparison.isEmpty()
     with pytest.raises(ValueError, match="features"):
         queries.store_ridge_scores(spark, tiny_dir, features=["real_qty"])
@@ -217,7 +227,9 @@ def test_clusters_are_about_as_tight_as_plain_kmeans(request, session, data_dir,
 def test_a_line_with_few_distinct_mixes_gets_fewer_clusters(frame):
     mixes = [("39", "V1", [0.5, 0.5]), ("39", "V2", [1.0, 0.0]), ("39", "V3", [0.5, 0.5]), ("12", "V1", [1.0])]
     members, _ = cluster_stores(frame("line_id string, store_id string, shares array<double>", mixes), 12)
-    assert values(members, *members.columns) == [("12", "V1", 1, 0), ("39", "V1", 1, 0), ("39", "V2", 2, 0), ("39", "V3", 1, 0)]
+    assert values(members, *members.columns) == [
+        ("12", "V1", 1, 0), ("39", "V1", 1, 0), ("39", "V2", 2, 0), ("39", "V3", 1, 0)
+    ]
 
 
 def test_latent_factors_beat_the_group_mean_on_the_next_period(spark, data_dir, sql):
@@ -225,7 +237,9 @@ def test_latent_factors_beat_the_group_mean_on_the_next_period(spark, data_dir,
     assert_same_rows(latent_demand_model(spark, data_dir), predicted)
 
     seen = sql.frame("store_item_tfidf", APRIL_1)
-    groups = seen.groupby(TYPE_LINE).agg(mean=("tf", "mean"), stores=("store_id", "nunique"), terms=("item_id", "nunique"))
+    groups = seen.groupby(TYPE_LINE).agg(
+        mean=("tf", "mean"), stores=("store_id", "nunique"), terms=("item_id", "nunique")
+    )
     assert len(predicted) == (groups.stores * groups.terms).sum() and np.isfinite(predicted.pred_tf).all()
     assert_same_rows(predicted.query("carried == 1")[[*ITEM_KEY, "real_tf"]], seen[ITEM_KEY].assign(real_tf=seen.tf))
 

@@ -24,9 +24,18 @@ def vectors(frame, spark):
     def build(matrix, session=spark):
         matrix = np.array(matrix, float)
         reach = np.count_nonzero(matrix, axis=0)
-        cells = [(f"V{store:04}", f"i{item:02}", matrix[store, item], reach[item]) for store, item in np.argwhere(matrix)]
+        cells = [
+            (f"V{store:04}", f"i{item:02}", matrix[store, item], reach[item]) for store, item in np.argwhere(matrix)
+        ]
         weighed = frame("store_id string, item_id string, tf double, n_stores bigint", cells, session).selectExpr(
-            *("*", *ONE_GROUP, "2D AS idf", "2 * tf AS tfidf", "6D AS max_daily_qty", "(tf - 0.1) / 0.9 * 6 AS daily_qty"),
+            *(
+                "*",
+                *ONE_GROUP,
+                "2D AS idf",
+                "2 * tf AS tfidf",
+                "6D AS max_daily_qty",
+                "(tf - 0.1) / 0.9 * 6 AS daily_qty",
+            ),
             *(f"{len(matrix)} AS n_total", f"{matrix.shape[1]} AS n_items"),
         )
         return materialize(store_vectors(weighed).selectExpr("*", "90 AS threshold"), "vectors")
@@ -47,7 +56,9 @@ def chain_of_stores(n_stores: int) -> np.ndarray:
 def test_common_and_full_norms(vectors):
     stores = vectors([[1, 2, 0, 0], [0, 1, 5, 0], [0, 0, 0, 1]])
     pairs = similarity.similar_pairs(stores, RULES)
-    assert values(pairs, "store_id", "peer_id", "overlap", "cosine") == [("V0000", "V0001", 1, 1.0), ("V0001", "V0000", 1, 1.0)]
+    assert values(pairs, "store_id", "peer_id", "overlap", "cosine") == [
+        ("V0000", "V0001", 1, 1.0), ("V0001", "V0000", 1, 1.0)
+    ]
     assert values(similarity.nearest(stores, 5), "cosine") == [pytest.approx(2 / math.sqrt(5 * 26))] * 2
     for stricter in (replace(RULES, cosine="full"), replace(RULES, min_overlap=2)):
         assert similarity.similar_pairs(stores, stricter).isEmpty()

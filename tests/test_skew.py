@@ -35,7 +35,9 @@ def test_describe_agrees_with_numpy(request, frame, session):
     for key, members in groups.items():
         x = np.repeat(*zip(*members))
         quartiles = np.quantile(x, [0.25, 0.5], method="averaged_inverted_cdf")
-        assert found[key] == pytest.approx([len(x) + 9 * (key == "hot"), len(x), x.mean(), x.std(ddof=1), x.max(), *quartiles])
+        assert found[key] == pytest.approx(
+            [len(x) + 9 * (key == "hot"), len(x), x.mean(), x.std(ddof=1), x.max(), *quartiles]
+        )
 
 
 def test_running_total_of_a_hot_key_has_no_gaps(tight_spark):

@@ -51,7 +51,9 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path):
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings: dict):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        return SimpleNamespace(
+            conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        )
 
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -72,17 +74,23 @@ def test_reports_keep_awkward_text(spark, frame, tmp_path):
 def test_extracts_are_typed_quarantined_and_loaded_once(spark, tmp_path):
     # Made-up records, most of them deliberately broken.
     good = " V1 ,20210401,01,7,007,2,150.5,.,10,0,1,01,N,2021-04-02 01:02:03.000456"
-    faults = [(",2,", ",.,"), ("150.5", "NaN"), ("007", " "), ("20210401", "20210431"), (",10,", ",ten,"), (",N,", ",N,x,")]
+    faults = [
+        (",2,", ",.,"), ("150.5", "NaN"), ("007", " "), ("20210401", "20210431"), (",10,", ",ten,"), (",N,", ",N,x,")
+    ]
     landing = tmp_path / "landing"
     landing.mkdir()
-    (landing / "first.csv").write_text("\n".join([",".join(COLUMNS), good, *(good.replace(*fault) for fault in faults)]))
+    (landing / "first.csv").write_text(
+        "\n".join([",".join(COLUMNS), good, *(good.replace(*fault) for fault in faults)])
+    )
     ExtractLoader(spark, tmp_path).load(str(landing))
     (landing / "second.csv").write_text("\n".join([",".join(COLUMNS), good]))
     loader = ExtractLoader(spark, tmp_path)
     loader.load(str(landing))
     loader.load(str(landing))
 
-    typed = ("V1", APRIL_1, "01", 7, "007", 2.0, 150.5, None, 10.0, 0.0, "1", "01", "N", datetime(2021, 4, 2, 1, 2, 3, 456))
+    typed = (
+        "V1", APRIL_1, "01", 7, "007", 2.0, 150.5, None, 10.0, 0.0, "1", "01", "N", datetime(2021, 4, 2, 1, 2, 3, 456)
+    )
     assert values(loader.loaded.read(), *COLUMNS) == [typed, typed]
     assert values(loader.summary(), "status", "oper_date", "n_rows", "gross") == [
         ("bad_number", APRIL_1, 2, None),
@@ -95,9 +103,12 @@ def test_extracts_are_typed_quarantined_and_loaded_once(spark, tmp_path):
 
 
 def test_an_import_casts_audits_and_never_overwrites(spark, tmp_path):
-    spark.sql("SELECT 'a' AS ITEM_ID, 7 AS REGION_ID, 'b' AS COMPONENT_ID, 2.50 AS FACTOR, 0 AS extra").createTempView("live")
+    live = spark.sql("SELECT 'a' AS ITEM_ID, 7 AS REGION_ID, 'b' AS COMPONENT_ID, 2.50 AS FACTOR, 0 AS extra")
+    live.createTempView("live")
     sources = {"set_components": CatalogTable("live")}
-    assert [tuple(row) for row in import_tables(spark, sources, str(tmp_path)).collect()] == [("set_components", 1, 1, True)]
+    assert [tuple(row) for row in import_tables(spark, sources, str(tmp_path)).collect()] == [
+        ("set_components", 1, 1, True)
+    ]
     assert tuple(Warehouse(spark, str(tmp_path)).read("set_components").first()) == ("a", "7", "b", 2.5)
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         import_tables(spark, sources, str(tmp_path))
@@ -112,6 +123,9 @@ def test_a_growing_table_is_read_over_several_connections():
     source = JdbcTable("jdbc:example://warehouse.invalid/sales", "dw.lines", {"password": "made-up"}, connections=4)
     source.read(spark, "oper_date")
 
-    expected = {"partitionColumn": "oper_date", "lowerBound": "2021-04-01", "upperBound": "2021-05-17", "numPartitions": 4}
-    assert spark.read.load.call_args.kwargs.items() >= {**expected, "dbtable": "dw.lines", "password": "made-up"}.items()
+    expected = {
+        "partitionColumn": "oper_date", "lowerBound": "2021-04-01", "upperBound": "2021-05-17", "numPartitions": 4
+    }
+    options = spark.read.load.call_args.kwargs
+    assert options.items() >= {**expected, "dbtable": "dw.lines", "password": "made-up"}.items()
     assert "made-up" not in repr(source)

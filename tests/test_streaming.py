@@ -60,7 +60,9 @@ def test_a_receipt_adds_up_across_batches_and_a_replay(deliver, chain, outputs,
 
     lines = deliver("pos_lines", [till_line()], [till_line(cancelled="Y")])
     jobs.keep_sales_mart(lines, chain, outputs).awaitTermination()
-    assert values(outputs.read("live_sales_mart"), "period_start", "qty", "amt") == [(APRIL_1, 2, 180), (APRIL_16, 1, 90)]
+    assert values(outputs.read("live_sales_mart"), "period_start", "qty", "amt") == [
+        (APRIL_1, 2, 180), (APRIL_16, 1, 90)
+    ]
     assert outputs.read("live_sales_mart", APRIL_16).inputFiles() == untouched
 
 
@@ -69,7 +71,8 @@ def test_repeated_headers_count_once_despite_a_stop_between_two_tables(deliver,
     headers = deliver("pos_headers", first)
     stop_after_first_commit(monkeypatch, lambda: jobs.keep_sale_days(headers, outputs))
 
-    jobs.keep_sale_days(deliver("pos_headers", [*first, till_line(oper_date=date(2021, 4, 9))]), outputs).awaitTermination()
+    headers = deliver("pos_headers", [*first, till_line(oper_date=date(2021, 4, 9))])
+    jobs.keep_sale_days(headers, outputs).awaitTermination()
     assert values(outputs.read("live_sale_days"), "sale_days", "n_receipts", "last_date") == [(2, 3, date(2021, 4, 9))]
 
 
@@ -89,7 +92,8 @@ def test_lines_are_screened_against_the_half_month_before(spark, deliver, chain,
 
 def test_sell_through_is_judged_on_the_running_totals(deliver, outputs):
     day = {"store_code": " 1", "item_id": "milk", "stock_date": date(2021, 5, 20)}
-    jobs.keep_sell_through(deliver("stock_days", [{**day, "buy_qty": 1.0, "sold_qty": 2.0}]), outputs).awaitTermination()
+    selling_fast = deliver("stock_days", [{**day, "buy_qty": 1.0, "sold_qty": 2.0}])
+    jobs.keep_sell_through(selling_fast, outputs).awaitTermination()
     assert values(outputs.read("live_sell_through"), "store_id", "spared") == [("V1", True)]
     jobs.keep_sell_through(deliver("stock_days", [{**day, "buy_qty": 3.0}]), outputs).awaitTermination()
     assert values(outputs.read("live_sell_through"), "sell_through", "spared") == [(0.5, False)]

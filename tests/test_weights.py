@@ -19,7 +19,9 @@ def weigh(frame):
     """Weighs (store, item, daily quantity) rows; an item's class is named like the item."""
 
     def build(sold, rules=RULES):
-        totals = frame("store_id string, item_id string, daily_qty double", sold).selectExpr("*", *ONE_GROUP, "1D AS qty")
+        totals = frame("store_id string, item_id string, daily_qty double", sold).selectExpr(
+            "*", *ONE_GROUP, "1D AS qty"
+        )
         items = totals.selectExpr("item_id", "item_id AS item_name", "item_id AS class_name", "line_id").distinct()
         frequencies = tfidf.term_frequencies(totals)
         return tfidf.weigh(frequencies, tfidf.with_fence(tfidf.item_rarity(frequencies), rules.quartiles), items, rules)
@@ -61,11 +63,13 @@ def test_the_matrix_turns_back_into_the_weights(spark, tiny_dir):
 
 def test_weights_by_promotion_can_be_grouped_by_class(spark, dirty_dir, dirty_sql):
     weights = queries.tfidf_by_promo(spark, dirty_dir, level="class_id", periods=[APRIL_1]).drop("period_start")
-    rows = dirty_sql.frame("item_daily_by_promo", APRIL_1).merge(dirty_sql.frame("item_master")).fillna({"class_id": ""})
+    rows = dirty_sql.frame("item_daily_by_promo", APRIL_1).merge(dirty_sql.frame("item_master"))
+    rows = rows.fillna({"class_id": ""})
     rows["max_daily_qty"] = rows.groupby(["store_type", "store_id", "class_id"]).daily_qty.transform("max")
     selling = rows[rows.daily_qty != 0]
     items = selling.groupby(["store_type", "class_id", "item_id"]).store_id.nunique().rename("n").reset_index()
-    items["idf"] = (items.store_type.map(selling.groupby("store_type").store_id.nunique()) / (items.n + 1)).map(math.log) + 0.1
+    n_total = items.store_type.map(selling.groupby("store_type").store_id.nunique())
+    items["idf"] = (n_total / (items.n + 1)).map(math.log) + 0.1
     q1, q3 = (items.groupby(["store_type", "class_id"]).idf.transform("quantile", p) for p in (0.25, 0.75))
     rows = rows.merge(items[items.idf <= q3 + 1.5 * (q3 - q1) + 1e-9])
     rows = rows[~rows.class_name.str.contains(RULES.online_marker, na=False)]
