@@ -1,6 +1,7 @@
 """From the mart to what a store really sells: sets resolved, promotions tagged, bulk purchases removed.
 
-The functions take mart rows or their `tally`. In both, `n` is the number of receipts a row stands for.
+The functions take mart rows or their `tally`, with the item and store `profiles` attached. In both, `n` is the
+number of receipts a row stands for.
 """
 
 from pyspark.sql import DataFrame
@@ -10,13 +11,13 @@ from peershelf.config import Rules
 from peershelf.functions import named
 from peershelf.functions.calendar import month_of
 from peershelf.functions.stats import over, weighted_mean, weighted_sd
-from peershelf.keys import STORE, STORE_ITEM
+from peershelf.keys import GROUP, STORE, STORE_ITEM
 from peershelf.operators.joins import lookup
 from peershelf.operators.mart import with_daily_rates
 from peershelf.operators.skew import describe
 
 # A receipt row is judged against the store's other sales of the same class under the same promotion.
-OUTLIER_GROUP = [*STORE, "class_id", "promo"]
+OUTLIER_GROUP = ["store_id", "class_id", "promo", *GROUP]
 MEASURES = ["qty", "amt"]
 # Keeps a value that lies exactly on a fence from being thrown out by floating-point noise.
 FENCE_SLACK = 1e-6
@@ -28,57 +29,40 @@ def tally(receipts: DataFrame) -> DataFrame:
     Outlier tests see only quantities and amounts, and those repeat: the more a store sells, the more its rows
     collapse, already on the map side.
     """
-    alike = [column for column in receipts.columns if column not in ("receipt_id", "daily_qty", "daily_amt")]
+    alike = [column for column in receipts.columns if column != "receipt_id"]
     return receipts.groupBy(*alike).agg(*named(n="count(*)"))
 
 
-def with_class(rows: DataFrame, items: DataFrame) -> DataFrame:
-    """Add the item's `class_id`."""
-    return lookup(rows, items.select("item_id", "class_id"), ["item_id"], "left")
+def with_promo(rows: DataFrame, any_month: bool = False) -> DataFrame:
+    """Add `promo`: the item's promotion in the month of the sale, or in `any_month`."""
+    running = "promo_ever" if any_month else f"promos[{month_of('period_start')}]"
+    return rows.selectExpr("*", f"coalesce({running}, 'NONE') AS promo")
 
 
-def with_promo(rows: DataFrame, calendar: DataFrame, discount_first: bool = False) -> DataFrame:
-    """Add `promo` from a monthly calendar, or from one that covers all months at once."""
-    keys = [key for key in ("item_id", "yyyymm") if key in calendar.columns]
-    tags = calendar.selectExpr(*keys, f"{'promo_disc_first' if discount_first else 'promo'} AS promo")
-    return (
-        lookup(rows.withColumn("yyyymm", F.expr(month_of("period_start"))), tags, keys, "left")
-        .withColumn("promo", F.expr("coalesce(promo, 'NONE')"))
-        .drop("yyyymm")
-    )
-
-
-def expand_sets(rows: DataFrame, stores: DataFrame, recipes: DataFrame, split_amount: bool = False) -> DataFrame:
+def expand_sets(rows: DataFrame, split_amount: bool = False) -> DataFrame:
     """Replace each sold set by its components in the store's region; other rows pass unchanged.
 
-    Adds `region_id`, `sold_item_id` and `from_set`. Line, class and promotion stay those of the sold item,
-    and a component that is itself a set is not opened further.
+    Adds `sold_item_id` and `from_set`. Line, class and promotion stay those of the sold item, and a component
+    that is itself a set is not opened further.
     """
-    located = lookup(rows, stores.select("store_id", "region_id"), ["store_id"], "left")
-    return (
-        lookup(located, recipes, ["item_id"], "left", nullable=["region_id"])
-        .withColumnRenamed("item_id", "sold_item_id")
-        .withColumns(
-            {
-                "item_id": F.expr("coalesce(component_id, sold_item_id)"),
-                "from_set": F.expr("component_id IS NOT NULL"),
-                "qty": F.expr("qty * coalesce(factor, 1D)"),
-                "amt": F.expr("amt / coalesce(n_components, 1)" if split_amount else "amt"),
-            }
-        )
-        .drop("component_id", "factor", "n_components")
+    recipe = "recipes[coalesce(region_id, '')]"
+    return rows.selectExpr("*", f"inline_outer({recipe})").selectExpr(
+        "* EXCEPT (item_id, qty, amt, recipes, component_id, factor)",
+        "item_id AS sold_item_id",
+        "coalesce(component_id, item_id) AS item_id",
+        "component_id IS NOT NULL AS from_set",
+        "qty * coalesce(factor, 1D) AS qty",
+        f"amt / coalesce(array_size({recipe}), 1) AS amt" if split_amount else "amt",
     )
 
 
-def with_item_name(expanded: DataFrame, items: DataFrame) -> DataFrame:
-    """Add `item_name`; a component without a name goes by the name of its set."""
-    components = lookup(expanded, items.selectExpr("item_id", "item_name AS own_name"), ["item_id"], "left")
+def name_components(expanded: DataFrame, items: DataFrame) -> DataFrame:
+    """Give components their own `item_name`; one that has none goes on by the name of its set."""
+    names = items.selectExpr("item_id", "item_name AS own_name")
     return (
-        lookup(
-            components, items.selectExpr("item_id AS sold_item_id", "item_name AS sold_name"), ["sold_item_id"], "left"
-        )
-        .withColumn("item_name", F.expr("coalesce(own_name, sold_name)"))
-        .drop("own_name", "sold_name")
+        lookup(expanded, names, ["item_id"], "left")
+        .withColumn("item_name", F.expr("coalesce(own_name, item_name)"))
+        .drop("own_name")
     )
 
 

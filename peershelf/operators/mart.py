@@ -55,8 +55,8 @@ def receipt_items(sales: DataFrame) -> DataFrame:
 
 
 def assign_groups(rows: DataFrame, items: DataFrame, types: DataFrame) -> DataFrame:
-    """Add `line_id` and `store_type`: a row counts once for each type its store has in the item's line."""
-    return lookup(lookup(rows, items.select("item_id", "line_id"), ["item_id"]), types, ["store_id", "line_id"])
+    """Add the columns of `items` and `store_type`: a row counts once per type of its store in its item's line."""
+    return lookup(lookup(rows, items, ["item_id"]), types, ["store_id", "line_id"])
 
 
 def operating_days(headers: DataFrame) -> DataFrame:

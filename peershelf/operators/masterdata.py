@@ -4,7 +4,7 @@ The current version of a record is picked by an aggregate rather than a window.
 the shuffle, and it tells Catalyst that the key is unique, so it drops lookups whose columns go unused.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -99,22 +99,23 @@ def set_recipes(components: DataFrame) -> DataFrame:
         components.where("item_id IS NOT NULL AND component_id IS NOT NULL AND factor >= 1")
         .groupBy("item_id", "region_id", "component_id")
         .agg(*named(factor="max(factor)"))
-        .selectExpr("*", "count(*) OVER (PARTITION BY item_id, region_id) AS n_components")
     )
 
 
-def promo_calendar(promotions: DataFrame, monthly: bool = True) -> DataFrame:
-    """One row per item and month, or per item over all months, tagged under both precedence orders."""
+def first_running(levels: Mapping[str, str]) -> str:
+    """SQL for the tag of the first promotion kind whose level is above 0, else "NONE"."""
+    cases = " ".join(f"WHEN {level} > 0 THEN '{kind.upper()}'" for kind, level in levels.items())
+    return f"CASE {cases} ELSE 'NONE' END"
 
-    def first_running(kinds: Sequence[str]) -> str:
-        cases = " ".join(f"WHEN {kind} > 0 THEN '{kind.upper()}'" for kind in kinds)
-        return f"CASE {cases} ELSE 'NONE' END"
 
+def promo_calendar(promotions: DataFrame) -> DataFrame:
+    """One row per item and month, tagged under both orders of precedence."""
+    levels = {kind: f"max({kind})" for kind in PROMO_KINDS}
+    tags = {"promo": first_running(levels), "promo_disc_first": first_running(dict(reversed(levels.items())))}
     return (
         promotions.where("item_id IS NOT NULL AND yyyymm IS NOT NULL")
-        .groupBy(["item_id", "yyyymm"] if monthly else ["item_id"])
-        .agg(*named(**{column: f"max({column})" for column in [*PROMO_KINDS, "event_day"]}))
-        .select("*", *named(promo=first_running(PROMO_KINDS), promo_disc_first=first_running(PROMO_KINDS[::-1])))
+        .groupBy("item_id", "yyyymm")
+        .agg(*named(**levels, event_day="max(event_day)", **tags))
     )
 
 

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peershelf.config import RULES, Rules
 from peershelf.operators import cleaning, mart
-from peershelf.plans.flow import ITEM_KEY, MART_TABLES, Outputs, Sales
+from peershelf.plans.flow import ITEM_KEY, CappedSales, Outputs, Sales
 
-CAPPED_TABLES = (*MART_TABLES, "promotions")
 _STORE_KEY = ["period_start", "store_type", "line_id", "store_id"]
 _COMPONENT_KEY = [*_STORE_KEY, "receipt_id", "sold_item_id", "item_id"]
 
@@ -19,19 +18,17 @@ def set_expansion(
 ) -> DataFrame:
     """The mart with sets replaced by their regional components, and each row's promotion."""
     sales = Sales.open(spark, data_dir, periods, rules)
-    return cleaning.with_item_name(sales.expand(sales.receipts), sales.chain.items).selectExpr(
+    return cleaning.name_components(sales.receipts, sales.chain.items).selectExpr(
         *_COMPONENT_KEY, "region_id", "class_id", "item_name", "promo", "sale_days", "qty", "amt"
     )
 
 
 def component_revenue(spark: SparkSession, data_dir: str, *, periods: Collection[date] | None = None) -> DataFrame:
     """Units and revenue per item, a set's amount being shared among its components so that revenue adds up."""
-    sales = Sales.open(spark, data_dir, periods)
-    chain = sales.chain
+    sales = Sales.open(spark, data_dir, periods, Rules(split_set_amount=True))
     # Sums do not depend on receipts, so the lines shrink to store totals before the first shuffle.
     totals = mart.add_up(mart.with_receipt(sales.lines), "store_id", "item_id", "period_start")
-    placed = mart.assign_groups(totals, chain.items, chain.types)
-    return cleaning.component_totals(cleaning.expand_sets(placed, chain.stores, chain.recipes, split_amount=True))
+    return cleaning.component_totals(sales.prepare(totals))
 
 
 def outlier_stats(
@@ -39,11 +36,8 @@ def outlier_stats(
 ) -> DataFrame:
     """What a usual purchase looks like per store, class and promotion: mean, spread and quartiles."""
     sales = Sales.open(spark, data_dir, periods, rules)
-    rows, colocated = sales.tally
     statistics = [f"{measure}_{name}" for measure in cleaning.MEASURES for name in ("mean", "sd", "q1", "q3")]
-    return cleaning.group_statistics(sales.expand(rows), colocated).selectExpr(
-        *_STORE_KEY, "class_id", "promo", "n_rows", *statistics
-    )
+    return cleaning.group_statistics(*sales.tally).selectExpr(*_STORE_KEY, "class_id", "promo", "n_rows", *statistics)
 
 
 def outlier_flags(
@@ -51,7 +45,7 @@ def outlier_flags(
 ) -> DataFrame:
     """Every expanded receipt row with the verdict of the deviation test on its quantity and amount."""
     sales = Sales.open(spark, data_dir, periods, rules)
-    return sales.flag(sales.receipts.selectExpr("*", "1 AS n")).selectExpr(
+    return sales.flag(sales.receipts).selectExpr(
         *_COMPONENT_KEY, "class_id", "promo", "qty", "amt", "qty_out", "amt_out", "kept"
     )
 
@@ -60,9 +54,8 @@ def outlier_flags_capped(
     spark: SparkSession, data_dir: str, *, periods: Collection[date] | None = None, rules: Rules = RULES
 ) -> DataFrame:
     """Every mart row with the verdict of the second rule, a unit cap outside free-unit promotions."""
-    sales = Sales.open(spark, data_dir, periods, rules, CAPPED_TABLES)
-    flagged = sales.flag_capped(sales.receipts.selectExpr("*", "1 AS n"))
-    return flagged.selectExpr(*mart.MART_KEY, "class_id", "promo", "qty", "amt", "kept")
+    sales = CappedSales.open(spark, data_dir, periods, rules)
+    return sales.flag(sales.receipts).selectExpr(*mart.MART_KEY, "class_id", "promo", "qty", "amt", "kept")
 
 
 def item_daily(
@@ -82,7 +75,7 @@ def item_daily_by_promo(
     spark: SparkSession, data_dir: str, *, periods: Collection[date] | None = None, rules: Rules = RULES
 ) -> DataFrame:
     """Sales per store, item and promotion, cleaned by the capped rule and with sets left whole."""
-    sales = Sales.open(spark, data_dir, periods, rules, CAPPED_TABLES)
-    return cleaning.promo_totals(sales.flag_capped(*sales.tally)).selectExpr(
+    sales = CappedSales.open(spark, data_dir, periods, rules)
+    return sales.totals.selectExpr(
         "period_start", *ITEM_KEY, "promo", "sale_days", "qty", "amt", "daily_qty", "daily_amt"
     )

@@ -10,6 +10,7 @@ prepares all of them.
 from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
 from functools import cached_property, partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,18 @@ from peershelf.config import RULES, SCHEDULE, Rules, Schedule
 from peershelf.functions.calendar import in_periods
 from peershelf.keys import GROUP, STORE_ITEM, STORE_LINE
 from peershelf.models import logistic
-from peershelf.operators import cleaning, labels, mart, masterdata, prediction, recommend, similarity, stock, tfidf
+from peershelf.operators import (
+    cleaning,
+    labels,
+    mart,
+    masterdata,
+    prediction,
+    profiles,
+    recommend,
+    similarity,
+    stock,
+    tfidf,
+)
 from peershelf.operators.joins import lookup
 from peershelf.operators.skew import colocate
 from peershelf.operators.tiles import store_vectors
@@ -106,77 +118,69 @@ class Chain(Warehouse):
 
 
 class Sales:
-    """The sales of some periods (None for all), from till lines or from a `stored_mart` to item weights."""
+    """The sales of some periods (None for all), from till lines to item weights."""
 
-    def __init__(
-        self,
-        chain: Chain,
-        periods: Collection[date] | None = None,
-        rules: Rules = RULES,
-        stored_mart: DataFrame | None = None,
-    ):
+    tables = PREPARATION_TABLES
+
+    def __init__(self, chain: Chain, periods: Collection[date] | None = None, rules: Rules = RULES):
         self.chain = chain
         self.periods = None if periods is None else sorted({check_period(period) for period in periods})
         self.rules = rules
-        self._stored_mart = stored_mart
 
     @classmethod
     def open(
-        cls,
-        spark: SparkSession,
-        data_dir: str,
-        periods: Collection[date] | None = None,
-        rules: Rules = RULES,
-        tables: Sequence[str] = PREPARATION_TABLES,
-    ) -> "Sales":
-        """Start from an input folder, after checking the schemas of `tables`."""
+        cls, spark: SparkSession, data_dir: str, periods: Collection[date] | None = None, rules: Rules = RULES
+    ) -> Self:
+        """Start from an input folder, after checking the schemas of the tables that are read."""
         sales = cls(Chain(spark, data_dir), periods, rules)
-        sales.chain.check(*tables)
+        sales.chain.check(*cls.tables)
         return sales
 
     @cached_property
     def lines(self) -> DataFrame:
         return mart.completed_sales(self.chain.read("pos_lines").where(in_periods("oper_date", self.periods)))
 
+    @cached_property
+    def sold(self) -> DataFrame:
+        """Quantity and amount per receipt and item."""
+        return mart.receipt_items(self.lines)
+
     @cached_property
     def days(self) -> DataFrame:
         return mart.operating_days(self.chain.read("pos_headers").where(in_periods("oper_date", self.periods)))
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        return mart.with_sale_days(mart.assign_groups(rows, self.chain.items, self.chain.types), self.days)
+    @cached_property
+    def item_profiles(self) -> DataFrame:
+        chain = self.chain
+        recipes = chain.recipes if self.rules.expand_sets else chain.recipes.where("false")
+        return profiles.item_profiles(chain.items, chain.promotions, recipes, self.rules.discount_first)
+
+    @cached_property
+    def store_profiles(self) -> DataFrame:
+        return profiles.store_profiles(self.chain.types, self.days, self.chain.stores)
+
+    def resolve(self, profiled: DataFrame) -> DataFrame:
+        """Tag the promotions and open the sets."""
+        return cleaning.expand_sets(cleaning.with_promo(profiled), self.rules.split_set_amount)
+
+    def prepare(self, sold: DataFrame, colocated: bool = False) -> DataFrame:
+        """Place rows of store, period, item, quantity and amount in their groups, and `resolve` them."""
+        return self.resolve(profiles.attach(sold, self.item_profiles, self.store_profiles, colocated))
 
     @cached_property
     def receipts(self) -> DataFrame:
-        """The rows of the mart."""
-        if self._stored_mart is not None:
-            return self._stored_mart.where(in_periods("period_start", self.periods))
-        return self._placed(mart.receipt_items(self.lines))
+        """The prepared rows, receipt by receipt."""
+        return self.prepare(self.sold).selectExpr("*", "1 AS n")
 
     @cached_property
     def tally(self) -> tuple[DataFrame, bool]:
-        """The mart with equal rows counted instead of repeated, and whether each store's rows lie together."""
-        keys = ["store_id", "period_start"]
-        if self._stored_mart is not None:
-            return colocate(cleaning.tally(self.receipts), keys)
-        rows, colocated = colocate(cleaning.tally(mart.receipt_items(self.lines)), keys)
-        return self._placed(rows), colocated
-
-    def expand(self, rows: DataFrame) -> DataFrame:
-        """Mart rows with their class and the promotion of their month, and with sets resolved."""
-        chain, rules = self.chain, self.rules
-        tagged = cleaning.with_promo(cleaning.with_class(rows, chain.items), chain.promotions, rules.discount_first)
-        recipes = chain.recipes.where(str(rules.expand_sets))
-        return cleaning.expand_sets(tagged, chain.stores, recipes, rules.split_set_amount)
+        """The prepared rows with equal ones counted instead of repeated, and whether they are colocated by store."""
+        counted, colocated = colocate(cleaning.tally(self.sold), ["store_id"])
+        return self.prepare(counted, colocated), colocated
 
     def flag(self, rows: DataFrame, colocated: bool = False) -> DataFrame:
-        """Mart rows expanded and put to the deviation test."""
-        return cleaning.flag_outliers(cleaning.with_moments(self.expand(rows), colocated), self.rules)
-
-    def flag_capped(self, rows: DataFrame, colocated: bool = False) -> DataFrame:
-        """Mart rows under the second preparation: sets left whole, any month's promotions, the capped rule."""
-        calendar = masterdata.promo_calendar(self.chain.read("promotions"), monthly=False)
-        tagged = cleaning.with_promo(cleaning.with_class(rows, self.chain.items), calendar, discount_first=True)
-        return cleaning.flag_outliers_capped(cleaning.with_moments(tagged, colocated), self.rules)
+        """Put prepared rows to the outlier test."""
+        return cleaning.flag_outliers(cleaning.with_moments(rows, colocated), self.rules)
 
     @cached_property
     def totals(self) -> DataFrame:
@@ -206,6 +210,48 @@ class Sales:
         return self.weighed.where("tfidf IS NOT NULL")
 
 
+class StoredSales(Sales):
+    """`Sales` that are cleaned from a stored mart instead of the till lines."""
+
+    def __init__(self, chain: Chain, stored_mart: DataFrame, periods: Collection[date], rules: Rules = RULES):
+        super().__init__(chain, periods, rules)
+        self._mart = of_period(stored_mart, *periods)
+
+    def prepare(self, sold: DataFrame, colocated: bool = False) -> DataFrame:
+        regions = self.chain.stores.selectExpr("store_id", "region_id")
+        located = sold.join(regions, "store_id", "left") if colocated else lookup(sold, regions, ["store_id"], "left")
+        return self.resolve(lookup(located, self.item_profiles.drop("line_id"), ["item_id"], "left"))
+
+    @cached_property
+    def sold(self) -> DataFrame:
+        return self._mart.drop("daily_qty", "daily_amt")
+
+
+class CappedSales(Sales):
+    """The second preparation: sets stay whole, any month's promotion counts, and large purchases meet a cap."""
+
+    tables = (*MART_TABLES, "promotions")
+
+    @cached_property
+    def item_profiles(self) -> DataFrame:
+        return profiles.item_profiles(self.chain.items, self.chain.promotions)
+
+    @cached_property
+    def store_profiles(self) -> DataFrame:
+        return profiles.store_profiles(self.chain.types, self.days)
+
+    def resolve(self, profiled: DataFrame) -> DataFrame:
+        return cleaning.with_promo(profiled, any_month=True)
+
+    def flag(self, rows: DataFrame, colocated: bool = False) -> DataFrame:
+        return cleaning.flag_outliers_capped(cleaning.with_moments(rows, colocated), self.rules)
+
+    @cached_property
+    def totals(self) -> DataFrame:
+        """One row per store, item and promotion."""
+        return cleaning.promo_totals(self.flag(*self.tally))
+
+
 class Peers:
     """Similar stores and their predictions in some of the periods of `sales`.
 
@@ -300,9 +346,9 @@ class Scoring:
         tables: Sequence[str] = PREPARATION_TABLES,
     ):
         periods = [schedule.train_period, schedule.score_period]
-        sales = Sales.open(spark, data_dir, [*periods, next_period(schedule.train_period)], rules, tables)
-        self.peers = Peers(sales, periods)
-        self.chain = sales.chain
+        self.chain = Chain(spark, data_dir)
+        self.chain.check(*tables)
+        self.peers = Peers(Sales(self.chain, [*periods, next_period(schedule.train_period)], rules), periods)
         self.schedule = schedule
         self.rules = rules
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peershelf.functions.calendar import in_periods
-from peershelf.operators import mart
+from peershelf.operators import mart, profiles
 from peershelf.plans.flow import Chain, Outputs
 
 PARTITIONS = ["period_start", "line_id", "store_type"]
@@ -39,8 +39,8 @@ class StoredMart:
 
         days = mart.operating_days(headers.where(in_periods("oper_date", periods)))
         days = self._days.replace(days, {"period_start": periods})
-        rows = mart.assign_groups(mart.receipt_items(sales), items, types)
-        return self.table.replace(_with_rates(rows, days), dict(zip(PARTITIONS, (periods, lines, store_types))))
+        rows = profiles.attach(mart.receipt_items(sales), items, profiles.store_profiles(types, days))
+        return self.table.replace(_with_rates(rows), dict(zip(PARTITIONS, (periods, lines, store_types))))
 
     def merge(self, till_lines: DataFrame, headers: DataFrame, batch: str) -> None:
         """Add a late load, rewriting only the periods it touches. A `batch` name is only ever merged once.
@@ -57,10 +57,9 @@ class StoredMart:
         columns = [*mart.MART_KEY, "qty", "amt"]
         late = mart.assign_groups(mart.with_receipt(sales), self.chain.items, self.chain.types)
         rows = mart.add_up(self.table.read(touched).select(columns).union(late.select(columns)), *mart.MART_KEY)
-        self.table.replace(_with_rates(rows, days), touched, {batch: "merged"})
+        self.table.replace(_with_rates(mart.with_sale_days(rows, days)), touched, {batch: "merged"})
 
 
-def _with_rates(rows: DataFrame, days: DataFrame) -> DataFrame:
+def _with_rates(rows: DataFrame) -> DataFrame:
     """Finish mart rows for writing. Rebalancing gives each partition few files, and splits the large ones."""
-    rated = mart.with_daily_rates(mart.with_sale_days(rows, days))
-    return rated.selectExpr(*mart.MART_COLUMNS).hint("rebalance", *PARTITIONS)
+    return mart.with_daily_rates(rows).selectExpr(*mart.MART_COLUMNS).hint("rebalance", *PARTITIONS)

@@ -12,7 +12,7 @@ from peershelf.functions import named
 from peershelf.keys import TYPE_LINE
 from peershelf.periods import next_period
 from peershelf.plans.advice.tables import write_advice
-from peershelf.plans.flow import ADVICE_TABLES, Chain, Outputs, Sales, Shelves
+from peershelf.plans.flow import ADVICE_TABLES, Chain, Outputs, Shelves, StoredSales
 from peershelf.plans.mart.stored import StoredMart
 from peershelf.plans.scoring.tables import write_models, write_scores
 from peershelf.plans.training.tables import write_preparation, write_scoring_set, write_training_set
@@ -92,7 +92,7 @@ class HalfMonthRun:
         StoredMart(self.chain, self.outputs).build(*inputs, self.periods)
 
     def _preparation(self) -> None:
-        sales = Sales(self.chain, self.periods, self.rules, self.outputs.read("sales_mart", *self.periods))
+        sales = StoredSales(self.chain, self.outputs.read("sales_mart", *self.periods), self.periods, self.rules)
         write_preparation(sales, self.outputs, [self.train, self.score])
 
     def _models(self) -> None:

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peershelf.config import RULES, SCHEDULE, Rules
 from peershelf.keys import STORE_ITEM
-from peershelf.operators import cleaning, tfidf
-from peershelf.plans.cleaning.queries import CAPPED_TABLES
-from peershelf.plans.flow import ITEM_KEY, Sales
+from peershelf.operators import tfidf
+from peershelf.plans.flow import ITEM_KEY, CappedSales, Sales
 from peershelf.sources.scratch import materialize
 
 LEVELS = ("large_id", "line_id", "class_id", "subclass_id")
@@ -54,9 +53,8 @@ def tfidf_by_promo(
     """
     if level not in LEVELS:
         raise ValueError(f"level must be one of {LEVELS}, got {level!r}")
-    sales = Sales.open(spark, data_dir, periods, rules, CAPPED_TABLES)
-    items = sales.chain.items
-    totals = cleaning.promo_totals(sales.flag_capped(*sales.tally))
+    sales = CappedSales.open(spark, data_dir, periods, rules)
+    items, totals = sales.chain.items, sales.totals
     if level not in totals.columns:
         totals = totals.join(items.select("item_id", level), "item_id")
     corpus = ["store_type", "period_start"]

@@ -10,7 +10,7 @@ from peershelf.config import RULES, SCHEDULE, Rules, Schedule
 from peershelf.functions import named
 from peershelf.functions.calendar import period_before, period_of
 from peershelf.keys import GROUP, STORE_ITEM
-from peershelf.operators import cleaning, mart, masterdata, stock, tfidf
+from peershelf.operators import cleaning, mart, masterdata, profiles, stock, tfidf
 from peershelf.operators.joins import match
 from peershelf.plans.flow import Chain, Outputs, Sales
 from peershelf.sources.scratch import materialize
@@ -102,7 +102,7 @@ def keep_item_idf(lines: DataFrame, chain: Chain, outputs: Outputs, trigger: Map
 def usual_quantities(history: Sales) -> DataFrame:
     """The stored mean and deviation of quantities per outlier group, against which `screen_outliers` judges."""
     rows, _ = history.tally
-    moments = cleaning.group_moments(history.expand(rows)).where("qty_sd IS NOT NULL")
+    moments = cleaning.group_moments(rows).where("qty_sd IS NOT NULL")
     return materialize(moments.selectExpr(*cleaning.OUTLIER_GROUP, "qty_mean", "qty_sd"), "usual_quantities")
 
 
@@ -113,8 +113,8 @@ def screen_outliers(
 
     Nothing is ever updated here, so Spark's own file sink gives exactly-once output.
     """
-    sales = mart.assign_groups(mart.with_receipt(mart.completed_sales(lines)), chain.items, chain.types)
-    tagged = cleaning.with_promo(cleaning.with_class(sales, chain.items), chain.promotions, rules.discount_first)
+    items = profiles.item_profiles(chain.items, chain.promotions, discount_first=rules.discount_first)
+    tagged = cleaning.with_promo(mart.assign_groups(mart.with_receipt(mart.completed_sales(lines)), items, chain.types))
     looking_back = tagged.withColumn("period_start", F.expr(period_before("period_start")))
     return (
         cleaning.join_moments(looking_back, usual)
