@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from datetime import date
 
-from peershelf.periods import period_end
+from peershelf.periods import next_period
 
 
 def period_of(day: str) -> str:
@@ -32,7 +32,8 @@ def between(day: str, first: date, last: date) -> str:
 
 
 def in_periods(day: str, periods: Iterable[date] | None) -> str:
-    """Whether `day` lies in one of `periods` (None for all), as plain ranges that reach the file scan."""
+    """Whether a date or timestamp lies in one of `periods` (None for all), as ranges that reach the file scan."""
     if periods is None:
         return "true"
-    return " OR ".join(f"({between(day, period, period_end(period))})" for period in periods) or "false"
+    ranges = [f"({day} >= DATE '{period}' AND {day} < DATE '{next_period(period)}')" for period in periods]
+    return " OR ".join(ranges) or "false"

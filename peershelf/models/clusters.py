@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from peershelf.functions import named
 from peershelf.functions.sampling import uniform
 from peershelf.functions.stats import over
+from peershelf.operators.joins import lookup
 from peershelf.sources.scratch import materialize
 from peershelf.tuning import limit
 
@@ -46,16 +47,20 @@ def cluster_stores(mix: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
 
     A line gets `k` clusters, or one per distinct mix if it has fewer, numbered from 1 by their least store.
     """
-    mix = materialize(mix, "mix")
-    seeds = _pilot(mix).groupBy("line_id").applyInPandas(
+    # These rows cost far more to measure than their size suggests, so they are spread over all cores.
+    cores = mix.sparkSession.sparkContext.defaultParallelism
+    mix = materialize(mix.repartition(cores, "store_id"), "mix")
+    samples = _pilot(mix).repartition(cores, "line_id")
+    seeds = samples.groupBy("line_id").applyInPandas(
         lambda sample: _seed(sample, k), "line_id string, means array<array<double>>, anchors array<string>"
     )
     first_slot = "int(coalesce(nullif(array_position(anchors, store_id), 0), nearest)) AS slot"
-    assigned = materialize(_measure(mix.join(seeds, "line_id")).selectExpr(*mix.columns, first_slot), "clusters")
+    seeded = lookup(mix, materialize(seeds, "seeds"), ["line_id"])
+    assigned = materialize(_measure(seeded).selectExpr(*mix.columns, first_slot), "clusters")
     for _ in range(MAX_ITERATIONS):
         means = materialize(_means(assigned), "means")
         packed = means.groupBy("line_id").agg(*named(means="sort_array(collect_list(struct(slot, mean))).mean"))
-        stores = materialize(_measure(assigned.join(packed, "line_id")), "clusters")
+        stores = materialize(_measure(lookup(assigned, packed, ["line_id"])), "clusters")
         moving = stores.groupBy("line_id").agg(*named(share="avg(int(slot != nearest))"))
         if moving.where(f"share > {SETTLED_SHARE}").isEmpty():
             break

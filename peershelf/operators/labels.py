@@ -22,15 +22,16 @@ def top_sellers(item_daily: DataFrame, top_share: float) -> DataFrame:
     )
 
 
-def _as_outcome(rows: DataFrame, *columns: str) -> DataFrame:
-    """Key `rows` by the period before their own, whose predictions they are the outcome of."""
-    return rows.withColumn("period_start", F.expr(period_before("period_start"))).selectExpr(*STORE_ITEM, *columns)
+def with_outcome(rows: DataFrame, later: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
+    """Add `columns` from the row of `later` that has the same store and item one period on."""
+    outcomes = later.withColumn("period_start", F.expr(period_before("period_start"))).selectExpr(*STORE_ITEM, *columns)
+    return match(rows, outcomes, STORE_ITEM, how)
 
 
 def attach_labels(predictions: DataFrame, labels: DataFrame, stores: DataFrame) -> DataFrame:
     """Add the next period's `label` and `target_qty`, for items sold then in stores open beyond this period."""
     return (
-        match(predictions, _as_outcome(labels, "label", "daily_qty AS target_qty"), STORE_ITEM)
+        with_outcome(predictions, labels, "label", "daily_qty AS target_qty")
         .join(stores.select("store_id", "close_date"), "store_id")
         .where(f"close_date IS NULL OR close_date > {last_day_of('period_start')}")
         .drop("close_date")
@@ -54,7 +55,7 @@ def backtest(predictions: DataFrame, item_daily: DataFrame) -> DataFrame:
     `naive_rmse` is the error of assuming that a carried item goes on selling as it did.
     """
     return (
-        match(predictions, _as_outcome(item_daily, "daily_qty AS next_qty"), STORE_ITEM, "left")
+        with_outcome(predictions, item_daily, "daily_qty AS next_qty", how="left")
         .groupBy(*GROUP, "carried")
         .agg(
             *named(
@@ -66,3 +67,23 @@ def backtest(predictions: DataFrame, item_daily: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def follow_up(advice: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per group and kind of advice, how many items were sold next period and how many became top sellers.
+
+    `pred_qty` and `next_qty` total the predicted and the real daily units of the items for which both are known.
+    """
+    return (
+        with_outcome(advice, labels, "label", "daily_qty", how="left")
+        .groupBy(*GROUP, "kind")
+        .agg(
+            *named(
+                n_listed="count(*)",
+                n_sold="count(label)",
+                n_top="count_if(label = 1)",
+                pred_qty="sum(pred_qty) FILTER (WHERE daily_qty IS NOT NULL)",
+                next_qty="sum(daily_qty)",
+            )
+        )
+    )

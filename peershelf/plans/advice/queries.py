@@ -1,10 +1,12 @@
 """The recommendations, and each list that goes into them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from peershelf.config import RULES, SCHEDULE, Rules, Schedule
 from peershelf.keys import TYPE_LINE
-from peershelf.operators import recommend, stock
+from peershelf.operators import labels, recommend, stock
 from peershelf.plans.advice.tables import swap_columns, swap_table, write_advice
 from peershelf.plans.flow import ADVICE_TABLES, ITEM_KEY, PREPARATION_TABLES, Outputs, Scoring, Shelves
 from peershelf.plans.scoring.tables import write_models, write_scores
@@ -60,6 +62,14 @@ def swap_recommendations(
     return Outputs(spark, output_dir).publish(swaps, "swaps", [schedule.score_period]).drop("period_start")
 
 
+def swap_recommendations_by_class(
+    spark: SparkSession, data_dir: str, *, schedule: Schedule = SCHEDULE, rules: Rules = RULES
+) -> DataFrame:
+    """Swaps within whole classes, for lines such as fresh food in which subclasses need not stay balanced."""
+    scoring = Scoring(spark, data_dir, schedule, replace(rules, shelf_level="class"), ADVICE_TABLES)
+    return swap_table(scoring.scored).drop("period_start")
+
+
 def swap_recommendations_profit(
     spark: SparkSession, data_dir: str, *, schedule: Schedule = SCHEDULE, rules: Rules = RULES
 ) -> DataFrame:
@@ -94,3 +104,12 @@ def swap_gain_by_item(
 ) -> DataFrame:
     """The change in daily demand that buyers should expect from the swaps, per region and item."""
     return recommend.demand_change(Scoring(spark, data_dir, schedule, rules, ADVICE_TABLES).scored.swaps)
+
+
+def recommendation_outcomes(
+    spark: SparkSession, data_dir: str, *, schedule: Schedule = SCHEDULE, rules: Rules = RULES
+) -> DataFrame:
+    """How the items to add and to keep really sold in the half-month after the scoring period."""
+    scoring = Scoring(spark, data_dir, schedule, rules, ADVICE_TABLES, outcomes=True)
+    advice = recommend.advice(scoring.scored.swaps, scoring.scored.best)
+    return labels.follow_up(advice, scoring.outcomes).drop("period_start")

@@ -335,7 +335,10 @@ def apply_store_models(rows: DataFrame, models: DataFrame) -> DataFrame:
 
 
 class Scoring:
-    """The training period and the scoring period of a schedule, prepared in one pass."""
+    """The training period and the scoring period of a schedule, prepared in one pass.
+
+    `tables` are checked before any work. With `outcomes`, the period after the scoring period is cleaned too.
+    """
 
     def __init__(
         self,
@@ -344,11 +347,13 @@ class Scoring:
         schedule: Schedule = SCHEDULE,
         rules: Rules = RULES,
         tables: Sequence[str] = PREPARATION_TABLES,
+        outcomes: bool = False,
     ):
         periods = [schedule.train_period, schedule.score_period]
+        following = [next_period(period) for period in (periods if outcomes else periods[:1])]
         self.chain = Chain(spark, data_dir)
         self.chain.check(*tables)
-        self.peers = Peers(Sales(self.chain, [*periods, next_period(schedule.train_period)], rules), periods)
+        self.peers = Peers(Sales(self.chain, [*periods, *following], rules), periods)
         self.schedule = schedule
         self.rules = rules
 
@@ -363,6 +368,12 @@ class Scoring:
     def unlabelled(self) -> DataFrame:
         return of_period(self.peers.predictions, self.schedule.score_period).selectExpr(*STORE_ITEM, *PREDICTED)
 
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        """The top-seller labels of the period after the scoring period."""
+        sold = of_period(self.peers.sales.item_daily, next_period(self.schedule.score_period))
+        return labels.top_sellers(sold, self.rules.top_share)
+
     @cached_property
     def modelled_stores(self) -> DataFrame:
         return labels.label_balance(self.labelled).where("mixed").select(*STORE_LINE)

@@ -46,10 +46,16 @@ def sales_mart_upsert(
 
     late = [rows.where(is_late) for rows in inputs]
     for period in mart.periods_in(late[0].select("loaded_at").union(late[1].select("loaded_at")), "date(loaded_at)"):
-        stored.merge(*(rows.where(in_periods("date(loaded_at)", [period])) for rows in late), f"loaded {period}")
+        stored.merge(*(rows.where(in_periods("loaded_at", [period])) for rows in late), f"loaded {period}")
     return mart.change_status(stored.table.read(), before)
 
 
+def sales_lines(spark: SparkSession, data_dir: str, *, periods: Collection[date] | None = None) -> DataFrame:
+    """The till lines that are completed sales, with receipt id and net amount, to trace a mart row to its source."""
+    lines = mart.with_receipt(Sales(Chain(spark, data_dir), periods).lines)
+    return lines.select("period_start", "oper_date", "store_id", "receipt_id", "item_id", "qty", "amt")
+
+
 def store_sale_days(spark: SparkSession, data_dir: str, *, periods: Collection[date] | None = None) -> DataFrame:
     """The days each store operated per half-month, by which all daily rates are divided."""
     return mart.count_days(Sales(Chain(spark, data_dir), periods).days)

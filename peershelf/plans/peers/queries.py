@@ -1,5 +1,6 @@
 """Similar stores within each store type and line."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,13 @@ def store_cosine(
     return similarity.similar_pairs(vectors, rules).drop("period_start")
 
 
+def store_cosine_full(
+    spark: SparkSession, data_dir: str, *, period: date = SCHEDULE.train_period, rules: Rules = RULES
+) -> DataFrame:
+    """The far fewer pairs that stay similar when an item that only one store carries counts against them."""
+    return store_cosine(spark, data_dir, period=period, rules=replace(rules, cosine="full"))
+
+
 def similarity_histogram(
     spark: SparkSession, data_dir: str, *, period: date = SCHEDULE.train_period, rules: Rules = RULES
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from peershelf.config import RULES, SCHEDULE, Rules, Schedule
 from peershelf.keys import STORE_ITEM, STORE_LINE, TYPE_LINE
 from peershelf.models import logistic
+from peershelf.models.evaluation import accuracy
 from peershelf.operators import labels
 from peershelf.plans import flow
 from peershelf.plans.flow import ITEM_KEY, TOP_SELLER_TERMS, Outputs, Peers, Scoring
@@ -53,6 +54,14 @@ def store_logit_scores(
     )
 
 
+def store_logit_accuracy(
+    spark: SparkSession, data_dir: str, *, schedule: Schedule = SCHEDULE, rules: Rules = RULES
+) -> DataFrame:
+    """How often each store's model was right about the top sellers of the half-month after the scoring period."""
+    scoring = Scoring(spark, data_dir, schedule, rules, outcomes=True)
+    return accuracy(labels.with_outcome(scoring.scored.rows, scoring.outcomes, "label"), "label")
+
+
 def pooled_logit_scores(
     spark: SparkSession, data_dir: str, *, penalty: float = 1.0, schedule: Schedule = SCHEDULE, rules: Rules = RULES
 ) -> DataFrame:

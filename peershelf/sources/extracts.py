@@ -55,11 +55,14 @@ class ExtractLoader:
         self.loaded = Table(spark, f"{output_dir}/pos_lines", ["oper_date"])
         self.quarantine = Table(spark, f"{output_dir}/pos_quarantine")
 
-    def load(self, extract_dir: str) -> None:
-        """Load the files of `extract_dir` that are new. Spark's file source remembers the ones it has read."""
+    def load(self, extract_dir: str, line_breaks: bool = False) -> None:
+        """Load the files of `extract_dir` that are new. Spark's file source remembers the ones it has read.
+
+        Large files are split among tasks, unless `line_breaks` says that quoted fields may span lines.
+        """
         schema = ", ".join(f"{name} string" for name in [*COLUMNS, "record"])
-        options = {**CSV_OPTIONS, "enforceSchema": "false", "columnNameOfCorruptRecord": "record"}
-        records = self.spark.readStream.schema(schema).options(**options).csv(extract_dir)
+        options = {"multiLine": line_breaks, "enforceSchema": False, "columnNameOfCorruptRecord": "record"}
+        records = self.spark.readStream.schema(schema).options(**CSV_OPTIONS | options).csv(extract_dir)
         for_each_batch(parse_extract(records), self.loaded, self._store).awaitTermination()
 
     def summary(self) -> DataFrame:

@@ -22,12 +22,16 @@ class SqlResults:
         for table in SCHEMAS:
             self._db.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
 
+    def run(self, sql: str) -> pa.Table:
+        return pa.table(self._db.sql(sql))
+
     def query(self, sql: str) -> pa.Table:
+        """Run `sql` after building the relations it uses."""
         for name in equivalent_sql.lineage(sql):
             if name not in self._built:
                 self._db.execute(f"CREATE TABLE {name} AS {equivalent_sql.definitions()[name]}")
                 self._built.add(name)
-        return pa.table(self._db.sql(sql))
+        return self.run(sql)
 
     def table(self, name: str, period: date | None = None) -> pa.Table:
         return self.query(equivalent_sql.selection(name, period))

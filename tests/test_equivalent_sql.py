@@ -6,14 +6,12 @@ Each is run twice: on the sample tables, and on a damaged copy with bounds that
 from concurrent.futures import ThreadPoolExecutor
 from inspect import signature
 
-import duckdb
 import pyarrow as pa
 import pytest
 
 from peershelf import equivalent_sql
 from peershelf.plans.catalog import all_queries
-from peershelf.sources.schemas import SCHEMAS
-from tests.compare import assert_same_rows
+from tests.compare import SqlResults, assert_same_rows
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if name in equivalent_sql.definitions()]
@@ -51,8 +49,5 @@ def test_job_matches_its_sql(name, tables, results, sql, dirty_sql):
 
 
 def test_a_statement_needs_only_the_warehouse_tables(tiny_dir, tiny_sql):
-    database = duckdb.connect()
-    for table in SCHEMAS:
-        database.execute(f"CREATE VIEW {table} AS FROM '{tiny_dir}/{table}.parquet'")
-    rows = pa.table(database.sql(equivalent_sql.statement("recommendation_list")))
+    rows = SqlResults(tiny_dir).run(equivalent_sql.statement("recommendation_list"))
     assert_same_rows(rows, tiny_sql.table("recommendation_list"))
