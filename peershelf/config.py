@@ -51,7 +51,9 @@ class Rules:
 
     def __post_init__(self):
         choices = {
-            "quartiles": ("averaged", "linear"), "cosine": ("common", "full"), "shelf_level": ("subclass", "class")
+            "quartiles": ("averaged", "linear"),
+            "cosine": ("common", "full"),
+            "shelf_level": ("subclass", "class"),
         }
         for name, allowed in choices.items():
             if getattr(self, name) not in allowed:

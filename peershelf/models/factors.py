@@ -17,7 +17,9 @@ from peershelf.keys import GROUP, STORE, STORE_ITEM
 from peershelf.operators.joins import lookup, match
 from peershelf.operators.skew import running_total
 from peershelf.sources.scratch import materialize
-from peershelf.tuning import limit
+
+# ALS works block by block, one task each.
+RATINGS_PER_BLOCK = 100_000
 
 
 @dataclass(frozen=True)
@@ -40,10 +42,8 @@ class Factorisation:
         n_observed = observed.count()
         if not n_observed:
             return tuple(rows.selectExpr("*", "array(0D) AS factors").drop("user", "item") for rows in (stores, items))
-        n_blocks = 1 + 10 * n_observed // limit(observed.sparkSession, "taskRows")
-        residuals = observed.join(stores, STORE).join(items, ["item_id", *GROUP]).selectExpr(
-            "user", "item", "tf - level AS rating"
-        )
+        n_blocks = 1 + n_observed // RATINGS_PER_BLOCK
+        numbered = lookup(observed.join(stores, STORE), items, ["item_id", *GROUP])
         model = ALS(
             rank=self.rank,
             regParam=self.penalty,
@@ -51,7 +51,7 @@ class Factorisation:
             seed=self.seed,
             numUserBlocks=n_blocks,
             numItemBlocks=n_blocks,
-        ).fit(residuals)
+        ).fit(numbered.selectExpr("user", "item", "tf - level AS rating"))
 
         def attach(rows: DataFrame, factors: DataFrame, number: str) -> DataFrame:
             learnt = factors.selectExpr(f"id AS {number}", "CAST(features AS array<double>) AS factors")

@@ -131,9 +131,8 @@ def flag_outliers_capped(rows: DataFrame, rules: Rules) -> DataFrame:
     Free-unit promotions invite large purchases and get the deviation test; all other sales get a plain cap.
     """
     deviates = " OR ".join(beyond_fence(measure, rules) for measure in MEASURES)
-    return rows.selectExpr(
-        "*", f"if(promo IN ('B1G1', 'B2G1'), {deviates}, qty > {rules.unit_cap}) IS NOT TRUE AS kept"
-    )
+    removed = f"if(promo IN ('B1G1', 'B2G1'), {deviates}, qty > {rules.unit_cap})"
+    return rows.selectExpr("*", f"{removed} IS NOT TRUE AS kept")
 
 
 def item_totals(flagged: DataFrame) -> DataFrame:

@@ -104,11 +104,8 @@ def standardise(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     """
 
     def z_score(feature: str) -> str:
-        low, high, mean, deviation = (
-            f"{statistic}(if(is_train, {feature}, NULL)) {over(STORE_LINE)}" for statistic in (
-                "min", "max", "avg", "stddev_pop"
-            )
-        )
+        in_training = f"(if(is_train, {feature}, NULL)) {over(STORE_LINE)}"
+        low, high, mean, deviation = (statistic + in_training for statistic in ("min", "max", "avg", "stddev_pop"))
         return rounded(f"if({low} = {high}, {feature} - {low}, ({feature} - {mean}) / {deviation})", 9)
 
     scores = named(**{f"z_{feature}": z_score(feature) for feature in features})

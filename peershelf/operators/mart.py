@@ -1,6 +1,6 @@
 """From till lines to the sales mart: one row per store type, store, receipt and item."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -26,6 +26,12 @@ def periods_in(rows: DataFrame, day: str = "oper_date") -> list[date]:
     return sorted(row.period for row in rows.selectExpr(f"{period_of(day)} AS period").distinct().collect())
 
 
+def last_load(lines: DataFrame, headers: DataFrame) -> datetime:
+    """When the newest of these rows reached the warehouse; the earliest possible time if there are none."""
+    times = lines.select("loaded_at").union(headers.select("loaded_at"))
+    return times.selectExpr("max(loaded_at)").first()[0] or datetime.min
+
+
 def completed_sales(lines: DataFrame) -> DataFrame:
     """The till lines that are sales, with their net amount. `ticket` names a receipt within a store's day."""
     return lines.where(" AND ".join([*SALE_TESTS.values(), "store_id IS NOT NULL", "item_id IS NOT NULL"])).selectExpr(

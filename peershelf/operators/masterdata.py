@@ -48,11 +48,11 @@ def _first_by(rows: DataFrame, key: str, attributes: Sequence[str], order: str)
     return rows.where(f"{key} IS NOT NULL").groupBy(key).agg(*chosen).selectExpr(key, "chosen.*")
 
 
-def item_master(catalog: DataFrame) -> DataFrame:
-    """The chain's items with spaces removed from codes and names; of conflicting entries the least wins."""
-    items = catalog.where(f"business_unit = '{CHAIN_UNIT}'").withColumns(
-        {column: F.expr(squeeze(column)) for column in ("item_id", "item_name")}
-    )
+def item_master(catalog: DataFrame, compact_names: bool = True) -> DataFrame:
+    """The chain's items, without any space in codes and compact names; of conflicting entries the least wins."""
+    compact = ["item_id", "item_name"] if compact_names else ["item_id"]
+    own = catalog.where(f"business_unit = '{CHAIN_UNIT}'")
+    items = own.withColumns({name: F.expr(squeeze(name)) for name in compact})
     return _first_by(items, "item_id", ITEM_ATTRIBUTES, f"struct({_nulls_last(*ITEM_ATTRIBUTES)})")
 
 

@@ -25,7 +25,7 @@ _CELL_COLUMNS = ", ".join(["store_id string", "item_id string", *(f"{fact} doubl
 def _describe_cells(tile: Tile, store: np.ndarray, item: np.ndarray) -> dict:
     own_weight = tile.stores.weights[store, item]
     return {
-        "store_id": tile.stores.ids.take(store),
+        "store_id": tile.stores.pick(store),
         "item_id": tile.items.take(item),
         "idf": tile.partners.matrix("idf")[tile.partners.matrix().argmax(axis=0)[item], item],
         "max_daily_qty": tile.stores.column("max_daily_qty")[store],

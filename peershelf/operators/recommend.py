@@ -49,9 +49,8 @@ def rank_candidates(
 
 def rank_weakest(scored: DataFrame, prices: DataFrame, rules: Rules) -> DataFrame:
     """Rank each shelf's carried items, the one that sold least and promises the least profit first."""
-    return _rank(
-        _with_profit(scored.where("carried = 1"), prices, "left"), "real_qty, pred_profit NULLS FIRST, item_id", rules
-    )
+    carried = _with_profit(scored.where("carried = 1"), prices, "left")
+    return _rank(carried, "real_qty, pred_profit NULLS FIRST, item_id", rules)
 
 
 def pair_swaps(weakest: DataFrame, candidates: DataFrame, rules: Rules) -> DataFrame:

@@ -10,7 +10,7 @@ from peershelf.config import Rules
 from peershelf.functions import named
 from peershelf.functions.stats import over
 from peershelf.keys import GROUP, STORE, STORE_LINE, TYPE_LINE
-from peershelf.operators.joins import lookup
+from peershelf.operators.joins import lookup, match
 from peershelf.operators.tiles import EVERY_STORE, Side, Tile, map_tiles
 
 
@@ -28,8 +28,8 @@ def similar_pairs(vectors: DataFrame, rules: Rules) -> DataFrame:
         cosine = tile.once_per_pair(tile.cosine(rules.cosine, rules.min_overlap))
         at = store, partner = np.nonzero(cosine >= rules.lowest_threshold / 100)
         return {
-            "one": tile.stores.ids.take(store),
-            "other": tile.partners.ids.take(partner),
+            "one": tile.stores.pick(store),
+            "other": tile.partners.pick(partner),
             "overlap": tile.overlap()[at].astype(np.int64),
             "cosine": cosine[at],
         }
@@ -78,14 +78,11 @@ def nearest(
             values[:, rank] = cosine[every, chosen[:, rank]]
             cosine[every, chosen[:, rank]] = -1.0
         at = np.nonzero(values >= 0)
-        return {
-            "store_id": tile.stores.ids.take(at[0]), "peer_id": tile.partners.ids.take(chosen[at]), "cosine": values[at]
-        }
+        return {"store_id": tile.stores.pick(at[0]), "peer_id": tile.partners.pick(chosen[at]), "cosine": values[at]}
 
+    columns = "store_id string, peer_id string, cosine double"
     return (
-        map_tiles(
-            vectors, best, "store_id string, peer_id string, cosine double", keys=keys, stores=stores, partners=partners
-        )
+        map_tiles(vectors, best, columns, keys=keys, stores=stores, partners=partners)
         .selectExpr(*STORE, f"row_number() {over(STORE, 'cosine DESC, peer_id')} AS rank", "peer_id", "cosine")
         .where(f"rank <= {k}")
     )
@@ -99,7 +96,7 @@ def coverage(vectors: DataFrame, rules: Rules) -> DataFrame:
         cosine = tile.cosine(rules.cosine, rules.min_overlap)
         n_peers = np.array([np.count_nonzero(cosine >= threshold / 100, axis=1) for threshold in thresholds])
         level, store = np.indices(n_peers.shape).reshape(2, -1)
-        return {"store_id": tile.stores.ids.take(store), "threshold": thresholds[level], "n_peers": n_peers.ravel()}
+        return {"store_id": tile.stores.pick(store), "threshold": thresholds[level], "n_peers": n_peers.ravel()}
 
     return (
         map_tiles(vectors, counts, "store_id string, threshold int, n_peers bigint")
@@ -124,9 +121,8 @@ def count_peers(vectors: DataFrame, rules: Rules) -> DataFrame:
     def counts(tile: Tile) -> dict:
         return {"store_id": tile.stores.ids, "n_peers": np.count_nonzero(peer_cosine(tile, rules), axis=1)}
 
-    return map_tiles(vectors, counts, "store_id string, n_peers bigint").groupBy(*STORE).agg(
-        *named(n_peers="sum(n_peers)")
-    )
+    parts = map_tiles(vectors, counts, "store_id string, n_peers bigint")
+    return parts.groupBy(*STORE).agg(*named(n_peers="sum(n_peers)"))
 
 
 def list_peers(vectors: DataFrame, stores: DataFrame, rules: Rules) -> DataFrame:
@@ -141,15 +137,14 @@ def list_peers(vectors: DataFrame, stores: DataFrame, rules: Rules) -> DataFrame
         cosine[tile.stores.column("n_peers") < rules.min_peers] = 0.0
         store, partner = np.nonzero(cosine)
         return {
-            **{name: tile.stores.rows[name].take(store) for name in ("store_id", "store_name", "threshold", "n_peers")},
-            "peer_id": tile.partners.ids.take(partner),
-            "peer_name": tile.partners.rows["store_name"].take(partner),
+            **{name: tile.stores.pick(store, name) for name in ("store_id", "store_name", "threshold", "n_peers")},
+            "peer_id": tile.partners.pick(partner),
+            "peer_name": tile.partners.pick(partner, "store_name"),
             "cosine": cosine[store, partner],
         }
 
-    described = vectors.join(count_peers(vectors, rules), STORE).join(
-        stores.select("store_id", "store_name"), "store_id", "left"
-    )
+    counted = match(vectors, count_peers(vectors, rules), STORE)
+    described = counted.join(stores.select("store_id", "store_name"), "store_id", "left")
     pair = "store_id string, peer_id string, store_name string, peer_name string"
     return map_tiles(described, peers, f"{pair}, threshold int, cosine double, n_peers bigint")
 
@@ -183,13 +178,12 @@ def compare_peers(vectors: DataFrame, before: date, after: date, rules: Rules) -
         )
     )
     listed = {name: f"if(sum({name}) >= {rules.min_peers}, sum({name}), 0)" for name in ("n_before", "n_after")}
+    shared = f"if(least(sum(n_before), sum(n_after)) >= {rules.min_peers}, sum(n_common), 0)"
     columns = "store_id string, n_before bigint, n_after bigint, n_common bigint"
     return (
         map_tiles(lookup(paired, sizes, TYPE_LINE), counts, columns, keys=TYPE_LINE)
         .groupBy(*TYPE_LINE, "store_id")
-        .agg(
-            *named(**listed, n_common=f"if(least(sum(n_before), sum(n_after)) >= {rules.min_peers}, sum(n_common), 0)")
-        )
+        .agg(*named(**listed, n_common=shared))
         .where("n_before + n_after > 0")
         .selectExpr("*", "n_common / (n_before + n_after - n_common) AS jaccard")
     )

@@ -41,21 +41,15 @@ def running_total(
     its own and shifted by the totals of the ranges before it, so no task holds a whole key.
     """
     if colocated or fits_one_task(rows):
-        return rows.select(
-            "*", *named(running=f"sum({weight}) {over(keys, order)}", total=f"sum({weight}) {over(keys)}")
-        )
+        running, total = f"sum({weight}) {over(keys, order)}", f"sum({weight}) {over(keys)}"
+        return rows.select("*", *named(running=running, total=total))
 
     # Range bounds come from a sample; writing the slices keeps both readers and any retry on the same bounds.
-    sliced = materialize(
-        rows.repartitionByRange(*keys, F.expr(order)).withColumn("slice", F.spark_partition_id()), "slices"
-    )
-    offsets = (
-        sliced.groupBy(*keys, "slice")
-        .agg(*named(size=f"sum({weight})"))
-        .select(
-            *keys, "slice", *named(before=f"sum(size) {over(keys, 'slice')} - size", total=f"sum(size) {over(keys)}")
-        )
-    )
+    ranges = rows.repartitionByRange(*keys, F.expr(order))
+    sliced = materialize(ranges.withColumn("slice", F.spark_partition_id()), "slices")
+    before, total = f"sum(size) {over(keys, 'slice')} - size", f"sum(size) {over(keys)}"
+    sizes = sliced.groupBy(*keys, "slice").agg(*named(size=f"sum({weight})"))
+    offsets = sizes.select(*keys, "slice", *named(before=before, total=total))
     return (
         lookup(sliced, offsets, ["slice"], nullable=keys)
         .withColumn("running", F.expr(f"before + sum({weight}) {over([*keys, 'slice'], order)}"))

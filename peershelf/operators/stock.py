@@ -27,10 +27,8 @@ def movements(stock_days: DataFrame, first: date, last: date) -> DataFrame:
 
 def sell_through(rows: DataFrame) -> DataFrame:
     """Totals of the quantities in `rows` per store and item, and units sold per unit received."""
-    totals = {quantity: f"sum({quantity})" for quantity in QUANTITIES if quantity in rows.columns}
-    return rows.groupBy(*STOCK_KEY).agg(*named(**totals)).selectExpr(
-        "*", "try_divide(sold_qty, buy_qty) AS sell_through"
-    )
+    sums = {quantity: f"sum({quantity})" for quantity in QUANTITIES if quantity in rows.columns}
+    return rows.groupBy(*STOCK_KEY).agg(*named(**sums, sell_through="try_divide(sum(sold_qty), sum(buy_qty))"))
 
 
 def spared(limit: float) -> str:

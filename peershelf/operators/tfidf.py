@@ -28,25 +28,21 @@ def term_frequencies(totals: DataFrame, group: Sequence[str] = GROUP, corpus: Se
     can count stores by a plain sum instead of shuffling them again.
     """
     first_selling = f"min(if({_SELLING}, item_id, NULL)) {over(['store_id', *corpus])}"
-    return totals.select(
-        "*", *named(
-            max_daily_qty=f"max(daily_qty) {over(['store_id', *group])}", counts_store=f"item_id <=> {first_selling}"
-        )
-    ).selectExpr("*", f"{term_frequency('daily_qty', 'max_daily_qty')} AS tf")
+    best_seller = f"max(daily_qty) {over(['store_id', *group])}"
+    marked = totals.select("*", *named(max_daily_qty=best_seller, counts_store=f"item_id <=> {first_selling}"))
+    return marked.selectExpr("*", f"{term_frequency('daily_qty', 'max_daily_qty')} AS tf")
 
 
 def with_rarity(counts: DataFrame) -> DataFrame:
     """Add `idf` and `type_carry_rate` to items that `n_stores` of `n_total` stores sell."""
-    return counts.select(
-        "*", *named(idf=inverse_store_frequency("n_total", "n_stores"), type_carry_rate="n_stores / n_total")
-    )
+    idf = inverse_store_frequency("n_total", "n_stores")
+    return counts.select("*", *named(idf=idf, type_carry_rate="n_stores / n_total"))
 
 
 def item_rarity(frequencies: DataFrame, group: Sequence[str] = GROUP, corpus: Sequence[str] = GROUP) -> DataFrame:
     """Per `group` and item: the stores selling it, all selling stores of the `corpus`, idf and carry rate."""
-    counts = frequencies.where(_SELLING).groupBy(*group, "item_id").agg(
-        *named(n_stores="count(*)", n_counted="count_if(counts_store)")
-    )
+    selling = frequencies.where(_SELLING)
+    counts = selling.groupBy(*group, "item_id").agg(*named(n_stores="count(*)", n_counted="count_if(counts_store)"))
     return with_rarity(counts.selectExpr(*group, "item_id", f"sum(n_counted) {over(corpus)} AS n_total", "n_stores"))
 
 

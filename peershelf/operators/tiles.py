@@ -7,7 +7,7 @@ sums per store; Spark then combines the tiles. A group of any size thus becomes
 only store vectors and reduced results are ever shuffled.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +21,8 @@ from peershelf.functions import named
 from peershelf.keys import GROUP, STORE
 from peershelf.tuning import limit
 
+_BATCH_ROWS = 32_768
+
 
 def store_vectors(weighed: DataFrame) -> DataFrame:
     """One row per store that carries anything, with a cell for each weighed item it sold.
@@ -53,9 +55,8 @@ class Block:
         lists = rows[cells].combine_chunks()
         self._cells = lists.flatten()
         self._shape = (len(rows), len(items))
-        self._at = (
-            pc.list_parent_indices(lists).to_numpy(), pc.index_in(self._cells.field("item_id"), items).to_numpy()
-        )
+        store, item = pc.list_parent_indices(lists), pc.index_in(self._cells.field("item_id"), items)
+        self._at = (store.to_numpy(), item.to_numpy())
         self.weights = self.matrix("tfidf")
         self.carried = np.sign(self.weights)
 
@@ -69,6 +70,10 @@ class Block:
         """One value per store."""
         return self.rows[name].to_numpy()
 
+    def pick(self, at: np.ndarray, name: str = "store_id") -> pa.Array:
+        """A column's values for the stores `at` some positions. Text is only copied out batch by batch."""
+        return pa.DictionaryArray.from_arrays(at, self.rows[name].combine_chunks())
+
 
 class Tile:
     """A block of `stores` facing a block of `partners`. Its matrices have a row per store, a column per partner."""
@@ -161,13 +166,13 @@ def map_tiles(
     schema = StructType([*(vectors.schema[key] for key in keys), *StructType.fromDDL(columns)]).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
-    def run(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("store_id")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches).sort_by("store_id")
         store_at, partner_at = (np.flatnonzero(rows[role].to_numpy()) for role in ("is_store", "is_partner"))
-        if not len(store_at) or not len(partner_at):
-            return arrow_schema.empty_table()
-        found = kernel(Tile(rows, store_at, partner_at))
-        length = len(next(iter(found.values())))
-        return pa.table({**{key: pa.repeat(rows[key][0], length) for key in keys}, **found}, schema=arrow_schema)
+        if len(store_at) and len(partner_at):
+            for found in pa.table(kernel(Tile(rows, store_at, partner_at))).to_batches(_BATCH_ROWS):
+                for key in keys:
+                    found = found.append_column(key, pa.repeat(rows[key][0], len(found)))
+                yield found.select(arrow_schema.names).cast(arrow_schema)
 
     return placed.groupBy(*keys, "down", "across").applyInArrow(run, schema)

@@ -30,7 +30,7 @@ from peershelf.operators import (
     stock,
     tfidf,
 )
-from peershelf.operators.joins import lookup
+from peershelf.operators.joins import lookup, match
 from peershelf.operators.skew import colocate
 from peershelf.operators.tiles import store_vectors
 from peershelf.periods import check_period, next_period
@@ -359,10 +359,8 @@ class Scoring:
 
     @cached_property
     def labelled(self) -> DataFrame:
-        peers = self.peers
-        return with_labels(
-            self.chain, peers.predictions, peers.sales.item_daily, [self.schedule.train_period], self.rules
-        )
+        sold = self.peers.sales.item_daily
+        return with_labels(self.chain, self.peers.predictions, sold, [self.schedule.train_period], self.rules)
 
     @cached_property
     def unlabelled(self) -> DataFrame:
@@ -406,7 +404,7 @@ class Shelves:
     @cached_property
     def stock_extract(self) -> DataFrame:
         """The movements of the scored stores and items, filed under the scoring period."""
-        extract = self.movements.join(self.rows.select(*stock.STOCK_KEY), stock.STOCK_KEY, "left_semi")
+        extract = match(self.movements, self.rows.select(*stock.STOCK_KEY), stock.STOCK_KEY, "left_semi")
         return extract.selectExpr(f"DATE '{self.schedule.score_period}' AS period_start", "*")
 
     @cached_property

@@ -30,7 +30,7 @@ def sales_mart(
 def sales_mart_upsert(
     spark: SparkSession, data_dir: str, *, cutoff: date = date(2021, 5, 1), output_dir: str | None = None
 ) -> DataFrame:
-    """Merge everything loaded from `cutoff` on into the mart, and tell for each row how it changed.
+    """Merge all that was loaded since the stored mart was written, and tell for each row how it changed.
 
     Loads are merged one half-month at a time. Where no mart is stored yet, it is first built from the rows
     loaded before `cutoff`.
@@ -39,14 +39,14 @@ def sales_mart_upsert(
     chain.check(*MART_TABLES)
     stored = StoredMart(chain, Outputs(spark, output_dir))
     inputs = [chain.read("pos_lines"), chain.read("pos_headers")]
-    is_late = f"loaded_at >= TIMESTAMP_NTZ '{cutoff}'"
     if not stored.table.exists():
-        stored.build(*(rows.where(f"NOT ({is_late})") for rows in inputs))
+        stored.build(*(rows.where(f"loaded_at < DATE '{cutoff}'") for rows in inputs))
     before = stored.table.read()
 
-    late = [rows.where(is_late) for rows in inputs]
-    for period in mart.periods_in(late[0].select("loaded_at").union(late[1].select("loaded_at")), "date(loaded_at)"):
-        stored.merge(*(rows.where(in_periods("loaded_at", [period])) for rows in late), f"loaded {period}")
+    lines, headers = (rows.where(f"loaded_at > TIMESTAMP_NTZ '{stored.loaded_through}'") for rows in inputs)
+    for period in mart.periods_in(lines.select("loaded_at").union(headers.select("loaded_at")), "date(loaded_at)"):
+        batch = in_periods("loaded_at", [period])
+        stored.merge(lines.where(batch), headers.where(batch))
     return mart.change_status(stored.table.read(), before)
 
 

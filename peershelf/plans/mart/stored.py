@@ -1,26 +1,37 @@
 """The sales mart as a stored table: building it and merging late loads into it."""
 
 from collections.abc import Collection
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peershelf.functions.calendar import in_periods
 from peershelf.operators import mart, profiles
 from peershelf.plans.flow import Chain, Outputs
+from peershelf.session import together
+from peershelf.sources.table import Scope
 
 PARTITIONS = ["period_start", "line_id", "store_type"]
 
 
 class StoredMart:
-    """The table `sales_mart`, and beside it `operating_days`, from which late headers update the daily rates."""
+    """The table `sales_mart`, and beside it `operating_days`, from which late headers update the daily rates.
+
+    Each write is committed with a note of which partitions now hold all till lines up to which `loaded_at`.
+    A merge skips the lines that these notes cover, so none is counted twice, whatever was rebuilt in between.
+    """
 
     def __init__(self, chain: Chain, outputs: Outputs):
         self.chain = chain
         self.table = outputs.table("sales_mart", PARTITIONS)
         self._days = outputs.table("operating_days")
 
+    @property
+    def loaded_through(self) -> datetime:
+        """The time up to which every stored partition is complete."""
+        return min((datetime.fromisoformat(note["through"]) for note in self._notes), default=datetime.min)
+
     def build(
         self,
         till_lines: DataFrame,
@@ -37,29 +48,63 @@ class StoredMart:
         if store_types is not None:
             types = types.where(F.col("store_type").isin(*store_types))
 
-        days = mart.operating_days(headers.where(in_periods("oper_date", periods)))
-        days = self._days.replace(days, {"period_start": periods})
+        masks = mart.operating_days(headers.where(in_periods("oper_date", periods)))
+        days, through = together(
+            self.chain.spark,
+            lambda: self._days.replace(masks, {"period_start": periods}),
+            lambda: mart.last_load(till_lines, headers),
+        )
         rows = profiles.attach(mart.receipt_items(sales), items, profiles.store_profiles(types, days))
-        return self.table.replace(_with_rates(rows), dict(zip(PARTITIONS, (periods, lines, store_types))))
-
-    def merge(self, till_lines: DataFrame, headers: DataFrame, batch: str) -> None:
-        """Add a late load, rewriting only the periods it touches. A `batch` name is only ever merged once.
+        scope = dict(zip(PARTITIONS, (periods, lines, store_types)))
+        return self.table.replace(_finish(rows), scope, self._noting(scope, through))
 
-        The name is committed together with the rows. Operating days are stored first, which is safe to repeat.
-        """
-        if batch in self.table.marks:
-            return
+    def merge(self, till_lines: DataFrame, headers: DataFrame) -> None:
+        """Add whole loads, oldest first, rewriting only the periods they touch. Repeating one changes nothing."""
         sales = mart.completed_sales(till_lines)
-        touched = {"period_start": mart.periods_in(sales.select("oper_date").union(headers.select("oper_date")))}
-        days = mart.combine_days(self._days.read(touched).unionByName(mart.operating_days(headers)))
-        days = self._days.replace(days, touched)
+        periods, through = together(
+            self.chain.spark,
+            lambda: mart.periods_in(till_lines.select("oper_date").union(headers.select("oper_date"))),
+            lambda: mart.last_load(till_lines, headers),
+        )
+        if through <= self.loaded_through:
+            return
+        touched = {"period_start": periods}
+        # Storing the days first is safe: should the job stop here, adding the same days again changes no mask.
+        masks = mart.combine_days(self._days.read(touched).unionByName(mart.operating_days(headers)))
+        days = self._days.replace(masks, touched)
 
         columns = [*mart.MART_KEY, "qty", "amt"]
-        late = mart.assign_groups(mart.with_receipt(sales), self.chain.items, self.chain.types)
+        late = mart.assign_groups(mart.with_receipt(sales), self.chain.items, self.chain.types).where(~self._covered())
         rows = mart.add_up(self.table.read(touched).select(columns).union(late.select(columns)), *mart.MART_KEY)
-        self.table.replace(_with_rates(mart.with_sale_days(rows, days)), touched, {batch: "merged"})
+        self.table.replace(_finish(mart.with_sale_days(rows, days)), touched, self._noting({}, through))
+
+    @property
+    def _notes(self) -> list[dict]:
+        return self.table.marks.get("loads", [])
+
+    def _noting(self, scope: Scope, through: datetime) -> dict:
+        """The table's marks once `scope` is complete up to `through`, without the notes that this outdates."""
+        named = {column: sorted(map(str, values)) for column, values in scope.items() if values is not None}
+
+        def outdated(note: dict) -> bool:
+            earlier = note["scope"]
+            within = all(column in earlier and set(earlier[column]) <= set(named[column]) for column in named)
+            return within and datetime.fromisoformat(note["through"]) <= through
+
+        kept = [note for note in self._notes if not outdated(note)]
+        return {"loads": [*kept, {"scope": named, "through": str(through)}]}
+
+    def _covered(self) -> Column:
+        """Whether a till line, placed in its partition, is in the mart already."""
+        covered = F.lit(False)
+        for note in self._notes:
+            applies = F.expr(f"loaded_at <= TIMESTAMP_NTZ '{note['through']}'")
+            for column, values in note["scope"].items():
+                applies &= F.col(column).cast("string").isin(values)
+            covered |= applies
+        return covered
 
 
-def _with_rates(rows: DataFrame) -> DataFrame:
-    """Finish mart rows for writing. Rebalancing gives each partition few files, and splits the large ones."""
+def _finish(rows: DataFrame) -> DataFrame:
+    """Mart rows ready to be written. Rebalancing gives each partition few files, and splits the large ones."""
     return mart.with_daily_rates(rows).selectExpr(*mart.MART_COLUMNS).hint("rebalance", *PARTITIONS)

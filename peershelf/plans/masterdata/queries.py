@@ -18,9 +18,9 @@ def input_validation(spark: SparkSession, data_dir: str, *, output_dir: str | No
     return Outputs(spark, output_dir).table("input_validation", ()).replace(report)
 
 
-def item_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chain's items with cleaned codes, names and hierarchy."""
-    return Chain(spark, data_dir).items
+def item_master(spark: SparkSession, data_dir: str, *, compact_names: bool = True) -> DataFrame:
+    """The chain's items with cleaned codes, names and hierarchy. Compact names lose their inner spaces too."""
+    return masterdata.item_master(Chain(spark, data_dir).read("item_catalog"), compact_names)
 
 
 def store_latest(spark: SparkSession, data_dir: str) -> DataFrame:

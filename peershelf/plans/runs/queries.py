@@ -1,5 +1,8 @@
 """The two entry points for scheduled work. Started again on the same output folder, they resume."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from peershelf.config import RULES, SCHEDULE, Rules, Schedule
@@ -38,10 +41,20 @@ def half_month_run_with_restart(
 
 
 def period_backfill(
-    spark: SparkSession, data_dir: str, *, rules: Rules = RULES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    redo: Collection[date] = (),
+    rules: Rules = RULES,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Write predictions and peer lists for every unfinished half-month, and report thresholds and coverage."""
+    """Write predictions and peer lists for every unfinished half-month, and report thresholds and coverage.
+
+    The periods in `redo` are prepared again even if they are finished, for instance after late sales came in.
+    """
     backfill = Backfill(spark, data_dir, output_folder(spark, output_dir), rules)
+    if redo:
+        backfill.prepare(list(redo))
     backfill.advance()
     return backfill.report.read()
 

@@ -54,6 +54,5 @@ def sell_through_profile(
 
 def approx_sell_through_quartiles(spark: SparkSession, data_dir: str, *, schedule: Schedule = SCHEDULE) -> DataFrame:
     """Approximate quartiles of sell-through per line, straight from the stock rows."""
-    return stock.sketch_sell_through(
-        item_sell_through(spark, data_dir, schedule=schedule), Chain(spark, data_dir).items
-    )
+    totals = item_sell_through(spark, data_dir, schedule=schedule)
+    return stock.sketch_sell_through(totals, Chain(spark, data_dir).items)

@@ -21,8 +21,11 @@ SCORING_COLUMNS = [*ITEM_KEY, "threshold", *_NAMES, *PREDICTED, "n_peers", *_RAT
 
 
 def write_preparation(sales: Sales, outputs: Outputs, periods: Sequence[date], peer_list: bool = False) -> Peers:
-    """Write `item_daily` and `item_idf` for all of `sales`, and `threshold_choice`, `item_predictions` and, if
-    asked for, `peer_list` for `periods`."""
+    """Write the tables that training and scoring start from.
+
+    `item_daily` and `item_idf` cover all of `sales`. `threshold_choice`, `item_predictions` and, if asked for,
+    `peer_list` cover `periods`.
+    """
     peers = Peers(sales, periods, keep=partial(outputs.publish, periods=periods))
     together(
         outputs.spark,

@@ -14,6 +14,8 @@ SETTINGS = {
     # A job generates several hundred classes, and the jobs share most of them: compile and warm them up once.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Most tables are written for a period or two, which needs no sort by partition.
+    "spark.sql.maxConcurrentOutputFileWriters": "6",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

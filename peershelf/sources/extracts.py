@@ -78,9 +78,8 @@ class ExtractLoader:
     def _store(self, rows: DataFrame, batch: BatchWriter) -> None:
         rows.persist()
         try:
-            batch.append(
-                self.loaded, rows.where("status = 'loaded'").drop("status", "text").hint("rebalance", "oper_date")
-            )
+            usable = rows.where("status = 'loaded'").drop("status", "text")
+            batch.append(self.loaded, usable.hint("rebalance", "oper_date"))
             batch.append(self.quarantine, rows.where("status != 'loaded'").hint("rebalance"))
         finally:
             rows.unpersist()

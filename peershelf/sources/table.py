@@ -17,6 +17,7 @@ from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from peershelf.sources.files import Folder, Journal
@@ -52,7 +53,7 @@ class Table:
         for folder in self._select(scope):
             by_write[folder.partition("/")[0]].append(folder)
         if not by_write:
-            return self.spark.createDataFrame([], schema)
+            return self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
         sizes = self._journal.current["write_sizes"]
         roots = [root for write, part in by_write.items() for root in ([write] if len(part) == sizes[write] else part)]
         paths = [re.sub(r"([{}\[\]*?\\])", r"\\\1", f"{self.path}/{root}") for root in roots]

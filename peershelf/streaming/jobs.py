@@ -146,6 +146,8 @@ def keep_sell_through(
 def keep_prices(versions: DataFrame, outputs: Outputs, trigger: Mapping = CATCH_UP) -> StreamingQuery:
     """Keep the latest price version per item and region in `live_prices`, in whatever order versions arrive."""
     table = outputs.table("live_prices", ())
-    return for_each_batch(
-        versions, table, lambda rows, batch: batch.merge(table, rows, masterdata.current_prices), trigger
-    )
+
+    def apply(rows: DataFrame, batch: BatchWriter) -> None:
+        batch.merge(table, rows, masterdata.current_prices)
+
+    return for_each_batch(versions, table, apply, trigger)

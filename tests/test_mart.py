@@ -53,14 +53,11 @@ def test_a_rerun_replaces_its_own_scope_even_with_nothing(spark, tmp_path):
 def late_load(spark, tmp_path):
     """A stored mart of two periods, and a load that adds a line and an operating day to the later one."""
     output = str(tmp_path / "out")
-    queries.sales_mart(
-        spark, warehouse(tmp_path / "first", [till_line(), till_line(oper_date=APRIL_16)]), output_dir=output
-    )
-    late = warehouse(tmp_path / "late", [till_line(oper_date=APRIL_16)], [till_line(oper_date=date(2021, 4, 20))])
-    chain = Chain(spark, late)
-    return lambda: StoredMart(chain, Outputs(spark, output)), (
-        chain.read("pos_lines"), chain.read("pos_headers"), "night 1"
-    )
+    first = warehouse(tmp_path / "first", [till_line(), till_line(oper_date=APRIL_16)])
+    queries.sales_mart(spark, first, output_dir=output)
+    line, header = (till_line(oper_date=day, loaded_at=datetime(2021, 5, 1)) for day in (APRIL_16, date(2021, 4, 20)))
+    chain = Chain(spark, warehouse(tmp_path / "late", [line], [header]))
+    return lambda: StoredMart(chain, Outputs(spark, output)), (chain.read("pos_lines"), chain.read("pos_headers"))
 
 
 def test_a_batch_is_merged_once_and_spares_other_periods(late_load):
@@ -96,6 +93,18 @@ def test_upsert_tells_inserted_updated_and_unchanged_rows(spark, tmp_path):
     assert values(merged, "right(receipt_id, 1)", "status") == [("1", "updated"), ("2", "unchanged"), ("3", "inserted")]
 
 
+def test_lines_that_a_rebuild_took_in_are_not_merged_again(spark, tmp_path):
+    output = str(tmp_path / "out")
+    early = [till_line(), till_line(item_id="bread")]
+    queries.sales_mart(spark, warehouse(tmp_path / "early", early), output_dir=output)
+    grown = warehouse(tmp_path / "grown", [*early, *({**line, "loaded_at": datetime(2021, 4, 9)} for line in early)])
+    queries.sales_mart(spark, grown, lines=["39"], output_dir=output)
+
+    merged = queries.sales_mart_upsert(spark, grown, output_dir=output)
+    assert values(merged, "item_id", "qty", "status") == [("bread", 2.0, "updated"), ("milk", 2.0, "unchanged")]
+    assert values(queries.sales_mart_upsert(spark, grown, output_dir=output), "status") == ["unchanged"] * 2
+
+
 def test_estimated_reach_is_close_to_the_exact_counts(spark, dirty_dir, dirty_sql):
     estimated = queries.approx_item_reach(spark, dirty_dir).toPandas()
     both = dirty_sql.frame("item_reach").merge(estimated, "outer", ["period_start", "item_id"], suffixes=("", "_guess"))

@@ -20,8 +20,9 @@ def test_item_master_removes_plain_spaces_only_and_prefers_a_named_entry(spark,
         {"item_id": "11", "item_name": "other unit", "business_unit": "01"},
         {"item_id": " ", "item_name": "no code", "business_unit": "1"},
     ]
-    items = queries.item_master(spark, write_warehouse(tmp_path, item_catalog=catalog))
-    assert values(items, "item_id", "item_name", "line_id") == [("10", "ab\t　", "39")]
+    folder = write_warehouse(tmp_path, item_catalog=catalog)
+    assert values(queries.item_master(spark, folder), "item_id", "item_name", "line_id") == [("10", "ab\t　", "39")]
+    assert values(queries.item_master(spark, folder, compact_names=False), "item_name") == ["a b\t　"]
 
 
 def test_store_spells_split_into_current_and_superseded(spark, tmp_path):

@@ -66,7 +66,7 @@ def test_a_backfill_skips_finished_periods_and_redoes_only_what_it_is_told(spark
     backfill = Backfill(spark, tiny_dir, str(tmp_path))
     assert backfill.pending() == []
     before = {period: backfill.outputs.read("peer_list", period).inputFiles() for period in (APRIL_1, APRIL_16)}
-    backfill.prepare([APRIL_16])
+    queries.period_backfill(spark, tiny_dir, redo=[APRIL_16], output_dir=str(tmp_path))
     assert backfill.outputs.read("peer_list", APRIL_1).inputFiles() == before[APRIL_1]
     assert backfill.outputs.read("peer_list", APRIL_16).inputFiles() != before[APRIL_16]
     expected = tiny_sql.table("peer_list")
