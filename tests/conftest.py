@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from peershelf.plans.flow import Peers, Sales
 from peershelf.session import start_session
 from tests.compare import SqlResults
 from tests.made_up import write_dirty_copy
@@ -24,8 +25,6 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        # On inputs this small, the optimising JIT compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = start_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -71,6 +70,37 @@ def dirty_sql(dirty_dir) -> SqlResults:
     return SqlResults(dirty_dir)
 
 
+@pytest.fixture(scope="session")
+def _prepared() -> dict:
+    return {}
+
+
+@pytest.fixture(scope="module")
+def shared_preparation(_prepared):
+    """Lets jobs with the same session, input, periods and rules share their stored item totals and vectors.
+
+    Most jobs begin with these same steps, and repeating them would take most of the suite's time.
+    """
+
+    def inputs(sales: Sales) -> tuple:
+        return type(sales), id(sales.chain.spark), sales.chain.folder, str(sales.periods), sales.rules
+
+    def share(owner: type, name: str, inputs_of) -> None:
+        compute = getattr(owner, name).func
+
+        def shared(stage):
+            key = name, inputs_of(stage)
+            return _prepared[key] if key in _prepared else _prepared.setdefault(key, compute(stage))
+
+        patch.setattr(owner, name, property(shared))
+
+    with pytest.MonkeyPatch.context() as patch:
+        share(Sales, "frequencies", inputs)
+        share(Sales, "rarity", inputs)
+        share(Peers, "vectors", lambda peers: (inputs(peers.sales), str(peers.periods)))
+        yield
+
+
 @pytest.fixture(scope="session")
 def frame(spark):
     """Builds a DataFrame from a schema and tuples."""

@@ -16,6 +16,8 @@ from peershelf.plans.stock.queries import approx_sell_through_quartiles
 from tests.compare import assert_same_rows, values
 from tests.made_up import ONE_GROUP
 
+pytestmark = pytest.mark.usefixtures("shared_preparation")
+
 ONE_SHELF = [*ONE_GROUP, "'V1' AS store_id", "string(NULL) AS subclass", "string(NULL) AS region_id"]
 
 

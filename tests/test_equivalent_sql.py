@@ -23,7 +23,7 @@ TOLERANCES = dict.fromkeys(
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, tight_spark, data_dir, dirty_dir):
+def results(request, spark, tight_spark, data_dir, dirty_dir, shared_preparation):
     """The selected cases, computed a few at a time because one small job leaves most cores idle."""
     inputs = {"sample": (spark, data_dir), "dirty": (tight_spark, dirty_dir)}
     selected = [item.callspec.params for item in request.session.items if item.function is test_job_matches_its_sql]

@@ -24,6 +24,8 @@ from peershelf.sources.reports import read_report
 from tests.compare import assert_same_rows, values
 from tests.made_up import APRIL_1, APRIL_16
 
+pytestmark = pytest.mark.usefixtures("shared_preparation")
+
 
 def plain_logistic(train: pd.DataFrame, test: pd.DataFrame, features: list[str], target: str) -> pd.DataFrame:
     """`test` with the probabilities of a model with penalty 1, fitted by textbook reweighted least squares."""
