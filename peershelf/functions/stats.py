@@ -14,17 +14,20 @@ def weighted_mean(value: str, weight: str, window: str = "") -> str:
     return f"(sum({weight} * {value}) {window} / {_observations(value, weight, window)})"
 
 
-def weighted_sd(value: str, weight: str, window: str = "") -> str:
-    """Sample standard deviation to go with `weighted_mean`; null below two observations.
+def weighted_sd_around(mean: str, value: str, weight: str, window: str = "") -> str:
+    """Sample standard deviation where each row knows its group's `mean`; null below two observations."""
+    return _sample_sd(f"sum({weight} * ({value} - {mean}) * ({value} - {mean})) {window}", value, weight, window)
+
+
+def weighted_sd(value: str, weight: str) -> str:
+    """The same in a single aggregation.
 
     Over k rows, sum(w * (x - mean)^2) equals k * (cov(w * x, x) - mean * cov(w, x)). Spark updates
-    covariances around running means, so this takes one pass without the cancellation of raw squares.
+    covariances around running means, so this avoids the cancellation of raw squares.
     """
-    squares = (
-        f"count({value}) {window} * (covar_pop({weight} * {value}, {value}) {window}"
-        f" - {weighted_mean(value, weight, window)} * covar_pop({weight}, {value}) {window})"
-    )
-    return f"sqrt(try_divide(greatest({squares}, 0D), {_observations(value, weight, window)} - 1))"
+    mean = weighted_mean(value, weight)
+    covariances = f"covar_pop({weight} * {value}, {value}) - {mean} * covar_pop({weight}, {value})"
+    return _sample_sd(f"greatest(count({value}) * ({covariances}), 0D)", value, weight, "")
 
 
 def quantile(value: str, p: float, definition: str, window: str = "") -> str:
@@ -40,5 +43,9 @@ def quantile(value: str, p: float, definition: str, window: str = "") -> str:
     return f"(({from_below} + {from_above}) / 2)"
 
 
+def _sample_sd(squares: str, value: str, weight: str, window: str) -> str:
+    return f"sqrt(try_divide({squares}, {_observations(value, weight, window)} - 1))"
+
+
 def _observations(value: str, weight: str, window: str) -> str:
     return f"sum(nvl2({value}, {weight}, NULL)) {window}"

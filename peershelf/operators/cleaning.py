@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from peershelf.config import Rules
 from peershelf.functions import named
 from peershelf.functions.calendar import month_of
-from peershelf.functions.stats import over, weighted_mean, weighted_sd
+from peershelf.functions.stats import over, weighted_mean, weighted_sd, weighted_sd_around
 from peershelf.keys import GROUP, STORE, STORE_ITEM
 from peershelf.operators.joins import lookup
 from peershelf.operators.mart import with_daily_rates
@@ -77,15 +77,11 @@ def component_totals(expanded: DataFrame) -> DataFrame:
     )
 
 
-def _moments(window: str = "") -> list:
-    means = {f"{measure}_mean": weighted_mean(measure, "n", window) for measure in MEASURES}
-    deviations = {f"{measure}_sd": weighted_sd(measure, "n", window) for measure in MEASURES}
-    return named(**means, **deviations)
-
-
 def group_moments(rows: DataFrame) -> DataFrame:
     """Mean and sample standard deviation of quantity and amount per outlier group."""
-    return rows.groupBy(*OUTLIER_GROUP).agg(*_moments())
+    means = {f"{measure}_mean": weighted_mean(measure, "n") for measure in MEASURES}
+    deviations = {f"{measure}_sd": weighted_sd(measure, "n") for measure in MEASURES}
+    return rows.groupBy(*OUTLIER_GROUP).agg(*named(**means, **deviations))
 
 
 def join_moments(rows: DataFrame, moments: DataFrame) -> DataFrame:
@@ -95,9 +91,12 @@ def join_moments(rows: DataFrame, moments: DataFrame) -> DataFrame:
 
 def with_moments(rows: DataFrame, colocated: bool = False) -> DataFrame:
     """Add the moments of the row's own outlier group: by a window if stores are `colocated`, else by a join."""
-    if colocated:
-        return rows.select("*", *_moments(over(OUTLIER_GROUP)))
-    return join_moments(rows, group_moments(rows))
+    if not colocated:
+        return join_moments(rows, group_moments(rows))
+    group = over(OUTLIER_GROUP)
+    means = {f"{measure}_mean": weighted_mean(measure, "n", group) for measure in MEASURES}
+    deviations = {f"{measure}_sd": weighted_sd_around(f"{measure}_mean", measure, "n", group) for measure in MEASURES}
+    return rows.select("*", *named(**means)).select("*", *named(**deviations))
 
 
 def group_statistics(rows: DataFrame, colocated: bool = False) -> DataFrame:

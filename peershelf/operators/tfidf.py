@@ -79,18 +79,23 @@ def _in_store(items: DataFrame, rules: Rules) -> DataFrame:
     return items.where(F.coalesce(~F.col("class_name").contains(rules.online_marker), F.lit(True)))
 
 
-def weigh(frequencies: DataFrame, fenced: DataFrame, items: DataFrame, rules: Rules) -> DataFrame:
-    """Add `idf` and `tfidf` for the items that describe a store: named, of the line, on a shelf, not too rare.
+def mark_terms(rarity: DataFrame, items: DataFrame, rules: Rules) -> DataFrame:
+    """Add the fence and `is_term`: an item describes stores if it is named, of the line, shelved and not too rare."""
+    shelved = _in_store(items, rules).where("item_name IS NOT NULL").selectExpr("item_id", "line_id", "true AS shelved")
+    return (
+        with_fence(rarity, rules.quartiles)
+        .join(shelved, ["item_id", "line_id"], "left")
+        .selectExpr("* EXCEPT (shelved)", "shelved IS TRUE AND NOT too_rare AS is_term")
+    )
+
+
+def weigh(frequencies: DataFrame, marked: DataFrame) -> DataFrame:
+    """The rows of the items `marked` as terms, with `idf` and `tfidf`.
 
     `tfidf` is null unless it is positive; a store *carries* the items where it is not null. `n_stores`,
     `n_total` and `n_items` tell how many stores sell the item and how large the group's matrix is.
     """
-    shelved = _in_store(items, rules).where("item_name IS NOT NULL")
-    terms = (
-        fenced.where("NOT too_rare")
-        .join(shelved, ["item_id", "line_id"], "left_semi")
-        .selectExpr(*GROUP, "item_id", "idf", "n_stores", "n_total", "n_items")
-    )
+    terms = marked.where("is_term").selectExpr(*GROUP, "item_id", "idf", "n_stores", "n_total", "n_items")
     return lookup(frequencies, terms, ["item_id", *GROUP]).selectExpr("*", "if(tf * idf > 0, tf * idf, NULL) AS tfidf")
 
 

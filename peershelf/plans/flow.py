@@ -198,11 +198,12 @@ class Sales:
 
     @cached_property
     def rarity(self) -> DataFrame:
-        return materialize(tfidf.with_fence(tfidf.item_rarity(self.frequencies), self.rules.quartiles), "rarity")
+        marked = tfidf.mark_terms(tfidf.item_rarity(self.frequencies), self.chain.items, self.rules)
+        return materialize(marked, "rarity")
 
     @cached_property
     def weighed(self) -> DataFrame:
-        return tfidf.weigh(self.frequencies, self.rarity, self.chain.items, self.rules)
+        return tfidf.weigh(self.frequencies, self.rarity)
 
     @cached_property
     def weights(self) -> DataFrame:

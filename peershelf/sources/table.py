@@ -4,7 +4,7 @@ Overwriting Parquet in place leaves a broken table when a job stops halfway, and
 it is reading. So every write goes to a folder of its own, and a journal entry then lists the partition
 folders that make up the table:
 
-    sales_mart/write=1f0c.../period_start=2021-04-01/line_id=39/store_type=A1/part-....parquet
+    sales_mart/write=20210502T031500-1f0c.../period_start=2021-04-01/line_id=39/store_type=A1/part-....parquet
     sales_mart/_journal/0000000007.json
 
 Nothing is ever deleted, so a DataFrame that was read before a change keeps returning the old rows.
@@ -13,6 +13,7 @@ Nothing is ever deleted, so a DataFrame that was read before a change keeps retu
 import re
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
+from datetime import UTC, datetime
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -68,6 +69,10 @@ class Table:
         """Add `rows` to what is there."""
         self._commit(rows, set(), None, marks)
 
+    def compact(self, scope: Scope | None = None) -> None:
+        """Rewrite the partitions in `scope` into few files, after many appends."""
+        self.replace(self.read(scope).hint("rebalance", *self.partition_by), scope)
+
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes, for the site's retention policy to clear."""
         used = self._journal.current.get("write_sizes", {})
@@ -76,7 +81,7 @@ class Table:
         ]
 
     def _commit(self, rows: DataFrame, replaced: set[str], scope: Scope | None, marks: Mapping | None) -> None:
-        write = f"write={uuid4().hex}"
+        write = f"write={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{write}")
         written = [write]
         for column in self.partition_by:

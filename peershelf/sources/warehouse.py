@@ -1,4 +1,8 @@
-"""The input folder: one Parquet file or folder `<table>.parquet` per warehouse table."""
+"""The input folder.
+
+It holds each warehouse table as a Parquet file or folder `<table>.parquet`, or as a `Table` named `<table>`,
+which is how the extract loader leaves the till lines.
+"""
 
 from functools import partial
 
@@ -7,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from peershelf.functions.text import tidy
 from peershelf.session import together
 from peershelf.sources.schemas import conform
+from peershelf.sources.table import Table
 
 
 def tidy_text(rows: DataFrame) -> DataFrame:
@@ -25,7 +30,9 @@ class Warehouse:
     def raw(self, table: str) -> DataFrame:
         """A table as it is stored."""
         if table not in self._opened:
-            self._opened[table] = conform(self.spark.read.parquet(f"{self.folder}/{table}.parquet"), table)
+            loaded = Table(self.spark, f"{self.folder}/{table}")
+            rows = loaded.read() if loaded.exists() else self.spark.read.parquet(f"{loaded.path}.parquet")
+            self._opened[table] = conform(rows, table)
         return self._opened[table]
 
     def read(self, table: str) -> DataFrame:

@@ -41,6 +41,14 @@ def test_a_failed_or_misplaced_write_changes_nothing(spark, tmp_path):
     assert values(Table(spark, tmp_path).read(), "k", "id") == [("a", 0), ("a", 1)]
 
 
+def test_compacting_keeps_rows_and_marks(spark, tmp_path):
+    table = Table(spark, tmp_path, ["k"])
+    for batch in range(2):
+        table.append(spark.range(4).selectExpr("'a' AS k", "id"), {"batch": batch})
+    table.compact()
+    assert (len(table.read().inputFiles()), table.read().count(), table.marks) == (1, 8, {"batch": 1})
+
+
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     one, other = Table(spark, tmp_path), Table(spark, tmp_path)
     one.append(spark.range(1))
@@ -91,7 +99,7 @@ def test_extracts_are_typed_quarantined_and_loaded_once(spark, tmp_path):
     typed = (
         "V1", APRIL_1, "01", 7, "007", 2.0, 150.5, None, 10.0, 0.0, "1", "01", "N", datetime(2021, 4, 2, 1, 2, 3, 456)
     )
-    assert values(loader.loaded.read(), *COLUMNS) == [typed, typed]
+    assert values(Warehouse(spark, str(tmp_path)).raw("pos_lines"), *COLUMNS) == [typed, typed]
     assert values(loader.summary(), "status", "oper_date", "n_rows", "gross") == [
         ("bad_number", APRIL_1, 2, None),
         ("loaded", APRIL_1, 2, 602.0),

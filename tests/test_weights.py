@@ -24,7 +24,7 @@ def weigh(frame):
         )
         items = totals.selectExpr("item_id", "item_id AS item_name", "item_id AS class_name", "line_id").distinct()
         frequencies = tfidf.term_frequencies(totals)
-        return tfidf.weigh(frequencies, tfidf.with_fence(tfidf.item_rarity(frequencies), rules.quartiles), items, rules)
+        return tfidf.weigh(frequencies, tfidf.mark_terms(tfidf.item_rarity(frequencies), items, rules))
 
     return build
 
