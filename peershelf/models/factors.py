@@ -67,7 +67,7 @@ def _number_members(observed: DataFrame) -> DataFrame:
         .groupBy("member_id", *GROUP, "axis")
         .agg(*named(n="count(*)", tf="sum(tf)"))
     )
-    numbered = running_total(members, ["axis"], f"struct({', '.join(GROUP)}, member_id)")
+    numbered = running_total(members, ["axis"], [*GROUP, "member_id"])
     return numbered.selectExpr(*members.columns, "int(running) AS id")
 
 

@@ -14,7 +14,7 @@ from peershelf.functions.stats import over, weighted_mean, weighted_sd, weighted
 from peershelf.keys import GROUP, STORE, STORE_ITEM
 from peershelf.operators.joins import lookup
 from peershelf.operators.mart import with_daily_rates
-from peershelf.operators.skew import describe
+from peershelf.operators.skew import ranked_quantile, running_total
 
 # A receipt row is judged against the store's other sales of the same class under the same promotion.
 OUTLIER_GROUP = ["store_id", "class_id", "promo", *GROUP]
@@ -101,15 +101,19 @@ def with_moments(rows: DataFrame, colocated: bool = False) -> DataFrame:
 
 def group_statistics(rows: DataFrame, colocated: bool = False) -> DataFrame:
     """Size, mean, deviation and quartiles of quantity and amount per outlier group."""
-    # Unlike `unpivot`, `stack` keeps the partitioning.
-    values = rows.selectExpr(*OUTLIER_GROUP, "n", "stack(2, 'qty', qty, 'amt', amt) AS (measure, value)")
-    described = describe(values, [*OUTLIER_GROUP, "measure"], "value", {"q1": 0.25, "q3": 0.75}, "n", colocated)
-    side_by_side = {
-        f"{measure}_{statistic}": f"max({statistic}) FILTER (WHERE measure = '{measure}')"
-        for measure in MEASURES
-        for statistic in ("mean", "sd", "q1", "q3")
-    }
-    return described.groupBy(*OUTLIER_GROUP).agg(*named(n_rows="max(n_rows)", **side_by_side))
+    ranked, statistics = rows.selectExpr(*OUTLIER_GROUP, "n", *MEASURES), {"n_rows": "sum(n)"}
+    for measure, other in (MEASURES, MEASURES[::-1]):
+        # Breaking ties by the other measure lets the rows of a very common value spread over several slices.
+        ranked = running_total(ranked, OUTLIER_GROUP, [measure, other], f"nvl2({measure}, n, 0)", colocated)
+        ranks = {"running": f"{measure}_running", "total": f"{measure}_total"}
+        ranked = ranked.withColumnsRenamed(ranks)
+        statistics |= {
+            f"{measure}_mean": weighted_mean(measure, "n"),
+            f"{measure}_sd": f"{weighted_sd(measure, 'n')} * int(min({measure}) < max({measure}))",
+            f"{measure}_q1": ranked_quantile(measure, 0.25, **ranks),
+            f"{measure}_q3": ranked_quantile(measure, 0.75, **ranks),
+        }
+    return ranked.groupBy(*OUTLIER_GROUP).agg(*named(**statistics))
 
 
 def beyond_fence(measure: str, rules: Rules) -> str:

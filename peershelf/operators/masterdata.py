@@ -65,7 +65,7 @@ def superseded_stores(history: DataFrame) -> DataFrame:
     """All spells but the current one, with `version_rank` counting on from 2 into the past."""
     spells = history.where("store_id IS NOT NULL").groupBy("store_id", *SPELL_ATTRIBUTES).agg(*named(copies="count(*)"))
     return (
-        running_total(spells, ["store_id"], _SPELL_ORDER, "copies")
+        running_total(spells, ["store_id"], [_SPELL_ORDER], "copies")
         .selectExpr(
             "store_id", "explode(sequence(int(running - copies + 1), int(running))) AS version_rank", *SPELL_ATTRIBUTES
         )

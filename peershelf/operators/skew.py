@@ -33,49 +33,46 @@ def colocate(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, bool]:
 
 
 def running_total(
-    rows: DataFrame, keys: Sequence[str], order: str, weight: str = "1", colocated: bool = False
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str = "1", colocated: bool = False
 ) -> DataFrame:
     """Add `running`, the sum of `weight` per key up to the row by ascending `order`, and the key's `total`.
 
     Unless each key is known to fit one task, the rows are cut into ranges of even size. A range is summed on
     its own and shifted by the totals of the ranges before it, so no task holds a whole key.
     """
+    ascending = ", ".join(order)
     if colocated or fits_one_task(rows):
-        running, total = f"sum({weight}) {over(keys, order)}", f"sum({weight}) {over(keys)}"
+        running, total = f"sum({weight}) {over(keys, ascending)}", f"sum({weight}) {over(keys)}"
         return rows.select("*", *named(running=running, total=total))
 
     # Range bounds come from a sample; writing the slices keeps both readers and any retry on the same bounds.
-    ranges = rows.repartitionByRange(*keys, F.expr(order))
+    ranges = rows.repartitionByRange(*keys, *map(F.expr, order))
     sliced = materialize(ranges.withColumn("slice", F.spark_partition_id()), "slices")
     before, total = f"sum(size) {over(keys, 'slice')} - size", f"sum(size) {over(keys)}"
     sizes = sliced.groupBy(*keys, "slice").agg(*named(size=f"sum({weight})"))
     offsets = sizes.select(*keys, "slice", *named(before=before, total=total))
     return (
         lookup(sliced, offsets, ["slice"], nullable=keys)
-        .withColumn("running", F.expr(f"before + sum({weight}) {over([*keys, 'slice'], order)}"))
+        .withColumn("running", F.expr(f"before + sum({weight}) {over([*keys, 'slice'], ascending)}"))
         .drop("slice", "before")
     )
 
 
+def ranked_quantile(value: str, p: float, running: str = "running", total: str = "total") -> str:
+    """Aggregate for the averaged quantile of rows that have the `running_total` of their known values."""
+    reaching, passing = (f"min(if({running} {test} {total} * {p}D, {value}, NULL))" for test in (">=", ">"))
+    return f"({reaching} + {passing}) / 2"
+
+
 def describe(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    quantiles: Mapping[str, float],
-    weight: str = "1",
-    colocated: bool = False,
+    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float], weight: str = "1"
 ) -> DataFrame:
     """Exact statistics of `value` per key: n_rows, n_known, mean, sd, maximum and the named averaged quantiles.
 
     Equal values are counted before anything is sorted, so neither a hot key nor a hot value gathers in a task.
     """
     counts = rows.groupBy(*keys, value).agg(*named(n=f"sum({weight})"))
-    ranked = running_total(counts, keys, value, f"nvl2({value}, n, 0)", colocated)
-
-    def averaged(p: float) -> str:
-        reaching, passing = (f"min(if(running {test} total * {p}D, {value}, NULL))" for test in (">=", ">"))
-        return f"({reaching} + {passing}) / 2"
-
+    ranked = running_total(counts, keys, [value], f"nvl2({value}, n, 0)")
     return ranked.groupBy(*keys).agg(
         *named(
             n_rows="sum(n)",
@@ -83,6 +80,6 @@ def describe(
             mean=weighted_mean(value, "n"),
             sd=weighted_sd(value, "n"),
             maximum=f"max({value})",
-            **{name: averaged(p) for name, p in quantiles.items()},
+            **{name: ranked_quantile(value, p) for name, p in quantiles.items()},
         )
     )

@@ -114,7 +114,7 @@ def matrix_members(weights: DataFrame) -> DataFrame:
 def number_members(members: DataFrame) -> DataFrame:
     """Add `position`, counting each axis from 1 in id order, and the row name `matrix_key` of stores."""
     return (
-        running_total(members, [*GROUP, "axis"], "member_id")
+        running_total(members, [*GROUP, "axis"], ["member_id"])
         .select("*", *named(position="int(running)", matrix_key="if(axis = 'store', concat('A_', running), NULL)"))
         .drop("running", "total")
     )

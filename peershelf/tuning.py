@@ -10,7 +10,7 @@ DEFAULTS = {
     # Most stores, and most store-item cells, on one side of a similarity tile.
     "blockStores": 2048,
     "blockCells": 4_000_000,
-    # Up to this many stores in a group, the exact neighbour search is no slower than the approximate one.
+    # Groups of up to this many stores are searched exactly, since building an index only pays for large ones.
     "exactStores": 20_000,
     # Size of the sample that gives an iterative model its starting point.
     "pilotRows": 100_000,

@@ -43,7 +43,7 @@ def test_describe_agrees_with_numpy(request, frame, session):
 def test_running_total_of_a_hot_key_has_no_gaps(tight_spark):
     rows = tight_spark.range(5000).selectExpr("if(id < 4990, 'hot', NULL) AS k", "id")
     expected = [(n, n + 1, 4990) for n in range(4990)] + [(n, n - 4989, 10) for n in range(4990, 5000)]
-    assert values(running_total(rows, ["k"], "id"), "id", "running", "total") == expected
+    assert values(running_total(rows, ["k"], ["id"]), "id", "running", "total") == expected
 
 
 def test_only_keys_of_bounded_size_are_colocated(tight_spark):
