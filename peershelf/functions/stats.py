@@ -6,7 +6,8 @@ from collections.abc import Sequence
 def over(keys: Sequence[str], order: str | None = None) -> str:
     """A window on a whole partition or, with `order`, on its rows up to the current one."""
     frame = f" ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW" if order else ""
-    return f"OVER (PARTITION BY {', '.join(keys)}{frame})"
+    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    return f"OVER ({partition}{frame})"
 
 
 def weighted_mean(value: str, weight: str, window: str = "") -> str:

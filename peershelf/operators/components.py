@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from peershelf.config import Rules
 from peershelf.functions import named
 from peershelf.keys import GROUP, STORE
+from peershelf.operators.graph import least_reachable, settle_links
 from peershelf.operators.joins import lookup
 from peershelf.operators.tiles import Tile, map_tiles
-from peershelf.sources.scratch import materialize
 
 
 def linked_groups(vectors: DataFrame, rules: Rules, min_cosine: float, min_overlap: int) -> DataFrame:
@@ -19,47 +19,12 @@ def linked_groups(vectors: DataFrame, rules: Rules, min_cosine: float, min_overl
 
     def spanning_links(tile: Tile) -> dict:
         store, partner = np.nonzero(tile.once_per_pair(tile.cosine(rules.cosine, min_overlap)) >= min_cosine)
-        root = _least_reachable(len(tile.ids), tile.store_at[store], tile.partner_at[partner])
+        root = least_reachable(len(tile.ids), tile.store_at[store], tile.partner_at[partner])
         linked = np.flatnonzero(root != np.arange(len(root)))
         return {"store_id": tile.ids.take(linked), "link": tile.ids.take(root[linked])}
 
-    roots = settle_links(map_tiles(vectors, spanning_links, "store_id string, link string", unordered=True))
+    links = map_tiles(vectors, spanning_links, "store_id string, link string", unordered=True)
+    roots = settle_links(links, "store_id", GROUP)
     members = vectors.join(roots, STORE, "left").selectExpr(*STORE, "coalesce(link, store_id) AS group_id")
     sizes = members.groupBy("group_id", *GROUP).agg(*named(n_members="count(*)"))
     return lookup(members, sizes, ["group_id", *GROUP])
-
-
-def settle_links(links: DataFrame) -> DataFrame:
-    """Rewire links from a store to a lesser one until each store has one, to the least store it is connected to.
-
-    In a pass, a store's least link jumps ahead to that store's own least link, which halves every chain, and
-    the stores behind its other links are tied to the least one instead.
-    """
-    links = materialize(links, "links")
-    while True:
-        least = links.groupBy(*STORE).agg(*named(least="min(link)"))
-        onward = least.selectExpr("store_id AS link", *GROUP, "least AS ahead")
-        rewired = lookup(lookup(links, least, STORE), onward, ["link", *GROUP], "left").select(
-            *GROUP,
-            *named(
-                store_id="if(link = least, store_id, link)",
-                link="if(link = least, coalesce(ahead, link), least)",
-                changed="link != least OR ahead IS NOT NULL",
-            ),
-        )
-        passed = materialize(rewired.groupBy(*STORE, "link").agg(*named(changed="bool_or(changed)")), "links")
-        links = passed.drop("changed")
-        if passed.where("changed").isEmpty():
-            return links
-
-
-def _least_reachable(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """For each node of a small graph with edges from `one` to `other`, the least node connected to it."""
-    root = np.arange(n_nodes)
-    while len(one):
-        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-        apart = root[one] != root[other]
-        one, other = root[one[apart]], root[other[apart]]
-    return root

@@ -35,16 +35,20 @@ def colocate(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, bool]:
 def running_total(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str = "1", colocated: bool = False
 ) -> DataFrame:
-    """Add `running`, the sum of `weight` per key up to the row by ascending `order`, and the key's `total`.
-
-    Unless each key is known to fit one task, the rows are cut into ranges of even size. A range is summed on
-    its own and shifted by the totals of the ranges before it, so no task holds a whole key.
-    """
-    ascending = ", ".join(order)
+    """Add `running`, the sum of `weight` per key up to the row by ascending `order`, and the key's `total`."""
     if colocated or fits_one_task(rows):
-        running, total = f"sum({weight}) {over(keys, ascending)}", f"sum({weight}) {over(keys)}"
+        running, total = f"sum({weight}) {over(keys, ', '.join(order))}", f"sum({weight}) {over(keys)}"
         return rows.select("*", *named(running=running, total=total))
+    return sliced_running_total(rows, keys, order, weight)
+
 
+def sliced_running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str = "1") -> DataFrame:
+    """The `running_total` for keys of any size, or for a whole table if there are no keys.
+
+    The rows are cut into ranges of even size. A range is summed on its own and shifted by the totals of the
+    ranges before it, so no task holds a whole key.
+    """
+    ascending = ", ".join(order)
     # Range bounds come from a sample; writing the slices keeps both readers and any retry on the same bounds.
     ranges = rows.repartitionByRange(*keys, *map(F.expr, order))
     sliced = materialize(ranges.withColumn("slice", F.spark_partition_id()), "slices")

@@ -39,17 +39,25 @@ class Folder:
         if self.exists(name) or not self._fs.rename(draft, self._resolve(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job in the meantime")
 
-    def new_scratch(self, label: str) -> str:
-        """Make a subfolder with a fresh name, which Hadoop removes when this application ends."""
-        name = f"{label}-{uuid4().hex}"
-        self._fs.mkdirs(self._resolve(name))
-        self._fs.deleteOnExit(self._resolve(name))
-        return f"{self.path}/{name}"
-
     def _resolve(self, name: str = ""):
         return getattr(self._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
 
 
+class OwnFolder(Folder):
+    """A new subfolder of `parent` with a fresh name, which Hadoop removes when this application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
+        self._made = self._resolve()
+        self._fs.mkdirs(self._made)
+        self._fs.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._fs.delete(self._made, True)
+        self._fs.cancelDeleteOnExit(self._made)
+
+
 class Journal:
     """A small JSON document kept as numbered versions, of which the highest is current."""
 

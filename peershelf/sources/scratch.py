@@ -1,42 +1,80 @@
 """Intermediate results, kept on shared storage so that losing an executor loses nothing."""
 
-import tempfile
 from uuid import uuid4
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
-from peershelf.sources.files import Folder
+from peershelf.sources.files import OwnFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    """The folder named by `spark.checkpoint.dir`.
+
+    Only a local session may leave it unset. It then uses the folder that Spark keeps for the application itself.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.partition("[")[0] != "local":
+    if not folder and context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="peershelf-"))
-    return context.getCheckpointDir()
+    return folder or SparkFiles.getRootDirectory()
 
 
 def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
-    """Where a job writes: `output_dir`, or a new folder on shared storage."""
-    return str(output_dir or f"{shared_folder(spark)}/output-{uuid4().hex}")
+    """Where a job writes: `output_dir`, or else a new folder that lasts as long as this application."""
+    return str(output_dir or scratch_folder(spark, "output"))
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder on shared storage that lasts as long as this application."""
-    return Folder(spark, shared_folder(spark)).new_scratch(label)
+    return OwnFolder(spark, shared_folder(spark), label).path
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once and read them back from Parquet.
+class Scratch:
+    """Tables that are needed for a while. As a context manager, it releases them on leaving.
 
-    Besides cutting the lineage, this gives later steps column pruning and the true size on which Spark
-    decides whether a broadcast is safe.
+    Whatever is computed from them has to be stored elsewhere by then.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._folder = OwnFolder(spark, shared_folder(spark), label)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once and read them back from Parquet.
+
+        Besides cutting the lineage, this gives later steps column pruning and the true size on which Spark
+        decides whether a broadcast is safe.
+        """
+        path = f"{self._folder.path}/rows-{uuid4().hex[:12]}"
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def release(self) -> None:
+        self._folder.remove()
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release()
+
+
+class Passes:
+    """The results of an iteration, of which only the latest is kept."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._latest: Scratch | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Store the result of a pass, then release that of the pass before."""
+        earlier, self._latest = self._latest, Scratch(rows.sparkSession, self._label)
+        stored = self._latest.store(rows)
+        if earlier:
+            earlier.release()
+        return stored
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Store `rows` for as long as this application lasts."""
+    return Scratch(rows.sparkSession, label).store(rows)

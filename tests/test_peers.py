@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 
 from peershelf.config import RULES
+from peershelf.keys import GROUP
 from peershelf.operators import approximate, prediction, similarity
-from peershelf.operators.components import settle_links
+from peershelf.operators.graph import settle_links
 from peershelf.operators.tiles import map_tiles, store_vectors
 from peershelf.plans.peers.queries import approx_nearest_stores
 from peershelf.plans.predictions.queries import approx_peer_predictions
@@ -101,7 +102,7 @@ def test_long_chains_of_links_settle_on_their_least_store(frame):
     path = [f"V{number:04}" for number in np.random.default_rng(5).permutation(120)]
     chains = [path[:80], sorted(path[80:])]
     links = [(max(step), min(step)) for chain in chains for step in zip(chain, chain[1:])]
-    settled = settle_links(frame("store_id string, link string", links).selectExpr("*", *ONE_GROUP))
+    settled = settle_links(frame("store_id string, link string", links).selectExpr("*", *ONE_GROUP), "store_id", GROUP)
     expected = sorted((store, min(chain)) for chain in chains for store in chain if store != min(chain))
     assert values(settled, "store_id", "link") == expected
 
