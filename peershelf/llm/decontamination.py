@@ -142,8 +142,8 @@ def _merged_spans(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.List
     starts, reach = starts[order], np.maximum.accumulate(ends[order])
     text = words.text_of(starts)
     opens = (starts > np.roll(reach, 1)) | (np.diff(text, prepend=-1) != 0)
-    first, end = starts[opens], reach[np.roll(opens, -1)]
-    fields = [first, end, *words.byte_range(first, end - 1)]
+    first, end, origin = starts[opens], reach[np.roll(opens, -1)], words.bounds[text[opens]]
+    fields = [first - origin, end - origin, *words.byte_range(first, end - 1)]
     spans = pa.StructArray.from_arrays(fields, ["first_word", "end_word", "first_byte", "end_byte"])
     return _by_text(words, text[opens], spans)
 

@@ -35,7 +35,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         "n_words",
         "n_hit",
         *named(n_items="bigint(size(item_ids))", items_sha256="sha2(array_join(item_ids, ','), 256)"),
-        *named(contaminated="n_hit > 0", n_spans="size(spans)"),
+        *named(contaminated="n_hit > 0"),
     )
 
 
