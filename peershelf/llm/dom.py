@@ -7,13 +7,25 @@ that it is in. What a browser would not show, such as scripts, styles and hidden
 import re
 from collections import Counter
 from collections.abc import Iterable
-from html.parser import HTMLParser
+from html import unescape
 
 import numpy as np
 
 # In pages for training, this attribute says whether an element's text is main text ("1") or not ("0").
 LABEL_ATTRIBUTE = "data-main"
 
+# Comments, elements of raw text, tags and declarations. Each may be cut off by the end of the page, so no
+# markup is ever scanned twice.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+      | <(script|style|textarea|title)(?=[\s/>]).*?(?:</\1[^>]*>?|\Z)
+      | <(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?
+      | <[!?/][^>]*>?""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_ENDLESS_REFERENCE = re.compile(r"&#\d{20,};?")
+
 # HTML elements by how they take part in the tree.
 _TRANSPARENT = frozenset("html head body".split())
 _VOID = frozenset("area base col embed img input link meta param source track wbr".split())
@@ -21,7 +33,7 @@ _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark nobr picture q ruby s samp small span strike "
     "strong sub sup time tt u var".split()
 )
-_UNSEEN = frozenset("audio canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = frozenset("audio canvas iframe noscript object select svg template video".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Start tags that end an open element; any block ends a paragraph.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -110,59 +122,64 @@ def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return part / np.maximum(whole, 1)
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     """Builds nodes from any markup: missing end tags are implied, and stray ones ignored."""
 
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.nodes, self.texts, self.ends = [], [], []
 
     def add_page(self, html: str) -> int:
         """Parse a page and return its root, which is its own parent."""
         root = len(self.nodes)
-        self.reset()
         self._pieces, self._link_chars, self._markup, self._in_link = [], 0, 0, False
         self._n_open = Counter()
         # Per open element: tag, node, inherited hints, nearest hinted node, whether it is shown, and its label.
         self._open = [("", root, 0, root, True, 0)]
         self._add((root, 0, 0, 0, 0, root, 0, 0, 0, 0, 0), "")
-        self.feed(html)
-        self.close()
+        first_text, *rest = _MARKUP.split(html)
+        self._text(first_text)
+        for _, closes, tag, attributes, text in zip(*[iter(rest)] * 5):
+            if closes:
+                self._end(tag.lower())
+            elif tag:
+                self._start(tag.lower(), attributes)
+            if text:
+                self._text(text)
         self._flush()
         while self._open:
             self._pop()
         return root
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
+    def _start(self, tag: str, attributes: str) -> None:
         if tag in ("br", "hr"):
             self._pieces.append(" ")
-        elif tag in _VOID:
+        elif tag in _VOID or (tag in _UNSEEN and attributes.endswith("/")):
             self._markup += 1
         elif tag not in _TRANSPARENT:
-            hints, hidden, label = _read_attributes(attrs) if attrs else (0, False, None)
+            hints, hidden, label = _read_attributes(attributes) if attributes else (0, False, None)
             # An inline element becomes a node only if it may have to go, or lies in such a one of the same name.
             if tag not in _INLINE or hidden or hints > _CONTENT or self._n_open[tag]:
                 self._push(tag, hints | _HINT.get(tag, 0), hidden or tag in _UNSEEN, label)
             else:
                 self._markup += 1
             if tag == "a":
-                self._in_link = any(name == "href" for name, _ in attrs)
+                self._in_link = "href" in attributes.lower()
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if self._n_open[tag]:
             self._flush()
             while self._pop() != tag:
                 pass
-        elif tag == "p":
+        elif tag in ("p", "br"):
             self._pieces.append(" ")
         if tag in ("a", "li", "td"):
             self._in_link = False
 
-    def handle_data(self, data: str) -> None:
+    def _text(self, text: str) -> None:
         if self._open[-1][4]:
-            self._pieces.append(data)
+            self._pieces.append(unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
             if self._in_link:
-                self._link_chars += len(data.strip())
+                self._link_chars += len(text.strip())
 
     def _push(self, tag: str, hints: int, hidden: bool, own_label: int | None) -> None:
         self._flush()
@@ -171,7 +188,8 @@ class _TreeBuilder(HTMLParser):
                 self._pop()
         _, parent, inherited, hinted, shown, label = self._open[-1]
         node = len(self.nodes)
-        inherited, hinted, label = inherited | hints, node if hints else hinted, label if own_label is None else own_label
+        inherited, hinted = inherited | hints, node if hints else hinted
+        label = label if own_label is None else own_label
         self._add((parent, len(self._open), _SHAPE.get(tag, 0), hints, inherited, hinted, 0, 0, 0, 0, 0), "")
         self._open.append((tag, node, inherited, hinted, shown and not hidden, label))
         self._n_open[tag] += 1
@@ -197,15 +215,16 @@ class _TreeBuilder(HTMLParser):
         self.ends.append(len(self.nodes))
 
 
-def _read_attributes(attrs: list) -> tuple[int, bool, int | None]:
+def _read_attributes(attributes: str) -> tuple[int, bool, int | None]:
     """An element's hints, whether it is hidden, and its label if it has one."""
     hints, hidden, label = 0, False, None
-    for name, value in attrs:
+    for spelt, value in _ATTRIBUTE.findall(attributes):
+        name = spelt.lower()
         if name in _NAMING_ATTRIBUTES:
-            for word in _NAME_WORD.findall(value or ""):
+            for word in _NAME_WORD.findall(value):
                 hints |= _HINT.get(word.lower(), 0)
-        elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value or "")):
+        elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value)):
             hidden = True
         elif name == LABEL_ATTRIBUTE:
-            label = int(value != "0")
+            label = int(value.strip("'\"") != "0")
     return hints, hidden, label
