@@ -10,13 +10,16 @@ not on the number of documents.
 """
 
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
 
+# The share of the capacity up to which a piece is small, and the number of groups for the others. The more
+# pieces a configuration can hold, the fewer sizes the linear program can afford.
+GROUPINGS = ((1 / 3, 512), (1 / 4, 256), (1 / 8, 100))
 # The linear program stops once it is provably within this share of its optimum.
 _TOLERANCE = 1e-4
 
@@ -29,12 +32,17 @@ class Run(NamedTuple):
     contents: tuple[tuple[int, int], ...]
 
 
-def plan_packing(histogram: np.ndarray, n_groups: int = 256, small_share: float = 1 / 8) -> list[Run]:
+def plan_packing(histogram: np.ndarray, groupings: Sequence[tuple[float, int]] = GROUPINGS) -> list[Run]:
     """Pack `histogram[length]` pieces of each length from 1 on into sequences of `len(histogram) - 1` tokens.
 
-    Pieces are small up to `small_share` of that capacity. Rounding the others costs at most one sequence for
-    each member of one of the `n_groups`. Pieces that fill a sequence alone need no rounding and join no group.
+    Of `groupings`, the one that needs the fewest sequences is taken. Rounding costs at most one sequence for each
+    member of one group. Pieces that fill a sequence alone need no rounding and join no group.
     """
+    plans = (_plan(histogram, *grouping) for grouping in groupings)
+    return min(plans, key=lambda runs: sum(run.n_sequences for run in runs))
+
+
+def _plan(histogram: np.ndarray, small_share: float, n_groups: int) -> list[Run]:
     capacity = len(histogram) - 1
     large = np.arange(capacity - 1, int(capacity * small_share), -1)
     runs = list(_pack_large(large, np.cumsum(histogram[large]), capacity, n_groups)) if histogram[large].any() else []
