@@ -7,6 +7,7 @@ are compressed in short frames. That keeps long and short texts on one scale.
 """
 
 import zlib
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,14 +17,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peershelf.functions import named
+from peershelf.models.logistic import newton
 from peershelf.sources.scratch import Scratch
 
-_FRAME_BYTES = 1024
+_FRAME_BYTES = 384
 _LEVEL = 3
-# Frames that a text gives to a dictionary, evenly spaced, so that long texts do not crowd out the others.
-_TRAINING_FRAMES = 4
+# What one text gives to a dictionary at most, so that long texts do not crowd out the others.
+_TRAINING_LINES, _TRAINING_LINE_BYTES = 10, 512
 # A few words prove little, so every text is scored as if it also held this many bytes of typical text.
-_PRIOR_BYTES = 64
+_PRIOR_BYTES = 128
+# Penalty on the curve's slope per standard deviation; it keeps the slope finite where the classes do not overlap.
+_PENALTY = 0.01
 
 
 @dataclass(frozen=True)
@@ -60,17 +64,12 @@ def fit_quality(
         .groupBy("text")
         .agg(*named(label="min(quality)", agreed="min(quality) = max(quality)"))
         .where("agreed")
-        .selectExpr("binary(text) AS text", "label", "xxhash64(text) < 0 AS calibrates")
+        .selectExpr("text", "label", "xxhash64(text) < 0 AS calibrates")
     )
     with Scratch(docs.sparkSession, "quality") as scratch:
         sample = scratch.store(sample)
-        step = f"greatest({_FRAME_BYTES}, int(ceil(length(text) / {_TRAINING_FRAMES})))"
-        frame = f"explode(transform(sequence(1, length(text), {step}), at -> substring(text, at, {_FRAME_BYTES})))"
-        frames = sample.where("NOT calibrates").selectExpr("label", f"{frame} AS frame").toArrow().to_pylist()
-        bad, good = ([row["frame"] for row in frames if row["label"] == label] for label in (0, 1))
-        dictionaries = (_train(bad, dictionary_bytes), _train(good, dictionary_bytes)) if bad and good else (b"", b"")
-
-        measures = _bytes_saved(F.col("text"), dictionaries), F.length("text"), "label"
+        dictionaries = _train_dictionaries(sample.where("NOT calibrates"), dictionary_bytes)
+        measures = _bytes_saved(F.col("text"), dictionaries), F.octet_length("text"), "label"
         measured = np.array(sorted(sample.where("calibrates").select(*measures).collect()), float).reshape(-1, 3)
     saved, n_bytes, quality = measured.T
     typical = float(np.median(saved / n_bytes)) if len(measured) else 0.0
@@ -110,30 +109,31 @@ def _bytes_saved(text: Column, dictionaries: tuple[bytes, bytes]) -> Column:
     return bytes_saved(text.cast("binary"))
 
 
-def _train(frames: list[bytes], size: int) -> bytes:
-    """A dictionary of at most `size` bytes. Frames too few to train on serve as one themselves."""
-    frames = sorted(frames, key=zlib.crc32)
+def _train_dictionaries(sample: DataFrame, size: int) -> tuple[bytes, bytes]:
+    """Train on lines drawn from each text. Lines that several texts share are furniture, and tell nothing."""
+    drawn = f"transform(split(text, '\\n'), (line, at) -> (hash(at), left(binary(line), {_TRAINING_LINE_BYTES}) AS line))"
+    texts = sample.selectExpr("label", f"slice(array_sort({drawn}).line, 1, {_TRAINING_LINES})").collect()
+    holders = Counter(line for _, lines in texts for line in set(lines))
+    bad, good = (
+        [line for label, lines in texts if label == wanted for line in lines if line and holders[line] == 1]
+        for wanted in (0, 1)
+    )
+    return (_train(bad, size), _train(good, size)) if bad and good else (b"", b"")
+
+
+def _train(lines: list[bytes], size: int) -> bytes:
+    """A dictionary of at most `size` bytes. Lines too few to train on serve as one themselves."""
+    lines = sorted(lines, key=zlib.crc32)
     try:
-        return zstandard.train_dictionary(size, frames, k=200, d=6, level=_LEVEL).as_bytes()
+        return zstandard.train_dictionary(size, lines, k=200, d=6, level=_LEVEL).as_bytes()
     except zstandard.ZstdError:
-        return b"".join(frames)[:size]
+        return b"".join(lines)[:size]
 
 
 def _fit_curve(advantage: np.ndarray, quality: np.ndarray) -> tuple[float, float]:
-    """Intercept and slope by Newton's method. Targets stop short of 0 and 1, so both stay finite."""
+    """Intercept and slope of the logistic curve."""
     n_good, n_bad = quality.sum(), len(quality) - quality.sum()
-    if not (n_good and n_bad and advantage.std()):
+    if not (n_good and n_bad and np.ptp(advantage)):
         return float(np.log((n_good + 1) / (n_bad + 1))), 0.0
-    targets = np.where(quality == 1, (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
-    design, weights = np.column_stack([np.ones(len(quality)), advantage]), np.zeros(2)
-
-    def loss(candidate: np.ndarray) -> float:
-        return (np.logaddexp(0, design @ candidate) - targets * (design @ candidate)).sum()
-
-    while True:
-        fitted = np.exp(-np.logaddexp(0, -design @ weights))
-        step = np.linalg.lstsq(design.T * fitted * (1 - fitted) @ design, design.T @ (targets - fitted))[0]
-        best = min((weights + step / 2**halvings for halvings in range(20)), key=loss)
-        if loss(best) > loss(weights) - 1e-9:
-            return float(weights[0]), float(weights[1])
-        weights = best
+    (fitted,) = newton(advantage[:, None], quality, np.array([len(quality)]), _PENALTY * advantage.var())
+    return float(fitted[0]), float(fitted[1])
