@@ -19,7 +19,7 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 _REMEMBERED_BYTES = 48 * 2**20
 _CALL_BYTES = 64 * 2**10
 # Every kind of ASCII white space, between letters, digits, marks, contractions and a combining accent.
-_SPACING_PROBE = " It's  a\ttest:\n\n12 34 ,. 's\re ́x\vÄÖ\fof the end "
+_SPACING_PROBE = " It's  a\ttest:\n\n12 34 ,. 's\re \u0301x\vÄÖ\fof the end "
 
 
 def share_encoder(spark: SparkSession, tokenizer_path: str | None = None) -> PerWorker["Encoder"]:
