@@ -6,18 +6,21 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from peershelf.llm.corpus import PerWorker
-from peershelf.llm.words import Words, bounds_of, text_runs
+from peershelf.llm.words import Words, bounds_of, ranges, text_runs
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-# Memory in which a worker keeps the ids of words, and the text handed to the tokenizer in one call.
-_REMEMBERED_BYTES = 48 * 2**20
+# A worker remembers this many words of up to so many ids each.
+_MEMORY_SLOTS, _SLOT_IDS = 2**21, 8
+# Text handed to the tokenizer in one call.
 _CALL_BYTES = 64 * 2**10
+# Many short texts cost a tokenizer more than few longer ones, so new words go in strings, parted by a rare one.
+_STRING_WORDS, _PARTING = 32, b" \x01 "
 # Every kind of ASCII white space, between letters, digits, marks, contractions and a combining accent.
 _SPACING_PROBE = " It's  a\ttest:\n\n12 34 ,. 's\re \u0301x\vÄÖ\fof the end "
 
@@ -41,8 +44,10 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = pa.array([], pa.large_binary())
-        self._word_ids = self._tokenize(self._words)
+        self._fingerprints = np.zeros(_MEMORY_SLOTS, np.uint64)
+        self._lengths = np.zeros(_MEMORY_SLOTS, np.uint8)
+        self._ids = np.zeros((_MEMORY_SLOTS, _SLOT_IDS), np.min_scalar_type(max(self._tokenizer.get_vocab().values())))
+        self._parting_ids = self._tokenize(pa.array([_PARTING])).values.to_numpy()
         probe = pa.array([_SPACING_PROBE.encode()])
         self.by_word = self._encode_by_word(probe).equals(self._tokenize(probe))
 
@@ -56,17 +61,39 @@ class Encoder:
         return pa.LargeListArray.from_arrays(per_word.offsets.take(words.bounds), per_word.values)
 
     def _look_up(self, vocabulary: pa.Array) -> pa.LargeListArray:
-        """The ids of distinct words. The memory keeps the words met first, which tend to be the frequent ones."""
-        known = pc.index_in(self._words, value_set=vocabulary)
-        entry = np.full(len(vocabulary), -1)
-        entry[known.drop_null().to_numpy()] = pc.indices_nonzero(known.is_valid()).to_numpy()
-        unknown = np.flatnonzero(entry < 0)
-        entry[unknown] = len(self._words) + np.arange(len(unknown))
-        new_words = vocabulary.take(unknown)
-        word_ids = pa.concat_arrays([self._word_ids, self._tokenize(new_words)])
-        if self._words.nbytes + new_words.nbytes + word_ids.nbytes <= _REMEMBERED_BYTES:
-            self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), word_ids
-        return word_ids.take(entry)
+        """The ids of distinct words. Half of a word's hash names its slot, and the other half tells who is there."""
+        digests = b"".join(map(xxhash.xxh3_128_digest, vocabulary.to_numpy(zero_copy_only=False)))
+        slot, fingerprint = np.frombuffer(digests, np.uint64).reshape(-1, 2).T
+        slot = (slot % np.uint64(len(self._lengths))).astype(np.int64)
+        is_known = self._fingerprints[slot] == fingerprint
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+
+        lengths = self._lengths[slot[known]]
+        ids = self._ids.take(ranges(slot[known] * _SLOT_IDS, lengths)).astype(np.uint32)
+        new_ids = self._tokenize_words(vocabulary.take(new))
+        self._remember(slot[new], fingerprint[new], new_ids)
+        position = np.empty(len(vocabulary), np.int64)
+        position[np.append(known, new)] = np.arange(len(vocabulary))
+        return pa.concat_arrays([pa.LargeListArray.from_arrays(bounds_of(lengths), ids), new_ids]).take(position)
+
+    def _remember(self, slot: np.ndarray, fingerprint: np.ndarray, word_ids: pa.LargeListArray) -> None:
+        """Give each slot to the first of these words that fits it."""
+        lengths = word_ids.value_lengths().to_numpy()
+        fitting = np.flatnonzero(lengths <= _SLOT_IDS)
+        slots, first = np.unique(slot[fitting], return_index=True)
+        chosen = fitting[first]
+        self._fingerprints[slots], self._lengths[slots] = fingerprint[chosen], lengths[chosen]
+        self._ids.put(ranges(slots * _SLOT_IDS, lengths[chosen]), word_ids.take(chosen).flatten().to_numpy())
+
+    def _tokenize_words(self, words: pa.Array) -> pa.LargeListArray:
+        """Tokenize words in strings, or one by one if the parting word cannot be told from them."""
+        listed = words.to_numpy(zero_copy_only=False)
+        strings = [_PARTING.join([*listed[at : at + _STRING_WORDS], b""]) for at in range(0, len(words), _STRING_WORDS)]
+        ids = self._tokenize(pa.array(strings, pa.large_binary())).values.to_numpy()
+        partings = np.flatnonzero(np.isin(ids, self._parting_ids))
+        if len(self._parting_ids) != 1 or len(partings) != len(words):
+            return self._tokenize(words)
+        return pa.LargeListArray.from_arrays(np.append(0, partings - np.arange(len(words))), np.delete(ids, partings))
 
     def _tokenize(self, texts: pa.Array) -> pa.LargeListArray:
         lengths, ids = [], [np.empty(0, np.uint32)]

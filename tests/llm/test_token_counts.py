@@ -15,7 +15,7 @@ from peershelf.llm.token_counts import context_limits, length_histogram, length_
 from tests.compare import values
 from tests.llm.made_up import as_binary, prose
 
-awkward = st.sampled_from([" ", "\n", "\v", "\x1c", "\xa0", "\u0301", "'s", "ΟΔΟΣ", "İ", "12", "<|endoftext|>", "e"])
+awkward = st.sampled_from([*" \n\v\x01\x1c\xa0\N{COMBINING ACUTE ACCENT}eİ", "'s", "ΟΔΟΣ", "12", "<|endoftext|>"])
 
 
 def definition(name: str = tokens.DEFAULT_TOKENIZER) -> str:
@@ -34,9 +34,10 @@ def test_encoding_by_word_changes_no_id(encoder, plain_ids, texts):
     assert encoder.encode(as_binary(texts)).to_pylist() == [plain_ids(text) for text in texts]
 
 
-def test_a_full_memory_changes_no_id(encoder, plain_ids, monkeypatch):
-    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 0)
-    for text in (prose(300, 1), prose(300, 2)):
+def test_words_that_fight_over_a_small_memory_keep_their_ids(plain_ids, monkeypatch):
+    monkeypatch.setattr(tokens, "_MEMORY_SLOTS", 16)
+    encoder = tokens.Encoder(definition())
+    for text in (f"{prose(300, seed, 120)} 0123456789" for seed in range(5)):
         assert encoder.encode(as_binary([text])).to_pylist() == [plain_ids(text)]
 
 
