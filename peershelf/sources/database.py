@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from peershelf.functions import named
 from peershelf.session import together
 from peershelf.sources.schemas import SCHEMAS, SchemaError
-from peershelf.sources.warehouse import Warehouse
+from peershelf.sources.table import Table
 
-# The date by which each table that grows daily is split among connections.
+# A table that grows daily is split among connections by the first of these columns that has several values.
 SPLIT_COLUMNS = {
-    "pos_lines": "oper_date", "pos_headers": "oper_date", "stock_days": "stock_date", "extra_labels": "period_start"
+    "pos_lines": ["oper_date", "sale_seq"],
+    "pos_headers": ["oper_date", "sale_seq"],
+    "stock_days": ["stock_date"],
+    "extra_labels": ["period_start"],
 }
 
 
@@ -23,7 +26,7 @@ class CatalogTable:
 
     name: str
 
-    def read(self, spark: SparkSession, split_by: str | None) -> DataFrame:
+    def read(self, spark: SparkSession, *split_by: str) -> DataFrame:
         return spark.table(self.name)
 
 
@@ -39,26 +42,27 @@ class JdbcTable:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 32
 
-    def read(self, spark: SparkSession, split_by: str | None) -> DataFrame:
+    def read(self, spark: SparkSession, *split_by: str) -> DataFrame:
         def load(**options) -> DataFrame:
             defaults = {"url": self.url, "fetchsize": "10000", "preferTimestampNTZ": "true"}
             return spark.read.load(format="jdbc", **{**defaults, **options, **self.options})
 
-        if split_by:
-            first, last = load(query=f"SELECT MIN({split_by}) AS lo, MAX({split_by}) AS hi FROM {self.name}").first()
+        for column in split_by:
+            first, last = load(query=f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {self.name}").first()
             if first != last:
                 bounds = {"lowerBound": str(first), "upperBound": str(last)}
-                return load(dbtable=self.name, partitionColumn=split_by, numPartitions=self.connections, **bounds)
+                return load(dbtable=self.name, partitionColumn=column, numPartitions=self.connections, **bounds)
         return load(dbtable=self.name)
 
 
 def import_tables(spark: SparkSession, sources: Mapping[str, CatalogTable | JdbcTable], target_dir: str) -> DataFrame:
-    """Copy each source to `<target_dir>/<table>.parquet` under its declared schema, and audit the copies.
+    """Copy each source to the table `<target_dir>/<table>` under its declared schema, and audit the copies.
 
     A source is read once; its row count and checksum are taken on the way. `intact` tells whether the stored
-    copy gives the same two. An existing copy is never overwritten.
+    copy gives the same two. A later import replaces the copy, and a failed one leaves it as it was.
     """
-    typed = {table: _declared(source.read(spark, SPLIT_COLUMNS.get(table)), table) for table, source in sources.items()}
+    live = {table: source.read(spark, *SPLIT_COLUMNS.get(table, ())) for table, source in sources.items()}
+    typed = {table: _declared(rows, table) for table, rows in live.items()}
     audits = together(spark, *(partial(_copy, rows, table, target_dir) for table, rows in typed.items()))
     return reduce(DataFrame.union, audits)
 
@@ -74,10 +78,9 @@ def _declared(rows: DataFrame, table: str) -> DataFrame:
 def _copy(rows: DataFrame, table: str, target_dir: str) -> DataFrame:
     digest = named(n_rows="count(*)", checksum=f"coalesce(sum(xxhash64({', '.join(rows.columns)}) >> 44), 0)")
     source = Observation()
-    rows.observe(source, *digest).write.parquet(f"{target_dir}/{table}.parquet")
+    stored = Table(rows.sparkSession, f"{target_dir}/{table}").replace(rows.observe(source, *digest))
     n_read, checksum = source.get["n_rows"], source.get["checksum"]
-    stored = Warehouse(rows.sparkSession, target_dir).raw(table).agg(*digest)
-    return stored.select(
+    return stored.agg(*digest).select(
         *named(
             table_name=f"'{table}'",
             n_read=f"{n_read}L",

@@ -1,6 +1,8 @@
 """Small-file access through Hadoop, which reaches every file system that Spark itself can write to."""
 
 import json
+from bisect import bisect_left
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -28,15 +30,21 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Create a file that appears whole or not at all. An existing file is never replaced."""
-        draft = self._resolve(f".{uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if self.exists(name) or not self._fs.rename(draft, self._resolve(name)):
+    def create_folder(self, name: str, file: str, text: str) -> None:
+        """Create the subfolder `name` with one text file, whole or not at all. Of two writers, only one succeeds.
+
+        No file system renames a folder onto one that has content. Some move it inside instead, so each writer
+        adds a token of its own, and has won if it finds that token in place.
+        """
+        token = f"_{uuid4().hex}"
+        for entry, content in {file: text, token: ""}.items():
+            stream = self._fs.create(self._resolve(f".draft{token}/{entry}"), False)
+            try:
+                stream.write(content.encode())
+            finally:
+                stream.close()
+        self._fs.rename(self._resolve(f".draft{token}"), self._resolve(name))
+        if not self.exists(f"{name}/{token}"):
             raise FileExistsError(f"{self.path}/{name} was written by another job in the meantime")
 
     def _resolve(self, name: str = ""):
@@ -59,16 +67,28 @@ class OwnFolder(Folder):
 
 
 class Journal:
-    """A small JSON document kept as numbered versions, of which the highest is current."""
+    """A small JSON document kept as versions numbered without gaps, of which the highest is current."""
+
+    _FILE = "document.json"
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
-        names = self._folder.names() if self._folder.exists() else []
-        self._version = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
-        self.current: dict = json.loads(self._folder.read_text(f"{self._version:010}.json")) if self._version else {}
+        self._version = self._latest()
+        self.current: dict = {}
+        if self._version:
+            self.current = json.loads(self._folder.read_text(f"{self._version:010}/{self._FILE}"))
 
     def commit(self, document: dict) -> None:
         """Make `document` current. Fails if someone else has committed since this journal was opened."""
-        self._folder.create_text(f"{self._version + 1:010}.json", json.dumps(document, indent=1))
+        self._folder.create_folder(f"{self._version + 1:010}", self._FILE, json.dumps(document))
         self._version += 1
         self.current = document
+
+    def _latest(self) -> int:
+        """Search by doubling and halving, so that a long history is never listed."""
+
+        def missing(version: int) -> bool:
+            return not self._folder.exists(f"{version:010}")
+
+        beyond = next(2**power for power in count() if missing(2**power))
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1

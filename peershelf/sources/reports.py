@@ -3,17 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from peershelf.sources.table import Table
+
 # RFC 4180 quoting and no trimming, so that commas, quotes, line breaks and padding survive a round trip.
 CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "lineSep": "\n",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
 
+class ReportTable(Table):
+    """A `Table` of CSV files, for a report that reruns replace."""
+
+    storage = {"format": "csv", **CSV_OPTIONS}
+
+
 def write_report(rows: DataFrame, path: str) -> None:
     """Write `rows` as CSV files with a header into the new folder `path`."""
     rows.write.options(**CSV_OPTIONS).csv(path)
@@ -21,4 +30,4 @@ def write_report(rows: DataFrame, path: str) -> None:
 
 def read_report(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back what `write_report` wrote."""
-    return spark.read.options(**CSV_OPTIONS, lineSep="\n").schema(schema).csv(path)
+    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)

@@ -5,7 +5,7 @@ it is reading. So every write goes to a folder of its own, and a journal entry t
 folders that make up the table:
 
     sales_mart/write=20210502T031500-1f0c.../period_start=2021-04-01/line_id=39/store_type=A1/part-....parquet
-    sales_mart/_journal/0000000007.json
+    sales_mart/_journal/0000000007/document.json
 
 Nothing is ever deleted, so a DataFrame that was read before a change keeps returning the old rows.
 """
@@ -14,22 +14,26 @@ import re
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from datetime import UTC, datetime
+from functools import reduce
+from operator import and_
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from peershelf.sources.files import Folder, Journal
 
-# Values per partition column; a column that is left out, or None, stands for all of its values.
+# Values per column; a column that is left out, or None, stands for all of its values.
 Scope = Mapping[str, Collection | None]
 
 
 class Table:
     """A table as of the moment it is opened, plus the changes made through this object. One writer at a time."""
 
+    storage: Mapping[str, str] = {"format": "parquet"}
+
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = str(path)
@@ -46,7 +50,7 @@ class Table:
         return self._journal.current.get("marks", {})
 
     def read(self, scope: Scope | None = None) -> DataFrame:
-        """The rows of the partitions in `scope`; other partitions are not even listed."""
+        """The rows in `scope`; other partitions are not even listed."""
         if not self.exists():
             raise FileNotFoundError(f"no table has been written at {self.path}")
         schema = StructType.fromJson(self._journal.current["schema"])
@@ -58,16 +62,28 @@ class Table:
         sizes = self._journal.current["write_sizes"]
         roots = [root for write, part in by_write.items() for root in ([write] if len(part) == sizes[write] else part)]
         paths = [re.sub(r"([{}\[\]*?\\])", r"\\\1", f"{self.path}/{root}") for root in roots]
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).selectExpr(*schema.names)
+        rows = self.spark.read.load(paths, schema=schema, basePath=self.path, **self.storage)
+        for hidden in self._journal.current["hidden"]:
+            rows = rows.where(~_within(hidden))
+        return rows.where(_within(self._beyond_partitions(scope))).selectExpr(*schema.names)
 
     def replace(self, rows: DataFrame, scope: Scope | None = None, marks: Mapping | None = None) -> DataFrame:
-        """Make `rows` the whole content of the partitions in `scope`, and return them as written."""
-        self._commit(rows, set(self._select(scope)), scope, marks)
+        """Make `rows` the whole content of `scope`, and return them as written.
+
+        Where the scope is only a part of a partition, the partition's files stay and that part of them is hidden.
+        """
+        hidden, replaced = self._journal.current.get("hidden", []), set(self._select(scope))
+        if part := self._beyond_partitions(scope):
+            rows = rows.where(F.assert_true(_within(part), f"rows for {self.path} lie outside {scope}").isNull())
+            named = {column: sorted(map(str, values)) for column, values in scope.items() if values is not None}
+            hidden = [entry for entry in hidden if entry != {**named, "write": entry["write"]}]
+            hidden, replaced = [*hidden, {**named, "write": sorted(_writes(replaced))}], set()
+        self._commit(rows, replaced, scope, marks, hidden)
         return self.read(scope)
 
     def append(self, rows: DataFrame, marks: Mapping | None = None) -> None:
         """Add `rows` to what is there."""
-        self._commit(rows, set(), None, marks)
+        self._commit(rows, set(), None, marks, self._journal.current.get("hidden", []))
 
     def compact(self, scope: Scope | None = None) -> None:
         """Rewrite the partitions in `scope` into few files, after many appends."""
@@ -80,9 +96,11 @@ class Table:
             f"{self.path}/{name}" for name in self._folder.names() if name.startswith("write=") and name not in used
         ]
 
-    def _commit(self, rows: DataFrame, replaced: set[str], scope: Scope | None, marks: Mapping | None) -> None:
+    def _commit(
+        self, rows: DataFrame, replaced: set[str], scope: Scope | None, marks: Mapping | None, hidden: list[Scope]
+    ) -> None:
         write = f"write={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{write}")
+        rows.write.partitionBy(*self.partition_by).save(f"{self.path}/{write}", **self.storage)
         written = [write]
         for column in self.partition_by:
             written = [
@@ -99,17 +117,32 @@ class Table:
                 "partition_by": self.partition_by,
                 "folders": folders,
                 "write_sizes": {name: sizes[name] for name in {folder.partition("/")[0] for folder in folders}},
+                "hidden": [entry for entry in hidden if _writes(folders).intersection(entry["write"])],
                 "marks": {**self.marks, **(marks or {})},
             }
         )
 
     def _select(self, scope: Scope | None, folders: list[str] | None = None) -> list[str]:
-        """Those of `folders` (by default the table's own) that lie in `scope`."""
+        """Those of `folders` (by default the table's own) that `scope` reaches."""
         if folders is None:
             folders = self._journal.current.get("folders", [])
         for column, values in (scope or {}).items():
-            if values is not None:
+            if values is not None and column in self.partition_by:
                 depth = 1 + self.partition_by.index(column)
                 wanted = {f"{column}={value}" for value in values}
                 folders = [folder for folder in folders if unquote(folder.split("/")[depth]) in wanted]
         return folders
+
+    def _beyond_partitions(self, scope: Scope | None) -> Scope:
+        """What `scope` asks of columns that are not in the folder names."""
+        asked = {column: values for column, values in (scope or {}).items() if values is not None}
+        return {column: values for column, values in asked.items() if column not in self.partition_by}
+
+
+def _writes(folders: Collection[str]) -> set[str]:
+    return {folder.partition("/")[0].removeprefix("write=") for folder in folders}
+
+
+def _within(scope: Scope) -> Column:
+    tests = (F.col(column).isNotNull() & F.col(column).isin(*values) for column, values in scope.items())
+    return reduce(and_, tests, F.lit(True))

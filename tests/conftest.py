@@ -14,17 +14,22 @@ from tests.compare import SqlResults
 from tests.made_up import write_dirty_copy
 
 # Bounds so low that a hundred stores take the paths meant for very large inputs.
-TIGHT_BOUNDS = {
-    "taskBytes": 0, "taskRows": 300, "blockStores": 12, "exactStores": 20, "pilotRows": 150, "pilotStores": 40
-}
+TIGHT_BOUNDS = {"taskBytes": 0, "taskRows": 300, "blockStores": 12, "pilotRows": 150}
+
+
+def sample_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = start_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -42,12 +47,12 @@ def tight_spark(spark) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

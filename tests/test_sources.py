@@ -2,6 +2,7 @@
 
 import csv
 from datetime import date, datetime
+from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import MagicMock
 
@@ -9,9 +10,10 @@ import pytest
 
 from peershelf.sources.database import CatalogTable, JdbcTable, import_tables
 from peershelf.sources.extracts import COLUMNS, ExtractLoader
+from peershelf.sources.files import Journal
 from peershelf.sources.reports import read_report, write_report
 from peershelf.sources.schemas import SchemaError
-from peershelf.sources.scratch import shared_folder
+from peershelf.sources.scratch import Passes, Scratch, shared_folder
 from peershelf.sources.table import Table
 from peershelf.sources.warehouse import Warehouse
 from tests.compare import values
@@ -31,6 +33,45 @@ def test_replacing_partitions_keeps_the_others_and_earlier_readers(spark, frame,
     assert len(table.unused_folders()) == 3
 
 
+def test_replacing_a_part_of_a_partition_rewrites_none_of_its_files(spark, frame, tmp_path):
+    def rows(*listed):
+        return frame("k string, part string, v int", listed)
+
+    table = Table(spark, tmp_path, ["k"])
+    files = set(table.replace(rows(("a", "x", 1), ("a", "y", 1), ("a", None, 1), ("b", "x", 1))).inputFiles())
+    for value in (2, 3):
+        assert values(table.replace(rows(("a", "x", value)), {"k": ["a"], "part": ["x"]}), "v") == [value]
+    table.replace(rows(), {"part": ["y"]})
+    with pytest.raises(Exception, match="outside"):
+        table.replace(rows(("a", "z", 9)), {"part": ["x"]})
+
+    expected = [("a", None, 1), ("a", "x", 3), ("b", "x", 1)]
+    reopened = Table(spark, tmp_path)
+    assert values(reopened.read(), "k", "part", "v") == expected and files < set(reopened.read().inputFiles())
+    reopened.compact()
+    assert values(reopened.read(), "k", "part", "v") == expected and not files & set(reopened.read().inputFiles())
+
+
+def test_a_journal_finds_its_latest_version(spark, tmp_path):
+    for version in range(10):
+        journal = Journal(spark, tmp_path / "journal")
+        assert journal.current.get("version", 0) == version
+        journal.commit({"version": version + 1})
+
+
+def test_scratch_holds_only_the_latest_pass_and_nothing_once_released(spark):
+    def n_folders(label: str) -> int:
+        return len(list(Path(shared_folder(spark)).glob(f"{label}-*")))
+
+    passes, rows = Passes("doubling"), spark.range(1, 2)
+    for _ in range(3):
+        rows = passes.store(rows.selectExpr("2 * id AS id"))
+        assert n_folders("doubling") == 1
+    with Scratch(spark, "briefly") as scratch:
+        assert values(scratch.store(rows), "id") == [8] and n_folders("briefly") == 1
+    assert n_folders("briefly") == 0
+
+
 def test_a_failed_or_misplaced_write_changes_nothing(spark, tmp_path):
     table = Table(spark, tmp_path, ["k"])
     table.replace(spark.range(2).selectExpr("'a' AS k", "id"))
@@ -110,7 +151,7 @@ def test_extracts_are_typed_quarantined_and_loaded_once(spark, tmp_path):
     assert any('"vat":"ten"' in text for text in values(loader.quarantine.read(), "text"))
 
 
-def test_an_import_casts_audits_and_never_overwrites(spark, tmp_path):
+def test_an_import_casts_audits_and_refreshes(spark, tmp_path):
     live = spark.sql("SELECT 'a' AS ITEM_ID, 7 AS REGION_ID, 'b' AS COMPONENT_ID, 2.50 AS FACTOR, 0 AS extra")
     live.createTempView("live")
     sources = {"set_components": CatalogTable("live")}
@@ -118,8 +159,9 @@ def test_an_import_casts_audits_and_never_overwrites(spark, tmp_path):
         ("set_components", 1, 1, True)
     ]
     assert tuple(Warehouse(spark, str(tmp_path)).read("set_components").first()) == ("a", "7", "b", 2.5)
-    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
-        import_tables(spark, sources, str(tmp_path))
+    live.union(live).createOrReplaceTempView("live")
+    assert values(import_tables(spark, sources, str(tmp_path)), "n_stored", "intact") == [(2, True)]
+    assert Warehouse(spark, str(tmp_path)).read("set_components").count() == 2
     with pytest.raises(SchemaError, match="target_market"):
         import_tables(spark, {"target_items": CatalogTable("live")}, str(tmp_path))
 
@@ -137,3 +179,7 @@ def test_a_growing_table_is_read_over_several_connections():
     options = spark.read.load.call_args.kwargs
     assert options.items() >= {**expected, "dbtable": "dw.lines", "password": "made-up"}.items()
     assert "made-up" not in repr(source)
+
+    spark.read.load.return_value.first.side_effect = [(APRIL_1, APRIL_1), (1, 900)]
+    source.read(spark, "oper_date", "sale_seq")
+    assert spark.read.load.call_args.kwargs.items() >= {"partitionColumn": "sale_seq", "upperBound": "900"}.items()
