@@ -4,9 +4,9 @@ import sys
 
 from pyspark import cloudpickle
 
-from peershelf.config import Rules, Schedule
+from peershelf.config import Rules, Schedule, Selection
 
-__all__ = ["Rules", "Schedule"]
+__all__ = ["Rules", "Schedule", "Selection"]
 
 # The numpy kernels travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

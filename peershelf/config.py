@@ -1,5 +1,6 @@
 """Business parameters of the jobs. Settings that only change how work is split are in `tuning`."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -93,5 +94,24 @@ class Schedule:
             raise ValueError("stock_from must not lie after stock_to")
 
 
+@dataclass(frozen=True)
+class Selection:
+    """The product lines and store types that a run works on, matched exactly; None stands for all."""
+
+    lines: Collection[str] | None = None
+    store_types: Collection[str] | None = None
+
+    def __post_init__(self):
+        if isinstance(self.lines, str) or isinstance(self.store_types, str):
+            raise ValueError("lines and store_types must be lists of codes")
+
+    @property
+    def scope(self) -> dict[str, Collection[str]]:
+        """The chosen values of each column that is restricted."""
+        chosen = {"line_id": self.lines, "store_type": self.store_types}
+        return {column: values for column, values in chosen.items() if values is not None}
+
+
 RULES = Rules()
 SCHEDULE = Schedule()
+WHOLE_CHAIN = Selection()

@@ -1,6 +1,6 @@
 """From till lines to the sales mart: one row per store type, store, receipt and item."""
 
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -26,10 +26,9 @@ def periods_in(rows: DataFrame, day: str = "oper_date") -> list[date]:
     return sorted(row.period for row in rows.selectExpr(f"{period_of(day)} AS period").distinct().collect())
 
 
-def last_load(lines: DataFrame, headers: DataFrame) -> datetime:
-    """When the newest of these rows reached the warehouse; the earliest possible time if there are none."""
-    times = lines.select("loaded_at").union(headers.select("loaded_at"))
-    return times.selectExpr("max(loaded_at)").first()[0] or datetime.min
+def days_in(rows: DataFrame) -> list[date]:
+    """The business days on which `rows` fall, oldest first."""
+    return sorted(row.oper_date for row in rows.select("oper_date").distinct().collect())
 
 
 def completed_sales(lines: DataFrame) -> DataFrame:

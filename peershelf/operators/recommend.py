@@ -3,14 +3,18 @@
 Items compete on a *shelf*, one subclass (or class) in one store, so that swaps keep the range as broad as it was.
 """
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peershelf.config import Rules
 from peershelf.functions import named
 from peershelf.functions.stats import over, quantile
-from peershelf.keys import GROUP, STORE, STORE_ITEM, TYPE_LINE
+from peershelf.keys import GROUP, STORE, STORE_ITEM, STORE_LINE, TYPE_LINE
 from peershelf.operators.joins import lookup, match
+from peershelf.operators.skew import running_total
 from peershelf.operators.stock import spared
 
 
@@ -118,3 +122,60 @@ def demand_change(swaps: DataFrame) -> DataFrame:
             qty_lost="sum(if(incoming, 0D, qty))",
         )
     )
+
+
+def describe_swaps(swaps: DataFrame, stores: DataFrame, items: DataFrame, rules: Rules) -> DataFrame:
+    """Swaps with the names of their store and both items, numbered by `position` within each `rule`, type and line.
+
+    Line and class are those of the outgoing item. A missing name stays null and sorts first.
+    """
+    place = [name for name in ("line_name", "class_name") if name != rules.shelf_column]
+    described = (
+        swaps.join(stores.select("store_id", "store_name"), "store_id", "left")
+        .join(items.selectExpr("item_id AS out_item_id", "item_name AS out_item_name", *place), "out_item_id", "left")
+        .join(items.selectExpr("item_id AS in_item_id", "item_name AS in_item_name"), "in_item_id", "left")
+    )
+    numbered = running_total(described, ["rule", *TYPE_LINE], ["store_id", "class_name", rules.shelf_column, "rank"])
+    return numbered.selectExpr(
+        *("rule", *TYPE_LINE, "running AS position", "store_id", "store_name", *place, rules.shelf_column, "rank"),
+        *("out_item_id", "out_item_name", "in_item_id", "in_item_name"),
+        *("out_real_qty", "out_pred_qty", "in_pred_qty", "out_pred_profit", "in_pred_profit"),
+    )
+
+
+def advice_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each item of either list with both kinds and quantities, and its `change`: new, withdrawn, switched or same."""
+    key = [*STORE_LINE, "item_id"]
+
+    def side(listed: DataFrame, when: str) -> DataFrame:
+        return listed.selectExpr(*key, f"kind AS kind_{when}", f"pred_qty AS pred_qty_{when}")
+
+    change = """CASE WHEN kind_before IS NULL THEN 'new' WHEN kind_after IS NULL THEN 'withdrawn'
+        WHEN kind_before != kind_after THEN 'switched' ELSE 'same' END AS change"""
+    both = side(before, "before").join(side(after, "after"), key, "full")
+    return both.selectExpr(
+        *TYPE_LINE, "store_id", "item_id", "kind_before", "kind_after", "pred_qty_before", "pred_qty_after", change
+    )
+
+
+def account_for_stores(types: DataFrame, hurdles: Mapping[str, DataFrame], listed: DataFrame) -> DataFrame:
+    """Per typed store, `n_add` and `n_keep` in `listed`, and as `outcome` the first of `hurdles` that it failed.
+
+    A hurdle holds the stores that cleared it. Those that cleared all are "advised" or have "nothing_listed".
+    """
+    marks = [rows.selectExpr(*STORE_LINE, f"'{name}' AS mark") for name, rows in {"typed": types, **hurdles}.items()]
+    failed = " ".join(f"WHEN NOT bool_or(mark = '{name}') THEN '{name}'" for name in hurdles)
+    return (
+        reduce(DataFrame.union, marks, listed.selectExpr(*STORE_LINE, "kind AS mark"))
+        .groupBy(*STORE_LINE)
+        .agg(
+            *named(
+                typed="bool_or(mark = 'typed')",
+                outcome=f"CASE {failed} WHEN bool_or(mark IN ('add', 'keep')) THEN 'advised' ELSE 'nothing_listed' END",
+                n_add="count_if(mark = 'add')",
+                n_keep="count_if(mark = 'keep')",
+            )
+        )
+        .where("typed")
+        .drop("typed")
+    )

@@ -115,18 +115,8 @@ def coverage(vectors: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def count_peers(vectors: DataFrame, rules: Rules) -> DataFrame:
-    """`n_peers` of each store at its `threshold`."""
-
-    def counts(tile: Tile) -> dict:
-        return {"store_id": tile.stores.ids, "n_peers": np.count_nonzero(peer_cosine(tile, rules), axis=1)}
-
-    parts = map_tiles(vectors, counts, "store_id string, n_peers bigint")
-    return parts.groupBy(*STORE).agg(*named(n_peers="sum(n_peers)"))
-
-
-def list_peers(vectors: DataFrame, stores: DataFrame, rules: Rules) -> DataFrame:
-    """All peers of every store that has enough of them at its `threshold`, with both names.
+def list_peers(vectors: DataFrame, counts: DataFrame, stores: DataFrame, rules: Rules) -> DataFrame:
+    """All peers of every store whose `n_peers` in `counts` are enough, at its `threshold` and with both names.
 
     Counts and names are attached to the vectors first, so the pairs, by far the largest result of the
     preparation, go from the tiles to the output without a shuffle.
@@ -143,7 +133,7 @@ def list_peers(vectors: DataFrame, stores: DataFrame, rules: Rules) -> DataFrame
             "cosine": cosine[store, partner],
         }
 
-    counted = match(vectors, count_peers(vectors, rules), STORE)
+    counted = match(vectors, counts, STORE, "left").fillna(0, "n_peers")
     described = counted.join(stores.select("store_id", "store_name"), "store_id", "left")
     pair = "store_id string, peer_id string, store_name string, peer_name string"
     return map_tiles(described, peers, f"{pair}, threshold int, cosine double, n_peers bigint")

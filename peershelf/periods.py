@@ -11,6 +11,11 @@ def check_period(period: date) -> date:
     return period
 
 
+def period_holding(day: date) -> date:
+    """The period in which a day lies."""
+    return day.replace(day=1 if day.day < 16 else 16)
+
+
 def period_end(period: date) -> date:
     """The last day of a period."""
     if check_period(period).day == 1:

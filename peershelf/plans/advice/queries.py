@@ -4,11 +4,14 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peershelf.config import RULES, SCHEDULE, Rules, Schedule
-from peershelf.keys import TYPE_LINE
-from peershelf.operators import labels, recommend, stock
-from peershelf.plans.advice.tables import swap_columns, swap_table, write_advice
-from peershelf.plans.flow import ADVICE_TABLES, ITEM_KEY, PREPARATION_TABLES, Outputs, Scoring, Shelves
+from peershelf.config import RULES, SCHEDULE, WHOLE_CHAIN, Rules, Schedule, Selection
+from peershelf.functions.calendar import period_of
+from peershelf.keys import STORE, STORE_LINE, TYPE_LINE
+from peershelf.operators import labels, recommend
+from peershelf.operators.joins import lookup
+from peershelf.periods import period_end
+from peershelf.plans.advice.tables import swap_columns, swap_table, write_advice, write_swap_report
+from peershelf.plans.flow import ADVICE_TABLES, ITEM_KEY, PREPARATION_TABLES, Outputs, Scoring, Shelves, of_period
 from peershelf.plans.scoring.tables import write_models, write_scores
 
 
@@ -17,15 +20,61 @@ def recommendation_list(
     data_dir: str,
     *,
     schedule: Schedule = SCHEDULE,
+    selection: Selection = WHOLE_CHAIN,
     rules: Rules = RULES,
     output_dir: str | None = None,
 ) -> DataFrame:
     """From raw sales to the published list of items that each store should add or keep."""
-    scoring = Scoring(spark, data_dir, schedule, rules, ADVICE_TABLES)
-    outputs = Outputs(spark, output_dir)
+    scoring = Scoring(spark, data_dir, schedule, rules, ADVICE_TABLES, selection=selection)
+    outputs = Outputs(spark, output_dir, selection)
     models = write_models(scoring.labelled, outputs, schedule.train_period)
     scores = write_scores(scoring.unlabelled, models, outputs, schedule.score_period)
-    return write_advice(Shelves(scoring.chain, scores, schedule, rules), outputs).drop("period_start")
+    return write_advice(Shelves(scoring.chain, scores, schedule, rules), outputs).drop("period_start", "run")
+
+
+def swap_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    schedule: Schedule = SCHEDULE,
+    selection: Selection = WHOLE_CHAIN,
+    rules: Rules = RULES,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Export the swaps by quantity and by profit as CSV for planners: with names, in store and shelf order."""
+    shelves = Scoring(spark, data_dir, schedule, rules, ADVICE_TABLES, selection=selection).scored
+    return write_swap_report(shelves, Outputs(spark, output_dir, selection))
+
+
+def advice_coverage(
+    spark: SparkSession, data_dir: str, *, schedule: Schedule = SCHEDULE, rules: Rules = RULES
+) -> DataFrame:
+    """For every typed store and line, whether it gets advice or at which stage it drops out.
+
+    It needs sales, weights and enough peers in both periods, has to be open beyond the training period, and
+    needs a model.
+    """
+    scoring = Scoring(spark, data_dir, schedule, rules, ADVICE_TABLES)
+    chain, peers = scoring.chain, scoring.peers
+
+    def in_both_periods(rows: DataFrame) -> DataFrame:
+        present = of_period(rows, *peers.periods).select(*STORE).distinct()
+        return present.groupBy(*STORE_LINE).count().where("count = 2")
+
+    sales = lookup(peers.sales.lines, chain.items, ["item_id"])
+    selling = sales.selectExpr("store_id", "line_id", f"{period_of('oper_date')} AS period_start").distinct()
+    hurdles = {
+        "no_sales": in_both_periods(selling.join(chain.types, ["store_id", "line_id"])),
+        "no_weights": in_both_periods(peers.vectors),
+        "few_peers": in_both_periods(peers.predictions),
+        "not_open": chain.types.join(chain.stores, "store_id").where(
+            f"close_date IS NULL OR close_date > DATE '{period_end(schedule.train_period)}'"
+        ),
+        "no_model": scoring.scored.rows,
+    }
+    listed = recommend.advice(scoring.scored.swaps, scoring.scored.best)
+    accounted = recommend.account_for_stores(chain.types, hurdles, listed).join(chain.stores, "store_id", "left")
+    return accounted.select(*TYPE_LINE, "store_id", "store_name", "outcome", "n_add", "n_keep")
 
 
 def best_items(spark: SparkSession, data_dir: str, *, schedule: Schedule = SCHEDULE, rules: Rules = RULES) -> DataFrame:
@@ -54,12 +103,13 @@ def swap_recommendations(
     data_dir: str,
     *,
     schedule: Schedule = SCHEDULE,
+    selection: Selection = WHOLE_CHAIN,
     rules: Rules = RULES,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Write the pairs of a weak item and the candidate of the same rank that should take its place."""
-    swaps = swap_table(Scoring(spark, data_dir, schedule, rules, ADVICE_TABLES).scored)
-    return Outputs(spark, output_dir).publish(swaps, "swaps", [schedule.score_period]).drop("period_start")
+    swaps = swap_table(Scoring(spark, data_dir, schedule, rules, ADVICE_TABLES, selection=selection).scored)
+    return Outputs(spark, output_dir, selection).publish(swaps, "swaps", [schedule.score_period]).drop("period_start")
 
 
 def swap_recommendations_by_class(
@@ -74,9 +124,7 @@ def swap_recommendations_profit(
     spark: SparkSession, data_dir: str, *, schedule: Schedule = SCHEDULE, rules: Rules = RULES
 ) -> DataFrame:
     """Stricter swaps, which spare items that sell through fast and have to raise the predicted profit."""
-    shelves = Scoring(spark, data_dir, schedule, rules, ADVICE_TABLES).scored
-    weakest = stock.with_sell_through(shelves.weakest, shelves.movements)
-    swaps = recommend.pair_profitable_swaps(weakest, shelves.candidates, rules)
+    swaps = Scoring(spark, data_dir, schedule, rules, ADVICE_TABLES).scored.profitable_swaps
     return swaps.selectExpr(*swap_columns(rules), "out_sell_through")
 
 

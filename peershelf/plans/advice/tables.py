@@ -1,5 +1,7 @@
 """The stored recommendations."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,9 @@ from peershelf.config import Rules
 from peershelf.keys import TYPE_LINE
 from peershelf.operators import recommend
 from peershelf.plans.flow import ITEM_KEY, Outputs, Shelves, with_names
+from peershelf.session import together
+from peershelf.sources.reports import ReportTable
+from peershelf.sources.scratch import materialize
 
 LIST_COLUMNS = [
     *ITEM_KEY, "kind", "store_name", "line_name", "class_id", "class_name", "item_name", "pred_qty", "real_qty"
@@ -26,12 +31,33 @@ def swap_table(shelves: Shelves) -> DataFrame:
     return shelves.swaps.selectExpr("period_start", *swap_columns(shelves.rules), "profit_up")
 
 
-def write_advice(shelves: Shelves, outputs: Outputs) -> DataFrame:
-    """Write `stock_window`, `swaps` and `recommendation_list`, the list by store and descending quantity."""
+def write_advice(shelves: Shelves, outputs: Outputs, run: int = 1) -> DataFrame:
+    """Write `swaps` and then `recommendation_list`, by store and descending quantity, marked with the `run`.
+
+    The extract `stock_window` knows no store types, so only a run for the whole chain writes it.
+    """
     periods = [shelves.schedule.score_period]
-    written = outputs.publish_all({"swaps": swap_table(shelves), "stock_window": shelves.stock_extract}, periods)
-    listed = with_names(shelves.chain, recommend.advice(written["swaps"], shelves.best))
-    ordered = listed.selectExpr("period_start", *LIST_COLUMNS).orderBy(
-        "period_start", "store_id", F.desc("pred_qty"), "item_id", *TYPE_LINE
-    )
-    return outputs.publish(ordered, "recommendation_list", periods)
+
+    def write_list() -> DataFrame:
+        swaps = outputs.publish(swap_table(shelves), "swaps", periods)
+        listed = with_names(shelves.chain, recommend.advice(swaps, shelves.best))
+        ordered = listed.selectExpr("period_start", *LIST_COLUMNS, f"{run:d} AS run").orderBy(
+            "period_start", "store_id", F.desc("pred_qty"), "item_id", *TYPE_LINE
+        )
+        return outputs.publish(ordered, "recommendation_list", periods)
+
+    if outputs.selection.scope:
+        return write_list()
+    write_extract = partial(outputs.publish, shelves.stock_extract, "stock_window", periods)
+    return together(outputs.spark, write_list, write_extract)[0]
+
+
+def write_swap_report(shelves: Shelves, outputs: Outputs) -> DataFrame:
+    """Replace the CSV report `reports/swaps` by the swaps under both rules, and return it as read back."""
+    swaps = {"quantity": shelves.swaps, "profit": shelves.profitable_swaps}
+    lists = (pairs.selectExpr(f"'{rule}' AS rule", *swap_columns(shelves.rules)) for rule, pairs in swaps.items())
+    both = materialize(reduce(DataFrame.union, lists), "swaps")
+    report = recommend.describe_swaps(both, shelves.chain.stores, shelves.chain.items, shelves.rules)
+    sheets = ["rule", *TYPE_LINE]
+    table = ReportTable(outputs.spark, f"{outputs.folder}/reports/swaps", sheets)
+    return table.replace(report.orderBy(*sheets, "position"), outputs.selection.scope)

@@ -13,10 +13,11 @@ from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from peershelf.config import RULES, SCHEDULE, Rules, Schedule
+from peershelf.config import RULES, SCHEDULE, WHOLE_CHAIN, Rules, Schedule, Selection
 from peershelf.functions.calendar import in_periods
-from peershelf.keys import GROUP, STORE_ITEM, STORE_LINE
+from peershelf.keys import GROUP, STORE, STORE_ITEM, STORE_LINE
 from peershelf.models import logistic
 from peershelf.operators import (
     cleaning,
@@ -58,18 +59,28 @@ def of_period(rows: DataFrame, *periods: date) -> DataFrame:
 
 
 class Outputs:
-    """The output folder, which holds one `Table` per result. Without a folder, a new one is taken."""
+    """The output folder, which holds one `Table` per result. Without a folder, results last as long as the application.
 
-    def __init__(self, spark: SparkSession, output_dir: str | None = None):
+    Publishing and reading reach only the lines and store types of `selection`.
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str | None = None, selection: Selection = WHOLE_CHAIN):
         self.spark = spark
         self.folder = output_folder(spark, output_dir)
+        self.selection = selection
 
     def table(self, name: str, partition_by: Sequence[str] = ("period_start",)) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", partition_by)
 
     def publish(self, rows: DataFrame, name: str, periods: Collection[date] | None) -> DataFrame:
         """Replace `periods` (None for all) of a table by `rows`, and return them as written."""
-        return self.table(name).replace(rows, {"period_start": periods})
+        table, part = self.table(name), self.selection.scope
+        whole = {str(period): not part or table.marks.get(str(period), False) for period in periods or ()}
+        return table.replace(rows, {"period_start": periods, **part}, whole)
+
+    def is_whole(self, name: str, period: date) -> bool:
+        """Whether a period of a table has been published for the whole chain, even if without rows."""
+        return self.table(name).marks.get(str(period), False)
 
     def publish_all(self, tables: Mapping[str, DataFrame], periods: Collection[date]) -> dict[str, DataFrame]:
         """Publish several tables side by side."""
@@ -78,11 +89,34 @@ class Outputs:
 
     def read(self, name: str, *periods: date) -> DataFrame:
         """The given periods of a table, or all of it."""
-        return self.table(name).read({"period_start": periods or None})
+        return self.table(name).read({"period_start": periods or None, **self.selection.scope})
 
 
 class Chain(Warehouse):
-    """The warehouse together with its cleaned master data."""
+    """The warehouse together with its cleaned master data.
+
+    Only the lines and store types of `selection` are worked on. With `loaded_before`, the till data are those
+    that the warehouse had at the start of that day.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, selection: Selection = WHOLE_CHAIN, loaded_before: date | None = None
+    ):
+        super().__init__(spark, folder)
+        self.selection = selection
+        self._loaded_before = loaded_before
+
+    def read(self, table: str) -> DataFrame:
+        rows = super().read(table)
+        if self._loaded_before and "loaded_at" in rows.columns:
+            return rows.where(f"loaded_at < TIMESTAMP_NTZ '{self._loaded_before}'")
+        return rows
+
+    def of_selected_lines(self, sales: DataFrame) -> DataFrame:
+        """Set the sales of other lines aside before anything is shuffled."""
+        if self.selection.lines is None:
+            return sales
+        return sales.join(self.items.where(F.col("line_id").isin(*self.selection.lines)), "item_id", "left_semi")
 
     @cached_property
     def items(self) -> DataFrame:
@@ -94,7 +128,11 @@ class Chain(Warehouse):
 
     @cached_property
     def types(self) -> DataFrame:
-        return masterdata.typed_stores(self.read("store_types"))
+        """The selected assignments of stores to types. Sales without one reach no group."""
+        types = masterdata.typed_stores(self.read("store_types"))
+        for column, values in self.selection.scope.items():
+            types = types.where(F.col(column).isin(*values))
+        return types
 
     @cached_property
     def recipes(self) -> DataFrame:
@@ -129,16 +167,22 @@ class Sales:
 
     @classmethod
     def open(
-        cls, spark: SparkSession, data_dir: str, periods: Collection[date] | None = None, rules: Rules = RULES
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        periods: Collection[date] | None = None,
+        rules: Rules = RULES,
+        selection: Selection = WHOLE_CHAIN,
     ) -> Self:
         """Start from an input folder, after checking the schemas of the tables that are read."""
-        sales = cls(Chain(spark, data_dir), periods, rules)
+        sales = cls(Chain(spark, data_dir, selection), periods, rules)
         sales.chain.check(*cls.tables)
         return sales
 
     @cached_property
     def lines(self) -> DataFrame:
-        return mart.completed_sales(self.chain.read("pos_lines").where(in_periods("oper_date", self.periods)))
+        lines = self.chain.read("pos_lines").where(in_periods("oper_date", self.periods))
+        return self.chain.of_selected_lines(mart.completed_sales(lines))
 
     @cached_property
     def sold(self) -> DataFrame:
@@ -300,7 +344,9 @@ class Peers:
 
     @cached_property
     def peer_list(self) -> DataFrame:
-        return similarity.list_peers(self.tuned_vectors, self.chain.stores, self.rules)
+        """The predictions have counted each store's peers already."""
+        counts = self.predictions.select(*STORE, "n_peers").distinct()
+        return similarity.list_peers(self.tuned_vectors, counts, self.chain.stores, self.rules)
 
     @cached_property
     def fresh_predictions(self) -> DataFrame:
@@ -349,10 +395,11 @@ class Scoring:
         rules: Rules = RULES,
         tables: Sequence[str] = PREPARATION_TABLES,
         outcomes: bool = False,
+        selection: Selection = WHOLE_CHAIN,
     ):
         periods = [schedule.train_period, schedule.score_period]
         following = [next_period(period) for period in (periods if outcomes else periods[:1])]
-        self.chain = Chain(spark, data_dir)
+        self.chain = Chain(spark, data_dir, selection)
         self.chain.check(*tables)
         self.peers = Peers(Sales(self.chain, [*periods, *following], rules), periods)
         self.schedule = schedule
@@ -427,6 +474,11 @@ class Shelves:
     def swaps(self) -> DataFrame:
         return recommend.pair_swaps(self.weakest, self.candidates, self.rules)
 
+    @cached_property
+    def profitable_swaps(self) -> DataFrame:
+        weakest = stock.with_sell_through(self.weakest, self.movements)
+        return recommend.pair_profitable_swaps(weakest, self.candidates, self.rules)
+
     @cached_property
     def best(self) -> DataFrame:
         return recommend.best_items(self.rows)

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peershelf.functions.calendar import in_periods
+from peershelf.config import Selection
 from peershelf.operators import mart
 from peershelf.plans.flow import MART_TABLES, Chain, Outputs, Sales
 from peershelf.plans.mart.stored import StoredMart
@@ -21,33 +21,32 @@ def sales_mart(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Write units and net amounts per receipt and item, replacing only the chosen periods, lines and types."""
-    chain = Chain(spark, data_dir)
+    chain = Chain(spark, data_dir, Selection(lines, store_types))
     chain.check(*MART_TABLES)
-    stored = StoredMart(chain, Outputs(spark, output_dir))
-    return stored.build(chain.read("pos_lines"), chain.read("pos_headers"), periods, lines, store_types)
+    return StoredMart(chain, Outputs(spark, output_dir)).build(periods)
 
 
 def sales_mart_upsert(
-    spark: SparkSession, data_dir: str, *, cutoff: date = date(2021, 5, 1), output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    periods: Collection[date] | None = None,
+    cutoff: date = date(2021, 5, 1),
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Merge all that was loaded since the stored mart was written, and tell for each row how it changed.
+    """Merge all till data that the stored mart lacks, whatever their time stamps, and tell how each row changed.
 
-    Loads are merged one half-month at a time. Where no mart is stored yet, it is first built from the rows
-    loaded before `cutoff`.
+    Loads are merged one half-month at a time. Name the `periods` that can still change, to spare reading the
+    whole history. Where no mart is stored yet, it is first built from the rows loaded before `cutoff`.
     """
-    chain = Chain(spark, data_dir)
+    chain, outputs, scope = Chain(spark, data_dir), Outputs(spark, output_dir), {"period_start": periods}
     chain.check(*MART_TABLES)
-    stored = StoredMart(chain, Outputs(spark, output_dir))
-    inputs = [chain.read("pos_lines"), chain.read("pos_headers")]
-    if not stored.table.exists():
-        stored.build(*(rows.where(f"loaded_at < DATE '{cutoff}'") for rows in inputs))
-    before = stored.table.read()
-
-    lines, headers = (rows.where(f"loaded_at > TIMESTAMP_NTZ '{stored.loaded_through}'") for rows in inputs)
-    for period in mart.periods_in(lines.select("loaded_at").union(headers.select("loaded_at")), "date(loaded_at)"):
-        batch = in_periods("loaded_at", [period])
-        stored.merge(lines.where(batch), headers.where(batch))
-    return mart.change_status(stored.table.read(), before)
+    if not outputs.table("sales_mart").exists():
+        StoredMart(Chain(spark, data_dir, loaded_before=cutoff), outputs).build(periods)
+    stored = StoredMart(chain, outputs)
+    before = stored.table.read(scope)
+    stored.catch_up(periods)
+    return mart.change_status(stored.table.read(scope), before)
 
 
 def sales_lines(spark: SparkSession, data_dir: str, *, periods: Collection[date] | None = None) -> DataFrame:

@@ -1,25 +1,36 @@
 """The sales mart as a stored table: building it and merging late loads into it."""
 
+from collections import defaultdict
 from collections.abc import Collection
-from datetime import date, datetime
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peershelf.functions.calendar import in_periods
+from peershelf.functions import named
+from peershelf.functions.calendar import in_periods, period_of
 from peershelf.operators import mart, profiles
-from peershelf.plans.flow import Chain, Outputs
+from peershelf.periods import period_holding
+from peershelf.plans.flow import Chain, Outputs, Sales
 from peershelf.session import together
-from peershelf.sources.table import Scope
 
 PARTITIONS = ["period_start", "line_id", "store_type"]
+FEEDS = ("pos_lines", "pos_headers")
+
+# Per period, the row count and checksum of each load; None where the period's partitions hold different loads.
+Ledger = dict[str, dict[str, list[int]] | None]
+
+
+class UnplaceableBatch(ValueError):
+    """It cannot be told which rows of a batch the mart holds already."""
 
 
 class StoredMart:
     """The table `sales_mart`, and beside it `operating_days`, from which late headers update the daily rates.
 
-    Each write is committed with a note of which partitions now hold all till lines up to which `loaded_at`.
-    A merge skips the lines that these notes cover, so none is counted twice, whatever was rebuilt in between.
+    A *load* is what one feed delivered for one period on one day. The mart is committed together with a ledger
+    that knows each of its loads by content. So the order of time stamps never decides what is merged, and a
+    period without an entry simply has all its loads still to come.
     """
 
     def __init__(self, chain: Chain, outputs: Outputs):
@@ -27,82 +38,105 @@ class StoredMart:
         self.table = outputs.table("sales_mart", PARTITIONS)
         self._days = outputs.table("operating_days")
 
-    @property
-    def loaded_through(self) -> datetime:
-        """The time up to which every stored partition is complete."""
-        return min((datetime.fromisoformat(note["through"]) for note in self._notes), default=datetime.min)
-
-    def build(
-        self,
-        till_lines: DataFrame,
-        headers: DataFrame,
-        periods: Collection[date] | None = None,
-        lines: Collection[str] | None = None,
-        store_types: Collection[str] | None = None,
-    ) -> DataFrame:
-        """Rebuild the given periods, product lines and store types (None for all), and return their rows."""
-        items, types = self.chain.items, self.chain.types
-        sales = mart.completed_sales(till_lines.where(in_periods("oper_date", periods)))
-        if lines is not None:
-            sales = sales.join(items.where(F.col("line_id").isin(*lines)), "item_id", "left_semi")
-        if store_types is not None:
-            types = types.where(F.col("store_type").isin(*store_types))
-
-        masks = mart.operating_days(headers.where(in_periods("oper_date", periods)))
-        days, through = together(
+    def build(self, periods: Collection[date] | None = None) -> DataFrame:
+        """Rebuild `periods` (None for all) for the chain's selected lines and types, and return their rows."""
+        sales, part = Sales(self.chain, periods), self.chain.selection.scope
+        days, loads = together(
             self.chain.spark,
-            lambda: self._days.replace(masks, {"period_start": periods}),
-            lambda: mart.last_load(till_lines, headers),
+            lambda: self._days.replace(sales.days, {"period_start": periods}),
+            lambda: _loads_in(*self._feeds(periods)),
         )
-        rows = profiles.attach(mart.receipt_items(sales), items, profiles.store_profiles(types, days))
-        scope = dict(zip(PARTITIONS, (periods, lines, store_types)))
-        return self.table.replace(_finish(rows), scope, self._noting(scope, through))
+        rebuilt = {*loads, *self._ledger} if periods is None else map(str, periods)
+        ledger = self._ledger | {period: None if part else loads.get(period, {}) for period in rebuilt}
+        rows = profiles.attach(sales.sold, self.chain.items, profiles.store_profiles(self.chain.types, days))
+        return self.table.replace(_finish(rows), {"period_start": periods, **part}, {"loads": ledger})
+
+    def catch_up(self, periods: Collection[date] | None = None) -> None:
+        """Bring `periods` (None for all) level with the warehouse, merging one half-month of loads at a time.
+
+        A period is rebuilt instead if one of its loads has changed, or if only a part of it was built last.
+        """
+        delivered = _loads_in(*self._feeds(periods))
+        stale = [
+            date.fromisoformat(period)
+            for period, held in self._ledger.items()
+            if periods is None or date.fromisoformat(period) in periods
+            if held is None or any(delivered.get(period, {}).get(load) != digest for load, digest in held.items())
+        ]
+        if stale:
+            self.build(stale)
+
+        batches = defaultdict(lambda: defaultdict(dict))
+        for period, loads in self._unmerged(delivered).items():
+            for load, digest in loads.items():
+                _, day = load.split()
+                batches[period_holding(date.fromisoformat(day))][period][load] = digest
+        for half_month, loads in sorted(batches.items()):
+            self._apply(*(rows.where(in_periods("loaded_at", [half_month])) for rows in self._feeds(periods)), loads)
 
     def merge(self, till_lines: DataFrame, headers: DataFrame) -> None:
-        """Add whole loads, oldest first, rewriting only the periods they touch. Repeating one changes nothing."""
-        sales = mart.completed_sales(till_lines)
-        periods, through = together(
-            self.chain.spark,
-            lambda: mart.periods_in(till_lines.select("oper_date").union(headers.select("oper_date"))),
-            lambda: mart.last_load(till_lines, headers),
+        """Add a batch of whole loads, in any order, rewriting only the periods they touch. Known loads are skipped."""
+        if loads := self._unmerged(_loads_in(till_lines, headers)):
+            self._apply(till_lines, headers, loads)
+
+    @property
+    def _ledger(self) -> Ledger:
+        return self.table.marks.get("loads", {})
+
+    def _feeds(self, periods: Collection[date] | None) -> list[DataFrame]:
+        return [self.chain.read(feed).where(in_periods("oper_date", periods)) for feed in FEEDS]
+
+    def _unmerged(self, delivered: Ledger) -> Ledger:
+        unmerged = {}
+        for period, loads in delivered.items():
+            held = self._ledger.get(period, {})
+            if held is None or any(held.get(load, digest) != digest for load, digest in loads.items()):
+                raise UnplaceableBatch(f"the mart may hold a part of these rows of {period}; let it catch up instead")
+            if new := {load: digest for load, digest in loads.items() if load not in held}:
+                unmerged[period] = new
+        return unmerged
+
+    def _apply(self, till_lines: DataFrame, headers: DataFrame, loads: Ledger) -> None:
+        """Merge the rows that belong to `loads`."""
+        if self.chain.selection.scope:
+            raise ValueError("loads are merged for the whole chain")
+        periods = [date.fromisoformat(period) for period in loads]
+        wanted = [f"{period} {load}" for period in loads for load in loads[period]]
+        till_lines, headers = (
+            rows.where(in_periods("oper_date", periods)).where(F.concat_ws(" ", *_load_of(feed)).isin(wanted))
+            for feed, rows in zip(FEEDS, (till_lines, headers))
         )
-        if through <= self.loaded_through:
-            return
         touched = {"period_start": periods}
         # Storing the days first is safe: should the job stop here, adding the same days again changes no mask.
         masks = mart.combine_days(self._days.read(touched).unionByName(mart.operating_days(headers)))
         days = self._days.replace(masks, touched)
 
         columns = [*mart.MART_KEY, "qty", "amt"]
-        late = mart.assign_groups(mart.with_receipt(sales), self.chain.items, self.chain.types).where(~self._covered())
+        sales = mart.with_receipt(mart.completed_sales(till_lines))
+        late = mart.assign_groups(sales, self.chain.items, self.chain.types)
         rows = mart.add_up(self.table.read(touched).select(columns).union(late.select(columns)), *mart.MART_KEY)
-        self.table.replace(_finish(mart.with_sale_days(rows, days)), touched, self._noting({}, through))
+        ledger = self._ledger | {period: self._ledger.get(period, {}) | new for period, new in loads.items()}
+        self.table.replace(_finish(mart.with_sale_days(rows, days)), touched, {"loads": ledger})
 
-    @property
-    def _notes(self) -> list[dict]:
-        return self.table.marks.get("loads", [])
-
-    def _noting(self, scope: Scope, through: datetime) -> dict:
-        """The table's marks once `scope` is complete up to `through`, without the notes that this outdates."""
-        named = {column: sorted(map(str, values)) for column, values in scope.items() if values is not None}
-
-        def outdated(note: dict) -> bool:
-            earlier = note["scope"]
-            within = all(column in earlier and set(earlier[column]) <= set(named[column]) for column in named)
-            return within and datetime.fromisoformat(note["through"]) <= through
-
-        kept = [note for note in self._notes if not outdated(note)]
-        return {"loads": [*kept, {"scope": named, "through": str(through)}]}
-
-    def _covered(self) -> Column:
-        """Whether a till line, placed in its partition, is in the mart already."""
-        covered = F.lit(False)
-        for note in self._notes:
-            applies = F.expr(f"loaded_at <= TIMESTAMP_NTZ '{note['through']}'")
-            for column, values in note["scope"].items():
-                applies &= F.col(column).cast("string").isin(values)
-            covered |= applies
-        return covered
+
+def _load_of(feed: str) -> list:
+    """The period of a row, and the name of its load."""
+    return named(period=f"string({period_of('oper_date')})", load=f"concat('{feed} ', date(loaded_at))")
+
+
+def _loads_in(till_lines: DataFrame, headers: DataFrame) -> Ledger:
+    """The loads of these rows: a few dozen a period, however many rows there are."""
+
+    def digests(feed: str, rows: DataFrame) -> DataFrame:
+        daily = rows.groupBy("oper_date", *named(loaded_at="date(loaded_at)")).agg(
+            *named(n_rows="count(*)", checksum=f"sum(xxhash64({', '.join(sorted(rows.columns))}) >> 40)")
+        )
+        return daily.groupBy(*_load_of(feed)).sum("n_rows", "checksum")
+
+    loads = defaultdict(dict)
+    for period, load, *digest in DataFrame.union(*map(digests, FEEDS, (till_lines, headers))).collect():
+        loads[period][load] = digest
+    return dict(loads)
 
 
 def _finish(rows: DataFrame) -> DataFrame:

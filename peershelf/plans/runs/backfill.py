@@ -42,7 +42,8 @@ class Backfill:
     def prepare(self, periods: Sequence[date]) -> None:
         """Write the tables of `periods`, finished or not, and leave all other periods as they are."""
         log.info("preparing %s", ", ".join(map(str, periods)))
-        peers = write_preparation(Sales(self.chain, periods, self.rules), self.outputs, periods, peer_list=True)
+        peers = write_preparation(Sales(self.chain, periods, self.rules), self.outputs, periods)
+        self.outputs.publish(peers.peer_list, "peer_list", periods)
         marks = {str(period): repr(self.rules) for period in periods}
         self.report.replace(_coverage(peers), {"period_start": periods}, marks)
 

@@ -88,8 +88,7 @@ class HalfMonthRun:
         self._journal.commit({"parameters": self._parameters, "finished": finished})
 
     def _mart(self) -> None:
-        inputs = self.chain.read("pos_lines"), self.chain.read("pos_headers")
-        StoredMart(self.chain, self.outputs).build(*inputs, self.periods)
+        StoredMart(self.chain, self.outputs).build(self.periods)
 
     def _preparation(self) -> None:
         sales = StoredSales(self.chain, self.outputs.read("sales_mart", *self.periods), self.periods, self.rules)

@@ -1,13 +1,20 @@
-"""The two entry points for scheduled work. Started again on the same output folder, they resume."""
+"""The entry points for scheduled work. Each builds on what earlier runs have left in its output folder."""
 
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peershelf.config import RULES, SCHEDULE, Rules, Schedule
+from peershelf.config import RULES, SCHEDULE, WHOLE_CHAIN, Rules, Schedule, Selection
+from peershelf.operators.recommend import advice_changes
+from peershelf.periods import next_period
+from peershelf.plans.flow import Chain, Outputs
+from peershelf.plans.runs.advice import AdviceRun
 from peershelf.plans.runs.backfill import Backfill
 from peershelf.plans.runs.half_month import HalfMonthRun
+from peershelf.plans.scoring.queries import store_logit_fit
+from peershelf.plans.scoring.tables import read_models
 from peershelf.sources.scratch import output_folder
 
 
@@ -40,6 +47,80 @@ def half_month_run_with_restart(
     return half_month_run(spark, data_dir, schedule=schedule, rules=rules, output_dir=folder)
 
 
+def stored_model_advice(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    models_dir: str | None = None,
+    schedule: Schedule = Schedule(score_period=date(2021, 5, 1)),
+    selection: Selection = WHOLE_CHAIN,
+    rules: Rules = RULES,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Advise on the scoring period with the models in the output folder `models_dir`, without training.
+
+    Only that period's till data are read. Every prediction is returned, with its score and its part in the
+    advice if its store has a model. Without `models_dir`, a run of its own stores the models first.
+    """
+    if models_dir is None:
+        models_dir = output_folder(spark)
+        period = schedule.train_period
+        store_logit_fit(spark, data_dir, period=period, selection=selection, rules=rules, output_dir=models_dir)
+    models = read_models(Outputs(spark, models_dir, selection), schedule.train_period)
+    run = AdviceRun(Chain(spark, data_dir, selection), Outputs(spark, output_dir, selection), schedule, rules)
+    run.prepare([schedule.score_period])
+    run.advise(models)
+    return run.verdicts()
+
+
+def scoped_advice_rerun(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    selection: Selection = Selection(lines=("39",), store_types=("A1",)),
+    run: int = 2,
+    cutoff: date = date(2021, 5, 1),
+    schedule: Schedule = SCHEDULE,
+    rules: Rules = RULES,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Redo preparation, training and advice for some lines and store types, and return the whole stored list.
+
+    All other results stay as they are, and `run` tells which run wrote a row. Where no list is stored yet, a
+    first run publishes it from the till data loaded before `cutoff`.
+    """
+    published = Outputs(spark, output_dir)
+    if not published.is_whole("recommendation_list", schedule.score_period):
+        AdviceRun(Chain(spark, data_dir, loaded_before=cutoff), published, schedule, rules).from_sales()
+    part = Outputs(spark, published.folder, selection)
+    AdviceRun(Chain(spark, data_dir, selection), part, schedule, rules, run).from_sales()
+    return published.read("recommendation_list", schedule.score_period).drop("period_start")
+
+
+def half_month_rollover(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    schedule: Schedule = SCHEDULE,
+    rules: Rules = RULES,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Carry the run of `schedule` into the next half-month, and write how each store's advice has changed.
+
+    Only the new half-month is prepared. Its sales label the stored predictions of the one before, on which the
+    new models are trained. Where the earlier run is not in the output folder, it is made first.
+    """
+    chain, outputs, period = Chain(spark, data_dir), Outputs(spark, output_dir), schedule.score_period
+    if not all(outputs.is_whole(name, period) for name in ("item_idf", "item_predictions", "recommendation_list")):
+        AdviceRun(chain, outputs, schedule, rules).from_sales()
+    following = next_period(period)
+    run = AdviceRun(chain, outputs, replace(schedule, train_period=period, score_period=following), rules)
+    run.prepare([following])
+    changes = advice_changes(outputs.read("recommendation_list", period), run.train_and_advise())
+    filed = changes.selectExpr(f"DATE '{following}' AS period_start", "*")
+    return outputs.publish(filed, "advice_changes", [following]).drop("period_start")
+
+
 def period_backfill(
     spark: SparkSession,
     data_dir: str,

@@ -4,13 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peershelf.config import RULES, SCHEDULE, Rules, Schedule
+from peershelf.config import RULES, SCHEDULE, WHOLE_CHAIN, Rules, Schedule, Selection
 from peershelf.keys import STORE_ITEM, STORE_LINE, TYPE_LINE
 from peershelf.models import logistic
 from peershelf.models.evaluation import accuracy
 from peershelf.operators import labels
+from peershelf.periods import next_period
 from peershelf.plans import flow
-from peershelf.plans.flow import ITEM_KEY, TOP_SELLER_TERMS, Outputs, Peers, Scoring
+from peershelf.plans.flow import ITEM_KEY, TOP_SELLER_TERMS, Outputs, Peers, Sales, Scoring
 from peershelf.plans.scoring.tables import write_models
 from peershelf.sources.scratch import materialize
 
@@ -22,14 +23,15 @@ def store_logit_fit(
     data_dir: str,
     *,
     period: date = SCHEDULE.train_period,
+    selection: Selection = WHOLE_CHAIN,
     rules: Rules = RULES,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Fit and store one model per store and line. The training rows' probabilities go to `training_fit`."""
-    peers = Peers.open(spark, data_dir, [period], rules, outcomes=True)
+    peers = Peers(Sales.open(spark, data_dir, [period, next_period(period)], rules, selection), [period])
     labelled = flow.with_labels(peers.chain, peers.fresh_predictions, peers.sales.item_daily, [period], rules)
     examples = materialize(labelled.selectExpr(*_EXAMPLE), "examples")
-    outputs = Outputs(spark, output_dir)
+    outputs = Outputs(spark, output_dir, selection)
     models = write_models(examples, outputs, period)
     outputs.publish(flow.apply_store_models(examples, models), "training_fit", [period])
     return models.drop("period_start")
@@ -40,12 +42,13 @@ def store_logit_scores(
     data_dir: str,
     *,
     schedule: Schedule = SCHEDULE,
+    selection: Selection = WHOLE_CHAIN,
     rules: Rules = RULES,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Score every item of the scoring period with its store's stored model."""
-    scoring = Scoring(spark, data_dir, schedule, rules, (*flow.PREPARATION_TABLES, "item_status"))
-    models = write_models(scoring.labelled, Outputs(spark, output_dir), schedule.train_period)
+    scoring = Scoring(spark, data_dir, schedule, rules, (*flow.PREPARATION_TABLES, "item_status"), selection=selection)
+    models = write_models(scoring.labelled, Outputs(spark, output_dir, selection), schedule.train_period)
     values = ["pred_tfidf", "pred_qty", "carried", "real_qty", "probability", "predicted"]
     return (
         flow.with_names(scoring.chain, flow.apply_store_models(scoring.unlabelled, models))

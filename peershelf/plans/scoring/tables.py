@@ -5,7 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from peershelf.keys import STORE_ITEM
-from peershelf.plans.flow import PREDICTED, Outputs, apply_store_models, fit_store_models
+from peershelf.plans.flow import PREDICTED, TOP_SELLER_TERMS, Outputs, apply_store_models, fit_store_models
+from peershelf.sources.schemas import SchemaError
+
+MODEL_COLUMNS = {
+    **dict.fromkeys(["store_type", "line_id", "store_id"], "string"),
+    "period_start": "date",
+    **dict.fromkeys(["n_rows", "n_top"], "bigint"),
+    **dict.fromkeys(["intercept", *TOP_SELLER_TERMS], "double"),
+}
 
 
 def write_models(training: DataFrame, outputs: Outputs, period: date) -> DataFrame:
@@ -13,6 +21,16 @@ def write_models(training: DataFrame, outputs: Outputs, period: date) -> DataFra
     return outputs.publish(fit_store_models(training), "store_models", [period])
 
 
+def read_models(outputs: Outputs, period: date) -> DataFrame:
+    """The models that an earlier run trained on `period`. Raises if there was none, or the table is of another kind."""
+    models = outputs.read("store_models", period)
+    if dict(models.dtypes) != MODEL_COLUMNS:
+        raise SchemaError(f"store_models in {outputs.folder} has the columns {models.dtypes}, not {MODEL_COLUMNS}")
+    if str(period) not in outputs.table("store_models").marks:
+        raise FileNotFoundError(f"no models in {outputs.folder} were trained on {period}")
+    return models
+
+
 def write_scores(rows: DataFrame, models: DataFrame, outputs: Outputs, period: date) -> DataFrame:
     """Score the rows of `period`, and return `store_scores` as read back."""
     scores = apply_store_models(rows.selectExpr(*STORE_ITEM, *PREDICTED), models)

@@ -5,12 +5,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peershelf.config import RULES, SCHEDULE, Rules
+from peershelf.config import RULES, SCHEDULE, WHOLE_CHAIN, Rules, Selection
 from peershelf.keys import TYPE_LINE
 from peershelf.operators import cleaning, labels, prediction
 from peershelf.periods import next_period
 from peershelf.plans.flow import ITEM_KEY, Outputs, Peers, Sales, with_labels
 from peershelf.plans.training.tables import LABELLED_COLUMNS, write_preparation, write_scoring_set, write_training_set
+from peershelf.session import together
 
 
 def training_set(
@@ -18,14 +19,20 @@ def training_set(
     data_dir: str,
     *,
     period: date = SCHEDULE.train_period,
+    selection: Selection = WHOLE_CHAIN,
     rules: Rules = RULES,
     output_dir: str | None = None,
 ) -> DataFrame:
     """From raw sales to the training table: predictions of `period`, labelled by the half-month after it."""
-    sales = Sales.open(spark, data_dir, [period, next_period(period)], rules)
-    outputs = Outputs(spark, output_dir)
-    write_preparation(sales, outputs, [period], peer_list=True)
-    return write_training_set(sales.chain, outputs, period, rules).drop("period_start")
+    sales = Sales.open(spark, data_dir, [period, next_period(period)], rules, selection)
+    outputs = Outputs(spark, output_dir, selection)
+    peers = write_preparation(sales, outputs, [period])
+    training, _ = together(
+        spark,
+        lambda: write_training_set(sales.chain, outputs, period, rules),
+        lambda: outputs.publish(peers.peer_list, "peer_list", [period]),
+    )
+    return training.drop("period_start")
 
 
 def scoring_set(
@@ -33,12 +40,13 @@ def scoring_set(
     data_dir: str,
     *,
     period: date = date(2021, 5, 1),
+    selection: Selection = WHOLE_CHAIN,
     rules: Rules = RULES,
     output_dir: str | None = None,
 ) -> DataFrame:
     """From raw sales to the scoring table: predictions of `period` with carry rates, and no labels."""
-    sales = Sales.open(spark, data_dir, [period], rules)
-    outputs = Outputs(spark, output_dir)
+    sales = Sales.open(spark, data_dir, [period], rules, selection)
+    outputs = Outputs(spark, output_dir, selection)
     write_preparation(sales, outputs, [period])
     return write_scoring_set(sales.chain, outputs, period).drop("period_start")
 

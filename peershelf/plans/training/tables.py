@@ -20,21 +20,18 @@ TRAINING_COLUMNS = [*ITEM_KEY, *_NAMES, *PREDICTED, "label", "target_qty"]
 SCORING_COLUMNS = [*ITEM_KEY, "threshold", *_NAMES, *PREDICTED, "n_peers", *_RATES]
 
 
-def write_preparation(sales: Sales, outputs: Outputs, periods: Sequence[date], peer_list: bool = False) -> Peers:
+def write_preparation(sales: Sales, outputs: Outputs, periods: Sequence[date]) -> Peers:
     """Write the tables that training and scoring start from.
 
-    `item_daily` and `item_idf` cover all of `sales`. `threshold_choice`, `item_predictions` and, if asked for,
-    `peer_list` cover `periods`.
+    `item_daily` and `item_idf` cover all of `sales`. `threshold_choice` and `item_predictions` cover `periods`.
     """
     peers = Peers(sales, periods, keep=partial(outputs.publish, periods=periods))
     together(
         outputs.spark,
         partial(outputs.publish, sales.item_daily, "item_daily", sales.periods),
         partial(outputs.publish, sales.rarity, "item_idf", sales.periods),
-        lambda: peers.tuned_vectors,
+        lambda: peers.predictions,
     )
-    listing = [lambda: outputs.publish(peers.peer_list, "peer_list", periods)] if peer_list else []
-    together(outputs.spark, lambda: peers.predictions, *listing)
     return peers
 
 

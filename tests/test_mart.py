@@ -1,13 +1,17 @@
 """Building, rebuilding and merging the sales mart."""
 
+import re
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from peershelf.plans.flow import Chain, Outputs
 from peershelf.plans.mart import queries
-from peershelf.plans.mart.stored import StoredMart
-from tests.compare import values
+from peershelf.plans.mart.stored import StoredMart, UnplaceableBatch
+from peershelf.plans.runs.half_month import HalfMonthRun
+from peershelf.sources.table import Table
+from tests.compare import assert_same_rows, values
 from tests.made_up import APRIL_1, APRIL_16, SMALL_CHAIN, till_line, write_warehouse
 
 
@@ -105,6 +109,53 @@ def test_lines_that_a_rebuild_took_in_are_not_merged_again(spark, tmp_path):
     assert values(queries.sales_mart_upsert(spark, grown, output_dir=output), "status") == ["unchanged"] * 2
 
 
+@pytest.mark.parametrize("earlier", ["one period", "a run"])
+def test_upsert_fills_in_the_periods_that_were_never_built(spark, tiny_dir, tiny_sql, tmp_path, earlier):
+    if earlier == "a run":
+        HalfMonthRun(spark, tiny_dir, str(tmp_path)).advance(until="mart")
+    else:
+        queries.sales_mart(spark, tiny_dir, periods=[APRIL_1], output_dir=str(tmp_path))
+    merged = queries.sales_mart_upsert(spark, tiny_dir, output_dir=str(tmp_path))
+    assert_same_rows(merged.drop("status"), tiny_sql.table("sales_mart"))
+    assert set(values(merged.where(f"period_start = DATE '{APRIL_1}'"), "status")) == {"unchanged"}
+
+
+@pytest.mark.parametrize("stamp", [datetime(2021, 4, 5, 2), datetime(2021, 4, 5, 1), datetime(2021, 4, 2)], ids=str)
+def test_upsert_takes_lines_stamped_before_or_like_those_it_has(spark, tmp_path, stamp):
+    output = str(tmp_path / "out")
+    line, header = till_line(loaded_at=datetime(2021, 4, 5, 1)), till_line(loaded_at=datetime(2021, 4, 5, 3))
+    queries.sales_mart(spark, warehouse(tmp_path / "first", [line], [header]), output_dir=output)
+    grown = warehouse(tmp_path / "grown", [line, till_line(loaded_at=stamp)], [header])
+    for status in ("updated", "unchanged"):
+        assert values(queries.sales_mart_upsert(spark, grown, output_dir=output), "qty", "status") == [(2.0, status)]
+
+
+def test_a_batch_that_may_overlap_a_merged_load_is_refused(late_load):
+    open_mart, (lines, headers) = late_load
+    open_mart().merge(lines, headers)
+    with pytest.raises(UnplaceableBatch, match="2021-04-16"):
+        open_mart().merge(lines.union(lines), headers)
+
+
+def test_every_till_scan_of_a_one_period_build_is_pruned(spark, tiny_dir, monkeypatch):
+    plans = []
+
+    def recording(action, rows_at: int):
+        def record(*arguments):
+            plans.append(spark._jvm.PythonSQLUtils.explainString(arguments[rows_at]._jdf.queryExecution(), "formatted"))
+            return action(*arguments)
+
+        return record
+
+    monkeypatch.setattr(Table, "replace", recording(Table.replace, 1))
+    monkeypatch.setattr(DataFrame, "collect", recording(DataFrame.collect, 0))
+    queries.sales_mart(spark, tiny_dir, periods=[APRIL_16])
+    scans = re.findall(r"/(pos_\w+)\.parquet\]\n(.*)", "".join(plans))
+    assert {table for table, _ in scans} == {"pos_lines", "pos_headers"}
+    assert all("GreaterThanOrEqual(oper_date,2021-04-16)" in filters for _, filters in scans)
+    assert all("LessThan(oper_date,2021-05-01)" in filters for _, filters in scans)
+
+
 def test_estimated_reach_is_close_to_the_exact_counts(spark, dirty_dir, dirty_sql):
     estimated = queries.approx_item_reach(spark, dirty_dir).toPandas()
     both = dirty_sql.frame("item_reach").merge(estimated, "outer", ["period_start", "item_id"], suffixes=("", "_guess"))

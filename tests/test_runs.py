@@ -37,7 +37,9 @@ def test_a_run_resumes_after_a_stop_and_after_a_failure(spark, tiny_dir, tiny_sq
     assert_same_rows(queries.half_month_run(spark, tiny_dir, output_dir=output), tiny_sql.table("half_month_run"))
     assert files_in(tmp_path / "training_set") == training_files
     for table, period in {"training_set": APRIL_1, "scoring_set": APRIL_16, "recommendation_list": None}.items():
-        assert_same_rows(Outputs(spark, output).read(table).drop("period_start"), tiny_sql.table(table, period))
+        assert_same_rows(Outputs(spark, output).read(table).drop("period_start", "run"), tiny_sql.table(table, period))
+    counts = Outputs(spark, output).read("peer_counts").drop("period_start")
+    assert_same_rows(counts, tiny_sql.frame("peer_list", APRIL_16)[counts.columns].drop_duplicates())
 
     all_files = files_in(tmp_path)
     assert_same_rows(queries.half_month_run(spark, tiny_dir, output_dir=output), tiny_sql.table("half_month_run"))
