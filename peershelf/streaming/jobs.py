@@ -9,11 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from peershelf.config import RULES, SCHEDULE, Rules, Schedule
 from peershelf.functions import named
 from peershelf.functions.calendar import period_before, period_of
-from peershelf.keys import GROUP, STORE_ITEM
+from peershelf.functions.stats import over
+from peershelf.keys import GROUP, STORE, STORE_ITEM
 from peershelf.operators import cleaning, mart, masterdata, profiles, stock, tfidf
-from peershelf.operators.joins import match
+from peershelf.operators.joins import lookup
+from peershelf.periods import period_holding
 from peershelf.plans.flow import Chain, Outputs, Sales
-from peershelf.sources.scratch import materialize
+from peershelf.sources.scratch import Scratch, materialize
 from peershelf.sources.table import Scope, Table
 from peershelf.streaming.merge import CATCH_UP, BatchWriter, for_each_batch
 
@@ -24,22 +26,26 @@ UNUSUAL_LINE = (
 )
 
 
-def _unseen(rows: DataFrame, seen: Table, scope: Scope) -> DataFrame:
-    rows = rows.distinct()
-    return match(rows, seen.read(scope), [], "left_anti", nullable=rows.columns) if seen.exists() else rows
+def _unseen(keys: DataFrame, seen: Table, scope: Scope, scratch: Scratch) -> DataFrame:
+    """The distinct `keys` that are not in `seen`. While the batch is small, `seen` is only scanned, not shuffled."""
+    keys = scratch.store(keys.distinct())
+    if not seen.exists():
+        return keys
+    known = lookup(seen.read(scope).select(*keys.columns), keys, [], "left_semi", nullable=keys.columns)
+    return scratch.store(lookup(keys, known, [], "left_anti", nullable=keys.columns))
 
 
 def keep_sales_mart(lines: DataFrame, chain: Chain, outputs: Outputs, trigger: Mapping = CATCH_UP) -> StreamingQuery:
-    """Add arriving till lines to their receipts in `live_sales_mart`."""
-    table = outputs.table("live_sales_mart")
+    """Add arriving till lines to their receipts in `live_sales_mart`, rewriting only their business days."""
+    table = outputs.table("live_sales_mart", ["oper_date"])
 
     def combine(rows: DataFrame) -> DataFrame:
-        return mart.add_up(rows, *mart.MART_KEY)
+        return mart.add_up(rows, *mart.MART_KEY, "oper_date").hint("rebalance", "oper_date")
 
     def apply(sales: DataFrame, batch: BatchWriter) -> None:
         rows = mart.assign_groups(mart.with_receipt(sales), chain.items, chain.types)
-        touched = {"period_start": mart.periods_in(sales)}
-        batch.merge(table, rows.selectExpr(*mart.MART_KEY, "qty", "amt"), combine, touched)
+        touched = {"oper_date": mart.days_in(sales)}
+        batch.merge(table, rows.select(*mart.MART_KEY, "oper_date", "qty", "amt"), combine, touched)
 
     sales = mart.completed_sales(lines).select("store_id", "oper_date", "ticket", "item_id", "qty", "amt")
     return for_each_batch(sales, table, apply, trigger)
@@ -47,7 +53,7 @@ def keep_sales_mart(lines: DataFrame, chain: Chain, outputs: Outputs, trigger: M
 
 def keep_sale_days(headers: DataFrame, outputs: Outputs, trigger: Mapping = CATCH_UP) -> StreamingQuery:
     """Keep operating days and receipt counts in `live_sale_days`; `seen_receipts` tells repeats from new ones."""
-    counts, seen = outputs.table("live_sale_days"), outputs.table("seen_receipts")
+    counts, seen = outputs.table("live_sale_days"), outputs.table("seen_receipts", ["oper_date"])
 
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy("period_start", "store_id").agg(
@@ -60,17 +66,17 @@ def keep_sale_days(headers: DataFrame, outputs: Outputs, trigger: Mapping = CATC
         )
 
     def apply(receipts: DataFrame, batch: BatchWriter) -> None:
-        touched = {"period_start": mart.periods_in(receipts)}
-        new = _unseen(receipts, seen, touched).selectExpr("*", f"{period_of('oper_date')} AS period_start").persist()
-        try:
+        days = mart.days_in(receipts)
+        with Scratch(outputs.spark, "batch") as scratch:
+            new = _unseen(receipts, seen, {"oper_date": days}, scratch)
             increments = new.select(
-                "period_start", "store_id", *named(n_receipts="1L", last_date="oper_date", day_mask=mart.DAY_BIT)
+                "store_id",
+                *named(period_start=period_of("oper_date"), day_mask=mart.DAY_BIT),
+                *named(n_receipts="1L", last_date="oper_date"),
             )
             # The counts go first: until the receipts are recorded as seen, a replay finds the same ones new.
-            batch.merge(counts, increments, combine, touched)
-            batch.append(seen, new)
-        finally:
-            new.unpersist()
+            batch.merge(counts, increments, combine, {"period_start": set(map(period_holding, days))})
+            batch.append(seen, new.hint("rebalance", "oper_date"))
 
     receipts = headers.where("store_id IS NOT NULL").select("store_id", "oper_date", "pos_no", "sale_seq")
     return for_each_batch(receipts, counts, apply, trigger)
@@ -79,26 +85,37 @@ def keep_sale_days(headers: DataFrame, outputs: Outputs, trigger: Mapping = CATC
 def keep_item_idf(lines: DataFrame, chain: Chain, outputs: Outputs, trigger: Mapping = CATCH_UP) -> StreamingQuery:
     """Keep each item's reach and rarity in `live_item_idf`, from raw sales without any cleaning.
 
-    A store seen for the first time changes the idf of all items of its group, so the touched periods are
-    derived anew from `seen_store_items`, which holds one row per store and item.
+    `seen_store_items` gains a row when a store first sells an item, and only those rows are counted. A store
+    seen for the first time changes the idf of all items of its group.
     """
     rarity, seen = outputs.table("live_item_idf"), outputs.table("seen_store_items")
 
     def apply(sales: DataFrame, batch: BatchWriter) -> None:
         touched = {"period_start": mart.periods_in(sales, "period_start")}
         sold = mart.assign_groups(sales.distinct(), chain.items, chain.types).select(*STORE_ITEM)
-        batch.merge(seen, sold, lambda both: both.distinct(), touched)
-
-        sold = seen.read(touched)
-        stores = sold.groupBy(*GROUP).agg(*named(n_total="count(DISTINCT store_id)"))
-        counts = sold.groupBy(*GROUP, "item_id").agg(*named(n_stores="count(*)")).join(stores, GROUP)
-        ordered = counts.select("period_start", "store_type", "line_id", "item_id", "n_total", "n_stores")
-        batch.replace(rarity, tfidf.with_rarity(ordered), touched)
+        with Scratch(outputs.spark, "batch") as scratch:
+            new = _unseen(sold, seen, touched, scratch)
+            newcomers = _unseen(new.select(*STORE), seen, touched, scratch)
+            # The counts go first: until the keys are recorded as seen, a replay finds the same ones new.
+            batch.replace(rarity, _add_reach(rarity, touched, new, newcomers), touched)
+            batch.extend(seen, new, lambda keys: keys.hint("rebalance", "period_start"), touched)
 
     sales = mart.with_receipt(mart.completed_sales(lines).where("qty > 0"))
     return for_each_batch(sales.select("store_id", "item_id", "period_start"), rarity, apply, trigger)
 
 
+def _add_reach(rarity: Table, scope: Scope, new_store_items: DataFrame, new_stores: DataFrame) -> DataFrame:
+    """The rows of `rarity` in `scope`, with the new keys counted in."""
+    steps = new_store_items.selectExpr(*GROUP, "item_id", "1L AS n_stores", "0L AS n_total", "0L AS n_new")
+    steps = steps.union(new_stores.selectExpr(*GROUP, "NULL", "0L", "0L", "1L"))
+    if rarity.exists():
+        steps = steps.union(rarity.read(scope).selectExpr(*GROUP, "item_id", "n_stores", "n_total", "0L"))
+    key = ["period_start", "store_type", "line_id", "item_id"]
+    counts = steps.groupBy(*key).agg(*named(n_stores="sum(n_stores)", n_before="max(n_total)", n_new="sum(n_new)"))
+    n_total = f"max(n_before) {over(GROUP)} + sum(n_new) {over(GROUP)} AS n_total"
+    return tfidf.with_rarity(counts.selectExpr(*key, n_total, "n_stores").where("item_id IS NOT NULL"))
+
+
 def usual_quantities(history: Sales) -> DataFrame:
     """The stored mean and deviation of quantities per outlier group, against which `screen_outliers` judges."""
     rows, _ = history.tally
@@ -127,20 +144,22 @@ def screen_outliers(
 
 
 def keep_sell_through(
-    stock_days: DataFrame,
-    outputs: Outputs,
-    schedule: Schedule = SCHEDULE,
-    rules: Rules = RULES,
-    trigger: Mapping = CATCH_UP,
+    stock_days: DataFrame, outputs: Outputs, schedule: Schedule = SCHEDULE, trigger: Mapping = CATCH_UP
 ) -> StreamingQuery:
-    """Keep the stock window's totals in `live_sell_through`, marking the items that are `spared` from removal."""
-    table = outputs.table("live_sell_through", ())
+    """Add each batch's totals of the stock window to `live_stock_totals`, which `current_sell_through` reads."""
+    table = outputs.table("live_stock_totals", ())
 
-    def combine(rows: DataFrame) -> DataFrame:
-        return stock.sell_through(rows).selectExpr("*", f"{stock.spared(rules.sell_through_limit)} AS spared")
+    def add_up(rows: DataFrame) -> DataFrame:
+        return stock.sell_through(rows).drop("sell_through")
 
     moves = stock.movements(stock_days, schedule.stock_from, schedule.stock_to).drop("stock_date", "stock_qty")
-    return for_each_batch(moves, table, lambda rows, batch: batch.merge(table, rows, combine), trigger)
+    return for_each_batch(moves, table, lambda rows, batch: batch.extend(table, add_up(rows), add_up), trigger)
+
+
+def current_sell_through(outputs: Outputs, rules: Rules = RULES) -> DataFrame:
+    """The totals that `keep_sell_through` has gathered, marking the items that are `spared` from removal."""
+    totals = stock.sell_through(outputs.read("live_stock_totals"))
+    return totals.selectExpr("*", f"{stock.spared(rules.sell_through_limit)} AS spared")
 
 
 def keep_prices(versions: DataFrame, outputs: Outputs, trigger: Mapping = CATCH_UP) -> StreamingQuery:

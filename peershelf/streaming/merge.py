@@ -11,6 +11,8 @@ from peershelf.sources.warehouse import tidy_text
 
 # Work off what has arrived, then stop. Pass {"processingTime": "10 minutes"} to keep running instead.
 CATCH_UP = {"availableNow": True}
+# Tables that batches append to are rewritten once in so many batches.
+COMPACT_EVERY = 32
 
 
 def read_arrivals(spark: SparkSession, landing_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -37,6 +39,15 @@ class BatchWriter:
             rows = table.read(scope).selectExpr(*rows.columns).union(rows)
         self.replace(table, combine(rows), scope)
 
+    def extend(
+        self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], scope: Scope | None = None
+    ) -> None:
+        """Append `rows`. Only now and then are they merged with all that `scope` has gathered."""
+        if (self._marks["batch"] + 1) % COMPACT_EVERY:
+            self.append(table, rows)
+        else:
+            self.merge(table, rows, combine, scope)
+
     def replace(self, table: Table, rows: DataFrame, scope: Scope | None = None) -> None:
         if self._is_due(table):
             table.replace(rows, scope, self._marks)

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from peershelf.plans.flow import Chain, Outputs, Sales
 from peershelf.sources.table import Table
-from peershelf.streaming import jobs
+from peershelf.streaming import jobs, merge
 from peershelf.streaming.merge import BatchWriter, read_arrivals
 from tests.compare import values
 from tests.made_up import APRIL_1, APRIL_16, SMALL_CHAIN, arrow_table, till_line, write_warehouse
@@ -40,6 +40,10 @@ def chain(spark, tmp_path):
     return Chain(spark, write_warehouse(tmp_path / "static", pos_lines=history, **SMALL_CHAIN))
 
 
+def files_of(outputs: Outputs, table: str, **scope) -> set[str]:
+    return set(outputs.table(table).read(scope).inputFiles())
+
+
 def stop_after_first_commit(monkeypatch, start) -> None:
     """Kill a stream between its first table commit and Spark's record of that batch."""
     commit = Table.replace
@@ -56,14 +60,14 @@ def stop_after_first_commit(monkeypatch, start) -> None:
 def test_a_receipt_adds_up_across_batches_and_a_replay(deliver, chain, outputs, monkeypatch):
     lines = deliver("pos_lines", [till_line(), till_line(oper_date=APRIL_16)])
     stop_after_first_commit(monkeypatch, lambda: jobs.keep_sales_mart(lines, chain, outputs))
-    untouched = outputs.read("live_sales_mart", APRIL_16).inputFiles()
+    untouched = files_of(outputs, "live_sales_mart", oper_date=[APRIL_16])
 
     lines = deliver("pos_lines", [till_line()], [till_line(cancelled="Y")])
     jobs.keep_sales_mart(lines, chain, outputs).awaitTermination()
     assert values(outputs.read("live_sales_mart"), "period_start", "qty", "amt") == [
         (APRIL_1, 2, 180), (APRIL_16, 1, 90)
     ]
-    assert outputs.read("live_sales_mart", APRIL_16).inputFiles() == untouched
+    assert files_of(outputs, "live_sales_mart", oper_date=[APRIL_16]) == untouched
 
 
 def test_repeated_headers_count_once_despite_a_stop_between_two_tables(deliver, outputs, monkeypatch):
@@ -76,9 +80,11 @@ def test_repeated_headers_count_once_despite_a_stop_between_two_tables(deliver,
     assert values(outputs.read("live_sale_days"), "sale_days", "n_receipts", "last_date") == [(2, 3, date(2021, 4, 9))]
 
 
-def test_a_new_store_changes_the_rarity_of_items_it_does_not_sell(deliver, chain, outputs):
+def test_a_new_store_changes_the_rarity_of_items_it_does_not_sell(deliver, chain, outputs, monkeypatch):
+    first = deliver("pos_lines", [till_line()])
+    stop_after_first_commit(monkeypatch, lambda: jobs.keep_item_idf(first, chain, outputs))
     later = [till_line(store_id="V2", item_id="cream"), till_line(store_id="V2", qty=-1.0), till_line()]
-    jobs.keep_item_idf(deliver("pos_lines", [till_line()], later), chain, outputs).awaitTermination()
+    jobs.keep_item_idf(deliver("pos_lines", later), chain, outputs).awaitTermination()
     assert values(outputs.read("live_item_idf"), "item_id", "n_stores", "n_total") == [("cream", 1, 2), ("milk", 1, 2)]
 
 
@@ -94,9 +100,37 @@ def test_sell_through_is_judged_on_the_running_totals(deliver, outputs):
     day = {"store_code": " 1", "item_id": "milk", "stock_date": date(2021, 5, 20)}
     selling_fast = deliver("stock_days", [{**day, "buy_qty": 1.0, "sold_qty": 2.0}])
     jobs.keep_sell_through(selling_fast, outputs).awaitTermination()
-    assert values(outputs.read("live_sell_through"), "store_id", "spared") == [("V1", True)]
+    assert values(jobs.current_sell_through(outputs), "store_id", "spared") == [("V1", True)]
     jobs.keep_sell_through(deliver("stock_days", [{**day, "buy_qty": 3.0}]), outputs).awaitTermination()
-    assert values(outputs.read("live_sell_through"), "sell_through", "spared") == [(0.5, False)]
+    assert values(jobs.current_sell_through(outputs), "sell_through", "spared") == [(0.5, False)]
+
+
+@pytest.mark.parametrize("state", ["live_sales_mart", "seen_receipts", "seen_store_items", "live_stock_totals"])
+def test_a_batch_of_one_day_rewrites_no_file_of_a_large_state(spark, deliver, chain, outputs, state):
+    feed, start = {
+        "live_sales_mart": ("pos_lines", lambda rows: jobs.keep_sales_mart(rows, chain, outputs)),
+        "seen_receipts": ("pos_headers", lambda rows: jobs.keep_sale_days(rows, outputs)),
+        "seen_store_items": ("pos_lines", lambda rows: jobs.keep_item_idf(rows, chain, outputs)),
+        "live_stock_totals": ("stock_days", lambda rows: jobs.keep_sell_through(rows, outputs)),
+    }[state]
+
+    def row(day: int, number: int, item: str) -> dict:
+        stock = {"store_code": str(number), "stock_date": date(2021, 5, 16 + day), "buy_qty": 1.0}
+        return till_line(oper_date=date(2021, 4, 1 + day), sale_seq=number, item_id=item, **stock)
+
+    start(deliver(feed, [row(day, number, "milk") for day in range(12) for number in range(500)])).awaitTermination()
+    before = files_of(outputs, state)
+    start(deliver(feed, [row(12, 1, "cream")])).awaitTermination()
+    after = files_of(outputs, state)
+    assert before < after and spark.read.parquet(*(after - before)).count() == 1
+
+
+def test_appended_totals_are_compacted_now_and_then(deliver, outputs, monkeypatch):
+    monkeypatch.setattr(merge, "COMPACT_EVERY", 2)
+    day = {"store_code": "1", "item_id": "milk", "stock_date": date(2021, 5, 20), "buy_qty": 1.0}
+    jobs.keep_sell_through(deliver("stock_days", [day], [day], [day]), outputs).awaitTermination()
+    assert values(outputs.read("live_stock_totals"), "buy_qty") == [1.0, 2.0]
+    assert values(jobs.current_sell_through(outputs), "buy_qty", "sold_qty") == [(3.0, None)]
 
 
 def test_an_older_price_never_replaces_a_newer_one(deliver, outputs):
