@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from peershelf.functions import named
+from peershelf.tuning import spread
 
 
 class Batch:
@@ -49,5 +50,5 @@ def map_groups(
                 yield pa.record_batch({**{key: batch[key].take(group) for key in keys}, **found}, schema=arrow_schema)
 
     values = ", ".join(column for column in rows.columns if column not in keys)
-    packed = rows.groupBy(*keys).agg(*named(members=f"sort_array(collect_list(struct({values})))"))
+    packed = spread(rows, *keys).groupBy(*keys).agg(*named(members=f"sort_array(collect_list(struct({values})))"))
     return packed.mapInArrow(run, schema)

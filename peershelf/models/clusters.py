@@ -1,7 +1,8 @@
 """k-means over the stores of each line, for all lines in the same jobs.
 
-A sample of bounded size gives the starting means. Lloyd's iterations then run over all stores as joins and
-aggregations, in which only k means per line are shared between tasks.
+The start is that of k-means|| (Bahmani and others, 2012): a few passes over all stores draw well spread
+candidates, every store joins its nearest one, and these summaries are clustered. Lloyd's iterations then run over
+all stores as joins and aggregations, in which only k means per line are shared between tasks.
 """
 
 import numpy as np
@@ -12,11 +13,12 @@ from peershelf.functions import named
 from peershelf.functions.sampling import uniform
 from peershelf.functions.stats import over
 from peershelf.operators.joins import lookup
-from peershelf.sources.scratch import materialize
-from peershelf.tuning import limit
+from peershelf.sources.scratch import Passes, materialize
+from peershelf.tuning import spread
 
 SEED = 123
-RESTARTS = 8
+# Passes that draw candidates, the candidates per pass and cluster, and the tries at clustering their summaries.
+DRAWS, OVERSAMPLING, RESTARTS = 3, 3, 8
 MAX_ITERATIONS = 100
 # A line is settled once no more than this share of its stores would still move.
 SETTLED_SHARE = 0.01
@@ -47,24 +49,23 @@ def cluster_stores(mix: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
 
     A line gets `k` clusters, or one per distinct mix if it has fewer, numbered from 1 by their least store.
     """
-    # These rows cost far more to measure than their size suggests, so they are spread over all cores.
-    cores = mix.sparkSession.sparkContext.defaultParallelism
-    mix = materialize(mix.repartition(cores, "store_id"), "mix")
-    samples = _pilot(mix).repartition(cores, "line_id")
-    seeds = samples.groupBy("line_id").applyInPandas(
-        lambda sample: _seed(sample, k), "line_id string, means array<array<double>>, anchors array<string>"
+    mix = materialize(spread(mix, "store_id"), "mix")
+    seeds = spread(_summarise(mix, k), "line_id").groupBy("line_id").applyInPandas(
+        lambda summaries: _seed(summaries, k), "line_id string, means array<array<double>>, anchors array<string>"
     )
     first_slot = "int(coalesce(nullif(array_position(anchors, store_id), 0), nearest)) AS slot"
     seeded = lookup(mix, materialize(seeds, "seeds"), ["line_id"])
-    assigned = materialize(_measure(seeded).selectExpr(*mix.columns, first_slot), "clusters")
+    store_passes, mean_passes = Passes("clusters"), Passes("means")
+    assigned = store_passes.store(_measure(seeded).selectExpr(*mix.columns, first_slot))
     for _ in range(MAX_ITERATIONS):
-        means = materialize(_means(assigned), "means")
-        packed = means.groupBy("line_id").agg(*named(means="sort_array(collect_list(struct(slot, mean))).mean"))
-        stores = materialize(_measure(lookup(assigned, packed, ["line_id"])), "clusters")
+        means = mean_passes.store(_means(assigned))
+        stores = store_passes.store(_measure(lookup(assigned, _pack(means, "slot"), ["line_id"])))
         moving = stores.groupBy("line_id").agg(*named(share="avg(int(slot != nearest))"))
         if moving.where(f"share > {SETTLED_SHARE}").isEmpty():
             break
         assigned = _reassign(stores)
+    else:
+        raise RuntimeError(f"the clusters did not settle in {MAX_ITERATIONS} passes")
 
     means = means.selectExpr("*", f"row_number() {over(['line_id'], 'least_store')} AS cluster")
     members = stores.join(means.select("line_id", "slot", "cluster"), ["line_id", "slot"])
@@ -74,6 +75,10 @@ def cluster_stores(mix: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def _pack(means: DataFrame, order: str) -> DataFrame:
+    return means.groupBy("line_id").agg(*named(means=f"sort_array(collect_list(struct({order}, mean))).mean"))
+
+
 def _measure(stores: DataFrame) -> DataFrame:
     """Replace `means` by the store's `distances` to them and the slot of the `nearest`, counted from 1."""
     distance = "round(aggregate(zip_with(shares, mean, (a, b) -> a - b), 0D, (total, d) -> total + d * d), 14)"
@@ -94,39 +99,44 @@ def _reassign(stores: DataFrame) -> DataFrame:
 
 
 def _means(stores: DataFrame) -> DataFrame:
+    members = stores.groupBy("line_id", "slot").agg(*named(least_store="min(store_id)", n_stores="count(*)"))
     return (
         stores.selectExpr("line_id", "slot", "store_id", "posexplode(shares) AS (position, share)")
         .groupBy("line_id", "slot", "position")
         .agg(*named(share="avg(share)"))
         .groupBy("line_id", "slot")
         .agg(*named(mean="sort_array(collect_list(struct(position, share))).share"))
-        .join(stores.groupBy("line_id", "slot").agg(*named(least_store="min(store_id)")), ["line_id", "slot"])
+        .join(members, ["line_id", "slot"])
     )
 
 
-def _pilot(mix: DataFrame) -> DataFrame:
-    """A bounded sample of each line's distinct mixes, each with the `weight` of the stores it stands for."""
-    distinct = mix.groupBy("line_id", "shares").agg(*named(copies="count(*)", store_id="min(store_id)"))
-    sizes = distinct.groupBy("line_id").agg(*named(n_mixes="count(store_id)", n_stores="sum(copies)"))
-    chance = f"least({limit(mix.sparkSession, 'pilotStores')} * greatest(1 / n_mixes, copies / n_stores), 1D)"
-    return (
-        distinct.join(sizes, "line_id")
-        .where(f"{uniform('store_id', 'pilot')} < {chance}")
-        .selectExpr("line_id", "store_id", "shares", f"copies / {chance} AS weight")
-    )
+def _summarise(mix: DataFrame, k: int) -> DataFrame:
+    """The means and sizes of the stores around each candidate.
 
-
-def _seed(sample: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The best of several k-means++ runs on one line's sample, and the store nearest to each of its means."""
-    sample = sample.sort_values("store_id")
-    points, weights = np.stack(sample["shares"]), sample["weight"].to_numpy()
+    A pass draws a mix with a chance that grows with its squared distance from the candidates so far.
+    """
+    passes, candidates, gaps = Passes("candidates"), None, mix.selectExpr("*", "1D AS gap")
+    for draw in range(DRAWS):
+        wait = f"min(-ln(1 - {uniform('store_id', f'draw {draw}')}) / gap)"
+        waits = gaps.where("gap > 0").groupBy("line_id", *named(mean="shares")).agg(*named(wait=wait))
+        ranked = waits.selectExpr("line_id", "mean", f"row_number() {over(['line_id'], 'wait, mean')} AS place")
+        drawn = ranked.where(f"place <= {OVERSAMPLING * k}")
+        candidates = passes.store(candidates.union(drawn) if draw else drawn)
+        measured = _measure(lookup(mix, _pack(candidates, "place"), ["line_id"]))
+        gaps = measured.selectExpr("*", "array_min(distances) AS gap")
+    return _means(passes.store(gaps.selectExpr(*mix.columns, "nearest AS slot")))
+
+
+def _seed(summaries: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The best of several k-means++ runs on one line's summaries, and a store close to each of its means."""
+    summaries = summaries.sort_values("least_store")
+    points, weights = np.stack(summaries["mean"]), summaries["n_stores"].to_numpy()
     random = np.random.default_rng(SEED)
     runs = (kmeans(points, weights, min(k, len(points)), random) for _ in range(RESTARTS))
     means, member, distance = min(runs, key=lambda run: weights @ run[2])
-    anchors = [
-        sample["store_id"].iloc[np.where(member == slot, distance, np.inf).argmin()] for slot in range(len(means))
-    ]
-    return pd.DataFrame({"line_id": [sample["line_id"].iloc[0]], "means": [means.tolist()], "anchors": [anchors]})
+    closest = [np.where(member == slot, distance, np.inf).argmin() for slot in range(len(means))]
+    anchors = summaries["least_store"].iloc[closest].tolist()
+    return pd.DataFrame({"line_id": [summaries["line_id"].iloc[0]], "means": [means.tolist()], "anchors": [anchors]})
 
 
 def kmeans(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[np.ndarray, ...]:
@@ -148,5 +158,5 @@ def kmeans(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Ge
         means = share @ points / share.sum(axis=1)[:, None]
         proposed = assign(means)
         if np.array_equal(proposed, member) or len(np.unique(proposed)) < k:
-            break
-    return means, member, ((points - means[member]) ** 2).sum(axis=1)
+            return means, member, ((points - means[member]) ** 2).sum(axis=1)
+    raise RuntimeError(f"k-means did not settle in {MAX_ITERATIONS} passes")

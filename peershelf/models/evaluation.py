@@ -1,16 +1,18 @@
 """Judging classifiers against the truth."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from peershelf.functions import named
 from peershelf.keys import TYPE_LINE
 
 
-def accuracy(scores: DataFrame, truth: str) -> DataFrame:
-    """Per store, the rows with a known `truth`, both kinds of error and the share predicted rightly."""
+def accuracy(scores: DataFrame, truth: str, by: Sequence[str] = ()) -> DataFrame:
+    """Per store and `by`, the rows with a known `truth`, both kinds of error and the share predicted rightly."""
     return (
         scores.where(f"{truth} IS NOT NULL")
-        .groupBy(*TYPE_LINE, "store_id")
+        .groupBy(*by, *TYPE_LINE, "store_id")
         .agg(
             *named(
                 n_rows="count(*)",

@@ -18,15 +18,15 @@ from peershelf.operators.joins import lookup, match
 from peershelf.operators.skew import running_total
 from peershelf.sources.scratch import materialize
 
-# ALS works block by block, one task each.
-RATINGS_PER_BLOCK = 100_000
-
 
 @dataclass(frozen=True)
 class Factorisation:
+    """ALS works in `blocks`, one task each. They fix its random start, so they never follow the size of the input."""
+
     rank: int = 4
     penalty: float = 0.04
-    iterations: int = 5
+    iterations: int = 20
+    blocks: int = 8
     seed: int = 123
 
     def fit(self, observed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -39,18 +39,16 @@ class Factorisation:
             *GROUP, "member_id AS item_id", "id AS item", f"round({level}, 9) AS level"
         )
 
-        n_observed = observed.count()
-        if not n_observed:
+        if observed.isEmpty():
             return tuple(rows.selectExpr("*", "array(0D) AS factors").drop("user", "item") for rows in (stores, items))
-        n_blocks = 1 + n_observed // RATINGS_PER_BLOCK
         numbered = lookup(observed.join(stores, STORE), items, ["item_id", *GROUP])
         model = ALS(
             rank=self.rank,
             regParam=self.penalty,
             maxIter=self.iterations,
             seed=self.seed,
-            numUserBlocks=n_blocks,
-            numItemBlocks=n_blocks,
+            numUserBlocks=self.blocks,
+            numItemBlocks=self.blocks,
         ).fit(numbered.selectExpr("user", "item", "tf - level AS rating"))
 
         def attach(rows: DataFrame, factors: DataFrame, number: str) -> DataFrame:

@@ -6,8 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from peershelf.keys import STORE_LINE
-from peershelf.models.batches import Batch, map_groups
+from peershelf.models.trials import Trial, score_test_rows
 
 
 @dataclass(frozen=True)
@@ -19,31 +18,15 @@ class Forest:
     seed: int = 123
 
     def score_stores(self, frame: DataFrame, features: Sequence[str], target: str, keep: Sequence[str]) -> DataFrame:
-        """Train on each store's "train" rows and give its "test" rows a `probability` and the class `predicted`.
-
-        `keep` names the columns that are handed through; the first one has to tell a store's rows apart.
-        """
-        inputs = [f"feature_{index}" for index in range(len(features))]
-
-        def grow(batch: Batch) -> tuple[np.ndarray, dict]:
-            x, y, is_test = batch.matrix(inputs), batch.column("outcome"), batch.column("is_test") > 0
-            bounds = np.cumsum(batch.sizes)[:-1]
-            stores = zip(np.split(x, bounds), np.split(y, bounds), np.split(is_test, bounds))
-            probability = [self.probabilities(rows[~test], labels[~test], rows[test]) for rows, labels, test in stores]
-            store = np.repeat(np.arange(len(batch.sizes)), batch.sizes)[is_test]
-            kept = {name: batch.rows.field(name).filter(is_test) for name in keep}
-            return store, kept | {"probability": np.concatenate(probability)}
-
-        rows = frame.selectExpr(
-            *STORE_LINE,
-            "split = 'test' AS is_test",
-            *keep,
-            f"if(split = 'test', 0, {target}) AS outcome",
-            *(f"{feature} AS {name}" for feature, name in zip(features, inputs)),
-        )
-        types = dict(frame.dtypes)
-        columns = ", ".join([*(f"{name} {types[name]}" for name in keep), "probability double"])
-        return map_groups(rows, STORE_LINE, grow, columns).selectExpr("*", "int(probability > 0.5) AS predicted")
+        """Train on each store's "train" rows and give its "test" rows a `probability` and the class `predicted`."""
+        scores = score_test_rows(frame, {"probability": Trial(self.score_batch, features, target)}, keep)
+        return scores.selectExpr("*", "int(probability > 0.5) AS predicted")
+
+    def score_batch(self, x: np.ndarray, y: np.ndarray, is_test: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The probabilities of the test rows of several stores, each of which owns the next `sizes` rows."""
+        stores = zip(*(np.split(values, np.cumsum(sizes)[:-1]) for values in (x, y, is_test)))
+        scored = [self.probabilities(rows[~test], labels[~test], rows[test]) for rows, labels, test in stores]
+        return np.concatenate(scored)
 
     def probabilities(self, x: np.ndarray, y: np.ndarray, unseen: np.ndarray) -> np.ndarray:
         """For each `unseen` row, the mean over the trees of its leaf's share of label 1.

@@ -77,10 +77,26 @@ def score(rows: DataFrame, models: DataFrame, keys: Sequence[str], terms: Mappin
     return (
         lookup(rows, models.selectExpr(*keys, "intercept", *terms), keys)
         .selectExpr(*rows.columns, f"{sigmoid(linear)} AS probability")
-        .selectExpr("*", "int(round(probability, 6) > 0.5) AS predicted")
+        .selectExpr("*", f"{predicted_class('probability')} AS predicted")
     )
 
 
+def predicted_class(probability: str) -> str:
+    """1 where the probability is above one half by more than the noise of a fit."""
+    return f"int(round({probability}, 6) > 0.5)"
+
+
+def score_batch(x: np.ndarray, y: np.ndarray, is_test: np.ndarray, sizes: np.ndarray, penalty: float) -> np.ndarray:
+    """Each test row's probability by a model of its group's other rows; NaN unless those have both targets."""
+    group = np.repeat(np.arange(len(sizes)), sizes)
+    n_rows, n_top = (np.bincount(group[rows], minlength=len(sizes)) for rows in (~is_test, ~is_test & (y > 0)))
+    mixed = (n_top > 0) & (n_top < n_rows)
+    used, fitted = ~is_test & mixed[group], np.zeros((len(sizes), x.shape[1] + 1))
+    fitted[mixed] = newton(x[used], y[used], n_rows[mixed], penalty)
+    linear = fitted[group, 0] + np.einsum("ij,ij->i", x, fitted[group, 1:])
+    return np.where(mixed[group], np.exp(-np.logaddexp(0, -linear)), np.nan)[is_test]
+
+
 def _step(
     rows: DataFrame, state: DataFrame, keys: Sequence[str], features: list[str], target: str, penalty: float
 ) -> DataFrame:
@@ -142,10 +158,10 @@ def newton(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, penalty: float) -> n
         fitted[pending] -= step
         moving = (np.abs(step) > TOLERANCE * (1 + np.abs(fitted[pending]))).any(axis=1)
         if not moving.any():
-            break
+            fitted[:, 0] -= (fitted[:, 1:] * centre).sum(axis=1)
+            return fitted
         pending, signed, sizes = pending[moving], signed[np.repeat(moving, sizes)], sizes[moving]
-    fitted[:, 0] -= (fitted[:, 1:] * centre).sum(axis=1)
-    return fitted
+    raise RuntimeError(f"{len(pending)} logistic fits did not converge in {MAX_STEPS} steps")
 
 
 def _damped_step(signed: np.ndarray, sizes: np.ndarray, point: np.ndarray, ridge: np.ndarray) -> np.ndarray:

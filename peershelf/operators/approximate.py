@@ -1,99 +1,113 @@
 """Neighbours and predictions for store types so large that comparing all their stores costs too much.
 
-Both methods leave small groups exact, and fall back to the exact computation for any store that the shortcut
-serves badly.
+Both methods are the same at every size. Each takes the accuracy that is wanted, and finds out from the data how
+much work that needs: little per store in a large group, nearly all of it in a small one.
 """
 
+from functools import reduce
+
+import numpy as np
 from pyspark.sql import DataFrame
 
 from peershelf.config import Rules
 from peershelf.functions import named
 from peershelf.functions.sampling import uniform
+from peershelf.functions.stats import over
 from peershelf.keys import GROUP, STORE
 from peershelf.operators.joins import lookup, match
 from peershelf.operators.prediction import predict
 from peershelf.operators.similarity import nearest
-from peershelf.operators.tiles import Side
-from peershelf.sources.scratch import materialize
-from peershelf.tuning import limit
-
-# Stores per group whose true neighbours are looked up to calibrate the search.
-AUDITED_STORES = 400
-# A group that needs more cells searched per store than this is searched exactly instead.
-MOST_PROBES = 128
-
-_LEFT_OVER = Side("served IS NULL", "n_left")
+from peershelf.operators.tiles import Side, Tile, map_tiles
+from peershelf.sources.scratch import Passes, materialize
 
-
-def _with_left_over(vectors: DataFrame, served: DataFrame) -> DataFrame:
-    """The vectors of the groups that have stores outside `served`, with the columns `_LEFT_OVER` reads."""
-    marked = vectors.join(served.selectExpr(*STORE, "true AS served").distinct(), STORE, "left")
-    return lookup(marked, marked.where(_LEFT_OVER.member).groupBy(*GROUP).agg(*named(n_left="count(*)")), GROUP)
+# The first panel holds about this many sellers of every item, and each further one four times as many.
+_FIRST_SELLERS, _GROWTH = 32, 4
+# A store is settled once this share of its predictions lie within the tolerance by two standard errors.
+_SURE_SHARE = 0.95
 
 
 def approximate_nearest(vectors: DataFrame, k: int, recall: float = 0.97) -> DataFrame:
-    """Like `similarity.nearest`, finding about the share `recall` of the true neighbours in large groups."""
-    is_large = f"n_total > {limit(vectors.sparkSession, 'exactStores')}"
-    large = vectors.where(is_large)
-    exact = nearest(vectors.where(f"NOT ({is_large})"), k)
-    if large.isEmpty():
-        return exact
-
-    found = materialize(_search_cells(large, k, recall), "neighbours")
-    served = found.where(f"rank = {k}").select(*STORE)
-    repaired = nearest(_with_left_over(large, served), k, stores=_LEFT_OVER)
-    return exact.unionByName(found.join(served, STORE, "left_semi")).unionByName(repaired)
+    """Like `similarity.nearest`, but finding about the share `recall` of the true neighbours, in an inverted file.
 
-
-def _search_cells(vectors: DataFrame, k: int, recall: float) -> DataFrame:
-    """Search an inverted file: about sqrt(n) pivot stores each head a cell of the stores nearest to them.
-
-    A store looks only into the cells of its closest pivots. How many is measured per group: as many as it
-    takes to reach `recall` on a sample of stores whose true neighbours are known.
+    Pivot stores each head a cell of the stores nearest to them, and a store looks only into the cells of its
+    closest pivots. How many is measured per group: as many as it takes to reach `recall` for ten times the root
+    of its stores, whose true neighbours are looked up.
     """
-    pivots = Side(f"{uniform('store_id', 'pivot')} * sqrt(n_total) < 1", "sqrt(n_total)")
-    closest = nearest(vectors, MOST_PROBES, partners=pivots).selectExpr(*STORE, "peer_id AS cell", "rank AS probe")
-    closest = materialize(closest, "pivots")
+    closest = materialize(_rank_pivots(vectors), "pivots")
     homes = closest.where("probe = 1").selectExpr("store_id AS peer_id", *GROUP, "cell")
-
-    audited = Side(f"{uniform('store_id', 'audit')} * n_total < {AUDITED_STORES}", str(AUDITED_STORES))
-    needed = f"percentile_disc({recall}D) WITHIN GROUP (ORDER BY coalesce(probe, {MOST_PROBES + 1}))"
+    audited = Side(f"{uniform('store_id', 'audit')} * sqrt(n_total) < 10", "least(n_total, 10 * sqrt(n_total))")
     depths = (
         nearest(vectors, k, stores=audited)
-        .join(homes, ["peer_id", *GROUP], "left")
-        .join(closest, [*STORE, "cell"], "left")
+        .join(homes, ["peer_id", *GROUP])
+        .join(closest, [*STORE, "cell"])
         .groupBy(*GROUP)
-        .agg(*named(n_probes=needed))
-        .where(f"n_probes <= {MOST_PROBES}")
+        .agg(*named(n_probes=f"percentile_disc({recall}D) WITHIN GROUP (ORDER BY probe)"))
     )
 
-    visits = lookup(closest, materialize(depths, "probes"), GROUP).where("probe <= n_probes")
+    visits = lookup(closest, materialize(depths, "probes"), GROUP, "left").where("(probe > n_probes) IS NOT TRUE")
     cell = [*GROUP, "cell"]
     sizes = visits.groupBy(*cell).agg(*named(n_visitors="count(*)", n_residents="count_if(probe = 1)"))
-    return nearest(
-        match(vectors, lookup(visits, sizes, cell), STORE),
-        k,
-        keys=cell,
-        stores=Side(size="n_visitors"),
-        partners=Side("probe = 1", "n_residents"),
-    )
+    visitors = match(vectors, lookup(visits, sizes, cell), STORE)
+    return nearest(visitors, k, keys=cell, stores=Side(size="n_visitors"), partners=Side("probe = 1", "n_residents"))
 
 
-def predict_from_panel(vectors: DataFrame, rules: Rules, per_item: int = 600, min_panel_peers: int = 100) -> DataFrame:
-    """Like `prediction.predict`, with peers taken from a panel whose size does not grow with the group.
+def _rank_pivots(vectors: DataFrame) -> DataFrame:
+    """For each store, every pivot of its group as `cell`, numbered by `probe` from the most similar one.
 
-    A store joins the panel with a chance that gives each of its items about `per_item` sellers there, or all
-    sellers of a rarer item, and then counts by the inverse of that chance. Stores that find fewer than
-    `min_panel_peers` peers on the panel are predicted from all stores.
+    The stores are hashed into twice the cube root of their number of lots, and the first of each lot is a pivot.
     """
-    drawn = vectors.selectExpr("*", f"greatest(rarest_reach / {per_item}, 1D) AS stands_for")
-    panel = Side(f"{uniform('store_id', 'panel')} * stands_for < 1", "n_panel")
-    sizes = drawn.groupBy(*GROUP).agg(*named(n_panel=f"count_if({panel.member})", sampled="max(stands_for) > 1"))
-    if sizes.where("sampled").isEmpty():
-        return predict(vectors, rules)
-
-    drawn = lookup(drawn, sizes, GROUP)
-    estimates = predict(drawn, rules, partners=panel, stands_for="stands_for")
-    trusted = lookup(estimates, sizes, GROUP).where(f"NOT sampled OR n_peers >= {min_panel_peers}")
-    trusted = materialize(trusted.select(estimates.columns), "estimates")
-    return trusted.unionByName(predict(_with_left_over(drawn.where("sampled"), trusted), rules, stores=_LEFT_OVER))
+
+    def to_pivots(tile: Tile) -> dict:
+        cosine = tile.cosine("full")
+        store, pivot = np.indices(cosine.shape).reshape(2, -1)
+        return {"store_id": tile.stores.pick(store), "cell": tile.partners.pick(pivot), "cosine": cosine.ravel()}
+
+    n_lots = "ceil(2 * cbrt(n_total))"
+    lot = over([*GROUP, f"floor({uniform('store_id', 'lot')} * {n_lots})"], "xxhash64(store_id), store_id")
+    marked = vectors.select("*", *named(is_pivot=f"row_number() {lot} = 1"))
+    columns = "store_id string, cell string, cosine double"
+    pairs = map_tiles(marked, to_pivots, columns, partners=Side("is_pivot", n_lots))
+    return pairs.selectExpr(*STORE, "cell", f"row_number() {over(STORE, 'cosine DESC, cell')} AS probe")
+
+
+def predict_progressively(vectors: DataFrame, rules: Rules, tolerance: float = 0.05) -> DataFrame:
+    """Like `prediction.predict`, but each store consults ever larger panels of its group only until it is sure.
+
+    `tolerance` is the error allowed, as a share of the daily quantity of the store's best seller. A store joins a
+    panel with a chance that gives each of its items a set number of sellers there, and counts by the inverse of
+    that chance. No store is given up on: one that stays unsure ends up consulting everybody.
+    """
+    spreads = materialize(_item_spreads(vectors), "spreads")
+    passes, settled, sellers = Passes("unsettled"), [], _FIRST_SELLERS
+    unsettled = vectors.select(*STORE)
+    while not settled or not unsettled.isEmpty():
+        estimates = _consult_panel(vectors, unsettled, rules, sellers)
+        standard_error = f"spread * sqrt(greatest(1 - {sellers} / n_sellers, 0) / n_carrying)"
+        sure_share = f"avg(int(2 * {standard_error} <= {tolerance})) {over(STORE)}"
+        judged = lookup(estimates, spreads, ["item_id", *GROUP]).select(*estimates.columns, *named(sure=sure_share))
+        settled.append(materialize(judged.where(f"sure >= {_SURE_SHARE}").drop("sure"), "estimates"))
+
+        sampled = vectors.where(f"rarest_reach > {sellers}").select(*GROUP)
+        sampled = sampled.union(spreads.where(f"n_sellers > {sellers}").select(*GROUP)).distinct()
+        unsettled = passes.store(lookup(unsettled, sampled, GROUP).join(settled[-1], STORE, "left_anti"))
+        sellers *= _GROWTH
+    return reduce(DataFrame.unionByName, settled)
+
+
+def _item_spreads(vectors: DataFrame) -> DataFrame:
+    """Per group and item, over all its sellers: their number, and the deviation of its share of their best seller."""
+    cells = vectors.selectExpr(*GROUP, "max_daily_qty", "inline(cells)")
+    return cells.groupBy("item_id", *GROUP).agg(
+        *named(n_sellers="count(*)", spread="coalesce(stddev_pop(try_divide(daily_qty, max_daily_qty)), 0)")
+    )
+
+
+def _consult_panel(vectors: DataFrame, stores: DataFrame, rules: Rules, sellers: int) -> DataFrame:
+    """Predictions for `stores` from the panel that has about so many `sellers` of each item, or all of a rarer one."""
+    drawn = vectors.join(stores.selectExpr(*STORE, "true AS asks"), STORE, "left").select(
+        "*", *named(stands_for=f"greatest(rarest_reach / {sellers}, 1D)")
+    )
+    asking, panel = Side("asks", "n_asking"), Side(f"{uniform('store_id', 'panel')} * stands_for < 1", "n_panel")
+    sizes = drawn.groupBy(*GROUP).agg(*named(n_asking="count(asks)", n_panel=f"count_if({panel.member})"))
+    sized = lookup(drawn, sizes.where("n_asking > 0"), GROUP)
+    return predict(sized, rules, stores=asking, partners=panel, stands_for="stands_for")

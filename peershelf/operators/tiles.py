@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from peershelf.functions import named
 from peershelf.keys import GROUP, STORE
-from peershelf.tuning import limit
+from peershelf.tuning import limit, spread
 
 _BATCH_ROWS = 32_768
 
@@ -175,4 +175,5 @@ def map_tiles(
                     found = found.append_column(key, pa.repeat(rows[key][0], len(found)))
                 yield found.select(arrow_schema.names).cast(arrow_schema)
 
-    return placed.groupBy(*keys, "down", "across").applyInArrow(run, schema)
+    tile = [*keys, "down", "across"]
+    return spread(placed, *tile).groupBy(*tile).applyInArrow(run, schema)

@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from peershelf.config import RULES, SCHEDULE, Rules, Schedule
-from peershelf.keys import STORE_LINE
 from peershelf.models import logistic
 from peershelf.models.evaluation import accuracy
 from peershelf.models.forest import FOREST
+from peershelf.models.trials import Trial, score_test_rows
 from peershelf.operators.features import (
     FRAME_KEY,
     MODEL_FEATURES,
@@ -20,7 +20,6 @@ from peershelf.operators.features import (
     promo_indicators,
     standardise,
 )
-from peershelf.operators.joins import match
 from peershelf.plans.flow import ITEM_KEY, Chain, Outputs, Peers, with_labels, with_names
 from peershelf.session import together
 from peershelf.sources.reports import write_report
@@ -63,14 +62,8 @@ def standardised_features(
     return scaled.selectExpr(*FRAME_KEY, *(f"z_{feature}" for feature in MODEL_FEATURES))
 
 
-def _scaled_frame(frame: DataFrame, features: Sequence[str]) -> DataFrame:
-    return materialize(standardise(frame, features), "model_frame")
-
-
-def _ridge_scores(scaled: DataFrame, features: Sequence[str], target: str) -> DataFrame:
-    terms = {f"b_{feature}": f"z_{feature}" for feature in features}
-    models = logistic.fit_small_groups(scaled.where("split = 'train'"), STORE_LINE, terms, target, RIDGE_PENALTY)
-    return logistic.score(scaled.where("split = 'test'"), models, STORE_LINE, terms)
+def _ridge(features: Sequence[str], target: str) -> Trial:
+    return Trial(partial(logistic.score_batch, penalty=RIDGE_PENALTY), [f"z_{name}" for name in features], target)
 
 
 def store_ridge_scores(
@@ -84,8 +77,10 @@ def store_ridge_scores(
 ) -> DataFrame:
     """Test scores of a penalised logistic model per store, on standardised features."""
     check_model(features, target)
-    scaled = _scaled_frame(model_frame(spark, data_dir, schedule=schedule, rules=rules), features)
-    return _ridge_scores(scaled, features, target).selectExpr(*ITEM_KEY, target, "probability", "predicted")
+    scaled = standardise(model_frame(spark, data_dir, schedule=schedule, rules=rules), features)
+    scores = score_test_rows(scaled, {"probability": _ridge(features, target)}, ["item_id", target])
+    predicted = f"{logistic.predicted_class('probability')} AS predicted"
+    return scores.where("probability IS NOT NULL").selectExpr(*ITEM_KEY, target, "probability", predicted)
 
 
 def store_forest_promo_scores(
@@ -115,14 +110,18 @@ def model_accuracy(
     spark: SparkSession, data_dir: str, *, schedule: Schedule = SCHEDULE, rules: Rules = RULES
 ) -> DataFrame:
     """Test accuracy and kinds of error of both forests and the logistic model, per store."""
-    scaled = _scaled_frame(model_frame(spark, data_dir, schedule=schedule, rules=rules), MODEL_FEATURES)
-    keep = ["item_id", "label"]
-    judged = {
-        "forest": accuracy(FOREST.score_stores(scaled, ["pred_qty"], "label", keep), "label"),
-        "forest_promo": accuracy(FOREST.score_stores(scaled, MODEL_FEATURES, "label", keep), "label"),
-        "ridge": accuracy(_ridge_scores(scaled, MODEL_FEATURES, "label3"), "label3"),
+    scaled = standardise(model_frame(spark, data_dir, schedule=schedule, rules=rules), MODEL_FEATURES)
+    trials = {
+        "forest": Trial(FOREST.score_batch, ["pred_qty"], "label"),
+        "forest_promo": Trial(FOREST.score_batch, MODEL_FEATURES, "label"),
+        "ridge": _ridge(MODEL_FEATURES, "label3"),
     }
-    return reduce(DataFrame.union, (rows.selectExpr(f"'{model}' AS model", "*") for model, rows in judged.items()))
+    verdicts = f"""stack(3,
+        'forest', label, int(forest > 0.5),
+        'forest_promo', label, int(forest_promo > 0.5),
+        'ridge', label3, {logistic.predicted_class("ridge")}) AS (model, truth, predicted)"""
+    scores = score_test_rows(scaled, trials, ["item_id", "label", "label3"]).selectExpr("*", verdicts)
+    return accuracy(scores.where("predicted IS NOT NULL"), "truth", ["model"])
 
 
 def model_comparison(
@@ -142,16 +141,20 @@ def model_comparison(
     into a folder `reports/model_comparison/<time of the run>`.
     """
     check_model(features, target, forest_target)
-    scaled = _scaled_frame(model_frame(spark, data_dir, schedule=schedule, rules=rules), features)
-
-    def verdict(model: str) -> list[str]:
-        return [f"probability AS {model}_probability", f"predicted AS {model}_predicted"]
-
+    scaled = standardise(model_frame(spark, data_dir, schedule=schedule, rules=rules), features)
+    trials = {
+        "logit_probability": _ridge(features, target),
+        "forest_probability": Trial(FOREST.score_batch, features, forest_target),
+    }
     facts = ["store_name", "item_name", "pred_qty", "real_qty", *dict.fromkeys([forest_target, target])]
-    logit = _ridge_scores(scaled, features, target).selectExpr(*ITEM_KEY, *facts, *verdict("logit"))
-    forest = FOREST.score_stores(scaled, features, forest_target, ["item_id"]).selectExpr(*ITEM_KEY, *verdict("forest"))
-    both = match(logit, forest, [*STORE_LINE, "item_id"])
-    comparison = materialize(both.selectExpr("*", "logit_predicted != forest_predicted AS disagree"), "comparison")
+    both = score_test_rows(scaled, trials, ["item_id", *facts]).where("logit_probability IS NOT NULL")
+    judged = both.selectExpr(
+        *ITEM_KEY,
+        *facts,
+        *("logit_probability", f"{logistic.predicted_class('logit_probability')} AS logit_predicted"),
+        *("forest_probability", "int(forest_probability > 0.5) AS forest_predicted"),
+    )
+    comparison = materialize(judged.selectExpr("*", "logit_predicted != forest_predicted AS disagree"), "comparison")
 
     folder = f"{Outputs(spark, output_dir).folder}/reports/model_comparison/{datetime.now(UTC):%Y%m%d-%H%M%S-%f}"
     reports = {

@@ -46,10 +46,16 @@ def nearest_stores(
 
 
 def approx_nearest_stores(
-    spark: SparkSession, data_dir: str, *, k: int = 5, period: date = SCHEDULE.train_period, rules: Rules = RULES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = 5,
+    recall: float = 0.97,
+    period: date = SCHEDULE.train_period,
+    rules: Rules = RULES,
 ) -> DataFrame:
-    """Like `nearest_stores`, but searching an index in types too large to compare all their stores."""
-    return approximate_nearest(Peers.open(spark, data_dir, [period], rules).vectors, k).selectExpr(*_NEIGHBOUR)
+    """About the share `recall` of the `nearest_stores`, from an index, for types too large to compare all pairs."""
+    return approximate_nearest(Peers.open(spark, data_dir, [period], rules).vectors, k, recall).selectExpr(*_NEIGHBOUR)
 
 
 def threshold_coverage(

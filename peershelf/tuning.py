@@ -1,6 +1,6 @@
 """Bounds on what a single task is given. Override one with `--conf spark.peershelf.<name>=<value>`."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULTS = {
     # Input smaller than one scan partition needs no guard against skew.
@@ -8,16 +8,23 @@ DEFAULTS = {
     # Most rows of one key that are sorted in one task.
     "taskRows": 2_000_000,
     # Most stores, and most store-item cells, on one side of a similarity tile.
-    "blockStores": 2048,
+    "blockStores": 1024,
     "blockCells": 4_000_000,
-    # Groups of up to this many stores are searched exactly, since building an index only pays for large ones.
-    "exactStores": 20_000,
-    # Size of the sample that gives an iterative model its starting point.
+    # Size of the sample that gives a classifier its starting point; it is then fitted on all rows.
     "pilotRows": 100_000,
-    "pilotStores": 4096,
 }
 
 
 def limit(spark: SparkSession, name: str) -> int:
     """The session's value of a bound."""
     return int(spark.conf.get(f"spark.peershelf.{name}", str(DEFAULTS[name])))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that cost far more to work on than their size suggests by `keys`, over at least all cores.
+
+    The count is explicit, because adaptive execution would merge the partitions by their bytes.
+    """
+    spark = rows.sparkSession
+    planned = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, int(planned or 1)), *keys)

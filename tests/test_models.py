@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from peershelf.keys import STORE_LINE, TYPE_LINE
-from peershelf.models import logistic
+from peershelf.models import clusters, logistic
 from peershelf.models.clusters import cluster_stores
 from peershelf.models.forest import FOREST, best_cuts
 from peershelf.operators.features import MODEL_FEATURES
@@ -18,7 +18,7 @@ from peershelf.plans.comparison import queries
 from peershelf.plans.flow import ITEM_KEY, Outputs
 from peershelf.plans.peers.queries import store_type_clusters
 from peershelf.plans.predictions.queries import latent_demand_model
-from peershelf.plans.scoring.queries import pooled_logit_scores
+from peershelf.plans.scoring.queries import pooled_logit_scores, store_logit_fit
 from peershelf.session import together
 from peershelf.sources.reports import read_report
 from tests.compare import assert_same_rows, values
@@ -63,6 +63,23 @@ def test_newton_reaches_each_groups_optimum_even_when_separable_or_collinear(gro
         assert np.abs(slope(rows[:, :2], rows[:, 2], coefficients, 1e-6)).max() < 1e-8
 
 
+def test_fits_that_do_not_converge_raise(monkeypatch):
+    random = np.random.default_rng(0)
+    monkeypatch.setattr(logistic, "MAX_STEPS", 1)
+    monkeypatch.setattr(clusters, "MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        logistic.newton(np.array([[0.0], [1.0]]), np.array([0.0, 1.0]), np.array([2]), 1e-6)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        clusters.kmeans(random.random((200, 2)), np.ones(200), 5, random)
+
+
+def test_the_stored_fit_of_each_store_adds_up_to_its_top_sellers(spark, tiny_dir, tmp_path):
+    models = store_logit_fit(spark, tiny_dir, output_dir=str(tmp_path))
+    fitted = Outputs(spark, str(tmp_path)).read("training_fit").groupBy(*STORE_LINE)
+    sums = fitted.agg(F.count("*").alias("n_rows"), F.sum("probability").alias("n_top"))
+    assert_same_rows(sums, models.selectExpr(*STORE_LINE, "n_rows", "double(n_top) AS n_top"), atol=1e-6)
+
+
 def test_a_group_larger_than_its_pilot_is_fitted_on_all_rows(frame, tight_spark):
     random = np.random.default_rng(2)
     x = random.normal(3, 2, (4000, 1))
@@ -207,13 +224,13 @@ def plain_kmeans_cost(points: np.ndarray, k: int, seed: int) -> float:
 @pytest.mark.parametrize("session", ["spark", "tight_spark"])
 def test_clusters_are_about_as_tight_as_plain_kmeans(request, session, data_dir, sql, tmp_path):
     spark = request.getfixturevalue(session)
-    clusters = store_type_clusters(spark, data_dir, output_dir=str(tmp_path)).toPandas()
+    members = store_type_clusters(spark, data_dir, output_dir=str(tmp_path)).toPandas()
     stored = Outputs(spark, str(tmp_path)).read("cluster_means").toPandas()
     best = 0.0
     for line, sold in sql.frame("item_daily", APRIL_1).query("qty > 0").groupby("line_id"):
         units = sold.pivot_table("qty", "store_id", "item_id", "max", 0.0)
         mix = units.div(units.sum(axis=1), axis=0)
-        found = clusters[clusters.line_id == line].set_index("store_id").loc[mix.index]
+        found = members[members.line_id == line].set_index("store_id").loc[mix.index]
         means = mix.groupby(found.cluster).mean()
         distances = ((mix.to_numpy()[:, None] - means.to_numpy()) ** 2).sum(axis=2)
         k = min(12, len(mix.drop_duplicates()))
@@ -223,7 +240,7 @@ def test_clusters_are_about_as_tight_as_plain_kmeans(request, session, data_dir,
         assert (found.distance <= distances.min(axis=1) + 1e-12).mean() >= 0.98
         assert np.allclose(stored[stored.line_id == line].pivot_table("share", "cluster", "item_id"), means)
         best += min(plain_kmeans_cost(mix.to_numpy(), k, seed) for seed in range(10))
-    assert clusters.distance.sum() <= 1.25 * best
+    assert members.distance.sum() <= 1.25 * best
 
 
 def test_a_line_with_few_distinct_mixes_gets_fewer_clusters(frame):
@@ -234,9 +251,13 @@ def test_a_line_with_few_distinct_mixes_gets_fewer_clusters(frame):
     ]
 
 
-def test_latent_factors_beat_the_group_mean_on_the_next_period(spark, data_dir, sql):
+def test_latent_factors_beat_the_group_mean_on_the_next_period(spark, data_dir, sql, tmp_path):
     predicted = latent_demand_model(spark, data_dir).toPandas()
-    assert_same_rows(latent_demand_model(spark, data_dir), predicted)
+    assert_same_rows(latent_demand_model(spark, data_dir, output_dir=str(tmp_path)), predicted)
+    stores, items = (Outputs(spark, str(tmp_path)).read(name).toPandas() for name in ("store_factors", "item_factors"))
+    cells = predicted.merge(stores.merge(items, on=TYPE_LINE), validate="1:1")
+    products = (np.stack(cells.factors_x) * np.stack(cells.factors_y)).sum(axis=1)
+    assert len(cells) == len(predicted) and np.allclose(cells.pred_tf, cells.level + products)
 
     seen = sql.frame("store_item_tfidf", APRIL_1)
     groups = seen.groupby(TYPE_LINE).agg(

@@ -7,16 +7,18 @@ import numpy as np
 import pytest
 
 from peershelf.config import RULES
-from peershelf.keys import GROUP
+from peershelf.keys import GROUP, STORE_LINE
 from peershelf.operators import approximate, prediction, similarity
 from peershelf.operators.graph import settle_links
 from peershelf.operators.tiles import map_tiles, store_vectors
-from peershelf.plans.peers.queries import approx_nearest_stores
+from peershelf.plans.peers.queries import approx_nearest_stores, nearest_stores
 from peershelf.plans.predictions.queries import approx_peer_predictions
 from peershelf.sources.scratch import materialize
-from tests.compare import assert_same_rows, values
+from tests.compare import values
 from tests.made_up import APRIL_1, ONE_GROUP
 
+pytestmark = pytest.mark.usefixtures("shared_preparation")
+
 
 @pytest.fixture
 def vectors(frame, spark):
@@ -107,35 +109,49 @@ def test_long_chains_of_links_settle_on_their_least_store(frame):
     assert values(settled, "store_id", "link") == expected
 
 
-def test_the_cell_search_finds_most_true_neighbours(vectors, spark):
-    session = spark.newSession()
-    session.conf.set("spark.peershelf.exactStores", 100)
+def share_of_hits(found, exact) -> float:
+    """Found neighbours at least as similar as the store's last true one, against the number of true ones."""
+    limits = exact.groupby(STORE_LINE).cosine.min().rename("limit")
+    return found.join(limits, STORE_LINE).eval("cosine >= limit - 1e-9").sum() / len(exact)
+
+
+def test_the_cell_search_finds_about_the_share_of_neighbours_asked_for(vectors):
     loners = np.eye(32)[[30, 30, 31]]
-    stores = vectors(np.vstack([np.pad(chain_of_stores(1500), ((0, 0), (0, 2))), loners]), session)
+    stores = vectors(np.vstack([np.pad(chain_of_stores(1500), ((0, 0), (0, 2))), loners]))
     exact = similarity.nearest(stores, 5).toPandas()
-    found = approximate.approximate_nearest(stores, 5).toPandas()
+    for recall in (0.8, 0.97):
+        found = approximate.approximate_nearest(stores, 5, recall).toPandas()
+        assert recall - 0.03 < share_of_hits(found, exact) < min(recall + 0.15, 1)
+
 
-    hits = found.merge(exact, on=["store_id", "peer_id"])
-    assert 0.93 * len(exact) < len(hits) < len(exact)
-    assert hits.cosine_x.to_numpy() == pytest.approx(hits.cosine_y, abs=1e-11)
-    assert sorted(zip(found.store_id, found["rank"])) == sorted(zip(exact.store_id, exact["rank"]))
+def test_approximate_neighbours_have_exact_cosines_and_gapless_ranks(spark, dirty_dir, dirty_sql):
+    found = approx_nearest_stores(spark, dirty_dir).toPandas()
+    assert share_of_hits(found, dirty_sql.frame("nearest_stores", APRIL_1)) >= 0.9
+    pairs = nearest_stores(spark, dirty_dir, k=100).toPandas()
+    both = found.merge(pairs, "left", [*STORE_LINE, "peer_id"], suffixes=("", "_exact"), validate="1:1")
+    assert both.cosine.to_numpy() == pytest.approx(both.cosine_exact, abs=1e-11)
+    assert (both["rank"] == both.groupby(STORE_LINE).rank_exact.rank()).all() and both["rank"].max() == 5
 
 
-def test_panel_predictions_are_close_and_leave_no_store_out(vectors):
+def test_progressive_predictions_are_close_and_leave_no_store_out(vectors):
     oddballs = np.zeros((2, 30))
     oddballs[:, :10] = [0.1] * 9 + [1]
     stores = vectors(np.vstack([chain_of_stores(2500), oddballs]))
     exact = prediction.predict(stores, RULES).toPandas()
-    estimated = approximate.predict_from_panel(stores, RULES, per_item=300).toPandas()
+    estimated = approximate.predict_progressively(stores, RULES).toPandas()
 
     both = estimated.merge(exact, "left", ["store_id", "item_id", "carried"], validate="1:1")
     error = (both.pred_qty_x - both.pred_qty_y).abs()
-    assert error.notna().all() and error.max() > 0
+    assert error.notna().all() and both.n_peers_x.sum() < 0.6 * both.n_peers_y.sum()
     assert set(estimated.store_id) == set(exact.store_id) and len(estimated) > 0.99 * len(exact)
     assert (error <= 0.05 * 6).mean() > 0.98
 
 
-def test_small_groups_are_not_approximated(spark, data_dir, sql):
-    assert_same_rows(approx_nearest_stores(spark, data_dir), sql.table("nearest_stores", APRIL_1))
-    estimated = approx_peer_predictions(spark, data_dir)
-    assert_same_rows(estimated, sql.frame("threshold_predictions", APRIL_1).query("threshold == 90")[estimated.columns])
+def test_approximate_predictions_keep_their_tolerance(spark, dirty_dir, dirty_sql):
+    exact = dirty_sql.frame("threshold_predictions", APRIL_1).query("threshold == 90")
+    best_sellers = dirty_sql.frame("store_item_tfidf", APRIL_1).groupby(STORE_LINE).max_daily_qty.max()
+    estimated = approx_peer_predictions(spark, dirty_dir).toPandas().join(best_sellers, STORE_LINE)
+    both = estimated.merge(exact, on=[*STORE_LINE, "item_id", "carried"], validate="1:1")
+    assert len(estimated) == len(both) >= 0.95 * len(exact)
+    assert len(both.groupby(STORE_LINE)) == len(exact.groupby(STORE_LINE))
+    assert ((both.pred_qty_x - both.pred_qty_y).abs() <= 0.05 * both.max_daily_qty.abs()).mean() >= 0.95
