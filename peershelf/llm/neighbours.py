@@ -5,8 +5,8 @@ its `radius`, and the `alignment` of the direction with its own code. The produc
 divided by the alignment, estimates their cosine without bias and with a known error. Only vectors whose lower
 bound can still reach a query's best are measured exactly, in the task that holds them.
 
-Every code is scanned for every query. Queries are broadcast in blocks of bounded size, and a task returns `k`
-rows per query.
+Every code is scanned for every query. Queries are broadcast in blocks of bounded size, and only the `k` best rows
+per query leave a task.
 """
 
 from collections.abc import Iterator
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from peershelf.functions import named
 from peershelf.llm import corpus
-from peershelf.sources.scratch import materialize
+from peershelf.sources.scratch import Scratch, materialize
 
 # Queries and codes compared at once, and the numbers in one step of exact measuring or in a sample.
 _TILE_QUERIES, _TILE_CODES, _STEP_NUMBERS = 256, 2048, 2**21
@@ -60,9 +60,11 @@ class Quantiser:
 
 def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 10, **search_options) -> DataFrame:
     """For the rows whose `vec_id` meets the condition `is_query`, their `k` nearest other rows, as in `search`."""
-    usable = materialize(usable_vectors(vectors), "vectors")
-    quantiser = Quantiser.fit(usable)
-    return search(build_index(usable, quantiser), usable.where(is_query), quantiser, k, **search_options)
+    with Scratch(vectors.sparkSession, "vectors") as scratch:
+        usable = scratch.store(usable_vectors(vectors))
+        quantiser = Quantiser.fit(usable)
+        index = scratch.store(build_index(usable, quantiser))
+        return search(index, index.where(is_query), quantiser, k, **search_options)
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -124,15 +126,15 @@ def search(
                         shortlist.consider(codes)
             yield from (shortlist.rows() for shortlist in shortlists)
 
-        stored = materialize(index.mapInArrow(scan, "query_id bigint, vec_id bigint, score double"), "neighbours")
+        found = index.mapInArrow(scan, "query_id bigint, vec_id bigint, score double")
+        rank = "row_number() OVER (PARTITION BY query_id ORDER BY score, vec_id) AS rank"
+        stored = materialize(found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}"), "neighbours")
         shared.release()
         return stored
 
     query_bytes = str(16 * width + 4 * bits + 24 * k)
     blocks = corpus.blocks(queries.select("vec_id", "embedding"), ["vec_id"], query_bytes, block_bytes)
-    found = reduce(DataFrame.unionByName, map(search_block, blocks))
-    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score, vec_id) AS rank"
-    return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
+    return reduce(DataFrame.unionByName, map(search_block, blocks))
 
 
 class Codes:
