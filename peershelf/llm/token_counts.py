@@ -33,8 +33,8 @@ def context_limits(histogram: DataFrame) -> DataFrame:
 
     - `n_docs`, `docs_cut`: documents of exactly that length, and longer ones.
     - `tokens_kept`, `tokens_cut`: what truncating every document at the limit keeps and loses.
-    - `share_whole`: the share of documents that fit. The p-quantile of the lengths is the least limit at which
-      it reaches p.
+    - `share_whole`: the share of documents that fit.
+    - `percentiles`: those of 1 to 100 whose length this is, because `share_whole` first reaches them here.
     - `total_docs`, `total_tokens`: the whole corpus.
     """
     histogram = materialize(histogram.groupBy("n_tokens").agg(*named(n_docs="sum(n_docs)")), "lengths")
@@ -45,22 +45,18 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     longer = _suffix_sum(counts, "n_docs").selectExpr(
         "context_limit", "n_docs", "running - n_docs AS docs_cut", "total AS total_docs"
     )
+    first, last = (f"int(100 * (total_docs - {left}) DIV total_docs)" for left in ("docs_cut - n_docs", "docs_cut"))
     # Each step down in the limit costs every document that is cut one more token.
     return _suffix_sum(longer, "docs_cut").select(
         "context_limit",
         "n_docs",
         "docs_cut",
         *named(tokens_kept="total - running", tokens_cut="running", share_whole="(total_docs - docs_cut) / total_docs"),
+        *named(percentiles=f"slice(sequence(1, 100), {first} + 1, {last} - {first})"),
         "total_docs",
         *named(total_tokens="total"),
     )
 
 
-def length_quantiles(limits: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
-    """One row with the columns `p<percent>`: the least length that so many of the documents do not exceed."""
-    reached = "100 * (total_docs - docs_cut) >= greatest({} * total_docs, 1)"
-    return limits.agg(*named(**{f"p{p}": f"min(if({reached.format(p)}, context_limit, NULL))" for p in percents}))
-
-
 def _suffix_sum(limits: DataFrame, column: str) -> DataFrame:
     return sliced_running_total(limits, [], ["-context_limit"], column)

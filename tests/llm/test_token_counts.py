@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from peershelf.llm import tokens
 from peershelf.llm.queries import token_budget
-from peershelf.llm.token_counts import context_limits, length_histogram, length_quantiles
+from peershelf.llm.token_counts import context_limits, length_histogram
 from tests.compare import values
 from tests.llm.made_up import as_binary, prose
 
@@ -49,8 +49,8 @@ def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
 
 def test_every_limit_agrees_with_truncating_each_document(spark, data_dir, corpus_sql, plain_ids):
     lengths = np.array([len(plain_ids(text)) for text in corpus_sql("FROM documents")["text"].to_pylist()])
-    report = token_budget(spark, data_dir)
-    found, limits = report.toPandas().sort_values("context_limit"), np.arange(lengths.max() + 1)[:, None]
+    found = token_budget(spark, data_dir).toPandas().sort_values("context_limit")
+    limits = np.arange(lengths.max() + 1)[:, None]
     expected = {
         "context_limit": limits[:, 0],
         "n_docs": (lengths == limits).sum(axis=1),
@@ -61,9 +61,9 @@ def test_every_limit_agrees_with_truncating_each_document(spark, data_dir, corpu
         "total_docs": len(lengths),
         "total_tokens": lengths.sum(),
     }
-    assert [name for name in found.columns if (found[name] != expected[name]).any()] == []
-    quantiles = np.quantile(lengths, [0, 0.5, 0.99, 1], method="inverted_cdf")
-    assert list(length_quantiles(report, (0, 50, 99, 100)).first()) == quantiles.tolist()
+    assert [name for name in expected if (found[name] != expected[name]).any()] == []
+    percentiles = [(percent, row.context_limit) for row in found.itertuples() for percent in row.percentiles]
+    assert percentiles == [(p, np.sort(lengths)[(p * len(lengths) - 1) // 100]) for p in range(1, 101)]
 
 
 def test_odd_rows_count_and_histograms_can_be_stacked(corpus):
