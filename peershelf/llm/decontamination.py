@@ -7,7 +7,7 @@ size, and a benchmark of several blocks takes as many passes over the corpus.
 Words are runs of ASCII letters, digits and all non-ASCII characters, with A-Z lower-cased.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -52,14 +52,12 @@ def find_overlaps(
     item_bytes = "length(text) + coalesce(length(item_id), 0) + 8"
     texts = corpus.keyed_texts(docs)
 
-    def search_block(block: pa.Table) -> DataFrame:
+    passes = []
+    for block in corpus.blocks(items, ["xxhash64(text)"], item_bytes, block_bytes):
         windows = corpus.PerWorker(docs.sparkSession, Windows, block, window)
-        found = corpus.map_texts(texts, lambda shard: search_shard(shard, windows.get()), _FOUND, shard_bytes)
-        stored = materialize(found, "overlaps")
+        found = corpus.map_texts(texts, partial(_search_shard_for, windows), _FOUND, shard_bytes)
+        passes.append(materialize(found.where("size(spans) > 0") if passes else found, "overlaps"))
         windows.release()
-        return stored
-
-    passes = [search_block(block) for block in corpus.blocks(items, ["xxhash64(text)"], item_bytes, block_bytes)]
     return (
         reduce(DataFrame.unionByName, passes)
         .groupBy(*corpus.TEXT_KEY, "n_words")
@@ -115,6 +113,10 @@ class Windows:
         return counts, self._owners[ranges(self._owner_bounds[windows], counts)]
 
 
+def _search_shard_for(windows: corpus.PerWorker[Windows], texts: pa.Array) -> dict:
+    return search_shard(texts, windows.get())
+
+
 def search_shard(texts: pa.Array, windows: Windows) -> dict:
     """Index one shard, and return each text's number of words, the items found in it and its merged spans."""
     words = Words.split(texts, NOT_ALPHANUMERIC)

@@ -53,7 +53,8 @@ def test_a_shard_gives_the_hits_of_a_plain_scan(texts, benchmark, width):
     for text, found in zip(texts, pa.table(search_shard(as_binary(texts), Windows(block, width))).to_pylist()):
         hit = [word for span in found["spans"] for word in range(span["first_word"], span["end_word"])]
         expected_hit, expected_items = plain_hits(text, benchmark, width)
-        assert (found["n_words"], hit, set(found["item_ids"])) == (len(words_of(text)), sorted(expected_hit), expected_items)
+        assert found["n_words"] == len(words_of(text))
+        assert (hit, set(found["item_ids"])) == (sorted(expected_hit), expected_items)
         assert len(found["spans"]) == sum(word - 1 not in expected_hit for word in expected_hit)
 
 
@@ -77,7 +78,7 @@ def test_blocks_and_shards_of_any_size_give_the_same_spans(corpus, items):
 
 def test_odd_rows_and_a_very_long_text(corpus, items):
     long = f"{prose(400_000, 3)} short ITEM"
-    docs = corpus([(1, None), (2, ""), (None, "a short item"), (4, "nameless"), (4, "nameless"), (4, "fine"), (5, long)])
+    docs = corpus([(1, None), (2, ""), (None, "a short item"), *[(4, "nameless")] * 2, (4, "fine"), (5, long)])
     benchmark = items([(7, "Short, item!"), (7, "short item"), (None, "nameless"), (8, None), (9, " ... ")])
     assert values(find_overlaps(docs, benchmark), "doc_id", "n_words", "n_hit", "item_ids") == [
         (None, 3, 2, ["7"]), (1, 0, 0, []), (2, 0, 0, []), (4, 1, 0, []), (4, 1, 1, []), (5, 400_002, 2, ["7"])
