@@ -23,7 +23,7 @@ from peershelf.sources.scratch import Passes
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the compression classifier rejects. Null and empty texts score as typical ones."""
+    """Drop the documents that the compression classifier rejects. Null and empty texts score as passable ones."""
     model = fit_quality(docs, read_table(spark, sf_dir, "labels").where(f"NOT {HELD_OUT}"))
     return keep_good(docs, model, MIN_QUALITY)
 

@@ -3,7 +3,7 @@
 One Zstandard dictionary is trained on good text and one on bad. A text's advantage is the bytes that the good
 dictionary saves over the bad one, per byte of text; a logistic curve fitted on other labelled texts turns it
 into a probability (Platt, 1999). A dictionary only helps until a frame has history of its own, so whole texts
-are compressed in short frames. That keeps long and short texts on one scale.
+are compressed in short, even frames. That keeps long and short texts on one scale.
 """
 
 import zlib
@@ -24,25 +24,26 @@ _FRAME_BYTES = 384
 _LEVEL = 3
 # What one text gives to a dictionary at most, so that long texts do not crowd out the others.
 _TRAINING_LINES, _TRAINING_LINE_BYTES = 10, 512
-# A few words prove little, so every text is scored as if it also held this many bytes of typical text.
-_PRIOR_BYTES = 128
+# A few words prove little, so every text is scored as if it also held some bytes of passable text: such as
+# beats only this share of the good texts.
+_PRIOR_BYTES, _PASSABLE_SHARE = 96, 0.05
 # Penalty on the curve's slope per standard deviation; it keeps the slope finite where the classes do not overlap.
 _PENALTY = 0.01
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The `dictionaries` for bad and for good text, the typical advantage, and the logistic curve."""
+    """The `dictionaries` for bad and for good text, the advantage of passable text, and the logistic curve."""
 
     dictionaries: tuple[bytes, bytes]
-    typical: float
+    passable: float
     intercept: float
     slope: float
 
     def score(self, text: Column) -> Column:
-        """The probability that a text is good. A null or empty one gets that of a typical text."""
+        """The probability that a text is good. A null or empty one gets that of a passable text."""
         n_bytes = F.coalesce(F.octet_length(text), F.lit(0)).cast("double")
-        advantage = _advantage(_bytes_saved(text, self.dictionaries), n_bytes, self.typical)
+        advantage = _advantage(_bytes_saved(text, self.dictionaries), n_bytes, self.passable)
         return 1 / (1 + F.exp(-(self.intercept + self.slope * advantage)))
 
 
@@ -72,8 +73,8 @@ def fit_quality(
         measures = _bytes_saved(F.col("text"), dictionaries), F.octet_length("text"), "label"
         measured = np.array(sorted(sample.where("calibrates").select(*measures).collect()), float).reshape(-1, 3)
     saved, n_bytes, quality = measured.T
-    typical = float(np.median(saved / n_bytes)) if len(measured) else 0.0
-    return QualityModel(dictionaries, typical, *_fit_curve(_advantage(saved, n_bytes, typical), quality))
+    passable = float(np.quantile((saved / n_bytes)[quality == 1], _PASSABLE_SHARE)) if quality.any() else 0.0
+    return QualityModel(dictionaries, passable, *_fit_curve(_advantage(saved, n_bytes, passable), quality))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -86,8 +87,8 @@ def keep_good(docs: DataFrame, model: QualityModel, min_score: float) -> DataFra
     return docs.where(model.score(F.col("text")) >= min_score)
 
 
-def _advantage(saved, n_bytes, typical: float):
-    return (saved + typical * _PRIOR_BYTES) / (n_bytes + _PRIOR_BYTES)
+def _advantage(saved, n_bytes, passable: float):
+    return (saved + passable * _PRIOR_BYTES) / (n_bytes + _PRIOR_BYTES)
 
 
 def _bytes_saved(text: Column, dictionaries: tuple[bytes, bytes]) -> Column:
@@ -101,7 +102,8 @@ def _bytes_saved(text: Column, dictionaries: tuple[bytes, bytes]) -> Column:
         )
 
         def saved(whole: bytes) -> int:
-            frames = (whole[at : at + _FRAME_BYTES] for at in range(0, len(whole), _FRAME_BYTES))
+            size = len(whole) // (len(whole) // _FRAME_BYTES + 1) + 1
+            frames = (whole[at : at + size] for at in range(0, len(whole), size))
             return sum(len(bad(frame)) - len(good(frame)) for frame in frames)
 
         return pa.array([saved(whole.as_py() or b"") for whole in texts], pa.int64())
@@ -111,7 +113,8 @@ def _bytes_saved(text: Column, dictionaries: tuple[bytes, bytes]) -> Column:
 
 def _train_dictionaries(sample: DataFrame, size: int) -> tuple[bytes, bytes]:
     """Train on lines drawn from each text. Lines that several texts share are furniture, and tell nothing."""
-    drawn = f"transform(split(text, '\\n'), (line, at) -> (hash(at), left(binary(line), {_TRAINING_LINE_BYTES}) AS line))"
+    excerpt = f"left(binary(line), {_TRAINING_LINE_BYTES})"
+    drawn = f"transform(split(text, '\\n'), (line, at) -> (hash(at), {excerpt} AS line))"
     texts = sample.selectExpr("label", f"slice(array_sort({drawn}).line, 1, {_TRAINING_LINES})").collect()
     holders = Counter(line for _, lines in texts for line in set(lines))
     bad, good = (

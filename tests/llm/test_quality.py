@@ -55,7 +55,7 @@ def test_the_whole_of_a_very_long_text_counts(corpus, model):
 
 
 def test_odd_rows_are_scored_and_filtered_with_their_columns(corpus, model):
-    docs = corpus([(1, None), (2, ""), (None, prose(99, 500)), (4, prose(99, 501)), (4, prose(99, 501)), (5, junk(99, 9))])
+    docs = corpus([(1, None), (2, ""), (None, prose(99, 500)), *[(4, prose(99, 501))] * 2, (5, junk(99, 9))])
     kept = keep_good(docs, model, 0.3)
     assert kept.columns == docs.columns
     assert values(kept, "doc_id", "score") == [(doc_id, "mine") for doc_id in (None, 1, 2, 4, 4)]
