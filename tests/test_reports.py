@@ -158,7 +158,8 @@ def test_each_till_line_is_charged_once_to_the_first_test_it_fails(spark, tmp_pa
 
 
 def test_the_backtest_leaves_unsold_items_out_of_its_errors(spark, tmp_path, predictions, next_sales):
-    predictions([(APRIL_1, "V1", *row) for row in [("a", 4.0, 1.0), ("b", 1.0, 4.0), ("c", 9.0, 9.0), ("d", 1.0, None)]])
+    items = [("a", 4.0, 1.0), ("b", 1.0, 4.0), ("c", 9.0, 9.0), ("d", 1.0, None)]
+    predictions([(APRIL_1, "V1", *item) for item in items])
     next_sales([(APRIL_16, "V1", "a", 10.0), (APRIL_16, "V1", "b", 20.0), (APRIL_16, "V1", "d", None)])
     errors = prediction_backtest(spark, write_warehouse(tmp_path))
     assert values(errors, *errors.columns[2:]) == [
@@ -184,8 +185,8 @@ def test_promotion_indicators_keep_negative_levels_and_look_a_month_ahead(spark,
 def test_the_model_frame_needs_complete_training_rows_and_both_labels_twice(spark, tmp_path, predictions, next_sales):
     # Of each store's items, a and b are top sellers and b is not carried. V2 has no planners' labels for c.
     cells = [(store, item) for store in ("V1", "V2") for item in "abc"]
-    predictions([(period, *cell, 2.0, None if "b" in cell else 1.0) for period in (APRIL_1, APRIL_16) for cell in cells])
-    next_sales([(period, *cell, 2.0 if "c" in cell else 4.0) for period in (APRIL_16, MAY_1) for cell in cells])
+    predictions([(start, *cell, 2.0, None if "b" in cell else 1.0) for start in (APRIL_1, APRIL_16) for cell in cells])
+    next_sales([(start, *cell, 2.0 if "c" in cell else 4.0) for start in (APRIL_16, MAY_1) for cell in cells])
     judged = [("V1", "a", 0), (" V1", "a", 1), ("V1", "b", 1), ("V1", "c", 0), ("V2", "a", 1), ("V2", "c", None)]
     folder = write_warehouse(
         tmp_path,

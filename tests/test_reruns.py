@@ -38,11 +38,12 @@ def refuse(*arguments):
     raise OSError("refused")
 
 
-def test_stored_models_advise_from_the_scoring_periods_till_data_alone(spark, tiny_dir, tiny_sql, tmp_path, monkeypatch):
+def test_stored_models_advise_from_the_scoring_period_alone(spark, tiny_dir, tiny_sql, tmp_path, monkeypatch):
     models = str(tmp_path / "models")
     store_logit_fit(spark, tiny_dir, output_dir=models)
     listed = recommendation_list(spark, tiny_dir, schedule=Schedule(score_period=MAY_1))
-    may = with_till_rows(tiny_dir, tmp_path / "may", (field("oper_date") >= MAY_1) & (field("oper_date") < date(2021, 5, 16)))
+    in_period = (field("oper_date") >= MAY_1) & (field("oper_date") < date(2021, 5, 16))
+    may = with_till_rows(tiny_dir, tmp_path / "may", in_period)
     model_files = sorted(Path(models).rglob("*"))
 
     monkeypatch.setattr(flow.logistic, "fit_small_groups", refuse)
@@ -51,7 +52,8 @@ def test_stored_models_advise_from_the_scoring_periods_till_data_alone(spark, ti
     assert_same_rows(verdicts.where("kind IS NOT NULL").select(*ITEM_KEY, "kind"), listed.select(*ITEM_KEY, "kind"))
 
     expected = tiny_sql.frame("item_predictions", MAY_1).merge(tiny_sql.frame("store_logit_fit"), "left", STORE_LINE)
-    expected["probability"] = (1 + np.tanh(expected.eval("intercept + b_tfidf * pred_tfidf + b_qty * pred_qty") / 2)) / 2
+    linear = expected.eval("intercept + b_tfidf * pred_tfidf + b_qty * pred_qty")
+    expected["probability"] = (1 + np.tanh(linear / 2)) / 2
     columns = [*ITEM_KEY, "pred_qty", "real_qty", "probability"]
     assert_same_rows(verdicts.select(*columns), expected[columns], rtol=1e-5, atol=2e-6)
     laws = "(kind <=> 'add') = (out_item_id IS NOT NULL)", f"model_period <=> nvl2(predicted, DATE '{APRIL_1}', NULL)"
@@ -69,7 +71,9 @@ def test_missing_or_foreign_models_stop_the_advice_before_any_write(spark, tiny_
     assert not (tmp_path / "out").exists()
 
 
-@pytest.mark.parametrize(("job", "period"), [(training_set, APRIL_1), (scoring_set, MAY_1), (recommendation_list, None)])
+@pytest.mark.parametrize(
+    ("job", "period"), [(training_set, APRIL_1), (scoring_set, MAY_1), (recommendation_list, None)]
+)
 def test_a_selection_gives_that_slice_of_a_full_run(spark, data_dir, sql, job, period):
     assert_same_rows(job(spark, data_dir, selection=PART), sql.frame(job.__name__, period).query(IN_PART))
 
@@ -100,7 +104,8 @@ def test_a_rollover_prepares_one_period_and_equals_a_fresh_run(spark, tiny_dir,
     outputs = Outputs(spark, str(tmp_path / "out"))
     changes = queries.half_month_rollover(spark, tiny_dir, output_dir=outputs.folder)
     later = recommendation_list(spark, tiny_dir, schedule=Schedule(APRIL_16, MAY_1)).toArrow()
-    for period, when, expected in [(APRIL_16, "before", tiny_sql.table("recommendation_list")), (MAY_1, "after", later)]:
+    earlier = tiny_sql.table("recommendation_list")
+    for period, when, expected in [(APRIL_16, "before", earlier), (MAY_1, "after", later)]:
         assert_same_rows(outputs.read("recommendation_list", period).drop("period_start", "run"), expected)
         side = changes.selectExpr(*ITEM_KEY, f"kind_{when} AS kind", f"pred_qty_{when} AS pred_qty")
         assert_same_rows(side.where("kind IS NOT NULL"), expected.select(side.columns))
@@ -109,7 +114,7 @@ def test_a_rollover_prepares_one_period_and_equals_a_fresh_run(spark, tiny_dir,
     assert_same_rows(queries.half_month_rollover(spark, only_new_sales, output_dir=outputs.folder), changes)
 
 
-def test_the_swap_report_is_csv_in_position_order_and_a_rerun_replaces_it(spark, tiny_dir, dirty_dir, tiny_sql, tmp_path):
+def test_the_swap_report_is_ordered_csv_and_a_rerun_replaces_it(spark, tiny_dir, dirty_dir, tiny_sql, tmp_path):
     for file in swap_report(spark, dirty_dir, output_dir=str(tmp_path)).inputFiles():
         with Path(unquote(urlparse(file).path)).open(encoding="utf-8", newline="") as sheet:
             positions = [int(row["position"]) for row in csv.DictReader(sheet)]
