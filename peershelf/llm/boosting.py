@@ -5,6 +5,8 @@ from dataclasses import dataclass
 import numpy as np
 
 _BINS = 32
+# About this share of the cases, at most, grow a tree.
+_DRAWN_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -17,28 +19,32 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, inputs: np.ndarray, target: np.ndarray, n_trees: int = 48, depth: int = 5, rate: float = 0.3, seed: int = 0
+        cls,
+        inputs: np.ndarray,
+        target: np.ndarray,
+        n_trees: int = 100,
+        depth: int = 7,
+        rate: float = 0.25,
+        seed: int = 0,
     ) -> "BoostedTrees":
-        """Each tree takes a Newton step on the logistic loss, and sees a random half of the features."""
+        """Each tree takes a Newton step on the logistic loss, from a random half of the features.
+
+        Cases that the trees so far get right are thinned out and weighted up, which saves most of the work.
+        """
         cuts = np.quantile(inputs, np.linspace(0, 1, _BINS), axis=1, method="lower").T
-        binned = np.array([np.searchsorted(own, values) for own, values in zip(cuts, inputs)])
-        random, case, logit = np.random.default_rng(seed), np.arange(len(target)), np.zeros(len(target))
-        features, thresholds, leaves = [], [], []
+        binned = np.array([np.searchsorted(own, values).astype(np.uint8) for own, values in zip(cuts, inputs)])
+        random, logit, trees = np.random.default_rng(seed), np.zeros(len(target)), []
         for _ in range(n_trees):
             fitted = 1 / (1 + np.exp(-logit))
-            gradient, curvature = target - fitted, fitted * (1 - fitted)
-            seen, node = random.permutation(len(inputs))[: -(-len(inputs) // 2)], np.zeros(len(target), np.int64)
-            for level in range(depth):
-                gains = [_split_gains(node, binned[feature], gradient, curvature, 1 << level) for feature in seen]
-                which, cut = np.divmod(np.hstack(gains).argmax(axis=1), _BINS)
-                features += seen[which].tolist()
-                thresholds += cuts[seen[which], cut].tolist()
-                node = 2 * node + (binned[seen[which][node], case] > cut[node])
-            pull, weight = (np.bincount(node, values, 1 << depth) for values in (gradient, curvature))
-            leaves.append(rate * pull / (weight + 1))
-            logit += leaves[-1][node]
-        shape = n_trees, -1
-        return cls(np.reshape(features, shape), np.reshape(thresholds, shape).astype(inputs.dtype), np.array(leaves))
+            error = target - fitted
+            chance = np.clip(_DRAWN_SHARE * np.abs(error) / np.abs(error).mean(), 0.01, 1)
+            drawn = np.flatnonzero(random.random(len(target)) < chance)
+            seen = random.permutation(len(inputs))[: -(-len(inputs) // 2)]
+            gradient, curvature = (values[drawn] / chance[drawn] for values in (error, fitted * (1 - fitted)))
+            which, cut, steps = _grow(binned[seen].take(drawn, axis=1), gradient, curvature, depth)
+            trees.append((seen[which], cuts[seen[which], cut], rate * steps))
+            logit += cls(*(part[None] for part in trees[-1])).logits(inputs)
+        return cls(*map(np.array, zip(*trees)))
 
     def logits(self, inputs: np.ndarray) -> np.ndarray:
         """The log-odds of each column of `inputs`."""
@@ -52,6 +58,18 @@ class BoostedTrees:
         return logit
 
 
+def _grow(binned: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
+    """The feature and the last lower bin of every split, and the step of every leaf."""
+    node, splits = np.zeros(len(gradient), np.int64), []
+    for level in range(depth):
+        gains = [_split_gains(node, bins, gradient, curvature, 1 << level) for bins in binned]
+        which, cut = np.divmod(np.hstack(gains).argmax(axis=1), _BINS)
+        splits.append((which, cut))
+        node = 2 * node + (binned[which[node], np.arange(len(node))] > cut[node])
+    pull, weight = (np.bincount(node, values, 1 << depth) for values in (gradient, curvature))
+    return *np.hstack(splits), pull / (weight + 1)
+
+
 def _split_gains(node: np.ndarray, bins: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, n_nodes: int):
     """For each node (row), the fall in loss from cutting after each bin (column), up to a constant."""
     cell = node * _BINS + bins

@@ -92,11 +92,15 @@ class Forest:
         link_share, page_share = _share(chars - prose, chars), _share(prose, prose[root])
         verdict = np.select([self.hints > _CONTENT, self.hints == _CONTENT], [-1, 1], 0)
         named_content = self.below(own_prose * (verdict[self.hinted] > 0) * (self.inherited & _HINT["comment"] == 0))
-        is_title = (self.shape == _SHAPE["h1"]) & (prose > 0)
+        is_title = (self.shape == _SHAPE["h1"]) & (chars > 0)
         titles = self.below(is_title)
+        # The prose in an element's own paragraphs, and the element of the page that gathers the most.
+        gathered = np.bincount(parent[parent], own_prose, len(node))
+        densest = np.lexsort((-gathered, self.page))[self.roots][self.page]
 
         density = [self.shape, chars, link_share, page_share, _share(chars, self.below(self.markup + 1))]
         density += [blocks, _share(self.below(self.stops), blocks), titles, verdict]
+        density += [_share(gathered, prose), _share(prose, blocks)]
         tokens = [verdict[self.hinted], page_share[self.hinted], titles[self.hinted], self.inherited > _CONTENT]
         tokens += [self.inherited >> bit & 1 for bit in range(len(HINT_WORDS))]
         tokens += [_share(named_content, prose), named_content[root] > 0]
@@ -105,14 +109,12 @@ class Forest:
         preceding = node.copy()
         preceding[following[following != node]] = node[following != node]
         siblings = [np.bincount(parent, minlength=len(node))[parent], _share(chars, chars[parent])]
-        siblings += [values[other] for values in (chars, link_share) for other in (preceding, following)]
+        siblings += [values[other] for values in (chars, link_share, titles) for other in (preceding, following)]
 
-        # Where the node lies against the last title, and against the element whose children hold the most prose.
         title = np.maximum.reduceat(np.where(is_title, node, root), self.roots)[self.page]
-        gathered = np.bincount(parent[parent], own_prose, len(node))
-        densest = np.lexsort((-gathered, self.page))[self.roots][self.page]
+        anchors = parent[title], parent[parent[title]], densest, parent[densest]
         place = [self.depth, _share(node - root, self.end[root] - root), np.sign(node - title), titles[root]]
-        place += [(node >= anchor) & (node < self.end[anchor]) for anchor in (parent[title], densest)]
+        place += [(node >= anchor) & (node < self.end[anchor]) for anchor in anchors]
 
         around = [values[up] for up in (parent, parent[parent]) for values in density]
         return np.array([*density, *around, *tokens, *siblings, *place], np.float32)

@@ -17,17 +17,22 @@ from peershelf.llm import corpus
 from peershelf.llm.boosting import BoostedTrees
 from peershelf.llm.dom import Forest
 from peershelf.llm.page_layouts import labelled_pages
+from peershelf.llm.words import RUN_BYTES, runs
 
 
-def fit_extractor(pages: Sequence[str] = (), made_up_pages: int = 800, seed: int = 0) -> BoostedTrees:
+def fit_extractor(pages: Sequence[str] = (), made_up_pages: int = 2400, seed: int = 0) -> BoostedTrees:
     """Train on labelled `pages` and on `made_up_pages` of `page_layouts`.
 
     In a labelled page, the attribute `data-main` marks the elements with main text, and `data-main="0"` marks
     exceptions inside them. The attribute is never a feature.
     """
-    forest = Forest([*pages, *labelled_pages(made_up_pages, seed)])
-    has_text = forest.below(forest.chars) > 0
-    return BoostedTrees.fit(forest.features()[:, has_text], forest.below(forest.label)[has_text] > 0, seed=seed)
+    examples, inputs, target = [*pages, *labelled_pages(made_up_pages, seed)], [], []
+    for run in runs(np.array([len(page) for page in examples]), RUN_BYTES):
+        forest = Forest(examples[run])
+        has_text = forest.below(forest.chars) > 0
+        inputs.append(forest.features().compress(has_text, axis=1))
+        target.append(forest.below(forest.label)[has_text] > 0)
+    return BoostedTrees.fit(np.hstack(inputs), np.hstack(target), seed=seed)
 
 
 def extract_main_text(pages: DataFrame, model: BoostedTrees, carried: Sequence[str] = ("page_id", "url")) -> DataFrame:
@@ -48,12 +53,21 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees, carried: Sequence[s
 def main_texts(pages: Sequence[str], model: BoostedTrees) -> list[str]:
     """The main text of each of one or more pages."""
     forest = Forest(pages)
-    logits = np.where(forest.below(forest.chars) > 0, model.logits(forest.features()), 0)
-    kept = decode(forest.parent.tolist(), logits.tolist())
+    kept = kept_nodes(forest, model)
     bounds = pairwise([*forest.roots.tolist(), len(kept)])
     return [" ".join(filter(None, compress(forest.texts[start:end], kept[start:end]))) for start, end in bounds]
 
 
+def kept_nodes(forest: Forest, model: BoostedTrees) -> list[bool]:
+    """Score and decode. Nodes that only wrap each other judge the same text, so they share one vote."""
+    chars = forest.below(forest.chars)
+    voters = np.flatnonzero(chars)
+    chain = np.cumsum(((chars != chars[forest.parent]) | (forest.depth == 0))[voters])
+    votes = np.zeros(len(chars))
+    votes[voters] = model.logits(forest.features().take(voters, axis=1)) / np.bincount(chain)[chain]
+    return decode(forest.parent.tolist(), votes.tolist())
+
+
 def decode(parents: list[int], logits: list[float]) -> list[bool]:
     """The nodes to keep: of all sets that hold the parent of each member, that with the greatest sum of log-odds.
 

@@ -1,7 +1,7 @@
 """Made-up pages whose main text is known, for training an extractor where nobody has labelled real pages.
 
-They vary the way sites do: semantic tags, descriptive class names or meaningless ones; short and long articles;
-and furniture before, inside and after the article, in wrappers whose names may mislead.
+They vary the way sites do: semantic tags, descriptive class names or meaningless ones; columns of boxes or of
+table cells; short and long articles; and furniture before, inside and after them, in wrappers whose names may mislead.
 """
 
 from random import Random
@@ -27,32 +27,42 @@ class _Site:
     def __init__(self, random: Random):
         self.random = random
         self.semantic = random.choice([0, 0.5, 1])
-        self.descriptive = random.choice([0, 0.7, 1, 1])
+        self.descriptive = random.choice([0, 0, 0.7, 1, 1])
+        self.linking = random.choice([0, 1, 1, 12])
 
     def page(self) -> str:
-        title = f"<h1 {LABEL_ATTRIBUTE}=1>{self.words(1, 12)}</h1>" if self.chance(0.85) else ""
-        if title and self.chance(0.15):
-            title = self.box("header", title + self.some(0.5, self.byline))
-        inside = self.chance(0.85)
-        article = self.box("content", title * inside + self.body() + self.some(0.08, self.comments), label=1)
+        title, inside = self.some(0.9, self.title), self.chance(0.85)
+        article = self.box("content", self.body(title * inside) + self.some(0.08, self.comments), label=1)
         column = self.some(0.15, self.menu, self.advert) + title * (not inside) + article
         column = self.wrap(column + self.some(0.3, self.advert, self.sidebar, self.comments, self.form), 0.5, True)
-        middle = self.wrap(self.some(0.2, self.sidebar) + column + self.some(0.4, self.sidebar), 0.4, True)
+        columns = [self.some(0.15, self.sidebar, self.menu), column, self.some(0.3, self.sidebar, self.advert)]
         top = self.some(0.25, self.notice) + self.some(0.6, self.header, self.menu) + self.some(0.35, self.advert)
         bottom = self.some(0.15, self.advert, self.form) + self.some(0.85, self.footer) + self.some(0.15, self.notice)
-        whole = article if self.chance(0.04) else self.wrap(top + middle + bottom, 0.4)
-        return f"<html><head><title>{self.words(2, 8)}</title></head><body>{whole}</body></html>"
-
-    def body(self) -> str:
-        kinds = [self.paragraph, self.heading, self.items, self.quote, self.table, self.prose]
+        whole = self.wrap(top + self.wrap("".join(columns), 0.4, True) + bottom, 0.4)
+        if not self.semantic and self.chance(0.4):
+            rows = ("".join(map(_as_cell, row)) for row in ([top], columns, [bottom]))
+            whole = f"<table><tr>{'<tr>'.join(rows)}</table>"
+        return self.wrap(self.wrap(article, 0.5), 0.5) if self.chance(0.06) else whole
+
+    def title(self) -> str:
+        tag = self.random.choices(["h1", "h2", "div"], [8, 2, 1])[0]
+        title = f"<{tag} {LABEL_ATTRIBUTE}=1>{self.link(12) if self.chance(0.1) else self.words(1, 12)}</{tag}>"
+        return self.box("header", title + self.some(0.5, self.byline)) if self.chance(0.15) else title
+
+    def body(self, title: str) -> str:
+        kinds = [self.paragraph if self.chance(0.9) else lambda: f"{self.prose()}<br><br>"]
+        kinds += [self.heading, self.items, self.quote, self.table, self.figure]
         kinds += [self.advert, self.menu, self.sidebar, self.form, self.notice]
         weights = [30, *(self.random.choice([0, 0, 3]) for _ in kinds[1:])]
         n_blocks = self.random.choice([0, 0, 1, 2, 3, 5, 8, 12, 25])
-        blocks = [self.paragraph(), *(kind() for kind in self.random.choices(kinds, weights, k=n_blocks))]
-        if self.chance(0.15):
-            blocks = [f"<section>{''.join(blocks[at : at + 3])}</section>" for at in range(0, len(blocks), 3)]
+        blocks = [kind() for kind in [kinds[0], *self.random.choices(kinds, weights, k=n_blocks)]]
+        opening = title + self.some(0.1, self.byline)
+        if self.chance(0.25):
+            blocks, opening, size = [opening + blocks[0], *blocks[1:]], "", self.random.randint(1, 1 + n_blocks)
+            parts = (f"<div>{''.join(blocks[at : at + size])}</div>" for at in range(0, len(blocks), size))
+            blocks = [part + self.some(0.3, self.advert) for part in parts]
         body = self.box("content", "".join(blocks), label=1) if self.chance(0.3) else "".join(blocks)
-        return self.some(0.1, self.byline) + body + self.some(0.1, self.menu, self.byline)
+        return opening + body + self.some(0.1, self.menu, self.byline)
 
     def paragraph(self) -> str:
         tag = "p" if self.chance(0.92) else "div"
@@ -70,6 +80,9 @@ class _Site:
     def table(self) -> str:
         return f"<table>{self.repeat(1, 4, lambda: f'<tr><td>{self.words(1, 4)}<td>{self.words(1, 9)}')}</table>"
 
+    def figure(self) -> str:
+        return f"<figure><img><figcaption>{self.words(2, 15)}.</figcaption></figure>"
+
     def header(self) -> str:
         tag = self.random.choice(["div", "div", "h1", "p"])
         name = self.link() if self.chance(0.6) else self.words(1, 8)
@@ -79,11 +92,16 @@ class _Site:
         return self.box("menu", self.links(3))
 
     def sidebar(self) -> str:
-        teasers = self.some(0.45, self.paragraph) + self.some(0.8, lambda: self.links(9))
-        return self.box("side", self.some(0.7, self.heading) + teasers)
+        def teaser() -> str:
+            return self.box("content", f"<h3>{self.link(9)}</h3>{self.sentence()}")
+
+        listed = self.repeat(2, 4, teaser) if self.chance(0.3) else self.some(0.8, lambda: self.links(9))
+        return self.box("side", self.some(0.7, self.heading) + self.some(0.4, self.paragraph) + listed)
 
     def advert(self) -> str:
-        return self.box("advert", self.random.choice([self.link(10), self.words(1, 25) + ".", self.paragraph()]), 0.7)
+        if self.chance(0.4):
+            return self.box("advert", self.link(10))
+        return self.box("advert", self.random.choice([self.words(1, 25) + ".", self.paragraph()]), 0.8)
 
     def notice(self) -> str:
         action = self.random.choice(["", self.link(), f"<button>{self.words(1, 2)}</button>"])
@@ -137,7 +155,8 @@ class _Site:
     def prose(self) -> str:
         """A word or a page of running text, with some inline markup."""
         most_words, most_clauses = self.random.choice([(3, 1), (12, 1), (14, 5), (14, 12), (20, 30)])
-        marks = [". "] * 8 + [", "] * 4 + [" ", "! ", f" {self.link()} ", f" <b>{self.words(1, 3)}</b> "]
+        marks = [". "] * 8 + [", "] * 4 + [" ", "! ", f" <b>{self.words(1, 3)}</b> "]
+        marks += [f" {self.link(5)} "] * self.linking
         return self.repeat(1, most_clauses, lambda: self.words(1, most_words) + self.random.choice(marks))
 
     def sentence(self) -> str:
@@ -155,3 +174,9 @@ class _Site:
 
     def chance(self, probability: float) -> bool:
         return self.random.random() < probability
+
+
+def _as_cell(boxes: str) -> str:
+    """A table cell of `boxes`. Old sites put the content of a single plain one straight into the cell."""
+    single = boxes.startswith("<div") and boxes.endswith("</div>") and boxes.count("<div") == 1
+    return f"<td{boxes.removeprefix('<div').removesuffix('</div>')}</td>" if single else f"<td>{boxes}</td>"

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from peershelf.llm.boosting import BoostedTrees
 from peershelf.llm.dom import Forest
-from peershelf.llm.html_extraction import decode, extract_main_text, fit_extractor, main_texts
+from peershelf.llm.html_extraction import decode, extract_main_text, fit_extractor, kept_nodes, main_texts
 from peershelf.llm.page_layouts import labelled_pages
 from peershelf.llm.queries import page_texts
 from tests.compare import values
@@ -30,7 +30,7 @@ LAYOUTS = {
         <div id=topMenu>{LINKS}</div><div class="layout has-sidebar"><div class=post-body>{STORY}
         <div class=share-bar><a href=/s>Share</a></div></div><div class=sidebar>{OPINION}{LINKS}</div></div>
         <div class=comment-list><div class=comment>{OPINION}</div></div><div class=site-footer>Daily Post Ltd.</div>""",
-    "no names": f"<div class=a1>{LINKS}</div><div class=b2>{STORY}</div><div class=c3>{LINKS}</div><div>&copy; Post</div>",
+    "no names": f"<div class=a1>{LINKS}</div><div class=b2>{STORY}</div><div>{LINKS}</div><div>&copy; Post</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td colspan=2><a href=/i>Imprint</a></table>",
     "advert inside": f"<article><h1>Flood</h1><p>{FIRST}<div class=ad-slot>{OPINION}</div><p>{SECOND}</article>",
     "bare": STORY,
@@ -58,7 +58,7 @@ def test_furniture_is_dropped_in_any_style_of_markup(model, layout):
 
 def test_precision_and_recall_on_unseen_made_up_pages(model):
     forest = Forest(labelled_pages(300, seed=99))
-    kept = np.array(decode(forest.parent.tolist(), model.logits(forest.features()).tolist()))
+    kept = np.array(kept_nodes(forest, model))
     right = (forest.chars * kept * forest.label).sum()
     assert right > 0.98 * (forest.chars * kept).sum() and right > 0.98 * (forest.chars * forest.label).sum()
 

@@ -59,7 +59,8 @@ def test_the_bands_retrieve_all_that_trying_every_window_finds(corpus):
 
 @pytest.mark.parametrize("band_rows", [1, 2])
 def test_band_counts_keep_the_miss_rate(spark, band_rows):
-    plan = values(plan_templates(spark, TEMPLATES, 80, band_rows, 1e-4), "least_similarity", "n_bands", "stride", "span")
+    planned = plan_templates(spark, TEMPLATES, 80, band_rows, 1e-4)
+    plan = values(planned, "least_similarity", "n_bands", "stride", "span")
     assert len(plan) == len(TEMPLATES)
     assert all((1 - least**band_rows) ** n_bands <= 1e-4 and stride > span for least, n_bands, stride, span in plan)
 
@@ -72,7 +73,8 @@ def test_odd_rows_scattered_words_and_a_very_long_text(corpus):
     matches = find_licenses(docs)
     assert values(matches, "doc_id", "first_word") == [(None, 0), (4, 1), (4, 6), (6, 400_000)]
     assert values(summarise_licenses(docs, matches).where("doc_id IS NOT NULL"), "doc_id", "n_matches", "terms") == [
-        (1, 0, "undeclared"), (2, 0, "undeclared"), *[(4, 2, "restricted")] * 2, (5, 0, "undeclared"), (6, 1, "copyleft")
+        *[(1, 0, "undeclared"), (2, 0, "undeclared"), (4, 2, "restricted"), (4, 2, "restricted")],
+        *[(5, 0, "undeclared"), (6, 1, "copyleft")],
     ]
 
 

@@ -69,7 +69,8 @@ def test_sequences_give_back_odd_and_very_long_documents(corpus, plain_ids):
     rows = [(1, None), (2, ""), (None, "no id"), (4, "twice"), (4, "twice"), (5, prose(20_000, 1)), (6, "a " * 63)]
     rows += [(number, "the same length") for number in range(10, 400)]
     placed = pack(token_pieces(corpus(rows), capacity=64), capacity=64)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(placed).collect()}
+    assembled = values(assemble_sequences(placed), "sequence_id", "ids")
+    sequences = {sequence: np.frombuffer(ids, "<u4").tolist() for sequence, ids in assembled}
     assert_gapless(placed.toPandas(), 64)
 
     restored, expected = {}, {}

@@ -37,7 +37,8 @@ def test_the_report_deals_all_documents_evenly(spark, data_dir, corpus_sql):
 
 
 def test_a_filter_on_any_dimension_skips_most_written_shards(spark, tmp_path):
-    docs = spark.range(20_000).selectExpr("id AS doc_id", "exp(pmod(hash(id), 1000) / 50) AS x", "string(hash(id, 1)) AS y")
+    skewed, textual = "exp(pmod(hash(id), 1000) / 50) AS x", "string(hash(id, 1)) AS y"
+    docs = spark.range(20_000).selectExpr("id AS doc_id", skewed, textual)
     sharded = with_shards(docs, ["x", "y"], 64)
     write_shards(sharded, str(tmp_path / "shards"))
     stored = spark.read.parquet(str(tmp_path / "shards")).select(*sharded.columns)
@@ -47,7 +48,7 @@ def test_a_filter_on_any_dimension_skips_most_written_shards(spark, tmp_path):
 
 
 def test_weights_are_balanced_although_one_value_holds_most_rows(spark):
-    docs = spark.range(5000).selectExpr("id AS doc_id", "if(id % 3 = 0, id, 0) AS source", "nullif(id % 100, 7) AS size")
+    docs = spark.range(5000).selectExpr("id AS doc_id", "if(id < 999, id, 0) AS source", "nullif(id % 100, 7) AS size")
     found = with_shards(docs, ["source"], 7, weight="size").toPandas()
     assert np.ptp(found["size"].fillna(1).clip(1).groupby(found.shard).sum()) < 200
     assert_runs_of_the_curve(found)
