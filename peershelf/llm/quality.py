@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peershelf.functions import named
+from peershelf.llm.corpus import keep_batches_small
 from peershelf.models.logistic import newton
 from peershelf.sources.scratch import Scratch
 
@@ -56,6 +57,7 @@ def fit_quality(
     none is in both halves. Empty texts, null labels, and texts with contradicting labels are left out. Without
     texts of both classes, all scores equal the smoothed share of good ones, which is 0.5 if there are none.
     """
+    keep_batches_small(docs.sparkSession)
     texts = docs.select("doc_id", "text")
     marked = labels.selectExpr("doc_id", "int(quality) AS quality").where("quality IN (0, 1)")
     chosen = marked.join(texts.select("doc_id"), "doc_id", "semi").orderBy(F.xxhash64("doc_id"), "quality")
