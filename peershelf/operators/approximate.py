@@ -67,7 +67,8 @@ def _rank_pivots(vectors: DataFrame) -> DataFrame:
     marked = vectors.select("*", *named(is_pivot=f"row_number() {lot} = 1"))
     columns = "store_id string, cell string, cosine double"
     pairs = map_tiles(marked, to_pivots, columns, partners=Side("is_pivot", n_lots))
-    return pairs.selectExpr(*STORE, "cell", f"row_number() {over(STORE, 'cosine DESC, cell')} AS probe")
+    own_cell_first = over(STORE, "cell != store_id, cosine DESC, cell")
+    return pairs.selectExpr(*STORE, "cell", f"row_number() {own_cell_first} AS probe")
 
 
 def predict_progressively(vectors: DataFrame, rules: Rules, tolerance: float = 0.05) -> DataFrame:
