@@ -6,8 +6,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from peershelf.functions import named
-from peershelf.operators.joins import lookup
+from peershelf.operators.joins import broadcast_if_few, lookup
 from peershelf.sources.scratch import Passes
+from peershelf.tuning import spread
 
 
 def settle_links(links: DataFrame, node: str, within: Sequence[str] = ()) -> DataFrame:
@@ -17,9 +18,9 @@ def settle_links(links: DataFrame, node: str, within: Sequence[str] = ()) -> Dat
     the nodes behind its other links are tied to the least one instead. Each value of `within` is a graph of its own.
     """
     passes = Passes("links")
-    links = passes.store(links)
+    links = passes.store(spread(links))
     while True:
-        least = links.groupBy(node, *within).agg(*named(least="min(link)"))
+        least = broadcast_if_few(links.groupBy(node, *within).agg(*named(least="min(link)")), links)
         onward = least.selectExpr(f"{node} AS link", *within, "least AS ahead")
         rewired = lookup(lookup(links, least, [node, *within]), onward, ["link", *within], "left").select(
             *within,
@@ -29,7 +30,7 @@ def settle_links(links: DataFrame, node: str, within: Sequence[str] = ()) -> Dat
                 changed="link != least OR ahead IS NOT NULL",
             ),
         )
-        passed = passes.store(rewired.groupBy(node, *within, "link").agg(*named(changed="bool_or(changed)")))
+        passed = passes.store(spread(rewired.groupBy(node, *within, "link").agg(*named(changed="bool_or(changed)"))))
         links = passed.drop("changed")
         if passed.where("changed").isEmpty():
             return links

@@ -1,4 +1,4 @@
-"""The two kinds of join that need care at scale. Neither forces a broadcast.
+"""The two kinds of join that need care at scale. Neither forces a broadcast by itself.
 
 Both compare `keys` as usual and `nullable` so that null matches null, and keep the key columns of the left side.
 """
@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peershelf.tuning import limit
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", nullable: Sequence[str] = ()
@@ -31,6 +33,15 @@ def match(
     return _join(left, right.hint("merge"), [*keys, *nullable], nullable, how)
 
 
+def broadcast_if_few(rows: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
+    """Mark narrow `rows` for broadcast if a count shows that they are few; otherwise a join may shuffle them.
+
+    `bounded_by` is counted in their place: a stored table that has at least as many rows.
+    """
+    n_rows = (rows if bounded_by is None else bounded_by).count()
+    return F.broadcast(rows) if n_rows <= limit(rows.sparkSession, "broadcastRows") else rows
+
+
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: Sequence[str], how: str) -> DataFrame:
     renamed = {key: f"_other_{key}" for key in keys}
     condition = " AND ".join(f"{key} {'<=>' if key in null_safe else '='} {other}" for key, other in renamed.items())

@@ -7,6 +7,8 @@ DEFAULTS = {
     "taskBytes": 64 * 1024 * 1024,
     # Most rows of one key that are sorted in one task.
     "taskRows": 2_000_000,
+    # Most rows of a few narrow columns that are broadcast after being counted.
+    "broadcastRows": 500_000,
     # Most stores, and most store-item cells, on one side of a similarity tile.
     "blockStores": 1024,
     "blockCells": 4_000_000,
@@ -21,9 +23,10 @@ def limit(spark: SparkSession, name: str) -> int:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition rows that cost far more to work on than their size suggests by `keys`, over at least all cores.
+    """Deal `rows` to all cores, by `keys` or else evenly.
 
-    The count is explicit, because adaptive execution would merge the partitions by their bytes.
+    The count is explicit, because adaptive execution sizes partitions by their bytes. That leaves cores idle on
+    rows that cost far more to work on than their size suggests, and where it is off, writes small tables as dust.
     """
     spark = rows.sparkSession
     planned = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

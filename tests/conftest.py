@@ -14,7 +14,7 @@ from tests.compare import SqlResults
 from tests.made_up import write_dirty_copy
 
 # Bounds so low that a hundred stores take the paths meant for very large inputs.
-TIGHT_BOUNDS = {"taskBytes": 0, "taskRows": 300, "blockStores": 12, "pilotRows": 150}
+TIGHT_BOUNDS = {"taskBytes": 0, "taskRows": 300, "broadcastRows": 0, "blockStores": 12, "pilotRows": 150}
 
 
 def sample_folder(scale: str) -> str:
