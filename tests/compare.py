@@ -16,10 +16,10 @@ from peershelf.sources.schemas import SCHEMAS
 class SqlResults:
     """The equivalent SQL, evaluated in DuckDB over one input folder. Each relation is computed once."""
 
-    def __init__(self, data_dir: str):
+    def __init__(self, data_dir: str, more_tables: tuple[str, ...] = ()):
         self._db = duckdb.connect()
         self._built = set()
-        for table in SCHEMAS:
+        for table in (*SCHEMAS, *more_tables):
             self._db.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
 
     def run(self, sql: str) -> pa.Table:
