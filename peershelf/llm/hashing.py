@@ -3,12 +3,12 @@
 import numpy as np
 
 # Shifts and multipliers of the SplitMix64 finaliser.
-_ROUNDS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
+_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
 _LAST_SHIFT = 31
 
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one."""
-    for shift, multiplier in _ROUNDS:
+    for shift, multiplier in _STEPS:
         values = (values ^ (values >> np.uint64(shift))) * np.uint64(multiplier)
     return values ^ (values >> np.uint64(_LAST_SHIFT))

@@ -2,12 +2,11 @@
 
 import os
 
-import duckdb
-import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from peershelf.llm.tokens import DEFAULT_TOKENIZER
+from tests.compare import SqlResults
 
 # Names that the operators use for working columns and results.
 CLASHING = ["text_hash", "size", "score", "n_lines", "node", "spans", "kept", "hash", "weight", "row", "a.b"]
@@ -28,10 +27,7 @@ def corpus(frame):
 @pytest.fixture(scope="session")
 def corpus_sql(data_dir):
     """Runs DuckDB SQL over the sample corpus."""
-    database = duckdb.connect()
-    for table in ("documents", "benchmark", "labels", "embeddings", "pages"):
-        database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-    return lambda sql: pa.table(database.sql(sql))
+    return SqlResults(data_dir, ("documents", "benchmark", "labels", "embeddings", "pages")).run
 
 
 @pytest.fixture(scope="session")
