@@ -11,13 +11,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from peershelf.llm.words import RUN_BYTES, text_runs
+from peershelf.operators.joins import broadcast_if_few
 from peershelf.operators.skew import fits_one_task, running_total
 from peershelf.sources.scratch import Scratch
 
 # Names a text of a corpus even where ids are null or repeated, and spreads groups of copies over all tasks.
 TEXT_KEY = ["doc_id", "text_hash"]
-# Most rows of a few fixed-width columns that are broadcast.
-BROADCAST_ROWS = 500_000
 
 # Takes binary texts and returns named arrays with one entry per text.
 TextKernel = Callable[[pa.Array], dict]
@@ -85,15 +84,17 @@ def map_batches(
 
 def with_findings(docs: DataFrame, findings: DataFrame, into: str) -> DataFrame:
     """Add the row of `findings` with each document's `TEXT_KEY` as the struct `into`; null where there is none."""
-    packed = findings.select(F.struct("*").alias(into))
-    return docs.join(packed, F.expr(f"doc_id <=> {into}.doc_id AND xxhash64(text) = {into}.text_hash"), "left")
+    return _join_by_text(docs, findings, into, "left")
 
 
 def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents whose `TEXT_KEY` is not among the stored `keys`."""
-    listed = unused_name()
-    joined = with_findings(docs, broadcast_if_few(keys.select(*TEXT_KEY).distinct()), listed)
-    return joined.where(F.col(listed).isNull()).drop(listed)
+    return _join_by_text(docs, broadcast_if_few(keys.select(*TEXT_KEY)), unused_name(), "left_anti")
+
+
+def _join_by_text(docs: DataFrame, keyed: DataFrame, name: str, how: str) -> DataFrame:
+    same_text = F.expr(f"doc_id <=> {name}.doc_id AND xxhash64(text) = {name}.text_hash")
+    return docs.join(keyed.select(F.struct("*").alias(name)), same_text, how)
 
 
 def with_text(docs: DataFrame, text: Column) -> DataFrame:
@@ -103,11 +104,6 @@ def with_text(docs: DataFrame, text: Column) -> DataFrame:
     return docs.withColumns({"text": text, **lengths})
 
 
-def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Mark narrow `rows` for broadcast if a count shows that they are few; otherwise a join shuffles them."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
-
-
 def blocks(rows: DataFrame, order: Sequence[str], size: str, block_bytes: int) -> Iterator[pa.Table]:
     """Fetch a query set in one or more blocks, each of at most `block_bytes` plus one row by the formula `size`."""
     total = rows.selectExpr(f"coalesce(sum({size}), 0)").first()[0]

@@ -20,6 +20,7 @@ from peershelf.llm import corpus
 from peershelf.llm.fm_index import FMIndex
 from peershelf.llm.words import NOT_ALPHANUMERIC, RUN_BYTES, Words, ranges
 from peershelf.sources.scratch import materialize
+from peershelf.tuning import spread
 
 _SPANS = "array<struct<first_word: bigint, end_word: bigint, first_byte: bigint, end_byte: bigint>>"
 _FOUND = f"n_words bigint, item_ids array<string>, spans {_SPANS}"
@@ -85,7 +86,7 @@ def remove_spans(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
 
 def _contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     hit = find_overlaps(docs, benchmark, **options).where("n_hit > 0")
-    return materialize(hit.select(*corpus.TEXT_KEY, "spans"), "contaminated")
+    return materialize(spread(hit.select(*corpus.TEXT_KEY, "spans")), "contaminated")
 
 
 class Windows:

@@ -23,6 +23,7 @@ from peershelf.llm.perfect_hash import CountTable
 from peershelf.llm.words import bounds_of, text_runs
 from peershelf.operators.joins import lookup
 from peershelf.sources.scratch import Scratch, materialize
+from peershelf.tuning import spread
 
 _STRIPPED = "struct<text: binary, n_lines: bigint, n_dropped: bigint>"
 
@@ -57,10 +58,11 @@ def build_line_index(docs: DataFrame, shard_lines: int = 1_000_000, min_shards:
     partial = corpus.map_batches(docs.selectExpr("binary(text) AS text"), count, "high long, low long, n_docs long")
     counts = partial.groupBy("high", "low").agg(*named(n_docs="sum(n_docs)"))
     with Scratch(docs.sparkSession, "lines") as scratch:
-        repeated = scratch.store(counts.where("n_docs > 1"))
+        repeated = scratch.store(spread(counts.where("n_docs > 1")))
         n_shards = max(min_shards, -(-repeated.count() // shard_lines))
         by_shard = repeated.withColumn("shard", F.pmod("high", F.lit(n_shards))).groupBy("shard")
-        shards = materialize(by_shard.applyInArrow(build, f"shard bigint, {perfect_hash.COLUMNS}"), "line-index")
+        tables = by_shard.applyInArrow(build, f"shard bigint, {perfect_hash.COLUMNS}")
+        shards = materialize(tables.coalesce(n_shards), "line-index")
     n_bytes = shards.selectExpr("coalesce(sum(length(level_bits) + length(fingerprints) + length(counts)), 0)").first()
     return LineIndex(shards, n_shards, n_bytes[0])
 

@@ -6,6 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
+from peershelf.llm.corpus import TEXT_KEY
 from peershelf.llm.minhash import MOST_COORDINATES, Similarity
 from peershelf.llm.words import bounds_of, ranges, runs
 
@@ -58,7 +59,8 @@ def count_collisions(postings: pa.RecordBatch, similarity: Similarity) -> dict:
     involved = np.flatnonzero(np.bincount(pairs.ravel(), minlength=len(tile)))
     offsets = np.searchsorted(pairs[0], np.append(involved, len(tile))).astype(np.int32)
     partners = pa.ListArray.from_arrays(offsets, node[pairs[1]])
-    return {"tile": tile[involved], "node": node[involved], "label": label[involved], "partners": partners}
+    carried = ["tile", "node", "label", *TEXT_KEY]
+    return {name: postings[name].take(involved) for name in carried} | {"partners": partners}
 
 
 def _pairs(tile: np.ndarray, side: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -13,6 +13,8 @@ Texts that narrowly miss a large group still have to be compared with all of it.
 square of the group, but it is spread over as many tiles.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -23,14 +25,16 @@ from peershelf.functions import named
 from peershelf.llm import corpus
 from peershelf.llm.list_merging import BOTH, LEFT, RIGHT, confirm_links, count_collisions, whole_tiles
 from peershelf.llm.minhash import Similarity, shingle_sets, signatures
+from peershelf.llm.words import text_runs
 from peershelf.operators.graph import settle_links
-from peershelf.operators.joins import lookup
+from peershelf.operators.joins import broadcast_if_few, lookup
 from peershelf.sources.scratch import Scratch, materialize
+from peershelf.tuning import spread
 
 # Of a group, the row with the least id stays. Rows without an id come last, and the text decides between equal ids.
 _PRECEDENCE = "struct(doc_id IS NULL AS anonymous, doc_id, text_hash)"
 # What a node costs a tile beside its shingles; this bounds the number of short texts in one.
-_NODE_SHINGLES = 256
+_NODE_SHINGLES = 1024
 
 
 def group_near_duplicates(
@@ -51,13 +55,13 @@ def group_near_duplicates(
         prefixes = scratch.store(_prefixes(nodes, similarity))
 
         def confirm(requests: DataFrame) -> DataFrame:
-            return _confirm(scratch.store(requests), nodes, texts, similarity)
+            return _confirm(scratch.store(spread(requests)), texts, similarity)
 
-        spokes = scratch.store(confirm(_ask_hubs(prefixes, similarity, short_list)))
-        labelled = prefixes.join(spokes, "node", "left").withColumn("label", F.coalesce("link", "node"))
+        spokes = scratch.store(spread(confirm(_ask_hubs(prefixes, similarity, short_list))))
+        labelled = prefixes.join(broadcast_if_few(spokes), "node", "left").withColumn("label", F.nvl("link", "node"))
         links = confirm(_count_collisions(_tiles(labelled, short_list, block_shingles), similarity))
         downward = spokes.union(links).selectExpr("greatest(node, link) AS node", "least(node, link) AS link")
-        return materialize(_components(signed, nodes, settle_links(downward, "node")), "components")
+        return materialize(spread(_components(signed, nodes, settle_links(downward, "node"))), "components")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), **options) -> DataFrame:
@@ -104,22 +108,26 @@ def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """
     postings = nodes.selectExpr("node", "explode(signature) AS token")
     lengths = postings.groupBy("token").agg(*named(n="count(*)")).where("n > 1")
-    shared = lookup(postings, lengths, ["token"]).groupBy("node")
+    # A task of the join sees one or two postings of a node, so gathering them before the shuffle would not pay.
+    shared = lookup(postings, lengths, ["token"]).repartition("node").groupBy("node")
     ordered = shared.agg(*named(lists="sort_array(collect_list(struct(n, token)))", typicality="sum(n)"))
     prefix = f"slice(lists, 1, size(lists) - {similarity.min_collisions - 1}) AS prefix"
     hopeful = ordered.where(f"size(lists) >= {similarity.min_collisions}").selectExpr("node", "typicality", prefix)
-    return hopeful.join(nodes.select("node", "size", "sketch"), "node")
+    return hopeful.join(nodes.select("node", *corpus.TEXT_KEY, "size", "sketch"), "node")
 
 
 def _ask_hubs(prefixes: DataFrame, similarity: Similarity, short_list: int) -> DataFrame:
     """For each node of a long list, a request to compare it with the most typical node of its long lists."""
-    member = "struct(typicality, node, size, sketch) AS member"
+    member = "struct(typicality, node, doc_id, text_hash, size, sketch) AS member"
     crowded = prefixes.selectExpr("node", member, "inline(prefix)").where(f"n > {short_list}")
     hubs = crowded.groupBy("token").agg(*named(hub="max(member)"))
     pairs = lookup(crowded, hubs, ["token"]).groupBy("node").agg(*named(member="max(member)", hub="max(hub)"))
-    tiles = pairs.where("node != hub.node").selectExpr("node AS tile", "inline(array(member, hub))")
-    placing = named(side=f"if(node = tile, {RIGHT}, {LEFT})", label="node", earlier="CAST(array() AS array<bigint>)")
-    return _count_collisions(tiles.select("*", *placing), similarity)
+    agreeing = "at -> substring(member.sketch, at, 1) = substring(hub.sketch, at, 1)"
+    collisions = f"size(filter(sequence(1, {similarity.coordinates}), {agreeing}))"
+    hopeful = pairs.where(f"node != hub.node AND {collisions} >= {similarity.min_collisions}")
+    return hopeful.selectExpr("node AS tile", "inline(array(member, hub))").selectExpr(
+        "tile", "node", "node AS label", *corpus.TEXT_KEY, "if(node = tile, array(), array(tile)) AS partners"
+    )
 
 
 def _tiles(prefixes: DataFrame, short_list: int, block_shingles: int) -> DataFrame:
@@ -129,7 +137,7 @@ def _tiles(prefixes: DataFrame, short_list: int, block_shingles: int) -> DataFra
     Its other blocks come first, and meet every block. A list with a single label makes no tile.
     """
     postings = prefixes.select("*", F.posexplode("prefix").alias("place", "list")).selectExpr(
-        "list.*", "node", "label", "size", "sketch", "slice(prefix.token, 1, place) AS earlier"
+        "list.*", "node", "label", *corpus.TEXT_KEY, "size", "sketch", "slice(prefix.token, 1, place) AS earlier"
     )
     short = postings.where(f"n <= {short_list}").select("*", *named(tile="token", side=str(BOTH)))
 
@@ -155,41 +163,43 @@ def _tiles(prefixes: DataFrame, short_list: int, block_shingles: int) -> DataFra
 
 def _count_collisions(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Requests: per tile, the nodes of the pairs with enough collisions. A pair is in the `partners` of one of them."""
-    postings = tiles.select("tile", "side", "node", "label", "size", "sketch", "earlier")
+    postings = tiles.select("tile", "side", "node", "label", *corpus.TEXT_KEY, "size", "sketch", "earlier")
     return corpus.map_batches(
-        _by_tile(postings, "side"),
+        postings.repartition("tile").sortWithinPartitions("tile", "side"),
         lambda batch: [count_collisions(batch, similarity)],
-        "tile bigint, node bigint, label bigint, partners array<bigint>",
+        "tile bigint, node bigint, label bigint, doc_id bigint, text_hash bigint, partners array<bigint>",
         whole_tiles,
     )
 
 
-def _confirm(requests: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _confirm(requests: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links between the labels of requested pairs whose full sets are similar: from a partner (`node`) to `link`."""
 
-    def list_sets(run: pa.Array) -> dict:
-        return {"members": [members.tobytes() for members in shingle_sets(run, similarity.shingle_words)]}
+    def tiles_of_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def with_sets(rows: pa.RecordBatch) -> pa.RecordBatch:
+            sets = [members.tobytes() for members in shingle_sets(rows["text"], similarity.shingle_words)]
+            return rows.drop_columns("text").append_column("members", pa.array(sets, pa.large_binary()))
+
+        return whole_tiles(with_sets(batch[rows]) for batch in batches for rows in text_runs(batch["text"]))
 
-    wanted = nodes.select("node", *corpus.TEXT_KEY).join(requests.select("node").distinct(), "node")
-    fetched = lookup(texts, corpus.broadcast_if_few(wanted), ["text_hash"], nullable=["doc_id"])
-    sets = corpus.map_texts(fetched.select("node", "text").dropDuplicates(["node"]), list_sets, "members binary")
+    by_text = {"keys": ["text_hash"], "nullable": ["doc_id"]}
+    wanted = lookup(texts, broadcast_if_few(requests.select(*corpus.TEXT_KEY)), how="left_semi", **by_text)
+    fetched = lookup(requests, wanted, **by_text).repartition("tile").dropDuplicates(["tile", "node"])
     return corpus.map_batches(
-        _by_tile(lookup(requests, sets, ["node"]), "node"),
+        fetched.sortWithinPartitions("tile", "node"),
         lambda batch: [confirm_links(batch, similarity)],
         "node bigint, link bigint",
-        whole_tiles,
+        tiles_of_sets,
     )
 
 
-def _by_tile(rows: DataFrame, order: str) -> DataFrame:
-    return rows.repartition("tile").sortWithinPartitions("tile", order)
-
-
 def _components(signed: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame:
     """Tell every text the foremost text of its component."""
-    rooted = nodes.join(roots, "node", "left").selectExpr("digest", "coalesce(link, node) AS root", *corpus.TEXT_KEY)
-    keepers = rooted.groupBy("root").agg(*named(keeper=f"min({_PRECEDENCE})"))
-    by_set = lookup(rooted, keepers, ["root"]).select("digest", "keeper")
+    linked = roots.selectExpr("explode(array(node, link)) AS node", "link AS root")
+    members = nodes.join(broadcast_if_few(linked.distinct(), linked), "node")
+    keepers = broadcast_if_few(members.groupBy("root").agg(*named(keeper=f"min({_PRECEDENCE})")), roots)
+    rooted = nodes.join(broadcast_if_few(roots), "node", "left").withColumn("root", F.nvl("link", "node"))
+    by_set = lookup(rooted, keepers, ["root"], "left").selectExpr("digest", f"nvl(keeper, {_PRECEDENCE}) AS keeper")
     return lookup(signed, by_set, ["digest"], "left").select(
         *corpus.TEXT_KEY,
         *named(

@@ -20,6 +20,7 @@ from peershelf.functions import named
 from peershelf.llm.corpus import keep_batches_small
 from peershelf.models.logistic import newton
 from peershelf.sources.scratch import Scratch
+from peershelf.tuning import spread
 
 _FRAME_BYTES = 384
 _LEVEL = 3
@@ -70,7 +71,7 @@ def fit_quality(
         .selectExpr("text", "label", "xxhash64(text) < 0 AS calibrates")
     )
     with Scratch(docs.sparkSession, "quality") as scratch:
-        sample = scratch.store(sample)
+        sample = scratch.store(spread(sample))
         dictionaries = _train_dictionaries(sample.where("NOT calibrates"), dictionary_bytes)
         measures = _bytes_saved(F.col("text"), dictionaries), F.octet_length("text"), "label"
         measured = np.array(sorted(sample.where("calibrates").select(*measures).collect()), float).reshape(-1, 3)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from peershelf.llm import corpus as corpus_module
+from peershelf import tuning
 from peershelf.llm import equivalent_sql
 from peershelf.llm.list_merging import whole_tiles
 from peershelf.llm.minhash import Similarity, shingle_sets, signatures
@@ -51,7 +51,7 @@ def test_the_report_matches_its_sql(spark, data_dir, corpus_sql):
 @pytest.mark.parametrize("tiling", [{}, {"short_list": 2, "block_shingles": 8000}], ids=["default", "small tiles"])
 def test_crowds_chains_and_shared_passages_lose_no_link(corpus, tiling, monkeypatch):
     if tiling:
-        monkeypatch.setattr(corpus_module, "BROADCAST_ROWS", 0)
+        monkeypatch.setitem(tuning.DEFAULTS, "broadcastRows", 0)
     original, passage, words = prose(120, 0), prose(80, 1), prose(700, 2).split()
     texts = [edited(original, seed % 14, seed) for seed in range(300)]
     texts += [f"{passage} {prose(5 + seed % 40, seed)}" for seed in range(300, 450)]
