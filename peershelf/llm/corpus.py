@@ -77,6 +77,8 @@ def map_batches(
         for batch in regroup(batch for batch in batches if batch.num_rows):
             for arrays in kernel(batch):
                 yield pa.record_batch(arrays, schema=arrow_schema)
+                # A worker outlives its task, and Arrow's pool would otherwise stay at its largest size.
+                pa.default_memory_pool().release_unused()
 
     keep_batches_small(rows.sparkSession)
     return rows.mapInArrow(run, schema)

@@ -16,7 +16,7 @@ from peershelf.llm.words import Words, bounds_of, ranges, text_runs
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 # A worker remembers this many words of up to so many ids each.
-_MEMORY_SLOTS, _SLOT_IDS = 2**21, 8
+_MEMORY_SLOTS, _SLOT_IDS = 1_200_000, 8
 # Text handed to the tokenizer in one call.
 _CALL_BYTES = 64 * 2**10
 # Many short texts cost a tokenizer more than few longer ones, so new words go in strings, parted by a rare one.
