@@ -3,12 +3,15 @@
 import os
 from itertools import chain
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from peershelf.llm.corpus import PerWorker
 from peershelf.llm.words import Words, bounds_of, ranges, text_runs
@@ -19,10 +22,14 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 _MEMORY_SLOTS, _SLOT_IDS = 1_200_000, 8
 # Text handed to the tokenizer in one call.
 _CALL_BYTES = 64 * 2**10
-# Many short texts cost a tokenizer more than few longer ones, so new words go in strings, parted by a rare one.
-_STRING_WORDS, _PARTING = 32, b" \x01 "
+# Many short texts cost a tokenizer more than few longer ones, so new words go in strings, parted by another.
+_STRING_WORDS = 32
+# In UTF-8, no combining character starts with a lower byte.
+_FIRST_COMBINING = 0xCC
 # Every kind of ASCII white space, between letters, digits, marks, contractions and a combining accent.
 _SPACING_PROBE = " It's  a\ttest:\n\n12 34 ,. 's\re \u0301x\vÄÖ\fof the end "
+# Every ASCII letter at the start of a word, inside it and before a mark.
+_SPELLING_PROBE = " ".join(f"{big}{small}, {small}{small}..." for big, small in zip(ascii_uppercase, ascii_lowercase))
 
 
 def share_encoder(spark: SparkSession, tokenizer_path: str | None = None) -> PerWorker["Encoder"]:
@@ -36,31 +43,46 @@ class Encoder:
 
     A tokenizer that drops white space encodes each word on its own. The ids of words are then remembered
     (`by_word`), which spares it most of the work. Other tokenizers get the whole texts.
+
+    If it also ignores case and parts marks from letters (`by_spelling`), "Word," is remembered as "word" and ",",
+    and words of a to z alone go straight to its model. Probe texts tell which of this holds.
     """
 
     def __init__(self, definition: str):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        model_only = Tokenizer(tokenizer.model)
+        model_only.pre_tokenizer = WhitespaceSplit()
+        self._whole, self._model_only = _Batched(tokenizer, b" \x01 "), _Batched(model_only, b" 0 ")
         self._fingerprints = np.zeros(_MEMORY_SLOTS, np.uint64)
         self._lengths = np.zeros(_MEMORY_SLOTS, np.uint8)
-        self._ids = np.zeros((_MEMORY_SLOTS, _SLOT_IDS), np.min_scalar_type(max(self._tokenizer.get_vocab().values())))
-        self._parting_ids = self._tokenize(pa.array([_PARTING])).values.to_numpy()
-        probe = pa.array([_SPACING_PROBE.encode()])
-        self.by_word = self._encode_by_word(probe).equals(self._tokenize(probe))
+        self._ids = np.zeros((_MEMORY_SLOTS, _SLOT_IDS), np.min_scalar_type(max(tokenizer.get_vocab().values())))
+
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        spellings = [_SPELLING_PROBE, *(f" {token} {token.capitalize()}" for token in added)]
+        self.by_word = self._agrees_on([_SPACING_PROBE], by_spelling=False)
+        self.by_spelling = self._agrees_on([_SPACING_PROBE, *spellings], by_spelling=True)
 
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
         """The uint32 ids of each binary text. Null has none, and bytes that are not UTF-8 count as U+FFFD."""
-        return self._encode_by_word(texts) if self.by_word else self._tokenize(texts)
-
-    def _encode_by_word(self, texts: pa.Array) -> pa.LargeListArray:
-        words = Words.split(texts, lower=False)
-        per_word = self._look_up(words.vocabulary).take(words.ids)
+        return self._encode_by_word(texts, self.by_spelling) if self.by_word else self._whole.texts(texts)
+
+    def _agrees_on(self, probes: list[str], by_spelling: bool) -> bool:
+        """Whether encoding by word gives the tokenizer's own ids. The words of the attempt are forgotten."""
+        texts = pa.array([probe.encode() for probe in probes])
+        agrees = self._encode_by_word(texts, by_spelling).equals(self._whole.texts(texts))
+        self._fingerprints.fill(0)
+        return agrees
+
+    def _encode_by_word(self, texts: pa.Array, by_spelling: bool) -> pa.LargeListArray:
+        words = Words.split(_respell(texts) if by_spelling else texts, lower=False)
+        per_word = self._look_up(words.vocabulary, by_spelling).take(words.ids)
         return pa.LargeListArray.from_arrays(per_word.offsets.take(words.bounds), per_word.values)
 
-    def _look_up(self, vocabulary: pa.Array) -> pa.LargeListArray:
+    def _look_up(self, vocabulary: pa.Array, by_spelling: bool) -> pa.LargeListArray:
         """The ids of distinct words. Half of a word's hash names its slot, and the other half tells who is there."""
         digests = b"".join(map(xxhash.xxh3_128_digest, vocabulary.to_numpy(zero_copy_only=False)))
         slot, fingerprint = np.frombuffer(digests, np.uint64).reshape(-1, 2).T
@@ -70,7 +92,7 @@ class Encoder:
 
         lengths = self._lengths[slot[known]]
         ids = self._ids.take(ranges(slot[known] * _SLOT_IDS, lengths)).astype(np.uint32)
-        new_ids = self._tokenize_words(vocabulary.take(new))
+        new_ids = (self._tokenize_by_spelling if by_spelling else self._whole.words)(vocabulary.take(new))
         self._remember(slot[new], fingerprint[new], new_ids)
         position = np.empty(len(vocabulary), np.int64)
         position[np.append(known, new)] = np.arange(len(vocabulary))
@@ -85,17 +107,33 @@ class Encoder:
         self._fingerprints[slots], self._lengths[slots] = fingerprint[chosen], lengths[chosen]
         self._ids.put(ranges(slots * _SLOT_IDS, lengths[chosen]), word_ids.take(chosen).flatten().to_numpy())
 
-    def _tokenize_words(self, words: pa.Array) -> pa.LargeListArray:
+    def _tokenize_by_spelling(self, words: pa.Array) -> pa.LargeListArray:
+        is_plain = pc.match_substring_regex(words, "^[a-z]+$").to_numpy(zero_copy_only=False)
+        plain, other = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        ids = pa.concat_arrays([self._model_only.words(words.take(plain)), self._whole.words(words.take(other))])
+        return ids.take(np.argsort(np.append(plain, other)))
+
+
+class _Batched:
+    """A tokenizer for arrays of binary texts. `parting` is a word between spaces that is rare in its input."""
+
+    def __init__(self, tokenizer: Tokenizer, parting: bytes):
+        self._tokenizer = tokenizer
+        self._parting = parting
+        self._parting_ids = self.texts(pa.array([parting])).values.to_numpy()
+
+    def words(self, words: pa.Array) -> pa.LargeListArray:
         """Tokenize words in strings, or one by one if the parting word cannot be told from them."""
         listed = words.to_numpy(zero_copy_only=False)
-        strings = [_PARTING.join([*listed[at : at + _STRING_WORDS], b""]) for at in range(0, len(words), _STRING_WORDS)]
-        ids = self._tokenize(pa.array(strings, pa.large_binary())).values.to_numpy()
+        groups = (listed[at : at + _STRING_WORDS] for at in range(0, len(words), _STRING_WORDS))
+        strings = [self._parting.join([*group, b""]) for group in groups]
+        ids = self.texts(pa.array(strings, pa.large_binary())).values.to_numpy()
         partings = np.flatnonzero(np.isin(ids, self._parting_ids))
         if len(self._parting_ids) != 1 or len(partings) != len(words):
-            return self._tokenize(words)
+            return self.texts(words)
         return pa.LargeListArray.from_arrays(np.append(0, partings - np.arange(len(words))), np.delete(ids, partings))
 
-    def _tokenize(self, texts: pa.Array) -> pa.LargeListArray:
+    def texts(self, texts: pa.Array) -> pa.LargeListArray:
         lengths, ids = [], [np.empty(0, np.uint32)]
         for run in text_runs(texts, _CALL_BYTES):
             strings = [(text or b"").decode(errors="replace") for text in texts[run].to_pylist()]
@@ -103,3 +141,17 @@ class Encoder:
             lengths += map(len, lists)
             ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
         return pa.LargeListArray.from_arrays(bounds_of(lengths), np.concatenate(ids))
+
+
+def _respell(texts: pa.Array) -> pa.Array:
+    """Lower a capital after a space, unless an accent may combine with it, and part "." and "," from a to z."""
+    parts = [text or b"" for text in texts.to_pylist()]
+    data = np.frombuffer(bytearray(b" ").join([*parts, b""]), np.uint8)
+    capitals = np.flatnonzero((data >= ord("A")) & (data <= ord("Z")))
+    opening = (data[capitals - 1] == ord(" ")) & (data[capitals + 1] < _FIRST_COMBINING)
+    data[capitals[opening]] += ord("a") - ord("A")
+    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    marks = marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]
+    starts = bounds_of([len(part) + 1 for part in parts])
+    buffers = [starts + np.searchsorted(marks, starts), np.insert(data, marks, ord(" "))]
+    return pa.Array.from_buffers(pa.large_binary(), len(parts), [None, *map(pa.py_buffer, buffers)])

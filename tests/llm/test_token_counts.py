@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer, normalizers
 
 from peershelf.llm import tokens
 from peershelf.llm.queries import token_budget
@@ -16,6 +16,8 @@ from tests.compare import values
 from tests.llm.made_up import as_binary, prose
 
 awkward = st.sampled_from([*" \n\v\x01\x1c\xa0\N{COMBINING ACUTE ACCENT}eİ", "'s", "ΟΔΟΣ", "12", "<|endoftext|>"])
+# A caron makes one character with "j", but not with "J".
+spelled = st.sampled_from([*" .,'!0aJjzZé\N{COMBINING CARON}", " J", " The", "'S", "<|endoftext|>", "<|Endoftext|>"])
 
 
 def definition(name: str = tokens.DEFAULT_TOKENIZER) -> str:
@@ -34,6 +36,31 @@ def test_encoding_by_word_changes_no_id(encoder, plain_ids, texts):
     assert encoder.encode(as_binary(texts)).to_pylist() == [plain_ids(text) for text in texts]
 
 
+@given(st.lists(st.none() | st.lists(spelled).map("".join), min_size=1, max_size=4))
+@settings(max_examples=500, deadline=None, database=None, derandomize=True)
+def test_capitals_and_marks_share_remembered_words_and_change_no_id(encoder, plain_ids, texts):
+    assert encoder.by_spelling
+    assert encoder.encode(as_binary(texts)).to_pylist() == [plain_ids(text) for text in texts]
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.NFC()),
+        lambda tokenizer: tokenizer.add_tokens([AddedToken("Shelf", normalized=False)]),
+        lambda tokenizer: tokenizer.add_tokens(["peershelf"]),
+        lambda tokenizer: tokenizer.add_tokens(["e.g."]),
+    ],
+    ids=["keeps case", "added capital", "added word", "added marks"],
+)
+def test_a_tokenizer_that_minds_spelling_gets_words_as_they_are(change):
+    tokenizer, text = Tokenizer.from_str(definition()), "A Shelf, e.g. the peershelf. Or Two."
+    change(tokenizer)
+    encoder = tokens.Encoder(tokenizer.to_str())
+    assert not encoder.by_spelling
+    assert encoder.encode(as_binary([text])).to_pylist() == [tokenizer.encode(text, add_special_tokens=False).ids]
+
+
 def test_words_that_fight_over_a_small_memory_keep_their_ids(plain_ids, monkeypatch):
     monkeypatch.setattr(tokens, "_MEMORY_SLOTS", 16)
     encoder = tokens.Encoder(definition())
