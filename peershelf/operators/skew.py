@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from peershelf.functions import named
 from peershelf.functions.stats import over, weighted_mean, weighted_sd
 from peershelf.operators.joins import lookup
-from peershelf.sources.scratch import materialize
+from peershelf.sources.scratch import Scratch, materialize
 from peershelf.tuning import limit
 
 
@@ -42,16 +42,18 @@ def running_total(
     return sliced_running_total(rows, keys, order, weight)
 
 
-def sliced_running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str = "1") -> DataFrame:
+def sliced_running_total(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str = "1", scratch: Scratch | None = None
+) -> DataFrame:
     """The `running_total` for keys of any size, or for a whole table if there are no keys.
 
     The rows are cut into ranges of even size. A range is summed on its own and shifted by the totals of the
-    ranges before it, so no task holds a whole key.
+    ranges before it, so no task holds a whole key. They are kept in `scratch`, or else until the application ends.
     """
     ascending = ", ".join(order)
     # Range bounds come from a sample; writing the slices keeps both readers and any retry on the same bounds.
     ranges = rows.repartitionByRange(*keys, *map(F.expr, order))
-    sliced = materialize(ranges.withColumn("slice", F.spark_partition_id()), "slices")
+    sliced = (scratch or Scratch(rows.sparkSession, "slices")).store(ranges.withColumn("slice", F.spark_partition_id()))
     before, total = f"sum(size) {over(keys, 'slice')} - size", f"sum(size) {over(keys)}"
     sizes = sliced.groupBy(*keys, "slice").agg(*named(size=f"sum({weight})"))
     offsets = sizes.select(*keys, "slice", *named(before=before, total=total))
