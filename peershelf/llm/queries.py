@@ -6,6 +6,7 @@ place of texts and token ids, so that runs are cheap to store and compare.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from peershelf.functions import named
 from peershelf.llm.corpus import read_table
@@ -18,6 +19,7 @@ from peershelf.llm.near_duplicates import group_near_duplicates
 from peershelf.llm.neighbours import nearest_neighbours
 from peershelf.llm.packing import pack, token_pieces
 from peershelf.llm.quality import fit_quality, score_quality
+from peershelf.llm.sentence_pieces import SentencePieces
 from peershelf.llm.sharding import with_shards
 from peershelf.llm.token_counts import context_limits, length_histogram
 from peershelf.sources.scratch import materialize
@@ -99,3 +101,14 @@ def declared_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the licences that it declares and the strictest kind of terms among them."""
     docs = read_table(spark, folder, "documents")
     return summarise_licenses(docs, find_licenses(docs))
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the number and a checksum of its SentencePiece ids, and a checksum of the text they decode to."""
+    pieces = SentencePieces(spark)
+    encoded = read_table(spark, folder, "documents").select("doc_id", pieces.encode(F.col("text")).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        *named(n_tokens="bigint(size(ids))", ids_sha256="sha2(concat_ws(',', CAST(ids AS array<string>)), 256)"),
+        F.sha2(pieces.decode(F.col("ids")), 256).alias("decoded_sha256"),
+    )
