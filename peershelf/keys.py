@@ -12,3 +12,6 @@ GROUP = [*TYPE_LINE, "period_start"]
 STORE_LINE = ["store_id", *TYPE_LINE]
 STORE = ["store_id", *GROUP]
 STORE_ITEM = [*STORE, "item_id"]
+
+# The folders of stored tables, so that a run for some periods, lines or types replaces whole folders.
+PARTITIONS = ["period_start", "line_id", "store_type"]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peershelf.config import Rules
-from peershelf.keys import TYPE_LINE
+from peershelf.keys import PARTITIONS, TYPE_LINE
 from peershelf.operators import recommend
 from peershelf.plans.flow import ITEM_KEY, Outputs, Shelves, with_names
 from peershelf.session import together
@@ -42,9 +42,9 @@ def write_advice(shelves: Shelves, outputs: Outputs, run: int = 1) -> DataFrame:
         swaps = outputs.publish(swap_table(shelves), "swaps", periods)
         listed = with_names(shelves.chain, recommend.advice(swaps, shelves.best))
         ordered = listed.selectExpr("period_start", *LIST_COLUMNS, f"{run:d} AS run").orderBy(
-            "period_start", "store_id", F.desc("pred_qty"), "item_id", *TYPE_LINE
+            *PARTITIONS, "store_id", F.desc("pred_qty"), "item_id"
         )
-        return outputs.publish(ordered, "recommendation_list", periods)
+        return outputs.publish(ordered, "recommendation_list", periods, gathered=True)
 
     if outputs.selection.scope:
         return write_list()

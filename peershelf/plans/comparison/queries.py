@@ -1,7 +1,6 @@
 """Trying out per-store models: train on one period, test on a later one, and compare."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +19,9 @@ from peershelf.operators.features import (
     promo_indicators,
     standardise,
 )
-from peershelf.plans.flow import ITEM_KEY, Chain, Outputs, Peers, with_labels, with_names
-from peershelf.session import together
-from peershelf.sources.reports import write_report
-from peershelf.sources.scratch import materialize
+from peershelf.plans.flow import ITEM_KEY, Chain, Peers, with_labels, with_names
+from peershelf.sources.reports import publish_reports
+from peershelf.sources.scratch import materialize, output_folder
 
 RIDGE_PENALTY = 1.0
 
@@ -138,7 +136,7 @@ def model_comparison(
     """Put the test predictions of the logistic model (for `target`) and of the forest side by side.
 
     The whole comparison, the rows on which the models disagree and the forest's mistakes are exported as CSV
-    into a folder `reports/model_comparison/<time of the run>`.
+    into the folder `reports/model_comparison`, which a rerun replaces.
     """
     check_model(features, target, forest_target)
     scaled = standardise(model_frame(spark, data_dir, schedule=schedule, rules=rules), features)
@@ -156,11 +154,10 @@ def model_comparison(
     )
     comparison = materialize(judged.selectExpr("*", "logit_predicted != forest_predicted AS disagree"), "comparison")
 
-    folder = f"{Outputs(spark, output_dir).folder}/reports/model_comparison/{datetime.now(UTC):%Y%m%d-%H%M%S-%f}"
     reports = {
         "all": comparison,
         "disagreements": comparison.where("disagree"),
         "forest_errors": comparison.where(f"forest_predicted != {forest_target}"),
     }
-    together(spark, *(partial(write_report, rows, f"{folder}/{name}") for name, rows in reports.items()))
+    publish_reports(spark, f"{output_folder(spark, output_dir)}/reports/model_comparison", reports)
     return comparison

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from peershelf.config import RULES, SCHEDULE, WHOLE_CHAIN, Rules, Schedule, Selection
 from peershelf.functions.calendar import in_periods
-from peershelf.keys import GROUP, STORE, STORE_ITEM, STORE_LINE
+from peershelf.keys import GROUP, PARTITIONS, STORE, STORE_ITEM, STORE_LINE
 from peershelf.models import logistic
 from peershelf.operators import (
     cleaning,
@@ -34,11 +34,12 @@ from peershelf.operators import (
 from peershelf.operators.joins import lookup, match
 from peershelf.operators.skew import colocate
 from peershelf.operators.tiles import store_vectors
-from peershelf.periods import check_period, next_period
+from peershelf.periods import check_period, next_period, period_end
 from peershelf.session import together
 from peershelf.sources.scratch import materialize, output_folder
 from peershelf.sources.table import Table
 from peershelf.sources.warehouse import Warehouse
+from peershelf.tuning import spread
 
 MART_TABLES = ("pos_lines", "pos_headers", "store_types", "item_catalog")
 PREPARATION_TABLES = (*MART_TABLES, "store_history", "set_components", "promotions")
@@ -72,10 +73,18 @@ class Outputs:
     def table(self, name: str, partition_by: Sequence[str] = ("period_start",)) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", partition_by)
 
-    def publish(self, rows: DataFrame, name: str, periods: Collection[date] | None) -> DataFrame:
-        """Replace `periods` (None for all) of a table by `rows`, and return them as written."""
-        table, part = self.table(name), self.selection.scope
+    def publish(self, rows: DataFrame, name: str, periods: Collection[date] | None, gathered: bool = False) -> DataFrame:
+        """Replace `periods` (None for all) of a table by `rows`, and return them as written.
+
+        The table has a folder per period, line and store type. Unless the rows come `gathered` by those, they are
+        brought together first, so that each folder gets few files.
+        """
+        table, part = self.table(name, [key for key in PARTITIONS if key in rows.columns]), self.selection.scope
         whole = {str(period): not part or table.marks.get(str(period), False) for period in periods or ()}
+        if not gathered:
+            # Only rows about stores can make a folder so large that it has to be split.
+            folders = table.partition_by
+            rows = rows.hint("rebalance", *folders) if "store_id" in rows.columns else spread(rows, *folders)
         return table.replace(rows, {"period_start": periods, **part}, whole)
 
     def is_whole(self, name: str, period: date) -> bool:
@@ -95,21 +104,27 @@ class Outputs:
 class Chain(Warehouse):
     """The warehouse together with its cleaned master data.
 
-    Only the lines and store types of `selection` are worked on. With `loaded_before`, the till data are those
-    that the warehouse had at the start of that day.
+    Only the lines and store types of `selection` are worked on.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, selection: Selection = WHOLE_CHAIN, loaded_before: date | None = None
-    ):
+    def __init__(self, spark: SparkSession, folder: str, selection: Selection = WHOLE_CHAIN):
         super().__init__(spark, folder)
         self.selection = selection
-        self._loaded_before = loaded_before
+        self._cutoff: date | None = None
+
+    def before(self, cutoff: date | None) -> "Chain":
+        """The same input files, with only the till data that the warehouse had at the start of the day `cutoff`."""
+        earlier = Chain(self.spark, self.folder, self.selection)
+        earlier._opened, earlier._paths, earlier._cutoff = self._opened, self._paths, cutoff
+        return earlier
 
     def read(self, table: str) -> DataFrame:
-        rows = super().read(table)
-        if self._loaded_before and "loaded_at" in rows.columns:
-            return rows.where(f"loaded_at < TIMESTAMP_NTZ '{self._loaded_before}'")
+        return self.as_loaded(super().read(table))
+
+    def as_loaded(self, rows: DataFrame) -> DataFrame:
+        """Those of `rows` that had arrived before the cutoff, if there is one and they tell when they did."""
+        if self._cutoff and "loaded_at" in rows.columns:
+            return rows.where(f"loaded_at < TIMESTAMP_NTZ '{self._cutoff}'")
         return rows
 
     def of_selected_lines(self, sales: DataFrame) -> DataFrame:
@@ -154,6 +169,16 @@ class Chain(Warehouse):
     def reserved(self) -> DataFrame:
         return masterdata.reserved_items(self.read("target_items"), self.items)
 
+    def open_after(self, period: date) -> DataFrame:
+        """The `types` of the stores that are known to stay open beyond `period`, with their current record."""
+        still_open = self.stores.where(f"close_date IS NULL OR close_date > DATE '{period_end(period)}'")
+        return self.types.join(still_open, "store_id")
+
+    def barred(self, period: date) -> DataFrame:
+        """The items that are never proposed: those that are new in `period`, and those of special markets."""
+        new = masterdata.mark_new(self.statuses, period).where("is_new")
+        return new.select("item_id").union(self.reserved.select("item_id"))
+
 
 class Sales:
     """The sales of some periods (None for all), from till lines to item weights."""
@@ -342,11 +367,10 @@ class Peers:
         """The vectors with their group's chosen `threshold`."""
         return lookup(self.vectors, self.thresholds.selectExpr(*GROUP, "threshold"), GROUP)
 
-    @cached_property
-    def peer_list(self) -> DataFrame:
-        """The predictions have counted each store's peers already."""
-        counts = self.predictions.select(*STORE, "n_peers").distinct()
-        return similarity.list_peers(self.tuned_vectors, counts, self.chain.stores, self.rules)
+    def list_of(self, *periods: date) -> DataFrame:
+        """The peer lists of some periods, gathered by group. The predictions have counted the peers already."""
+        counts = of_period(self.predictions, *periods).select(*STORE, "n_peers").distinct()
+        return similarity.list_peers(of_period(self.tuned_vectors, *periods), counts, self.chain.stores, self.rules)
 
     @cached_property
     def fresh_predictions(self) -> DataFrame:
@@ -385,6 +409,7 @@ class Scoring:
     """The training period and the scoring period of a schedule, prepared in one pass.
 
     `tables` are checked before any work. With `outcomes`, the period after the scoring period is cleaned too.
+    With `cutoff`, only the till data loaded before that day count.
     """
 
     def __init__(
@@ -396,10 +421,11 @@ class Scoring:
         tables: Sequence[str] = PREPARATION_TABLES,
         outcomes: bool = False,
         selection: Selection = WHOLE_CHAIN,
+        cutoff: date | None = None,
     ):
         periods = [schedule.train_period, schedule.score_period]
         following = [next_period(period) for period in (periods if outcomes else periods[:1])]
-        self.chain = Chain(spark, data_dir, selection)
+        self.chain = Chain(spark, data_dir, selection).before(cutoff)
         self.chain.check(*tables)
         self.peers = Peers(Sales(self.chain, [*periods, *following], rules), periods)
         self.schedule = schedule
@@ -462,8 +488,7 @@ class Shelves:
 
     @cached_property
     def candidates(self) -> DataFrame:
-        new = masterdata.mark_new(self.chain.statuses, self.schedule.score_period).where("is_new")
-        barred = new.select("item_id").union(self.chain.reserved.select("item_id"))
+        barred = self.chain.barred(self.schedule.score_period)
         return recommend.rank_candidates(self.rows, self.chain.prices, self.carry_rates, barred, self.rules)
 
     @cached_property
@@ -482,3 +507,7 @@ class Shelves:
     @cached_property
     def best(self) -> DataFrame:
         return recommend.best_items(self.rows)
+
+    @cached_property
+    def advice(self) -> DataFrame:
+        return recommend.advice(self.swaps, self.best)

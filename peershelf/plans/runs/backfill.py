@@ -11,13 +11,13 @@ from peershelf.functions import named
 from peershelf.keys import GROUP
 from peershelf.operators.mart import periods_in
 from peershelf.plans.flow import PREPARATION_TABLES, Chain, Outputs, Peers, Sales
-from peershelf.plans.training.tables import write_preparation
+from peershelf.plans.training.tables import write_peer_list, write_preparation
 
 log = logging.getLogger(__name__)
 
 
 class Backfill:
-    """A period is finished once its rows of `backfill_report` are committed, which happens last."""
+    """A period is finished once its rows of `backfill_report` are published, which happens last."""
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str, rules: Rules = RULES):
         self.chain = Chain(spark, data_dir)
@@ -43,7 +43,7 @@ class Backfill:
         """Write the tables of `periods`, finished or not, and leave all other periods as they are."""
         log.info("preparing %s", ", ".join(map(str, periods)))
         peers = write_preparation(Sales(self.chain, periods, self.rules), self.outputs, periods)
-        self.outputs.publish(peers.peer_list, "peer_list", periods)
+        write_peer_list(peers, self.outputs)
         marks = {str(period): repr(self.rules) for period in periods}
         self.report.replace(_coverage(peers), {"period_start": periods}, marks)
 

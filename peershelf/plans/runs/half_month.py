@@ -16,7 +16,7 @@ from peershelf.plans.flow import ADVICE_TABLES, Chain, Outputs, Shelves, StoredS
 from peershelf.plans.mart.stored import StoredMart
 from peershelf.plans.scoring.tables import write_models, write_scores
 from peershelf.plans.training.tables import write_preparation, write_scoring_set, write_training_set
-from peershelf.sources.files import Journal
+from peershelf.sources.publishing import Publication
 
 log = logging.getLogger(__name__)
 
@@ -42,19 +42,19 @@ class HalfMonthRun:
             "advice": self._advice,
         }
         self._parameters = json.dumps({"input": data_dir, **asdict(schedule), **asdict(rules)}, default=str)
-        self._journal = Journal(spark, f"{self.outputs.folder}/_runs/{self.score}")
+        self._progress = Publication(spark, f"{self.outputs.folder}/_runs/{self.score}")
 
     @property
     def finished(self) -> list[str]:
         """The stages that have finished under the present parameters."""
-        record = self._journal.current
+        record = self._progress.notes
         return record["finished"] if record.get("parameters") == self._parameters else []
 
     def advance(self, until: str | None = None) -> None:
         """Run the unfinished stages up to and including `until`. A stage is recorded only after its last write."""
         if until not in (None, *self.stages):
             raise ValueError(f"the stages are {list(self.stages)}, got {until!r}")
-        if self._journal.current and not self.finished:
+        if self._progress.notes and not self.finished:
             self._record([])
         for name, stage in self.stages.items():
             if name not in self.finished:
@@ -85,7 +85,8 @@ class HalfMonthRun:
         return reduce(DataFrame.union, parts).groupBy(*TYPE_LINE).agg(*named(**figures)).where("n_mart_rows > 0")
 
     def _record(self, finished: list[str]) -> None:
-        self._journal.commit({"parameters": self._parameters, "finished": finished})
+        self._progress.stage()
+        self._progress.swap([], [], {"parameters": self._parameters, "finished": finished})
 
     def _mart(self) -> None:
         StoredMart(self.chain, self.outputs).build(self.periods)

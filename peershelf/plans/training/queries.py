@@ -10,7 +10,13 @@ from peershelf.keys import TYPE_LINE
 from peershelf.operators import cleaning, labels, prediction
 from peershelf.periods import next_period
 from peershelf.plans.flow import ITEM_KEY, Outputs, Peers, Sales, with_labels
-from peershelf.plans.training.tables import LABELLED_COLUMNS, write_preparation, write_scoring_set, write_training_set
+from peershelf.plans.training.tables import (
+    LABELLED_COLUMNS,
+    write_peer_list,
+    write_preparation,
+    write_scoring_set,
+    write_training_set,
+)
 from peershelf.session import together
 
 
@@ -30,7 +36,7 @@ def training_set(
     training, _ = together(
         spark,
         lambda: write_training_set(sales.chain, outputs, period, rules),
-        lambda: outputs.publish(peers.peer_list, "peer_list", [period]),
+        lambda: write_peer_list(peers, outputs),
     )
     return training.drop("period_start")
 

@@ -35,6 +35,11 @@ def write_preparation(sales: Sales, outputs: Outputs, periods: Sequence[date]) -
     return peers
 
 
+def write_peer_list(peers: Peers, outputs: Outputs) -> DataFrame:
+    """Write `peer_list`, by far the largest table, straight from the tasks that compare the stores."""
+    return outputs.publish(peers.list_of(*peers.periods), "peer_list", peers.periods, gathered=True)
+
+
 def _rated_predictions(outputs: Outputs, period: date) -> DataFrame:
     return prediction.with_carry_rates(outputs.read("item_predictions", period), outputs.read("item_idf", period))
 

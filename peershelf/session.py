@@ -1,7 +1,9 @@
 """Starting a Spark session and running independent jobs in it side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -14,8 +16,13 @@ SETTINGS = {
     # A job generates several hundred classes, and the jobs share most of them: compile and warm them up once.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",
-    # Most tables are written for a period or two, which needs no sort by partition.
-    "spark.sql.maxConcurrentOutputFileWriters": "6",
+    # Ten thousand long texts are tens of megabytes, of which the JVM and a Python worker each hold several copies.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # Keep the state of streams on disk, and checkpoint only what a batch has changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
@@ -27,8 +34,21 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def recommended(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Lend one of the `SETTINGS` to a session that was started without it, for the duration of the block."""
+    lacking = spark.conf.get(setting, None) is None
+    if lacking:
+        spark.conf.set(setting, SETTINGS[setting])
+    try:
+        yield
+    finally:
+        if lacking:
+            spark.conf.unset(setting)
+
+
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run actions that do not depend on each other at once, and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

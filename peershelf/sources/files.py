@@ -1,8 +1,5 @@
 """Small-file access through Hadoop, which reaches every file system that Spark itself can write to."""
 
-import json
-from bisect import bisect_left
-from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -19,9 +16,19 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._resolve(name))
 
+    def qualified(self) -> str:
+        """The absolute path of this folder, with its file system."""
+        return self._fs.makeQualified(self._resolve()).toString()
+
     def names(self, name: str = "") -> list[str]:
-        """Entries of this folder or of the subfolder `name`."""
-        return [status.getPath().getName() for status in self._fs.listStatus(self._resolve(name))]
+        """Entries of this folder or of the subfolder `name`, without those that Spark's readers pass over."""
+        statuses = self._fs.listStatus(self._resolve(name)) if self.exists(name) else []
+        return [entry for status in statuses if not (entry := status.getPath().getName()).startswith(("_", "."))]
+
+    def data_files(self, name: str = "") -> list[str]:
+        """The files in this folder and in its partition folders."""
+        entries = [name + entry for entry in self.names(name)]
+        return [file for entry in entries for file in self._files_at(entry)]
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._resolve(name))
@@ -30,22 +37,24 @@ class Folder:
         finally:
             stream.close()
 
-    def create_folder(self, name: str, file: str, text: str) -> None:
-        """Create the subfolder `name` with one text file, whole or not at all. Of two writers, only one succeeds.
-
-        No file system renames a folder onto one that has content. Some move it inside instead, so each writer
-        adds a token of its own, and has won if it finds that token in place.
-        """
-        token = f"_{uuid4().hex}"
-        for entry, content in {file: text, token: ""}.items():
-            stream = self._fs.create(self._resolve(f".draft{token}/{entry}"), False)
-            try:
-                stream.write(content.encode())
-            finally:
-                stream.close()
-        self._fs.rename(self._resolve(f".draft{token}"), self._resolve(name))
-        if not self.exists(f"{name}/{token}"):
-            raise FileExistsError(f"{self.path}/{name} was written by another job in the meantime")
+    def write_text(self, name: str, text: str) -> None:
+        """Create a file that does not exist yet."""
+        stream = self._fs.create(self._resolve(name), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a name that is still free."""
+        parent = self._resolve(target).getParent()
+        if not self._fs.exists(parent):
+            self._fs.mkdirs(parent)
+        if self.exists(target) or not self._fs.rename(self._resolve(source), self._resolve(target)):
+            raise OSError(f"could not move {source} to {target} in {self.path}")
+
+    def _files_at(self, entry: str) -> list[str]:
+        return self.data_files(f"{entry}/") if "=" in entry.rpartition("/")[2] else [entry]
 
     def _resolve(self, name: str = ""):
         return getattr(self._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
@@ -64,31 +73,3 @@ class OwnFolder(Folder):
         """Remove the folder now."""
         self._fs.delete(self._made, True)
         self._fs.cancelDeleteOnExit(self._made)
-
-
-class Journal:
-    """A small JSON document kept as versions numbered without gaps, of which the highest is current."""
-
-    _FILE = "document.json"
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._folder = Folder(spark, path)
-        self._version = self._latest()
-        self.current: dict = {}
-        if self._version:
-            self.current = json.loads(self._folder.read_text(f"{self._version:010}/{self._FILE}"))
-
-    def commit(self, document: dict) -> None:
-        """Make `document` current. Fails if someone else has committed since this journal was opened."""
-        self._folder.create_folder(f"{self._version + 1:010}", self._FILE, json.dumps(document))
-        self._version += 1
-        self.current = document
-
-    def _latest(self) -> int:
-        """Search by doubling and halving, so that a long history is never listed."""
-
-        def missing(version: int) -> bool:
-            return not self._folder.exists(f"{version:010}")
-
-        beyond = next(2**power for power in count() if missing(2**power))
-        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1

@@ -1,8 +1,13 @@
 """CSV files for people who work in spreadsheets."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from peershelf.session import together
+from peershelf.sources.publishing import Publication
 from peershelf.sources.table import Table
 
 # RFC 4180 quoting and no trimming, so that commas, quotes, line breaks and padding survive a round trip.
@@ -18,10 +23,25 @@ CSV_OPTIONS = {
 
 
 class ReportTable(Table):
-    """A `Table` of CSV files, for a report that reruns replace."""
+    """A `Table` of CSV files, for a report that reruns replace in whole or in part.
+
+    A file is often passed on without its folder, so it keeps all columns, also those by which the report is divided.
+    """
 
     storage = {"format": "csv", **CSV_OPTIONS}
 
+    def _write(self, rows: DataFrame, path: str) -> None:
+        folders = {f"by_{column}": rows[column] for column in self.partition_by}
+        rows.withColumns(folders).write.partitionBy(*folders).save(path, **self.storage)
+
+
+def publish_reports(spark: SparkSession, path: str, reports: Mapping[str, DataFrame]) -> None:
+    """Replace the folder `path` by one with a CSV report for each name. They all change in the same moment."""
+    published = Publication(spark, path)
+    staged = published.stage()
+    together(spark, *(partial(write_report, rows, f"{staged}/{name}") for name, rows in reports.items()))
+    published.swap()
+
 
 def write_report(rows: DataFrame, path: str) -> None:
     """Write `rows` as CSV files with a header into the new folder `path`."""

@@ -1,5 +1,8 @@
 """Intermediate results, kept on shared storage so that losing an executor loses nothing."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark import SparkFiles
@@ -7,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peershelf.sources.files import OwnFolder
 
+_made_in_block: ContextVar[list["Scratch"]] = ContextVar("made_in_block")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
@@ -38,6 +43,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, label: str):
         self._folder = OwnFolder(spark, shared_folder(spark), label)
+        _made_in_block.get([]).append(self)
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once and read them back from Parquet.
@@ -59,6 +65,18 @@ class Scratch:
         self.release()
 
 
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Release on leaving whatever operators have stored for their results inside the block. Write those in it too."""
+    token = _made_in_block.set([])
+    try:
+        yield
+    finally:
+        for scratch in _made_in_block.get():
+            scratch.release()
+        _made_in_block.reset(token)
+
+
 class Passes:
     """The results of an iteration, of which only the latest is kept."""
 
@@ -68,8 +86,13 @@ class Passes:
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Store the result of a pass, then release that of the pass before."""
-        earlier, self._latest = self._latest, Scratch(rows.sparkSession, self._label)
-        stored = self._latest.store(rows)
+        return self.run(rows.sparkSession, lambda: rows)
+
+    def run(self, spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+        """The same for the result of `step`, whose own stored tables are released as well."""
+        earlier, self._latest = self._latest, Scratch(spark, self._label)
+        with temporary_tables():
+            stored = self._latest.store(step())
         if earlier:
             earlier.release()
         return stored

@@ -1,148 +1,93 @@
-"""Output tables: partitioned Parquet whose changes become visible all at once.
+"""Output tables: plain Parquet in Spark's own partition layout, under a path that never changes.
 
-Overwriting Parquet in place leaves a broken table when a job stops halfway, and cannot merge into the files
-it is reading. So every write goes to a folder of its own, and a journal entry then lists the partition
-folders that make up the table:
+    sales_mart/period_start=2021-04-01/line_id=39/store_type=A1/part-....parquet
 
-    sales_mart/write=20210502T031500-1f0c.../period_start=2021-04-01/line_id=39/store_type=A1/part-....parquet
-    sales_mart/_journal/0000000007/document.json
-
-Nothing is ever deleted, so a DataFrame that was read before a change keeps returning the old rows.
+Spark's overwrite modes delete the old files before the new ones are in place. So Spark writes to a staging folder
+instead, and a `Publication` swaps the partitions in. Any Parquet reader can open the result.
 """
 
 import re
-from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
-from datetime import UTC, datetime
-from functools import reduce
-from operator import and_
 from urllib.parse import unquote
-from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from peershelf.sources.files import Folder, Journal
+from peershelf.sources.files import Folder
+from peershelf.sources.publishing import Publication
 
-# Values per column; a column that is left out, or None, stands for all of its values.
+# Values per partition column; a column that is left out, or None, stands for all of its values.
 Scope = Mapping[str, Collection | None]
 
 
 class Table:
-    """A table as of the moment it is opened, plus the changes made through this object. One writer at a time."""
+    """A table whose partitions are replaced whole. Rows that were read before a change have to be read again."""
 
     storage: Mapping[str, str] = {"format": "parquet"}
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
-        self.path = str(path)
-        self._folder = Folder(spark, path)
-        self._journal = Journal(spark, f"{path}/_journal")
-        self.partition_by = self._journal.current.get("partition_by", list(partition_by))
+        self._published = Publication(spark, path)
+        self.path = self._published.path
+        self.partition_by = self._published.notes.get("partition_by", list(partition_by))
 
     def exists(self) -> bool:
-        return bool(self._journal.current)
+        return bool(self._published.notes)
 
     @property
     def marks(self) -> dict:
-        """Notes committed together with the rows, such as the batches that have been merged."""
-        return self._journal.current.get("marks", {})
+        """Notes published together with the rows, such as the batches that have been merged."""
+        return self._published.notes.get("marks", {})
 
-    def read(self, scope: Scope | None = None) -> DataFrame:
-        """The rows in `scope`; other partitions are not even listed."""
+    @property
+    def schema(self) -> StructType:
         if not self.exists():
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        schema = StructType.fromJson(self._journal.current["schema"])
-        by_write = defaultdict(list)
-        for folder in self._select(scope):
-            by_write[folder.partition("/")[0]].append(folder)
-        if not by_write:
+        return StructType.fromJson(self._published.notes["schema"])
+
+    def read(self, scope: Scope | None = None) -> DataFrame:
+        """The rows in `scope`; other partitions are not even listed."""
+        schema = self.schema
+        paths = [re.sub(r"([{}\[\]*?\\])", r"\\\1", f"{self.path}/{name}") for name in self._folders(self.path, scope)]
+        if not paths:
             return self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
-        sizes = self._journal.current["write_sizes"]
-        roots = [root for write, part in by_write.items() for root in ([write] if len(part) == sizes[write] else part)]
-        paths = [re.sub(r"([{}\[\]*?\\])", r"\\\1", f"{self.path}/{root}") for root in roots]
-        rows = self.spark.read.load(paths, schema=schema, basePath=self.path, **self.storage)
-        for hidden in self._journal.current["hidden"]:
-            rows = rows.where(~_within(hidden))
-        return rows.where(_within(self._beyond_partitions(scope))).selectExpr(*schema.names)
+        return self.spark.read.load(paths, schema=schema, basePath=self.path, **self.storage).select(*schema.names)
 
     def replace(self, rows: DataFrame, scope: Scope | None = None, marks: Mapping | None = None) -> DataFrame:
-        """Make `rows` the whole content of `scope`, and return them as written.
-
-        Where the scope is only a part of a partition, the partition's files stay and that part of them is hidden.
-        """
-        hidden, replaced = self._journal.current.get("hidden", []), set(self._select(scope))
-        if part := self._beyond_partitions(scope):
-            rows = rows.where(F.assert_true(_within(part), f"rows for {self.path} lie outside {scope}").isNull())
-            named = {column: sorted(map(str, values)) for column, values in scope.items() if values is not None}
-            hidden = [entry for entry in hidden if entry != {**named, "write": entry["write"]}]
-            hidden, replaced = [*hidden, {**named, "write": sorted(_writes(replaced))}], set()
-        self._commit(rows, replaced, scope, marks, hidden)
+        """Make `rows` the whole content of `scope`, and return them as written."""
+        staged = self._published.stage()
+        self._write(rows, staged)
+        incoming = self._folders(staged, scope, strict=True)
+        self._published.swap(self._folders(self.path, scope), incoming, self._notes(rows, marks))
         return self.read(scope)
 
     def append(self, rows: DataFrame, marks: Mapping | None = None) -> None:
         """Add `rows` to what is there."""
-        self._commit(rows, set(), None, marks, self._journal.current.get("hidden", []))
+        staged = self._published.stage()
+        self._write(rows, staged)
+        self._published.swap([], Folder(self.spark, staged).data_files(), self._notes(rows, marks))
 
     def compact(self, scope: Scope | None = None) -> None:
         """Rewrite the partitions in `scope` into few files, after many appends."""
         self.replace(self.read(scope).hint("rebalance", *self.partition_by), scope)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of superseded or unfinished writes, for the site's retention policy to clear."""
-        used = self._journal.current.get("write_sizes", {})
-        return [
-            f"{self.path}/{name}" for name in self._folder.names() if name.startswith("write=") and name not in used
-        ]
-
-    def _commit(
-        self, rows: DataFrame, replaced: set[str], scope: Scope | None, marks: Mapping | None, hidden: list[Scope]
-    ) -> None:
-        write = f"write={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
-        rows.write.partitionBy(*self.partition_by).save(f"{self.path}/{write}", **self.storage)
-        written = [write]
-        for column in self.partition_by:
-            written = [
-                f"{up}/{name}" for up in written for name in self._folder.names(up) if name.startswith(f"{column}=")
-            ]
-        if len(self._select(scope, written)) < len(written):
-            raise ValueError(f"rows for {self.path} lie outside the partitions being replaced, {scope}")
-
-        folders = [folder for folder in self._select(None) if folder not in replaced] + written
-        sizes = {**self._journal.current.get("write_sizes", {}), write: len(written)}
-        self._journal.commit(
-            {
-                "schema": rows.schema.jsonValue(),
-                "partition_by": self.partition_by,
-                "folders": folders,
-                "write_sizes": {name: sizes[name] for name in {folder.partition("/")[0] for folder in folders}},
-                "hidden": [entry for entry in hidden if _writes(folders).intersection(entry["write"])],
-                "marks": {**self.marks, **(marks or {})},
-            }
-        )
-
-    def _select(self, scope: Scope | None, folders: list[str] | None = None) -> list[str]:
-        """Those of `folders` (by default the table's own) that `scope` reaches."""
-        if folders is None:
-            folders = self._journal.current.get("folders", [])
-        for column, values in (scope or {}).items():
-            if values is not None and column in self.partition_by:
-                depth = 1 + self.partition_by.index(column)
-                wanted = {f"{column}={value}" for value in values}
-                folders = [folder for folder in folders if unquote(folder.split("/")[depth]) in wanted]
-        return folders
-
-    def _beyond_partitions(self, scope: Scope | None) -> Scope:
-        """What `scope` asks of columns that are not in the folder names."""
-        asked = {column: values for column, values in (scope or {}).items() if values is not None}
-        return {column: values for column, values in asked.items() if column not in self.partition_by}
-
-
-def _writes(folders: Collection[str]) -> set[str]:
-    return {folder.partition("/")[0].removeprefix("write=") for folder in folders}
-
-
-def _within(scope: Scope) -> Column:
-    tests = (F.col(column).isNotNull() & F.col(column).isin(*values) for column, values in scope.items())
-    return reduce(and_, tests, F.lit(True))
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.partitionBy(*self.partition_by).save(path, **self.storage)
+
+    def _notes(self, rows: DataFrame, marks: Mapping | None) -> dict:
+        marks = {**self.marks, **(marks or {})}
+        return {"schema": rows.schema.jsonValue(), "partition_by": self.partition_by, "marks": marks}
+
+    def _folders(self, root: str, scope: Scope | None, strict: bool = False) -> list[str]:
+        """The topmost folders under `root` that make up `scope`. With `strict`, there must be no others."""
+        wanted = {column: set(map(str, values)) for column, values in (scope or {}).items() if values is not None}
+        if not wanted.keys() <= set(self.partition_by):
+            raise ValueError(f"{self.path} is partitioned by {self.partition_by}, which cannot single out {scope}")
+        folder, found = Folder(self.spark, root), [""]
+        for column in self.partition_by[: max(map(self.partition_by.index, wanted), default=-1) + 1]:
+            below = {f"{up}{name}/": unquote(name.partition("=")[2]) for up in found for name in folder.names(up)}
+            found = [name for name, value in below.items() if value in wanted.get(column, [value])]
+            if strict and len(found) < len(below):
+                raise ValueError(f"rows for {self.path} lie outside the partitions being replaced, {scope}")
+        return found

@@ -4,7 +4,7 @@ It holds each warehouse table as a Parquet file or folder `<table>.parquet`, or
 which is how the extract loader leaves the till lines.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +13,10 @@ from peershelf.session import together
 from peershelf.sources.schemas import conform
 from peershelf.sources.table import Table
 
+# The fields of Spark's `_metadata` by which a file is known to be unchanged.
+FILE = ["file_path", "file_size", "file_modification_time"]
+_OF_FILE = [f"_metadata.{field}" for field in FILE]
+
 
 def tidy_text(rows: DataFrame) -> DataFrame:
     """Trim every text column and turn empty values into null."""
@@ -26,12 +30,14 @@ class Warehouse:
         self.spark = spark
         self.folder = folder
         self._opened: dict[str, DataFrame] = {}
+        self._paths: dict[str, str] = {}
 
     def raw(self, table: str) -> DataFrame:
-        """A table as it is stored."""
+        """A table as it is stored, with the files that it had when it was first asked for."""
         if table not in self._opened:
             loaded = Table(self.spark, f"{self.folder}/{table}")
-            rows = loaded.read() if loaded.exists() else self.spark.read.parquet(f"{loaded.path}.parquet")
+            self._paths[table] = loaded.path if loaded.exists() else f"{loaded.path}.parquet"
+            rows = loaded.read() if loaded.exists() else self.spark.read.parquet(self._paths[table])
             self._opened[table] = conform(rows, table)
         return self._opened[table]
 
@@ -39,6 +45,20 @@ class Warehouse:
         """A table with its text tidied, as all operators expect it."""
         return tidy_text(self.raw(table))
 
+    def read_with_files(self, table: str) -> DataFrame:
+        """All tidied rows, each with its `FILE`. A filter on those columns keeps Spark from opening other files."""
+        return tidy_text(self.raw(table)).select("*", *_OF_FILE)
+
+    def files(self, table: str) -> DataFrame:
+        """The `FILE` of each file of a table, from a listing alone."""
+        self.raw(table)
+        return self.spark.read.load(self._paths[table], "binaryFile", recursiveFileLookup=True).select(*_OF_FILE)
+
+    def checksum(self, *tables: str) -> int:
+        """A number that changes with the rows of these tables, but not with their order."""
+        hashes = (self.raw(table).selectExpr("hash(to_json(struct(*))) AS hash") for table in tables)
+        return reduce(DataFrame.union, hashes).selectExpr("coalesce(sum(hash), 0)").first()[0]
+
     def check(self, *tables: str) -> None:
         """Open several tables at once, so that a bad input stops a job before it has done any work."""
         together(self.spark, *(partial(self.raw, table) for table in tables if table not in self._opened))

@@ -24,7 +24,7 @@ def read_arrivals(spark: SparkSession, landing_dir: str, table: str, files_per_b
 class BatchWriter:
     """Changes to tables on behalf of one batch.
 
-    The batch number is committed together with the rows. When Spark replays the batch after a stop, the
+    The batch number is published together with the rows. When Spark replays the batch after a stop, the
     tables that it had already reached are left alone.
     """
 
@@ -66,10 +66,11 @@ class BatchWriter:
 def for_each_batch(
     stream: DataFrame, table: Table, apply: Callable[[DataFrame, BatchWriter], None], trigger: Mapping = CATCH_UP
 ) -> StreamingQuery:
-    """Start a stream that hands its batches to `apply`, with its checkpoint in the folder of its main `table`."""
+    """Start a stream that hands its batches to `apply`, with its checkpoint in `_checkpoints` beside its `table`."""
+    folder, _, name = table.path.rpartition("/")
     return (
         stream.writeStream.foreachBatch(lambda rows, number: apply(rows, BatchWriter(number)))
-        .option("checkpointLocation", f"{table.path}/_checkpoint")
+        .option("checkpointLocation", f"{folder}/_checkpoints/{name}")
         .trigger(**trigger)
         .start()
     )

@@ -1,6 +1,8 @@
 """Comparing results with each other and with the equivalent SQL."""
 
+import csv
 from datetime import date
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -75,3 +77,17 @@ def values(rows: DataFrame, *columns: str) -> list:
     found = [tuple(row) for row in rows.selectExpr(*columns).collect()]
     found.sort(key=lambda row: [(value is not None, value) for value in row])
     return found if len(columns) > 1 else [value for value, in found]
+
+
+def csv_rows(folder: Path) -> list[dict]:
+    """The rows of all CSV files under a folder, file by file, as a reader without Spark gets them."""
+    rows = []
+    for file in sorted(folder.rglob("*.csv")):
+        with file.open(encoding="utf-8", newline="") as sheet:
+            rows += csv.DictReader(sheet)
+    return rows
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as `explain` prints it."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)

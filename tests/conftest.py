@@ -29,6 +29,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:TieredStopAtLevel=1"
+        " -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = start_session("local[*]", settings)
@@ -88,7 +90,8 @@ def shared_preparation(_prepared):
     """
 
     def inputs(sales: Sales) -> tuple:
-        return type(sales), id(sales.chain.spark), sales.chain.folder, str(sales.periods), sales.rules
+        chain = sales.chain
+        return type(sales), id(chain.spark), chain.folder, str((chain.selection, sales.periods)), sales.rules
 
     def share(owner: type, name: str, inputs_of) -> None:
         compute = getattr(owner, name).func

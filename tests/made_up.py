@@ -1,5 +1,6 @@
 """Inputs that are made up for the tests. All names, codes and damage in here are invented."""
 
+import os
 from datetime import date, datetime
 from pathlib import Path
 
@@ -38,6 +39,34 @@ def write_warehouse(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def deliver_file(folder: str, table: str, name: str, rows: list[dict] | pa.Table) -> Path:
+    """Add a file to a table of an input folder. A table that was a single file becomes a folder that starts with it."""
+    target = Path(folder, f"{table}.parquet")
+    if target.is_file():
+        first = target.rename(Path(folder, "first.parquet"))
+        target.mkdir()
+        first.rename(target / first.name)
+    pq.write_table(arrow_table(table, rows) if isinstance(rows, list) else rows, target / f"{name}.parquet")
+    return target / f"{name}.parquet"
+
+
+def make_unreadable(file: Path) -> None:
+    """Deliberately ruin a Parquet file's rows, to prove that nothing reads them. Footer, size and time stay."""
+    before, content = file.stat(), file.read_bytes()
+    footer = content[-8 - int.from_bytes(content[-8:-4], "little") :]
+    file.write_bytes(footer.rjust(len(content), b"\xff"))
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def with_till_rows(source: str, folder: Path, condition) -> str:
+    """A copy of an input folder that has only some of the till lines and headers."""
+    folder.mkdir()
+    for table in SCHEMAS:
+        rows = pq.read_table(f"{source}/{table}.parquet", filters=condition if table.startswith("pos_") else None)
+        pq.write_table(rows, folder / f"{table}.parquet")
+    return str(folder)
+
+
 def till_line(**changes) -> dict:
     """An ordinary sale of one unit. It also serves as its receipt's header."""
     receipt = {"store_id": "V1", "oper_date": APRIL_1, "pos_no": "01", "sale_seq": 1, "loaded_at": datetime(2021, 4, 2)}

@@ -1,6 +1,8 @@
 """Stock guards, swaps and the published list."""
 
 from dataclasses import replace
+from itertools import groupby
+from posixpath import dirname
 
 import numpy as np
 import pyarrow as pa
@@ -61,8 +63,9 @@ def test_stricter_swaps_spare_fast_sellers_but_not_unknown_ones(shelf):
 
 def test_the_list_is_stored_in_order_beside_its_ingredients(spark, data_dir, sql, tmp_path):
     listed = queries.recommendation_list(spark, data_dir, output_dir=str(tmp_path))
-    stored = pa.concat_tables(pq.ParquetFile(path).read() for path in sorted(listed.inputFiles()))
-    assert stored.equals(stored.sort_by([("store_id", "ascending"), ("pred_qty", "descending")]))
+    for _, files in groupby(sorted(listed.inputFiles()), key=dirname):
+        stored = pa.concat_tables(pq.ParquetFile(path).read() for path in files)
+        assert stored.equals(stored.sort_by([("store_id", "ascending"), ("pred_qty", "descending")]))
 
     outputs = Outputs(spark, str(tmp_path))
     for table, relation in {"swaps": "swap_recommendations", "stock_window": "stock_window"}.items():

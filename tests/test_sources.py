@@ -6,57 +6,96 @@ from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import MagicMock
 
+import pyarrow.parquet as pq
 import pytest
 
+from peershelf.session import together
 from peershelf.sources.database import CatalogTable, JdbcTable, import_tables
 from peershelf.sources.extracts import COLUMNS, ExtractLoader
-from peershelf.sources.files import Journal
-from peershelf.sources.reports import read_report, write_report
+from peershelf.sources.files import Folder
+from peershelf.sources.reports import ReportTable, publish_reports, read_report, write_report
 from peershelf.sources.schemas import SchemaError
-from peershelf.sources.scratch import Passes, Scratch, shared_folder
+from peershelf.sources.scratch import Passes, Scratch, materialize, shared_folder, temporary_tables
 from peershelf.sources.table import Table
 from peershelf.sources.warehouse import Warehouse
-from tests.compare import values
+from tests.compare import csv_rows, values
 from tests.made_up import APRIL_1
 
 
-def test_replacing_partitions_keeps_the_others_and_earlier_readers(spark, frame, tmp_path):
+def test_replacing_partitions_keeps_the_others_and_any_reader_sees_the_result(spark, frame, tmp_path):
     awkward = ["01", "a/b", "x=1%", "{*}", "é 형"]
     table = Table(spark, tmp_path / "t", ["k"])
-    first = table.replace(frame("k string, v int", [(key, 1) for key in awkward]))
+    table.replace(frame("k string, v int", [(key, 1) for key in awkward]))
     table.replace(frame("k string, v int", [("a/b", 2)]), {"k": ["a/b", "x=1%"]})
 
-    assert values(Table(spark, tmp_path / "t").read(), "k", "v") == [("01", 1), ("a/b", 2), ("{*}", 1), ("é 형", 1)]
-    assert values(first, "k") == awkward
-    assert table.unused_folders() == []
+    expected = [("01", 1), ("a/b", 2), ("{*}", 1), ("é 형", 1)]
+    assert values(Table(spark, tmp_path / "t").read(), "k", "v") == expected
+    assert values(table.read({"k": ["{*}", "01", "none"]}), "k") == ["01", "{*}"]
+    assert values(spark.read.parquet(str(tmp_path / "t")), "k", "v") == expected
+    assert sorted((row["k"], row["v"]) for row in pq.read_table(tmp_path / "t").to_pylist()) == expected
     assert table.replace(frame("k string, v int", [])).collect() == []
-    assert len(table.unused_folders()) == 3
+    assert len(list(tmp_path.glob("_history/t/*/old/*/*.parquet"))) == 6
 
 
-def test_replacing_a_part_of_a_partition_rewrites_none_of_its_files(spark, frame, tmp_path):
+def test_replacing_an_inner_partition_touches_no_other_file(spark, frame, tmp_path):
     def rows(*listed):
         return frame("k string, part string, v int", listed)
 
-    table = Table(spark, tmp_path, ["k"])
-    files = set(table.replace(rows(("a", "x", 1), ("a", "y", 1), ("a", None, 1), ("b", "x", 1))).inputFiles())
+    table = Table(spark, tmp_path / "t", ["k", "part"])
+    table.replace(rows(("a", "x", 1), ("a", "y", 1), ("a", None, 1), ("b", "x", 1), ("b", "y", 1)))
+    files = set(table.read().inputFiles())
     for value in (2, 3):
         assert values(table.replace(rows(("a", "x", value)), {"k": ["a"], "part": ["x"]}), "v") == [value]
     table.replace(rows(), {"part": ["y"]})
-    with pytest.raises(Exception, match="outside"):
+    with pytest.raises(ValueError, match="outside"):
         table.replace(rows(("a", "z", 9)), {"part": ["x"]})
+    with pytest.raises(ValueError, match="cannot single out"):
+        table.read({"v": [1]})
+
+    stored = Table(spark, tmp_path / "t").read()
+    assert values(stored, "k", "part", "v") == [("a", None, 1), ("a", "x", 3), ("b", "x", 1)]
+    assert len(files & set(stored.inputFiles())) == 2
+
+
+@pytest.mark.parametrize("scope", [None, {"k": [0, 1, 2]}], ids=["whole", "partitions"])
+def test_a_stop_at_any_rename_leaves_rows_and_marks_of_one_write(spark, tmp_path, monkeypatch, scope):
+    move, n_left = Folder.move, 0
+
+    def stopping(*arguments):
+        nonlocal n_left
+        if (n_left := n_left - 1) < 0:
+            raise OSError("stopped")
+        move(*arguments)
+
+    def write(number: int) -> None:
+        rows = spark.range(number % 2, number % 2 + 2, 1, 1).selectExpr("id AS k", f"{number} AS v")
+        Table(spark, tmp_path / "t", ["k"]).replace(rows, scope, {"number": number})
+
+    write(99)
+    for n_moves in range(8 if scope else 4):
+        n_left = n_moves
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+            patch.setattr(Folder, "move", stopping)
+            write(n_moves)
+        reopened, number = Table(spark, tmp_path / "t"), n_moves or 99
+        assert reopened.marks == {"number": number}
+        assert values(reopened.read(), "k", "v") == [(number % 2, number), (number % 2 + 1, number)]
 
-    expected = [("a", None, 1), ("a", "x", 3), ("b", "x", 1)]
-    reopened = Table(spark, tmp_path)
-    assert values(reopened.read(), "k", "part", "v") == expected and files < set(reopened.read().inputFiles())
-    reopened.compact()
-    assert values(reopened.read(), "k", "part", "v") == expected and not files & set(reopened.read().inputFiles())
 
+def test_a_plain_csv_reader_sees_only_the_latest_report_with_all_its_columns(spark, frame, tmp_path):
+    def rows(*listed):
+        return frame("line string, name string", listed)
+
+    report = ReportTable(spark, tmp_path / "divided", ["line"])
+    report.replace(rows(("007", "old"), ("12", "kept")))
+    assert values(report.replace(rows(("007", "new")), {"line": ["007"]}), "line", "name") == [("007", "new")]
+    assert csv_rows(tmp_path / "divided") == [{"line": "007", "name": "new"}, {"line": "12", "name": "kept"}]
 
-def test_a_journal_finds_its_latest_version(spark, tmp_path):
-    for version in range(10):
-        journal = Journal(spark, tmp_path / "journal")
-        assert journal.current.get("version", 0) == version
-        journal.commit({"version": version + 1})
+    publish_reports(spark, tmp_path / "set", {"all": rows(("1", "old")), "faults": rows(("1", "old"))})
+    publish_reports(spark, tmp_path / "set", {"all": rows(("2", "new")), "faults": rows()})
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        publish_reports(spark, tmp_path / "set", {"all": rows(), "faults": spark.range(1).selectExpr("1 div id")})
+    assert csv_rows(tmp_path / "set" / "all") == csv_rows(tmp_path / "set") == [{"line": "2", "name": "new"}]
 
 
 def test_scratch_holds_only_the_latest_pass_and_nothing_once_released(spark):
@@ -72,18 +111,26 @@ def test_scratch_holds_only_the_latest_pass_and_nothing_once_released(spark):
     assert n_folders("briefly") == 0
 
 
+def test_all_that_operators_store_inside_a_block_is_released_with_it(spark):
+    before = set(Path(shared_folder(spark)).iterdir())
+    with temporary_tables():
+        stored = together(spark, *[lambda: materialize(spark.range(3), "inner")] * 2)
+        assert [rows.count() for rows in stored] == [3, 3]
+    assert set(Path(shared_folder(spark)).iterdir()) == before
+
+
 def test_a_failed_or_misplaced_write_changes_nothing(spark, tmp_path):
-    table = Table(spark, tmp_path, ["k"])
+    table = Table(spark, tmp_path / "t", ["k"])
     table.replace(spark.range(2).selectExpr("'a' AS k", "id"))
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         table.replace(spark.range(9).selectExpr("'a' AS k", "1 div (8 - id) AS id"))
     with pytest.raises(ValueError, match="outside"):
         table.replace(spark.range(1).selectExpr("'b' AS k", "id"), {"k": ["a"]})
-    assert values(Table(spark, tmp_path).read(), "k", "id") == [("a", 0), ("a", 1)]
+    assert values(Table(spark, tmp_path / "t").read(), "k", "id") == [("a", 0), ("a", 1)]
 
 
 def test_compacting_keeps_rows_and_marks(spark, tmp_path):
-    table = Table(spark, tmp_path, ["k"])
+    table = Table(spark, tmp_path / "t", ["k"])
     for batch in range(2):
         table.append(spark.range(4).selectExpr("'a' AS k", "id"), {"batch": batch})
     table.compact()
@@ -91,11 +138,11 @@ def test_compacting_keeps_rows_and_marks(spark, tmp_path):
 
 
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
-    one, other = Table(spark, tmp_path), Table(spark, tmp_path)
+    one, other = Table(spark, tmp_path / "t"), Table(spark, tmp_path / "t")
     one.append(spark.range(1))
     with pytest.raises(FileExistsError):
         other.append(spark.range(5))
-    assert Table(spark, tmp_path).read().count() == 1
+    assert Table(spark, tmp_path / "t").read().count() == 1
 
 
 def test_a_cluster_must_name_its_shared_folder():
