@@ -1,12 +1,14 @@
 """From till lines to the sales mart: one row per store type, store, receipt and item."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from peershelf.functions import named
 from peershelf.functions.calendar import period_of
-from peershelf.operators.joins import lookup, match
+from peershelf.operators.joins import lookup
 
 # Till codes of a completed sale, in the order in which a rejected line is charged to them.
 SALE_TESTS = {
@@ -15,7 +17,10 @@ SALE_TESTS = {
     "cancelled": "cancelled = 'N'",
 }
 MART_KEY = ["period_start", "store_type", "line_id", "store_id", "receipt_id", "item_id"]
-MART_COLUMNS = [*MART_KEY, "sale_days", "qty", "amt", "daily_qty", "daily_amt"]
+# The part of the key by which the stored mart is bucketed. Only a store's several types share a value of it.
+RECEIPT_ITEM = ["receipt_id", "item_id"]
+MEASURES = ("sale_days", "qty", "amt")
+MART_COLUMNS = [*MART_KEY, *MEASURES, "daily_qty", "daily_amt"]
 DAY_BIT = "shiftleft(1L, day(oper_date))"
 
 _RECEIPT_ID = "concat(replace(store_id, ' ', ''), date_format(oper_date, 'yyyyMMdd'), ticket)"
@@ -93,14 +98,29 @@ def with_daily_rates(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "qty / sale_days AS daily_qty", "amt / sale_days AS daily_amt")
 
 
-def change_status(after: DataFrame, before: DataFrame) -> DataFrame:
+def add_late(stored: DataFrame, late: DataFrame) -> DataFrame:
+    """Key, `qty` and `amt` of the rows of two marts, added up where both have a key."""
+    totals = (f"coalesce({name} + other_{name}, {name}, other_{name}) AS {name}" for name in ("qty", "amt"))
+    both = _by_receipt(stored, late.select(*MART_KEY, "qty", "amt"), "full")
+    return both.selectExpr(*(f"coalesce({key}, other_{key}) AS {key}" for key in MART_KEY), *totals)
+
+
+def change_status(after: DataFrame, before: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """The mart `after` with `status`: whether a row was inserted, updated or is unchanged since `before`."""
-    measures = ["qty", "amt", "sale_days"]
-    earlier = before.selectExpr(*MART_KEY, "true AS existed", *(f"{name} AS old_{name}" for name in measures))
-    same = " AND ".join(f"coalesce(abs({name} - old_{name}) < 1e-6, {name} <=> old_{name})" for name in measures)
-    receipt_first = ["receipt_id", *(key for key in MART_KEY if key != "receipt_id")]
-    status = f"CASE WHEN existed IS NULL THEN 'inserted' WHEN {same} THEN 'unchanged' ELSE 'updated' END"
-    return match(after, earlier, receipt_first, "left").selectExpr(*MART_COLUMNS, f"{status} AS status")
+    same = " AND ".join(f"coalesce(abs({name} - other_{name}) < 1e-6, {name} <=> other_{name})" for name in measures)
+    status = f"CASE WHEN other_receipt_id IS NULL THEN 'inserted' WHEN {same} THEN 'unchanged' ELSE 'updated' END"
+    return _by_receipt(after, before, "left").selectExpr(*MART_COLUMNS, f"{status} AS status")
+
+
+def _by_receipt(rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
+    """Join two marts on their key, with "other_" before the columns of the second.
+
+    Spark uses buckets only if they are by all the columns that a join tests for equality. So the rest of the key is
+    compared as a range of one value.
+    """
+    tests = (f"= other_{key}" if key in RECEIPT_ITEM else f"BETWEEN other_{key} AND other_{key}" for key in MART_KEY)
+    condition = F.expr(" AND ".join(f"{key} {test}" for key, test in zip(MART_KEY, tests)))
+    return rows.join(other.toDF(*(f"other_{name}" for name in other.columns)).hint("merge"), condition, how)
 
 
 def reconcile(lines: DataFrame, items: DataFrame, types: DataFrame) -> DataFrame:

@@ -36,17 +36,16 @@ def sales_mart_upsert(
 ) -> DataFrame:
     """Merge all till data that the stored mart lacks, whatever their time stamps, and tell how each row changed.
 
-    Loads are merged one half-month at a time. Name the `periods` that can still change, to spare reading the
-    whole history. Where no mart is stored yet, it is first built from the rows loaded before `cutoff`.
+    Only input files that are new or have changed are read, and their loads are merged one half-month at a time.
+    Where no mart is stored yet, it is first built from the rows loaded before `cutoff`.
     """
-    chain, outputs, scope = Chain(spark, data_dir), Outputs(spark, output_dir), {"period_start": periods}
+    chain, outputs = Chain(spark, data_dir), Outputs(spark, output_dir)
     chain.check(*MART_TABLES)
     if not outputs.table("sales_mart").exists():
-        StoredMart(Chain(spark, data_dir, loaded_before=cutoff), outputs).build(periods)
+        StoredMart(chain.before(cutoff), outputs).build(periods)
     stored = StoredMart(chain, outputs)
-    before = stored.table.read(scope)
     stored.catch_up(periods)
-    return mart.change_status(stored.table.read(scope), before)
+    return stored.changes(periods)
 
 
 def sales_lines(spark: SparkSession, data_dir: str, *, periods: Collection[date] | None = None) -> DataFrame:

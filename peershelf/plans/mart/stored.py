@@ -1,24 +1,31 @@
 """The sales mart as a stored table: building it and merging late loads into it."""
 
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
+from functools import reduce
+from math import isqrt
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peershelf.functions import named
-from peershelf.functions.calendar import in_periods, period_of
+from peershelf.functions.calendar import in_periods
+from peershelf.keys import PARTITIONS
 from peershelf.operators import mart, profiles
-from peershelf.periods import period_holding
+from peershelf.operators.joins import broadcast_if_few
 from peershelf.plans.flow import Chain, Outputs, Sales
+from peershelf.plans.mart.loads import FEEDS, Deliveries, Ledger, describe_loads, ledger_of, load_of, mark_held
 from peershelf.session import together
+from peershelf.sources.bucketed import BucketedTable
+from peershelf.sources.scratch import Scratch
+from peershelf.sources.table import Scope
 
-PARTITIONS = ["period_start", "line_id", "store_type"]
-FEEDS = ("pos_lines", "pos_headers")
-
-# Per period, the row count and checksum of each load; None where the period's partitions hold different loads.
-Ledger = dict[str, dict[str, list[int]] | None]
+# More buckets give a merge more tasks, but every partition more files. So a mart gets n buckets where its largest
+# period has n * n times this many till rows: 3 for a million, and 633 for a hundred billion.
+_BUCKET_ROWS = 250_000
+# A mart has outgrown its buckets when a new one would get more than this many times as many.
+_OUTGROWN = 4
 
 
 class UnplaceableBatch(ValueError):
@@ -28,15 +35,24 @@ class UnplaceableBatch(ValueError):
 class StoredMart:
     """The table `sales_mart`, and beside it `operating_days`, from which late headers update the daily rates.
 
-    A *load* is what one feed delivered for one period on one day. The mart is committed together with a ledger
-    that knows each of its loads by content. So the order of time stamps never decides what is merged, and a
-    period without an entry simply has all its loads still to come.
+    Each period is published together with the digests of its `loads`. So the order of time stamps never decides what
+    is merged, and a period without an entry simply has all its loads still to come. The mart is bucketed by receipt
+    and item, so merging into it and comparing two states of it shuffle none of its rows.
     """
 
     def __init__(self, chain: Chain, outputs: Outputs):
         self.chain = chain
-        self.table = outputs.table("sales_mart", PARTITIONS)
+        self.table = BucketedTable(chain.spark, f"{outputs.folder}/sales_mart", PARTITIONS, mart.RECEIPT_ITEM)
         self._days = outputs.table("operating_days")
+        self._deliveries = Deliveries(chain, outputs)
+        # For each period changed through this object, the table with the rows that it had at first.
+        self._before: dict[date, BucketedTable] = {}
+        self.rebuilt: set[date] = set()
+
+    @property
+    def revisions(self) -> dict[date, str]:
+        """For each stored period, a name that changes whenever the period is written."""
+        return {date.fromisoformat(period): mark["revision"] for period, mark in self.table.marks.items()}
 
     def build(self, periods: Collection[date] | None = None) -> DataFrame:
         """Rebuild `periods` (None for all) for the chain's selected lines and types, and return their rows."""
@@ -44,101 +60,98 @@ class StoredMart:
         days, loads = together(
             self.chain.spark,
             lambda: self._days.replace(sales.days, {"period_start": periods}),
-            lambda: _loads_in(*self._feeds(periods)),
+            lambda: ledger_of(self._deliveries.parts(periods, remember=periods is None)),
         )
-        rebuilt = {*loads, *self._ledger} if periods is None else map(str, periods)
-        ledger = self._ledger | {period: None if part else loads.get(period, {}) for period in rebuilt}
+        if not self.table.exists() or (periods is None and not part):
+            self.table.n_buckets = _buckets_for(loads)
+        rebuilt = {*loads, *self._ledger} if periods is None else set(map(str, periods))
+        self.rebuilt.update(map(date.fromisoformat, rebuilt))
+        ledger = {period: None if part else loads.get(period, {}) for period in rebuilt}
         rows = profiles.attach(sales.sold, self.chain.items, profiles.store_profiles(self.chain.types, days))
-        return self.table.replace(_finish(rows), {"period_start": periods, **part}, {"loads": ledger})
+        return self._publish(self.table.gather(_finish(rows)), {"period_start": periods, **part}, ledger)
 
     def catch_up(self, periods: Collection[date] | None = None) -> None:
         """Bring `periods` (None for all) level with the warehouse, merging one half-month of loads at a time.
 
-        A period is rebuilt instead if one of its loads has changed, or if only a part of it was built last.
+        Only files with loads that the mart lacks are read. A period is rebuilt instead if rows that it holds have
+        changed or gone, or if only a part of it was built last; and the whole mart once it has outgrown its buckets.
         """
-        delivered = _loads_in(*self._feeds(periods))
-        stale = [
-            date.fromisoformat(period)
-            for period, held in self._ledger.items()
-            if periods is None or date.fromisoformat(period) in periods
-            if held is None or any(delivered.get(period, {}).get(load) != digest for load, digest in held.items())
-        ]
-        if stale:
-            self.build(stale)
-
-        batches = defaultdict(lambda: defaultdict(dict))
-        for period, loads in self._unmerged(delivered).items():
-            for load, digest in loads.items():
-                _, day = load.split()
-                batches[period_holding(date.fromisoformat(day))][period][load] = digest
-        for half_month, loads in sorted(batches.items()):
-            self._apply(*(rows.where(in_periods("loaded_at", [half_month])) for rows in self._feeds(periods)), loads)
+        if not self.table.exists():
+            self.build(periods)
+            return
+        with Scratch(self.chain.spark, "loads") as scratch:
+            parts = scratch.store(mark_held(self._deliveries.parts(periods), self._ledger))
+            if periods is None and _buckets_for(ledger_of(parts)) > _OUTGROWN * self.table.n_buckets:
+                self.build()
+                return
+            confirmed = ledger_of(parts.where("held"))
+            asked = [str(period) for period in self.revisions if periods is None or period in periods]
+            if stale := [period for period in asked if self._ledger[period] != confirmed.get(period, {})]:
+                self.build(list(map(date.fromisoformat, stale)))
+            pending = parts.where(~F.col("held") & ~F.col("period").isin(stale))
+            for half_month in mart.periods_in(pending, "loaded_at"):
+                batch = pending.where(in_periods("loaded_at", [half_month]))
+                self._apply(*self._deliveries.rows(batch), ledger_of(batch))
 
     def merge(self, till_lines: DataFrame, headers: DataFrame) -> None:
         """Add a batch of whole loads, in any order, rewriting only the periods they touch. Known loads are skipped."""
-        if loads := self._unmerged(_loads_in(till_lines, headers)):
-            self._apply(till_lines, headers, loads)
-
-    @property
-    def _ledger(self) -> Ledger:
-        return self.table.marks.get("loads", {})
-
-    def _feeds(self, periods: Collection[date] | None) -> list[DataFrame]:
-        return [self.chain.read(feed).where(in_periods("oper_date", periods)) for feed in FEEDS]
-
-    def _unmerged(self, delivered: Ledger) -> Ledger:
-        unmerged = {}
-        for period, loads in delivered.items():
+        feeds, new = dict(zip(FEEDS, (till_lines, headers))), defaultdict(dict)
+        for period, loads in ledger_of(DataFrame.union(*map(describe_loads, feeds, feeds.values()))).items():
             held = self._ledger.get(period, {})
             if held is None or any(held.get(load, digest) != digest for load, digest in loads.items()):
                 raise UnplaceableBatch(f"the mart may hold a part of these rows of {period}; let it catch up instead")
-            if new := {load: digest for load, digest in loads.items() if load not in held}:
-                unmerged[period] = new
-        return unmerged
+            for load in loads.keys() - held.keys():
+                new[period][load] = loads[load]
+        if wanted := [f"{period} {load}" for period in new for load in new[period]]:
+            self._apply(*(feeds[feed].where(F.concat_ws(" ", *load_of(feed)).isin(wanted)) for feed in FEEDS), new)
+
+    def changes(self, periods: Collection[date] | None = None, measures: Sequence[str] = mart.MEASURES) -> DataFrame:
+        """The rows of `periods`, with the `status` of their `measures` against when this object was opened."""
+        by_origin = defaultdict(list)
+        for period in self.revisions if periods is None else set(periods):
+            by_origin[self._before.get(period)].append(period)
+        untouched = self.table.read({"period_start": by_origin.pop(None, [])}).withColumn("status", F.lit("unchanged"))
+        compared = (
+            mart.change_status(*(table.read_buckets({"period_start": own}) for table in (self.table, before)), measures)
+            if before.exists()
+            else self.table.read({"period_start": own}).withColumn("status", F.lit("inserted"))
+            for before, own in by_origin.items()
+        )
+        return reduce(DataFrame.union, compared, untouched)
 
-    def _apply(self, till_lines: DataFrame, headers: DataFrame, loads: Ledger) -> None:
-        """Merge the rows that belong to `loads`."""
+    @property
+    def _ledger(self) -> Ledger:
+        return {period: mark["loads"] for period, mark in self.table.marks.items()}
+
+    def _apply(self, till_lines: DataFrame, headers: DataFrame, added: Ledger) -> None:
+        """Merge rows that have the digests `added`."""
         if self.chain.selection.scope:
             raise ValueError("loads are merged for the whole chain")
-        periods = [date.fromisoformat(period) for period in loads]
-        wanted = [f"{period} {load}" for period in loads for load in loads[period]]
-        till_lines, headers = (
-            rows.where(in_periods("oper_date", periods)).where(F.concat_ws(" ", *_load_of(feed)).isin(wanted))
-            for feed, rows in zip(FEEDS, (till_lines, headers))
-        )
-        touched = {"period_start": periods}
+        touched = {"period_start": list(map(date.fromisoformat, added))}
         # Storing the days first is safe: should the job stop here, adding the same days again changes no mask.
         masks = mart.combine_days(self._days.read(touched).unionByName(mart.operating_days(headers)))
-        days = self._days.replace(masks, touched)
-
-        columns = [*mart.MART_KEY, "qty", "amt"]
-        sales = mart.with_receipt(mart.completed_sales(till_lines))
-        late = mart.assign_groups(sales, self.chain.items, self.chain.types)
-        rows = mart.add_up(self.table.read(touched).select(columns).union(late.select(columns)), *mart.MART_KEY)
-        ledger = self._ledger | {period: self._ledger.get(period, {}) | new for period, new in loads.items()}
-        self.table.replace(_finish(mart.with_sale_days(rows, days)), touched, {"loads": ledger})
-
-
-def _load_of(feed: str) -> list:
-    """The period of a row, and the name of its load."""
-    return named(period=f"string({period_of('oper_date')})", load=f"concat('{feed} ', date(loaded_at))")
+        days = broadcast_if_few(self._days.replace(masks, touched))
 
+        sold = mart.receipt_items(mart.completed_sales(till_lines))
+        late = mart.assign_groups(sold, self.chain.items, self.chain.types)
+        rows = mart.with_sale_days(mart.add_late(self.table.read_buckets(touched), late), days)
+        ledger = {period: dict(self._ledger.get(period, {})) for period in added}
+        for period, loads in added.items():
+            for load, digest in loads.items():
+                ledger[period][load] = list(map(sum, zip(digest, ledger[period].get(load, [0, 0]))))
+        self._publish(_finish(rows), touched, ledger)
 
-def _loads_in(till_lines: DataFrame, headers: DataFrame) -> Ledger:
-    """The loads of these rows: a few dozen a period, however many rows there are."""
+    def _publish(self, rows: DataFrame, scope: Scope, ledger: Ledger) -> DataFrame:
+        marks = {period: {"loads": loads, "revision": uuid4().hex} for period, loads in ledger.items()}
+        written = self.table.replace(rows, scope, marks)
+        self._before = dict.fromkeys(map(date.fromisoformat, ledger), self.table.superseded()) | self._before
+        return written
 
-    def digests(feed: str, rows: DataFrame) -> DataFrame:
-        daily = rows.groupBy("oper_date", *named(loaded_at="date(loaded_at)")).agg(
-            *named(n_rows="count(*)", checksum=f"sum(xxhash64({', '.join(sorted(rows.columns))}) >> 40)")
-        )
-        return daily.groupBy(*_load_of(feed)).sum("n_rows", "checksum")
 
-    loads = defaultdict(dict)
-    for period, load, *digest in DataFrame.union(*map(digests, FEEDS, (till_lines, headers))).collect():
-        loads[period][load] = digest
-    return dict(loads)
+def _buckets_for(loads: Ledger) -> int:
+    most_rows = max((sum(n_rows for n_rows, _ in digests.values()) for digests in loads.values()), default=0)
+    return isqrt(most_rows // _BUCKET_ROWS) + 1
 
 
 def _finish(rows: DataFrame) -> DataFrame:
-    """Mart rows ready to be written. Rebalancing gives each partition few files, and splits the large ones."""
-    return mart.with_daily_rates(rows).selectExpr(*mart.MART_COLUMNS).hint("rebalance", *PARTITIONS)
+    return mart.with_daily_rates(rows).selectExpr(*mart.MART_COLUMNS)

@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from peershelf.plans.flow import Chain, Outputs
-from peershelf.plans.mart import queries
+from peershelf.plans.mart import queries, stored
 from peershelf.plans.mart.stored import StoredMart, UnplaceableBatch
 from peershelf.plans.runs.half_month import HalfMonthRun
 from peershelf.sources.table import Table
-from tests.compare import assert_same_rows, values
-from tests.made_up import APRIL_1, APRIL_16, SMALL_CHAIN, till_line, write_warehouse
+from tests.compare import assert_same_rows, plan_of, values
+from tests.made_up import APRIL_1, APRIL_16, SMALL_CHAIN, deliver_file, make_unreadable, till_line, write_warehouse
 
 
 def warehouse(folder, lines, headers=None) -> str:
@@ -76,12 +76,12 @@ def test_a_batch_is_merged_once_and_spares_other_periods(late_load):
 
 
 def test_a_merge_that_dies_leaves_the_last_mart_and_can_be_repeated(late_load, monkeypatch):
-    def die(document):
-        raise OSError("stopped before the commit")
+    def die(*arguments):
+        raise OSError("stopped before the swap")
 
     open_mart, batch = late_load
     doomed = open_mart()
-    monkeypatch.setattr(doomed.table._journal, "commit", die)
+    monkeypatch.setattr(doomed.table._published, "swap", die)
     with pytest.raises(OSError, match="stopped"):
         doomed.merge(*batch)
     assert values(open_mart().table.read(), "qty", "sale_days") == [(1.0, 1), (1.0, 1)]
@@ -137,12 +137,69 @@ def test_a_batch_that_may_overlap_a_merged_load_is_refused(late_load):
         open_mart().merge(lines.union(lines), headers)
 
 
+def test_an_upsert_opens_only_new_files_even_for_a_second_delivery_of_one_day(spark, tmp_path):
+    folder, output = warehouse(tmp_path / "in", []), str(tmp_path / "out")
+    sales = {"early": till_line(), "later": till_line(oper_date=APRIL_16, loaded_at=datetime(2021, 4, 17))}
+    files = [deliver_file(folder, feed, name, [sales[name]]) for feed in ("pos_lines", "pos_headers") for name in sales]
+    queries.sales_mart(spark, folder, output_dir=output)
+    untouched = Outputs(spark, output).read("sales_mart", APRIL_1).inputFiles()
+
+    for name, qty in [("second", 2.0), ("third 100%", 3.0)]:
+        for file in files:
+            make_unreadable(file)
+        files = [deliver_file(folder, "pos_lines", name, [sales["later"]])]
+        merged = queries.sales_mart_upsert(spark, folder, output_dir=output)
+        assert values(merged, "qty", "sale_days", "status") == [(1.0, 1, "unchanged"), (qty, 1, "updated")]
+    assert Outputs(spark, output).read("sales_mart", APRIL_1).inputFiles() == untouched
+
+
+def test_a_corrected_file_rebuilds_its_period_but_regrouped_files_rebuild_nothing(spark, tmp_path):
+    folder, output = warehouse(tmp_path / "in", []), str(tmp_path / "out")
+    deliver_file(folder, "pos_lines", "one", [till_line(), till_line(oper_date=APRIL_16)])
+    deliver_file(folder, "pos_lines", "two", [till_line()])
+    queries.sales_mart(spark, folder, output_dir=output)
+    untouched = Outputs(spark, output).read("sales_mart", APRIL_1).inputFiles()
+
+    deliver_file(folder, "pos_lines", "one", [till_line(oper_date=APRIL_16, qty=7.0)])
+    deliver_file(folder, "pos_lines", "two", [till_line(), till_line()])
+    merged = queries.sales_mart_upsert(spark, folder, output_dir=output)
+    assert values(merged, "qty", "status") == [(2.0, "unchanged"), (7.0, "updated")]
+    assert Outputs(spark, output).read("sales_mart", APRIL_1).inputFiles() == untouched
+
+
+def steps_above(plan: str, scan: str) -> list[list[str]]:
+    """For each line of a printed plan that holds `scan`, the steps from the root down to it."""
+    found, path = [], []
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        path = [*(step for step in path if step[0] < depth), (depth, line[depth:])]
+        if scan in line and not any(step.startswith("Subquery") for _, step in path):
+            found.append([step for _, step in path])
+    return found
+
+
+def test_neither_a_merge_nor_a_comparison_shuffles_the_stored_mart(spark, tiny_dir, tiny_sql, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "_BUCKET_ROWS", 1000)
+    chain, outputs = Chain(spark, tiny_dir), Outputs(spark, str(tmp_path / "it's out"))
+    StoredMart(chain.before(date(2021, 5, 1)), outputs).build()
+    mart, plans = StoredMart(chain, outputs), []
+    write = mart.table._write
+    monkeypatch.setattr(mart.table, "_write", lambda rows, path: plans.append(plan_of(rows)) or write(rows, path))
+    mart.catch_up()
+
+    assert mart.table.n_buckets == 3 and plans
+    for plan in [*plans, plan_of(mart.changes())]:
+        scans = steps_above(plan, "spark_catalog.default.peershelf_")
+        assert scans and all("Bucketed: true" in steps[-1] and "Exchange" not in " ".join(steps) for steps in scans)
+    assert_same_rows(mart.changes(), tiny_sql.table("sales_mart_upsert"))
+
+
 def test_every_till_scan_of_a_one_period_build_is_pruned(spark, tiny_dir, monkeypatch):
     plans = []
 
     def recording(action, rows_at: int):
         def record(*arguments):
-            plans.append(spark._jvm.PythonSQLUtils.explainString(arguments[rows_at]._jdf.queryExecution(), "formatted"))
+            plans.append(plan_of(arguments[rows_at], "formatted"))
             return action(*arguments)
 
         return record
