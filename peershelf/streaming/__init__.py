@@ -1,7 +1,7 @@
 """Keeping results current while rows arrive.
 
 Till data may come weeks late and none of it may be dropped, so no watermark could ever clear Spark's state
-store. The streams therefore hold no state of their own: each batch goes into a stored table. Large tables
-are either partitioned by business day, so that a batch rewrites only its own days, or appended to and compacted
-now and then.
+store. It therefore holds only which store has sold which item, which does not grow with the receipts. All else goes
+into stored tables. Large ones are either partitioned by business day, so that a batch rewrites only its own days, or
+appended to and compacted now and then.
 """

@@ -10,7 +10,7 @@ from peershelf.config import RULES, SCHEDULE, Rules, Schedule
 from peershelf.functions import named
 from peershelf.functions.calendar import period_before, period_of
 from peershelf.functions.stats import over
-from peershelf.keys import GROUP, STORE, STORE_ITEM
+from peershelf.keys import GROUP, STORE
 from peershelf.operators import cleaning, mart, masterdata, profiles, stock, tfidf
 from peershelf.operators.joins import lookup
 from peershelf.periods import period_holding
@@ -85,34 +85,35 @@ def keep_sale_days(headers: DataFrame, outputs: Outputs, trigger: Mapping = CATC
 def keep_item_idf(lines: DataFrame, chain: Chain, outputs: Outputs, trigger: Mapping = CATCH_UP) -> StreamingQuery:
     """Keep each item's reach and rarity in `live_item_idf`, from raw sales without any cleaning.
 
-    `seen_store_items` gains a row when a store first sells an item, and only those rows are counted. A store
-    seen for the first time changes the idf of all items of its group.
+    Spark's state store lets a row through only when a store first sells an item, and when it first sells anything in
+    a group. So a batch looks up its own keys and scans no earlier ones. A new store changes the idf of all items of
+    its group.
     """
-    rarity, seen = outputs.table("live_item_idf"), outputs.table("seen_store_items")
+    rarity = outputs.table("live_item_idf")
 
-    def apply(sales: DataFrame, batch: BatchWriter) -> None:
-        touched = {"period_start": mart.periods_in(sales, "period_start")}
-        sold = mart.assign_groups(sales.distinct(), chain.items, chain.types).select(*STORE_ITEM)
+    def apply(firsts: DataFrame, batch: BatchWriter) -> None:
         with Scratch(outputs.spark, "batch") as scratch:
-            new = _unseen(sold, seen, touched, scratch)
-            newcomers = _unseen(new.select(*STORE), seen, touched, scratch)
-            # The counts go first: until the keys are recorded as seen, a replay finds the same ones new.
-            batch.replace(rarity, _add_reach(rarity, touched, new, newcomers), touched)
-            batch.extend(seen, new, lambda keys: keys.hint("rebalance", "period_start"), touched)
+            # Reading the batch advances the state, so it is read exactly once, also in a replay that writes nothing.
+            gains = scratch.store(firsts.groupBy(*GROUP, "item_id").agg(*named(gain="count(*)")))
+            touched = {"period_start": mart.periods_in(gains, "period_start")}
+            batch.replace(rarity, _add_reach(rarity, touched, gains), touched)
 
     sales = mart.with_receipt(mart.completed_sales(lines).where("qty > 0"))
-    return for_each_batch(sales.select("store_id", "item_id", "period_start"), rarity, apply, trigger)
+    first_sales = sales.select("store_id", "item_id", "period_start").dropDuplicates()
+    grouped = mart.assign_groups(first_sales, chain.items, chain.types)
+    # A row without an item stands for the store itself.
+    keys = grouped.selectExpr(*STORE, "explode(array(item_id, NULL)) AS item_id")
+    return for_each_batch(keys.dropDuplicates(), rarity, apply, trigger)
 
 
-def _add_reach(rarity: Table, scope: Scope, new_store_items: DataFrame, new_stores: DataFrame) -> DataFrame:
-    """The rows of `rarity` in `scope`, with the new keys counted in."""
-    steps = new_store_items.selectExpr(*GROUP, "item_id", "1L AS n_stores", "0L AS n_total", "0L AS n_new")
-    steps = steps.union(new_stores.selectExpr(*GROUP, "NULL", "0L", "0L", "1L"))
+def _add_reach(rarity: Table, scope: Scope, gains: DataFrame) -> DataFrame:
+    """The rows of `rarity` in `scope`, with the stores that each item and each group has gained counted in."""
+    steps = gains.selectExpr(*GROUP, "item_id", "gain AS n_stores", "0L AS n_total")
     if rarity.exists():
-        steps = steps.union(rarity.read(scope).selectExpr(*GROUP, "item_id", "n_stores", "n_total", "0L"))
+        steps = steps.union(rarity.read(scope).select(*steps.columns))
     key = ["period_start", "store_type", "line_id", "item_id"]
-    counts = steps.groupBy(*key).agg(*named(n_stores="sum(n_stores)", n_before="max(n_total)", n_new="sum(n_new)"))
-    n_total = f"max(n_before) {over(GROUP)} + sum(n_new) {over(GROUP)} AS n_total"
+    counts = steps.groupBy(*key).agg(*named(n_stores="sum(n_stores)", n_before="max(n_total)"))
+    n_total = f"max(n_before) {over(GROUP)} + sum(nvl2(item_id, 0, n_stores)) {over(GROUP)} AS n_total"
     return tfidf.with_rarity(counts.selectExpr(*key, n_total, "n_stores").where("item_id IS NOT NULL"))
 
 

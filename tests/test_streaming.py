@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -88,6 +89,22 @@ def test_a_new_store_changes_the_rarity_of_items_it_does_not_sell(deliver, chain
     assert values(outputs.read("live_item_idf"), "item_id", "n_stores", "n_total") == [("cream", 1, 2), ("milk", 1, 2)]
 
 
+def test_a_late_batch_of_the_rarity_stream_touches_only_its_own_keys(spark, deliver, outputs, tmp_path):
+    stores = [f"V{number}" for number in range(500)]
+    types = [{"store_type": "A1", "store_id": store, "line_id": "39"} for store in stores]
+    chain = Chain(spark, write_warehouse(tmp_path / "static", **SMALL_CHAIN | {"store_types": types}))
+    sales = [till_line(store_id=store, oper_date=day) for store in stores for day in (APRIL_1, date(2022, 4, 1))]
+    jobs.keep_item_idf(deliver("pos_lines", sales), chain, outputs).awaitTermination()
+
+    restarted = jobs.keep_item_idf(deliver("pos_lines", [till_line(), till_line(item_id="cream")]), chain, outputs)
+    restarted.awaitTermination()
+    states = [(state.numRowsTotal, state.numRowsUpdated) for state in restarted.lastProgress.stateOperators]
+    assert sorted(states) == [(1001, 1), (2001, 1)]
+    assert [path.name for path in Path(outputs.folder).glob("[!_]*")] == ["live_item_idf"]
+    rarity = values(outputs.read("live_item_idf", APRIL_1), "item_id", "n_stores", "n_total")
+    assert rarity == [("cream", 1, 500), ("milk", 500, 500)]
+
+
 def test_lines_are_screened_against_the_half_month_before(spark, deliver, chain, tmp_path):
     usual, path = jobs.usual_quantities(Sales(chain)), str(tmp_path / "unusual")
     arriving = [till_line(oper_date=APRIL_16, qty=qty) for qty in (4.0, 5.0, None)] + [till_line(qty=99.0)]
@@ -105,12 +122,11 @@ def test_sell_through_is_judged_on_the_running_totals(deliver, outputs):
     assert values(jobs.current_sell_through(outputs), "sell_through", "spared") == [(0.5, False)]
 
 
-@pytest.mark.parametrize("state", ["live_sales_mart", "seen_receipts", "seen_store_items", "live_stock_totals"])
+@pytest.mark.parametrize("state", ["live_sales_mart", "seen_receipts", "live_stock_totals"])
 def test_a_batch_of_one_day_rewrites_no_file_of_a_large_state(spark, deliver, chain, outputs, state):
     feed, start = {
         "live_sales_mart": ("pos_lines", lambda rows: jobs.keep_sales_mart(rows, chain, outputs)),
         "seen_receipts": ("pos_headers", lambda rows: jobs.keep_sale_days(rows, outputs)),
-        "seen_store_items": ("pos_lines", lambda rows: jobs.keep_item_idf(rows, chain, outputs)),
         "live_stock_totals": ("stock_days", lambda rows: jobs.keep_sell_through(rows, outputs)),
     }[state]
 
