@@ -21,14 +21,19 @@ def weighted_sd_around(mean: str, value: str, weight: str, window: str = "") ->
 
 
 def weighted_sd(value: str, weight: str) -> str:
-    """The same in a single aggregation.
+    """The same in a single aggregation."""
+    return _sample_sd(weighted_squares(value, weight), value, weight, "")
+
+
+def weighted_squares(value: str, weight: str) -> str:
+    """The sum of squared deviations from the mean; 0 without any value.
 
     Over k rows, sum(w * (x - mean)^2) equals k * (cov(w * x, x) - mean * cov(w, x)). Spark updates
     covariances around running means, so this avoids the cancellation of raw squares.
     """
     mean = weighted_mean(value, weight)
     covariances = f"covar_pop({weight} * {value}, {value}) - {mean} * covar_pop({weight}, {value})"
-    return _sample_sd(f"greatest(count({value}) * ({covariances}), 0D)", value, weight, "")
+    return f"greatest(count({value}) * ({covariances}), 0D)"
 
 
 def quantile(value: str, p: float, definition: str, window: str = "") -> str:

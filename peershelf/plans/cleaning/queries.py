@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peershelf.config import RULES, Rules
 from peershelf.operators import cleaning, mart
+from peershelf.plans.cleaning.stored import StoredMoments
 from peershelf.plans.flow import ITEM_KEY, CappedSales, Outputs, Sales
 
 _STORE_KEY = ["period_start", "store_type", "line_id", "store_id"]
@@ -41,13 +42,24 @@ def outlier_stats(
 
 
 def outlier_flags(
-    spark: SparkSession, data_dir: str, *, periods: Collection[date] | None = None, rules: Rules = RULES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    periods: Collection[date] | None = None,
+    rules: Rules = RULES,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Every expanded receipt row with the verdict of the deviation test on its quantity and amount."""
+    """Every expanded receipt row with the verdict of the deviation test on its quantity and amount.
+
+    With `output_dir`, the mart and the moments of the groups are kept there. A later call then reads only the
+    till files that are new, and updates only the groups that have late sales.
+    """
     sales = Sales.open(spark, data_dir, periods, rules)
-    return sales.flag(sales.receipts).selectExpr(
-        *_COMPONENT_KEY, "class_id", "promo", "qty", "amt", "qty_out", "amt_out", "kept"
-    )
+    if output_dir:
+        flagged = StoredMoments(sales.chain, Outputs(spark, output_dir), rules).flags(periods)
+    else:
+        flagged = sales.flag(sales.receipts)
+    return flagged.selectExpr(*_COMPONENT_KEY, "class_id", "promo", "qty", "amt", "qty_out", "amt_out", "kept")
 
 
 def outlier_flags_capped(
