@@ -1,114 +1,118 @@
 """Neighbours and predictions for store types so large that comparing all their stores costs too much.
 
-Both methods are the same at every size. Each takes the accuracy that is wanted, and finds out from the data how
-much work that needs: little per store in a large group, nearly all of it in a small one.
+Both methods are the same at every size. Each takes the accuracy that is wanted, and measures on a few audited stores,
+whose exact results are worked out, how much it may leave out: most in a large group, next to nothing in a small one.
 """
 
-from functools import reduce
-
-import numpy as np
 from pyspark.sql import DataFrame
 
 from peershelf.config import Rules
 from peershelf.functions import named
 from peershelf.functions.sampling import uniform
 from peershelf.functions.stats import over
-from peershelf.keys import GROUP, STORE
+from peershelf.keys import GROUP, STORE, STORE_ITEM
+from peershelf.operators.cells import BY_CELL, sight_pivots, visitors
 from peershelf.operators.joins import lookup, match
 from peershelf.operators.prediction import predict
 from peershelf.operators.similarity import nearest
-from peershelf.operators.tiles import Side, Tile, map_tiles
-from peershelf.sources.scratch import Passes, materialize
+from peershelf.operators.tiles import Side, Tiling
+from peershelf.session import together
+from peershelf.sources.scratch import Scratch, materialize
 
-# The first panel holds about this many sellers of every item, and each further one four times as many.
-_FIRST_SELLERS, _GROWTH = 32, 4
-# A store is settled once this share of its predictions lie within the tolerance by two standard errors.
-_SURE_SHARE = 0.95
+# Ten times the root of a group's stores are audited.
+_AUDITED = Side(f"{uniform('store_id', 'audit')} * sqrt(n_total) < 10", "least(n_total, 10 * sqrt(n_total))")
+# Four times that root speak for the group, and as many more as it takes for about 32 of them to carry each item.
+_SPEAKS = f"{uniform('store_id', 'speaker')} < greatest(4 / sqrt(n_total), 32 / rarest_reach)"
 
 
 def approximate_nearest(vectors: DataFrame, k: int, recall: float = 0.97) -> DataFrame:
     """Like `similarity.nearest`, but finding about the share `recall` of the true neighbours, in an inverted file.
 
-    Pivot stores each head a cell of the stores nearest to them, and a store looks only into the cells of its
-    closest pivots. How many is measured per group: as many as it takes to reach `recall` for ten times the root
-    of its stores, whose true neighbours are looked up.
+    A store looks only into the `cells` of its closest pivots: per group, as many as the audited stores need.
     """
-    closest = materialize(_rank_pivots(vectors), "pivots")
+    closest = materialize(sight_pivots(vectors), "pivots")
     homes = closest.where("probe = 1").selectExpr("store_id AS peer_id", *GROUP, "cell")
-    audited = Side(f"{uniform('store_id', 'audit')} * sqrt(n_total) < 10", "least(n_total, 10 * sqrt(n_total))")
     depths = (
-        nearest(vectors, k, stores=audited)
+        nearest(vectors, k, Tiling(stores=_AUDITED))
         .join(homes, ["peer_id", *GROUP])
         .join(closest, [*STORE, "cell"])
         .groupBy(*GROUP)
         .agg(*named(n_probes=f"percentile_disc({recall}D) WITHIN GROUP (ORDER BY probe)"))
     )
-
     visits = lookup(closest, materialize(depths, "probes"), GROUP, "left").where("(probe > n_probes) IS NOT TRUE")
-    cell = [*GROUP, "cell"]
-    sizes = visits.groupBy(*cell).agg(*named(n_visitors="count(*)", n_residents="count_if(probe = 1)"))
-    visitors = match(vectors, lookup(visits, sizes, cell), STORE)
-    return nearest(visitors, k, keys=cell, stores=Side(size="n_visitors"), partners=Side("probe = 1", "n_residents"))
-
-
-def _rank_pivots(vectors: DataFrame) -> DataFrame:
-    """For each store, every pivot of its group as `cell`, numbered by `probe` from the most similar one.
-
-    The stores are hashed into twice the cube root of their number of lots, and the first of each lot is a pivot.
-    """
-
-    def to_pivots(tile: Tile) -> dict:
-        cosine = tile.cosine("full")
-        store, pivot = np.indices(cosine.shape).reshape(2, -1)
-        return {"store_id": tile.stores.pick(store), "cell": tile.partners.pick(pivot), "cosine": cosine.ravel()}
+    return nearest(visitors(vectors, visits), k, BY_CELL)
 
-    n_lots = "ceil(2 * cbrt(n_total))"
-    lot = over([*GROUP, f"floor({uniform('store_id', 'lot')} * {n_lots})"], "xxhash64(store_id), store_id")
-    marked = vectors.select("*", *named(is_pivot=f"row_number() {lot} = 1"))
-    columns = "store_id string, cell string, cosine double"
-    pairs = map_tiles(marked, to_pivots, columns, partners=Side("is_pivot", n_lots))
-    own_cell_first = over(STORE, "cell != store_id, cosine DESC, cell")
-    return pairs.selectExpr(*STORE, "cell", f"row_number() {own_cell_first} AS probe")
 
+def predict_from_cells(vectors: DataFrame, rules: Rules, tolerance: float = 0.05, sure: float = 0.98) -> DataFrame:
+    """`carried` and `pred_qty` as `prediction.predict` gives them, from n^1.5 comparisons among n stores, not n^2.
 
-def predict_progressively(vectors: DataFrame, rules: Rules, tolerance: float = 0.05) -> DataFrame:
-    """Like `prediction.predict`, but each store consults ever larger panels of its group only until it is sure.
+    A few stores speak for cells, and every other store joins the cell of the speaker most like it. A store is
+    compared with the speakers only. Those that are its peers bring the summed weights of their whole cell into its
+    mean, so the sales of every store count. It gets a row for each item that one of these peers carries itself.
 
-    `tolerance` is the error allowed, as a share of the daily quantity of the store's best seller. A store joins a
-    panel with a chance that gives each of its items a set number of sellers there, and counts by the inverse of
-    that chance. No store is given up on: one that stays unsure ends up consulting everybody.
+    Estimates are worse the fewer such peers a store has. The audit finds, per group, from how many on the share `sure`
+    of the exact rows are matched within `tolerance` times the daily quantity of the store's best seller. Stores with
+    fewer are compared with everybody; `is_exact` marks their rows and those of the audited stores.
     """
-    spreads = materialize(_item_spreads(vectors), "spreads")
-    passes, settled, sellers = Passes("unsettled"), [], _FIRST_SELLERS
-    unsettled = vectors.select(*STORE)
-    while not settled or not unsettled.isEmpty():
-        estimates = _consult_panel(vectors, unsettled, rules, sellers)
-        standard_error = f"spread * sqrt(greatest(1 - {sellers} / n_sellers, 0) / n_carrying)"
-        sure_share = f"avg(int(2 * {standard_error} <= {tolerance})) {over(STORE)}"
-        judged = lookup(estimates, spreads, ["item_id", *GROUP]).select(*estimates.columns, *named(sure=sure_share))
-        settled.append(materialize(judged.where(f"sure >= {_SURE_SHARE}").drop("sure"), "estimates"))
-
-        sampled = vectors.where(f"rarest_reach > {sellers}").select(*GROUP)
-        sampled = sampled.union(spreads.where(f"n_sellers > {sellers}").select(*GROUP)).distinct()
-        unsettled = passes.store(lookup(unsettled, sampled, GROUP).join(settled[-1], STORE, "left_anti"))
-        sellers *= _GROWTH
-    return reduce(DataFrame.unionByName, settled)
-
-
-def _item_spreads(vectors: DataFrame) -> DataFrame:
-    """Per group and item, over all its sellers: their number, and the deviation of its share of their best seller."""
-    cells = vectors.selectExpr(*GROUP, "max_daily_qty", "inline(cells)")
-    return cells.groupBy("item_id", *GROUP).agg(
-        *named(n_sellers="count(*)", spread="coalesce(stddev_pop(try_divide(daily_qty, max_daily_qty)), 0)")
+    spark, columns = vectors.sparkSession, [*STORE_ITEM, "carried", "pred_qty"]
+    with Scratch(spark, "estimates") as scratch:
+        estimates, audit = together(
+            spark,
+            lambda: scratch.store(_ask_speakers(vectors, rules, scratch).select(*columns, "n_peers")),
+            lambda: scratch.store(predict(vectors, rules, Tiling(stores=_AUDITED)).select(*columns)),
+        )
+        heard = scratch.store(match(estimates.select(*STORE, "n_peers").distinct(), vectors.drop("cells"), STORE))
+        needed = _peers_needed(heard, estimates, audit, tolerance, sure)
+        trusted = lookup(heard, needed, GROUP).where(f"n_peers >= n_needed AND NOT {_AUDITED.member}")
+        trusted = scratch.store(trusted.selectExpr(*STORE, "true AS trusted"))
+
+        doubted = f"trusted IS NULL AND NOT {_AUDITED.member}"
+        asking = _counting(match(vectors, trusted, STORE, "left"), doubted, "n_doubted")
+        exact = predict(asking, rules, Tiling(stores=Side(doubted, "n_doubted"))).select(*columns).union(audit)
+        estimated = match(estimates, trusted, STORE, "left_semi").selectExpr(*columns, "false AS is_exact")
+        return materialize(estimated.union(exact.selectExpr("*", "true")), "predictions")
+
+
+def cell_sums(vectors: DataFrame, homes: DataFrame) -> DataFrame:
+    """The vectors, with `sum_tfidf` and `n_summed` per item over the stores whose `home` each one is."""
+    carried = match(vectors, homes, STORE).selectExpr("home", *GROUP, "inline(cells)").where("tfidf IS NOT NULL")
+    own = vectors.selectExpr(*STORE, "inline(cells)", "double(NULL) AS brought")
+    brought = carried.selectExpr("home AS store_id", *GROUP, "item_id", "idf", "tfidf AS brought")
+    facts = {name: f"max({name})" for name in ("idf", "tfidf", "daily_qty")}
+    summed = (
+        own.unionByName(brought, allowMissingColumns=True)
+        .groupBy(*STORE_ITEM)
+        .agg(*named(**facts, sum_tfidf="sum(brought)", n_summed="double(count(brought))"))
+        .groupBy(*STORE)
+        .agg(*named(cells=f"collect_list(struct(item_id, {', '.join(facts)}, sum_tfidf, n_summed))"))
+    )
+    return match(vectors.drop("cells"), summed, STORE)
+
+
+def _ask_speakers(vectors: DataFrame, rules: Rules, scratch: Scratch) -> DataFrame:
+    """Every store's predictions from the sums of the cells. `n_peers` counts the speakers among its peers."""
+    counted, to_speakers = _counting(vectors, _SPEAKS, "n_speakers"), Tiling(partners=Side(_SPEAKS, "n_speakers"))
+    joining = nearest(counted, 1, Tiling(stores=Side(f"NOT {_SPEAKS}"), partners=to_speakers.partners))
+    homes = vectors.where(_SPEAKS).selectExpr(*STORE, "store_id AS home").union(joining.select(*STORE, "peer_id"))
+    return predict(cell_sums(counted, scratch.store(homes)), rules, to_speakers, summed=True)
+
+
+def _peers_needed(heard: DataFrame, estimates: DataFrame, audit: DataFrame, tolerance: float, sure: float) -> DataFrame:
+    """Per group, the fewest peers `n_needed` at which the audited stores with that many or more are still `sure`."""
+    both = match(audit, estimates.selectExpr(*STORE_ITEM, "pred_qty AS estimate"), STORE_ITEM, "left")
+    close = f"count_if(abs(estimate - pred_qty) <= {tolerance} * abs(max_daily_qty))"
+    from_the_most = over(GROUP, "n_peers DESC")
+    return (
+        match(both, heard, STORE)
+        .groupBy(*GROUP, "n_peers")
+        .agg(*named(n_rows="count(*)", n_close=close))
+        .select("*", *named(share=f"sum(n_close) {from_the_most} / sum(n_rows) {from_the_most}"))
+        .where(f"share >= {sure}")
+        .groupBy(*GROUP)
+        .agg(*named(n_needed="min(n_peers)"))
     )
 
 
-def _consult_panel(vectors: DataFrame, stores: DataFrame, rules: Rules, sellers: int) -> DataFrame:
-    """Predictions for `stores` from the panel that has about so many `sellers` of each item, or all of a rarer one."""
-    drawn = vectors.join(stores.selectExpr(*STORE, "true AS asks"), STORE, "left").select(
-        "*", *named(stands_for=f"greatest(rarest_reach / {sellers}, 1D)")
-    )
-    asking, panel = Side("asks", "n_asking"), Side(f"{uniform('store_id', 'panel')} * stands_for < 1", "n_panel")
-    sizes = drawn.groupBy(*GROUP).agg(*named(n_asking="count(asks)", n_panel=f"count_if({panel.member})"))
-    sized = lookup(drawn, sizes.where("n_asking > 0"), GROUP)
-    return predict(sized, rules, stores=asking, partners=panel, stands_for="stands_for")
+def _counting(vectors: DataFrame, member: str, name: str) -> DataFrame:
+    """The vectors of the groups with any `member`, with the number of those as the column `name`."""
+    return lookup(vectors, vectors.where(member).groupBy(*GROUP).agg(*named(**{name: "count(*)"})), GROUP)

@@ -1,5 +1,7 @@
 """Connected groups of very close peers."""
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -8,7 +10,7 @@ from peershelf.functions import named
 from peershelf.keys import GROUP, STORE
 from peershelf.operators.graph import least_reachable, settle_links
 from peershelf.operators.joins import lookup
-from peershelf.operators.tiles import Tile, map_tiles
+from peershelf.operators.tiles import ONE_WAY, Tile, map_tiles
 
 
 def linked_groups(vectors: DataFrame, rules: Rules, min_cosine: float, min_overlap: int) -> DataFrame:
@@ -17,13 +19,13 @@ def linked_groups(vectors: DataFrame, rules: Rules, min_cosine: float, min_overl
     A tile first shrinks its links to at most one per store, so dense groups never yield a row per pair.
     """
 
-    def spanning_links(tile: Tile) -> dict:
+    def spanning_links(tile: Tile) -> Iterator[dict]:
         store, partner = np.nonzero(tile.once_per_pair(tile.cosine(rules.cosine, min_overlap)) >= min_cosine)
         root = least_reachable(len(tile.ids), tile.store_at[store], tile.partner_at[partner])
         linked = np.flatnonzero(root != np.arange(len(root)))
-        return {"store_id": tile.ids.take(linked), "link": tile.ids.take(root[linked])}
+        yield {"store_id": tile.ids.take(linked), "link": tile.ids.take(root[linked])}
 
-    links = map_tiles(vectors, spanning_links, "store_id string, link string", unordered=True)
+    links = map_tiles(vectors, spanning_links, "store_id string, link string", ONE_WAY)
     roots = settle_links(links, "store_id", GROUP)
     members = vectors.join(roots, STORE, "left").selectExpr(*STORE, "coalesce(link, store_id) AS group_id")
     sizes = members.groupBy("group_id", *GROUP).agg(*named(n_members="count(*)"))

@@ -4,6 +4,8 @@ A store's predicted weight for an item is the cosine-weighted mean over the peer
 and denominator are sums over peers, so each tile contributes its part and Spark adds the parts up.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,22 +17,24 @@ from peershelf.functions.stats import over
 from peershelf.keys import GROUP, STORE, STORE_ITEM
 from peershelf.operators.joins import lookup
 from peershelf.operators.similarity import peer_cosine
-from peershelf.operators.tiles import EVERY_STORE, Side, Tile, map_tiles
+from peershelf.operators.tiles import BOTH_WAYS, Tile, Tiling, map_tiles, slabs
 
 # What a tile knows about a store and item apart from the sums; carrying it along saves three joins.
 _FACTS = ["idf", "max_daily_qty", "real_tfidf", "real_qty"]
 _CELL_COLUMNS = ", ".join(["store_id string", "item_id string", *(f"{fact} double" for fact in _FACTS)])
 
 
-def _describe_cells(tile: Tile, store: np.ndarray, item: np.ndarray) -> dict:
-    own_weight = tile.stores.weights[store, item]
+def _describe_cells(tile: Tile, items: np.ndarray, at: tuple[np.ndarray, np.ndarray]) -> dict:
+    """The facts for some positions in the store-by-item matrix of a slab of the partners' `items`."""
+    stores, partners, store, item = tile.stores, tile.partners, at[0], items[at[1]]
+    own_weight = stores.dense(stores.weights, items)[at]
     return {
-        "store_id": tile.stores.pick(store),
+        "store_id": stores.pick(store),
         "item_id": tile.items.take(item),
-        "idf": tile.partners.matrix("idf")[tile.partners.matrix().argmax(axis=0)[item], item],
-        "max_daily_qty": tile.stores.column("max_daily_qty")[store],
+        "idf": partners.field("idf").take(partners.first_cell[item]),
+        "max_daily_qty": stores.column("max_daily_qty")[store],
         "real_tfidf": pa.array(own_weight, mask=own_weight == 0),
-        "real_qty": pa.array(tile.stores.matrix("daily_qty")[store, item], mask=own_weight == 0),
+        "real_qty": pa.array(stores.dense(stores.values("daily_qty"), items)[at], mask=own_weight == 0),
     }
 
 
@@ -58,16 +62,17 @@ def sweep(vectors: DataFrame, rules: Rules, carried_only: bool = False) -> DataF
     """
     sums = [f"{name}_{threshold}" for threshold in rules.thresholds for name in ("weighted", "similarity")]
 
-    def peer_sums(tile: Tile) -> dict:
-        cosine = tile.cosine(rules.cosine, rules.min_overlap)
-        offered = np.hstack([tile.partners.weights, tile.partners.carried])
-        found, at = {}, None
-        for threshold in rules.thresholds:
-            cosine *= cosine >= threshold / 100
-            weighted, similarity = np.hsplit(cosine @ offered, 2)
-            at = at or np.nonzero(similarity * tile.stores.carried if carried_only else similarity)
-            found |= {f"weighted_{threshold}": weighted[at], f"similarity_{threshold}": similarity[at]}
-        return _describe_cells(tile, *at) | found
+    def peer_sums(tile: Tile) -> Iterator[dict]:
+        stores, partners, all_cosines = tile.stores, tile.partners, tile.cosine(rules.cosine, rules.min_overlap)
+        for items in slabs(partners.n_cells * stores.n_cells if carried_only else partners.n_cells):
+            offered = np.hstack([partners.dense(partners.weights, items), partners.dense(partners.carried, items)])
+            cosine, found, at = all_cosines, {}, None
+            for threshold in rules.thresholds:
+                cosine = cosine * (cosine >= threshold / 100)
+                weighted, similarity = np.hsplit(cosine @ offered, 2)
+                at = at or np.nonzero(similarity * stores.dense(stores.carried, items) if carried_only else similarity)
+                found |= {f"weighted_{threshold}": weighted[at], f"similarity_{threshold}": similarity[at]}
+            yield _describe_cells(tile, items, at) | found
 
     parts = map_tiles(vectors, peer_sums, ", ".join([_CELL_COLUMNS, *(f"{name} double" for name in sums)]))
     levels = ", ".join(f"{threshold}, weighted_{threshold}, similarity_{threshold}" for threshold in rules.thresholds)
@@ -109,41 +114,39 @@ def choose_thresholds(errors: DataFrame) -> DataFrame:
     )
 
 
-def predict(
-    vectors: DataFrame,
-    rules: Rules,
-    *,
-    stores: Side = EVERY_STORE,
-    partners: Side = EVERY_STORE,
-    stands_for: str | None = None,
-) -> DataFrame:
+def predict(vectors: DataFrame, rules: Rules, tiling: Tiling = BOTH_WAYS, summed: bool = False) -> DataFrame:
     """Predictions per store and item at the store's `threshold`, however few peers it has.
 
     `n_peers` counts the store's peers and `n_carrying` those that sold the item at all, outliers included.
-    Where `partners` are a sample, the column `stands_for` tells how many stores each of them represents.
+    With `summed`, a peer enters the mean with the `sum_tfidf` of the `n_summed` stores that it speaks for, and
+    `n_carrying` counts only the peers that carry the item themselves.
     """
 
-    def peer_sums(tile: Tile) -> dict:
-        cosine = peer_cosine(tile, rules)
-        is_peer = np.sign(cosine)
-        if stands_for:
-            cosine *= tile.partners.column(stands_for)
-        n_carrying = is_peer @ tile.partners.matrix()
-        at = store, _ = np.nonzero(n_carrying)
-        first_of_store = np.diff(store, prepend=-1) > 0
-        return _describe_cells(tile, *at) | {
-            "threshold": tile.stores.column("threshold")[store],
-            "weighted": (cosine @ tile.partners.weights)[at],
-            "similarity": (cosine @ tile.partners.carried)[at],
-            "n_carrying": n_carrying[at].astype(np.int64),
-            "new_peers": is_peer.sum(axis=1).astype(np.int64)[store] * first_of_store,
-        }
+    def peer_sums(tile: Tile) -> Iterator[dict]:
+        partners, cosine = tile.partners, peer_cosine(tile, rules)
+        if summed:
+            weights, counts, sold = partners.values("sum_tfidf"), partners.values("n_summed"), partners.carried
+        else:
+            weights, counts, sold = partners.weights, partners.carried, np.ones(len(partners.store))
+        is_peer, uncounted_peers = np.sign(cosine), np.count_nonzero(cosine, axis=1)
+        for items in slabs(partners.n_cells):
+            similarity, n_carrying = cosine @ partners.dense(counts, items), is_peer @ partners.dense(sold, items)
+            at = store, _ = np.nonzero(similarity + n_carrying)
+            yield _describe_cells(tile, items, at) | {
+                "threshold": tile.stores.column("threshold")[store],
+                "weighted": (cosine @ partners.dense(weights, items))[at],
+                "similarity": similarity[at],
+                "n_carrying": n_carrying[at].astype(np.int64),
+                "new_peers": uncounted_peers[store] * (np.diff(store, prepend=-1) > 0),
+            }
+            uncounted_peers[store] = 0
 
     columns = f"{_CELL_COLUMNS}, threshold int, weighted double, similarity double, n_carrying bigint, new_peers bigint"
     # A store gets one row per item and tile, and one shuffle by store serves both the sums and the window.
-    parts = map_tiles(vectors, peer_sums, columns, stores=stores, partners=partners).repartition(*STORE)
+    parts = map_tiles(vectors, peer_sums, columns, tiling).repartition(*STORE)
     sums = _add_tiles(parts, ["weighted", "similarity", "n_carrying", "new_peers"])
-    return _estimate(sums.selectExpr("*", f"sum(new_peers) {over(STORE)} AS n_peers").drop("new_peers"))
+    counted = sums.selectExpr("* EXCEPT (new_peers)", f"sum(new_peers) {over(STORE)} AS n_peers")
+    return _estimate(counted.where("n_carrying > 0"))
 
 
 def with_names(rows: DataFrame, stores: DataFrame, items: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Which stores resemble each other: similar pairs, peer lists, nearest stores and summaries of all pairs."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 from datetime import date
 
 import numpy as np
@@ -11,7 +11,7 @@ from peershelf.functions import named
 from peershelf.functions.stats import over
 from peershelf.keys import GROUP, STORE, STORE_LINE, TYPE_LINE
 from peershelf.operators.joins import lookup, match
-from peershelf.operators.tiles import EVERY_STORE, Side, Tile, map_tiles
+from peershelf.operators.tiles import BOTH_WAYS, ONE_WAY, Tile, Tiling, map_tiles
 
 
 def peer_cosine(tile: Tile, rules: Rules, threshold: str = "threshold") -> np.ndarray:
@@ -21,20 +21,20 @@ def peer_cosine(tile: Tile, rules: Rules, threshold: str = "threshold") -> np.nd
     return cosine
 
 
-def similar_pairs(vectors: DataFrame, rules: Rules) -> DataFrame:
+def similar_pairs(vectors: DataFrame, rules: Rules, tiling: Tiling = ONE_WAY) -> DataFrame:
     """Every pair of stores that reaches the lowest threshold, computed once and listed in both directions."""
 
-    def pairs(tile: Tile) -> dict:
+    def pairs(tile: Tile) -> Iterator[dict]:
         cosine = tile.once_per_pair(tile.cosine(rules.cosine, rules.min_overlap))
         at = store, partner = np.nonzero(cosine >= rules.lowest_threshold / 100)
-        return {
+        yield {
             "one": tile.stores.pick(store),
             "other": tile.partners.pick(partner),
             "overlap": tile.overlap()[at].astype(np.int64),
             "cosine": cosine[at],
         }
 
-    found = map_tiles(vectors, pairs, "one string, other string, overlap bigint, cosine double", unordered=True)
+    found = map_tiles(vectors, pairs, "one string, other string, overlap bigint, cosine double", tiling)
     return found.selectExpr(*GROUP, "stack(2, one, other, other, one) AS (store_id, peer_id)", "overlap", "cosine")
 
 
@@ -42,34 +42,27 @@ def cosine_histogram(vectors: DataFrame) -> DataFrame:
     """Unordered pairs with a common item per whole percent of similarity, under both kinds of norms."""
     modes = np.array(["common", "full"])
 
-    def histogram(tile: Tile) -> dict:
+    def histogram(tile: Tile) -> Iterator[dict]:
         related = tile.once_per_pair(tile.overlap() > 0)
         percents = [(100 * tile.cosine(mode)[related]).round(10).astype(np.int64) for mode in modes]
         counts = np.array([np.bincount(percent, minlength=101) for percent in percents])
         mode, percent = np.nonzero(counts)
-        return {"mode": modes[mode], "percent": percent, "n_pairs": counts[mode, percent]}
+        yield {"mode": modes[mode], "percent": percent, "n_pairs": counts[mode, percent]}
 
     return (
-        map_tiles(vectors, histogram, "mode string, percent int, n_pairs bigint", unordered=True)
+        map_tiles(vectors, histogram, "mode string, percent int, n_pairs bigint", ONE_WAY)
         .groupBy(*GROUP, "mode", "percent")
         .agg(*named(n_pairs="sum(n_pairs)"))
     )
 
 
-def nearest(
-    vectors: DataFrame,
-    k: int,
-    *,
-    keys: Sequence[str] = GROUP,
-    stores: Side = EVERY_STORE,
-    partners: Side = EVERY_STORE,
-) -> DataFrame:
+def nearest(vectors: DataFrame, k: int, tiling: Tiling = BOTH_WAYS) -> DataFrame:
     """Each store's `k` most similar partners under full norms, ranked from 1; ties go to the lesser id.
 
     A tile passes on only its own best `k` per store, among which the overall best must be.
     """
 
-    def best(tile: Tile) -> dict:
+    def best(tile: Tile) -> Iterator[dict]:
         cosine = np.where(tile.overlap() > 0, tile.cosine("full"), -1.0)
         every = np.arange(len(cosine))
         chosen, values = np.empty((len(cosine), k), np.int64), np.empty((len(cosine), k))
@@ -78,11 +71,11 @@ def nearest(
             values[:, rank] = cosine[every, chosen[:, rank]]
             cosine[every, chosen[:, rank]] = -1.0
         at = np.nonzero(values >= 0)
-        return {"store_id": tile.stores.pick(at[0]), "peer_id": tile.partners.pick(chosen[at]), "cosine": values[at]}
+        yield {"store_id": tile.stores.pick(at[0]), "peer_id": tile.partners.pick(chosen[at]), "cosine": values[at]}
 
     columns = "store_id string, peer_id string, cosine double"
     return (
-        map_tiles(vectors, best, columns, keys=keys, stores=stores, partners=partners)
+        map_tiles(vectors, best, columns, tiling)
         .selectExpr(*STORE, f"row_number() {over(STORE, 'cosine DESC, peer_id')} AS rank", "peer_id", "cosine")
         .where(f"rank <= {k}")
     )
@@ -92,11 +85,11 @@ def coverage(vectors: DataFrame, rules: Rules) -> DataFrame:
     """Per group and threshold, how many pairs remain and how many stores keep any or enough peers."""
     thresholds = np.array(rules.thresholds)
 
-    def counts(tile: Tile) -> dict:
+    def counts(tile: Tile) -> Iterator[dict]:
         cosine = tile.cosine(rules.cosine, rules.min_overlap)
         n_peers = np.array([np.count_nonzero(cosine >= threshold / 100, axis=1) for threshold in thresholds])
         level, store = np.indices(n_peers.shape).reshape(2, -1)
-        return {"store_id": tile.stores.pick(store), "threshold": thresholds[level], "n_peers": n_peers.ravel()}
+        yield {"store_id": tile.stores.pick(store), "threshold": thresholds[level], "n_peers": n_peers.ravel()}
 
     return (
         map_tiles(vectors, counts, "store_id string, threshold int, n_peers bigint")
@@ -122,11 +115,11 @@ def list_peers(vectors: DataFrame, counts: DataFrame, stores: DataFrame, rules:
     preparation, go from the tiles to the output without a shuffle.
     """
 
-    def peers(tile: Tile) -> dict:
+    def peers(tile: Tile) -> Iterator[dict]:
         cosine = peer_cosine(tile, rules)
         cosine[tile.stores.column("n_peers") < rules.min_peers] = 0.0
         store, partner = np.nonzero(cosine)
-        return {
+        yield {
             **{name: tile.stores.pick(store, name) for name in ("store_id", "store_name", "threshold", "n_peers")},
             "peer_id": tile.partners.pick(partner),
             "peer_name": tile.partners.pick(partner, "store_name"),
@@ -148,10 +141,10 @@ def compare_peers(vectors: DataFrame, before: date, after: date, rules: Rules) -
     def of(period: date, column: str) -> str:
         return f"first({column}) FILTER (WHERE period_start = DATE '{period}')"
 
-    def counts(tile: Tile) -> dict:
+    def counts(tile: Tile) -> Iterator[dict]:
         earlier = peer_cosine(tile, rules) > 0
         later = peer_cosine(tile.using("later_cells"), rules, "later_threshold") > 0
-        return {
+        yield {
             "store_id": tile.stores.ids,
             "n_before": earlier.sum(axis=1),
             "n_after": later.sum(axis=1),
@@ -171,7 +164,7 @@ def compare_peers(vectors: DataFrame, before: date, after: date, rules: Rules) -
     shared = f"if(least(sum(n_before), sum(n_after)) >= {rules.min_peers}, sum(n_common), 0)"
     columns = "store_id string, n_before bigint, n_after bigint, n_common bigint"
     return (
-        map_tiles(lookup(paired, sizes, TYPE_LINE), counts, columns, keys=TYPE_LINE)
+        map_tiles(lookup(paired, sizes, TYPE_LINE), counts, columns, Tiling(TYPE_LINE))
         .groupBy(*TYPE_LINE, "store_id")
         .agg(*named(**listed, n_common=shared))
         .where("n_before + n_after > 0")

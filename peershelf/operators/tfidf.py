@@ -47,10 +47,10 @@ def item_rarity(frequencies: DataFrame, group: Sequence[str] = GROUP, corpus: Se
 
 
 def with_fence(rarity: DataFrame, quartiles: str, group: Sequence[str] = GROUP) -> DataFrame:
-    """Add the group's `n_items`, its `q1`, `q3` and Tukey `upper_fence` of idf, and whether an item is `too_rare`."""
+    """Add the group's `q1`, `q3` and Tukey `upper_fence` of idf, and whether an item is `too_rare`."""
     q1, q3 = (quantile("idf", p, quartiles, over(group)) for p in (0.25, 0.75))
     return (
-        rarity.select("*", *named(n_items=f"count(*) {over(group)}", q1=q1, q3=q3))
+        rarity.select("*", *named(q1=q1, q3=q3))
         .selectExpr("*", "q3 + 1.5D * (q3 - q1) AS upper_fence")
         .selectExpr("*", "idf - upper_fence > 1e-9 AS too_rare")
     )
@@ -79,13 +79,21 @@ def _in_store(items: DataFrame, rules: Rules) -> DataFrame:
     return items.where(F.coalesce(~F.col("class_name").contains(rules.online_marker), F.lit(True)))
 
 
+def shelved_items(items: DataFrame, rules: Rules) -> DataFrame:
+    """`item_id` and `line_id` of the items that have a name and are sold in the stores."""
+    return _in_store(items, rules).where("item_name IS NOT NULL").select("item_id", "line_id")
+
+
 def mark_terms(rarity: DataFrame, items: DataFrame, rules: Rules) -> DataFrame:
-    """Add the fence and `is_term`: an item describes stores if it is named, of the line, shelved and not too rare."""
-    shelved = _in_store(items, rules).where("item_name IS NOT NULL").selectExpr("item_id", "line_id", "true AS shelved")
+    """Add the fence and `is_term`: an item describes stores if it is named, of the line, shelved and not too rare.
+
+    `n_cells` counts the pairs of a store and an item that it sells in the whole group.
+    """
+    is_term, n_cells = "shelved IS TRUE AND NOT too_rare AS is_term", f"sum(n_stores) {over(GROUP)} AS n_cells"
     return (
-        with_fence(rarity, rules.quartiles)
-        .join(shelved, ["item_id", "line_id"], "left")
-        .selectExpr("* EXCEPT (shelved)", "shelved IS TRUE AND NOT too_rare AS is_term")
+        with_fence(rarity.selectExpr("*", n_cells), rules.quartiles)
+        .join(shelved_items(items, rules).selectExpr("*", "true AS shelved"), ["item_id", "line_id"], "left")
+        .selectExpr("* EXCEPT (shelved)", is_term)
     )
 
 
@@ -93,9 +101,9 @@ def weigh(frequencies: DataFrame, marked: DataFrame) -> DataFrame:
     """The rows of the items `marked` as terms, with `idf` and `tfidf`.
 
     `tfidf` is null unless it is positive; a store *carries* the items where it is not null. `n_stores`,
-    `n_total` and `n_items` tell how many stores sell the item and how large the group's matrix is.
+    `n_total` and `n_cells` tell how many stores sell the item and how large the group's matrix is.
     """
-    terms = marked.where("is_term").selectExpr(*GROUP, "item_id", "idf", "n_stores", "n_total", "n_items")
+    terms = marked.where("is_term").selectExpr(*GROUP, "item_id", "idf", "n_stores", "n_total", "n_cells")
     return lookup(frequencies, terms, ["item_id", *GROUP]).selectExpr("*", "if(tf * idf > 0, tf * idf, NULL) AS tfidf")
 
 

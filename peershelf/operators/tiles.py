@@ -5,10 +5,13 @@ are hashed into blocks of bounded size, and each block meets each other block in
 tile's similarities from a few matrix products and reduces them on the spot to what the caller needs, such as
 sums per store; Spark then combines the tiles. A group of any size thus becomes many equal, small tasks, and
 only store vectors and reduced results are ever shuffled.
+
+Blocks hold their non-zero cells only, so the memory of a task does not depend on the size of the catalog.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +25,19 @@ from peershelf.keys import GROUP, STORE
 from peershelf.tuning import limit, spread
 
 _BATCH_ROWS = 32_768
+# Most items that are laid out as a dense matrix at once.
+_SLAB_ITEMS = 256
+# A matrix product handles about this many pairs of stores in the time it takes to list and add up one.
+_DENSE_ADVANTAGE = 500
 
 
 def store_vectors(weighed: DataFrame) -> DataFrame:
     """One row per store that carries anything, with a cell for each weighed item it sold.
 
-    `block_size` is the number of stores whose dense matrix stays within the bounds for one task.
+    `block_size` is the number of stores whose cells stay within the bounds for one task.
     `rarest_reach` is the number of stores selling the rarest item that this store carries.
     """
-    spark = weighed.sparkSession
+    most_stores, most_cells = (limit(weighed.sparkSession, name) for name in ("blockStores", "blockCells"))
     return (
         weighed.groupBy(*STORE)
         .agg(
@@ -38,7 +45,7 @@ def store_vectors(weighed: DataFrame) -> DataFrame:
                 cells="collect_list(struct(item_id, idf, tfidf, daily_qty))",
                 max_daily_qty="max(max_daily_qty)",
                 n_total="max(n_total)",
-                block_size=f"least({limit(spark, 'blockStores')}, ceil({limit(spark, 'blockCells')} / max(n_items)))",
+                block_size=f"least({most_stores}, ceil({most_cells} / max(n_cells / n_total)))",
                 rarest_reach="min(nvl2(tfidf, n_stores, NULL))",
             )
         )
@@ -46,25 +53,56 @@ def store_vectors(weighed: DataFrame) -> DataFrame:
     )
 
 
+def slabs(is_wanted: np.ndarray) -> Iterator[np.ndarray]:
+    """The positions of the wanted items, as many at a time as may be made dense."""
+    items = np.flatnonzero(is_wanted)
+    return (items[start : start + _SLAB_ITEMS] for start in range(0, len(items), _SLAB_ITEMS))
+
+
 class Block:
-    """Store vectors in id order, as dense store-by-item matrices in which absent values are 0."""
+    """Store vectors in id order, as a sparse matrix: arrays with an entry per cell, ordered by item.
+
+    `store` is each cell's position among the stores, and `n_cells` the number of cells of each of the `items`.
+    """
 
     def __init__(self, rows: pa.Table, cells: str, items: pa.Array):
         self.rows = rows
         self.ids = rows["store_id"]
         lists = rows[cells].combine_chunks()
-        self._cells = lists.flatten()
-        self._shape = (len(rows), len(items))
-        store, item = pc.list_parent_indices(lists), pc.index_in(self._cells.field("item_id"), items)
-        self._at = (store.to_numpy(), item.to_numpy())
-        self.weights = self.matrix("tfidf")
-        self.carried = np.sign(self.weights)
-
-    def matrix(self, field: str | None = None) -> np.ndarray:
-        """One field of the cells; without a field, 1 wherever there is a cell."""
-        dense = np.zeros(self._shape)
-        dense[self._at] = self._cells.field(field).fill_null(0.0).to_numpy() if field else 1.0
-        return dense
+        item = pc.index_in(lists.flatten().field("item_id"), items)
+        order = pc.sort_indices(item)[: len(item) - item.null_count]
+        self._cells = lists.flatten().take(order)
+        self.store = pc.list_parent_indices(lists).take(order).to_numpy()
+        self.n_cells = np.bincount(item.drop_null().to_numpy(), minlength=len(items))
+        self.first_cell = np.cumsum(self.n_cells) - self.n_cells
+
+    def field(self, name: str) -> pa.Array:
+        """One field of every cell."""
+        return self._cells.field(name)
+
+    def values(self, name: str) -> np.ndarray:
+        """The same as numbers, with 0 for null."""
+        return self.field(name).fill_null(0.0).to_numpy()
+
+    @cached_property
+    def weights(self) -> np.ndarray:
+        return self.values("tfidf")
+
+    @cached_property
+    def carried(self) -> np.ndarray:
+        return np.sign(self.weights)
+
+    def cells_of(self, items: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The cells of some items, and for each cell the position of its item among those."""
+        counts = self.n_cells[items]
+        column = np.repeat(np.arange(len(counts)), counts)
+        return np.arange(len(column)) + (self.first_cell[items] + counts - np.cumsum(counts))[column], column
+
+    def dense(self, values: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """A value per cell as a store-by-item matrix for one of the `slabs`, with 0 where there is no cell."""
+        matrix, (cells, column) = np.zeros((len(self.ids), len(items))), self.cells_of(items)
+        matrix[self.store[cells], column] = values[cells]
+        return matrix
 
     def column(self, name: str) -> np.ndarray:
         """One value per store."""
@@ -76,10 +114,15 @@ class Block:
 
 
 class Tile:
-    """A block of `stores` facing a block of `partners`. Its matrices have a row per store, a column per partner."""
+    """A block of `stores` facing a block of `partners`. Its matrices have a row per store, a column per partner.
 
-    def __init__(self, rows: pa.Table, store_at: np.ndarray, partner_at: np.ndarray, cells: str = "cells"):
-        self._rows, self.store_at, self.partner_at = rows, store_at, partner_at
+    In an `unordered` comparison, no other tile has these blocks the other way round.
+    """
+
+    def __init__(
+        self, rows: pa.Table, store_at: np.ndarray, partner_at: np.ndarray, unordered: bool = False, cells: str = "cells"
+    ):
+        self._rows, self.store_at, self.partner_at, self._unordered = rows, store_at, partner_at, unordered
         self.ids = rows["store_id"]
         self.items = pc.unique(rows[cells].combine_chunks().flatten().field("item_id")).sort()
         self.stores = Block(rows.take(store_at), cells, self.items)
@@ -87,11 +130,31 @@ class Tile:
 
     def using(self, cells: str) -> "Tile":
         """The same stores, described by another column of cells."""
-        return Tile(self._rows, self.store_at, self.partner_at, cells)
+        return Tile(self._rows, self.store_at, self.partner_at, self._unordered, cells)
+
+    def product(self, own: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """Over their common items, the sum of a store's `own` times a partner's `other` values; 0 with itself.
+
+        Items that many stores on both sides have go through dense products. For the long tail of the catalog, only the
+        pairs of cells that do meet are multiplied.
+        """
+        stores, partners = self.stores, self.partners
+        total, n_pairs = np.zeros((len(stores.ids), len(partners.ids))), stores.n_cells * partners.n_cells
+        popular = n_pairs * _DENSE_ADVANTAGE > total.size
+        for items in slabs(popular):
+            total += stores.dense(own, items) @ partners.dense(other, items).T
+        for items in slabs((n_pairs > 0) & ~popular):
+            own_cells, column = stores.cells_of(items)
+            other_cells, met = partners.cells_of(items[column])
+            at = stores.store[own_cells[met]], partners.store[other_cells]
+            np.add.at(total.reshape(-1), np.ravel_multi_index(at, total.shape), own[own_cells[met]] * other[other_cells])
+        _, as_store, as_partner = np.intersect1d(self.store_at, self.partner_at, return_indices=True)
+        total[as_store, as_partner] = 0.0
+        return total
 
     def overlap(self) -> np.ndarray:
         """The number of items both carry; 0 between a store and itself."""
-        return self._without_self(self.stores.carried @ self.partners.carried.T)
+        return self.product(self.stores.carried, self.partners.carried)
 
     def cosine(self, norms: str, min_overlap: int = 1) -> np.ndarray:
         """Similarity to 12 decimals, with norms over the "common" items or the "full" vectors.
@@ -100,25 +163,22 @@ class Tile:
         """
         own, other = self.stores, self.partners
         if norms == "common":
-            scale = own.weights**2 @ other.carried.T
-            scale *= own.carried @ (other.weights**2).T
+            scale = self.product(own.weights**2, other.carried)
+            scale *= self.product(own.carried, other.weights**2)
         else:
-            scale = np.outer((own.weights**2).sum(axis=1), (other.weights**2).sum(axis=1))
-        cosine = own.weights @ other.weights.T
+            scale = np.outer(*(np.bincount(side.store, side.weights**2, len(side.ids)) * 1.0 for side in (own, other)))
+        cosine = self.product(own.weights, other.weights)
         cosine /= np.maximum(np.sqrt(scale, out=scale), np.finfo(float).tiny, out=scale)
         np.minimum(cosine.round(12, out=cosine), 1.0, out=cosine)
         if min_overlap > 1:
             cosine *= self.overlap() >= min_overlap
-        return self._without_self(cosine)
+        return cosine
 
     def once_per_pair(self, matrix: np.ndarray) -> np.ndarray:
-        """Blank the mirrored half of `matrix` where a block faces itself."""
-        return np.triu(matrix) if np.array_equal(self.store_at, self.partner_at) else matrix
-
-    def _without_self(self, matrix: np.ndarray) -> np.ndarray:
-        _, as_store, as_partner = np.intersect1d(self.store_at, self.partner_at, return_indices=True)
-        matrix[as_store, as_partner] = 0.0
-        return matrix
+        """Blank one of the two entries of each pair of stores that also meets the other way round."""
+        if self._unordered and not np.array_equal(self.store_at, self.partner_at):
+            return matrix
+        return matrix * (self.store_at[:, None] < self.partner_at)
 
 
 @dataclass(frozen=True)
@@ -137,24 +197,27 @@ class Side:
         return f"if({self.member}, pmod(xxhash64(store_id), {self.n_blocks}), NULL)"
 
 
-EVERY_STORE = Side()
+@dataclass(frozen=True)
+class Tiling:
+    """Each of the `stores` meets each of the `partners` with the same `keys` in exactly one tile.
+
+    With `unordered`, two blocks meet in one order only.
+    """
+
+    keys: Sequence[str] = tuple(GROUP)
+    stores: Side = Side()
+    partners: Side = Side()
+    unordered: bool = False
+
+
+BOTH_WAYS, ONE_WAY = Tiling(), Tiling(unordered=True)
 
 
 def map_tiles(
-    vectors: DataFrame,
-    kernel: Callable[[Tile], dict],
-    columns: str,
-    *,
-    keys: Sequence[str] = GROUP,
-    stores: Side = EVERY_STORE,
-    partners: Side = EVERY_STORE,
-    unordered: bool = False,
+    vectors: DataFrame, kernel: Callable[[Tile], Iterator[dict]], columns: str, tiling: Tiling = BOTH_WAYS
 ) -> DataFrame:
-    """Run `kernel` on every tile. It returns arrays for the declared `columns`; `keys` are added to them.
-
-    Every store meets every partner of its group in exactly one tile. With `unordered`, two blocks meet in
-    one order only.
-    """
+    """Run `kernel` on every tile. It yields sets of arrays for the declared `columns`, to which the keys are added."""
+    keys, stores, partners, unordered = tiling.keys, tiling.stores, tiling.partners, tiling.unordered
     as_store = f"transform(sequence(0, {partners.n_blocks} - 1), b -> struct(store_block AS down, b AS across))"
     as_partner = f"transform(sequence(0, {stores.n_blocks} - 1), b -> struct(b AS down, partner_block AS across))"
     placed = (
@@ -170,10 +233,11 @@ def map_tiles(
         rows = pa.Table.from_batches(batches).sort_by("store_id")
         store_at, partner_at = (np.flatnonzero(rows[role].to_numpy()) for role in ("is_store", "is_partner"))
         if len(store_at) and len(partner_at):
-            for found in pa.table(kernel(Tile(rows, store_at, partner_at))).to_batches(_BATCH_ROWS):
-                for key in keys:
-                    found = found.append_column(key, pa.repeat(rows[key][0], len(found)))
-                yield found.select(arrow_schema.names).cast(arrow_schema)
+            for arrays in kernel(Tile(rows, store_at, partner_at, unordered)):
+                for found in pa.table(arrays).to_batches(_BATCH_ROWS):
+                    for key in keys:
+                        found = found.append_column(key, pa.repeat(rows[key][0], len(found)))
+                    yield found.select(arrow_schema.names).cast(arrow_schema)
 
     tile = [*keys, "down", "across"]
     return spread(placed, *tile).groupBy(*tile).applyInArrow(run, schema)

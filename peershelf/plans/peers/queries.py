@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from peershelf.config import RULES, SCHEDULE, Rules, Schedule
 from peershelf.keys import TYPE_LINE
 from peershelf.models.clusters import cluster_stores, sales_mix
-from peershelf.operators import similarity
+from peershelf.operators import cells, similarity
 from peershelf.operators.approximate import approximate_nearest
 from peershelf.operators.components import linked_groups
 from peershelf.plans.flow import Outputs, Peers, Sales
+from peershelf.plans.training.tables import write_peer_list
 
 _NEIGHBOUR = [*TYPE_LINE, "store_id", "rank", "peer_id", "cosine"]
 
@@ -20,8 +21,10 @@ def store_cosine(
     spark: SparkSession, data_dir: str, *, period: date = SCHEDULE.train_period, rules: Rules = RULES
 ) -> DataFrame:
     """All pairs of stores whose similarity reaches the lowest threshold, with their number of common items."""
-    vectors = Peers.open(spark, data_dir, [period], rules).fresh_vectors
-    return similarity.similar_pairs(vectors, rules).drop("period_start")
+    peers = Peers.open(spark, data_dir, [period], rules)
+    if rules.cosine == "full":
+        return cells.similar_pairs(peers.vectors, rules).drop("period_start")
+    return similarity.similar_pairs(peers.fresh_vectors, rules).drop("period_start")
 
 
 def store_cosine_full(
@@ -42,7 +45,7 @@ def nearest_stores(
     spark: SparkSession, data_dir: str, *, k: int = 5, period: date = SCHEDULE.train_period, rules: Rules = RULES
 ) -> DataFrame:
     """Each store's `k` most similar stores when an item it lacks counts as zero, so that range matters."""
-    return similarity.nearest(Peers.open(spark, data_dir, [period], rules).fresh_vectors, k).selectExpr(*_NEIGHBOUR)
+    return cells.nearest(Peers.open(spark, data_dir, [period], rules).vectors, k).selectExpr(*_NEIGHBOUR)
 
 
 def approx_nearest_stores(
@@ -75,7 +78,7 @@ def peer_list(
 ) -> DataFrame:
     """Write all peers of each store that has enough of them at the chosen threshold."""
     peers = Peers.open(spark, data_dir, [period], rules)
-    return Outputs(spark, output_dir).publish(peers.peer_list, "peer_list", [period]).drop("period_start")
+    return write_peer_list(peers, Outputs(spark, output_dir)).drop("period_start")
 
 
 def peer_stability(

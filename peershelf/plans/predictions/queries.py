@@ -8,7 +8,7 @@ from peershelf.config import RULES, SCHEDULE, Rules
 from peershelf.keys import STORE_ITEM, TYPE_LINE
 from peershelf.models.factors import FACTORISATION, Factorisation, complete_matrix
 from peershelf.operators import labels, prediction
-from peershelf.operators.approximate import predict_progressively
+from peershelf.operators.approximate import predict_from_cells
 from peershelf.periods import next_period
 from peershelf.plans.flow import ITEM_KEY, PREDICTED, Outputs, Peers, Sales, of_period, with_names
 from peershelf.sources.scratch import materialize
@@ -63,13 +63,13 @@ def approx_peer_predictions(
     period: date = SCHEDULE.train_period,
     rules: Rules = RULES,
 ) -> DataFrame:
-    """Daily quantities at the lowest threshold, from as few peers as keep them within `tolerance` of the exact ones.
+    """Daily quantities at the lowest threshold from sums over cells of stores, within `tolerance` of the exact ones.
 
     The tolerance is a share of the daily quantity of the store's best seller.
     """
     vectors = Peers.open(spark, data_dir, [period], rules).vectors
     at_lowest = vectors.selectExpr("*", f"{rules.lowest_threshold} AS threshold")
-    estimates = predict_progressively(at_lowest, rules, tolerance)
+    estimates = predict_from_cells(at_lowest, rules, tolerance)
     return estimates.selectExpr(*ITEM_KEY, "carried", "pred_qty")
 
 

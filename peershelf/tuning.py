@@ -9,9 +9,9 @@ DEFAULTS = {
     "taskRows": 2_000_000,
     # Most rows of a few narrow columns that are broadcast after being counted.
     "broadcastRows": 500_000,
-    # Most stores, and most store-item cells, on one side of a similarity tile.
+    # Most stores, and most non-zero cells, on one side of a similarity tile.
     "blockStores": 1024,
-    "blockCells": 4_000_000,
+    "blockCells": 1_000_000,
     # Size of the sample that gives a classifier its starting point; it is then fitted on all rows.
     "pilotRows": 100_000,
 }

@@ -1,20 +1,24 @@
 """Similarities, predictions from peers, the choice of threshold, and the approximate methods."""
 
 import math
+import time
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from peershelf.config import RULES
-from peershelf.keys import GROUP, STORE_LINE
-from peershelf.operators import approximate, prediction, similarity
+from peershelf.keys import GROUP, STORE, STORE_LINE
+from peershelf.operators import approximate, cells, prediction, similarity
+from peershelf.operators.evidence import strongest_supporters
 from peershelf.operators.graph import settle_links
-from peershelf.operators.tiles import map_tiles, store_vectors
+from peershelf.operators.tiles import Tile, Tiling, map_tiles, store_vectors
 from peershelf.plans.peers.queries import approx_nearest_stores, nearest_stores
 from peershelf.plans.predictions.queries import approx_peer_predictions
 from peershelf.sources.scratch import materialize
-from tests.compare import values
+from tests.compare import assert_same_rows, values
 from tests.made_up import APRIL_1, ONE_GROUP
 
 pytestmark = pytest.mark.usefixtures("shared_preparation")
@@ -27,10 +31,10 @@ def vectors(frame, spark):
     def build(matrix, session=spark):
         matrix = np.array(matrix, float)
         reach = np.count_nonzero(matrix, axis=0)
-        cells = [
+        sold = [
             (f"V{store:04}", f"i{item:02}", matrix[store, item], reach[item]) for store, item in np.argwhere(matrix)
         ]
-        weighed = frame("store_id string, item_id string, tf double, n_stores bigint", cells, session).selectExpr(
+        weighed = frame("store_id string, item_id string, tf double, n_stores bigint", sold, session).selectExpr(
             *(
                 "*",
                 *ONE_GROUP,
@@ -39,7 +43,7 @@ def vectors(frame, spark):
                 "6D AS max_daily_qty",
                 "(tf - 0.1) / 0.9 * 6 AS daily_qty",
             ),
-            *(f"{len(matrix)} AS n_total", f"{matrix.shape[1]} AS n_items"),
+            *(f"{len(matrix)} AS n_total", f"{len(sold)} AS n_cells"),
         )
         return materialize(store_vectors(weighed).selectExpr("*", "90 AS threshold"), "vectors")
 
@@ -72,15 +76,90 @@ def test_a_cosine_exactly_on_a_threshold_counts(vectors):
     assert values(covered.where("n_pairs = 2"), "threshold") == [90, 91, 92, 93, 94, 95, 96]
 
 
-def test_tiles_are_bounded_and_cover_every_pair_once(vectors, tight_spark):
+def tile_shapes(stores, tiling=Tiling()):
     def shape(tile):
-        return {"n_stores": [len(tile.stores.ids)], "n_partners": [len(tile.partners.ids)]}
+        yield {"n_stores": [len(tile.stores.ids)], "n_partners": [len(tile.partners.ids)]}
+
+    return map_tiles(stores, shape, "n_stores bigint, n_partners bigint", tiling).toPandas()
+
 
-    tiles = map_tiles(vectors(np.ones((200, 2)), tight_spark), shape, "n_stores int, n_partners int").toPandas()
+def test_tiles_are_bounded_and_cover_every_pair_once(vectors, tight_spark):
+    tiles = tile_shapes(vectors(np.ones((200, 2)), tight_spark))
     assert (tiles.n_stores * tiles.n_partners).sum() == 200 * 200
     assert tiles.n_stores.max() < 30
 
 
+def test_a_tile_over_a_vast_catalog_needs_memory_for_its_cells_only():
+    random = np.random.default_rng(1)
+    ranges = [{*random.integers(30, size=15).tolist(), *random.integers(100_000, size=300).tolist()} for _ in range(800)]
+    stores = [dict(zip(map(str, items), random.uniform(0.1, 1, len(items)).tolist())) for items in ranges]
+    weights = [[{"item_id": item, "tfidf": weight} for item, weight in store.items()] for store in stores]
+    rows = pa.table({"store_id": np.arange(800), "cells": weights})
+
+    tracemalloc.start()
+    tile = Tile(rows, np.arange(400), np.arange(400, 800))
+    cosines = {norms: tile.cosine(norms) for norms in ("common", "full")}
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    one_dense_block = 400 * len(tile.items) * 8
+    assert len(tile.items) > 90_000 and peak < one_dense_block / 10
+
+    for one, other in random.integers(400, size=(200, 2)):
+        pair = stores[one], stores[400 + other]
+        common = pair[0].keys() & pair[1].keys()
+        product = sum(pair[0][item] * pair[1][item] for item in common)
+        for norms, cosine in cosines.items():
+            lengths = [math.hypot(*map(store.get, common if norms == "common" else store)) for store in pair]
+            assert cosine[one, other] == pytest.approx(product and product / math.prod(lengths), abs=1e-11)
+
+
+def test_predictions_over_many_slabs_of_rare_items_equal_dense_arithmetic(vectors):
+    random = np.random.default_rng(2)
+    tf = random.uniform(0.3, 1, (120, 900)) * (random.random((120, 900)) < np.append([0.01] * 890, [0.6] * 10))
+    common = np.sqrt((tf**2 @ np.sign(tf).T) * (np.sign(tf) @ (tf**2).T))
+    cosine = np.round(tf @ tf.T / np.maximum(common, 1e-9), 12) * (1 - np.eye(120))
+    stores = vectors(tf)
+    swept, predicted = prediction.sweep(stores, RULES).where("threshold = 95"), prediction.predict(stores, RULES)
+    for found, threshold in [(swept.toPandas(), 0.95), (predicted.toPandas(), 0.9)]:
+        peers = cosine * (cosine >= threshold)
+        at = tuple(found[name].str[1:].astype(int) for name in ("store_id", "item_id"))
+        assert len(found) == np.count_nonzero(peers @ tf)
+        assert np.allclose(found.pred_tfidf, 2 * (peers @ tf)[at] / (peers @ np.sign(tf))[at], rtol=1e-9)
+        assert (found.carried == np.sign(tf)[at]).all()
+    assert (found.n_peers == np.count_nonzero(peers, axis=1)[at[0]]).all()
+
+
+def test_bounds_skip_most_tiles_of_clustered_stores_and_change_no_result(vectors):
+    random = np.random.default_rng(4)
+    tastes = random.uniform(0.1, 1, (6, 30)) * (random.random((6, 30)) < 0.4)
+    clustered = tastes[random.integers(6, size=1500)] * random.lognormal(0, 0.15, (1500, 30))
+    stores = vectors(np.vstack([clustered, clustered[:20], np.eye(30)[:3]]))
+    stores = stores.selectExpr("* EXCEPT (block_size)", "300 AS block_size")
+
+    sights = materialize(cells.sight_pivots(stores), "sights")
+    visits = materialize(cells.promising_visits(stores, sights, 5), "visits")
+    homes = sights.where("probe = 1").selectExpr(*STORE, "cell AS home")
+    n_cells, n_met = (visits.join(homes, STORE).select("home", *more).distinct().count() for more in ([], ["cell"]))
+    tiles = tile_shapes(cells.visitors(stores, visits), cells.BY_CELL)
+    assert n_cells == 24 and n_cells**2 - n_met > 0.6 * n_cells**2
+    assert (tiles.n_stores * tiles.n_partners).sum() < 0.25 * 1523**2
+
+    assert_same_rows(cells.nearest(stores, 5), similarity.nearest(stores, 5))
+    close = replace(RULES, cosine="full", lowest_threshold=98)
+    assert_same_rows(cells.similar_pairs(stores, close), similarity.similar_pairs(stores, close))
+    with pytest.raises(ValueError, match="no distance"):
+        cells.similar_pairs(stores, RULES)
+
+
+def test_supporters_are_the_peers_with_the_item_and_ties_go_to_the_lesser_id(vectors, frame, tight_spark):
+    stores = vectors([[1, 0.5, 0], [0.1, 1, 1], [1, 0.5, 0], *[[1, 0.5, 0.25]] * 36, [1, 0.5, 1]], tight_spark)
+    asked = frame("store_id string, item_id string", [("V0000", "i02"), ("V0000", "unsold")], tight_spark)
+    found = strongest_supporters(stores, asked.selectExpr("*", *ONE_GROUP), RULES, 3)
+    assert values(found, "rank", "peer_id", "cosine", "round(peer_daily_qty, 9)", "share", "n_supporters") == [
+        (1, "V0039", 1.0, 6.0, 0.1, 37), (2, "V0003", 1.0, 1.0, 0.025, 37), (3, "V0004", 1.0, 1.0, 0.025, 37)
+    ]
+
+
 def test_prediction_inverts_the_weighting_and_ignores_the_store_itself(vectors):
     predicted = prediction.predict(vectors([[1, 0, 0.4], [1, 0.55, 0], [1, 0, 0]]), RULES).where("store_id = 'V0000'")
     assert values(predicted, "item_id", "pred_qty", "carried", "n_peers", "n_carrying") == [
@@ -133,18 +212,32 @@ def test_approximate_neighbours_have_exact_cosines_and_gapless_ranks(spark, dirt
     assert (both["rank"] == both.groupby(STORE_LINE).rank_exact.rank()).all() and both["rank"].max() == 5
 
 
-def test_progressive_predictions_are_close_and_leave_no_store_out(vectors):
+def test_cell_sums_hold_the_weights_of_every_store_once(vectors):
+    stores = vectors([[1, 0, 0], [0.5, 0.25, 0], [0, 0.5, 0.25], [0, 0, 1]])
+    homes = stores.selectExpr(*STORE, "if(store_id < 'V0003', 'V0000', store_id) AS home")
+    summed = approximate.cell_sums(stores, homes).selectExpr("store_id", "inline(cells)").where("n_summed > 0")
+    assert values(summed, "store_id", "item_id", "tfidf", "sum_tfidf", "n_summed") == [
+        *[("V0000", "i00", 2.0, 3.0, 2), ("V0000", "i01", None, 1.5, 2), ("V0000", "i02", None, 0.5, 1)],
+        ("V0003", "i02", 2.0, 2.0, 1),
+    ]
+
+
+def test_cells_beat_the_exact_predictions_of_twenty_thousand_stores_and_keep_the_tolerance(vectors):
     oddballs = np.zeros((2, 30))
     oddballs[:, :10] = [0.1] * 9 + [1]
-    stores = vectors(np.vstack([chain_of_stores(2500), oddballs]))
-    exact = prediction.predict(stores, RULES).toPandas()
-    estimated = approximate.predict_progressively(stores, RULES).toPandas()
+    stores, seconds, results = vectors(np.vstack([chain_of_stores(20_000), oddballs])), [], []
+    for method in (approximate.predict_from_cells, prediction.predict):
+        start = time.perf_counter()
+        results.append(method(stores, RULES).toArrow().to_pandas())
+        seconds.append(time.perf_counter() - start)
 
+    estimated, exact = results
     both = estimated.merge(exact, "left", ["store_id", "item_id", "carried"], validate="1:1")
     error = (both.pred_qty_x - both.pred_qty_y).abs()
-    assert error.notna().all() and both.n_peers_x.sum() < 0.6 * both.n_peers_y.sum()
+    print(seconds, both.is_exact.mean(), (error <= 0.05 * 6).mean(), len(estimated) / len(exact))
+    assert error.notna().all() and (error <= 0.05 * 6).mean() > 0.97 and error[both.is_exact].max() < 1e-8
     assert set(estimated.store_id) == set(exact.store_id) and len(estimated) > 0.99 * len(exact)
-    assert (error <= 0.05 * 6).mean() > 0.98
+    assert both.is_exact.mean() < 0.2 and seconds[0] < seconds[1]
 
 
 def test_approximate_predictions_keep_their_tolerance(spark, dirty_dir, dirty_sql):
