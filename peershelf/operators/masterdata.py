@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from peershelf.functions import named
 from peershelf.functions.calendar import in_periods
-from peershelf.functions.text import squeeze
+from peershelf.functions.text import squeeze, tidy
 from peershelf.operators.skew import running_total
 
 # Business unit code of the store chain in the group-wide catalog.
@@ -149,3 +149,9 @@ def reserved_items(targets: DataFrame, items: DataFrame) -> DataFrame:
     """Items reserved for special markets, one row per market, described where the item is known."""
     described = items.select("item_id", "item_name", "large_id", "line_id", "class_id", "class_name")
     return targets.dropna().distinct().join(described, "item_id", "left")
+
+
+def item_grouping(listed: DataFrame) -> DataFrame:
+    """One `group_id` per item of a table that may be kept by hand; of conflicting entries the least wins."""
+    cleaned = listed.select(*named(item_id=squeeze("string(item_id)"), group_id=tidy("string(group_id)")))
+    return cleaned.dropna().groupBy("item_id").agg(*named(group_id="min(group_id)"))

@@ -6,9 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from peershelf.config import RULES, SCHEDULE, Rules
+from peershelf.functions import named
 from peershelf.keys import STORE_ITEM
-from peershelf.operators import tfidf
-from peershelf.plans.flow import ITEM_KEY, CappedSales, Sales
+from peershelf.operators import masterdata, tfidf
+from peershelf.operators.item_groups import group_items
+from peershelf.operators.joins import lookup
+from peershelf.plans.flow import ITEM_KEY, CappedSales, Outputs, Sales
 from peershelf.sources.scratch import materialize
 
 LEVELS = ("large_id", "line_id", "class_id", "subclass_id")
@@ -43,19 +46,25 @@ def tfidf_by_promo(
     data_dir: str,
     *,
     level: str = "line_id",
+    grouping: str | None = None,
     periods: Collection[date] | None = None,
     rules: Rules = RULES,
 ) -> DataFrame:
     """The second preparation: TF-IDF per store, item and promotion from capped sales, with sets left whole.
 
     `level` is the step of the item hierarchy within which the best seller and the rarity fence are found.
-    Rarity itself is measured against all stores of the type.
+    Rarity itself is measured against all stores of the type. `grouping` takes the place of the level: it is the path
+    of a Parquet table of `item_id` and `group_id`, the planners' own or that of `item_sales_groups`. The items that
+    it does not list form one further group.
     """
     if level not in LEVELS:
         raise ValueError(f"level must be one of {LEVELS}, got {level!r}")
     sales = CappedSales.open(spark, data_dir, periods, rules)
     items, totals = sales.chain.items, sales.totals
-    if level not in totals.columns:
+    if grouping:
+        level = "group_id"
+        totals = lookup(totals, masterdata.item_grouping(spark.read.parquet(grouping)), ["item_id"], "left")
+    elif level not in totals.columns:
         totals = totals.join(items.select("item_id", level), "item_id")
     corpus = ["store_type", "period_start"]
     group = [*corpus, level]
@@ -65,6 +74,24 @@ def tfidf_by_promo(
     return weights.selectExpr("period_start", *ITEM_KEY, "promo", *_WEIGHTS)
 
 
+def item_sales_groups(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: date = SCHEDULE.train_period,
+    rules: Rules = RULES,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Group items across all lines by the stores in which they sell, and write the grouping as `item_groups`.
+
+    Every item is linked to the one whose shares of the stores' units correlate best with its own.
+    """
+    sold = CappedSales.open(spark, data_dir, [period], rules).totals.where("qty > 0")
+    # A store has the same totals under each of its types.
+    once = sold.groupBy("store_id", "item_id", "line_id").agg(*named(qty="max(qty)"))
+    return Outputs(spark, output_dir).table("item_groups", ()).replace(group_items(once))
+
+
 def matrix_index(
     spark: SparkSession, data_dir: str, *, periods: Collection[date] | None = None, rules: Rules = RULES
 ) -> DataFrame:
