@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from peershelf.config import Rules
 from peershelf.functions import named
+from peershelf.functions.numeric import rounded
 from peershelf.functions.stats import over, quantile
 from peershelf.keys import GROUP, STORE, STORE_ITEM, STORE_LINE, TYPE_LINE
 from peershelf.operators.joins import lookup, match
@@ -107,6 +108,34 @@ def advice(swaps: DataFrame, best: DataFrame) -> DataFrame:
     return added.unionByName(best.selectExpr(*STORE_ITEM, "'keep' AS kind", "pred_qty", "real_qty"))
 
 
+def usual_range(sold: DataFrame) -> DataFrame:
+    """Per group and item of `sold`: its `reach` among the group's stores, and its `mean_share` of a store's units.
+
+    Stores that do not sell the item count with a share of 0.
+    """
+    share, first = f"qty / sum(qty) {over(STORE)}", f"item_id = min(item_id) {over(STORE)}"
+    n_total = f"sum(n_counted) {over(GROUP)}"
+    return (
+        sold.select(*GROUP, "item_id", *named(share=share, counts_store=first))
+        .groupBy(*GROUP, "item_id")
+        .agg(*named(n_stores="count(*)", shares="sum(share)", n_counted="count_if(counts_store)"))
+        .select(*GROUP, "item_id", *named(reach=f"n_stores / {n_total}", mean_share=f"shares / {n_total}"))
+    )
+
+
+def starter_ranges(served: DataFrame, usual: DataFrame, prices: DataFrame, sold: DataFrame) -> DataFrame:
+    """For each `served` store, the `usual` items of its group that its region can supply, ranked by mean share.
+
+    A range is ranked once per group and region, and only then dealt to the stores.
+    """
+    region = [*GROUP, "region_id"]
+    rank = f"row_number() {over(region, rounded('mean_share', 9) + ' DESC, item_id')}"
+    regional = usual.join(prices.select("item_id", "region_id"), "item_id").select("*", *named(rank=rank))
+    ranges = lookup(served, regional, TYPE_LINE, nullable=["region_id"])
+    marked = match(ranges, sold.select(*STORE_ITEM, "qty"), STORE_ITEM, "left")
+    return marked.selectExpr(*STORE_ITEM, "rank", "reach", "mean_share", "qty IS NOT NULL AS already_sold")
+
+
 def demand_change(swaps: DataFrame) -> DataFrame:
     """Per supply region, line and item, how often it comes and goes and the daily units gained and lost."""
     moves = swaps.selectExpr(

@@ -1,6 +1,7 @@
 """The recommendations, and each list that goes into them."""
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,11 +9,23 @@ from peershelf.config import RULES, SCHEDULE, WHOLE_CHAIN, Rules, Schedule, Sele
 from peershelf.functions.calendar import period_of
 from peershelf.keys import STORE, STORE_LINE, TYPE_LINE
 from peershelf.operators import labels, recommend
-from peershelf.operators.joins import lookup
-from peershelf.periods import period_end
+from peershelf.operators.evidence import strongest_supporters
+from peershelf.operators.joins import lookup, match
+from peershelf.operators.tfidf import shelved_items
 from peershelf.plans.advice.tables import swap_columns, swap_table, write_advice, write_swap_report
-from peershelf.plans.flow import ADVICE_TABLES, ITEM_KEY, PREPARATION_TABLES, Outputs, Scoring, Shelves, of_period
+from peershelf.plans.flow import (
+    ADVICE_TABLES,
+    ITEM_KEY,
+    PREPARATION_TABLES,
+    Outputs,
+    Peers,
+    Sales,
+    Scoring,
+    Shelves,
+    of_period,
+)
 from peershelf.plans.scoring.tables import write_models, write_scores
+from peershelf.session import together
 
 
 def recommendation_list(
@@ -24,10 +37,18 @@ def recommendation_list(
     rules: Rules = RULES,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """From raw sales to the published list of items that each store should add or keep."""
+    """From raw sales to the published list of items that each store should add or keep.
+
+    The predictions behind the list are stored with it, so that `half_month_rollover` can go on from them.
+    """
     scoring = Scoring(spark, data_dir, schedule, rules, ADVICE_TABLES, selection=selection)
-    outputs = Outputs(spark, output_dir, selection)
-    models = write_models(scoring.labelled, outputs, schedule.train_period)
+    outputs, period = Outputs(spark, output_dir, selection), schedule.score_period
+    prepared = {"item_predictions": scoring.peers.predictions, "item_idf": scoring.peers.sales.rarity}
+    models, _ = together(
+        spark,
+        lambda: write_models(scoring.labelled, outputs, schedule.train_period),
+        lambda: outputs.publish_all({name: of_period(rows, period) for name, rows in prepared.items()}, [period]),
+    )
     scores = write_scores(scoring.unlabelled, models, outputs, schedule.score_period)
     return write_advice(Shelves(scoring.chain, scores, schedule, rules), outputs).drop("period_start", "run")
 
@@ -46,6 +67,56 @@ def swap_report(
     return write_swap_report(shelves, Outputs(spark, output_dir, selection))
 
 
+def starter_ranges(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: date = SCHEDULE.score_period,
+    selection: Selection = WHOLE_CHAIN,
+    rules: Rules = RULES,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write a ranked range for the open stores that get no peer predictions, such as new ones.
+
+    It holds the items that enough stores of the type sell, by their mean share of a store's units, as far as they
+    could be proposed to the store at all.
+    """
+    sales = Sales.open(spark, data_dir, [period], rules, selection)
+    chain = sales.chain
+    chain.check("item_detail", "item_status", "target_items")
+    sold = sales.item_daily.where("qty > 0")
+    usual = (
+        recommend.usual_range(sold)
+        .where(f"reach >= {rules.min_carry_rate}")
+        .join(shelved_items(chain.items, rules), ["item_id", "line_id"])
+        .join(chain.barred(period), "item_id", "left_anti")
+    )
+    predicted = Peers(sales, [period]).fresh_predictions.select(*STORE).distinct()
+    served = match(chain.open_after(period), predicted, STORE_LINE, "left_anti")
+    ranges = recommend.starter_ranges(served, usual, chain.prices, sold)
+    written = Outputs(spark, output_dir, selection).publish(ranges, "starter_ranges", [period])
+    return written.select(*ITEM_KEY, "rank", "reach", "mean_share", "already_sold")
+
+
+def advice_evidence(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = 5,
+    schedule: Schedule = SCHEDULE,
+    selection: Selection = WHOLE_CHAIN,
+    rules: Rules = RULES,
+) -> DataFrame:
+    """For the incoming item of every swap, the `k` peers that weigh most in its prediction and what they sell of it."""
+    scoring = Scoring(spark, data_dir, schedule, rules, ADVICE_TABLES, selection=selection)
+    incoming = scoring.scored.swaps.selectExpr(*STORE, "in_item_id AS item_id")
+    supporters = strongest_supporters(of_period(scoring.peers.tuned_vectors, schedule.score_period), incoming, rules, k)
+    names = scoring.chain.stores.selectExpr("store_id AS peer_id", "store_name AS peer_name")
+    return lookup(supporters, names, ["peer_id"], "left").select(
+        *ITEM_KEY, "rank", "peer_id", "peer_name", "cosine", "peer_daily_qty", "share", "n_supporters"
+    )
+
+
 def advice_coverage(
     spark: SparkSession, data_dir: str, *, schedule: Schedule = SCHEDULE, rules: Rules = RULES
 ) -> DataFrame:
@@ -67,12 +138,10 @@ def advice_coverage(
         "no_sales": in_both_periods(selling.join(chain.types, ["store_id", "line_id"])),
         "no_weights": in_both_periods(peers.vectors),
         "few_peers": in_both_periods(peers.predictions),
-        "not_open": chain.types.join(chain.stores, "store_id").where(
-            f"close_date IS NULL OR close_date > DATE '{period_end(schedule.train_period)}'"
-        ),
+        "not_open": chain.open_after(schedule.train_period),
         "no_model": scoring.scored.rows,
     }
-    listed = recommend.advice(scoring.scored.swaps, scoring.scored.best)
+    listed = scoring.scored.advice
     accounted = recommend.account_for_stores(chain.types, hurdles, listed).join(chain.stores, "store_id", "left")
     return accounted.select(*TYPE_LINE, "store_id", "store_name", "outcome", "n_add", "n_keep")
 
@@ -159,5 +228,4 @@ def recommendation_outcomes(
 ) -> DataFrame:
     """How the items to add and to keep really sold in the half-month after the scoring period."""
     scoring = Scoring(spark, data_dir, schedule, rules, ADVICE_TABLES, outcomes=True)
-    advice = recommend.advice(scoring.scored.swaps, scoring.scored.best)
-    return labels.follow_up(advice, scoring.outcomes).drop("period_start")
+    return labels.follow_up(scoring.scored.advice, scoring.outcomes).drop("period_start")

@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from peershelf.config import RULES, SCHEDULE, WHOLE_CHAIN, Rules, Schedule, Selection
 from peershelf.operators.recommend import advice_changes
 from peershelf.periods import next_period
-from peershelf.plans.flow import Chain, Outputs
+from peershelf.plans.advice.queries import recommendation_list
+from peershelf.plans.flow import ADVICE_TABLES, Chain, Outputs, Scoring
 from peershelf.plans.runs.advice import AdviceRun
 from peershelf.plans.runs.backfill import Backfill
 from peershelf.plans.runs.half_month import HalfMonthRun
+from peershelf.plans.runs.handover import Handover, count_changes
 from peershelf.plans.scoring.queries import store_logit_fit
 from peershelf.plans.scoring.tables import read_models
-from peershelf.sources.scratch import output_folder
+from peershelf.sources.scratch import materialize, output_folder
 
 
 def half_month_run(
@@ -91,7 +93,7 @@ def scoped_advice_rerun(
     """
     published = Outputs(spark, output_dir)
     if not published.is_whole("recommendation_list", schedule.score_period):
-        AdviceRun(Chain(spark, data_dir, loaded_before=cutoff), published, schedule, rules).from_sales()
+        AdviceRun(Chain(spark, data_dir).before(cutoff), published, schedule, rules).from_sales()
     part = Outputs(spark, published.folder, selection)
     AdviceRun(Chain(spark, data_dir, selection), part, schedule, rules, run).from_sales()
     return published.read("recommendation_list", schedule.score_period).drop("period_start")
@@ -108,11 +110,13 @@ def half_month_rollover(
     """Carry the run of `schedule` into the next half-month, and write how each store's advice has changed.
 
     Only the new half-month is prepared. Its sales label the stored predictions of the one before, on which the
-    new models are trained. Where the earlier run is not in the output folder, it is made first.
+    new models are trained. A published list is never written again; where there is none, it is made first.
     """
     chain, outputs, period = Chain(spark, data_dir), Outputs(spark, output_dir), schedule.score_period
-    if not all(outputs.is_whole(name, period) for name in ("item_idf", "item_predictions", "recommendation_list")):
-        AdviceRun(chain, outputs, schedule, rules).from_sales()
+    if str(period) not in outputs.table("recommendation_list").marks:
+        recommendation_list(spark, data_dir, schedule=schedule, rules=rules, output_dir=outputs.folder)
+    elif not all(outputs.is_whole(name, period) for name in ("item_idf", "item_predictions")):
+        AdviceRun(chain, outputs, schedule, rules).prepare([period])
     following = next_period(period)
     run = AdviceRun(chain, outputs, replace(schedule, train_period=period, score_period=following), rules)
     run.prepare([following])
@@ -121,6 +125,28 @@ def half_month_rollover(
     return outputs.publish(filed, "advice_changes", [following]).drop("period_start")
 
 
+def run_handover(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: date = date(2021, 5, 1),
+    schedule: Schedule = SCHEDULE,
+    rules: Rules = RULES,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Hand training set, peers, scoring set, swaps and advice over as plain Parquet folders under fixed names.
+
+    Each table replaces the one handed over before. The result counts, from the published files, what that has changed
+    for each store. Where nothing was handed over yet, a first run does so from the till data loaded before `cutoff`.
+    """
+    handover = Handover(spark, output_folder(spark, output_dir), schedule, rules)
+    if not handover.exists():
+        handover.publish(Scoring(spark, data_dir, schedule, rules, ADVICE_TABLES, cutoff=cutoff))
+    before = materialize(handover.keys(), "handed_over")
+    handover.publish(Scoring(spark, data_dir, schedule, rules, ADVICE_TABLES))
+    return count_changes(before, handover.keys())
+
+
 def period_backfill(
     spark: SparkSession,
     data_dir: str,

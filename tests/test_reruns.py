@@ -1,11 +1,11 @@
-"""Runs that build on stored results: advice from stored models, scoped reruns, the rollover and the swap report."""
+"""Runs that build on stored results: advice from stored models, scoped reruns, rollover, report and handover."""
 
-import csv
 from datetime import date
 from pathlib import Path
-from urllib.parse import unquote, urlparse
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyarrow.compute import field
@@ -13,27 +13,18 @@ from pyarrow.compute import field
 from peershelf.config import Schedule, Selection
 from peershelf.keys import STORE_LINE
 from peershelf.plans import flow
-from peershelf.plans.advice.queries import recommendation_list, swap_report
+from peershelf.plans.advice.queries import recommendation_list, starter_ranges, swap_report
 from peershelf.plans.flow import ITEM_KEY, Outputs
-from peershelf.plans.runs import advice, queries
+from peershelf.plans.runs import advice, handover, queries
 from peershelf.plans.scoring.queries import store_logit_fit
 from peershelf.plans.training.queries import scoring_set, training_set
-from peershelf.sources.schemas import SCHEMAS, SchemaError
-from tests.compare import SqlResults, assert_same_rows, values
-from tests.made_up import APRIL_1, APRIL_16, MAY_1
+from peershelf.sources.schemas import SchemaError
+from tests.compare import SqlResults, assert_same_rows, csv_rows, values
+from tests.made_up import APRIL_1, APRIL_16, MAY_1, with_till_rows, write_warehouse
 
 PART, IN_PART = Selection(["39"], ["A1"]), "line_id == '39' and store_type == 'A1'"
 
 
-def with_till_rows(source: str, folder: Path, condition) -> str:
-    """A copy of an input folder that has only some of the till lines and headers."""
-    folder.mkdir()
-    for table in SCHEMAS:
-        rows = pq.read_table(f"{source}/{table}.parquet", filters=condition if table.startswith("pos_") else None)
-        pq.write_table(rows, folder / f"{table}.parquet")
-    return str(folder)
-
-
 def refuse(*arguments):
     raise OSError("refused")
 
@@ -91,13 +82,15 @@ def test_a_rerun_replaces_its_part_only_and_survives_a_stop(spark, data_dir, sql
         assert_same_rows(stored.where(IN_PART), sql.frame(table, period).query(IN_PART))
         assert_same_rows(stored.where(f"not ({IN_PART})"), early.frame(table, period).query(f"not ({IN_PART})"))
 
+    outside = {file for file in listed.inputFiles() if "/line_id=39/store_type=A1/" not in file}
+    listed = listed.toArrow()
     with monkeypatch.context() as patch, pytest.raises(OSError, match="refused"):
         patch.setattr(advice, "write_advice", refuse)
         queries.scoped_advice_rerun(spark, data_dir, run=3, output_dir=outputs.folder)
     assert_same_rows(outputs.read("recommendation_list").drop("period_start"), listed)
     repeated = queries.scoped_advice_rerun(spark, data_dir, output_dir=outputs.folder)
     assert_same_rows(repeated, listed)
-    assert set(listed.inputFiles()) < set(repeated.inputFiles())
+    assert outside and outside < set(repeated.inputFiles())
 
 
 def test_a_rollover_prepares_one_period_and_equals_a_fresh_run(spark, tiny_dir, tiny_sql, tmp_path):
@@ -110,13 +103,72 @@ def test_a_rollover_prepares_one_period_and_equals_a_fresh_run(spark, tiny_dir,
         side = changes.selectExpr(*ITEM_KEY, f"kind_{when} AS kind", f"pred_qty_{when} AS pred_qty")
         assert_same_rows(side.where("kind IS NOT NULL"), expected.select(side.columns))
 
-    only_new_sales = with_till_rows(tiny_dir, tmp_path / "may", field("oper_date") >= MAY_1)
+    changes, only_new_sales = changes.toArrow(), with_till_rows(tiny_dir, tmp_path / "may", field("oper_date") >= MAY_1)
     assert_same_rows(queries.half_month_rollover(spark, only_new_sales, output_dir=outputs.folder), changes)
 
 
-def test_the_swap_report_is_ordered_csv_and_a_rerun_replaces_it(spark, tiny_dir, dirty_dir, tiny_sql, tmp_path):
-    for file in swap_report(spark, dirty_dir, output_dir=str(tmp_path)).inputFiles():
-        with Path(unquote(urlparse(file).path)).open(encoding="utf-8", newline="") as sheet:
-            positions = [int(row["position"]) for row in csv.DictReader(sheet)]
-        assert "/rule=" in file and positions == list(range(positions[0], positions[-1] + 1))
-    assert_same_rows(swap_report(spark, tiny_dir, output_dir=str(tmp_path)), tiny_sql.table("swap_report"))
+def test_a_rollover_after_late_sales_leaves_the_published_list_and_predictions(spark, tiny_dir, tiny_sql, tmp_path):
+    outputs = Outputs(spark, str(tmp_path / "out"))
+    early = with_till_rows(tiny_dir, tmp_path / "early", field("loaded_at") < MAY_1)
+    published = recommendation_list(spark, early, output_dir=outputs.folder).toArrow()
+    assert published.num_rows != tiny_sql.table("recommendation_list").num_rows
+    predictions = set(outputs.read("item_predictions", APRIL_16).inputFiles())
+
+    changes = queries.half_month_rollover(spark, tiny_dir, output_dir=outputs.folder)
+    assert_same_rows(outputs.read("recommendation_list", APRIL_16).drop("period_start", "run"), published)
+    assert set(outputs.read("item_predictions", APRIL_16).inputFiles()) == predictions
+    assert changes.where("kind_before IS NOT NULL").count() == published.num_rows
+
+
+def test_the_swap_report_is_ordered_csv_and_a_rerun_replaces_it(spark, tiny_dir, dirty_dir, dirty_sql, tmp_path):
+    swap_report(spark, tiny_dir, output_dir=str(tmp_path))
+    expected = dirty_sql.table("swap_report")
+    assert_same_rows(swap_report(spark, dirty_dir, output_dir=str(tmp_path)), expected)
+
+    sheets = pd.DataFrame(csv_rows(tmp_path / "reports" / "swaps")).replace("", None)
+    assert (sheets.position.astype(int) == sheets.groupby(["rule", "store_type", "line_id"]).cumcount() + 1).all()
+    assert_same_rows(expected, pa.Table.from_pandas(sheets).cast(expected.schema))
+
+
+def test_a_rerun_of_the_starter_ranges_replaces_its_own_part_only(spark, data_dir, sql, tmp_path):
+    expected = sql.frame("starter_ranges")
+    line, store_type = expected.line_id[0], expected.store_type[0]
+    inside, outputs = f"line_id == '{line}' and store_type == '{store_type}'", Outputs(spark, str(tmp_path))
+    earlier = spark.createDataFrame(sql.table("starter_ranges")).selectExpr(
+        *STORE_LINE, f"DATE '{APRIL_16}' AS period_start", "item_id", "0 AS rank", "reach", "mean_share", "already_sold"
+    )
+    outputs.publish(earlier, "starter_ranges", [APRIL_16])
+    rerun = starter_ranges(spark, data_dir, selection=Selection([line], [store_type]), output_dir=outputs.folder)
+    assert_same_rows(rerun, expected.query(inside))
+    assert outputs.read("starter_ranges").where("rank = 0").count() == len(expected.query(f"not ({inside})")) > 0
+
+
+def test_a_handover_shows_any_reader_the_latest_run_only(spark, tiny_dir, tiny_sql, tmp_path, monkeypatch):
+    early = SqlResults(with_till_rows(tiny_dir, tmp_path / "early", field("loaded_at") < MAY_1))
+    folder = tmp_path / "out"
+    counts = queries.run_handover(spark, tiny_dir, output_dir=str(folder)).toPandas()
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="broken off"):
+        patch.setattr(handover, "swap_table", lambda shelves: shelves.swaps.where("raise_error('broken off') IS NULL"))
+        queries.run_handover(spark, str(tmp_path / "early"), output_dir=str(folder))
+
+    tables = [("training_set", APRIL_1, ["item_id"]), ("peer_list", APRIL_1, ["peer_id"])]
+    tables += [("scoring_set", APRIL_16, ["item_id"]), ("recommendation_list", None, ["item_id"])]
+    for name, period, key in [*tables, ("swap_recommendations", None, ["subclass", "rank"])]:
+        assert_same_rows(pq.read_table(folder / name), tiny_sql.table(name, period))
+        before, after = (run.frame(name, period)[[*STORE_LINE, *key]] for run in (early, tiny_sql))
+        both = before.assign(n_before=1).merge(after.assign(n_after=1), "outer").fillna({"n_before": 0, "n_after": 0})
+        both = both.drop(columns=key).assign(n_added=1 - both.n_before, n_removed=1 - both.n_after)
+        expected = both.groupby(STORE_LINE).sum().astype(int).reset_index()
+        assert_same_rows(counts[counts.table_name == name][expected.columns], expected)
+    assert counts.n_added.sum() > 0 < counts.n_removed.sum()
+
+
+def test_a_handover_keeps_the_columns_of_empty_tables_and_spares_working_tables(spark, tiny_sql, tmp_path):
+    folder = write_warehouse(tmp_path / "in")
+    assert queries.run_handover(spark, folder, output_dir=str(tmp_path / "out")).isEmpty()
+    assert_same_rows(pq.read_table(tmp_path / "out" / "peer_list"), tiny_sql.table("peer_list", APRIL_1)[:0])
+
+    working = Outputs(spark, str(tmp_path / "working"))
+    working.publish(spark.range(1).selectExpr(f"DATE '{APRIL_1}' AS period_start", "id"), "peer_list", [APRIL_1])
+    with pytest.raises(ValueError, match="folder of its own"):
+        queries.run_handover(spark, folder, output_dir=working.folder)
