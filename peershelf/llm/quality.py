@@ -7,139 +7,157 @@ are compressed in short, even frames. That keeps long and short texts on one sca
 """
 
 import zlib
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressionDict, ZstdCompressor, train_dictionary
 
 from peershelf.functions import named
-from peershelf.llm.corpus import keep_batches_small
 from peershelf.models.logistic import newton
 from peershelf.sources.scratch import Scratch
 from peershelf.tuning import spread
 
-_FRAME_BYTES = 384
-_LEVEL = 3
-# What one text gives to a dictionary at most, so that long texts do not crowd out the others.
-_TRAINING_LINES, _TRAINING_LINE_BYTES = 10, 512
-# A few words prove little, so every text is scored as if it also held some bytes of passable text: such as
-# beats only this share of the good texts.
-_PRIOR_BYTES, _PASSABLE_SHARE = 96, 0.05
+FRAME_BYTES, LEVEL = 384, 3
+# A few words prove little, so every text is scored as if it also held so many bytes that are neither good nor bad.
+NEUTRAL_BYTES = 64
+
+_SHORT_TEXT_LEVEL = 19
+_HAS_WORDS = r"(?U)\S"
+# The trainer needs several frames and some length, so less material than this is repeated.
+_FEWEST_FRAMES, _FEWEST_BYTES = 16, 4096
 # Penalty on the curve's slope per standard deviation; it keeps the slope finite where the classes do not overlap.
 _PENALTY = 0.01
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The `dictionaries` for bad and for good text, the advantage of passable text, and the logistic curve."""
+    """The `dictionaries` for bad and for good text, and the logistic curve over a text's advantage.
+
+    Without both classes there is no curve, and every text gets the log-odds `fallback`.
+    """
 
     dictionaries: tuple[bytes, bytes]
-    passable: float
-    intercept: float
-    slope: float
+    intercept: float = 0.0
+    slope: float = 0.0
+    fallback: float = 0.0
 
     def score(self, text: Column) -> Column:
-        """The probability that a text is good. A null or empty one gets that of a passable text."""
-        n_bytes = F.coalesce(F.octet_length(text), F.lit(0)).cast("double")
-        advantage = _advantage(_bytes_saved(text, self.dictionaries), n_bytes, self.passable)
-        return 1 / (1 + F.exp(-(self.intercept + self.slope * advantage)))
+        """The probability that a text is good. It is 0 for one that is null, empty or all white space."""
+        n_bytes = F.octet_length(text).cast("double")
+        evidence = self.intercept * n_bytes + self.slope * _bytes_saved(text, self.dictionaries)
+        log_odds = self.fallback + evidence / (n_bytes + NEUTRAL_BYTES)
+        return F.when(text.rlike(_HAS_WORDS), 1 / (1 + F.exp(-log_odds))).otherwise(0.0)
 
 
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, sample_rows: int = 8000, dictionary_bytes: int = 32 * 2**10
+    docs: DataFrame,
+    labels: DataFrame,
+    sample_rows: int = 8000,
+    dictionary_bytes: int = 32 * 2**10,
+    task_bytes: int = 16 * 2**20,
 ) -> QualityModel:
-    """Learn from at most `sample_rows` documents that `labels` (doc_id, quality) marks 0 or 1, chosen by hash.
+    """Learn from the whole texts of at most `sample_rows` documents that `labels` (doc_id, quality) marks 0 or 1.
 
-    Half of each class trains its dictionary, and the other half the curve. Copies of a text count once, so
-    none is in both halves. Empty texts, null labels, and texts with contradicting labels are left out. Without
-    texts of both classes, all scores equal the smoothed share of good ones, which is 0.5 if there are none.
+    They are chosen by hash. Half of each class trains its dictionary, about `task_bytes` in one task, and the other
+    half the curve. Copies of a text count once, so none is in both halves. Blank texts, null labels, and texts with
+    contradicting labels are left out. Without texts of both classes, as in an empty table, a score is the smoothed
+    share of good ones, which is 0.5 if there are none.
     """
-    keep_batches_small(docs.sparkSession)
+    if task_bytes < 4 * dictionary_bytes:
+        raise ValueError("a task has to take several times the size of a dictionary")
     texts = docs.select("doc_id", "text")
     marked = labels.selectExpr("doc_id", "int(quality) AS quality").where("quality IN (0, 1)")
     chosen = marked.join(texts.select("doc_id"), "doc_id", "semi").orderBy(F.xxhash64("doc_id"), "quality")
     sample = (
         texts.join(F.broadcast(chosen.limit(sample_rows)), "doc_id")
-        .where("text != ''")
         .groupBy("text")
-        .agg(*named(label="min(quality)", agreed="min(quality) = max(quality)"))
-        .where("agreed")
+        .agg(*named(label="min(quality)", greatest="max(quality)", has_words=f"bool_and(text RLIKE r'{_HAS_WORDS}')"))
+        .where("has_words AND label = greatest")
         .selectExpr("text", "label", "xxhash64(text) < 0 AS calibrates")
     )
     with Scratch(docs.sparkSession, "quality") as scratch:
         sample = scratch.store(spread(sample))
-        dictionaries = _train_dictionaries(sample.where("NOT calibrates"), dictionary_bytes)
+        dictionaries = _train_dictionaries(sample.where("NOT calibrates"), dictionary_bytes, task_bytes, scratch)
         measures = _bytes_saved(F.col("text"), dictionaries), F.octet_length("text"), "label"
         measured = np.array(sorted(sample.where("calibrates").select(*measures).collect()), float).reshape(-1, 3)
-    saved, n_bytes, quality = measured.T
-    passable = float(np.quantile((saved / n_bytes)[quality == 1], _PASSABLE_SHARE)) if quality.any() else 0.0
-    return QualityModel(dictionaries, passable, *_fit_curve(_advantage(saved, n_bytes, passable), quality))
+    return QualityModel(dictionaries, **_fit_curve(*measured.T))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """The doc_id and `score` of every row. Nothing but the text enters a score, so copies score alike."""
+    """The doc_id and `score` of every row. Only the text, of any length, enters a score, so copies score alike."""
     return docs.select("doc_id", model.score(F.col("text")).alias("score"))
 
 
 def keep_good(docs: DataFrame, model: QualityModel, min_score: float) -> DataFrame:
-    """The documents that score at least `min_score`, unchanged."""
+    """The documents that score at least `min_score`, with all their columns unchanged."""
     return docs.where(model.score(F.col("text")) >= min_score)
 
 
-def _advantage(saved, n_bytes, passable: float):
-    return (saved + passable * _PRIOR_BYTES) / (n_bytes + _PRIOR_BYTES)
+def _frames(whole: bytes) -> list[bytes]:
+    size = len(whole) // (len(whole) // FRAME_BYTES + 1) + 1
+    return [whole[at : at + size] for at in range(0, len(whole), size)]
 
 
 def _bytes_saved(text: Column, dictionaries: tuple[bytes, bytes]) -> Column:
-    """The compressed size of a whole text with the first dictionary, less that with the second."""
+    """The compressed size of a whole text with the first dictionary, less that with the second.
+
+    Zstandard stores a tiny frame as it is, whatever the dictionary. So a text of under half a frame is repeated to that
+    length, which costs the same under both, and compressed at a level that also uses the shortest matches.
+    """
 
     @F.arrow_udf("bigint")
     def bytes_saved(texts: pa.Array) -> pa.Array:
-        bad, good = (
-            zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(content), write_dict_id=False).compress
-            for content in dictionaries
+        usual, thorough = (
+            [ZstdCompressor(level, ZstdCompressionDict(content), write_dict_id=False) for content in dictionaries]
+            for level in (LEVEL, _SHORT_TEXT_LEVEL)
         )
 
         def saved(whole: bytes) -> int:
-            size = len(whole) // (len(whole) // _FRAME_BYTES + 1) + 1
-            frames = (whole[at : at + size] for at in range(0, len(whole), size))
-            return sum(len(bad(frame)) - len(good(frame)) for frame in frames)
+            repeats = FRAME_BYTES // 2 // (len(whole) + 1)
+            (bad, good), frames = (thorough, [b" ".join([whole] * repeats)]) if repeats else (usual, _frames(whole))
+            return sum(len(bad.compress(frame)) - len(good.compress(frame)) for frame in frames)
 
         return pa.array([saved(whole.as_py() or b"") for whole in texts], pa.int64())
 
     return bytes_saved(text.cast("binary"))
 
 
-def _train_dictionaries(sample: DataFrame, size: int) -> tuple[bytes, bytes]:
-    """Train on lines drawn from each text. Lines that several texts share are furniture, and tell nothing."""
-    excerpt = f"left(binary(line), {_TRAINING_LINE_BYTES})"
-    drawn = f"transform(split(text, '\\n'), (line, at) -> (hash(at), {excerpt} AS line))"
-    texts = sample.selectExpr("label", f"slice(array_sort({drawn}).line, 1, {_TRAINING_LINES})").collect()
-    holders = Counter(line for _, lines in texts for line in set(lines))
-    bad, good = (
-        [line for label, lines in texts if label == wanted for line in lines if line and holders[line] == 1]
-        for wanted in (0, 1)
-    )
-    return (_train(bad, size), _train(good, size)) if bad and good else (b"", b"")
-
-
-def _train(lines: list[bytes], size: int) -> bytes:
-    """A dictionary of at most `size` bytes. Lines too few to train on serve as one themselves."""
-    lines = sorted(lines, key=zlib.crc32)
-    try:
-        return zstandard.train_dictionary(size, lines, k=200, d=6, level=_LEVEL).as_bytes()
-    except zstandard.ZstdError:
-        return b"".join(lines)[:size]
+def _train_dictionaries(sample: DataFrame, size: int, task_bytes: int, scratch: Scratch) -> tuple[bytes, bytes]:
+    """Train on all lines that a text has to itself. Lines that several texts share are furniture, and tell nothing.
 
+    More than one task should take is first distilled: every lot of it trains a dictionary, and those stand in for it.
+    """
 
-def _fit_curve(advantage: np.ndarray, quality: np.ndarray) -> tuple[float, float]:
-    """Intercept and slope of the logistic curve."""
+    def train(lot: pa.Table) -> pa.Table:
+        frames = sorted((frame for part in lot["part"].to_pylist() for frame in _frames(part)), key=zlib.crc32)
+        repeats = max(-(-_FEWEST_FRAMES // len(frames)), -(-_FEWEST_BYTES // sum(map(len, frames))))
+        trained = train_dictionary(size, frames * repeats, k=200, d=6, level=LEVEL, split_point=1.0)
+        return pa.table({"label": lot["label"][:1], "part": [trained.as_bytes()]})
+
+    lines = sample.selectExpr("label", r"explode(array_distinct(split(text, '\n'))) AS line").where("line != ''")
+    own = lines.groupBy("line").agg(*named(label="max(label)", n_texts="count(*)")).where("n_texts = 1")
+    parts = scratch.store(own.selectExpr("label", "binary(line) AS part"))
+    while True:
+        sizes = dict(parts.groupBy("label").agg(F.sum(F.length("part"))).collect())
+        if len(sizes) < 2:
+            return b"", b""
+        n_lots = -(-max(sizes.values()) // task_bytes)
+        lots = spread(parts.withColumn("lot", F.pmod(F.xxhash64("part"), F.lit(n_lots))), "label", "lot")
+        parts = lots.groupBy("label", "lot").applyInArrow(train, "label int, part binary")
+        if n_lots == 1:
+            return tuple(bytes(content) for _, content in sorted(parts.collect()))
+        parts = scratch.store(parts)
+
+
+def _fit_curve(saved: np.ndarray, n_bytes: np.ndarray, quality: np.ndarray) -> dict[str, float]:
+    """The fields of the model that give the log-odds. Each case also enters mirrored, so that no evidence gives 0."""
     n_good, n_bad = quality.sum(), len(quality) - quality.sum()
-    if not (n_good and n_bad and np.ptp(advantage)):
-        return float(np.log((n_good + 1) / (n_bad + 1))), 0.0
-    (fitted,) = newton(advantage[:, None], quality, np.array([len(quality)]), _PENALTY * advantage.var())
-    return float(fitted[0]), float(fitted[1])
+    terms = np.column_stack([n_bytes, saved]) / (n_bytes[:, None] + NEUTRAL_BYTES)
+    if not (n_good and n_bad and np.ptp(terms[:, 1])):
+        return {"fallback": float(np.log((n_good + 1) / (n_bad + 1)))}
+    mirrored = np.vstack([terms, -terms]), np.append(quality, 1 - quality)
+    ((_, intercept, slope),) = newton(*mirrored, np.array([2 * len(quality)]), 2 * _PENALTY * terms[:, 1].var())
+    return {"intercept": float(intercept), "slope": float(slope)}

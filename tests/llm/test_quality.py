@@ -1,11 +1,13 @@
 """The compression classifier on labels that it has not seen."""
 
+import math
 import zlib
 
 import pytest
+from zstandard import ZstdCompressionDict, ZstdCompressor
 
 from peershelf.llm.corpus import read_table
-from peershelf.llm.quality import fit_quality, keep_good, score_quality
+from peershelf.llm.quality import FRAME_BYTES, LEVEL, NEUTRAL_BYTES, fit_quality, keep_good, score_quality
 from peershelf.llm.queries import HELD_OUT, quality_scores
 from tests.compare import assert_same_rows, values
 from tests.llm.made_up import prose
@@ -54,11 +56,54 @@ def test_the_whole_of_a_very_long_text_counts(corpus, model):
     assert values(score_quality(corpus(texts), model), "doc_id", "round(score)") == [(0, 0), (1, 1)]
 
 
+def test_a_score_is_the_curve_over_plainly_compressed_frames(corpus, model):
+    def size(frame: bytes, dictionary: bytes) -> int:
+        return len(ZstdCompressor(LEVEL, ZstdCompressionDict(dictionary), write_dict_id=False).compress(frame))
+
+    def score(text: str) -> float:
+        step = len(text) // (len(text) // FRAME_BYTES + 1) + 1
+        frames = [text[at : at + step].encode() for at in range(0, len(text), step)]
+        bad, good = (sum(size(frame, dictionary) for frame in frames) for dictionary in model.dictionaries)
+        trust = len(text) / (len(text) + NEUTRAL_BYTES)
+        return 1 / (1 + math.exp(-trust * (model.intercept + model.slope * (bad - good) / len(text))))
+
+    texts = [f"{prose(200 - 20 * tenths, 700)} {junk(20 * tenths, 701)}" for tenths in range(11)]
+    expected = [(number, pytest.approx(score(text))) for number, text in enumerate(texts)]
+    assert values(score_quality(corpus(texts), model), "doc_id", "score") == expected
+
+
+@pytest.mark.parametrize("task_bytes", [2**24, 2**16], ids=["one task", "distilled"])
+def test_classes_that_differ_only_far_into_their_lines_are_learnt(corpus, labels, task_bytes):
+    def text(number: int) -> str:
+        return f"{prose(120, number)} {(prose if number % 2 else junk)(200, 1000 + number)}"
+
+    docs, marks = corpus(map(text, range(400))), labels([(number, number % 2) for number in range(300)])
+    fitted = fit_quality(docs, marks, dictionary_bytes=2**13, task_bytes=task_bytes)
+    assert [b"!! W" in dictionary for dictionary in fitted.dictionaries] == [True, False]
+    unseen = score_quality(docs.where("doc_id >= 300"), fitted)
+    assert set(values(unseen, "doc_id % 2", "round(score)")) == {(0, 0), (1, 1)}
+
+
+def test_short_junk_and_blank_texts_are_rejected_but_most_short_clean_ones_pass(spark, data_dir, corpus):
+    docs, marks = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    fitted = fit_quality(docs, marks)
+    # Made-up junk.
+    short = corpus([None, "", " \n\u3000", "$$$ ### !!!", "BUY NOW!!! CLICK HERE!!!"])
+    assert keep_good(short, fitted, 0.3).isEmpty()
+    clean = docs.where("length(text) < 100").join(marks.where("quality = 1"), "doc_id", "semi")
+    assert keep_good(clean, fitted, 0.3).count() >= 0.8 * clean.count() > 0
+
+
+def test_a_handful_of_tiny_texts_trains_real_dictionaries(corpus, labels):
+    fitted = fit_quality(corpus(list("abcdefghijkl")), labels([(number, number % 2) for number in range(12)]))
+    assert all(ZstdCompressionDict(dictionary).dict_id() for dictionary in fitted.dictionaries)
+
+
 def test_odd_rows_are_scored_and_filtered_with_their_columns(corpus, model):
     docs = corpus([(1, None), (2, ""), (None, prose(99, 500)), *[(4, prose(99, 501))] * 2, (5, junk(99, 9))])
     kept = keep_good(docs, model, 0.3)
     assert kept.columns == docs.columns
-    assert values(kept, "doc_id", "score") == [(doc_id, "mine") for doc_id in (None, 1, 2, 4, 4)]
+    assert values(kept, "doc_id", "score") == [(doc_id, "mine") for doc_id in (None, 4, 4)]
     assert score_quality(corpus([]), model).isEmpty()
 
 
