@@ -1,5 +1,6 @@
 """Gradient-boosted trees for a yes-or-no target (Friedman, 2001), fitted on histograms of a bounded sample."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,6 +47,15 @@ class BoostedTrees:
             logit += cls(*(part[None] for part in trees[-1])).logits(inputs)
         return cls(*map(np.array, zip(*trees)))
 
+    @classmethod
+    def from_lists(cls, stored: Mapping) -> "BoostedTrees":
+        """The inverse of `to_lists`."""
+        return cls(np.array(stored["features"]), np.array(stored["thresholds"], np.float32), np.array(stored["leaves"]))
+
+    def to_lists(self) -> dict:
+        """The trees in a form that JSON can hold."""
+        return {name: values.tolist() for name, values in vars(self).items()}
+
     def logits(self, inputs: np.ndarray) -> np.ndarray:
         """The log-odds of each column of `inputs`."""
         n_cases, n_splits = inputs.shape[1], self.features.shape[1]

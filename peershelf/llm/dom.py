@@ -1,13 +1,15 @@
 """Parsing pages into trees of blocks, and describing every node by numbers.
 
 Block elements are nodes, and so is each run of text between them. Inline markup only counts towards the run
-that it is in. What a browser would not show, such as scripts, styles and hidden elements, has no text.
+that it is in, so a sentence is kept or dropped whole. What a browser would not show, such as scripts, styles and
+hidden elements, has no text.
 """
 
 import re
 from collections import Counter
 from collections.abc import Iterable
 from html import unescape
+from typing import NamedTuple
 
 import numpy as np
 
@@ -24,7 +26,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_ENDLESS_REFERENCE = re.compile(r"&#\d{20,};?")
+# Python refuses to convert thousands of digits. Zeros in front mean nothing, and eight digits exceed every code point.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 # HTML elements by how they take part in the tree.
 _TRANSPARENT = frozenset("html head body".split())
@@ -39,22 +42,42 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS |= {"tr": {"tr", "td", "th"}} | dict.fromkeys(_HEADINGS, _HEADINGS)
 
-# Tag names and words of attributes that suggest what an element is for. Each kind is one bit of a node's hints.
+# Tag names and words of attributes that tell what an element is for. Each kind is one bit of a node's hints.
 HINT_WORDS = {
     "content": "article articlebody body content entry hentry main post prose story",
-    "header": "banner head header masthead topbar",
-    "comment": "comment commentlist comments discussion disqus feedback replies reply respond responses thread",
-    "form": "button fieldset form label login newsletter search signup subscribe",
-    "side": "aside complementary popular rail recommended related side sidebar teaser trending widget",
-    "menu": "breadcrumb breadcrumbs links menu menubar nav navbar navigation pager pagination share sharing social "
-    "tags toolbar",
-    "footer": "byline colophon contentinfo copyright foot footer legal meta",
-    "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice notification overlay paywall popup",
-    "advert": "ad ads adsbygoogle adslot advert advertisement advertising adverts promo promotion sponsor sponsored",
+    "header": "banner header masthead topbar",
+    "comment": "comment commentlist comments disqus replies reply respond",
+    "form": "button fieldset form login newsletter signup subscribe",
+    "side": "aside complementary recommended related sidebar teaser trending widget",
+    "menu": "breadcrumb breadcrumbs menu menubar nav navbar navigation pager pagination share sharing tags toolbar",
+    "footer": "byline colophon contentinfo copyright footer meta",
+    "notice": "consent cookie cookies dialog disclaimer gdpr modal notice notification overlay paywall popup",
+    "advert": "ad ads adsbygoogle adslot advert advertisement advertising adverts promo sponsor sponsored",
 }
-_HINT = {word: 1 << bit for bit, words in enumerate(HINT_WORDS.values()) for word in words.split()}
-_CONTENT = _HINT["content"]
+# Words that name such elements too, but are as likely to be what an article is about.
+EVERYDAY_WORDS = {
+    "header": "head",
+    "comment": "discussion feedback responses thread",
+    "form": "label search",
+    "side": "popular rail side",
+    "menu": "links social",
+    "footer": "foot legal",
+    "notice": "alert",
+    "advert": "promotion",
+}
+# Words that only say where an element stands or what form it has.
+PLACE_WORDS = (
+    "area bar block bottom box buttons col column container desktop global inline inner item left list mobile module "
+    "outer page panel posts primary right row secondary section site slot stories text top unit wrap wrapper"
+).split()
+_BIT = {kind: 1 << bit for bit, kind in enumerate(HINT_WORDS)}
+_HINT = {word: _BIT[kind] for kind, words in HINT_WORDS.items() for word in words.split()}
+_MENTION = _HINT | {word: _BIT[kind] for kind, words in EVERYDAY_WORDS.items() for word in words.split()}
+_KNOWN_WORDS = frozenset([*_MENTION, *PLACE_WORDS])
+_CONTENT = _BIT["content"]
 _NAMING_ATTRIBUTES = frozenset({"class", "id", "role", "itemprop", "aria-label"})
+# Elements whose id is usually an anchor made from their own words.
+_ANCHORED = _HEADINGS | {"section"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -67,7 +90,8 @@ class Forest:
     """The nodes of several pages in document order, with an array for each field.
 
     `roots` are the pages, and a node's subtree ends at `end`. `inherited` unites the hints of a node and its
-    ancestors, and `hinted` is the nearest of them that has any. `texts` is empty for elements.
+    ancestors, and `hinted` is the nearest of them that has any. A name that has a telling word but may mean something
+    else, such as "side-effects", only `mentions` its kind. `texts` is empty for elements.
     """
 
     def __init__(self, pages: Iterable[str]):
@@ -75,8 +99,9 @@ class Forest:
         self.roots = np.array([builder.add_page(page) for page in pages])
         self.texts, self.end = builder.texts, np.array(builder.ends)
         nodes = np.array(builder.nodes, np.int64).T
-        self.parent, self.depth, self.shape, self.hints, self.inherited, self.hinted = nodes[:6]
-        self.chars, self.link_chars, self.stops, self.markup, self.label = nodes[6:]
+        self.parent, self.depth, self.shape, self.hints, self.mentions = nodes[:5]
+        self.inherited, self.hinted, self.mentioned = nodes[5:8]
+        self.chars, self.link_chars, self.stops, self.markup, self.label = nodes[8:]
         self.page = np.cumsum(self.depth == 0) - 1
 
     def below(self, values: np.ndarray) -> np.ndarray:
@@ -105,6 +130,14 @@ class Forest:
         tokens += [self.inherited >> bit & 1 for bit in range(len(HINT_WORDS))]
         tokens += [_share(named_content, prose), named_content[root] > 0]
 
+        # Whether a name was meant is told by what its element holds, and by what stands around it.
+        is_heading = np.isin(self.shape, [_SHAPE["h1"], _SHAPE["h2"]])
+        headed = np.append(is_heading[1:], False) & (self.end > node + 1)
+        prose_length, nested = _share(prose, blocks), self.below(self.shape == 0) - (self.shape == 0)
+        doubtful = [self.mentions > 0, self.mentions & _BIT["comment"], self.shape, headed, link_share, page_share]
+        tokens += [values[self.mentioned] for values in (*doubtful, prose_length, blocks, nested, titles)]
+        tokens += [verdict[self.hinted[parent[self.mentioned]]], self.hints[self.hinted] & _CONTENT]
+
         following = np.where(self.end < self.end[parent], self.end, node)
         preceding = node.copy()
         preceding[following[following != node]] = node[following != node]
@@ -124,6 +157,18 @@ def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return part / np.maximum(whole, 1)
 
 
+class _Open(NamedTuple):
+    """An element whose end has not come yet, with what its descendants inherit."""
+
+    tag: str
+    node: int
+    inherited: int
+    hinted: int
+    mentioned: int
+    shown: bool
+    label: int
+
+
 class _TreeBuilder:
     """Builds nodes from any markup: missing end tags are implied, and stray ones ignored."""
 
@@ -134,10 +179,11 @@ class _TreeBuilder:
         """Parse a page and return its root, which is its own parent."""
         root = len(self.nodes)
         self._pieces, self._link_chars, self._markup, self._in_link = [], 0, 0, False
+        # The open inline element that has hints, and the hints that all text of the current run shares.
+        self._inline_tag, self._inline_hints, self._run_hints = "", 0, -1
         self._n_open = Counter()
-        # Per open element: tag, node, inherited hints, nearest hinted node, whether it is shown, and its label.
-        self._open = [("", root, 0, root, True, 0)]
-        self._add((root, 0, 0, 0, 0, root, 0, 0, 0, 0, 0), "")
+        self._open = [_Open("", root, 0, root, root, True, 0)]
+        self._add((root, 0, 0, 0, 0, 0, root, root, 0, 0, 0, 0, 0), "")
         first_text, *rest = _MARKUP.split(html)
         self._text(first_text)
         for _, closes, tag, attributes, text in zip(*[iter(rest)] * 5):
@@ -158,12 +204,14 @@ class _TreeBuilder:
         elif tag in _VOID or (tag in _UNSEEN and attributes.endswith("/")):
             self._markup += 1
         elif tag not in _TRANSPARENT:
-            hints, hidden, label = _read_attributes(attributes) if attributes else (0, False, None)
-            # An inline element becomes a node only if it may have to go, or lies in such a one of the same name.
-            if tag not in _INLINE or hidden or hints > _CONTENT or self._n_open[tag]:
-                self._push(tag, hints | _HINT.get(tag, 0), hidden or tag in _UNSEEN, label)
+            hints, mentions, hidden, label = _read_attributes(tag, attributes) if attributes else (0, 0, False, None)
+            # An inline element becomes a node only if it is hidden, or lies in such a one of the same name.
+            if tag not in _INLINE or hidden or self._n_open[tag]:
+                self._push(tag, hints | _MENTION.get(tag, 0), mentions, hidden or tag in _UNSEEN, label)
             else:
                 self._markup += 1
+                if hints > _CONTENT:
+                    self._inline_tag, self._inline_hints = tag, hints
             if tag == "a":
                 self._in_link = "href" in attributes.lower()
 
@@ -174,42 +222,48 @@ class _TreeBuilder:
                 pass
         elif tag in ("p", "br"):
             self._pieces.append(" ")
+        elif tag == self._inline_tag:
+            self._inline_hints = 0
         if tag in ("a", "li", "td"):
             self._in_link = False
 
     def _text(self, text: str) -> None:
-        if self._open[-1][4]:
-            self._pieces.append(unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
+        if self._open[-1].shown:
+            self._pieces.append(unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             if self._in_link:
                 self._link_chars += len(text.strip())
+            if self._run_hints and text.strip():
+                self._run_hints &= self._inline_hints
 
-    def _push(self, tag: str, hints: int, hidden: bool, own_label: int | None) -> None:
+    def _push(self, tag: str, hints: int, mentions: int, hidden: bool, own_label: int | None) -> None:
         self._flush()
         if tag not in _INLINE and tag not in _UNSEEN:
-            while self._open[-1][0] == "p" or self._open[-1][0] in _ENDS.get(tag, ()):
+            while self._open[-1].tag == "p" or self._open[-1].tag in _ENDS.get(tag, ()):
                 self._pop()
-        _, parent, inherited, hinted, shown, label = self._open[-1]
-        node = len(self.nodes)
-        inherited, hinted = inherited | hints, node if hints else hinted
-        label = label if own_label is None else own_label
-        self._add((parent, len(self._open), _SHAPE.get(tag, 0), hints, inherited, hinted, 0, 0, 0, 0, 0), "")
-        self._open.append((tag, node, inherited, hinted, shown and not hidden, label))
+        up, node = self._open[-1], len(self.nodes)
+        lineage = up.inherited | hints, node if hints else up.hinted, node if mentions else up.mentioned
+        self._add((up.node, len(self._open), _SHAPE.get(tag, 0), hints, mentions, *lineage, 0, 0, 0, 0, 0), "")
+        label = up.label if own_label is None else own_label
+        self._open.append(_Open(tag, node, *lineage, up.shown and not hidden, label))
         self._n_open[tag] += 1
 
     def _pop(self) -> str:
-        tag, node, *_ = self._open.pop()
-        self.ends[node] = len(self.nodes)
-        self._n_open[tag] -= 1
-        return tag
+        closed = self._open.pop()
+        self.ends[closed.node] = len(self.nodes)
+        self._n_open[closed.tag] -= 1
+        return closed.tag
 
     def _flush(self) -> None:
-        """End the current run of text."""
+        """End the current run of text. It takes the hints of an inline element that is all of it and stands alone."""
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                _, parent, inherited, hinted, _, label = self._open[-1]
+                up = self._open[-1]
+                hints = 0 if up.tag in _SHAPE else self._run_hints
+                lineage = up.inherited | hints, len(self.nodes) if hints else up.hinted, up.mentioned
                 sizes = len(text), min(self._link_chars, len(text)), text.count(".") + text.count(","), self._markup
-                self._add((parent, len(self._open), _SHAPE["#text"], 0, inherited, hinted, *sizes, label), text)
+                self._add((up.node, len(self._open), _SHAPE["#text"], hints, 0, *lineage, *sizes, up.label), text)
             self._pieces, self._link_chars, self._markup = [], 0, 0
+        self._inline_hints, self._run_hints = 0, -1
 
     def _add(self, node: tuple, text: str) -> None:
         self.nodes.append(node)
@@ -217,16 +271,22 @@ class _TreeBuilder:
         self.ends.append(len(self.nodes))
 
 
-def _read_attributes(attributes: str) -> tuple[int, bool, int | None]:
-    """An element's hints, whether it is hidden, and its label if it has one."""
-    hints, hidden, label = 0, False, None
+def _read_attributes(tag: str, attributes: str) -> tuple[int, int, bool, int | None]:
+    """An element's hints, the kinds of furniture that it mentions, whether it is hidden, and its label if any."""
+    hints, mentions, hidden, label = 0, 0, False, None
     for spelt, value in _ATTRIBUTE.findall(attributes):
-        name = spelt.lower()
-        if name in _NAMING_ATTRIBUTES:
-            for word in _NAME_WORD.findall(value):
-                hints |= _HINT.get(word.lower(), 0)
-        elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value)):
+        attribute = spelt.lower()
+        if attribute in _NAMING_ATTRIBUTES:
+            for name in value.split():
+                words = [word.lower() for word in _NAME_WORD.findall(name)]
+                kinds = sum({_MENTION.get(word, 0) for word in words})
+                is_anchor = attribute == "id" and tag in _ANCHORED and (tag, kinds) != ("section", _BIT["comment"])
+                if _KNOWN_WORDS.issuperset(words) and (len(words) > 1 or _HINT.keys() & words) and not is_anchor:
+                    hints |= kinds
+                else:
+                    mentions |= kinds & ~_CONTENT
+        elif attribute == "hidden" or (attribute == "style" and _HIDING_STYLE.search(value)):
             hidden = True
-        elif name == LABEL_ATTRIBUTE:
+        elif attribute == LABEL_ATTRIBUTE:
             label = int(value.strip("'\"") != "0")
-    return hints, hidden, label
+    return hints, mentions, hidden, label

@@ -5,12 +5,13 @@ words of its attributes, its depth and its siblings. Decoding then picks the lik
 node is kept without its parent. Pages are handled where they are read, without a shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache
 from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peershelf.llm import corpus
@@ -18,6 +19,7 @@ from peershelf.llm.boosting import BoostedTrees
 from peershelf.llm.dom import Forest
 from peershelf.llm.page_layouts import labelled_pages
 from peershelf.llm.words import RUN_BYTES, runs
+from peershelf.sources.publishing import Publication
 
 
 def fit_extractor(pages: Sequence[str] = (), made_up_pages: int = 2400, seed: int = 0) -> BoostedTrees:
@@ -35,12 +37,30 @@ def fit_extractor(pages: Sequence[str] = (), made_up_pages: int = 2400, seed: in
     return BoostedTrees.fit(np.hstack(inputs), np.hstack(target), seed=seed)
 
 
+@cache
+def standard_extractor() -> BoostedTrees:
+    """The model from the made-up pages alone, which a process fits only once."""
+    return fit_extractor()
+
+
+def stored_extractor(
+    spark: SparkSession, path: str, fit: Callable[[], BoostedTrees] = standard_extractor
+) -> BoostedTrees:
+    """The model kept in the folder `path`. Only if there is none yet, it is made by `fit` and stored there."""
+    stored = Publication(spark, path)
+    if not stored.notes:
+        stored.stage()
+        stored.swap([], [], fit().to_lists())
+    return BoostedTrees.from_lists(stored.notes)
+
+
 def extract_main_text(pages: DataFrame, model: BoostedTrees, carried: Sequence[str] = ("page_id", "url")) -> DataFrame:
     """Per row: the columns `carried`, the main `text` of its whole `html`, and that text's `n_chars`.
 
     Character references are decoded, white space becomes one space, and blocks are joined in page order by one
     space. A null or empty page, or one without main text, gives an empty text. Broken markup is repaired as far
-    as it goes, and nesting may be of any depth. Every row is extracted, also a repeated one.
+    as it goes, and nesting may be of any depth. Every row is extracted, also a repeated one; an empty table stays
+    empty, and other columns are ignored.
     """
 
     def extract(htmls: pa.Array) -> dict:

@@ -2,17 +2,21 @@
 
 They vary the way sites do: semantic tags, descriptive class names or meaningless ones; columns of boxes or of
 table cells; short and long articles; and furniture before, inside and after them, in wrappers whose names may mislead.
+Articles, their sections and their headings are also named after topics that sound like furniture.
 """
 
 from random import Random
 from string import ascii_lowercase
 
-from peershelf.llm.dom import HINT_WORDS, LABEL_ATTRIBUTE
+from peershelf.llm.dom import EVERYDAY_WORDS, HINT_WORDS, LABEL_ATTRIBUTE, PLACE_WORDS
 
 _SEMANTIC_TAGS = {"content": "article", "header": "header", "form": "form", "side": "aside", "menu": "nav"}
 _SEMANTIC_TAGS |= {"footer": "footer", "notice": "dialog"}
 _NEUTRAL_NAMES = ["box", "col", "container", "inner", "row", "wrap", "x1"]
-_MISLEADING_NAMES = ["has-sidebar", "layout-with-nav", "ad-free", "page-form", "sticky-footer"]
+_MISLEADING_NAMES = ["has-sidebar", "layout-with-nav", "ad-free", "page-form", "sticky-footer", "right-sidebar"]
+_NAMES = {kind: f"{words} {EVERYDAY_WORDS.get(kind, '')}".split() for kind, words in HINT_WORDS.items()}
+_TOPICS = [word for kind, words in _NAMES.items() if kind != "content" for word in words]
+_EVERYDAY_TOPICS = " ".join(EVERYDAY_WORDS.values()).split()
 
 
 def labelled_pages(n_pages: int, seed: int = 0) -> list[str]:
@@ -29,6 +33,7 @@ class _Site:
         self.semantic = random.choice([0, 0.5, 1])
         self.descriptive = random.choice([0, 0, 0.7, 1, 1])
         self.linking = random.choice([0, 1, 1, 12])
+        self.topical = random.choice([0, 0, 0.3, 0.8])
 
     def page(self) -> str:
         title, inside = self.some(0.9, self.title), self.chance(0.85)
@@ -46,12 +51,13 @@ class _Site:
 
     def title(self) -> str:
         tag = self.random.choices(["h1", "h2", "div"], [8, 2, 1])[0]
-        title = f"<{tag} {LABEL_ATTRIBUTE}=1>{self.link(12) if self.chance(0.1) else self.words(1, 12)}</{tag}>"
+        wording = self.link(12) if self.chance(0.1) else self.words(1, 12)
+        title = f"<{tag}{self.topic(0.5)} {LABEL_ATTRIBUTE}=1>{wording}</{tag}>"
         return self.box("header", title + self.some(0.5, self.byline)) if self.chance(0.15) else title
 
     def body(self, title: str) -> str:
         kinds = [self.paragraph if self.chance(0.9) else lambda: f"{self.prose()}<br><br>"]
-        kinds += [self.heading, self.items, self.quote, self.table, self.figure]
+        kinds += [self.heading, self.items, self.quote, self.table, self.figure, self.section, self.section]
         kinds += [self.advert, self.menu, self.sidebar, self.form, self.notice]
         weights = [30, *(self.random.choice([0, 0, 3]) for _ in kinds[1:])]
         n_blocks = self.random.choice([0, 0, 1, 2, 3, 5, 8, 12, 25])
@@ -64,25 +70,37 @@ class _Site:
         body = self.box("content", "".join(blocks), label=1) if self.chance(0.3) else "".join(blocks)
         return opening + body + self.some(0.1, self.menu, self.byline)
 
+    def section(self) -> str:
+        tag, more = self.random.choice(["section", "section", "div"]), self.some(0.15, self.items, self.quote)
+        return f"<{tag}{self.topic(2)}>{self.heading()}{self.repeat(1, 4, self.paragraph)}{more}</{tag}>"
+
     def paragraph(self) -> str:
-        tag = "p" if self.chance(0.92) else "div"
-        return f"<{tag}>{self.prose()}</{tag}>"
+        return f"<p{self.topic(0.1)}>{self.prose()}</p>" if self.chance(0.92) else f"<div>{self.prose()}</div>"
 
     def heading(self) -> str:
-        return f"<h2>{self.words(1, 7)}</h2>"
+        return f"<h2{self.topic(1)}>{self.words(1, 7)}</h2>"
 
     def items(self) -> str:
-        return f"<ul>{self.repeat(2, 6, lambda: f'<li>{self.words(1, 20)}</li>')}</ul>"
+        return f"<ul{self.topic(0.3)}>{self.repeat(2, 6, lambda: f'<li>{self.words(1, 20)}</li>')}</ul>"
 
     def quote(self) -> str:
-        return f"<blockquote>{self.paragraph()}</blockquote>" if self.chance(0.6) else f"<pre>{self.prose()}</pre>"
+        tag, quoted = ("blockquote", self.paragraph()) if self.chance(0.6) else ("pre", self.prose())
+        return f"<{tag}{self.topic(0.3)}>{quoted}</{tag}>"
 
     def table(self) -> str:
-        return f"<table>{self.repeat(1, 4, lambda: f'<tr><td>{self.words(1, 4)}<td>{self.words(1, 9)}')}</table>"
+        rows = self.repeat(1, 4, lambda: f"<tr><td>{self.words(1, 4)}<td{self.topic(0.2)}>{self.words(1, 9)}")
+        return f"<table{self.topic(0.3)}>{rows}</table>"
 
     def figure(self) -> str:
         return f"<figure><img><figcaption>{self.words(2, 15)}.</figcaption></figure>"
 
+    def topic(self, eagerness: float) -> str:
+        """Now and then, an attribute that names an element after its subject, in a word that furniture uses too."""
+        if not self.chance(self.topical * eagerness):
+            return ""
+        name = self.random.choice(_EVERYDAY_TOPICS) if self.chance(0.5) else f"{self.random.choice(_TOPICS)}-matters"
+        return f' id="{name}"'
+
     def header(self) -> str:
         tag = self.random.choice(["div", "div", "h1", "p"])
         name = self.link() if self.chance(0.6) else self.words(1, 8)
@@ -101,6 +119,8 @@ class _Site:
     def advert(self) -> str:
         if self.chance(0.4):
             return self.box("advert", self.link(10))
+        if self.chance(0.1):
+            return f'<div {LABEL_ATTRIBUTE}=0><span class="advert">{self.words(1, 12)}</span></div>'
         return self.box("advert", self.random.choice([self.words(1, 25) + ".", self.paragraph()]), 0.8)
 
     def notice(self) -> str:
@@ -132,7 +152,10 @@ class _Site:
         if kind in _SEMANTIC_TAGS and self.chance(self.semantic):
             tag = _SEMANTIC_TAGS[kind]
         elif self.chance(max(self.descriptive, named)):
-            name = self.random.choice(HINT_WORDS[kind].split()) + self.random.choice(["", "", "-box", "-content"])
+            ending = self.random.choices(["", f"-{self.random.choice(PLACE_WORDS)}", "-content", "-xy"], [8, 4, 2, 1])
+            name = self.random.choice(_NAMES[kind]) + ending[0]
+        if label and self.chance(self.topical):
+            name += "".join(f" category-{topic}" for topic in self.random.sample(_TOPICS, 3))
         return f'<{tag} class="{name}" {LABEL_ATTRIBUTE}={label}>{self.wrap(inner, 0.15, misleading=False)}</{tag}>'
 
     def wrap(self, inner: str, probability: float, may_be_main: bool = False, misleading: bool = True) -> str:

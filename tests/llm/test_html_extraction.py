@@ -11,7 +11,14 @@ from hypothesis import strategies as st
 
 from peershelf.llm.boosting import BoostedTrees
 from peershelf.llm.dom import Forest
-from peershelf.llm.html_extraction import decode, extract_main_text, fit_extractor, kept_nodes, main_texts
+from peershelf.llm.html_extraction import (
+    decode,
+    extract_main_text,
+    kept_nodes,
+    main_texts,
+    standard_extractor,
+    stored_extractor,
+)
 from peershelf.llm.page_layouts import labelled_pages
 from peershelf.llm.queries import page_texts
 from tests.compare import values
@@ -34,12 +41,31 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td colspan=2><a href=/i>Imprint</a></table>",
     "advert inside": f"<article><h1>Flood</h1><p>{FIRST}<div class=ad-slot>{OPINION}</div><p>{SECOND}</article>",
     "bare": STORY,
+    "comments inside": f"<article>{STORY}<section id=comments><h2>Replies</h2>{OPINION * 2}</section></article>",
+    "vendor names": f"""<div id=acme-consent-sdk><p>We and our partners store data on your device.</p></div>
+        <article>{STORY}<div><span class=advert>Try our new boats</span></div></article>
+        <div id=discussion>{f"<div><div><a href=/u>Kim</a></div>{OPINION}</div>" * 3}</div>""",
+}
+# Articles whose own parts are named like furniture. All of their text is main text.
+TOPICAL = {
+    "classes of the article": f'<article class="post category-social tag-cookies comments-open">{STORY}</article>',
+    "section": f"<article>{STORY}<section id=discussion><h2>Discussion</h2>{OPINION}</section></article>",
+    "section without a heading": f"<article>{STORY}<section id=discussion>{OPINION * 2}</section></article>",
+    "heading": f'<article>{STORY}<h2 id="side-effects">Side effects</h2>{OPINION}</article>',
+    "inline": f'<article>{STORY}<p>The <span class="share-price">price of 42 euros</span> fell.</p></article>',
+    "code": f'<article>{STORY}<pre><code>n = 1 <span class="hljs-comment"># the first</span></code></pre></article>',
+    "only a comment": f'<article>{STORY}<pre><span class="comment">// nothing to do</span></pre>{OPINION}</article>',
+    "inline in a box": f'<article>{STORY}<div><a class=related href=/r>Earlier floods</a> were worse.</div></article>',
+    "anchors": f"<main><h1 id=navigation>Navigation</h1>{OPINION}<h3 id=comments>Comments</h3><p>{FIRST}</main>",
+    "recipe": f"<article>{STORY}<section id=cookies><h2>Cookies</h2><p>{SECOND}</p></section>{OPINION}</article>",
+    "table": f"<article>{STORY}<table class=share-prices><tr><td>Boats<td class=side-note>42 euros</table></article>",
+    "quotation": f"<article>{STORY}<blockquote class=popular-saying>{OPINION}</blockquote></article>",
 }
 
 
 @pytest.fixture(scope="module")
 def model():
-    return fit_extractor()
+    return standard_extractor()
 
 
 def test_the_report_gives_the_articles_of_the_sample(spark, data_dir, corpus_sql):
@@ -56,6 +82,25 @@ def test_furniture_is_dropped_in_any_style_of_markup(model, layout):
     assert main_texts([LAYOUTS[layout]], model) == [f"Flood {FIRST} {SECOND}"]
 
 
+@pytest.mark.parametrize("name", TOPICAL)
+@pytest.mark.parametrize("page", ["{}", f"<nav>{LINKS}</nav>{{}}<footer>{OPINION}</footer>"], ids=["alone", "framed"])
+def test_main_text_stays_whatever_its_elements_are_named_after(model, name, page):
+    whole = " ".join(re.sub("<[^>]*>", " ", TOPICAL[name]).split())
+    assert main_texts([page.format(TOPICAL[name])], model) == [whole]
+
+
+def test_a_stored_model_is_not_fitted_again(spark, model, tmp_path):
+    stored_extractor(spark, str(tmp_path / "model"), lambda: model)
+    reread = stored_extractor(spark, str(tmp_path / "model"), pytest.fail)
+    features = Forest(labelled_pages(20, seed=5)).features()
+    assert (reread.logits(features) == model.logits(features)).all()
+
+
+def test_numeric_references_of_any_length_are_decoded(model):
+    page = f"<article><p>&#{'0' * 5000}65; &#x{'0' * 5000}42; &#{'9' * 5000}; &#1114112; {FIRST}</article>"
+    assert main_texts([page], model) == [f"A B \ufffd \ufffd {FIRST}"]
+
+
 def test_precision_and_recall_on_unseen_made_up_pages(model):
     forest = Forest(labelled_pages(300, seed=99))
     kept = np.array(kept_nodes(forest, model))
