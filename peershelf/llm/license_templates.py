@@ -1,33 +1,48 @@
-"""Wordings by which texts commonly declare their licence."""
+"""Wordings by which texts commonly declare their licence.
 
+Brackets mark the words that tell a wording from its relatives, such as its version, and so have to be there.
+"""
+
+from collections.abc import Iterator
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A wording, the SPDX identifier of the licence that it declares, and the kind of that licence's terms."""
+    """A wording, the SPDX identifier of the licence that it declares, and the kind of that licence's terms.
+
+    It is overruled in a text that grants a licence whose identifier starts with `yields_to`.
+    """
 
     license: str
     terms: str
     text: str
+    yields_to: str | None = None
 
 
-def _templates(license_id: str, terms: str, *texts: str) -> list[Template]:
-    return [Template(license_id, terms, text) for text in (*texts, f"SPDX-License-Identifier: {license_id}")]
+def _licence(spdx: str, terms: str, *texts: str) -> list[Template]:
+    """A licence's own wordings, and the usual ways to cite its identifier."""
+    cited = (f"[SPDX-License-Identifier: {spdx}]", f"[License: {spdx}]", f"[{spdx} License]")
+    return [Template(spdx, terms, text) for text in (*texts, *cited)]
 
 
-def _gnu(license_id: str, name: str, version: str) -> list[Template]:
-    return _templates(
-        license_id,
-        "copyleft",
-        f"{name}, version {version}",
-        f"you can redistribute it and/or modify it under the terms of the {name} as published by the Free Software "
-        f"Foundation, either version {version} of the License, or (at your option) any later version.",
-    )
+def _family(code: str, name: str, terms: str, versions: str, *wordings: str) -> Iterator[Template]:
+    """Each version by its name and by the `wordings`. The name with no version, or an unknown one, is a licence too."""
+    for version in versions.split():
+        texts = (wording.format(code=code, name=name, version=version) for wording in ("[{name} {version}]", *wordings))
+        spdx = f"{code}-{version}"
+        if _BARE in wordings:
+            yield from (Template(spdx, terms, text) for text in (*texts, f"[SPDX-License-Identifier: {spdx}]"))
+        else:
+            yield from _licence(spdx, terms, *texts)
+    yield Template(f"LicenseRef-{code}", terms, f"[{name}]", f"{code}-")
 
 
-def _creative_commons(code: str, name: str, terms: str, version: str) -> list[Template]:
-    return _templates(f"CC-{code}-{version}", terms, f"CC {code} {version}", f"Creative Commons {name} {version}")
-
+# For codes that mean nothing else, so that "GPLv3" is a notice by itself.
+_BARE = "[{code} {version}]"
+_GNU_NOTICE = (
+    "you can redistribute it and/or modify it under the terms of the [{name}] as published by the Free Software "
+    "Foundation, either [version {version} of the License], or (at your option) any later version."
+)
 
 # Code, full name and kind of terms of the Creative Commons licences.
 _CREATIVE_COMMONS = [
@@ -39,64 +54,74 @@ _CREATIVE_COMMONS = [
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "restricted"),
 ]
 
-_BSD_CONDITIONS = (
-    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+# The granting paragraphs of the licences that are quoted in full.
+_MIT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    'documentation files (the "Software"), to deal in the [Software without restriction], including without '
+    "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of "
+    "the Software, and to permit persons to whom the Software is furnished to do so"
+)
+_APACHE = (
+    'Licensed under the [Apache License, Version 2.0] (the "License"); you may not use this file except in compliance '
+    "with the License. You may obtain a copy of the License at"
+)
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, [are permitted provided] that "
     "the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, "
     "this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the "
     "above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
     "materials provided with the distribution."
 )
+_BSD_ADVERTISING = (
+    "[All advertising materials] mentioning features or use of this software must display the following "
+    "acknowledgement: This product includes software developed by"
+)
+_BSD_ENDORSEMENT = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used "
+    "to [endorse or promote] products derived from this software without specific prior written permission."
+)
+_ISC = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose [with or without fee] is "
+    "hereby granted"
+)
+_ZLIB = (
+    "Permission is granted to anyone to use this software for any purpose, [including commercial applications], and "
+    "to alter it and redistribute it freely, subject to the following restrictions: 1. The origin of this software "
+    "must not be misrepresented; you must not claim that you wrote the original software."
+)
+_MOZILLA = (
+    "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]. If a copy of the MPL was "
+    "not distributed with this file, You can obtain one at"
+)
 
 TEMPLATES = (
-    *_templates(
-        "MIT",
-        "permissive",
-        "under the MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        'documentation files (the "Software"), to deal in the Software without restriction, including without '
-        "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of "
-        "the Software, and to permit persons to whom the Software is furnished to do so",
-    ),
-    *_templates(
-        "Apache-2.0",
-        "permissive",
-        "Apache License, Version 2.0",
-        "under the Apache License 2.0",
-        "www.apache.org/licenses/LICENSE-2.0",
-    ),
-    *_templates("BSD-2-Clause", "permissive", "BSD 2-Clause License", _BSD_CONDITIONS),
-    *_templates(
-        "BSD-3-Clause",
-        "permissive",
-        "BSD 3-Clause License",
-        f"{_BSD_CONDITIONS} 3. Neither the name of the copyright holder nor the names of its contributors may be used "
-        "to endorse or promote products derived from this software without specific prior written permission.",
-    ),
-    *_templates(
-        "ISC",
-        "permissive",
-        "under the ISC License",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
-    ),
-    *_templates("Unlicense", "permissive", "This is free and unencumbered software released into the public domain."),
-    *_templates("CC0-1.0", "permissive", "CC0 1.0 Universal"),
-    *_templates(
-        "MPL-2.0",
-        "copyleft",
-        "Mozilla Public License Version 2.0",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    ),
-    *_gnu("GPL-2.0", "GNU General Public License", "2"),
-    *_gnu("GPL-3.0", "GNU General Public License", "3"),
-    *_gnu("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
-    *_gnu("LGPL-3.0", "GNU Lesser General Public License", "3"),
-    *_gnu("AGPL-3.0", "GNU Affero General Public License", "3"),
+    *_licence("MIT", "permissive", _MIT),
+    *_licence("MIT-0", "permissive", "[MIT No Attribution]"),
+    *_licence("BSD-2-Clause", "permissive", _BSD, "[2-Clause BSD]"),
+    *_licence("BSD-3-Clause", "permissive", f"{_BSD} 3. {_BSD_ENDORSEMENT}", "[3-Clause BSD]"),
+    *_licence("BSD-4-Clause", "permissive", f"{_BSD} 3. {_BSD_ADVERTISING} 4. {_BSD_ENDORSEMENT}", "[4-Clause BSD]"),
+    *_licence("0BSD", "permissive", _ISC),
+    *_licence("ISC", "permissive", f"{_ISC}, [provided that the above] copyright notice and this permission notice"),
+    *_licence("Zlib", "permissive", _ZLIB),
+    *_licence("Unlicense", "permissive", "This is [free and unencumbered] software released into the public domain."),
+    *_licence("CC0-1.0", "permissive", "[CC0 1.0 Universal]", "[creativecommons.org/publicdomain/zero/1.0]"),
+    *_family("Apache", "Apache License", "permissive", "1.0 1.1 2.0", "[apache.org/licenses/LICENSE-{version}]"),
+    Template("Apache-2.0", "permissive", _APACHE),
+    *_family("BSL", "Boost Software License", "permissive", "1.0"),
+    *_family("MPL", "Mozilla Public License", "copyleft", "1.0 1.1 2.0"),
+    Template("MPL-2.0", "copyleft", _MOZILLA),
+    *_family("EPL", "Eclipse Public License", "copyleft", "1.0 2.0"),
+    *_family("CDDL", "Common Development and Distribution License", "copyleft", "1.0 1.1", _BARE),
+    *_family("EUPL", "European Union Public Licence", "copyleft", "1.0 1.1 1.2", _BARE),
+    *_family("GPL", "GNU General Public License", "copyleft", "1.0 2.0 3.0", _BARE, _GNU_NOTICE),
+    *_family("LGPL", "GNU Lesser General Public License", "copyleft", "2.0 2.1 3.0", _BARE, _GNU_NOTICE),
+    *_family("AGPL", "GNU Affero General Public License", "copyleft", "1.0 3.0", _BARE, _GNU_NOTICE),
+    *_family("GFDL", "GNU Free Documentation License", "copyleft", "1.1 1.2 1.3", _BARE),
     *(
         template
         for code, name, terms in _CREATIVE_COMMONS
-        for version in ("3.0", "4.0")
-        for template in _creative_commons(code, name, terms, version)
+        for template in _family(f"CC-{code}", f"Creative Commons {name}", terms, "1.0 2.0 2.5 3.0 4.0", _BARE)
     ),
-    Template("LicenseRef-All-Rights-Reserved", "restricted", "All rights reserved."),
+    Template("NOASSERTION", "unknown", "[SPDX-License-Identifier:]"),
+    Template("LicenseRef-All-Rights-Reserved", "restricted", "[All rights reserved.]", yields_to=""),
 )

@@ -20,19 +20,28 @@ from peershelf.llm.license_templates import TEMPLATES, Template
 from peershelf.operators.joins import lookup
 from peershelf.sources.scratch import materialize
 
-SHINGLE_WORDS = 3
-
-_WORD = r"[\p{L}\p{N}]+"
+# A number with points in it is one word.
+_WORD = r"[\p{L}\p{N}]++(?:(?<=\d)\.\d++){0,3}"
+# Spellings that make no difference, in lower case: "version 3.0", "v. 3" and the end of "gplv3" all become "3".
+_RESPELLINGS = {
+    r"v(?<=\bv|gplv)(?:er(?:sion)?)?[\s.]{0,9}(?=\d)|\.0(?<=\d\.0)(?!\.?\d)": " ",
+    "licence": "license",
+    "(non|share|no)[ -](commercial|alike|deriv)": "$1$2",
+    "noderiv(?:s|ative works)": "noderivatives",
+}
 # A passage may be this much longer than its template and still lie within one window.
 _SLACK = 1.25
-_TEMPLATE_LIST = "array<struct<license: string, terms: string, text: string>>"
-_SCALE = ["stride", "n_bands", "least_needed"]
+_TEMPLATE_LIST = "array<struct<license: string, terms: string, text: string, yields_to: string>>"
+_SCALE = ["width", "stride", "n_bands", "least_needed"]
 
-# Of matches that overlap, the most complete one names the passage; versions of a licence differ in a word or two.
+# Of matches that overlap, the one with the most words names the passage; a long notice contains short ones.
 _UNBEATEN = """
     filter(matches, own -> NOT exists(matches, other ->
         other.first_word < own.end_word AND own.first_word < other.end_word
-        AND (other.containment, other.n_matched) > (own.containment, own.n_matched)))
+        AND (other.n_matched + other.width, other.containment) > (own.n_matched + own.width, own.containment)))
+"""
+_OVERRULED = """
+    exists(matches, other -> other.yields_to IS NULL AND startswith(other.license, own.yields_to)) IS TRUE AS overruled
 """
 
 
@@ -46,19 +55,21 @@ def find_licenses(
     """One row per text and template found in it, at its most complete and then earliest place.
 
     Columns: doc_id, `template` (its position in `templates`), license, terms, `containment`, `n_matched`
-    shingles, and the half-open range from `first_word` to `end_word`. A template is found where one window holds
-    `percent` of its shingles, unless an overlapping match is more complete; equally complete ones both stay.
-    The bands miss such a window with a probability below `miss_rate`.
-
-    Words are runs of letters and digits, lower-cased. Null and empty texts match nothing. Rows with the same id,
-    which may be null, and the same text are reported once.
+    shingles, the half-open range from `first_word` to `end_word`, and whether a grant elsewhere in the text has
+    `overruled` it. A template is found where one window holds `percent` of its shingles and all that it has in
+    brackets, unless an overlapping match has more words; equal ones both stay. The bands miss such a window with
+    a probability below `miss_rate`.
+
+    Words are runs of letters and digits, lower-cased, of whole texts of any length. Null and empty texts match
+    nothing, an empty table gives no rows, and other columns are ignored. Rows with the same id, which may be null,
+    and the same text are reported once.
     """
     catalogue = materialize(plan_templates(docs.sparkSession, templates, percent, band_rows, miss_rate), "templates")
     vocabulary = catalogue.selectExpr("explode(hashes) AS hash", *_SCALE).distinct()
     bands = catalogue.selectExpr("template", f"explode({_bands('hashes', band_rows)}) AS band")
 
     texts = docs.selectExpr("doc_id", "xxhash64(text) AS text_hash", "text")
-    known = _shingles(texts).join(corpus.broadcast_if_few(vocabulary), "hash")
+    known = _shingles(texts, "explode(array(2, 3))").join(corpus.broadcast_if_few(vocabulary.drop("width")), "hash")
     windows = (
         known.withColumn("window", F.expr("explode(array(position DIV stride - 1, position DIV stride))"))
         .groupBy(*corpus.TEXT_KEY, *_SCALE, "window")
@@ -71,25 +82,27 @@ def find_licenses(
     verified = (
         retrieved.join(catalogue.drop(*_SCALE), "template")
         .withColumn("n_matched", F.expr("size(array_intersect(shingles, held.shingle))"))
-        .where("n_matched >= n_needed")
+        .where("n_matched >= n_needed AND size(array_except(essential, held.shingle)) = 0")
         .withColumn("positions", F.expr("filter(held, hit -> array_contains(shingles, hit.shingle)).position"))
     )
-    match = f"""struct(
+    match = """struct(
         template, license, terms, n_matched / size(shingles) AS containment, n_matched,
-        array_min(positions) AS first_word, array_max(positions) + {SHINGLE_WORDS} AS end_word)"""
+        array_min(positions) AS first_word, array_max(positions) + width AS end_word, width, yields_to)"""
     best = f"min_by({match}, (-n_matched, array_min(positions), array_max(positions)))"
     matches = verified.groupBy(*corpus.TEXT_KEY, "template").agg(*named(best=best))
     per_text = matches.groupBy(*corpus.TEXT_KEY).agg(*named(matches="collect_list(best)"))
-    return per_text.selectExpr("doc_id", f"inline({_UNBEATEN})")
+    unbeaten = per_text.selectExpr("doc_id", f"{_UNBEATEN} AS matches").withColumn("own", F.explode("matches"))
+    return unbeaten.selectExpr("doc_id", "own.*", _OVERRULED).drop("width", "yields_to")
 
 
 def summarise_licenses(docs: DataFrame, matches: DataFrame) -> DataFrame:
     """Per row of `docs`: doc_id, `n_matches`, the sorted `licenses` joined by commas, and their strictest `terms`.
 
-    Rows that share an id share their matches. Without any, `licenses` is empty and `terms` is "undeclared".
+    Overruled matches do not count, and rows that share an id share their matches. Without any, `licenses` is empty
+    and `terms` is "undeclared".
     """
-    by_strictness = "array_position(array('permissive', 'copyleft', 'restricted'), terms)"
-    found = matches.groupBy("doc_id").agg(
+    by_strictness = "array_position(array('permissive', 'copyleft', 'unknown', 'restricted'), terms)"
+    found = matches.where("NOT overruled").groupBy("doc_id").agg(
         *named(
             n_matches="count(*)",
             licenses="array_join(array_sort(collect_set(license)), ',')",
@@ -107,15 +120,19 @@ def plan_templates(
 
     A window spans two strides. If it holds the `n_needed` shingles, their Jaccard similarity is at least
     `least_similarity`, whatever else it holds, and all bands fail with (1 - similarity ^ band_rows) ^ n_bands.
-    A template of fewer words than a shingle is never found.
+    Shingles have three words, or two in a template of only two. A template of one word is never found.
     """
     literal = F.from_json(F.lit(json.dumps([template._asdict() for template in templates])), _TEMPLATE_LIST)
     listed = spark.range(0, 1, 1, 1).select(F.posexplode(literal).alias("template", "fields"))
-    per_scale = "OVER (PARTITION BY stride)"
+    per_scale = "OVER (PARTITION BY width, stride)"
+    # Part 0 is the whole wording, and the others are what it has in brackets.
+    parts = r"posexplode(array_prepend(regexp_extract_all(fields.text, r'\[(.*?)\]'), fields.text)) AS (part, text)"
+    sets = {"shingles": ("shingle", "="), "hashes": ("hash", "="), "essential": ("shingle", ">")}
+    gathered = {name: f"collect_set({value}) FILTER (WHERE part {test} 0)" for name, (value, test) in sets.items()}
     return (
-        _shingles(listed.select("template", "fields.*"))
-        .groupBy("template", "license", "terms")
-        .agg(*named(shingles="collect_set(shingle)", hashes="collect_set(hash)", span="count(*)"))
+        _shingles(listed.selectExpr("template", "fields", parts), "if(size(words) = 2, 2, 3)")
+        .groupBy("template", "fields.license", "fields.terms", "fields.yields_to")
+        .agg(*named(**gathered, span="count_if(part = 0)", width="max(width)"))
         .withColumn("stride", F.expr(f"shiftleft(1, int(ceil(log2({_SLACK} * span))))"))
         .withColumn("n_needed", F.expr(f"(size(shingles) * {percent} + 99) DIV 100"))
         .withColumn("least_similarity", F.expr("n_needed / (2 * stride + size(shingles) - n_needed)"))
@@ -129,17 +146,26 @@ def plan_templates(
     )
 
 
-def _shingles(texts: DataFrame) -> DataFrame:
-    """Replace `text` by a row for each shingle, with its word `position` and its `hash`."""
-    words = texts.withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)).drop("text")
-    n_shingles = f"greatest(size(words) - {SHINGLE_WORDS - 1}, 0)"
-    shifted = ", ".join(f"slice(words, {start + 1}, {n_shingles})" for start in range(SHINGLE_WORDS))
+def _shingles(texts: DataFrame, width: str) -> DataFrame:
+    """Replace `text` by a row for each shingle of `width` words, 2 or 3, with its word `position` and its `hash`."""
+    text = F.lower("text")
+    for pattern, replacement in _RESPELLINGS.items():
+        text = F.regexp_replace(text, pattern, replacement)
     carried = texts.drop("text").columns
-    shingles = words.selectExpr(*carried, f"posexplode(arrays_zip({shifted})) AS (position, shingle)")
-    return shingles.withColumn("hash", F.xxhash64("shingle"))
+    words = texts.select(*carried, F.regexp_extract_all(text, F.lit(_WORD), 0).alias("words"))
+    following = (f"slice(words, {start}, size(words))" for start in (2, 3))
+    triples = f"posexplode(arrays_zip(words, {', '.join(following)})) AS (position, triple)"
+    shingle = "struct(triple.words AS one, triple.`1` AS two, if(width = 3, triple.`2`, '') AS three) AS shingle"
+    return (
+        words.selectExpr("*", triples)
+        .selectExpr(*carried, "position", "triple", f"{width} AS width")
+        .selectExpr(*carried, "position", "width", shingle)
+        .where("shingle.two IS NOT NULL AND shingle.three IS NOT NULL")
+        .withColumn("hash", F.xxhash64("shingle.one", "shingle.two", "shingle.three"))
+    )
 
 
 def _bands(hashes: str, band_rows: int) -> str:
     """The `n_bands` band keys of a set, each from `band_rows` MinHash values."""
     minima = ", ".join(f"array_min(transform({hashes}, h -> xxhash64(h, number, {row})))" for row in range(band_rows))
-    return f"transform(sequence(1, n_bands), number -> xxhash64(stride, number, {minima}))"
+    return f"transform(sequence(1, n_bands), number -> xxhash64(width, stride, number, {minima}))"

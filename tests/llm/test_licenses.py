@@ -40,6 +40,45 @@ def test_each_wording_is_found_at_any_offset_and_not_taken_for_a_relative(corpus
     assert found == {(n, template.license, 1.0, 7 * n) for n, template in enumerate(TEMPLATES)}
 
 
+def test_versions_are_never_guessed_and_a_grant_prevails_over_a_reservation(corpus):
+    # The holders named in these notices are made up.
+    bsd = """Copyright (c) 2020, Example Works. All rights reserved.
+        Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+        the following conditions are met: * Redistributions of source code must retain the above copyright notice, this
+        list of conditions and the following disclaimer. * Redistributions in binary form must reproduce the above
+        copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
+        materials provided with the distribution."""
+    third_clause = """* Neither the name of Example Works nor the names of its contributors may be used to endorse or
+        promote products derived from this software without specific prior written permission."""
+    gnu = """This library is free software; you can redistribute it and/or modify it under the terms of the {0} as
+        published by the Free Software Foundation; either version {1} of the License, or any later version. It is
+        distributed in the hope that it will be useful. See the {0} for more details.""".format
+    notices = {
+        "GNU Affero General Public License, version 1": ("AGPL-1.0", "copyleft"),
+        "GNU Lesser General Public License, version 2.0": ("LGPL-2.0", "copyleft"),
+        "GNU Lesser General Public Licence v2.1.": ("LGPL-2.1", "copyleft"),
+        "GNU General Public License v3.0": ("GPL-3.0", "copyleft"),
+        "GNU General Public License, version 2.1": ("LicenseRef-GPL", "copyleft"),
+        gnu("GNU Lesser General Public License", "2.1"): ("LGPL-2.1", "copyleft"),
+        gnu("GNU General Public License", "4"): ("LicenseRef-GPL", "copyleft"),
+        "GPLv3": ("GPL-3.0", "copyleft"),
+        "AGPLv3+": ("AGPL-3.0", "copyleft"),
+        "License: MIT": ("MIT", "permissive"),
+        "CC BY-NC 2.0": ("CC-BY-NC-2.0", "restricted"),
+        "Creative Commons Attribution Non-Commercial Share Alike 2.5": ("CC-BY-NC-SA-2.5", "restricted"),
+        "Creative Commons Attribution-NoDerivs 7.0": ("LicenseRef-CC-BY-ND", "restricted"),
+        "SPDX-License-Identifier: EPL-2.0": ("EPL-2.0", "copyleft"),
+        "SPDX-License-Identifier: EPL-2.5": ("NOASSERTION", "unknown"),
+        "Served by Apache 2.0": ("", "undeclared"),
+        bsd: ("BSD-2-Clause", "permissive"),
+        bsd + third_clause: ("BSD-3-Clause", "permissive"),
+        "Copyright Example Works. All rights reserved.": ("LicenseRef-All-Rights-Reserved", "restricted"),
+    }
+    docs = corpus(notices)
+    summary = values(summarise_licenses(docs, find_licenses(docs)), "doc_id", "licenses", "terms")
+    assert [found[1:] for found in summary] == list(notices.values())
+
+
 def test_the_bands_retrieve_all_that_trying_every_window_finds(corpus):
     templates = [Template(f"L{seed}", "permissive", prose(length, seed)) for seed, length in enumerate([20, 60, 150])]
     texts = [
@@ -67,13 +106,13 @@ def test_band_counts_keep_the_miss_rate(spark, band_rows):
 
 def test_odd_rows_scattered_words_and_a_very_long_text(corpus):
     both = "Released under the MIT license. Logo: all rights reserved."
-    scattered = f"GNU General Public License {prose(99, 1)} Public License version 3"
+    scattered = f"GNU General Public {prose(99, 1)} General Public License version 3"
     long = f"{prose(400_000, 2)} CC BY-SA 4.0"
     docs = corpus([(1, None), (2, ""), (None, "CC0 1.0 Universal"), (4, both), (4, both), (5, scattered), (6, long)])
     matches = find_licenses(docs)
-    assert values(matches, "doc_id", "first_word") == [(None, 0), (4, 1), (4, 6), (6, 400_000)]
+    assert values(matches, "doc_id", "first_word") == [(None, 0), (4, 3), (4, 6), (6, 400_000)]
     assert values(summarise_licenses(docs, matches).where("doc_id IS NOT NULL"), "doc_id", "n_matches", "terms") == [
-        *[(1, 0, "undeclared"), (2, 0, "undeclared"), (4, 2, "restricted"), (4, 2, "restricted")],
+        *[(1, 0, "undeclared"), (2, 0, "undeclared"), (4, 1, "permissive"), (4, 1, "permissive")],
         *[(5, 0, "undeclared"), (6, 1, "copyleft")],
     ]
 
