@@ -37,6 +37,8 @@ def count_collisions(postings: pa.RecordBatch, similarity: Similarity) -> dict:
     A byte of the sketches can agree by chance, which adds a collision but never loses one.
     """
     tile, side, node, label, size = (postings[name].to_numpy() for name in ("tile", "side", "node", "label", "size"))
+    # This bound holds only between two nodes that both have one; a missing one is NaN.
+    n_shared = postings["n_shared"].to_numpy(zero_copy_only=False)
     sketch = np.frombuffer(b"".join(postings["sketch"].to_pylist()), np.uint8).reshape(len(tile), -1)
     tokens = postings["earlier"].flatten().to_numpy()
     cells = np.repeat(np.arange(len(tile)), postings["earlier"].value_lengths().to_numpy()), tokens % MOST_COORDINATES
@@ -45,7 +47,8 @@ def count_collisions(postings: pa.RecordBatch, similarity: Similarity) -> dict:
 
     found = [np.empty((2, 0), np.int32)]
     for one, other in _pairs(tile, side):
-        possible = similarity.reached(np.minimum(size[one], size[other]), size[one], size[other])
+        most_common = np.fmin(np.minimum(size[one], size[other]), np.minimum(n_shared[one], n_shared[other]))
+        possible = similarity.reached(most_common, size[one], size[other])
         open_pairs = np.flatnonzero(possible & (label[one] != label[other]))
         one, other = one[open_pairs], other[open_pairs]
         agree = sketch.take(one, axis=0) == sketch.take(other, axis=0)

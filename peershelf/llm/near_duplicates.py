@@ -7,10 +7,13 @@
 3. A large group of copies fills even its shortest lists. Its members are first tried against its most typical
    one, and pairs that are connected by then are skipped. What remains of a long list is merged in tiles of
    bounded size; no list is cut short.
-4. Pairs with T collisions are confirmed on their full sets. Tasks return spanning links, not all pairs.
+4. Pages of one template collide everywhere without being linked. In lists that are still long, the shingles that a
+   text has to itself are counted, which bounds the size of any text it can be linked with. Texts whose bound is below
+   their own size cannot be linked with each other, so their tiles are never made.
+5. Pairs with T collisions are confirmed on their full sets. Tasks return spanning links, not all pairs.
 
-Texts that narrowly miss a large group still have to be compared with all of it. That arithmetic grows with the
-square of the group, but it is spread over as many tiles.
+Texts that narrowly miss a large group, and that this bound does not rule out, still have to be compared with all of it.
+That work grows with the square of the group, but it is spread over as many tiles.
 """
 
 from collections.abc import Iterator
@@ -33,8 +36,10 @@ from peershelf.tuning import spread
 
 # Of a group, the row with the least id stays. Rows without an id come last, and the text decides between equal ids.
 _PRECEDENCE = "struct(doc_id IS NULL AS anonymous, doc_id, text_hash)"
-# What a node costs a tile beside its shingles; this bounds the number of short texts in one.
-_NODE_SHINGLES = 1024
+# What a node costs a tile, in shingles. The constant bounds the number of short texts in one.
+_LOAD = "size + 1024"
+_POSTED = ["node", "label", *corpus.TEXT_KEY, "size", "n_shared", "sketch"]
+_BY_TEXT = {"keys": ["text_hash"], "nullable": ["doc_id"]}
 
 
 def group_near_duplicates(
@@ -44,7 +49,8 @@ def group_near_duplicates(
 
     Words lie between ASCII white space, with A-Z lower-cased. A null text or one without words is linked with
     nothing. Rows without an id are grouped like any other and kept only if their group has no id at all. Rows
-    with the same id and text get the same answer; with another text they are different documents.
+    with the same id and text get the same answer; with another text they are different documents. Texts of any length
+    are read whole, an empty table gives no rows, and other columns are ignored.
 
     Posting lists longer than `short_list` are cut into blocks of about `block_shingles`. Neither changes the result.
     """
@@ -59,7 +65,9 @@ def group_near_duplicates(
 
         spokes = scratch.store(spread(confirm(_ask_hubs(prefixes, similarity, short_list))))
         labelled = prefixes.join(broadcast_if_few(spokes), "node", "left").withColumn("label", F.nvl("link", "node"))
-        links = confirm(_count_collisions(_tiles(labelled, short_list, block_shingles), similarity))
+        crowd = scratch.store(_crowd(labelled, short_list, block_shingles))
+        bounded = _with_shared_sizes(labelled, scratch.store(_count_own_shingles(crowd, texts, similarity)), similarity)
+        links = confirm(_count_collisions(_tiles(bounded, short_list, block_shingles), similarity))
         downward = spokes.union(links).selectExpr("greatest(node, link) AS node", "least(node, link) AS link")
         return materialize(spread(_components(signed, nodes, settle_links(downward, "node"))), "components")
 
@@ -130,31 +138,73 @@ def _ask_hubs(prefixes: DataFrame, similarity: Similarity, short_list: int) -> D
     )
 
 
+def _crowd(prefixes: DataFrame, short_list: int, block_shingles: int) -> DataFrame:
+    """The nodes of the lists that hold more than a block beside their heaviest label."""
+    postings = prefixes.selectExpr("*", "inline(prefix)").where(f"n > {short_list}")
+    loads = postings.groupBy("token", "label").agg(*named(load=f"sum({_LOAD})"))
+    heavy = loads.groupBy("token").agg(*named(rest="sum(load) - max(load)")).where(f"rest > {block_shingles}")
+    return lookup(postings, heavy, ["token"], "left_semi").select("node", *corpus.TEXT_KEY).distinct()
+
+
+def _count_own_shingles(crowd: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """For every node of the `crowd`, `n_own`: the number of its shingles that no other node of the crowd has."""
+
+    def owners(batch: pa.RecordBatch) -> Iterator[dict]:
+        for rows in text_runs(batch["text"]):
+            sets = shingle_sets(batch["text"][rows], similarity.shingle_words)
+            shingle, first, n_holders = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+            holder = np.repeat(batch["node"][rows].to_numpy(), list(map(len, sets)))[first]
+            yield {"shingle": shingle.view(np.int64), "owner": pa.array(holder, mask=n_holders > 1)}
+
+    owned = crowd.selectExpr("node", "0 AS n")
+    if not crowd.isEmpty():
+        # Repeated rows make their shingles look shared, which only weakens the bound.
+        fetched = lookup(texts, broadcast_if_few(crowd), **_BY_TEXT)
+        shingles = corpus.map_batches(fetched.select("node", "text"), owners, "shingle bigint, owner bigint")
+        sole = shingles.groupBy("shingle").agg(*named(node="if(count(*) = 1, max(owner), NULL)"))
+        owned = owned.union(sole.where("node IS NOT NULL").selectExpr("node", "1"))
+    return owned.groupBy("node").agg(*named(n_own="sum(n)"))
+
+
+def _with_shared_sizes(prefixes: DataFrame, own: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add `n_shared`, the most shingles that a node has in common with any other of the crowd; null outside of it.
+
+    A node is `aloof` if that is too little for a link with a set of its own size, and so with any larger one.
+    """
+    bounded = prefixes.join(broadcast_if_few(own), "node", "left").withColumn("n_shared", F.expr("size - n_own"))
+    return bounded.withColumn("aloof", ~similarity.reached(F.nvl("n_shared", "size"), F.col("size"), F.col("size")))
+
+
 def _tiles(prefixes: DataFrame, short_list: int, block_shingles: int) -> DataFrame:
-    """Deal the postings of the prefixes to tiles, so that any two of a list with different labels meet in one.
+    """Deal the postings of the prefixes to tiles, so that any two of a list that may need a link meet in one.
 
-    A short list is a tile. In a long one, the heaviest label is the core, whose blocks need not meet each other.
-    Its other blocks come first, and meet every block. A list with a single label makes no tile.
+    A short list is a tile. A long one is cut into blocks of three kinds. Those of its heaviest label, the core, need
+    not meet each other, nor need those of the aloof nodes. The blocks of the rest come first, and meet every block.
+    A list with a single label makes no tile.
     """
     postings = prefixes.select("*", F.posexplode("prefix").alias("place", "list")).selectExpr(
-        "list.*", "node", "label", *corpus.TEXT_KEY, "size", "sketch", "slice(prefix.token, 1, place) AS earlier"
+        "list.*", *_POSTED, "aloof", "slice(prefix.token, 1, place) AS earlier"
     )
     short = postings.where(f"n <= {short_list}").select("*", *named(tile="token", side=str(BOTH)))
 
     crowded = postings.where(f"n > {short_list}")
-    loads = crowded.groupBy("token", "label").agg(*named(load=f"sum(size + {_NODE_SHINGLES})"))
+    loads = crowded.groupBy("token", "label").agg(*named(load=f"sum({_LOAD})", apart=f"sum(if(aloof, {_LOAD}, 0))"))
     layouts = loads.groupBy("token").agg(
         *named(
             core="max_by(label, (load, label))",
+            n_rest=f"ceil((sum(load - apart) - max_by(load - apart, (load, label))) / {block_shingles})",
+            n_aloof=f"ceil((sum(apart) - max_by(apart, (load, label))) / {block_shingles})",
             n_core=f"ceil(max(load) / {block_shingles})",
-            n_rest=f"ceil((sum(load) - max(load)) / {block_shingles})",
         )
     )
-    block = "if(label = core, n_rest + pmod(xxhash64(node), n_core), pmod(xxhash64(node), n_rest))"
-    met = "explode(sequence(0, n_rest + if(label = core, 0, n_core) - 1))"
+    first_alike = "CASE WHEN label = core THEN n_rest + n_aloof WHEN aloof THEN n_rest ELSE 0 END"
+    n_alike = "CASE WHEN label = core THEN n_core WHEN aloof THEN n_aloof ELSE n_rest END"
     tiled = (
-        lookup(crowded, layouts.where("n_rest > 0"), ["token"])
-        .select("*", *named(block=block, met=met))
+        lookup(crowded, layouts.where("n_rest + n_aloof > 0"), ["token"])
+        .select("*", *named(first_alike=first_alike, n_skipped=f"if(label = core OR aloof, {n_alike}, 0)"))
+        .withColumn("block", F.expr(f"first_alike + pmod(xxhash64(node), {n_alike})"))
+        .withColumn("turn", F.expr("explode(sequence(0, n_rest + n_aloof + n_core - n_skipped - 1))"))
+        .withColumn("met", F.expr("if(turn < first_alike, turn, turn + n_skipped)"))
         .withColumn("tile", F.expr("xxhash64(token, least(block, met), greatest(block, met))"))
         .withColumn("side", F.expr(f"CASE WHEN block = met THEN {BOTH} WHEN block < met THEN {LEFT} ELSE {RIGHT} END"))
     )
@@ -163,7 +213,7 @@ def _tiles(prefixes: DataFrame, short_list: int, block_shingles: int) -> DataFra
 
 def _count_collisions(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Requests: per tile, the nodes of the pairs with enough collisions. A pair is in the `partners` of one of them."""
-    postings = tiles.select("tile", "side", "node", "label", *corpus.TEXT_KEY, "size", "sketch", "earlier")
+    postings = tiles.select("tile", "side", *_POSTED, "earlier")
     return corpus.map_batches(
         postings.repartition("tile").sortWithinPartitions("tile", "side"),
         lambda batch: [count_collisions(batch, similarity)],
@@ -182,9 +232,8 @@ def _confirm(requests: DataFrame, texts: DataFrame, similarity: Similarity) -> D
 
         return whole_tiles(with_sets(batch[rows]) for batch in batches for rows in text_runs(batch["text"]))
 
-    by_text = {"keys": ["text_hash"], "nullable": ["doc_id"]}
-    wanted = lookup(texts, broadcast_if_few(requests.select(*corpus.TEXT_KEY)), how="left_semi", **by_text)
-    fetched = lookup(requests, wanted, **by_text).repartition("tile").dropDuplicates(["tile", "node"])
+    wanted = lookup(texts, broadcast_if_few(requests.select(*corpus.TEXT_KEY)), how="left_semi", **_BY_TEXT)
+    fetched = lookup(requests, wanted, **_BY_TEXT).repartition("tile").dropDuplicates(["tile", "node"])
     return corpus.map_batches(
         fetched.sortWithinPartitions("tile", "node"),
         lambda batch: [confirm_links(batch, similarity)],

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from peershelf import tuning
-from peershelf.llm import equivalent_sql
+from peershelf.llm import equivalent_sql, near_duplicates
 from peershelf.llm.list_merging import whole_tiles
 from peershelf.llm.minhash import Similarity, shingle_sets, signatures
 from peershelf.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
@@ -62,6 +62,22 @@ def test_crowds_chains_and_shared_passages_lose_no_link(corpus, tiling, monkeypa
     assert values(groups, "doc_id", "n_shingles", "component_id") == plain_groups(texts)
 
 
+def test_pages_of_one_template_cost_work_in_proportion_to_their_number(corpus, monkeypatch):
+    count_collisions, work = near_duplicates._count_collisions, []
+
+    def measured(tiles, similarity):
+        requests = count_collisions(tiles, similarity)
+        work.append([tiles.count(), *requests.selectExpr("count(*)", "sum(size(partners))").first()])
+        return requests
+
+    monkeypatch.setattr(near_duplicates, "_count_collisions", measured)
+    for n_pages in (2000, 4000):
+        pages = [f"{prose(170, 0)} {prose(30, seed)}" for seed in range(1, n_pages)]
+        groups = group_near_duplicates(corpus([*pages, f"{pages[7][:-100]} {prose(17, n_pages)}"]), PAIRS)
+        assert values(groups.where("NOT kept"), "doc_id", "component_id") == [(n_pages - 1, 7)]
+    assert (np.array(work[1]) <= 3 * np.array(work[0])).all() and work[1][2] < 4000
+
+
 def test_the_limit_is_inclusive_and_short_texts_are_one_shingle(corpus):
     texts = ["a b c d e f", "A b\tc d\n e", "p q r s t", "p q r s", "one", " ONE ", "one one", "É", "é"]
     assert values(group_near_duplicates(corpus(texts), PAIRS), "doc_id", "n_shingles", "component_id") == [
