@@ -2,16 +2,15 @@
 
 A vector is indexed by the signs of its rotated direction from the centre, packed into bits, and two scalars:
 its `radius`, and the `alignment` of the direction with its own code. The product of a query with the code,
-divided by the alignment, estimates their cosine without bias and with a known error. Only vectors whose lower
-bound can still reach a query's best are measured exactly, in the task that holds them.
+divided by the alignment, estimates their cosine without bias and with a known error.
 
-Every code is scanned for every query. Queries are broadcast in blocks of bounded size, and only the `k` best rows
-per query leave a task.
+A search takes two passes over the same `vector_tiles`. The first sees codes and scalars only. It adds up one table
+entry per byte of a code, and notes with one bit per query where the lower bound can still reach that query's best.
+The second fetches the vectors that any query has noted, and measures exactly those pairs.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +19,14 @@ from pyspark.sql import functions as F
 
 from peershelf.functions import named
 from peershelf.llm import corpus
+from peershelf.llm.vector_tiles import ALL_FINITE, TILE, Grid, as_matrix, map_tiles
+from peershelf.operators.joins import match
 from peershelf.sources.scratch import Scratch, materialize
 
-# Queries and codes compared at once, and the numbers in one step of exact measuring or in a sample.
-_TILE_QUERIES, _TILE_CODES, _STEP_NUMBERS = 256, 2048, 2**21
-
-_USABLE = """
-    vec_id IS NOT NULL AND exists(embedding, x -> x != 0)
-    AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity'))
-"""
+# Most queries of a tile, queries estimated at once, and the numbers in a sample or in one step of encoding.
+_BLOCK_QUERIES, _STEP_QUERIES, _STEP_NUMBERS = 4096, 32, 2**21
+# The signs that each value of a byte stands for.
+_BYTE_SIGNS = 2 * np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float32) - 1
 
 
 @dataclass(frozen=True)
@@ -44,7 +42,7 @@ class Quantiser:
         width = vectors.selectExpr("coalesce(max(size(embedding)), 1)").first()[0]
         most = max(1, min(sample_rows, _STEP_NUMBERS // width))
         sample = vectors.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(most).toArrow()["embedding"]
-        centre = np.median(_matrix(sample.combine_chunks(), width), axis=0) if len(sample) else np.zeros(width)
+        centre = np.median(as_matrix(sample, width), axis=0) if len(sample) else np.zeros(width)
         bits = -(-max(width, min_bits) // 64) * 64
         basis, _ = np.linalg.qr(np.random.default_rng(seed).standard_normal((bits, width)))
         return cls(centre, basis.T.astype(np.float32))
@@ -58,13 +56,28 @@ class Quantiser:
         return radius, (offsets / np.where(radius == 0, 1, radius)[:, None]).astype(np.float32) @ self.rotation
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 10, **search_options) -> DataFrame:
-    """For the rows whose `vec_id` meets the condition `is_query`, their `k` nearest other rows, as in `search`."""
+def nearest_neighbours(
+    vectors: DataFrame, is_query: str, k: int = 10, deviations: float = 2.2, tile_numbers: int = 2**22
+) -> DataFrame:
+    """The `k` nearest other rows of each row whose id meets the condition `is_query`: query_id, rank, vec_id, score.
+
+    The score is the Euclidean distance of the original vectors in double precision, and ties go to the lesser
+    `vec_id`. A query with fewer candidates gets them all, so empty tables give no rows. `usable_vectors` tells which
+    rows take part; other columns are ignored. Bounds lie `deviations` standard errors to either side of an estimate,
+    and one side of a tile holds at most about `tile_numbers` components.
+    """
     with Scratch(vectors.sparkSession, "vectors") as scratch:
         usable = scratch.store(usable_vectors(vectors))
         quantiser = Quantiser.fit(usable)
         index = scratch.store(build_index(usable, quantiser))
-        return search(index, index.where(is_query), quantiser, k, **search_options)
+        queries = scratch.store(usable.where(is_query).selectExpr("vec_id AS query_id", "embedding AS query"))
+
+        # Large shards give tight bounds, so it is the queries that are cut up to keep all cores busy.
+        side = max(tile_numbers // len(quantiser.centre), 1)
+        n_queries, n_cores = queries.count(), vectors.sparkSession.sparkContext.defaultParallelism
+        grid = Grid.covering(index.count(), side, n_queries, min(side, _BLOCK_QUERIES, n_queries // n_cores + 1))
+        survivors = scratch.store(scan_codes(index, queries, quantiser, grid, k, deviations))
+        return materialize(rerank(survivors, usable, queries, quantiser, grid, k), "neighbours")
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -73,137 +86,104 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     Those without an id, and vectors that are null, zero or hold a null or non-finite number, do not. Of several
     rows with one id, the least vector counts. A vector shorter than the others is read as padded with zeros.
     """
-    usable = vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding").where(_USABLE)
+    rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding")
+    usable = rows.where(f"vec_id IS NOT NULL AND exists(embedding, x -> x != 0) AND {ALL_FINITE}")
     return usable.groupBy("vec_id").agg(*named(embedding="min(embedding)"))
 
 
 def build_index(vectors: DataFrame, quantiser: Quantiser) -> DataFrame:
-    """Add `code`, `radius` and `alignment` to every one of the `usable_vectors`."""
+    """`vec_id`, `code`, `radius` and `alignment` of every one of the `usable_vectors`."""
     width, bits = quantiser.rotation.shape
 
     def encode(batch: pa.RecordBatch) -> Iterator[dict]:
-        for rows in _tiles(batch, _TILE_CODES):
-            radius, direction = quantiser.polar(_matrix(rows["embedding"], width))
+        for rows in pa.Table.from_batches([batch]).to_batches(_STEP_NUMBERS // bits + 1):
+            radius, direction = quantiser.polar(as_matrix(rows["embedding"], width))
             yield {
                 "vec_id": rows["vec_id"],
-                "embedding": rows["embedding"],
                 "code": [code.tobytes() for code in np.packbits(direction > 0, axis=1)],
                 "radius": radius,
                 "alignment": np.abs(direction).sum(axis=1) / np.float32(bits**0.5),
             }
 
-    embedding = dict(vectors.dtypes)["embedding"]
-    columns = f"vec_id bigint, embedding {embedding}, code binary, radius double, alignment float"
-    return corpus.map_batches(vectors, encode, columns)
+    return corpus.map_batches(vectors, encode, "vec_id bigint, code binary, radius double, alignment float")
 
 
-def search(
-    index: DataFrame,
-    queries: DataFrame,
-    quantiser: Quantiser,
-    k: int = 10,
-    deviations: float = 3.0,
-    block_bytes: int = 32 * 2**20,
+def scan_codes(
+    index: DataFrame, queries: DataFrame, quantiser: Quantiser, grid: Grid, k: int, deviations: float
 ) -> DataFrame:
-    """Each query's `k` nearest rows of `index` other than its own id: query_id, rank, vec_id and score.
+    """Per tile, the `vec_id` of each row that is `wanted`: a bit for each of the tile's queries, in id order.
 
-    The score is the Euclidean distance of the original vectors in double precision, and ties go to the lesser
-    `vec_id`. A query with fewer candidates gets them all, so empty tables give no rows. Bounds are `deviations`
-    standard errors wide; at 3, a neighbour on the very edge of the list is missed about once in 700 times.
+    A query wants the rows whose lower bound does not exceed its `k`-th least upper bound.
     """
-    width, bits = quantiser.rotation.shape
-
-    def search_block(block: pa.Table) -> DataFrame:
-        shared = corpus.PerWorker(index.sparkSession, lambda table: table.combine_chunks().to_batches(), block)
-
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tiles = (rows for batch in shared.get() for rows in _tiles(batch, _TILE_QUERIES))
-            shortlists = [Shortlists(rows, quantiser, k) for rows in tiles]
-            for batch in batches:
-                for rows in _tiles(batch, _TILE_CODES):
-                    codes = Codes(rows, width, deviations)
-                    for shortlist in shortlists:
-                        shortlist.consider(codes)
-            yield from (shortlist.rows() for shortlist in shortlists)
-
-        found = index.mapInArrow(scan, "query_id bigint, vec_id bigint, score double")
-        rank = "row_number() OVER (PARTITION BY query_id ORDER BY score, vec_id) AS rank"
-        stored = materialize(found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}"), "neighbours")
-        shared.release()
-        return stored
 
-    query_bytes = str(16 * width + 4 * bits + 24 * k)
-    blocks = corpus.blocks(queries.select("vec_id", "embedding"), ["vec_id"], query_bytes, block_bytes)
-    return reduce(DataFrame.unionByName, map(search_block, blocks))
+    def scan(shard: pa.Table, block: pa.Table) -> dict:
+        codes, ids, query_ids = Codes(shard, deviations), shard["vec_id"].to_numpy(), block["query_id"].to_numpy()
+        radius, direction = quantiser.polar(as_matrix(block["query"], len(quantiser.centre)))
+        last, wanted = min(k, len(ids)) - 1, []
+        for step in (slice(start, start + _STEP_QUERIES) for start in range(0, len(query_ids), _STEP_QUERIES)):
+            lower, upper = codes.bounds(radius[step], direction[step])
+            own = query_ids[step, None] == ids
+            upper[own] = np.inf
+            upper.partition(last)
+            wanted.append(np.packbits((lower <= upper[:, last, None] * (1 + 1e-9)) & ~own, axis=0))
+        wanted = np.vstack(wanted).T
+        rows = np.flatnonzero(wanted.any(axis=1))
+        return {name: shard[name].take(rows) for name in (*TILE, "vec_id")} | {"wanted": list(map(bytes, wanted[rows]))}
+
+    columns = "shard int, block int, vec_id bigint, wanted binary"
+    return map_tiles(grid.deal_rows(index), grid.deal_queries(queries), scan, columns)
+
+
+def rerank(
+    survivors: DataFrame, vectors: DataFrame, queries: DataFrame, quantiser: Quantiser, grid: Grid, k: int
+) -> DataFrame:
+    """Each query's `k` nearest among the `survivors` of `scan_codes` that it wants, by their exact distance."""
+    width = len(quantiser.centre)
+
+    def measure(shard: pa.Table, block: pa.Table) -> dict:
+        ids, wanted = shard["vec_id"].to_numpy(), _as_bytes(shard["wanted"])
+        fetched, nearest, scores = as_matrix(shard["embedding"], width), [], []
+        for at, query in enumerate(as_matrix(block["query"], width)):
+            rows = np.flatnonzero(wanted[:, at // 8] & (128 >> at % 8))
+            distances = np.sqrt(np.square(fetched[rows] - query).sum(axis=1))
+            best = np.argsort(distances, kind="stable")[:k]
+            nearest.append(ids[rows[best]])
+            scores.append(distances[best])
+        query_ids = np.repeat(block["query_id"].to_numpy(), list(map(len, nearest)))
+        return {"query_id": query_ids, "vec_id": np.concatenate(nearest), "score": np.concatenate(scores)}
+
+    columns = "query_id bigint, vec_id bigint, score double"
+    found = map_tiles(match(survivors, vectors, ["vec_id"]), grid.deal_queries(queries), measure, columns)
+    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score, vec_id) AS rank"
+    return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
 
 
 class Codes:
-    """A tile of index rows, unpacked for matrix products."""
-
-    def __init__(self, rows: pa.RecordBatch, width: int, deviations: float):
-        packed = np.frombuffer(b"".join(rows["code"].to_pylist()), np.uint8).reshape(rows.num_rows, -1)
-        signs, alignment = 2 * np.unpackbits(packed, axis=1).astype(np.float32) - 1, rows["alignment"].to_numpy()
-        bits = signs.shape[1]
-        self.ids = rows["vec_id"].to_numpy()
-        self.vectors = _matrix(rows["embedding"], width)
+    """The packed codes and the scalars of some index rows."""
+
+    def __init__(self, rows: pa.Table, deviations: float):
+        self._bytes, alignment = _as_bytes(rows["code"]), rows["alignment"].to_numpy()
+        bits = 8 * self._bytes.shape[1]
         self._radius = rows["radius"].to_numpy()
-        self._estimators = signs.T / (alignment * bits**0.5)
+        self._scale = alignment * bits**0.5
         self._error = deviations * np.sqrt(np.maximum(1 - alignment**2, 0) / (bits - 1)) / alignment
 
     def bounds(self, radius: np.ndarray, direction: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Lower and upper bounds on the squared distance of each query (row) to each vector (column)."""
-        versine = 1 - direction @ self._estimators
+        versine = 1 - self._products(direction) / self._scale
         radial, scale = np.subtract.outer(radius, self._radius) ** 2, 2 * np.outer(radius, self._radius)
         lower, upper = (radial + scale * np.maximum(versine + side * self._error, 0) for side in (-1, 1))
         return lower, upper
 
+    def _products(self, direction: np.ndarray) -> np.ndarray:
+        """Each query's product with each code's signs, from a table of its products with every value of every byte."""
+        tables = _BYTE_SIGNS @ direction.T.reshape(-1, 8, len(direction))
+        # Few enough codes at a time for their sums to stay in the processor's cache.
+        steps = np.array_split(self._bytes, len(self._bytes) // 2048 + 1)
+        sums = [sum(table.take(byte, axis=0) for table, byte in zip(tables, step.T)) for step in steps]
+        return np.ascontiguousarray(np.vstack(sums).T)
+
 
-class Shortlists:
-    """The best vectors so far for a tile of queries. `n_measured` counts the exact distances taken."""
-
-    def __init__(self, queries: pa.RecordBatch, quantiser: Quantiser, k: int):
-        self._k = k
-        self._ids = queries["vec_id"].to_numpy()
-        self._vectors = _matrix(queries["embedding"], len(quantiser.centre))
-        self._polar = quantiser.polar(self._vectors)
-        self._worst = np.full(queries.num_rows, np.inf)
-        self._best = np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64)
-        self.n_measured = 0
-
-    def consider(self, codes: Codes) -> None:
-        """Measure the vectors that may beat both a query's `k`-th best and the `k`-th upper bound of the tile."""
-        lower, upper = codes.bounds(*self._polar)
-        own = self._ids[:, None] == codes.ids
-        reach = self._worst**2
-        if len(codes.ids) > self._k:
-            reach = np.minimum(reach, np.partition(np.where(own, np.inf, upper), self._k - 1)[:, self._k - 1])
-        query, row = np.nonzero((lower <= reach[:, None] * (1 + 1e-9)) & ~own)
-        step = max(1, _STEP_NUMBERS // self._vectors.shape[1])
-        for at in range(0, len(query), step):
-            self._measure(query[at : at + step], codes, row[at : at + step])
-
-    def rows(self) -> pa.RecordBatch:
-        query, score, vec_id = self._best
-        return pa.record_batch({"query_id": self._ids[query], "vec_id": vec_id, "score": score})
-
-    def _measure(self, query: np.ndarray, codes: Codes, row: np.ndarray) -> None:
-        self.n_measured += len(row)
-        score = np.sqrt(np.square(self._vectors[query] - codes.vectors[row]).sum(axis=1))
-        close, measured = score <= self._worst[query], (query, score, codes.ids[row])
-        query, score, vec_id = (np.append(old, new[close]) for old, new in zip(self._best, measured))
-        order = np.lexsort((vec_id, score, query))
-        place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
-        kept, last = order[place < self._k], order[place == self._k - 1]
-        self._best = query[kept], score[kept], vec_id[kept]
-        self._worst[query[last]] = score[last]
-
-
-def _tiles(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(start, size) for start in range(0, batch.num_rows, size))
-
-
-def _matrix(embeddings: pa.ListArray, width: int) -> np.ndarray:
-    """The vectors as rows of doubles, padded with zeros."""
-    matrix = np.zeros((len(embeddings), width))
-    matrix[np.arange(width) < embeddings.value_lengths().to_numpy()[:, None]] = embeddings.flatten().to_numpy()
-    return matrix
+def _as_bytes(values: pa.ChunkedArray) -> np.ndarray:
+    """Binary values of one length as the rows of a matrix."""
+    return np.frombuffer(b"".join(values.to_pylist()), np.uint8).reshape(len(values), -1)

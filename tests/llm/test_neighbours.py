@@ -4,9 +4,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from peershelf.llm.neighbours import Codes, Quantiser, Shortlists, build_index, nearest_neighbours
+from peershelf.llm.neighbours import Codes, Quantiser, build_index, nearest_neighbours, scan_codes
 from peershelf.llm.queries import embedding_neighbours
-from tests.compare import values
+from peershelf.llm.vector_tiles import Grid
+from peershelf.sources.scratch import materialize
+from tests.compare import plan_of, values
 
 VECTOR = "vec_id bigint, embedding array<float>"
 
@@ -38,10 +40,10 @@ def test_the_report_finds_the_true_neighbours(spark, data_dir, corpus_sql):
     assert recall_of(embedding_neighbours(spark, data_dir), brute_force(vectors, range(0, len(vectors), 100))) >= 0.98
 
 
-def test_recall_holds_over_several_blocks_and_with_a_third_of_the_rows_alike(frame):
+def test_recall_holds_over_several_tiles_and_with_a_third_of_the_rows_alike(frame):
     vectors = clustered(6000, 40)
     vectors[::3] = vectors[0]
-    found = nearest_neighbours(frame(VECTOR, enumerate(vectors.tolist())), "vec_id % 100 = 0", block_bytes=50_000)
+    found = nearest_neighbours(frame(VECTOR, enumerate(vectors.tolist())), "vec_id % 100 = 0", tile_numbers=50_000)
     assert recall_of(found, brute_force(vectors, range(0, 6000, 100))) >= 0.99
     assert values(found.where("query_id = 300"), "rank", "vec_id") == list(enumerate(range(0, 30, 3), 1))
 
@@ -50,17 +52,19 @@ def test_bounds_hold_and_spare_most_exact_distances(frame):
     vectors = clustered(4000, 96)
     rows = frame(VECTOR, enumerate(vectors.tolist()))
     quantiser = Quantiser.fit(rows)
-    (index,) = build_index(rows, quantiser).toArrow().sort_by("vec_id").combine_chunks().to_batches()
+    stored = materialize(build_index(rows, quantiser), "index")
+    index = stored.toArrow().sort_by("vec_id")
     assert pa.compute.binary_length(index["code"]).unique().to_pylist() == [32]
 
-    codes = Codes(index, 96, deviations=3.0)
+    codes = Codes(index, deviations=3.0)
     lower, upper = codes.bounds(*quantiser.polar(vectors[:20].astype(float)))
     exact = ((vectors[:20, None].astype(float) - vectors) ** 2).sum(axis=2)
     assert ((lower <= exact) & (exact <= upper)).mean() > 0.995
 
-    shortlists = Shortlists(index[:20], quantiser, 10)
-    shortlists.consider(codes)
-    assert shortlists.n_measured < 0.1 * exact.size
+    queries = materialize(rows.where("vec_id < 20").toDF("query_id", "query"), "queries")
+    survivors = scan_codes(stored, queries, quantiser, Grid(1, 2), k=10, deviations=3.0)
+    assert "embedding" not in plan_of(survivors, "formatted")
+    assert sum(int.from_bytes(bits).bit_count() for bits in values(survivors, "wanted")) < 0.1 * exact.size
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_lesser_id(frame):
