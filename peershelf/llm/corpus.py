@@ -31,16 +31,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return rows
 
 
-def keep_batches_small(spark: SparkSession) -> None:
-    """Bound the batches that go to Python by bytes, unless the session has a bound of its own.
-
-    Ten thousand texts are tens of megabytes, of which the JVM and the worker each hold several copies.
-    """
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, 2 * RUN_BYTES)
-
-
 def unused_name() -> str:
     """A name for a working column that no input has."""
     return f"work_{uuid4().hex}"
@@ -80,7 +70,6 @@ def map_batches(
                 # A worker outlives its task, and Arrow's pool would otherwise stay at its largest size.
                 pa.default_memory_pool().release_unused()
 
-    keep_batches_small(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 

@@ -48,6 +48,7 @@ def find_overlaps(
 
     A null or empty text has no words. A text longer than `shard_bytes` is still indexed whole. An item without
     an id hits words but is not listed. Rows with the same id, which may be null, and the same text are reported once.
+    No documents give no rows, an empty benchmark hits nothing, and other columns of either table are ignored.
     """
     items = benchmark.selectExpr("string(item_id) AS item_id", "binary(text) AS text").where("text IS NOT NULL")
     item_bytes = "length(text) + coalesce(length(item_id), 0) + 8"

@@ -72,7 +72,8 @@ def strip_common_lines(docs: DataFrame, min_docs: int = 10, **options) -> DataFr
 
     Texts are split at line feeds. A key that is not blank and occurs in at least `min_docs` documents loses all
     its lines everywhere. A null or empty text is one empty line. Every row counts as a document, also a repeated
-    one or one without an id. The options are those of `with_stripped_lines`.
+    one or one without an id. Texts and lines of any length are read whole, an empty table gives no rows, and other
+    columns are ignored. The options are those of `with_stripped_lines`.
     """
     stripped = with_stripped_lines(docs.select("doc_id", "text"), "stripped", min_docs, **options)
     return stripped.selectExpr("doc_id", "stripped.n_lines", "stripped.n_dropped", "string(stripped.text) AS text")

@@ -33,7 +33,7 @@ def token_pieces(
 
     Per piece: doc_id, `piece` (from 0), `start` (ids of the document before it), `length`, `ids` (little-endian
     uint32) and their checksum `ids_crc32`. A null or empty text is `end_id` alone. Every row is encoded, also a
-    repeated one or one without an id.
+    repeated one or one without an id; its other columns are ignored.
     """
     encoder = share_encoder(docs.sparkSession, tokenizer_path)
 
@@ -63,7 +63,7 @@ def pack(pieces: DataFrame, capacity: int = CONTEXT_TOKENS, **plan_options) -> D
     """Add `sequence_id` and `offset`, both gapless from 0, to the `token_pieces`, with or without their `ids`.
 
     Pieces of equal length are placed in the order of a hash, so the result depends on no partitioning and
-    neighbours in the corpus are spread. No pieces give no rows.
+    neighbours in the corpus are spread. No pieces give no rows. Other columns stay as they are, whatever their names.
     """
     spark = pieces.sparkSession
     pieces = materialize(pieces, "pieces")
@@ -76,9 +76,10 @@ def pack(pieces: DataFrame, capacity: int = CONTEXT_TOKENS, **plan_options) -> D
 
     # The size of a plan is bounded by the capacity, whatever the size of the corpus.
     places = F.broadcast(spark.createDataFrame(_places(plan_packing(histogram, **plan_options))))
-    placed = _ranked_within_length(pieces, histogram).join(places, "length")
+    rows = pieces.drop("sequence_id", "offset").selectExpr("struct(*) AS row", "doc_id", "piece", "length", "ids_crc32")
+    placed = _ranked_within_length(rows, histogram).join(places, "length")
     return placed.where("rank >= first_rank AND rank < end_rank").select(
-        *pieces.columns,
+        "row.*",
         *named(
             sequence_id="first_sequence + (rank - first_rank) DIV times",
             offset="first_offset + (rank - first_rank) % times * length",

@@ -17,7 +17,8 @@ def length_histogram(docs: DataFrame, tokenizer_path: str | None = None) -> Data
     """`n_docs` for each encoded length `n_tokens` that occurs.
 
     Whole texts are encoded, without special tokens. Null and empty texts have length 0, and every row counts,
-    repeated or not. Histograms of parts of a corpus can be stacked and passed to `context_limits` together.
+    repeated or not; its other columns are ignored. Histograms of parts of a corpus can be stacked and passed to
+    `context_limits` together.
     """
     encoder = share_encoder(docs.sparkSession, tokenizer_path)
     lengths = corpus.map_texts(

@@ -1,10 +1,13 @@
 """Each stage of the pipeline acts on what it is for, and leaves the rest alone."""
 
+from collections import defaultdict
+from pathlib import Path
+
 import numpy as np
 import pytest
 
 import corpus_pipeline
-from peershelf.sources.scratch import materialize
+from peershelf.sources.scratch import materialize, shared_folder
 from tests.compare import values
 from tests.llm.made_up import edited, prose
 
@@ -14,7 +17,8 @@ QUESTION = prose(25, 1000)
 JUNK = {number: prose(200, number).upper().replace(" ", "### ") for number in range(100, 130)}
 COPIES = {200: CLEAN[1], 201: edited(CLEAN[2], 1, 0)}
 LEAK = {300: f"{prose(100, 300)} {QUESTION} {prose(100, 301)}"}
-ODD = {400: None, 401: "", None: prose(200, 402)}
+BLANK = {400: None, 401: ""}
+ODD = {None: prose(200, 402), 403: prose(300_000, 403)}
 
 
 @pytest.fixture(scope="module")
@@ -22,7 +26,7 @@ def folder(frame, corpus, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("corpus")
     footed = {number: f"{text}\n{prose(6, 2000)}" if number % 2 else text for number, text in CLEAN.items()}
     tables = {
-        "documents": corpus([*(footed | JUNK | COPIES | LEAK | ODD).items(), (4, CLEAN[4])]),
+        "documents": corpus([*(footed | JUNK | COPIES | LEAK | BLANK | ODD).items(), (4, CLEAN[4])]),
         "labels": frame("doc_id bigint, quality int", [(number, int(number in CLEAN)) for number in CLEAN | JUNK]),
         "benchmark": frame("item_id bigint, text string", [(0, QUESTION)]),
     }
@@ -38,14 +42,20 @@ def test_every_stage_removes_its_own_cases(spark, folder):
         assert kept.dtypes == docs.dtypes
         gone.append(set(values(docs, "doc_id")) - set(values(kept, "doc_id")))
         docs = kept
-    assert gone == [set(JUNK), set(), set(COPIES), set(LEAK)]
+    assert gone == [set(JUNK | BLANK), set(), set(COPIES), set(LEAK)]
     assert docs.count() == len(CLEAN | ODD) and dict(values(docs, "doc_id", "text")) == CLEAN | ODD
 
 
-def test_a_run_packs_exactly_the_clean_texts(spark, folder, plain_ids):
-    pieces = values(corpus_pipeline.run(spark, folder), "doc_id", "ids")
-    packed = {doc_id: np.frombuffer(ids, "<u4").tolist() for doc_id, ids in pieces}
+def test_a_run_packs_exactly_the_clean_texts_and_leaves_nothing_else_behind(spark, folder, plain_ids):
+    plain, batch_size = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    plain.conf.unset(batch_size)
+    stored_before = set(Path(shared_folder(spark)).iterdir())
+    packed = defaultdict(list)
+    for doc_id, _, ids in values(corpus_pipeline.run(plain, folder), "doc_id", "piece", "ids"):
+        packed[doc_id] += np.frombuffer(ids, "<u4").tolist()
     assert packed == {doc_id: [*plain_ids(text), 0] for doc_id, text in (CLEAN | ODD).items()}
+    assert len(set(Path(shared_folder(spark)).iterdir()) - stored_before) == 1
+    assert plain.conf.get(batch_size, None) is None
 
 
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES))

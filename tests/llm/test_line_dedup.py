@@ -1,5 +1,8 @@
 """The minimal perfect hash, and the removal of common lines with the index broadcast or distributed."""
 
+from collections import Counter
+from random import Random
+
 import numpy as np
 import pytest
 
@@ -65,3 +68,20 @@ def test_odd_rows_and_a_very_long_text_keep_their_columns(corpus, way):
 def test_an_empty_corpus_and_an_empty_index(corpus, way):
     assert remove_common_lines(corpus([]), **way).isEmpty()
     assert values(strip_common_lines(corpus(["a\n\nb"]), 1, **way), "n_dropped") == [2]
+
+
+@both_ways
+def test_removal_equals_plain_counting(corpus, way):
+    def key(line: str) -> str:
+        return line.strip().lower()
+
+    def line() -> str:
+        return random.choice(["{}", " {}\r", "\t{}", "", "Line {}", "line {}"]).format(int(random.paretovariate(0.4)))
+
+    random = Random(8)
+    docs = [[line() for _ in range(random.randint(1, 9))] for _ in range(400)]
+    holders = Counter(seen for lines in docs for seen in set(map(key, lines)) if seen)
+    kept = [[line for line in lines if holders[key(line)] < 10] for lines in docs]
+    expected = [(n, len(docs[n]) - len(lines), "\n".join(lines)) for n, lines in enumerate(kept)]
+    stripped = strip_common_lines(corpus(map("\n".join, docs)), **way)
+    assert values(stripped, "doc_id", "n_dropped", "text") == expected

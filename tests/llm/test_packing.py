@@ -2,6 +2,7 @@
 
 import zlib
 from collections import Counter
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -46,6 +47,19 @@ def test_configurations_reach_the_optimum_where_best_fit_alone_does_not():
     assert count(plan_packing(histogram)) == 9000
 
 
+@given(st.lists(st.integers(1, 30), min_size=1, max_size=7))
+@settings(max_examples=150, deadline=None, database=None, derandomize=True)
+def test_a_plan_is_within_one_sequence_of_trying_every_order(lengths):
+    def filled_in_turn(order) -> int:
+        n_sequences, room = 0, 0
+        for length in order:
+            n_sequences, room = (n_sequences, room - length) if length <= room else (n_sequences + 1, 30 - length)
+        return n_sequences
+
+    fewest = min(map(filled_in_turn, set(permutations(lengths))))
+    assert fewest <= count(plan_packing(np.bincount(lengths, minlength=31))) <= fewest + 1
+
+
 def test_billions_of_pieces_are_packed_close_to_the_bound():
     lengths = np.random.default_rng(0).lognormal(6.3, 1, 100_000).astype(int) % 2048 + 1
     histogram = np.bincount(lengths, minlength=2049) * 100_000
@@ -87,6 +101,14 @@ def test_places_do_not_depend_on_the_partitioning(corpus):
     assert_same_rows(*(pack(token_pieces(rows, 32), 32) for rows in (docs, docs.repartition(5))))
 
 
+def test_columns_of_the_caller_survive_whatever_their_names(corpus):
+    own = ["rank", "bucket", "times", "row"]
+    pieces = token_pieces(corpus(["a", "b c"])).selectExpr("*", *(f"'mine' AS {name}" for name in [*own, "offset"]))
+    placed = pack(pieces)
+    assert placed.columns == [*pieces.columns[:-1], "sequence_id", "offset"]
+    assert values(placed, *own, "sequence_id") == [(*["mine"] * 4, 0)] * 2
+
+
 def test_an_empty_corpus_and_pieces_that_cannot_fit(corpus):
     assert pack(token_pieces(corpus([]))).isEmpty()
     with pytest.raises(ValueError, match="1 to 4 tokens"):

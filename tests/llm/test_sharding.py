@@ -36,6 +36,32 @@ def test_the_report_deals_all_documents_evenly(spark, data_dir, corpus_sql):
     assert_runs_of_the_curve(found)
 
 
+def plain_hilbert_index(x: int, y: int, bits: int) -> int:
+    """By recursion into the quadrant that holds the cell."""
+    if not bits:
+        return 0
+    half = 1 << bits - 1
+    quadrant, x, y = [[0, 1], [3, 2]][x // half][y // half], x % half, y % half
+    turned = [(y, x), (x, y), (x, y), (half - 1 - y, half - 1 - x)][quadrant]
+    return quadrant * half**2 + plain_hilbert_index(*turned, bits - 1)
+
+
+def test_shards_equal_a_plain_quantise_sort_and_cut(frame):
+    columns = np.random.default_rng(3).geometric([[0.3], [0.01]], (2, 500))
+    cells = [[8 * ((column < value).sum() + (column <= value).sum()) // 500 for value in column] for column in columns]
+    order = sorted(range(500), key=lambda row: plain_hilbert_index(cells[0][row], cells[1][row], 4))
+    docs = frame("doc_id bigint, x bigint, y bigint", zip(range(500), *columns.tolist()))
+    found = values(with_shards(docs, ["x", "y"], 7, bits=4), "shard", "slot", "doc_id")
+    assert [(shard, doc_id) for shard, _, doc_id in found] == [(7 * at // 500, row) for at, row in enumerate(order)]
+
+
+def test_the_report_counts_a_null_text_like_an_empty_one(spark, corpus, tmp_path):
+    docs = corpus([None, "", "é"]).selectExpr("doc_id", "text", "string(NULL) AS lang", "'web' AS source")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(0, 1, 0), (1, 1, 0), (2, 3, zlib.crc32("é".encode()))]
+    assert values(hilbert_shards(spark, str(tmp_path)), "doc_id", "size", "text_crc32") == expected
+
+
 def test_a_filter_on_any_dimension_skips_most_written_shards(spark, tmp_path):
     skewed, textual = "exp(pmod(hash(id), 1000) / 50) AS x", "string(hash(id, 1)) AS y"
     docs = spark.range(20_000).selectExpr("id AS doc_id", skewed, textual)

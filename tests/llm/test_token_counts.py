@@ -96,8 +96,8 @@ def test_every_limit_agrees_with_truncating_each_document(spark, data_dir, corpu
 def test_odd_rows_count_and_histograms_can_be_stacked(corpus):
     histogram = length_histogram(corpus([(1, None), (2, ""), (None, "a a"), (4, "a"), (4, "a"), (5, "a " * 1_500_000)]))
     assert values(histogram, "n_tokens", "n_docs") == [(0, 2), (1, 2), (2, 1), (1_500_000, 1)]
-    short = histogram.where("n_tokens < 3")
-    assert values(context_limits(short.union(short)), "context_limit", "tokens_kept") == [(0, 0), (1, 6), (2, 8)]
+    limits = context_limits(histogram.union(histogram)).where("context_limit NOT BETWEEN 3 AND 1499999")
+    assert values(limits, "context_limit", "tokens_kept") == [(0, 0), (1, 8), (2, 12), (1_500_000, 3_000_008)]
 
 
 def test_an_empty_corpus_has_no_limits(corpus):
