@@ -4,9 +4,13 @@
 
 The input folder holds `documents`, `labels` and `benchmark` as Parquet. Every stage takes the session, all that
 the stage before it kept, and that folder. All but the last return the columns of `documents`.
+
+Every stage reads whole texts, however long, and gives no rows for an empty table. Further columns, whatever their
+names, pass through the first four stages unchanged and are left out by the last.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,34 +22,40 @@ from peershelf.llm.near_duplicates import drop_near_duplicates
 from peershelf.llm.packing import assemble_sequences, pack, token_pieces
 from peershelf.llm.quality import fit_quality, keep_good
 from peershelf.llm.queries import HELD_OUT, MIN_QUALITY
-from peershelf.session import start_session
+from peershelf.session import recommended, start_session
 from peershelf.sources.scratch import Passes
 
+_SMALL_BATCHES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the compression classifier rejects. Null and empty texts score as passable ones."""
+    """Drop the documents that the compression classifier rejects. Null and blank texts go, and copies fare alike."""
     model = fit_quality(docs, read_table(spark, sf_dir, "labels").where(f"NOT {HELD_OUT}"))
     return keep_good(docs, model, MIN_QUALITY)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that ten or more rows share. Every row stays, and a null text stays null."""
-    return remove_common_lines(docs, min_docs=10)
+    with recommended(spark, _SMALL_BATCHES):
+        return remove_common_lines(docs, min_docs=10)
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of near duplicates, once. Texts without words are in no group."""
-    return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
+    with recommended(spark, _SMALL_BATCHES):
+        return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that share ten consecutive words with a benchmark item. Texts without words stay."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window=10)
+    with recommended(spark, _SMALL_BATCHES):
+        return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window=10)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each piece with its place in a sequence of 2048 tokens and its `ids`. An empty text is one end token."""
-    placed = pack(token_pieces(docs))
+    with recommended(spark, _SMALL_BATCHES):
+        placed = pack(token_pieces(docs))
     return placed.select(*placed.drop("ids").columns, "ids")
 
 
@@ -59,10 +69,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to shared storage and read again by the next."""
+    """Apply the stages to `documents`. Each result is written to shared storage and read again by the next.
+
+    All else that a stage has stored, and the result before it, is released as soon as that is done.
+    """
     results, docs = Passes("corpus"), read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = results.store(stage(spark, docs, sf_dir))
+        docs = results.run(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
