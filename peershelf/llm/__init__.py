@@ -2,5 +2,5 @@
 
 Operators take and return DataFrames. A corpus is any DataFrame with an integer `doc_id` and a string `text`.
 Reports hold only the columns they name, and filters return exactly the columns they were given, so further
-columns of any name are safe. `queries` applies each operator to a folder of tables.
+columns of any name are safe. `queries` applies operators to a folder of tables.
 """

@@ -1,68 +1,72 @@
 """A SentencePiece vocabulary of the merge type (BPE), applied to batches of texts (Kudo and Richardson, 2018)."""
 
 import re
-from array import array
 from collections.abc import Mapping, Sequence
-from heapq import heapify, heappop, heappush
-from operator import add
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
+from peershelf.llm.agenda import WORD_START, PairTable, merge_word
 from peershelf.llm.words import bounds_of
 
-# How a space is spelt in normalised text and in pieces.
+# How the library spells a space in normalised text and in pieces. Here it is a plain space again.
 _SPACE = "▁"
-_WORD, _WHOLE_TEXT = re.compile(f"{_SPACE}*+[^{_SPACE}]+|{_SPACE}+"), re.compile(".+", re.DOTALL)
+_WORD = re.compile(" *[^ ]*")
+# Longer words would keep a whole batch merging for too many steps.
+_SHORT_WORD = 40
 # A worker forgets its words once they have this many characters together.
-_MEMORY_CHARS = 6_000_000
+_MEMORY_CHARS = 5_000_000
 # Neither byte occurs in UTF-8. The first stands for a control piece while a text is put together.
 _CONTROL_MARK, _INVALID_BYTE = b"\xff", b"\xfe"
 _ESCAPED_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�") | {0xDC00 + _CONTROL_MARK[0]: ""}
 
 
-def merge_by_agenda(word: str, priority: Mapping[str, float]) -> list[str]:
-    """Merge adjacent symbols for as long as two spell a piece: the least `priority` first, and of those the leftmost.
-
-    A symbol is kept at the position of its first character. Entries that a merge has made stale stay on the agenda
-    and are skipped when their turn comes, so a word of n characters takes n log n steps.
-    """
-    symbols, before = [*word, ""], list(range(-1, len(word)))
-    agenda = [(priority[pair], left, pair) for left, pair in enumerate(map(add, word, word[1:])) if pair in priority]
-    heapify(agenda)
-    while agenda:
-        _, left, pair = heappop(agenda)
-        right, after = left + len(symbols[left]), left + len(pair)
-        if symbols[right] and right + len(symbols[right]) == after:
-            symbols[left], symbols[right], before[after] = pair, "", left
-            if left and (grown := symbols[before[left]] + pair) in priority:
-                heappush(agenda, (priority[grown], before[left], grown))
-            if symbols[after] and (grown := pair + symbols[after]) in priority:
-                heappush(agenda, (priority[grown], left, grown))
-    return list(filter(None, symbols))
-
-
-class _WordIds(dict):
-    """The packed ids of words, merged when first asked for. `fresh` lists the words merged since it was cleared."""
-
-    def __init__(self, piece_ids: Mapping[str, int], priority: Mapping[str, float], byte_ids: Sequence[int]):
-        self._packed = {piece: array("i", [number]).tobytes() for piece, number in piece_ids.items()}
-        self._priority, self._byte_ids, self._n_chars = priority, byte_ids, 0
+class WordMemory:
+    """The packed ids of the words met so far. `fresh` lists those that the last lookup had to merge."""
+
+    def __init__(self, piece_ids: Mapping[str, int], scores: Mapping[str, float], byte_ids: Sequence[int]):
+        self._piece_ids, self._scores, self._byte_ids = piece_ids, scores, byte_ids
+        self._pairs = PairTable(piece_ids, scores)
+        letters = {ord(piece): number for piece, number in piece_ids.items() if len(piece) == 1}
+        self._letter_ids = np.full(0x110000, -1, np.int32)
+        self._letter_ids[list(letters)] = list(letters.values())
+        self._n_chars = 0
+        self.known: dict[str, bytes] = {}
         self.fresh: list[str] = []
 
-    def __missing__(self, word: str) -> bytes:
+    def look_up(self, words: list[str]) -> pa.Array:
+        """The packed ids of distinct words."""
         if self._n_chars > _MEMORY_CHARS:
-            self.clear()
-            self._n_chars = 0
-        self._n_chars += len(word)
-        self.fresh.append(word)
-        symbols = merge_by_agenda(word, self._priority)
-        self[word] = ids = b"".join([self._packed.get(symbol) or self._in_bytes(symbol) for symbol in symbols])
-        return ids
-
-    def _in_bytes(self, symbol: str) -> bytes:
-        return array("i", [self._byte_ids[byte] for byte in symbol.encode()]).tobytes()
+            self.known, self._n_chars = {}, 0
+        packed = pa.array(list(map(self.known.get, words)), pa.large_binary())
+        self.fresh = list(compress(words, packed.is_null().to_numpy(zero_copy_only=False).tolist()))
+        merged = self._merge(self.fresh)
+        self.known.update(zip(self.fresh, merged))
+        return pc.replace_with_mask(packed, packed.is_null(), pa.array(merged, pa.large_binary()))
+
+    def _merge(self, words: list[str]) -> list[bytes]:
+        """Words that are long, or have a character without a piece, are merged one by one."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        letters = self._letter_ids[np.frombuffer("".join(words).encode("utf-32-le"), "<u4")]
+        self._n_chars += len(letters)
+        plain = (lengths <= _SHORT_WORD) & (np.minimum.reduceat(letters, bounds_of(lengths)[:-1]) >= 0)
+        symbols = np.insert(letters[np.repeat(plain, lengths)], bounds_of(lengths * plain)[:-1], WORD_START)
+        symbols = self._pairs.merge_words(symbols)
+        ids = symbols[symbols != WORD_START].astype(np.int32)
+        bounds = np.append(np.flatnonzero(symbols == WORD_START) - np.arange(len(words)), len(ids))
+        packed = _cut(ids, bounds * ids.itemsize).to_numpy(zero_copy_only=False).tolist()
+        for at in np.flatnonzero(~plain):
+            left = merge_word(words[at], self._scores)
+            packed[at] = np.int32([number for symbol in left for number in self._ids(symbol)]).tobytes()
+        return packed
+
+    def _ids(self, symbol: str) -> list[int]:
+        if symbol in self._piece_ids:
+            return [self._piece_ids[symbol]]
+        return [self._byte_ids[byte] for byte in symbol.encode()]
 
 
 class PieceModel:
@@ -70,7 +74,7 @@ class PieceModel:
 
     def __init__(self, definition: bytes):
         self.library = library = SentencePieceProcessor(model_proto=definition)
-        pieces = library.id_to_piece(list(range(library.vocab_size())))
+        pieces = [piece.replace(_SPACE, " ") for piece in library.id_to_piece(list(range(library.vocab_size())))]
         byte_ids = library.piece_to_id([f"<0x{byte:02X}>" for byte in range(256)])
         if not all(map(library.is_byte, byte_ids)):
             raise ValueError("the vocabulary has no byte pieces to fall back on")
@@ -80,15 +84,16 @@ class PieceModel:
         special[library.unk_id()] = library.decode([library.unk_id()]).encode()
 
         piece_ids = {piece: number for number, piece in enumerate(pieces) if number not in special}
-        priority = {piece: -library.get_score(number) for piece, number in piece_ids.items()}
-        self.words = _WordIds(piece_ids, priority, byte_ids)
+        self.words = WordMemory(piece_ids, dict(zip(piece_ids, library.get_score(list(piece_ids.values())))), byte_ids)
         # Where no piece reaches from one word into the next, no merge does, and words can be merged on their own.
-        self._split = (_WORD if all(map(_WORD.fullmatch, piece_ids)) else _WHOLE_TEXT).findall
+        self._by_word = all(map(_WORD.fullmatch, piece_ids))
+        # A line feed that is in no piece is a word by itself.
+        self.parting = "" if any("\n" in piece for piece in piece_ids) else "\n"
 
         # A piece has a second surface for the start of a text, without the space that normalising has put there.
-        added_space = _SPACE * library.normalize("a").startswith(_SPACE)
+        added_space = " " * library.normalize("a").startswith(_SPACE)
         surfaces = [
-            special.get(number) or piece.removeprefix(dropped).replace(_SPACE, " ").encode()
+            special.get(number) or piece.removeprefix(dropped).encode()
             for dropped in ("", added_space)
             for number, piece in enumerate(pieces)
         ]
@@ -96,9 +101,19 @@ class PieceModel:
 
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
         """The ids of each whole text, without begin and end ids."""
-        packed = [b"".join(map(self.words.__getitem__, self._split(self.library.normalize(text)))) for text in texts]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return pa.ListArray.from_arrays(bounds_of(list(map(len, packed))) // ids.itemsize, ids)
+        parts = [self.library.normalize(text).replace(_SPACE, " ").encode() for text in texts]
+        joined, text_bounds = b"".join(parts), bounds_of(list(map(len, parts)))
+        is_space, is_feed = (np.frombuffer(joined, np.uint8) == byte for byte in b" \n")
+        starts_word = np.zeros(len(joined) + 1, bool)
+        starts_word[1:-1] = is_space[1:] & ~is_space[:-1] & self._by_word
+        starts_word[1:-1] |= (is_feed[1:] | is_feed[:-1]) & bool(self.parting)
+        starts_word[text_bounds] = True
+        word_bounds = np.flatnonzero(starts_word)
+        words = _cut(joined, word_bounds, pa.large_string()).dictionary_encode()
+        packed = self.words.look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        offsets, data = _end_to_end(packed.take(words.indices))
+        ids = np.frombuffer(data, np.int32)
+        return pa.ListArray.from_arrays(offsets[np.searchsorted(word_bounds, text_bounds)] // ids.itemsize, ids)
 
     def decode(self, lists: pa.ListArray) -> list[str]:
         """The text of each list of ids. Control pieces vanish, and a byte that is no part of a character is U+FFFD."""
@@ -106,10 +121,19 @@ class PieceModel:
         visible = np.append(np.flatnonzero(~self._is_control[ids]), len(ids))
         first = visible[np.searchsorted(visible, bounds[:-1])]
         ids[first[first < bounds[1:]]] += len(self._is_control)
-        _, offsets, data = self._surfaces.take(ids).buffers()
-        offsets = pa.py_buffer(np.frombuffer(offsets, np.int64)[bounds])
-        joined = pa.Array.from_buffers(pa.large_binary(), len(lists), [None, offsets, data])
-        return list(map(_as_text, joined.to_pylist()))
+        offsets, data = _end_to_end(self._surfaces.take(ids))
+        return list(map(_as_text, _cut(data, offsets[bounds]).to_pylist()))
+
+
+def _cut(data, offsets: np.ndarray, kind: pa.DataType = pa.large_binary()) -> pa.Array:
+    """The stretches of a buffer between byte `offsets`, without a copy."""
+    return pa.Array.from_buffers(kind, len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _end_to_end(values: pa.Array) -> tuple[np.ndarray, pa.Buffer]:
+    """The inverse of `_cut`, for a newly made array."""
+    _, offsets, data = values.buffers()
+    return np.frombuffer(offsets, np.int64), data
 
 
 def _as_text(joined: bytes) -> str:

@@ -1,4 +1,4 @@
-"""Each corpus operator with its production settings, as a report on a folder of Parquet tables.
+"""Corpus operators with their production settings, as reports on a folder of Parquet tables.
 
 The folder holds `documents` (doc_id, text, lang, source, n_chars), `benchmark` (item_id, text), `labels`
 (doc_id, quality), `embeddings` (vec_id, embedding) and `pages` (page_id, url, html). Reports give checksums in
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from peershelf.functions import named
 from peershelf.llm.corpus import read_table
 from peershelf.llm.decontamination import find_overlaps
-from peershelf.llm.html_extraction import extract_main_text, fit_extractor
+from peershelf.llm.html_extraction import extract_main_text, standard_extractor, stored_extractor
 from peershelf.llm.licenses import find_licenses, summarise_licenses
 from peershelf.llm.line_dedup import strip_common_lines
 from peershelf.llm.minhash import Similarity
@@ -62,9 +62,10 @@ def common_lines(spark: SparkSession, folder: str) -> DataFrame:
     return stripped.select("doc_id", "n_lines", "n_dropped", *named(kept_sha256="sha2(text, 256)"))
 
 
-def page_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """The main text of every page."""
-    return extract_main_text(read_table(spark, folder, "pages"), fit_extractor())
+def page_texts(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
+    """The main text of every page, by the model that is kept in `model_dir` if one is named."""
+    model = stored_extractor(spark, model_dir) if model_dir else standard_extractor()
+    return extract_main_text(read_table(spark, folder, "pages"), model)
 
 
 def hilbert_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,10 +106,10 @@ def declared_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the number and a checksum of its SentencePiece ids, and a checksum of the text they decode to."""
-    pieces = SentencePieces(spark)
-    encoded = read_table(spark, folder, "documents").select("doc_id", pieces.encode(F.col("text")).alias("ids"))
-    return encoded.select(
+    both = SentencePieces(spark).round_trip(F.col("text"))
+    return read_table(spark, folder, "documents").select(
         "doc_id",
-        *named(n_tokens="bigint(size(ids))", ids_sha256="sha2(concat_ws(',', CAST(ids AS array<string>)), 256)"),
-        F.sha2(pieces.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.size(both.ids).cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", both.ids.cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(both.decoded, 256).alias("decoded_sha256"),
     )

@@ -31,7 +31,7 @@ class PieceMismatch(RuntimeError):
 class SentencePieces:
     """A vocabulary with byte fallback. Its file, by default in the folder `TOKENIZER_DIR`, is read on the driver only.
 
-    Both functions map one value to one value. So repeated rows are treated alike, an empty table stays empty, and
+    The functions map one value to one value. So repeated rows are treated alike, an empty table stays empty, and
     no other column is touched, whatever its name. A very long text is handled whole, on its own.
     """
 
@@ -60,15 +60,26 @@ class SentencePieces:
 
         return decode_pieces(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of the `ids` and the `decoded` text. Selecting both from the functions above would encode twice."""
+        model = self._model
+
+        @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+        def encode_and_decode(texts: pa.Array) -> pa.Array:
+            encoded = (checked_encode(model.get(), texts[run]) for run in text_runs(texts))
+            both = ([ids, checked_decode(model.get(), ids)] for ids in encoded)
+            return pa.concat_arrays([pa.StructArray.from_arrays(fields, ["ids", "decoded"]) for fields in both])
+
+        return encode_and_decode(text.cast("binary"))
+
 
 def checked_encode(model: PieceModel, texts: pa.Array) -> pa.ListArray:
     """Encode a batch of binary texts, and let the library confirm its first text and all words that were merged."""
     strings = [(text or b"").decode(errors="replace") for text in texts.to_pylist()]
     encoded = model.encode(strings)
-    probes = [*strings[:1], "".join([".", *model.words.fresh])]
-    if model.encode(probes).to_pylist() != model.library.encode(probes, num_threads=1):
+    probes = [*strings[:1], model.parting.join([".", *model.words.fresh])]
+    if not model.encode(probes).equals(pa.array(map(model.library.encode, probes), encoded.type)):
         raise PieceMismatch("the library encodes differently; the model may not be of the merge type")
-    model.words.fresh.clear()
     return encoded
 
 

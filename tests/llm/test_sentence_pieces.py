@@ -4,6 +4,7 @@ import os
 from hashlib import sha256
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -11,7 +12,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from peershelf.llm import piece_model
-from peershelf.llm.piece_model import PieceModel, merge_by_agenda
+from peershelf.llm.agenda import WORD_START, PairTable, merge_word
+from peershelf.llm.piece_model import PieceModel
 from peershelf.llm.queries import piece_round_trip
 from peershelf.llm.sentence_pieces import DEFAULT_MODEL, PieceMismatch, SentencePieces, checked_decode, checked_encode
 from tests.compare import values
@@ -32,18 +34,25 @@ def model() -> PieceModel:
     return load_model()
 
 
-def merge_by_rescanning(word: str, priority: dict) -> list[str]:
+def merge_by_rescanning(word: str, scores: dict) -> list[str]:
     symbols = list(word)
-    while pairs := [(priority[a + b], at) for at, (a, b) in enumerate(zip(symbols, symbols[1:])) if a + b in priority]:
+    while pairs := [(-scores[a + b], at) for at, (a, b) in enumerate(zip(symbols, symbols[1:])) if a + b in scores]:
         _, at = min(pairs)
         symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
     return symbols
 
 
-@settings(max_examples=500, deadline=None)
-@given(st.text("ab", max_size=25), st.dictionaries(st.text("ab", min_size=2, max_size=4), st.integers(0, 3)))
-def test_the_agenda_merges_like_a_search_for_the_best_pair_at_every_step(word, priority):
-    assert merge_by_agenda(word, priority) == merge_by_rescanning(word, priority)
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text("ab", max_size=25)), st.dictionaries(st.text("ab", min_size=2, max_size=4), st.integers(0, 3)))
+def test_both_agendas_merge_like_a_search_for_the_best_pair_at_every_step(words, scores):
+    scores = {"a": 0, "b": 0, "aa": 1} | scores
+    expected, ids = [merge_by_rescanning(word, scores) for word in words], dict(zip(scores, range(99)))
+    assert [merge_word(word, scores) for word in words] == expected
+
+    def numbered(spelt) -> list[int]:
+        return [number for symbols in spelt for number in (WORD_START, *map(ids.get, symbols))]
+
+    assert PairTable(ids, scores).merge_words(np.array(numbered(words))).tolist() == numbered(expected)
 
 
 @settings(max_examples=300, deadline=None)
@@ -77,18 +86,16 @@ def test_missing_and_foreign_ids_and_broken_bytes_have_a_defined_result(model):
 
 def test_a_full_memory_is_cleared_without_changing_any_id(monkeypatch):
     monkeypatch.setattr(piece_model, "_MEMORY_CHARS", 100)
-    forgetful, text = load_model(), prose(2000, 2)
-    assert checked_encode(forgetful, as_binary([text])).to_pylist() == [forgetful.library.encode(text)]
-    assert len(forgetful.words) < 40
+    forgetful = load_model()
+    for text in (prose(50, seed, vocabulary=200) for seed in range(10)):
+        assert checked_encode(forgetful, as_binary([text])).to_pylist() == [forgetful.library.encode(text)]
+    assert len(forgetful.words.known) < 60
 
 
 def test_a_word_that_the_library_merges_otherwise_fails_its_batch(monkeypatch):
-    def faulty(word: str, priority: dict) -> list[str]:
-        return list(word) if "other" in word else merge_by_agenda(word, priority)
-
-    monkeypatch.setattr(piece_model, "merge_by_agenda", faulty)
+    monkeypatch.setattr(piece_model, "merge_word", lambda word, scores: list(word))
     with pytest.raises(PieceMismatch):
-        checked_encode(load_model(), as_binary(["a sound text", "and one other text"]))
+        checked_encode(load_model(), as_binary(["a sound text", f"and a {'long' * 20} word"]))
 
 
 def test_the_report_has_the_checksums_of_the_library(spark, data_dir, corpus_sql, model):
