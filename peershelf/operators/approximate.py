@@ -11,7 +11,7 @@ from peershelf.functions import named
 from peershelf.functions.sampling import uniform
 from peershelf.functions.stats import over
 from peershelf.keys import GROUP, STORE, STORE_ITEM
-from peershelf.operators.cells import BY_CELL, sight_pivots, visitors
+from peershelf.operators.cells import BY_CELL, CELL, PIVOTS, mark_pivots, sight_pivots, visitors
 from peershelf.operators.joins import lookup, match
 from peershelf.operators.prediction import predict
 from peershelf.operators.similarity import nearest
@@ -46,9 +46,9 @@ def approximate_nearest(vectors: DataFrame, k: int, recall: float = 0.97) -> Dat
 def predict_from_cells(vectors: DataFrame, rules: Rules, tolerance: float = 0.05, sure: float = 0.98) -> DataFrame:
     """`carried` and `pred_qty` as `prediction.predict` gives them, from n^1.5 comparisons among n stores, not n^2.
 
-    A few stores speak for cells, and every other store joins the cell of the speaker most like it. A store is
-    compared with the speakers only. Those that are its peers bring the summed weights of their whole cell into its
-    mean, so the sales of every store count. It gets a row for each item that one of these peers carries itself.
+    The weights of all stores are summed per item in `cells` of similar stores, and `share_out_sums` hands these sums
+    to a few speakers. A store is compared with the speakers only. Those that are its peers bring their part of the
+    sums into its mean, so the sales of every store count, and it gets a row only for items that a true peer carries.
 
     Estimates are worse the fewer such peers a store has. The audit finds, per group, from how many on the share `sure`
     of the exact rows are matched within `tolerance` times the daily quantity of the store's best seller. Stores with
@@ -67,34 +67,45 @@ def predict_from_cells(vectors: DataFrame, rules: Rules, tolerance: float = 0.05
         trusted = scratch.store(trusted.selectExpr(*STORE, "true AS trusted"))
 
         doubted = f"trusted IS NULL AND NOT {_AUDITED.member}"
-        asking = _counting(match(vectors, trusted, STORE, "left"), doubted, "n_doubted")
-        exact = predict(asking, rules, Tiling(stores=Side(doubted, "n_doubted"))).select(*columns).union(audit)
+        judged = match(vectors, trusted, STORE, "left")
+        again = predict(_counting(judged, judged.where(doubted)), rules, Tiling(stores=Side(doubted, "n_counted")))
+        exact = again.select(*columns).union(audit)
         estimated = match(estimates, trusted, STORE, "left_semi").selectExpr(*columns, "false AS is_exact")
         return materialize(estimated.union(exact.selectExpr("*", "true")), "predictions")
 
 
-def cell_sums(vectors: DataFrame, homes: DataFrame) -> DataFrame:
-    """The vectors, with `sum_tfidf` and `n_summed` per item over the stores whose `home` each one is."""
-    carried = match(vectors, homes, STORE).selectExpr("home", *GROUP, "inline(cells)").where("tfidf IS NOT NULL")
-    own = vectors.selectExpr(*STORE, "inline(cells)", "double(NULL) AS brought")
-    brought = carried.selectExpr("home AS store_id", *GROUP, "item_id", "idf", "tfidf AS brought")
-    facts = {name: f"max({name})" for name in ("idf", "tfidf", "daily_qty")}
-    summed = (
-        own.unionByName(brought, allowMissingColumns=True)
-        .groupBy(*STORE_ITEM)
-        .agg(*named(**facts, sum_tfidf="sum(brought)", n_summed="double(count(brought))"))
+def share_out_sums(members: DataFrame, speaks: str = _SPEAKS) -> DataFrame:
+    """For the speakers among vectors that have a `cell`, their own cells as `spoken`, each with a part of the sums.
+
+    A cell's number of stores with an item is divided evenly among its speakers with that item (`n_summed`), and their
+    total weight in proportion to the speakers' own (`sum_tfidf`). So the parts add up to the exact sums, yet differ as
+    the stores do. Beside those that meet `speaks`, one store speaks for each item of each cell.
+    """
+    per_item = ["item_id", *CELL]
+    carried = members.selectExpr(*STORE, "cell", "inline(cells)").where("tfidf IS NOT NULL")
+    first = f"min_by(store_id, {uniform('store_id', 'speaker')})"
+    sums = carried.groupBy(*per_item).agg(*named(n_stores="count(*)", total="sum(tfidf)", first=first))
+    speakers = members.where(speaks).select(*STORE).union(sums.select("first", *GROUP)).distinct()
+    parts = {"sum_tfidf": "total * tfidf / sum(tfidf)", "n_summed": "n_stores / count(*)"}
+    return (
+        lookup(match(carried, speakers, STORE), sums, per_item)
+        .select("*", *named(**{name: f"{part} {over(per_item)}" for name, part in parts.items()}))
         .groupBy(*STORE)
-        .agg(*named(cells=f"collect_list(struct(item_id, {', '.join(facts)}, sum_tfidf, n_summed))"))
+        .agg(*named(spoken="collect_list(struct(item_id, idf, tfidf, daily_qty, sum_tfidf, n_summed))"))
     )
-    return match(vectors.drop("cells"), summed, STORE)
 
 
 def _ask_speakers(vectors: DataFrame, rules: Rules, scratch: Scratch) -> DataFrame:
     """Every store's predictions from the sums of the cells. `n_peers` counts the speakers among its peers."""
-    counted, to_speakers = _counting(vectors, _SPEAKS, "n_speakers"), Tiling(partners=Side(_SPEAKS, "n_speakers"))
-    joining = nearest(counted, 1, Tiling(stores=Side(f"NOT {_SPEAKS}"), partners=to_speakers.partners))
-    homes = vectors.where(_SPEAKS).selectExpr(*STORE, "store_id AS home").union(joining.select(*STORE, "peer_id"))
-    return predict(cell_sums(counted, scratch.store(homes)), rules, to_speakers, summed=True)
+    homes = nearest(mark_pivots(vectors), 1, Tiling(partners=PIVOTS)).selectExpr(*STORE, "peer_id AS cell")
+    # Stores that have no item in common with any pivot form a cell of their own.
+    speakers = scratch.store(share_out_sums(scratch.store(match(vectors, homes, STORE, "left").fillna("", "cell"))))
+    silent = "transform(cells, c -> struct(c.item_id, c.idf, c.tfidf, c.daily_qty, 0D AS sum_tfidf, 0D AS n_summed))"
+    everybody = match(vectors, speakers, STORE, "left").selectExpr(
+        "* EXCEPT (cells, spoken)", f"coalesce(spoken, {silent}) AS cells", "spoken IS NOT NULL AS speaks"
+    )
+    tiling = Tiling(partners=Side("speaks", "n_counted"))
+    return predict(_counting(everybody, speakers), rules, tiling, summed=True)
 
 
 def _peers_needed(heard: DataFrame, estimates: DataFrame, audit: DataFrame, tolerance: float, sure: float) -> DataFrame:
@@ -113,6 +124,6 @@ def _peers_needed(heard: DataFrame, estimates: DataFrame, audit: DataFrame, tole
     )
 
 
-def _counting(vectors: DataFrame, member: str, name: str) -> DataFrame:
-    """The vectors of the groups with any `member`, with the number of those as the column `name`."""
-    return lookup(vectors, vectors.where(member).groupBy(*GROUP).agg(*named(**{name: "count(*)"})), GROUP)
+def _counting(vectors: DataFrame, stores: DataFrame) -> DataFrame:
+    """The vectors of the groups that have any of `stores`, with the number of those as `n_counted`."""
+    return lookup(vectors, stores.groupBy(*GROUP).agg(*named(n_counted="count(*)")), GROUP)

@@ -22,6 +22,7 @@ from peershelf.operators.tiles import Side, Tile, Tiling, map_tiles
 from peershelf.sources.scratch import Scratch, materialize
 
 CELL = [*GROUP, "cell"]
+PIVOTS = Side("is_pivot", "ceil(2 * cbrt(n_total))")
 # Every visitor of a cell meets the stores that live in it.
 BY_CELL = Tiling(CELL, stores=Side(size="n_visitors"), partners=Side("probe = 1", "n_residents"))
 
@@ -52,22 +53,22 @@ def similar_pairs(vectors: DataFrame, rules: Rules) -> DataFrame:
     return _by_size(vectors, lambda small: similarity.similar_pairs(small, rules), search)
 
 
-def sight_pivots(vectors: DataFrame) -> DataFrame:
-    """For each store, every pivot of its group as `cell` with their `angle`, numbered by `probe` from the nearest.
+def mark_pivots(vectors: DataFrame) -> DataFrame:
+    """Add `is_pivot`. A group is hashed into one lot for each of its `PIVOTS`, which is the first of its lot."""
+    lot = over([*GROUP, f"floor({uniform('store_id', 'lot')} * {PIVOTS.size})"], "xxhash64(store_id), store_id")
+    return vectors.select("*", *named(is_pivot=f"row_number() {lot} = 1"))
 
-    The stores are hashed into twice the cube root of their number of lots, and the first of each lot is a pivot.
-    """
+
+def sight_pivots(vectors: DataFrame) -> DataFrame:
+    """For each store, every pivot of its group as `cell` with their `angle`, numbered by `probe` from the nearest."""
 
     def to_pivots(tile: Tile) -> Iterator[dict]:
         cosine = tile.cosine("full")
         store, pivot = np.indices(cosine.shape).reshape(2, -1)
         yield {"store_id": tile.stores.pick(store), "cell": tile.partners.pick(pivot), "cosine": cosine.ravel()}
 
-    n_lots = "ceil(2 * cbrt(n_total))"
-    lot = over([*GROUP, f"floor({uniform('store_id', 'lot')} * {n_lots})"], "xxhash64(store_id), store_id")
-    marked = vectors.select("*", *named(is_pivot=f"row_number() {lot} = 1"))
     columns = "store_id string, cell string, cosine double"
-    pairs = map_tiles(marked, to_pivots, columns, Tiling(partners=Side("is_pivot", n_lots)))
+    pairs = map_tiles(mark_pivots(vectors), to_pivots, columns, Tiling(partners=PIVOTS))
     own_cell_first = over(STORE, "cell != store_id, cosine DESC, cell")
     return pairs.select(
         *STORE, "cell", *named(angle="if(cell = store_id, 0D, acos(cosine))", probe=f"row_number() {own_cell_first}")

@@ -118,24 +118,22 @@ def predict(vectors: DataFrame, rules: Rules, tiling: Tiling = BOTH_WAYS, summed
     """Predictions per store and item at the store's `threshold`, however few peers it has.
 
     `n_peers` counts the store's peers and `n_carrying` those that sold the item at all, outliers included.
-    With `summed`, a peer enters the mean with the `sum_tfidf` of the `n_summed` stores that it speaks for, and
-    `n_carrying` counts only the peers that carry the item themselves.
+    With `summed`, a peer enters the mean with the `sum_tfidf` of the `n_summed` stores that it speaks for.
     """
 
     def peer_sums(tile: Tile) -> Iterator[dict]:
         partners, cosine = tile.partners, peer_cosine(tile, rules)
+        weights, counts, sold = partners.weights, partners.carried, np.ones(len(partners.store))
         if summed:
-            weights, counts, sold = partners.values("sum_tfidf"), partners.values("n_summed"), partners.carried
-        else:
-            weights, counts, sold = partners.weights, partners.carried, np.ones(len(partners.store))
+            weights, counts = partners.values("sum_tfidf"), partners.values("n_summed")
         is_peer, uncounted_peers = np.sign(cosine), np.count_nonzero(cosine, axis=1)
         for items in slabs(partners.n_cells):
-            similarity, n_carrying = cosine @ partners.dense(counts, items), is_peer @ partners.dense(sold, items)
-            at = store, _ = np.nonzero(similarity + n_carrying)
+            n_carrying = is_peer @ partners.dense(sold, items)
+            at = store, _ = np.nonzero(n_carrying)
             yield _describe_cells(tile, items, at) | {
                 "threshold": tile.stores.column("threshold")[store],
                 "weighted": (cosine @ partners.dense(weights, items))[at],
-                "similarity": similarity[at],
+                "similarity": (cosine @ partners.dense(counts, items))[at],
                 "n_carrying": n_carrying[at].astype(np.int64),
                 "new_peers": uncounted_peers[store] * (np.diff(store, prepend=-1) > 0),
             }
@@ -145,8 +143,7 @@ def predict(vectors: DataFrame, rules: Rules, tiling: Tiling = BOTH_WAYS, summed
     # A store gets one row per item and tile, and one shuffle by store serves both the sums and the window.
     parts = map_tiles(vectors, peer_sums, columns, tiling).repartition(*STORE)
     sums = _add_tiles(parts, ["weighted", "similarity", "n_carrying", "new_peers"])
-    counted = sums.selectExpr("* EXCEPT (new_peers)", f"sum(new_peers) {over(STORE)} AS n_peers")
-    return _estimate(counted.where("n_carrying > 0"))
+    return _estimate(sums.selectExpr("* EXCEPT (new_peers)", f"sum(new_peers) {over(STORE)} AS n_peers"))
 
 
 def with_names(rows: DataFrame, stores: DataFrame, items: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ Blocks hold their non-zero cells only, so the memory of a task does not depend o
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +74,9 @@ class Block:
         self.store = pc.list_parent_indices(lists).take(order).to_numpy()
         self.n_cells = np.bincount(item.drop_null().to_numpy(), minlength=len(items))
         self.first_cell = np.cumsum(self.n_cells) - self.n_cells
+        is_weighed = self._cells.type.get_field_index("tfidf") >= 0
+        self.weights = self.values("tfidf") if is_weighed else np.ones(len(self.store))
+        self.carried = np.sign(self.weights)
 
     def field(self, name: str) -> pa.Array:
         """One field of every cell."""
@@ -84,14 +86,6 @@ class Block:
         """The same as numbers, with 0 for null."""
         return self.field(name).fill_null(0.0).to_numpy()
 
-    @cached_property
-    def weights(self) -> np.ndarray:
-        return self.values("tfidf")
-
-    @cached_property
-    def carried(self) -> np.ndarray:
-        return np.sign(self.weights)
-
     def cells_of(self, items: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
         """The cells of some items, and for each cell the position of its item among those."""
         counts = self.n_cells[items]
@@ -120,7 +114,12 @@ class Tile:
     """
 
     def __init__(
-        self, rows: pa.Table, store_at: np.ndarray, partner_at: np.ndarray, unordered: bool = False, cells: str = "cells"
+        self,
+        rows: pa.Table,
+        store_at: np.ndarray,
+        partner_at: np.ndarray,
+        unordered: bool = False,
+        cells: str = "cells",
     ):
         self._rows, self.store_at, self.partner_at, self._unordered = rows, store_at, partner_at, unordered
         self.ids = rows["store_id"]
@@ -146,8 +145,8 @@ class Tile:
         for items in slabs((n_pairs > 0) & ~popular):
             own_cells, column = stores.cells_of(items)
             other_cells, met = partners.cells_of(items[column])
-            at = stores.store[own_cells[met]], partners.store[other_cells]
-            np.add.at(total.reshape(-1), np.ravel_multi_index(at, total.shape), own[own_cells[met]] * other[other_cells])
+            pair = stores.store[own_cells[met]] * len(partners.ids) + partners.store[other_cells]
+            np.add.at(total.reshape(-1), pair, own[own_cells[met]] * other[other_cells])
         _, as_store, as_partner = np.intersect1d(self.store_at, self.partner_at, return_indices=True)
         total[as_store, as_partner] = 0.0
         return total

@@ -1,7 +1,6 @@
 """Similarities, predictions from peers, the choice of threshold, and the approximate methods."""
 
 import math
-import time
 import tracemalloc
 from dataclasses import replace
 
@@ -91,7 +90,7 @@ def test_tiles_are_bounded_and_cover_every_pair_once(vectors, tight_spark):
 
 def test_a_tile_over_a_vast_catalog_needs_memory_for_its_cells_only():
     random = np.random.default_rng(1)
-    ranges = [{*random.integers(30, size=15).tolist(), *random.integers(100_000, size=300).tolist()} for _ in range(800)]
+    ranges = [set(random.integers([30] * 15 + [100_000] * 300).tolist()) for _ in range(800)]
     stores = [dict(zip(map(str, items), random.uniform(0.1, 1, len(items)).tolist())) for items in ranges]
     weights = [[{"item_id": item, "tfidf": weight} for item, weight in store.items()] for store in stores]
     rows = pa.table({"store_id": np.arange(800), "cells": weights})
@@ -212,32 +211,32 @@ def test_approximate_neighbours_have_exact_cosines_and_gapless_ranks(spark, dirt
     assert (both["rank"] == both.groupby(STORE_LINE).rank_exact.rank()).all() and both["rank"].max() == 5
 
 
-def test_cell_sums_hold_the_weights_of_every_store_once(vectors):
-    stores = vectors([[1, 0, 0], [0.5, 0.25, 0], [0, 0.5, 0.25], [0, 0, 1]])
-    homes = stores.selectExpr(*STORE, "if(store_id < 'V0003', 'V0000', store_id) AS home")
-    summed = approximate.cell_sums(stores, homes).selectExpr("store_id", "inline(cells)").where("n_summed > 0")
-    assert values(summed, "store_id", "item_id", "tfidf", "sum_tfidf", "n_summed") == [
-        *[("V0000", "i00", 2.0, 3.0, 2), ("V0000", "i01", None, 1.5, 2), ("V0000", "i02", None, 0.5, 1)],
-        ("V0003", "i02", 2.0, 2.0, 1),
-    ]
+def test_the_speakers_of_a_cell_share_the_weights_of_all_its_stores(vectors):
+    stores = vectors(chain_of_stores(300)).selectExpr("*", "right(store_id, 1) AS cell")
+    spoken = approximate.share_out_sums(stores, "store_id < 'V0020'").join(stores.select(*STORE, "cell"), STORE)
+    shared = spoken.selectExpr("cell", "inline(spoken)").groupBy("cell", "item_id").sum("sum_tfidf", "n_summed")
+    whole = stores.selectExpr("cell", "inline(cells)", "1D AS n").groupBy("cell", "item_id").sum("tfidf", "n")
+    assert_same_rows(shared, whole.toDF(*shared.columns))
+    assert spoken.count() < 150
+
 
+def test_twenty_thousand_stores_keep_the_tolerance_with_a_fraction_of_the_comparisons(vectors, monkeypatch):
+    def counting(stores, rules, tiling, **options):
+        n_compared.append(tile_shapes(stores, tiling).prod(axis=1).sum())
+        return prediction.predict(stores, rules, tiling, **options)
 
-def test_cells_beat_the_exact_predictions_of_twenty_thousand_stores_and_keep_the_tolerance(vectors):
-    oddballs = np.zeros((2, 30))
+    oddballs, n_compared = np.zeros((2, 30)), []
     oddballs[:, :10] = [0.1] * 9 + [1]
-    stores, seconds, results = vectors(np.vstack([chain_of_stores(20_000), oddballs])), [], []
-    for method in (approximate.predict_from_cells, prediction.predict):
-        start = time.perf_counter()
-        results.append(method(stores, RULES).toArrow().to_pandas())
-        seconds.append(time.perf_counter() - start)
+    stores = vectors(np.vstack([chain_of_stores(20_000), oddballs]))
+    monkeypatch.setattr(approximate, "predict", counting)
+    methods = approximate.predict_from_cells, prediction.predict
+    estimated, exact = (method(stores, RULES).toArrow().to_pandas() for method in methods)
 
-    estimated, exact = results
     both = estimated.merge(exact, "left", ["store_id", "item_id", "carried"], validate="1:1")
     error = (both.pred_qty_x - both.pred_qty_y).abs()
-    print(seconds, both.is_exact.mean(), (error <= 0.05 * 6).mean(), len(estimated) / len(exact))
-    assert error.notna().all() and (error <= 0.05 * 6).mean() > 0.97 and error[both.is_exact].max() < 1e-8
+    assert error.notna().all() and (error <= 0.05 * 6).mean() > 0.98 and error[both.is_exact].max() < 1e-8
     assert set(estimated.store_id) == set(exact.store_id) and len(estimated) > 0.99 * len(exact)
-    assert both.is_exact.mean() < 0.2 and seconds[0] < seconds[1]
+    assert sum(n_compared) < 0.2 * 20_000**2
 
 
 def test_approximate_predictions_keep_their_tolerance(spark, dirty_dir, dirty_sql):
