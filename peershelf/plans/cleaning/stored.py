@@ -28,13 +28,18 @@ class StoredMoments:
         self.table = outputs.table("outlier_moments")
         self._mart = StoredMart(chain, outputs)
 
+    def usual(self, periods: Collection[date] | None = None) -> DataFrame:
+        """Catch up on `periods` (None for all), and return the mean and deviation of each of their groups."""
+        self._catch_up(periods)
+        return moments.means_and_deviations(self.table.read({"period_start": periods}))
+
     def flags(self, periods: Collection[date] | None = None) -> DataFrame:
-        """Catch up on `periods` (None for all), and put their stored rows to the outlier test."""
-        periods = self._catch_up(periods)
-        usual = moments.means_and_deviations(self.table.read({"period_start": periods}))
-        return cleaning.flag_outliers(cleaning.join_moments(self._stored_rows(periods), usual), self.rules)
+        """The stored rows of `periods`, put to the outlier test against what is `usual`."""
+        usual = self.usual(periods)
+        rows = self._stored_rows(self._mart.revisions if periods is None else periods)
+        return cleaning.flag_outliers(cleaning.join_moments(rows, usual), self.rules)
 
-    def _catch_up(self, periods: Collection[date] | None) -> list[date]:
+    def _catch_up(self, periods: Collection[date] | None) -> None:
         master_data = self.chain.checksum(*(table for table in PREPARATION_TABLES if table not in FEEDS))
         settings = sha256(repr((master_data, self.rules)).encode()).hexdigest()[:16]
 
@@ -43,17 +48,16 @@ class StoredMoments:
 
         level_before = set(filter(is_level, self._mart.revisions))
         self._mart.catch_up(periods)
-        periods = [period for period in self._mart.revisions if periods is None or period in periods]
-        behind = {period for period in periods if not is_level(period)}
+        asked = (period for period in self._mart.revisions if periods is None or period in periods)
+        behind = {period for period in asked if not is_level(period)}
         if behind or not self.table.exists():
-            merged_into = behind & level_before - self._mart.rebuilt
+            merged_into = (behind & level_before) - self._mart.rebuilt
             with Scratch(self.chain.spark, "late") as scratch:
                 rows = moments.summarise(self._stored_rows(behind - merged_into))
                 if merged_into:
                     rows = rows.unionByName(self._with_late_sales(merged_into, scratch))
                 marks = {str(period): [self._mart.revisions[period], settings] for period in behind}
                 self.table.replace(rows, {"period_start": behind}, marks)
-        return periods
 
     def _with_late_sales(self, periods: Collection[date], scratch: Scratch) -> DataFrame:
         """The stored moments of `periods`, of which only the groups with late sales change.

@@ -73,7 +73,9 @@ class Outputs:
     def table(self, name: str, partition_by: Sequence[str] = ("period_start",)) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", partition_by)
 
-    def publish(self, rows: DataFrame, name: str, periods: Collection[date] | None, gathered: bool = False) -> DataFrame:
+    def publish(
+        self, rows: DataFrame, name: str, periods: Collection[date] | None, gathered: bool = False
+    ) -> DataFrame:
         """Replace `periods` (None for all) of a table by `rows`, and return them as written.
 
         The table has a folder per period, line and store type. Unless the rows come `gathered` by those, they are

@@ -35,13 +35,13 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 @contextmanager
-def recommended(spark: SparkSession, setting: str) -> Iterator[None]:
-    """Lend one of the `SETTINGS` to a session that was started without it, for the duration of the block."""
+def recommended(spark: SparkSession, setting: str) -> Iterator[bool]:
+    """For the duration of the block, lend one of the `SETTINGS` to a session that lacks it, and tell if it did."""
     lacking = spark.conf.get(setting, None) is None
     if lacking:
         spark.conf.set(setting, SETTINGS[setting])
     try:
-        yield
+        yield lacking
     finally:
         if lacking:
             spark.conf.unset(setting)

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from hashlib import sha256
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ class BucketedTable(Table):
         self.bucket_by = list(bucket_by)
         self.n_buckets = self._published.notes.get("n_buckets", 1)
         self._catalog_name = f"peershelf_{sha256(self.path.encode()).hexdigest()[:16]}"
-        self._entered_notes = None
+        self._entered_notes, self._n_superseded = None, count()
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring the rows of each file together. Rows that come out of a join on the buckets need none of this."""
@@ -38,8 +39,10 @@ class BucketedTable(Table):
         return rows
 
     def superseded(self) -> "BucketedTable":
-        """The partitions that the last `replace` took out."""
-        return BucketedTable(self.spark, self._published.superseded, self.partition_by, self.bucket_by)
+        """The partitions that the last `replace` took out. Later jobs reuse its name, so the catalog does not grow."""
+        earlier = BucketedTable(self.spark, self._published.superseded, self.partition_by, self.bucket_by)
+        earlier._catalog_name = f"{self._catalog_name}_before_{next(self._n_superseded)}"
+        return earlier
 
     def _write(self, rows: DataFrame, path: str) -> None:
         name = f"peershelf_staged_{uuid4().hex}"

@@ -32,6 +32,7 @@ class Publication:
         parent, _, self._name = self.path.rpartition("/")
         self._parent = Folder(spark, parent)
         self._pending = f"_history/{self._name}/pending.json"
+        self._write: str | None = None
         self._finish_swap()
         self.notes = self._read_notes()
 

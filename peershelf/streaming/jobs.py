@@ -129,6 +129,7 @@ def screen_outliers(
 ) -> StreamingQuery:
     """Append the till lines whose quantity would have been an outlier a half-month earlier to Parquet at `path`.
 
+    `usual` comes from `usual_quantities`, or from the moments that `StoredMoments` keeps.
     Nothing is ever updated here, so Spark's own file sink gives exactly-once output.
     """
     items = profiles.item_profiles(chain.items, chain.promotions, discount_first=rules.discount_first)
