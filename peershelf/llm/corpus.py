@@ -1,6 +1,7 @@
 """Reading corpus tables, and the few ways in which the operators move data to and between their tasks."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from typing import Generic, TypeVar
 from uuid import uuid4
 
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 from peershelf.llm.words import RUN_BYTES, text_runs
 from peershelf.operators.joins import broadcast_if_few
 from peershelf.operators.skew import fits_one_task, running_total
+from peershelf.session import recommended
 from peershelf.sources.scratch import Scratch
 
 # Names a text of a corpus even where ids are null or repeated, and spreads groups of copies over all tasks.
@@ -31,6 +33,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return rows
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[bool]:
+    """Bound the batches that go to Python by bytes inside the block, also where the session has no such bound."""
+    return recommended(spark, "spark.sql.execution.arrow.maxBytesPerBatch")
+
+
 def unused_name() -> str:
     """A name for a working column that no input has."""
     return f"work_{uuid4().hex}"

@@ -58,7 +58,8 @@ def find_overlaps(
     for block in corpus.blocks(items, ["xxhash64(text)"], item_bytes, block_bytes):
         windows = corpus.PerWorker(docs.sparkSession, Windows, block, window)
         found = corpus.map_texts(texts, partial(_search_shard_for, windows), _FOUND, shard_bytes)
-        passes.append(materialize(found.where("size(spans) > 0") if passes else found, "overlaps"))
+        with corpus.small_batches(docs.sparkSession):
+            passes.append(materialize(found.where("size(spans) > 0") if passes else found, "overlaps"))
         windows.release()
     return (
         reduce(DataFrame.unionByName, passes)

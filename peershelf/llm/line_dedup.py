@@ -57,7 +57,7 @@ def build_line_index(docs: DataFrame, shard_lines: int = 1_000_000, min_shards:
 
     partial = corpus.map_batches(docs.selectExpr("binary(text) AS text"), count, "high long, low long, n_docs long")
     counts = partial.groupBy("high", "low").agg(*named(n_docs="sum(n_docs)"))
-    with Scratch(docs.sparkSession, "lines") as scratch:
+    with Scratch(docs.sparkSession, "lines") as scratch, corpus.small_batches(docs.sparkSession):
         repeated = scratch.store(spread(counts.where("n_docs > 1")))
         n_shards = max(min_shards, -(-repeated.count() // shard_lines))
         by_shard = repeated.withColumn("shard", F.pmod("high", F.lit(n_shards))).groupBy("shard")

@@ -55,7 +55,7 @@ def group_near_duplicates(
     Posting lists longer than `short_list` are cut into blocks of about `block_shingles`. Neither changes the result.
     """
     texts = corpus.keyed_texts(docs)
-    with Scratch(docs.sparkSession, "minhash") as scratch:
+    with Scratch(docs.sparkSession, "minhash") as scratch, corpus.small_batches(docs.sparkSession):
         signed = scratch.store(_sign(texts, similarity))
         nodes = scratch.store(_distinct_sets(signed))
         prefixes = scratch.store(_prefixes(nodes, similarity))

@@ -66,7 +66,8 @@ def pack(pieces: DataFrame, capacity: int = CONTEXT_TOKENS, **plan_options) -> D
     neighbours in the corpus are spread. No pieces give no rows. Other columns stay as they are, whatever their names.
     """
     spark = pieces.sparkSession
-    pieces = materialize(pieces, "pieces")
+    with corpus.small_batches(spark):
+        pieces = materialize(pieces, "pieces")
     histogram = np.zeros(capacity + 1, np.int64)
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     for length, count in pieces.groupBy(fitting).count().collect():

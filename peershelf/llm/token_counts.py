@@ -38,7 +38,8 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     - `percentiles`: those of 1 to 100 whose length this is, because `share_whole` first reaches them here.
     - `total_docs`, `total_tokens`: the whole corpus.
     """
-    histogram = materialize(histogram.groupBy("n_tokens").agg(*named(n_docs="sum(n_docs)")), "lengths")
+    with corpus.small_batches(histogram.sparkSession):
+        histogram = materialize(histogram.groupBy("n_tokens").agg(*named(n_docs="sum(n_docs)")), "lengths")
     n_limits = histogram.selectExpr("coalesce(max(n_tokens) + 1, 0)").first()[0]
     limits = histogram.sparkSession.range(n_limits).toDF("n_tokens").join(histogram, "n_tokens", "left")
     counts = limits.selectExpr("n_tokens AS context_limit", "coalesce(n_docs, 0) AS n_docs")
