@@ -14,7 +14,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peershelf.llm.corpus import read_table
+from peershelf.llm.corpus import read_table, small_batches
 from peershelf.llm.decontamination import drop_contaminated
 from peershelf.llm.line_dedup import remove_common_lines
 from peershelf.llm.minhash import Similarity
@@ -22,40 +22,40 @@ from peershelf.llm.near_duplicates import drop_near_duplicates
 from peershelf.llm.packing import assemble_sequences, pack, token_pieces
 from peershelf.llm.quality import fit_quality, keep_good
 from peershelf.llm.queries import HELD_OUT, MIN_QUALITY
-from peershelf.session import recommended, start_session
-from peershelf.sources.scratch import Passes
+from peershelf.session import start_session
+from peershelf.sources.scratch import Passes, materialize
 
-_SMALL_BATCHES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+def _in_small_batches(rows: DataFrame) -> DataFrame:
+    """Rows that send their texts to Python. A session that does not bound those batches gets them computed at once."""
+    with small_batches(rows.sparkSession) as lent:
+        return materialize(rows, "stage") if lent else rows
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the compression classifier rejects. Null and blank texts go, and copies fare alike."""
     model = fit_quality(docs, read_table(spark, sf_dir, "labels").where(f"NOT {HELD_OUT}"))
-    return keep_good(docs, model, MIN_QUALITY)
+    return _in_small_batches(keep_good(docs, model, MIN_QUALITY))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that ten or more rows share. Every row stays, and a null text stays null."""
-    with recommended(spark, _SMALL_BATCHES):
-        return remove_common_lines(docs, min_docs=10)
+    return _in_small_batches(remove_common_lines(docs, min_docs=10))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of near duplicates, once. Texts without words are in no group."""
-    with recommended(spark, _SMALL_BATCHES):
-        return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
+    return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that share ten consecutive words with a benchmark item. Texts without words stay."""
-    with recommended(spark, _SMALL_BATCHES):
-        return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window=10)
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window=10)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each piece with its place in a sequence of 2048 tokens and its `ids`. An empty text is one end token."""
-    with recommended(spark, _SMALL_BATCHES):
-        placed = pack(token_pieces(docs))
+    placed = pack(token_pieces(docs))
     return placed.select(*placed.drop("ids").columns, "ids")
 
 
@@ -74,8 +74,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     All else that a stage has stored, and the result before it, is released as soon as that is done.
     """
     results, docs = Passes("corpus"), read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = results.run(spark, partial(stage, spark, docs, sf_dir))
+    with small_batches(spark):
+        for _, stage in STAGES:
+            docs = results.run(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
