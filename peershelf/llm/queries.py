@@ -6,7 +6,6 @@ place of texts and token ids, so that runs are cheap to store and compare.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from peershelf.functions import named
 from peershelf.llm.corpus import read_table
@@ -106,10 +105,7 @@ def declared_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the number and a checksum of its SentencePiece ids, and a checksum of the text they decode to."""
-    both = SentencePieces(spark).round_trip(F.col("text"))
-    return read_table(spark, folder, "documents").select(
-        "doc_id",
-        F.size(both.ids).cast("bigint").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", both.ids.cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(both.decoded, 256).alias("decoded_sha256"),
-    )
+    coded = SentencePieces(spark).encode(read_table(spark, folder, "documents"), round_trip=True)
+    listed = "concat_ws(',', CAST(ids AS array<string>))"
+    digests = named(ids_sha256=f"sha2({listed}, 256)", decoded_sha256="sha2(decoded, 256)")
+    return coded.select("doc_id", *named(n_tokens="bigint(size(ids))"), *digests)

@@ -1,4 +1,4 @@
-"""SentencePiece encoding and decoding as column functions, checked against the sentencepiece library.
+"""SentencePiece encoding and decoding, checked against the sentencepiece library.
 
 Texts are worked on where they are read, in Arrow batches and without a shuffle. A worker merges a word when it first
 meets it, and remembers its ids. In every batch the library encodes all those new words, and one whole text, a second
@@ -7,16 +7,16 @@ type cannot give wrong ids unnoticed.
 """
 
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from peershelf.llm.corpus import PerWorker
+from peershelf.llm.corpus import PerWorker, map_batches, map_texts
 from peershelf.llm.piece_model import PieceModel
-from peershelf.llm.words import bounds_of, runs, text_runs
+from peershelf.llm.words import bounds_of, runs
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -31,46 +31,38 @@ class PieceMismatch(RuntimeError):
 class SentencePieces:
     """A vocabulary with byte fallback. Its file, by default in the folder `TOKENIZER_DIR`, is read on the driver only.
 
-    The functions map one value to one value. So repeated rows are treated alike, an empty table stays empty, and
-    no other column is touched, whatever its name. A very long text is handled whole, on its own.
+    Every row gives one row, also a repeated one or one without an id, and an empty table stays empty. Of the other
+    columns only `doc_id` is kept, so their names cannot clash. A very long text is handled whole, on its own.
     """
 
     def __init__(self, spark: SparkSession, model_path: str | None = None):
         path = Path(model_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
         self._model = PerWorker(spark, PieceModel, path.read_bytes())
 
-    def encode(self, text: Column) -> Column:
-        """The ids of a whole text, without begin and end ids. Null has none; bytes that are not UTF-8 are U+FFFD."""
-        model = self._model
-
-        @F.arrow_udf("array<int>")
-        def encode_pieces(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([checked_encode(model.get(), texts[run]) for run in text_runs(texts)])
-
-        return encode_pieces(text.cast("binary"))
+    def encode(self, docs: DataFrame, round_trip: bool = False) -> DataFrame:
+        """doc_id and the `ids` of each text, without begin and end ids; with `round_trip`, also their `decoded` text.
 
-    def decode(self, ids: Column) -> Column:
-        """The text of an array of ids. Null gives an empty text; an id that is null or names no piece is unknown."""
+        A null or empty text has no ids, and bytes that are not UTF-8 count as U+FFFD.
+        """
         model = self._model
 
-        @F.arrow_udf("string")
-        def decode_pieces(lists: pa.Array) -> pa.Array:
-            lengths = lists.value_lengths().fill_null(0).to_numpy()
-            return pa.concat_arrays([checked_decode(model.get(), lists[run]) for run in runs(lengths, _RUN_IDS)])
+        def encode_run(texts: pa.Array) -> dict:
+            ids = checked_encode(model.get(), texts)
+            return {"ids": ids, "decoded": checked_decode(model.get(), ids)} if round_trip else {"ids": ids}
 
-        return decode_pieces(ids)
+        columns = "ids array<int>, decoded string" if round_trip else "ids array<int>"
+        return map_texts(docs.selectExpr("doc_id", "binary(text) AS text"), encode_run, columns)
 
-    def round_trip(self, text: Column) -> Column:
-        """A struct of the `ids` and the `decoded` text. Selecting both from the functions above would encode twice."""
+    def decode(self, encoded: DataFrame) -> DataFrame:
+        """doc_id and the `text` of each array `ids`. Null gives an empty text; a null or foreign id is unknown."""
         model = self._model
 
-        @F.arrow_udf("struct<ids: array<int>, decoded: string>")
-        def encode_and_decode(texts: pa.Array) -> pa.Array:
-            encoded = (checked_encode(model.get(), texts[run]) for run in text_runs(texts))
-            both = ([ids, checked_decode(model.get(), ids)] for ids in encoded)
-            return pa.concat_arrays([pa.StructArray.from_arrays(fields, ["ids", "decoded"]) for fields in both])
+        def decode_batch(batch: pa.RecordBatch) -> Iterator[dict]:
+            for run in runs(batch["ids"].value_lengths().fill_null(0).to_numpy(), _RUN_IDS):
+                yield {"doc_id": batch["doc_id"][run], "text": checked_decode(model.get(), batch["ids"][run])}
 
-        return encode_and_decode(text.cast("binary"))
+        rows = encoded.selectExpr("bigint(doc_id) AS doc_id", "ids")
+        return map_batches(rows, decode_batch, "doc_id bigint, text string")
 
 
 def checked_encode(model: PieceModel, texts: pa.Array) -> pa.ListArray:

@@ -9,7 +9,6 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from peershelf.llm import piece_model
 from peershelf.llm.agenda import WORD_START, PairTable, merge_word
@@ -67,15 +66,13 @@ def test_any_ids_are_decoded_like_the_library_does(model, lists):
     assert model.decode(pa.array(lists, pa.list_(pa.int32()))) == [model.library.decode(ids) for ids in lists]
 
 
-def test_odd_rows_make_the_round_trip_and_keep_their_columns(spark, corpus, model):
-    pieces, docs = SentencePieces(spark), corpus([*ODD_TEXTS, (None, "no id"), (0, None)])
-    coded = docs.withColumn("ids", pieces.encode(F.col("text"))).withColumn("back", pieces.decode(F.col("ids")))
-    rows = coded.toArrow().to_pylist()
-    assert len(rows) == len(ODD_TEXTS) + 2 and coded.columns == [*docs.columns, "ids", "back"]
-    for row in rows:
-        assert row["ids"] == model.library.encode(row["text"] or "")
-        assert row["back"] == (row["text"] or "").replace("▁", " ")
-    assert corpus([]).select(pieces.decode(pieces.encode(F.col("text")))).isEmpty()
+def test_odd_rows_and_very_long_texts_make_the_round_trip(spark, corpus, model):
+    pieces, rows = SentencePieces(spark), [(None, "no id"), (0, None), *enumerate(ODD_TEXTS)]
+    encoded = pieces.encode(corpus(rows).selectExpr("*", "'mine' AS ids"))
+    assert values(encoded, "doc_id", "ids") == [(doc_id, model.library.encode(text or "")) for doc_id, text in rows]
+    decoded = pieces.decode(encoded.selectExpr("*", "'mine' AS text"))
+    assert values(decoded, "doc_id", "text") == [(doc_id, (text or "").replace("▁", " ")) for doc_id, text in rows]
+    assert pieces.decode(pieces.encode(corpus([]))).isEmpty()
 
 
 def test_missing_and_foreign_ids_and_broken_bytes_have_a_defined_result(model):
