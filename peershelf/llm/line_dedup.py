@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from peershelf.functions import named
 from peershelf.llm import corpus, perfect_hash
+from peershelf.llm.corpus import TEXT_KEY
 from peershelf.llm.perfect_hash import CountTable
 from peershelf.llm.words import bounds_of, text_runs
 from peershelf.operators.joins import lookup
@@ -127,12 +128,12 @@ def _probe_at_shards(docs: DataFrame, into: str, min_docs: int, index: LineIndex
             lines = Lines(batch["text"][rows])
             keyed, hashes = lines.hashes()
             doc = np.searchsorted(lines.bounds, keyed, side="right") - 1
-            origin = {name: batch[name][rows].take(doc) for name in corpus.TEXT_KEY}
+            origin = {name: batch[name][rows].take(doc) for name in TEXT_KEY}
             yield origin | {"line": keyed - lines.bounds[doc], "high": hashes[:, 0], "low": hashes[:, 1]}
 
     def answer(probes: pa.Table, shard: pa.Table) -> pa.Table:
         common = _doc_counts(_hashes_of(probes), _open_shards(shard.drop_columns("copy")), n_shards) >= min_docs
-        return probes.select([*corpus.TEXT_KEY, "line"]).filter(pa.array(common))
+        return probes.select([*TEXT_KEY, "line"]).filter(pa.array(common))
 
     @F.arrow_udf(_STRIPPED)
     def cut(texts: pa.Array, dropped: pa.Array) -> pa.Array:
@@ -152,7 +153,7 @@ def _probe_at_shards(docs: DataFrame, into: str, min_docs: int, index: LineIndex
         )
         shards = index.shards.join(copies.selectExpr("shard", "explode(sequence(0, n_copies - 1)) AS copy"), "shard")
         common = dealt.groupBy("shard", "copy").cogroup(shards.groupBy("shard", "copy")).applyInArrow(answer, line)
-        findings = materialize(common.groupBy(*corpus.TEXT_KEY).agg(*named(lines="collect_set(line)")), "dropped")
+        findings = materialize(common.groupBy(*TEXT_KEY).agg(*named(lines="collect_set(line)")), "dropped")
     joined = corpus.with_findings(docs, findings, into)
     return joined.withColumn(into, cut(F.expr("binary(text)"), F.col(f"{into}.lines")))
 
