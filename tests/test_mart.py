@@ -167,6 +167,16 @@ def test_a_corrected_file_rebuilds_its_period_but_regrouped_files_rebuild_nothin
     assert Outputs(spark, output).read("sales_mart", APRIL_1).inputFiles() == untouched
 
 
+def test_a_mart_that_has_outgrown_its_buckets_gets_more(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "_BUCKET_ROWS", 4)
+    folder, outputs = warehouse(tmp_path / "in", [till_line()]), Outputs(spark, str(tmp_path / "out"))
+    queries.sales_mart(spark, folder, output_dir=outputs.folder)
+    deliver_file(folder, "pos_lines", "many", [till_line(sale_seq=seq) for seq in range(100)])
+    merged = queries.sales_mart_upsert(spark, folder, output_dir=outputs.folder)
+    assert values(merged.groupBy("status").count(), "status", "count") == [("inserted", 99), ("updated", 1)]
+    assert StoredMart(Chain(spark, folder), outputs).table.n_buckets == 6
+
+
 def steps_above(plan: str, scan: str) -> list[list[str]]:
     """For each line of a printed plan that holds `scan`, the steps from the root down to it."""
     found, path = [], []

@@ -190,7 +190,7 @@ def test_the_comparison_joins_both_models_and_exports_three_reports(spark, dirty
     )
     assert_same_rows(comparison.select(*expected.columns), expected)
 
-    (folder,) = (tmp_path / "reports" / "model_comparison").iterdir()
+    folder = tmp_path / "reports" / "model_comparison"
     reports = {"all": "true", "disagreements": "disagree", "forest_errors": "forest_predicted != label"}
     for name, rows in reports.items():
         assert_same_rows(read_report(spark, str(folder / name), comparison.schema), comparison.where(rows))

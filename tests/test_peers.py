@@ -222,7 +222,7 @@ def test_the_speakers_of_a_cell_share_the_weights_of_all_its_stores(vectors):
 
 def test_twenty_thousand_stores_keep_the_tolerance_with_a_fraction_of_the_comparisons(vectors, monkeypatch):
     def counting(stores, rules, tiling, **options):
-        n_compared.append(tile_shapes(stores, tiling).prod(axis=1).sum())
+        n_compared.append(tile_shapes(stores, tiling).eval("n_stores * n_partners").sum())
         return prediction.predict(stores, rules, tiling, **options)
 
     oddballs, n_compared = np.zeros((2, 30)), []
