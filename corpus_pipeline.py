@@ -22,18 +22,29 @@ from peershelf.llm.near_duplicates import drop_near_duplicates
 from peershelf.llm.packing import assemble_sequences, pack, token_pieces
 from peershelf.llm.quality import fit_quality, keep_good
 from peershelf.llm.queries import HELD_OUT, MIN_QUALITY
-from peershelf.session import start_session
+from peershelf.session import SETTINGS, start_session
 from peershelf.sources.scratch import Passes
 
 
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Leave a bound on Arrow batches in a session without one, for a result that is computed after its stage returns.
+
+    That changes nothing under `run` or `start_session`, only where a stage is called on its own.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(setting, spark.conf.get(setting, None) or SETTINGS[setting])
+
+
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the compression classifier rejects. Null and blank texts go, and copies fare alike."""
+    _keep_batches_small(spark)
     model = fit_quality(docs, read_table(spark, sf_dir, "labels").where(f"NOT {HELD_OUT}"))
     return keep_good(docs, model, MIN_QUALITY)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that ten or more rows share. Every row stays, and a null text stays null."""
+    _keep_batches_small(spark)
     return remove_common_lines(docs, min_docs=10)
 
 
