@@ -1,8 +1,8 @@
 """Finding and removing passages of a benchmark in a training corpus.
 
 Each task cuts its documents into shards, builds an FM-index of a shard's words, and searches it for every
-window of the benchmark. Texts are not shuffled for this. The benchmark is broadcast in blocks of bounded
-size, and a benchmark of several blocks takes as many passes over the corpus.
+window of the benchmark, one block of them after another. Texts are not shuffled for this. The benchmark is
+broadcast in parts of bounded size, each of many blocks, and only a further part takes a further pass over the corpus.
 
 Words are runs of ASCII letters, digits and all non-ASCII characters, with A-Z lower-cased.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from peershelf.functions import named
 from peershelf.llm import corpus
 from peershelf.llm.fm_index import FMIndex
-from peershelf.llm.words import NOT_ALPHANUMERIC, RUN_BYTES, Words, ranges
+from peershelf.llm.words import NOT_ALPHANUMERIC, RUN_BYTES, Words, bounds_of, ranges, text_runs
 from peershelf.sources.scratch import materialize
 from peershelf.tuning import spread
 
@@ -39,7 +39,12 @@ _UNITED_SPANS = f"""
 
 
 def find_overlaps(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, shard_bytes: int = RUN_BYTES, block_bytes: int = 4 * 2**20
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    shard_bytes: int = RUN_BYTES,
+    block_bytes: int = 2**20,
+    pass_bytes: int = 32 * 2**20,
 ) -> DataFrame:
     """Per document: doc_id, text_hash, n_words, n_hit, the sorted `item_ids` found, and the merged removal `spans`.
 
@@ -49,14 +54,17 @@ def find_overlaps(
     A null or empty text has no words. A text longer than `shard_bytes` is still indexed whole. An item without
     an id hits words but is not listed. Rows with the same id, which may be null, and the same text are reported once.
     No documents give no rows, an empty benchmark hits nothing, and other columns of either table are ignored.
+
+    A shard is indexed once for `pass_bytes` of the benchmark, which are searched `block_bytes` at a time. Neither
+    size changes the result.
     """
     items = benchmark.selectExpr("string(item_id) AS item_id", "binary(text) AS text").where("text IS NOT NULL")
     item_bytes = "length(text) + coalesce(length(item_id), 0) + 8"
     texts = corpus.keyed_texts(docs)
 
     passes = []
-    for block in corpus.blocks(items, ["xxhash64(text)"], item_bytes, block_bytes):
-        windows = corpus.PerWorker(docs.sparkSession, Windows, block, window)
+    for part in corpus.blocks(items, ["xxhash64(text)"], item_bytes, pass_bytes):
+        windows = corpus.PerWorker(docs.sparkSession, window_blocks, part, window, block_bytes)
         found = corpus.map_texts(texts, partial(_search_shard_for, windows), _FOUND, shard_bytes)
         with corpus.small_batches(docs.sparkSession):
             passes.append(materialize(found.where("size(spans) > 0") if passes else found, "overlaps"))
@@ -92,7 +100,10 @@ def _contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame
 
 
 class Windows:
-    """The distinct windows of a block of benchmark items, and the items that each belongs to."""
+    """The distinct windows of a block of benchmark items, and the items that each belongs to.
+
+    A window is kept as its start in the block's words, so a block takes about four times the bytes of its text.
+    """
 
     def __init__(self, items: pa.Table, width: int):
         words = Words.split(items["text"], NOT_ALPHANUMERIC)
@@ -101,14 +112,22 @@ class Windows:
         item = np.repeat(np.arange(len(n_words)), n_windows)
         starts, padded = ranges(words.bounds[:-1], n_windows), np.pad(words.ids, (0, width))
         phrases = np.column_stack([np.where(at < n_words[item], padded[starts + at], -1) for at in range(width)])
-        self.vocabulary = words.vocabulary
-        self.phrases, window = np.unique(phrases, axis=0, return_inverse=True)
-        self.lengths = (self.phrases >= 0).sum(axis=1)
+        _, first, window = np.unique(phrases, axis=0, return_index=True, return_inverse=True)
+        self._width, self._vocabulary, self._ids = width, words.vocabulary, words.ids
+        self._starts, self.lengths = np.int32([starts[first], np.minimum(n_words[item[first]], width)])
         self.item_ids = items["item_id"].combine_chunks()
 
         listed = self.item_ids.is_valid().to_numpy(zero_copy_only=False)[item]
-        window, self._owners = np.unique(np.stack([window.ravel(), item])[:, listed], axis=1)
-        self._owner_bounds = np.searchsorted(window, np.arange(len(self.phrases) + 1))
+        window, owners = np.unique(np.stack([window.ravel(), item])[:, listed], axis=1)
+        self._owners = owners.astype(np.int32)
+        self._owner_bounds = np.searchsorted(window, np.arange(len(first) + 1)).astype(np.int32)
+
+    def spelt_with(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The windows that have all their words in `vocabulary`, and for each a row that starts with those numbers."""
+        ids = pc.index_in(self._vocabulary, value_set=vocabulary).fill_null(-1).to_numpy()[self._ids]
+        n_foreign = bounds_of(ids < 0)
+        windows = np.flatnonzero(n_foreign[self._starts] == n_foreign[self._starts + self.lengths])
+        return windows, ids.take(self._starts[windows, None] + np.arange(self._width), mode="clip")
 
     def owners(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How many items hold each of `windows`, and their numbers one after another."""
@@ -116,30 +135,38 @@ class Windows:
         return counts, self._owners[ranges(self._owner_bounds[windows], counts)]
 
 
-def _search_shard_for(windows: corpus.PerWorker[Windows], texts: pa.Array) -> dict:
-    return search_shard(texts, windows.get())
+def window_blocks(items: pa.Table, width: int, block_bytes: int) -> list[Windows]:
+    """The windows of `items`, in one or more blocks of about `block_bytes` of text."""
+    return [Windows(items[rows], width) for rows in text_runs(items["text"], block_bytes)] or [Windows(items, width)]
+
+
+def _search_shard_for(blocks: corpus.PerWorker[list[Windows]], texts: pa.Array) -> dict:
+    return search_shard(texts, *blocks.get())
 
 
-def search_shard(texts: pa.Array, windows: Windows) -> dict:
+def search_shard(texts: pa.Array, *blocks: Windows) -> dict:
     """Index one shard, and return each text's number of words, the items found in it and its merged spans."""
     words = Words.split(texts, NOT_ALPHANUMERIC)
     index = FMIndex(words.ids, words.bounds)
-    shard_ids = pc.index_in(windows.vocabulary, value_set=words.vocabulary).fill_null(-1).to_numpy()
-    first_rows, counts = index.search(shard_ids[windows.phrases], windows.lengths)
-    positions = index.locate(ranges(first_rows, counts))
-    window = np.repeat(np.arange(len(counts)), counts)
+    starts, ends, holders, item_ids = zip(*(_search_block(words, index, windows) for windows in blocks))
+    text = np.concatenate(holders)
+    by_text = np.argsort(text, kind="stable")
     return {
         "n_words": np.diff(words.bounds),
-        "item_ids": _items_by_text(words, positions, window, windows),
-        "spans": _merged_spans(words, positions, positions + windows.lengths[window]),
+        "item_ids": _by_text(words, text[by_text], pa.concat_arrays(item_ids).take(by_text)),
+        "spans": _merged_spans(words, np.concatenate(starts), np.concatenate(ends)),
     }
 
 
-def _items_by_text(words: Words, positions: np.ndarray, window: np.ndarray, windows: Windows) -> pa.ListArray:
-    text, window = np.unique(np.stack([words.text_of(positions), window]), axis=1)
-    counts, item = windows.owners(window)
-    text, item = np.unique(np.stack([np.repeat(text, counts), item]), axis=1)
-    return _by_text(words, text, windows.item_ids.take(item))
+def _search_block(words: Words, index: FMIndex, windows: Windows) -> tuple:
+    """Where each occurrence of a window starts and ends; and each pair of a text and an item found in it."""
+    possible, phrases = windows.spelt_with(words.vocabulary)
+    first_rows, counts = index.search(phrases, windows.lengths[possible])
+    starts, window = index.locate(ranges(first_rows, counts)), np.repeat(possible, counts)
+    text, found = np.unique(np.stack([words.text_of(starts), window]), axis=1)
+    n_owners, item = windows.owners(found)
+    text, item = np.unique(np.stack([np.repeat(text, n_owners), item]), axis=1)
+    return starts, starts + windows.lengths[window], text, windows.item_ids.take(item)
 
 
 def _merged_spans(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:

@@ -80,11 +80,18 @@ def strip_common_lines(docs: DataFrame, min_docs: int = 10, **options) -> DataFr
     return stripped.selectExpr("doc_id", "stripped.n_lines", "stripped.n_dropped", "string(stripped.text) AS text")
 
 
-def remove_common_lines(docs: DataFrame, min_docs: int = 10, **options) -> DataFrame:
-    """All documents with the texts of `strip_common_lines`, even if nothing is left. A null text stays null."""
+def remove_common_lines(docs: DataFrame, min_docs: int = 10, drop_emptied: bool = False, **options) -> DataFrame:
+    """All documents with the texts of `strip_common_lines`. A null text stays null.
+
+    With `drop_emptied`, those go that have lost lines and are left with white space at most.
+    """
     stripped = corpus.unused_name()
-    text = F.expr(f"nvl2(text, string({stripped}.text), NULL)")
-    return corpus.with_text(with_stripped_lines(docs, stripped, min_docs, **options), text).drop(stripped)
+    rows = with_stripped_lines(docs, stripped, min_docs, **options)
+    if drop_emptied:
+        stays = rf"{stripped}.n_dropped = 0 OR string({stripped}.text) RLIKE r'\S'"
+        # Spark would push a plain filter below the probing, and so probe every text twice.
+        rows = rows.withColumn(stripped, F.expr(f"explode(if({stays}, array({stripped}), NULL))"))
+    return corpus.with_text(rows, F.expr(f"nvl2(text, string({stripped}.text), NULL)")).drop(stripped)
 
 
 def with_stripped_lines(

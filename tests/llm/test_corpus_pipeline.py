@@ -17,6 +17,7 @@ QUESTION = prose(25, 1000)
 JUNK = {number: prose(200, number).upper().replace(" ", "### ") for number in range(100, 130)}
 COPIES = {200: CLEAN[1], 201: edited(CLEAN[2], 1, 0)}
 LEAK = {300: f"{prose(100, 300)} {QUESTION} {prose(100, 301)}"}
+NOTICES = dict.fromkeys(range(310, 322), prose(200, 310))
 BLANK = {400: None, 401: ""}
 ODD = {None: prose(200, 402), 403: prose(300_000, 403)}
 
@@ -26,7 +27,7 @@ def folder(frame, corpus, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("corpus")
     footed = {number: f"{text}\n{prose(6, 2000)}" if number % 2 else text for number, text in CLEAN.items()}
     tables = {
-        "documents": corpus([*(footed | JUNK | COPIES | LEAK | BLANK | ODD).items(), (4, CLEAN[4])]),
+        "documents": corpus([*(footed | JUNK | NOTICES | COPIES | LEAK | BLANK | ODD).items(), (4, CLEAN[4])]),
         "labels": frame("doc_id bigint, quality int", [(number, int(number in CLEAN)) for number in CLEAN | JUNK]),
         "benchmark": frame("item_id bigint, text string", [(0, QUESTION)]),
     }
@@ -42,7 +43,7 @@ def test_every_stage_removes_its_own_cases(spark, folder):
         assert kept.dtypes == docs.dtypes
         gone.append(set(values(docs, "doc_id")) - set(values(kept, "doc_id")))
         docs = kept
-    assert gone == [set(JUNK | BLANK), set(), set(COPIES), set(LEAK)]
+    assert gone == [set(JUNK | BLANK), set(NOTICES), set(COPIES), set(LEAK)]
     assert docs.count() == len(CLEAN | ODD) and dict(values(docs, "doc_id", "text")) == CLEAN | ODD
 
 

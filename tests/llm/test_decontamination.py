@@ -1,6 +1,7 @@
 """The FM-index and the removal of benchmark passages, against plain scans."""
 
 import re
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -8,9 +9,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from peershelf.llm import equivalent_sql
-from peershelf.llm.decontamination import Windows, drop_contaminated, find_overlaps, remove_spans, search_shard
-from peershelf.llm.fm_index import suffix_array
+from peershelf.llm import decontamination, equivalent_sql
+from peershelf.llm.decontamination import drop_contaminated, find_overlaps, remove_spans, search_shard, window_blocks
+from peershelf.llm.fm_index import FMIndex, suffix_array
 from peershelf.llm.queries import benchmark_overlap
 from tests.compare import assert_same_rows, values
 from tests.llm.made_up import as_binary, prose
@@ -34,6 +35,10 @@ def plain_hits(text: str | None, items: list[str | None], width: int) -> tuple[s
     return hit, found
 
 
+def numbered(benchmark: list[str | None]) -> pa.Table:
+    return pa.table({"item_id": [str(number) for number in range(len(benchmark))], "text": as_binary(benchmark)})
+
+
 @pytest.fixture
 def items(frame):
     return lambda rows: frame("item_id bigint, text string", rows)
@@ -46,11 +51,11 @@ def test_suffixes_are_sorted(symbols):
     assert suffix_array(np.array(symbols)).tolist() == sorted(range(len(symbols)), key=lambda at: symbols[at:])
 
 
-@given(small_texts, small_texts, st.integers(1, 4))
+@given(small_texts, small_texts, st.integers(1, 4), st.sampled_from([1, 30, 1000]))
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-def test_a_shard_gives_the_hits_of_a_plain_scan(texts, benchmark, width):
-    block = pa.table({"item_id": [str(number) for number in range(len(benchmark))], "text": as_binary(benchmark)})
-    for text, found in zip(texts, pa.table(search_shard(as_binary(texts), Windows(block, width))).to_pylist()):
+def test_a_shard_gives_the_hits_of_a_plain_scan(texts, benchmark, width, block_bytes):
+    blocks = window_blocks(numbered(benchmark), width, block_bytes)
+    for text, found in zip(texts, pa.table(search_shard(as_binary(texts), *blocks)).to_pylist()):
         hit = [word for span in found["spans"] for word in range(span["first_word"], span["end_word"])]
         expected_hit, expected_items = plain_hits(text, benchmark, width)
         assert found["n_words"] == len(words_of(text))
@@ -58,6 +63,16 @@ def test_a_shard_gives_the_hits_of_a_plain_scan(texts, benchmark, width):
         assert len(found["spans"]) == sum(word - 1 not in expected_hit for word in expected_hit)
 
 
+def test_one_index_serves_all_blocks_of_a_pass(monkeypatch):
+    monkeypatch.setattr(decontamination, "FMIndex", indexing := Mock(wraps=FMIndex))
+    benchmark = [prose(30, number) for number in range(40)]
+    blocks = window_blocks(numbered(benchmark), 10, block_bytes=500)
+    found = search_shard(as_binary([f"{benchmark[39]} {benchmark[0]}", prose(30, 99), benchmark[17]]), *blocks)
+    assert len(blocks) > 10 and indexing.call_count == 1
+    assert found["item_ids"].to_pylist() == [["0", "39"], [], ["17"]]
+    assert [[span["end_word"] for span in spans] for spans in found["spans"].to_pylist()] == [[60], [], [30]]
+
+
 def test_the_report_matches_its_sql(spark, data_dir, corpus_sql):
     expected = corpus_sql(equivalent_sql.BENCHMARK_OVERLAP)
     assert any(expected["contaminated"].to_pylist())
@@ -72,8 +87,8 @@ def test_blocks_and_shards_of_any_size_give_the_same_spans(corpus, items):
     assert values(whole, "doc_id", "n_hit", "item_ids", "spans.end_word") == [
         (0, 32, ["10", "2", "9"], [20, 52]), (1, 0, [], [])
     ]
-    in_parts = find_overlaps(docs, benchmark, shard_bytes=1, block_bytes=1)
-    assert sorted(in_parts.collect()) == sorted(whole.collect())
+    for sizes in ({"shard_bytes": 1, "block_bytes": 1}, {"shard_bytes": 1, "pass_bytes": 1}):
+        assert sorted(find_overlaps(docs, benchmark, **sizes).collect()) == sorted(whole.collect())
 
 
 def test_odd_rows_and_a_very_long_text(corpus, items):

@@ -64,6 +64,16 @@ def test_odd_rows_and_a_very_long_text_keep_their_columns(corpus, way):
     assert values(cleaned, "doc_id", "text", "n_chars", "n_lines") == expected
 
 
+@both_ways
+def test_only_documents_that_were_emptied_are_dropped_and_no_text_is_probed_twice(corpus, way, capsys):
+    texts = ["menu", " \nMENU\n\t", "menu\nown", "menu\n\u00a0", None, "", " \n "]
+    cleaned = remove_common_lines(corpus(texts), 3, drop_emptied=True, **way)
+    cleaned.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert cleaned.dtypes == corpus(texts).dtypes
+    assert values(cleaned, "doc_id", "text") == [(2, "own"), (3, "\u00a0"), (4, None), (5, ""), (6, " \n ")]
+
+
 @both_ways
 def test_an_empty_corpus_and_an_empty_index(corpus, way):
     assert remove_common_lines(corpus([]), **way).isEmpty()
