@@ -43,9 +43,9 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten or more rows share. Every row stays, and a null text stays null."""
+    """Remove the lines that ten or more rows share, and the rows that had no others. A null text stays null."""
     _keep_batches_small(spark)
-    return remove_common_lines(docs, min_docs=10)
+    return remove_common_lines(docs, min_docs=10, drop_emptied=True)
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
