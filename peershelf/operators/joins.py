@@ -5,8 +5,9 @@ Both compare `keys` as usual and `nullable` so that null matches null, and keep
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from peershelf.tuning import limit
 
@@ -34,12 +35,31 @@ def match(
 
 
 def broadcast_if_few(rows: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
-    """Mark narrow `rows` for broadcast if a count shows that they are few; otherwise a join may shuffle them.
+    """Mark `rows` for broadcast if their number and their bytes are found small; otherwise a join may shuffle them.
 
-    `bounded_by` is counted in their place: a stored table that has at least as many rows.
+    `bounded_by` is measured in their place: a stored table that has at least as many rows, of about their width.
     """
-    n_rows = (rows if bounded_by is None else bounded_by).count()
-    return F.broadcast(rows) if n_rows <= limit(rows.sparkSession, "broadcastRows") else rows
+    spark, measured = rows.sparkSession, rows if bounded_by is None else bounded_by
+    totals = F.count("*"), F.sum(_bytes_of(F.col("row"), measured.schema))
+    n_rows, n_bytes = measured.select(F.struct("*").alias("row")).agg(*totals).first()
+    is_few = n_rows <= limit(spark, "broadcastRows") and (n_bytes or 0) <= limit(spark, "broadcastBytes")
+    return F.broadcast(rows) if is_few else rows
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About what a value takes in memory: a word, and its content if that varies in size. Only such content is read."""
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(0))
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.expr("0L"), lambda total, entry: total + _bytes_of(entry, kind.elementType))
+    elif isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        content = _bytes_of(F.map_entries(value), ArrayType(entry))
+    else:
+        content = F.lit(0)
+    return F.expr("8L") + F.coalesce(content, F.lit(0))
 
 
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: Sequence[str], how: str) -> DataFrame:

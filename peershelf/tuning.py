@@ -7,8 +7,9 @@ DEFAULTS = {
     "taskBytes": 64 * 1024 * 1024,
     # Most rows of one key that are sorted in one task.
     "taskRows": 2_000_000,
-    # Most rows of a few narrow columns that are broadcast after being counted.
+    # Most rows, and most bytes, that are broadcast after being measured.
     "broadcastRows": 500_000,
+    "broadcastBytes": 32 * 1024 * 1024,
     # Most stores, and most non-zero cells, on one side of a similarity tile.
     "blockStores": 1024,
     "blockCells": 1_000_000,

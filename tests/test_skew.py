@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from peershelf.functions import named
 from peershelf.functions.stats import quantile
 from peershelf.operators import cleaning
+from peershelf.operators.joins import broadcast_if_few
 from peershelf.operators.skew import colocate, describe, running_total
 from tests.compare import values
 from tests.made_up import ONE_GROUP
@@ -51,6 +52,21 @@ def test_only_keys_of_bounded_size_are_colocated(tight_spark):
     assert not colocate(tight_spark.range(1000).selectExpr("least(id, 600) AS k"), ["k"])[1]
 
 
+@pytest.mark.parametrize(
+    "value", ["repeat('é', n)", "sequence(1, n)", "struct(array(NULL, binary(space(n))))", "map(id, space(n))"]
+)
+def test_a_few_wide_rows_are_not_broadcast(spark, value):
+    def is_broadcast(n_rows: int, width: str) -> bool:
+        rows = session.range(n_rows).selectExpr("id", f"int({width}) AS n").selectExpr("id", f"{value} AS `a.b`")
+        return broadcast_if_few(rows) is not rows
+
+    session = spark.newSession()
+    session.conf.set("spark.peershelf.broadcastRows", 20)
+    session.conf.set("spark.peershelf.broadcastBytes", 5000)
+    assert is_broadcast(20, "nullif(id % 3, 0)") and is_broadcast(0, "9000")
+    assert not is_broadcast(20, "if(id = 7, 9000, NULL)") and not is_broadcast(21, "1")
+
+
 def test_the_join_to_group_moments_splits_a_hot_group(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
