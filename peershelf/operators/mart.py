@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from peershelf.functions import named
 from peershelf.functions.calendar import period_of
 from peershelf.operators.joins import lookup
+from peershelf.tuning import spread
 
 # Till codes of a completed sale, in the order in which a rejected line is charged to them.
 SALE_TESTS = {
@@ -55,13 +56,18 @@ def add_up(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*named(qty="sum(qty)", amt="sum(amt)"))
 
 
-def receipt_items(sales: DataFrame) -> DataFrame:
-    """One row per receipt and item.
+def receipt_items(sales: DataFrame, n_tasks: int = 1) -> DataFrame:
+    """One row per receipt and item, added up in at least `n_tasks` tasks.
 
-    This is the one shuffle of all sales, so it runs before any lookup widens the rows. Its key holds the
-    receipt, which spreads even the busiest store over all tasks.
+    This is the one shuffle of all sales, so it runs before any lookup widens the rows. Few lines share a receipt and
+    an item, so adding up ahead of it would only hold each scan in memory. Its key spreads a busy store by items and
+    periods, and also serves a later count over the receipts.
     """
-    return with_receipt(add_up(sales, "store_id", "oper_date", "ticket", "item_id")).drop("oper_date", "ticket")
+    key = ["store_id", "item_id", "period_start"]
+    dealt = spread(sales.selectExpr("*", f"{period_of('oper_date')} AS period_start"), *key, n_tasks=n_tasks)
+    return add_up(dealt, *key, "oper_date", "ticket").selectExpr(
+        "store_id", "item_id", "qty", "amt", "period_start", f"{_RECEIPT_ID} AS receipt_id"
+    )
 
 
 def assign_groups(rows: DataFrame, items: DataFrame, types: DataFrame) -> DataFrame:

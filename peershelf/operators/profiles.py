@@ -13,6 +13,7 @@ from peershelf.functions import named
 from peershelf.operators.joins import lookup
 from peershelf.operators.mart import count_days
 from peershelf.operators.masterdata import PROMO_KINDS, first_running
+from peershelf.tuning import spread
 
 
 def item_profiles(
@@ -55,7 +56,8 @@ def attach(rows: DataFrame, items: DataFrame, stores: DataFrame, colocated: bool
 
     Rows that are `colocated` by store stay where they are.
     """
-    located = rows.join(stores, "store_id") if colocated else lookup(rows, stores, ["store_id"])
+    # Were the profiles still partitioned by store, Spark would impose their number of partitions on the rows.
+    located = rows.join(spread(stores), "store_id") if colocated else lookup(rows, stores, ["store_id"])
     return lookup(located, items, ["item_id"]).selectExpr(
         "* EXCEPT (days, types)", "days[period_start] AS sale_days", "explode(types[line_id]) AS store_type"
     )

@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from peershelf.functions import named
 from peershelf.functions.stats import over, weighted_mean, weighted_sd
 from peershelf.operators.joins import lookup
+from peershelf.session import short_scans
 from peershelf.sources.scratch import Scratch, materialize
-from peershelf.tuning import limit
+from peershelf.tuning import limit, spread, tasks_for
+
+# Input for so few tasks is not worth storing just to measure it.
+_FEW_TASKS = 4
 
 
 def fits_one_task(rows: DataFrame) -> bool:
@@ -18,18 +22,22 @@ def fits_one_task(rows: DataFrame) -> bool:
     return int(estimate) <= limit(rows.sparkSession, "taskBytes")
 
 
-def colocate(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, bool]:
+def colocate(rows: DataFrame, keys: Sequence[str], n_source_rows: int = 0) -> tuple[DataFrame, bool]:
     """Partition `rows` by `keys` if no key is too large for one task, and tell whether that was done.
 
     Windows and aggregations within a key then share that one shuffle. Otherwise the rows stay spread out,
-    and the caller has to aggregate and join back instead of using windows.
+    and the caller has to aggregate and join back instead of using windows. `n_source_rows` is the number of rows
+    that they are made from, if known: well compressed files look far smaller to Spark than they are.
     """
-    if not fits_one_task(rows):
+    spark = rows.sparkSession
+    if tasks_for(spark, n_source_rows) <= _FEW_TASKS and fits_one_task(rows):
+        return rows.repartition(*keys), True
+    with short_scans(spark):
         rows = materialize(rows, "colocate")
-        crowded = rows.groupBy(*keys).count().where(F.col("count") > limit(rows.sparkSession, "taskRows"))
-        if not crowded.isEmpty():
-            return rows, False
-    return rows.repartition(*keys), True
+    n_rows, most = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).fillna(0).first()
+    if most > limit(spark, "taskRows"):
+        return rows, False
+    return spread(rows, *keys, n_tasks=tasks_for(spark, n_rows)), True
 
 
 def running_total(

@@ -39,7 +39,7 @@ from peershelf.session import together
 from peershelf.sources.scratch import materialize, output_folder
 from peershelf.sources.table import Table
 from peershelf.sources.warehouse import Warehouse
-from peershelf.tuning import spread
+from peershelf.tuning import limit, spread, tasks_for
 
 MART_TABLES = ("pos_lines", "pos_headers", "store_types", "item_catalog")
 PREPARATION_TABLES = (*MART_TABLES, "store_history", "set_components", "promotions")
@@ -211,10 +211,15 @@ class Sales:
         lines = self.chain.read("pos_lines").where(in_periods("oper_date", self.periods))
         return self.chain.of_selected_lines(mart.completed_sales(lines))
 
+    @cached_property
+    def n_source_rows(self) -> int:
+        """The number of rows that are read for `sold`, by which its shuffles are sized."""
+        return self.chain.read("pos_lines").where(in_periods("oper_date", self.periods)).count()
+
     @cached_property
     def sold(self) -> DataFrame:
         """Quantity and amount per receipt and item."""
-        return mart.receipt_items(self.lines)
+        return mart.receipt_items(self.lines, tasks_for(self.chain.spark, self.n_source_rows))
 
     @cached_property
     def days(self) -> DataFrame:
@@ -246,7 +251,7 @@ class Sales:
     @cached_property
     def tally(self) -> tuple[DataFrame, bool]:
         """The prepared rows with equal ones counted instead of repeated, and whether they are colocated by store."""
-        counted, colocated = colocate(cleaning.tally(self.sold), ["store_id"])
+        counted, colocated = colocate(cleaning.tally(self.sold), ["store_id"], self.n_source_rows)
         return self.prepare(counted, colocated), colocated
 
     def flag(self, rows: DataFrame, colocated: bool = False) -> DataFrame:
@@ -290,10 +295,14 @@ class StoredSales(Sales):
         self._mart = of_period(stored_mart, *periods)
 
     def prepare(self, sold: DataFrame, colocated: bool = False) -> DataFrame:
-        regions = self.chain.stores.selectExpr("store_id", "region_id")
+        regions = spread(self.chain.stores.selectExpr("store_id", "region_id"))
         located = sold.join(regions, "store_id", "left") if colocated else lookup(sold, regions, ["store_id"], "left")
         return self.resolve(lookup(located, self.item_profiles.drop("line_id"), ["item_id"], "left"))
 
+    @cached_property
+    def n_source_rows(self) -> int:
+        return self._mart.count()
+
     @cached_property
     def sold(self) -> DataFrame:
         return self._mart.drop("daily_qty", "daily_amt")

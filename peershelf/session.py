@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -35,11 +35,11 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 @contextmanager
-def recommended(spark: SparkSession, setting: str) -> Iterator[bool]:
-    """For the duration of the block, lend one of the `SETTINGS` to a session that lacks it, and tell if it did."""
+def recommended(spark: SparkSession, setting: str, value: str | None = None) -> Iterator[bool]:
+    """For the block, lend a session that lacks `setting` this `value` or that of `SETTINGS`, and tell if it did."""
     lacking = spark.conf.get(setting, None) is None
     if lacking:
-        spark.conf.set(setting, SETTINGS[setting])
+        spark.conf.set(setting, value or SETTINGS[setting])
     try:
         yield lacking
     finally:
@@ -47,6 +47,11 @@ def recommended(spark: SparkSession, setting: str) -> Iterator[bool]:
             spark.conf.unset(setting)
 
 
+def short_scans(spark: SparkSession) -> AbstractContextManager[bool]:
+    """Cut files into small splits for the block: Spark's usual 128 MB of Parquet are some 30 million till lines."""
+    return recommended(spark, "spark.sql.files.maxPartitionBytes", "16m")
+
+
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run actions that do not depend on each other at once, and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

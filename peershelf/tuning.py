@@ -7,6 +7,10 @@ DEFAULTS = {
     "taskBytes": 64 * 1024 * 1024,
     # Most rows of one key that are sorted in one task.
     "taskRows": 2_000_000,
+    # Rows that a task gets on average where a shuffle is sized by counting them.
+    "dealtRows": 500_000,
+    # Till rows, headers included, behind the part of a stored mart that one task merges or compares on average.
+    "bucketRows": 2_000_000,
     # Most rows, and most bytes, that are broadcast after being measured.
     "broadcastRows": 500_000,
     "broadcastBytes": 32 * 1024 * 1024,
@@ -23,12 +27,17 @@ def limit(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(f"spark.peershelf.{name}", str(DEFAULTS[name])))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal `rows` to all cores, by `keys` or else evenly.
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """The number of tasks among which `n_rows` are dealt to be aggregated or sorted."""
+    return n_rows // limit(spark, "dealtRows") + 1
+
+
+def spread(rows: DataFrame, *keys: str, n_tasks: int = 1) -> DataFrame:
+    """Deal `rows` to all cores and to at least `n_tasks` tasks, by `keys` or else evenly.
 
     The count is explicit, because adaptive execution sizes partitions by their bytes. That leaves cores idle on
     rows that cost far more to work on than their size suggests, and where it is off, writes small tables as dust.
     """
     spark = rows.sparkSession
     planned = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, int(planned or 1)), *keys)
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, int(planned or 1), n_tasks), *keys)

@@ -3,11 +3,13 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from peershelf.config import RULES
 from peershelf.operators import cleaning
 from peershelf.plans.cleaning import queries
-from tests.compare import values
+from peershelf.plans.flow import CappedSales, Sales
+from tests.compare import plan_of, values
 from tests.made_up import ONE_GROUP, SMALL_CHAIN, till_line, write_warehouse
 
 
@@ -78,3 +80,26 @@ def test_untestable_rows_can_be_kept(tested):
 def test_capped_rule(tested, promo, kept):
     flagged = cleaning.flag_outliers_capped(tested([(None, 1), (5.0, 9), (6.0, 9), (90.0, 1)], promo), RULES)
     assert values(flagged.where("kept"), "qty") == kept
+
+
+@pytest.mark.parametrize("preparation", [Sales, CappedSales])
+def test_more_sales_get_more_tasks_instead_of_larger_ones(spark, tmp_path, preparation):
+    session = spark.newSession()
+    session.conf.set("spark.peershelf.dealtRows", 10)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    stores = [f"V{number}" for number in range(400)]
+    types = [{"store_type": "A1", "store_id": store, "line_id": "39"} for store in stores]
+    lines = [till_line(store_id=store) for store in stores]
+    folder = write_warehouse(tmp_path, pos_lines=lines, **SMALL_CHAIN | {"store_types": types})
+    sales = preparation.open(session, folder)
+    tally, colocated = sales.tally
+
+    assert colocated
+    for rows in (sales.sold, tally):
+        per_task = values(rows.groupBy(F.spark_partition_id()).agg(F.count("qty").alias("n_rows")), "n_rows")
+        assert sum(per_task) == 400 and max(per_task) <= 25
+
+
+def test_receipts_are_added_up_and_counted_behind_one_shuffle(spark, bundle_dir):
+    plan = plan_of(cleaning.tally(Sales.open(spark, bundle_dir).sold))
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.partition("Exchange")[2]
