@@ -55,7 +55,7 @@ def _estimate(sums: DataFrame) -> DataFrame:
     )
 
 
-def sweep(vectors: DataFrame, rules: Rules, carried_only: bool = False) -> DataFrame:
+def sweep(vectors: DataFrame, rules: Rules, carried_only: bool = False, tiling: Tiling = BOTH_WAYS) -> DataFrame:
     """Predictions per store, item and threshold, for all thresholds from one comparison of the stores.
 
     `carried_only` leaves out the items a store does not carry, on which no error can be measured.
@@ -74,7 +74,7 @@ def sweep(vectors: DataFrame, rules: Rules, carried_only: bool = False) -> DataF
                 found |= {f"weighted_{threshold}": weighted[at], f"similarity_{threshold}": similarity[at]}
             yield _describe_cells(tile, items, at) | found
 
-    parts = map_tiles(vectors, peer_sums, ", ".join([_CELL_COLUMNS, *(f"{name} double" for name in sums)]))
+    parts = map_tiles(vectors, peer_sums, ", ".join([_CELL_COLUMNS, *(f"{name} double" for name in sums)]), tiling)
     levels = ", ".join(f"{threshold}, weighted_{threshold}, similarity_{threshold}" for threshold in rules.thresholds)
     return _estimate(
         _add_tiles(parts, sums).selectExpr(

@@ -108,7 +108,9 @@ def coverage(vectors: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def list_peers(vectors: DataFrame, counts: DataFrame, stores: DataFrame, rules: Rules) -> DataFrame:
+def list_peers(
+    vectors: DataFrame, counts: DataFrame, stores: DataFrame, rules: Rules, tiling: Tiling = BOTH_WAYS
+) -> DataFrame:
     """All peers of every store whose `n_peers` in `counts` are enough, at its `threshold` and with both names.
 
     Counts and names are attached to the vectors first, so the pairs, by far the largest result of the
@@ -129,7 +131,7 @@ def list_peers(vectors: DataFrame, counts: DataFrame, stores: DataFrame, rules:
     counted = match(vectors, counts, STORE, "left").fillna(0, "n_peers")
     described = counted.join(stores.select("store_id", "store_name"), "store_id", "left")
     pair = "store_id string, peer_id string, store_name string, peer_name string"
-    return map_tiles(described, peers, f"{pair}, threshold int, cosine double, n_peers bigint")
+    return map_tiles(described, peers, f"{pair}, threshold int, cosine double, n_peers bigint", tiling)
 
 
 def compare_peers(vectors: DataFrame, before: date, after: date, rules: Rules) -> DataFrame:

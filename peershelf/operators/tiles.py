@@ -200,13 +200,14 @@ class Side:
 class Tiling:
     """Each of the `stores` meets each of the `partners` with the same `keys` in exactly one tile.
 
-    With `unordered`, two blocks meet in one order only.
+    With `unordered`, two blocks meet in one order only. The tiles are dealt to at least `n_tasks` tasks.
     """
 
     keys: Sequence[str] = tuple(GROUP)
     stores: Side = Side()
     partners: Side = Side()
     unordered: bool = False
+    n_tasks: int = 1
 
 
 BOTH_WAYS, ONE_WAY = Tiling(), Tiling(unordered=True)
@@ -239,4 +240,4 @@ def map_tiles(
                     yield found.select(arrow_schema.names).cast(arrow_schema)
 
     tile = [*keys, "down", "across"]
-    return spread(placed, *tile).groupBy(*tile).applyInArrow(run, schema)
+    return spread(placed, *tile, n_tasks=tiling.n_tasks).groupBy(*tile).applyInArrow(run, schema)

@@ -11,7 +11,7 @@ from peershelf.keys import STORE, STORE_ITEM
 from peershelf.operators import labels, prediction
 from peershelf.periods import next_period
 from peershelf.plans.flow import ITEM_KEY, PREDICTED, Chain, Outputs, Peers, Sales, with_labels, with_names
-from peershelf.session import together
+from peershelf.session import recommended, together
 
 _NAMES = ["store_name", "class_name", "item_name"]
 _RATES = ["peer_carry_rate", "type_carry_rate"]
@@ -36,8 +36,13 @@ def write_preparation(sales: Sales, outputs: Outputs, periods: Sequence[date]) -
 
 
 def write_peer_list(peers: Peers, outputs: Outputs) -> DataFrame:
-    """Write `peer_list`, by far the largest table, straight from the tasks that compare the stores."""
-    return outputs.publish(peers.list_of(*peers.periods), "peer_list", peers.periods, gathered=True)
+    """Write `peer_list`, by far the largest table, straight from the tasks that compare the stores.
+
+    A task meets few groups, so it keeps a file open for each instead of sorting its pairs by folder.
+    """
+    pairs = peers.list_of(*peers.periods)
+    with recommended(outputs.spark, "spark.sql.maxConcurrentOutputFileWriters", "32"):
+        return outputs.publish(pairs, "peer_list", peers.periods, gathered=True)
 
 
 def _rated_predictions(outputs: Outputs, period: date) -> DataFrame:

@@ -17,6 +17,9 @@ DEFAULTS = {
     # Most stores, and most non-zero cells, on one side of a similarity tile.
     "blockStores": 1024,
     "blockCells": 1_000_000,
+    # Pairs of stores that a task compares on average: where it adds them up, and where it writes them as rows.
+    "summedPairs": 8_000_000,
+    "listedPairs": 1_500_000,
     # Size of the sample that gives a classifier its starting point; it is then fitted on all rows.
     "pilotRows": 100_000,
 }

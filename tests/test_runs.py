@@ -10,10 +10,11 @@ import pytest
 from peershelf.cli import main
 from peershelf.config import RULES, Rules, Schedule
 from peershelf.periods import next_period, period_end
-from peershelf.plans.flow import Outputs
+from peershelf.plans.flow import Outputs, Peers
 from peershelf.plans.runs import half_month, queries
 from peershelf.plans.runs.backfill import Backfill
 from peershelf.plans.runs.half_month import HalfMonthRun
+from peershelf.plans.training.tables import write_peer_list
 from peershelf.sources.schemas import SchemaError
 from tests.compare import assert_same_rows, values
 from tests.made_up import APRIL_1, APRIL_16, SMALL_CHAIN, till_line, write_warehouse
@@ -75,6 +76,17 @@ def test_a_backfill_skips_finished_periods_and_redoes_only_what_it_is_told(spark
     assert_same_rows(backfill.outputs.read("peer_list").select(expected.column_names), expected)
 
 
+def test_the_tasks_that_list_peers_grow_in_number_with_the_pairs(spark, tiny_dir, tiny_sql, tmp_path):
+    stores = tiny_sql.frame("store_item_tfidf", APRIL_1).groupby(["store_type", "line_id"]).store_id.nunique()
+    n_tasks, session = 2 * spark.sparkContext.defaultParallelism, spark.newSession()
+    session.conf.set("spark.peershelf.listedPairs", int((stores**2).sum()) // n_tasks)
+    peers = Peers.open(session, tiny_dir, [APRIL_1])
+    assert peers.list_of(APRIL_1).rdd.getNumPartitions() >= n_tasks
+    written = write_peer_list(peers, Outputs(session, str(tmp_path)))
+    assert_same_rows(written.drop("period_start"), tiny_sql.table("peer_list", APRIL_1))
+    assert session.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
 def test_periods_follow_the_calendar():
     assert period_end(date(2024, 2, 16)) == date(2024, 2, 29)
     assert next_period(date(2021, 12, 16)) == date(2022, 1, 1)
