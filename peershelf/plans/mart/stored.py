@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peershelf.functions.calendar import in_periods
-from peershelf.keys import PARTITIONS
+from peershelf.keys import PARTITIONS, TYPE_LINE
 from peershelf.operators import mart, profiles
 from peershelf.operators.joins import broadcast_if_few
 from peershelf.plans.flow import Chain, Outputs, Sales
 from peershelf.plans.mart.loads import FEEDS, Deliveries, Ledger, describe_loads, ledger_of, load_of, mark_held
-from peershelf.session import together
+from peershelf.session import short_scans, together
 from peershelf.sources.bucketed import BucketedTable
 from peershelf.sources.scratch import Scratch
 from peershelf.sources.table import Scope
@@ -24,6 +24,9 @@ from peershelf.sources.table import Scope
 # More buckets give a merge more tasks, but every partition more files. So a mart gets n buckets where its largest
 # period has n * n times this many till rows: 3 for a million, and 633 for a hundred billion.
 _BUCKET_ROWS = 250_000
+# But files have to stay worth opening where many store types share those rows: on average, each stands for at least
+# this share of `_BUCKET_ROWS`. So their number grows no faster than the sales.
+_FILE_SHARE = 0.25
 # A mart has outgrown its buckets when a new one would get more than this many times as many.
 _OUTGROWN = 4
 
@@ -63,12 +66,13 @@ class StoredMart:
             lambda: ledger_of(self._deliveries.parts(periods, remember=periods is None)),
         )
         if not self.table.exists() or (periods is None and not part):
-            self.table.n_buckets = _buckets_for(loads)
+            self.table.n_buckets = self._buckets_for(loads)
         rebuilt = {*loads, *self._ledger} if periods is None else set(map(str, periods))
         self.rebuilt.update(map(date.fromisoformat, rebuilt))
         ledger = {period: None if part else loads.get(period, {}) for period in rebuilt}
         rows = profiles.attach(sales.sold, self.chain.items, profiles.store_profiles(self.chain.types, days))
-        return self._publish(self.table.gather(_finish(rows)), {"period_start": periods, **part}, ledger)
+        with short_scans(self.chain.spark):
+            return self._publish(self.table.gather(_finish(rows)), {"period_start": periods, **part}, ledger)
 
     def catch_up(self, periods: Collection[date] | None = None) -> None:
         """Bring `periods` (None for all) level with the warehouse, merging one half-month of loads at a time.
@@ -81,7 +85,7 @@ class StoredMart:
             return
         with Scratch(self.chain.spark, "loads") as scratch:
             parts = scratch.store(mark_held(self._deliveries.parts(periods), self._ledger))
-            if periods is None and _buckets_for(ledger_of(parts)) > _OUTGROWN * self.table.n_buckets:
+            if periods is None and self._buckets_for(ledger_of(parts)) > _OUTGROWN * self.table.n_buckets:
                 self.build()
                 return
             confirmed = ledger_of(parts.where("held"))
@@ -123,6 +127,11 @@ class StoredMart:
     def _ledger(self) -> Ledger:
         return {period: mark["loads"] for period, mark in self.table.marks.items()}
 
+    def _buckets_for(self, loads: Ledger) -> int:
+        most_rows = max(_period_rows(loads), default=0)
+        n_folders = max(self.chain.types.select(*TYPE_LINE).distinct().count(), 1)
+        return min(isqrt(most_rows // _BUCKET_ROWS), int(most_rows / (n_folders * _FILE_SHARE * _BUCKET_ROWS))) + 1
+
     def _apply(self, till_lines: DataFrame, headers: DataFrame, added: Ledger) -> None:
         """Merge rows that have the digests `added`."""
         if self.chain.selection.scope:
@@ -148,9 +157,8 @@ class StoredMart:
         return written
 
 
-def _buckets_for(loads: Ledger) -> int:
-    most_rows = max((sum(n_rows for n_rows, _ in digests.values()) for digests in loads.values()), default=0)
-    return isqrt(most_rows // _BUCKET_ROWS) + 1
+def _period_rows(loads: Ledger) -> list[int]:
+    return [sum(n_rows for n_rows, _ in (digests or {}).values()) for digests in loads.values()]
 
 
 def _finish(rows: DataFrame) -> DataFrame:

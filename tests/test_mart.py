@@ -230,3 +230,14 @@ def test_estimated_reach_is_close_to_the_exact_counts(spark, dirty_dir, dirty_sq
     for count in ("n_stores", "n_receipts"):
         error = (both[f"{count}_guess"] - both[count]).abs()
         assert ((error <= 2) | (error <= 0.05 * both[count])).all()
+
+
+def test_a_chain_that_grows_by_store_types_gets_no_more_files_per_type(spark, tmp_path, monkeypatch):
+    def files_per_type(n_types: int) -> float:
+        types = [{"store_type": f"T{number}", "store_id": f"V{number}", "line_id": "39"} for number in range(n_types)]
+        lines = [till_line(store_id=typed["store_id"], sale_seq=seq) for typed in types for seq in range(20)]
+        folder = write_warehouse(tmp_path / str(n_types), pos_lines=lines, **SMALL_CHAIN | {"store_types": types})
+        return len(queries.sales_mart(spark, folder).inputFiles()) / n_types
+
+    monkeypatch.setattr(stored, "_BUCKET_ROWS", 50)
+    assert files_per_type(30) == files_per_type(3) == 2
