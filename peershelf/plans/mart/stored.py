@@ -1,13 +1,13 @@
 """The sales mart as a stored table: building it and merging late loads into it."""
 
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from math import isqrt
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peershelf.functions.calendar import in_periods
@@ -20,6 +20,7 @@ from peershelf.session import short_scans, together
 from peershelf.sources.bucketed import BucketedTable
 from peershelf.sources.scratch import Scratch
 from peershelf.sources.table import Scope
+from peershelf.tuning import limit, tasks_for
 
 # More buckets give a merge more tasks, but every partition more files. So a mart gets n buckets where its largest
 # period has n * n times this many till rows: 3 for a million, and 633 for a hundred billion.
@@ -27,6 +28,8 @@ _BUCKET_ROWS = 250_000
 # But files have to stay worth opening where many store types share those rows: on average, each stands for at least
 # this share of `_BUCKET_ROWS`. So their number grows no faster than the sales.
 _FILE_SHARE = 0.25
+# Each slice of a join is a branch of its plan, which has to stay small.
+_MOST_SLICES = 64
 # A mart has outgrown its buckets when a new one would get more than this many times as many.
 _OUTGROWN = 4
 
@@ -115,13 +118,16 @@ class StoredMart:
         for period in self.revisions if periods is None else set(periods):
             by_origin[self._before.get(period)].append(period)
         untouched = self.table.read({"period_start": by_origin.pop(None, [])}).withColumn("status", F.lit("unchanged"))
-        compared = (
-            mart.change_status(*(table.read_buckets({"period_start": own}) for table in (self.table, before)), measures)
-            if before.exists()
-            else self.table.read({"period_start": own}).withColumn("status", F.lit("inserted"))
-            for before, own in by_origin.items()
-        )
-        return reduce(DataFrame.union, compared, untouched)
+
+        def compare(before: BucketedTable, own: list[date]) -> DataFrame:
+            if not before.exists():
+                return self.table.read({"period_start": own}).withColumn("status", F.lit("inserted"))
+            n_slices = self._slices_for({str(period): self._ledger.get(str(period)) for period in own})
+            states = (table.read_buckets({"period_start": own}) for table in (self.table, before))
+            sliced = (rows.withColumn("slice", _slice(n_slices)) for rows in states)
+            return _join_slices(partial(mart.change_status, measures=measures), *sliced, n_slices)
+
+        return reduce(DataFrame.union, map(compare, by_origin, by_origin.values()), untouched)
 
     @property
     def _ledger(self) -> Ledger:
@@ -132,6 +138,11 @@ class StoredMart:
         n_folders = max(self.chain.types.select(*TYPE_LINE).distinct().count(), 1)
         return min(isqrt(most_rows // _BUCKET_ROWS), int(most_rows / (n_folders * _FILE_SHARE * _BUCKET_ROWS))) + 1
 
+    def _slices_for(self, loads: Ledger) -> int:
+        """Into how many sets of folders the periods of `loads` are cut, so that a bucket of one set fits a task."""
+        slice_rows = self.table.n_buckets * limit(self.chain.spark, "bucketRows")
+        return min(sum(_period_rows(loads)) // slice_rows + 1, _MOST_SLICES)
+
     def _apply(self, till_lines: DataFrame, headers: DataFrame, added: Ledger) -> None:
         """Merge rows that have the digests `added`."""
         if self.chain.selection.scope:
@@ -139,16 +150,25 @@ class StoredMart:
         touched = {"period_start": list(map(date.fromisoformat, added))}
         # Storing the days first is safe: should the job stop here, adding the same days again changes no mask.
         masks = mart.combine_days(self._days.read(touched).unionByName(mart.operating_days(headers)))
-        days = broadcast_if_few(self._days.replace(masks, touched))
+        stored_days = self._days.replace(masks, touched)
+        days = broadcast_if_few(stored_days)
 
-        sold = mart.receipt_items(mart.completed_sales(till_lines))
-        late = mart.assign_groups(sold, self.chain.items, self.chain.types)
-        rows = mart.with_sale_days(mart.add_late(self.table.read_buckets(touched), late), days)
         ledger = {period: dict(self._ledger.get(period, {})) for period in added}
         for period, loads in added.items():
             for load, digest in loads.items():
                 ledger[period][load] = list(map(sum, zip(digest, ledger[period].get(load, [0, 0]))))
-        self._publish(_finish(rows), touched, ledger)
+
+        spark, n_slices = self.chain.spark, self._slices_for(ledger)
+        sold = mart.receipt_items(mart.completed_sales(till_lines), tasks_for(spark, sum(_period_rows(added))))
+        late = mart.assign_groups(sold, self.chain.items, self.chain.types).select(*mart.MART_KEY, "qty", "amt")
+        late = late.withColumn("slice", _slice(n_slices))
+        held = self.table.read_buckets(touched).withColumn("slice", _slice(n_slices))
+        with Scratch(spark, "late") as scratch, short_scans(spark):
+            if n_slices > 1:
+                late = scratch.store(late.hint("rebalance", "slice"), "slice")
+            rows = _finish(mart.with_sale_days(_join_slices(mart.add_late, held, late, n_slices), days))
+            # A join with days that are too many to broadcast takes the rows out of their buckets.
+            self._publish(self.table.gather(rows) if days is stored_days else rows, touched, ledger)
 
     def _publish(self, rows: DataFrame, scope: Scope, ledger: Ledger) -> DataFrame:
         marks = {period: {"loads": loads, "revision": uuid4().hex} for period, loads in ledger.items()}
@@ -161,5 +181,17 @@ def _period_rows(loads: Ledger) -> list[int]:
     return [sum(n_rows for n_rows, _ in (digests or {}).values()) for digests in loads.values()]
 
 
+def _slice(n_slices: int) -> Column:
+    return F.pmod(F.hash(*PARTITIONS), F.lit(n_slices))
+
+
+def _join_slices(
+    join: Callable[[DataFrame, DataFrame], DataFrame], rows: DataFrame, other: DataFrame, n_slices: int
+) -> DataFrame:
+    """Join two marts `slice` by slice. Each reads only its own folders, and has a task of its own for each bucket."""
+    pairs = ([side.where(F.col("slice") == at).drop("slice") for side in (rows, other)] for at in range(n_slices))
+    return reduce(DataFrame.union, (join(*pair) for pair in pairs))
+
+
 def _finish(rows: DataFrame) -> DataFrame:
     return mart.with_daily_rates(rows).selectExpr(*mart.MART_COLUMNS)

@@ -45,14 +45,14 @@ class Scratch:
         self._folder = OwnFolder(spark, shared_folder(spark), label)
         _made_in_block.get([]).append(self)
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Compute `rows` once and read them back from Parquet.
 
         Besides cutting the lineage, this gives later steps column pruning and the true size on which Spark
         decides whether a broadcast is safe.
         """
         path = f"{self._folder.path}/rows-{uuid4().hex[:12]}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=partition_by or None)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def release(self) -> None:

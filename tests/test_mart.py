@@ -241,3 +241,18 @@ def test_a_chain_that_grows_by_store_types_gets_no_more_files_per_type(spark, tm
 
     monkeypatch.setattr(stored, "_BUCKET_ROWS", 50)
     assert files_per_type(30) == files_per_type(3) == 2
+
+
+@pytest.mark.parametrize("broadcast_rows", [500_000, 0])
+def test_a_large_mart_is_merged_in_more_tasks_than_it_has_buckets(spark, tiny_dir, tiny_sql, tmp_path, broadcast_rows):
+    session = spark.newSession()
+    session.conf.set("spark.peershelf.bucketRows", 8000)
+    session.conf.set("spark.peershelf.broadcastRows", broadcast_rows)
+    merged = queries.sales_mart_upsert(session, tiny_dir, output_dir=str(tmp_path))
+    assert_same_rows(merged, tiny_sql.table("sales_mart_upsert"))
+
+    table = StoredMart(Chain(session, tiny_dir), Outputs(session, str(tmp_path))).table
+    tasks = values(merged.where(f"period_start = DATE '{APRIL_16}'"), "spark_partition_id()", "status")
+    assert len({task for task, _ in tasks}) > table.n_buckets == 1
+    folders = [file.rpartition("/")[0] for file in table.read().inputFiles()]
+    assert len(folders) == len(set(folders))
