@@ -1,7 +1,9 @@
 """A run's main results as five plain Parquet folders, for tools that know nothing of this library."""
 
+from collections.abc import Iterator
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from peershelf.config import Rules, Schedule
@@ -15,6 +17,7 @@ from peershelf.session import together
 from peershelf.sources.publishing import Publication
 
 _STORE = ["table_name", *TYPE_LINE, "store_id"]
+_LISTS = "store_type string, line_id string, store_id string, keys array<string>"
 
 
 class Handover:
@@ -54,25 +57,35 @@ class Handover:
             published.swap()
 
     def keys(self) -> DataFrame:
-        """The table, store and remaining `key` of every row in the published files."""
+        """Per table and store, the remaining `keys` of all its rows in the published files, in one or more lists."""
+
+        def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                *store, key = batch.schema.names
+                lists = pa.table(batch).group_by(store, use_threads=False).aggregate([(key, "list")])
+                yield from lists.select([*store, f"{key}_list"]).rename_columns([*store, "keys"]).to_batches()
 
         def read(name: str, key: list[str]) -> DataFrame:
             rows = self.spark.read.parquet(self._paths[name].path)
-            as_text = ", ".join(f"string({column})" for column in key)
-            return rows.selectExpr(f"'{name}' AS table_name", *_STORE[1:], f"array({as_text}) AS key")
+            as_text = f"to_json(struct({', '.join(key)}))" if len(key) > 1 else f"string({key[0]})"
+            listed = rows.selectExpr(*_STORE[1:], f"{as_text} AS key").mapInArrow(list_keys, _LISTS)
+            return listed.selectExpr(f"'{name}' AS table_name", "*")
 
         return reduce(DataFrame.union, map(read, self._keys, self._keys.values()))
 
 
 def count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per table and store, its rows in two readings of `Handover.keys`, and the keys that came and went."""
+    """Per table and store, its rows in two readings of `Handover.keys`, and the keys that came and went.
+
+    A store has at most a key for each item or for each store of its type, so its keys are compared as two sets.
+    """
     both = before.selectExpr("*", "false AS later").union(after.selectExpr("*", "true"))
+    lists = {"old": "NOT later", "new": "later"}
+    counted = {"n_before": "old", "n_after": "new"}
+    counted |= {"n_added": "array_except(new, old)", "n_removed": "array_except(old, new)"}
     return (
-        both.groupBy(*_STORE, "key")
-        .agg(*named(n_before="count_if(NOT later)", n_after="count_if(later)"))
+        both.repartition(*_STORE)
         .groupBy(*_STORE)
-        .agg(
-            *named(n_before="sum(n_before)", n_after="sum(n_after)"),
-            *named(n_added="count_if(n_before = 0)", n_removed="count_if(n_after = 0)"),
-        )
+        .agg(*named(**{name: f"flatten(collect_list(keys) FILTER (WHERE {when}))" for name, when in lists.items()}))
+        .select(*_STORE, *named(**{name: f"bigint(size({keys}))" for name, keys in counted.items()}))
     )

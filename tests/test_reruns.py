@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyarrow.compute import field
 
-from peershelf.config import Schedule, Selection
+from peershelf.config import RULES, Schedule, Selection
 from peershelf.keys import STORE_LINE
 from peershelf.plans import flow
 from peershelf.plans.advice.queries import recommendation_list, starter_ranges, swap_report
@@ -172,3 +172,21 @@ def test_a_handover_keeps_the_columns_of_empty_tables_and_spares_working_tables(
     working.publish(spark.range(1).selectExpr(f"DATE '{APRIL_1}' AS period_start", "id"), "peer_list", [APRIL_1])
     with pytest.raises(ValueError, match="folder of its own"):
         queries.run_handover(spark, folder, output_dir=working.folder)
+
+
+def test_a_handover_compares_lists_of_keys_instead_of_shuffling_every_pair(spark, tmp_path):
+    def keys_of(run: str, first: int, last: int):
+        text = "string(nullif(id, 1))"
+        rows = spark.range(first, last, numPartitions=2).selectExpr(
+            *("'A1' AS store_type", "'39' AS line_id", "'V1' AS store_id", "1 AS rank"),
+            *(f"{text} AS {column}" for column in ("item_id", "peer_id", "subclass")),
+        )
+        for name in tables:
+            rows.write.parquet(str(tmp_path / run / name))
+        return handover.Handover(spark, str(tmp_path / run), Schedule(), RULES).keys()
+
+    tables = ["peer_list", "recommendation_list", "scoring_set", "swap_recommendations", "training_set"]
+    before, after = keys_of("before", 0, 500), keys_of("after", 1, 503)
+    assert before.count() <= 2 * len(tables)
+    counts = values(handover.count_changes(before, after), "table_name", "n_before", "n_after", "n_added", "n_removed")
+    assert counts == [(name, 500, 502, 3, 1) for name in tables]
