@@ -10,9 +10,9 @@ from peershelf.config import RULES, SCHEDULE, Rules, Schedule
 from peershelf.functions import named
 from peershelf.functions.calendar import period_before, period_of
 from peershelf.functions.stats import over
-from peershelf.keys import GROUP, STORE
+from peershelf.keys import GROUP, STORE, STORE_LINE
 from peershelf.operators import cleaning, mart, masterdata, profiles, stock, tfidf
-from peershelf.operators.joins import lookup
+from peershelf.operators.joins import lookup, match
 from peershelf.periods import period_holding
 from peershelf.plans.flow import Chain, Outputs, Sales
 from peershelf.sources.scratch import Scratch, materialize
@@ -130,14 +130,17 @@ def screen_outliers(
     """Append the till lines whose quantity would have been an outlier a half-month earlier to Parquet at `path`.
 
     `usual` comes from `usual_quantities`, or from the moments that `StoredMoments` keeps.
-    Nothing is ever updated here, so Spark's own file sink gives exactly-once output.
+    Nothing is ever updated here, so Spark's own file sink gives exactly-once output. The lines are shuffled once:
+    they get their store types along with the moments, and their long receipt id only when they are reported.
     """
     items = profiles.item_profiles(chain.items, chain.promotions, discount_first=rules.discount_first)
-    tagged = cleaning.with_promo(mart.assign_groups(mart.with_receipt(mart.completed_sales(lines)), items, chain.types))
+    sales = mart.completed_sales(lines).withColumn("period_start", F.expr(period_of("oper_date")))
+    tagged = cleaning.with_promo(lookup(sales, items, ["item_id"]))
     looking_back = tagged.withColumn("period_start", F.expr(period_before("period_start")))
+    typed = usual.join(chain.types, STORE_LINE, "left_semi")
+    judged = match(looking_back, typed, ["store_id", "line_id", "period_start", "promo"], nullable=["class_id"])
     return (
-        cleaning.join_moments(looking_back, usual)
-        .where(cleaning.beyond_fence("qty", rules))
+        mart.with_receipt(judged.where(cleaning.beyond_fence("qty", rules)).drop("period_start"))
         .selectExpr("oper_date", *mart.MART_KEY[1:], "promo", "qty", "qty_mean", "qty_sd")
         .writeStream.option("checkpointLocation", f"{path}/_checkpoint")
         .trigger(**trigger)

@@ -113,6 +113,21 @@ def test_lines_are_screened_against_the_half_month_before(spark, deliver, chain,
     assert values(spark.read.parquet(path), "qty", "qty_mean", "qty_sd") == [(5.0, 2.0, 1.0)] * 2
 
 
+def test_screened_lines_are_shuffled_once_and_without_their_receipt_id(spark, deliver, chain, tmp_path, capsys):
+    usual, path = jobs.usual_quantities(Sales(chain)), str(tmp_path / "unusual")
+    of_former_type = usual.replace("A1", "B1", "store_type")
+    arriving = deliver("pos_lines", [till_line(oper_date=APRIL_16, qty=5.0)])
+    query = jobs.screen_outliers(arriving, chain, usual.union(of_former_type), path)
+    query.awaitTermination()
+    query.explain()
+
+    steps = capsys.readouterr().out.partition("== Initial Plan ==")[0].splitlines()
+    first_join = next(at for at, step in enumerate(steps) if "Join" in step)
+    assert not any("receipt_id" in step for step in steps[first_join:])
+    assert sum("Join" in step and "Inner" in step and "store_id" in step for step in steps) == 1
+    assert values(spark.read.parquet(path), "store_type", "receipt_id") == [("A1", "V120210416011")]
+
+
 def test_sell_through_is_judged_on_the_running_totals(deliver, outputs):
     day = {"store_code": " 1", "item_id": "milk", "stock_date": date(2021, 5, 20)}
     selling_fast = deliver("stock_days", [{**day, "buy_qty": 1.0, "sold_qty": 2.0}])
