@@ -92,6 +92,8 @@ def test_more_sales_get_more_tasks_instead_of_larger_ones(spark, tmp_path, prepa
     lines = [till_line(store_id=store) for store in stores]
     folder = write_warehouse(tmp_path, pos_lines=lines, **SMALL_CHAIN | {"store_types": types})
     sales = preparation.open(session, folder)
+    # As in a large chain, only the catalog is small enough to broadcast.
+    sales.item_profiles = F.broadcast(sales.item_profiles)
     tally, colocated = sales.tally
 
     assert colocated
