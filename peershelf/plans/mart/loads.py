@@ -7,7 +7,7 @@ their checksum. Digests add up over files, so a load is the same however it is c
 from collections import defaultdict
 from collections.abc import Collection
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -39,7 +39,10 @@ class Deliveries:
         self._table = outputs.table("till_files", ())
 
     def parts(self, periods: Collection[date] | None = None, remember: bool = True) -> DataFrame:
-        """The parts of `periods` that the warehouse has now. Unless asked to `remember`, no other period is read."""
+        """The parts of `periods` that the warehouse has now.
+
+        Unless asked to `remember`, no other period is read, and the unknown files of a load are digested as one.
+        """
         found = []
         for feed in FEEDS:
             rows = self._chain.read_with_files(feed).where(in_periods("oper_date", None if remember else periods))
@@ -47,8 +50,8 @@ class Deliveries:
                 listed, known = self._chain.files(feed), self._table.read()
                 found.append(known.join(listed, FILE, "left_semi"))
                 rows = _of_files(rows, listed.join(known, FILE, "left_anti"))
-            found.append(describe_loads(feed, rows, *FILE))
-        parts = reduce(DataFrame.unionByName, found)
+            found.append(describe_loads(feed, rows, *(FILE if remember else ())))
+        parts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found)
         parts = self._table.replace(parts.hint("rebalance")) if remember else parts
         return self._chain.as_loaded(parts.where(in_periods("date(period)", periods)))
 

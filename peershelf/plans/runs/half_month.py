@@ -3,7 +3,7 @@
 import json
 import logging
 from dataclasses import asdict
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,20 +69,19 @@ class HalfMonthRun:
         read = self.outputs.read
         listed = read("recommendation_list", self.score)
         sources = {
-            "n_mart_rows": (read("sales_mart", self.train, self.score), "1"),
-            "train_threshold": (read("threshold_choice", self.train), "threshold"),
-            "score_threshold": (read("threshold_choice", self.score), "threshold"),
-            "n_training_rows": (read("training_set", self.train), "1"),
-            "n_models": (read("store_models", self.train), "1"),
-            "n_scored": (read("store_scores", self.score), "1"),
-            "n_swaps": (read("swaps", self.score), "1"),
-            "n_best": (listed.where("kind = 'keep'"), "1"),
+            "n_mart_rows": (read("sales_mart", self.train, self.score), "count(*)"),
+            "train_threshold": (read("threshold_choice", self.train), "max(threshold)"),
+            "score_threshold": (read("threshold_choice", self.score), "max(threshold)"),
+            "n_training_rows": (read("training_set", self.train), "count(*)"),
+            "n_models": (read("store_models", self.train), "count(*)"),
+            "n_scored": (read("store_scores", self.score), "count(*)"),
+            "n_swaps": (read("swaps", self.score), "count(*)"),
+            "n_best": (listed.where("kind = 'keep'"), "count(*)"),
         }
-        parts, figures = [], {}
-        for name, (rows, value) in sources.items():
-            parts.append(rows.selectExpr(*TYPE_LINE, f"'{name}' AS figure", f"{value} AS value"))
-            figures[name] = f"{'count' if name.startswith('n_') else 'max'}(value) FILTER (WHERE figure = '{name}')"
-        return reduce(DataFrame.union, parts).groupBy(*TYPE_LINE).agg(*named(**figures)).where("n_mart_rows > 0")
+        parts = (rows.groupBy(*TYPE_LINE).agg(*named(**{name: value})) for name, (rows, value) in sources.items())
+        stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        figures = {name: f"coalesce(max({name}), 0)" if name.startswith("n_") else f"max({name})" for name in sources}
+        return stacked.groupBy(*TYPE_LINE).agg(*named(**figures)).where("n_mart_rows > 0")
 
     def _record(self, finished: list[str]) -> None:
         self._progress.stage()

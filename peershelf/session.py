@@ -52,6 +52,12 @@ def short_scans(spark: SparkSession) -> AbstractContextManager[bool]:
     return recommended(spark, "spark.sql.files.maxPartitionBytes", "16m")
 
 
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[bool]:
+    """List folders in one task per core for the block: Spark's task per folder costs far more than the listing."""
+    n_cores = str(spark.sparkContext.defaultParallelism)
+    return recommended(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", n_cores)
+
+
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run actions that do not depend on each other at once, and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from peershelf.session import few_listing_tasks
 from peershelf.sources.files import Folder
 from peershelf.sources.publishing import Publication
 
@@ -52,7 +53,8 @@ class Table:
         paths = [re.sub(r"([{}\[\]*?\\])", r"\\\1", f"{self.path}/{name}") for name in self._folders(self.path, scope)]
         if not paths:
             return self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
-        return self.spark.read.load(paths, schema=schema, basePath=self.path, **self.storage).select(*schema.names)
+        with few_listing_tasks(self.spark):
+            return self.spark.read.load(paths, schema=schema, basePath=self.path, **self.storage).select(*schema.names)
 
     def replace(self, rows: DataFrame, scope: Scope | None = None, marks: Mapping | None = None) -> DataFrame:
         """Make `rows` the whole content of `scope`, and return them as written."""

@@ -230,3 +230,19 @@ def test_a_growing_table_is_read_over_several_connections():
     spark.read.load.return_value.first.side_effect = [(APRIL_1, APRIL_1), (1, 900)]
     source.read(spark, "oper_date", "sale_seq")
     assert spark.read.load.call_args.kwargs.items() >= {"partitionColumn": "sale_seq", "upperBound": "900"}.items()
+
+
+def test_more_folders_are_listed_by_no_more_tasks(spark, tmp_path):
+    context, table = spark.sparkContext, Table(spark, tmp_path / "t", ["k"])
+    n_folders, tracker = context.defaultParallelism + 40, context.statusTracker()
+    table.replace(spark.range(n_folders).selectExpr("string(id) AS k", "id AS v"))
+
+    def read_as_job_group():
+        context.setJobGroup("listing", "opening a table")
+        return table.read()
+
+    assert values(together(spark, read_as_job_group)[0], "v") == list(range(n_folders))
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < sum(tracker.getStageInfo(stage).numTasks for stage in stages) <= context.defaultParallelism
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism", None) is None
