@@ -40,25 +40,29 @@ def write_peer_list(peers: Peers, outputs: Outputs) -> DataFrame:
     return outputs.publish(peers.list_of(*peers.periods), "peer_list", peers.periods, gathered=True)
 
 
-def _rated_predictions(outputs: Outputs, period: date) -> DataFrame:
-    return prediction.with_carry_rates(outputs.read("item_predictions", period), outputs.read("item_idf", period))
+def _rated(predictions: DataFrame, outputs: Outputs, period: date) -> DataFrame:
+    return prediction.with_carry_rates(predictions, outputs.read("item_idf", period))
 
 
 def write_training_set(chain: Chain, outputs: Outputs, period: date, rules: Rules) -> DataFrame:
     """Write `labelled_set` and, without the stores that have a single label, `training_set`."""
-    sold = outputs.read("item_daily", next_period(period))
-    labelled = with_labels(chain, _rated_predictions(outputs, period), sold, [period], rules)
+    predictions, sold = outputs.read("item_predictions", period), outputs.read("item_daily", next_period(period))
+    labelled = with_labels(chain, _rated(predictions, outputs, period), sold, [period], rules)
     labelled = outputs.publish(labelled.selectExpr("period_start", *LABELLED_COLUMNS), "labelled_set", [period])
     training = with_names(chain, labels.trainable(labelled)).selectExpr("period_start", *TRAINING_COLUMNS)
     return outputs.publish(training, "training_set", [period])
 
 
 def write_scoring_set(chain: Chain, outputs: Outputs, period: date) -> DataFrame:
-    """Write `scoring_set`, and the counts behind its peer carry rate as `peer_counts` and `peer_carry_counts`."""
-    predictions = _rated_predictions(outputs, period)
-    tables = {
-        "scoring_set": with_names(chain, predictions).selectExpr("period_start", *SCORING_COLUMNS),
-        "peer_counts": predictions.selectExpr(*STORE, "threshold", "n_peers").distinct(),
-        "peer_carry_counts": predictions.selectExpr(*STORE_ITEM, "n_peers", "n_carrying"),
-    }
-    return outputs.publish_all(tables, [period])["scoring_set"]
+    """Write `scoring_set`, and the counts behind its peer carry rate as `peer_counts` and `peer_carry_counts`.
+
+    The counts need no rates, so they come straight from the stored predictions, which lie in the same folders.
+    """
+    predictions, publish = outputs.read("item_predictions", period), partial(outputs.publish, periods=[period])
+    rated = with_names(chain, _rated(predictions, outputs, period))
+    return together(
+        outputs.spark,
+        lambda: publish(rated.selectExpr("period_start", *SCORING_COLUMNS), "scoring_set"),
+        lambda: publish(predictions.select(*STORE, "threshold", "n_peers").distinct(), "peer_counts"),
+        lambda: publish(predictions.select(*STORE_ITEM, "n_peers", "n_carrying"), "peer_carry_counts", gathered=True),
+    )[0]

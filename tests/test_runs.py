@@ -14,9 +14,11 @@ from peershelf.plans.flow import Outputs, Peers
 from peershelf.plans.runs import half_month, queries
 from peershelf.plans.runs.backfill import Backfill
 from peershelf.plans.runs.half_month import HalfMonthRun
+from peershelf.plans.training.queries import scoring_set
 from peershelf.plans.training.tables import write_peer_list
 from peershelf.sources.schemas import SchemaError
-from tests.compare import assert_same_rows, values
+from peershelf.sources.table import Table
+from tests.compare import assert_same_rows, plan_of, values
 from tests.made_up import APRIL_1, APRIL_16, SMALL_CHAIN, till_line, write_warehouse
 
 
@@ -87,6 +89,21 @@ def test_the_tasks_that_list_peers_grow_in_number_with_the_pairs(spark, tiny_dir
     assert session.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
 
 
+def test_the_counts_of_peers_come_straight_from_the_stored_predictions(spark, tiny_dir, tmp_path, monkeypatch):
+    def recording(table, rows, path):
+        plans[table.path.rpartition("/")[2]] = plan_of(rows)
+        write(table, rows, path)
+
+    plans, write, outputs = {}, Table._write, Outputs(spark, str(tmp_path))
+    monkeypatch.setattr(Table, "_write", recording)
+    scoring_set(spark, tiny_dir, output_dir=outputs.folder)
+
+    assert "Join" not in plans["peer_counts"] and "Exchange" not in plans["peer_carry_counts"]
+    counts = outputs.read("peer_carry_counts")
+    assert counts.count() > 0
+    assert_same_rows(counts, outputs.read("item_predictions").select(counts.columns))
+
+
 def test_periods_follow_the_calendar():
     assert period_end(date(2024, 2, 16)) == date(2024, 2, 29)
     assert next_period(date(2021, 12, 16)) == date(2022, 1, 1)
