@@ -7,11 +7,15 @@ for missing text.
 from pyspark.sql import DataFrame, SparkSession
 
 from peershelf.functions import named
+from peershelf.operators.skew import fits_one_task
+from peershelf.session import recommended, short_scans
 from peershelf.sources.reports import CSV_OPTIONS
 from peershelf.sources.schemas import SCHEMAS
+from peershelf.sources.scratch import Scratch
 from peershelf.sources.table import Table
 from peershelf.sources.warehouse import tidy_text
 from peershelf.streaming.merge import BatchWriter, for_each_batch
+from peershelf.tuning import limit
 
 COLUMNS = SCHEMAS["pos_lines"]
 DATE_FORMAT = "yyyyMMdd"
@@ -76,10 +80,15 @@ class ExtractLoader:
         )
 
     def _store(self, rows: DataFrame, batch: BatchWriter) -> None:
-        rows.persist()
-        try:
-            usable = rows.where("status = 'loaded'").drop("status", "text")
-            batch.append(self.loaded, usable.hint("rebalance", "oper_date"))
-            batch.append(self.quarantine, rows.where("status != 'loaded'").hint("rebalance"))
-        finally:
-            rows.unpersist()
+        """Parse the text once, into Parquet, which takes a fraction of the room of cached or shuffled rows.
+
+        Only a small batch is gathered by day. In a large one, each task has enough rows for files of its own.
+        """
+        session = rows.sparkSession
+        with Scratch(self.spark, "parsed") as scratch, short_scans(session):
+            # A task sorts what it reads by day, and cannot read less than a row group.
+            with recommended(session, "spark.sql.files.maxRecordsPerFile", str(limit(session, "dealtRows"))):
+                parsed = scratch.store(rows)
+            usable = parsed.where("status = 'loaded'").drop("status", "text")
+            batch.append(self.loaded, usable.hint("rebalance", "oper_date") if fits_one_task(parsed) else usable)
+            batch.append(self.quarantine, parsed.where("status != 'loaded'").hint("rebalance"))

@@ -18,7 +18,7 @@ from peershelf.sources.schemas import SchemaError
 from peershelf.sources.scratch import Passes, Scratch, materialize, shared_folder, temporary_tables
 from peershelf.sources.table import Table
 from peershelf.sources.warehouse import Warehouse
-from tests.compare import csv_rows, values
+from tests.compare import csv_rows, plan_of, values
 from tests.made_up import APRIL_1
 
 
@@ -198,6 +198,23 @@ def test_extracts_are_typed_quarantined_and_loaded_once(spark, tmp_path):
     assert any('"vat":"ten"' in text for text in values(loader.quarantine.read(), "text"))
 
 
+def test_a_large_extract_is_loaded_without_a_shuffle_or_a_cache(tight_spark, tmp_path, monkeypatch):
+    # Made-up records, one for each day, of which the first lacks its quantity.
+    record = "V1,202104{:02d},01,7,007,{},150,.,10,0,1,01,N,2021-05-02 01:02:03"
+    records = [record.format(day, day - 1 or ".") for day in range(1, 6)]
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "days.csv").write_text("\n".join([",".join(COLUMNS), *records]))
+    loader, shared = ExtractLoader(tight_spark, tmp_path), Folder(tight_spark, shared_folder(tight_spark))
+    plans, write, scratch_before = [], loader.loaded._write, set(shared.names())
+    monkeypatch.setattr(loader.loaded, "_write", lambda rows, path: plans.append(plan_of(rows)) or write(rows, path))
+    loader.load(str(tmp_path / "landing"))
+
+    assert len(plans) == 1 and "Exchange" not in plans[0] and "InMemoryTableScan" not in plans[0]
+    assert values(loader.loaded.read(), "day(oper_date)", "qty") == [(2, 1.0), (3, 2.0), (4, 3.0), (5, 4.0)]
+    assert values(loader.quarantine.read(), "oper_date", "status") == [(APRIL_1, "bad_number")]
+    assert set(shared.names()) == scratch_before
+
+
 def test_an_import_casts_audits_and_refreshes(spark, tmp_path):
     live = spark.sql("SELECT 'a' AS ITEM_ID, 7 AS REGION_ID, 'b' AS COMPONENT_ID, 2.50 AS FACTOR, 0 AS extra")
     live.createTempView("live")
