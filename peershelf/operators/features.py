@@ -12,6 +12,7 @@ from peershelf.keys import STORE_LINE
 from peershelf.operators.joins import match
 from peershelf.operators.masterdata import PROMO_KINDS
 from peershelf.periods import next_period
+from peershelf.tuning import deal
 
 PROMO_FEATURES = [*PROMO_KINDS, *(f"{kind}_next" for kind in PROMO_KINDS)]
 MODEL_FEATURES = ("pred_qty", *PROMO_FEATURES)
@@ -57,26 +58,30 @@ def promo_indicators(items: DataFrame, calendar: DataFrame, train_period: date,
     )
 
 
-def build_frame(labelled: DataFrame, indicators: DataFrame, planner_labels: DataFrame, train_period: date) -> DataFrame:
+def build_frame(
+    labelled: DataFrame, indicators: DataFrame, planner_labels: DataFrame, train_period: date, n_tasks: int = 1
+) -> DataFrame:
     """Stack the labelled rows of `train_period` and of the test period, with all features and targets.
 
     Training rows must be complete. A store stays only if it has both labels on both sides, so that its model
     can be trained as well as judged.
     """
-    judged = planner_labels.groupBy("store_id", "item_id", "period_start").agg(
-        *named(**{label: f"max({label})" for label in PLANNER_LABELS})
-    )
+    key, greatest = ["store_id", "item_id", "period_start"], {label: f"max({label})" for label in PLANNER_LABELS}
+    judged = deal(planner_labels, *key, n_tasks=n_tasks).groupBy(*key).agg(*named(**greatest))
     complete = " AND ".join(f"{column} IS NOT NULL" for column in FRAME_COLUMNS)
     all_kinds = " AND ".join(
         f"bool_or(split = '{split}' AND label = {label}) {over(STORE_LINE)}"
         for split in ("train", "test")
         for label in (0, 1)
     )
-    return (
-        match(labelled, judged, ["store_id", "item_id", "period_start"], "left")
+    rows = (
+        match(deal(labelled, *key, n_tasks=n_tasks), judged, key, "left")
         .selectExpr("*", f"if(period_start = DATE '{train_period}', 'train', 'test') AS split")
         .join(indicators, ["item_id", "split"], "left")
         .where(f"split = 'test' OR ({complete})")
+    )
+    return (
+        deal(rows, *STORE_LINE, n_tasks=n_tasks)
         .selectExpr(*FRAME_COLUMNS, f"{all_kinds} AS usable")
         .where("usable")
         .drop("usable")

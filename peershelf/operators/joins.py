@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from peershelf.tuning import limit
+from peershelf.tuning import deal, limit
 
 
 def lookup(
@@ -25,12 +25,18 @@ def lookup(
 
 
 def match(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", nullable: Sequence[str] = ()
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    nullable: Sequence[str] = (),
+    n_tasks: int = 1,
 ) -> DataFrame:
-    """Join two tables that both grow with the data, by sorting and merging.
+    """Join two tables that both grow with the data, by sorting and merging. Large ones are dealt to `n_tasks` tasks.
 
     Spark's size estimates behind compressed files and Python steps are far too low to risk a broadcast on.
     """
+    left, right = (deal(side, *keys, n_tasks=n_tasks) for side in (left, right))
     return _join(left, right.hint("merge"), [*keys, *nullable], nullable, how)
 
 

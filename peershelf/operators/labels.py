@@ -8,30 +8,32 @@ from peershelf.functions.calendar import last_day_of, period_before
 from peershelf.functions.stats import over
 from peershelf.keys import GROUP, STORE, STORE_ITEM
 from peershelf.operators.joins import match
+from peershelf.tuning import deal
 
 
-def top_sellers(item_daily: DataFrame, top_share: float) -> DataFrame:
+def top_sellers(item_daily: DataFrame, top_share: float, n_tasks: int = 1) -> DataFrame:
     """Add `running_share` of the store's units, best seller first, and `label` 1 while it is within `top_share`.
 
     The item that crosses the limit gets 0. Where no share can be computed, the item is not held against the
     store and gets 1.
     """
     share = f"try_divide(sum(qty) {over(STORE, 'qty DESC, item_id')}, sum(qty) {over(STORE)})"
-    return item_daily.selectExpr("*", f"nvl2(sale_days, round({share}, 9), NULL) AS running_share").selectExpr(
+    sold = deal(item_daily, *STORE, n_tasks=n_tasks)
+    return sold.selectExpr("*", f"nvl2(sale_days, round({share}, 9), NULL) AS running_share").selectExpr(
         "*", f"if(running_share > {top_share}, 0, 1) AS label"
     )
 
 
-def with_outcome(rows: DataFrame, later: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
+def with_outcome(rows: DataFrame, later: DataFrame, *columns: str, how: str = "inner", n_tasks: int = 1) -> DataFrame:
     """Add `columns` from the row of `later` that has the same store and item one period on."""
     outcomes = later.withColumn("period_start", F.expr(period_before("period_start"))).selectExpr(*STORE_ITEM, *columns)
-    return match(rows, outcomes, STORE_ITEM, how)
+    return match(rows, outcomes, STORE_ITEM, how, n_tasks=n_tasks)
 
 
-def attach_labels(predictions: DataFrame, labels: DataFrame, stores: DataFrame) -> DataFrame:
+def attach_labels(predictions: DataFrame, labels: DataFrame, stores: DataFrame, n_tasks: int = 1) -> DataFrame:
     """Add the next period's `label` and `target_qty`, for items sold then in stores open beyond this period."""
     return (
-        with_outcome(predictions, labels, "label", "daily_qty AS target_qty")
+        with_outcome(predictions, labels, "label", "daily_qty AS target_qty", n_tasks=n_tasks)
         .join(stores.select("store_id", "close_date"), "store_id")
         .where(f"close_date IS NULL OR close_date > {last_day_of('period_start')}")
         .drop("close_date")

@@ -18,6 +18,7 @@ from peershelf.keys import GROUP, STORE, STORE_ITEM
 from peershelf.operators.joins import lookup
 from peershelf.operators.similarity import peer_cosine
 from peershelf.operators.tiles import BOTH_WAYS, Tile, Tiling, map_tiles, slabs
+from peershelf.tuning import deal, spread
 
 # What a tile knows about a store and item apart from the sums; carrying it along saves three joins.
 _FACTS = ["idf", "max_daily_qty", "real_tfidf", "real_qty"]
@@ -77,7 +78,7 @@ def sweep(vectors: DataFrame, rules: Rules, carried_only: bool = False, tiling:
     parts = map_tiles(vectors, peer_sums, ", ".join([_CELL_COLUMNS, *(f"{name} double" for name in sums)]), tiling)
     levels = ", ".join(f"{threshold}, weighted_{threshold}, similarity_{threshold}" for threshold in rules.thresholds)
     return _estimate(
-        _add_tiles(parts, sums).selectExpr(
+        _add_tiles(deal(parts, *STORE, n_tasks=tiling.n_sum_tasks), sums).selectExpr(
             *STORE_ITEM, *_FACTS, f"stack({len(rules.thresholds)}, {levels}) AS (threshold, weighted, similarity)"
         )
     )
@@ -141,7 +142,7 @@ def predict(vectors: DataFrame, rules: Rules, tiling: Tiling = BOTH_WAYS, summed
 
     columns = f"{_CELL_COLUMNS}, threshold int, weighted double, similarity double, n_carrying bigint, new_peers bigint"
     # A store gets one row per item and tile, and one shuffle by store serves both the sums and the window.
-    parts = map_tiles(vectors, peer_sums, columns, tiling).repartition(*STORE)
+    parts = spread(map_tiles(vectors, peer_sums, columns, tiling), *STORE, n_tasks=tiling.n_sum_tasks)
     sums = _add_tiles(parts, ["weighted", "similarity", "n_carrying", "new_peers"])
     return _estimate(sums.selectExpr("* EXCEPT (new_peers)", f"sum(new_peers) {over(STORE)} AS n_peers"))
 

@@ -200,7 +200,8 @@ class Side:
 class Tiling:
     """Each of the `stores` meets each of the `partners` with the same `keys` in exactly one tile.
 
-    With `unordered`, two blocks meet in one order only. The tiles are dealt to at least `n_tasks` tasks.
+    With `unordered`, two blocks meet in one order only. The tiles are dealt to at least `n_tasks` tasks, and their
+    sums per store and item to `n_sum_tasks`.
     """
 
     keys: Sequence[str] = tuple(GROUP)
@@ -208,6 +209,7 @@ class Tiling:
     partners: Side = Side()
     unordered: bool = False
     n_tasks: int = 1
+    n_sum_tasks: int = 1
 
 
 BOTH_WAYS, ONE_WAY = Tiling(), Tiling(unordered=True)

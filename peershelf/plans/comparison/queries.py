@@ -36,13 +36,18 @@ def model_frame(
     spark: SparkSession, data_dir: str, *, schedule: Schedule = SCHEDULE, rules: Rules = RULES
 ) -> DataFrame:
     """Complete training rows and test rows of the stores whose model can be both trained and judged."""
+    return _sized_frame(spark, data_dir, schedule, rules)[0]
+
+
+def _sized_frame(spark: SparkSession, data_dir: str, schedule: Schedule, rules: Rules) -> tuple[DataFrame, int]:
+    """The `model_frame`, and the number of tasks that its rows call for."""
     periods = [schedule.train_period, schedule.score_period]
     peers = Peers.open(spark, data_dir, periods, rules, outcomes=True)
     chain = peers.chain
-    planner_labels = chain.read("extra_labels")
-    labelled = with_labels(chain, peers.fresh_predictions, peers.sales.item_daily, periods, rules)
+    planner_labels, n_tasks = chain.read("extra_labels"), peers.n_tasks
+    labelled = with_labels(chain, peers.fresh_predictions, peers.sales.item_daily, periods, rules, n_tasks)
     indicators = promo_indicators(chain.items, chain.promotions, *periods)
-    return build_frame(with_names(chain, labelled), indicators, planner_labels, schedule.train_period)
+    return build_frame(with_names(chain, labelled), indicators, planner_labels, schedule.train_period, n_tasks), n_tasks
 
 
 def model_frame_profile(

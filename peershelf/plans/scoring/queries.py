@@ -29,7 +29,8 @@ def store_logit_fit(
 ) -> DataFrame:
     """Fit and store one model per store and line. The training rows' probabilities go to `training_fit`."""
     peers = Peers(Sales.open(spark, data_dir, [period, next_period(period)], rules, selection), [period])
-    labelled = flow.with_labels(peers.chain, peers.fresh_predictions, peers.sales.item_daily, [period], rules)
+    sold = peers.sales.item_daily
+    labelled = flow.with_labels(peers.chain, peers.fresh_predictions, sold, [period], rules, peers.n_tasks)
     examples = materialize(labelled.selectExpr(*_EXAMPLE), "examples")
     outputs = Outputs(spark, output_dir, selection)
     models = write_models(examples, outputs, period)

@@ -67,7 +67,8 @@ def top_share_labels(
 
 
 def _labelled(peers: Peers) -> DataFrame:
-    return with_labels(peers.chain, peers.fresh_predictions, peers.sales.item_daily, peers.periods, peers.rules)
+    sold = peers.sales.item_daily
+    return with_labels(peers.chain, peers.fresh_predictions, sold, peers.periods, peers.rules, peers.n_tasks)
 
 
 def labelled_set(

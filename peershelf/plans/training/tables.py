@@ -12,6 +12,7 @@ from peershelf.operators import labels, prediction
 from peershelf.periods import next_period
 from peershelf.plans.flow import ITEM_KEY, PREDICTED, Chain, Outputs, Peers, Sales, with_labels, with_names
 from peershelf.session import together
+from peershelf.tuning import tasks_for
 
 _NAMES = ["store_name", "class_name", "item_name"]
 _RATES = ["peer_carry_rate", "type_carry_rate"]
@@ -47,7 +48,8 @@ def _rated(predictions: DataFrame, outputs: Outputs, period: date) -> DataFrame:
 def write_training_set(chain: Chain, outputs: Outputs, period: date, rules: Rules) -> DataFrame:
     """Write `labelled_set` and, without the stores that have a single label, `training_set`."""
     predictions, sold = outputs.read("item_predictions", period), outputs.read("item_daily", next_period(period))
-    labelled = with_labels(chain, _rated(predictions, outputs, period), sold, [period], rules)
+    n_tasks = tasks_for(outputs.spark, predictions.count())
+    labelled = with_labels(chain, _rated(predictions, outputs, period), sold, [period], rules, n_tasks)
     labelled = outputs.publish(labelled.selectExpr("period_start", *LABELLED_COLUMNS), "labelled_set", [period])
     training = with_names(chain, labels.trainable(labelled)).selectExpr("period_start", *TRAINING_COLUMNS)
     return outputs.publish(training, "training_set", [period])

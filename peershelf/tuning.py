@@ -44,3 +44,13 @@ def spread(rows: DataFrame, *keys: str, n_tasks: int = 1) -> DataFrame:
     spark = rows.sparkSession
     planned = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return rows.repartition(max(spark.sparkContext.defaultParallelism, int(planned or 1), n_tasks), *keys)
+
+
+def deal(rows: DataFrame, *keys: str, n_tasks: int) -> DataFrame:
+    """Ahead of a join, window or aggregation by `keys`, `spread` rows that call for more tasks than there are cores.
+
+    Adaptive execution fills a task by compressed bytes, which take ten times the memory once sorted or hashed.
+    Fewer rows than that are left to it.
+    """
+    is_large = n_tasks > rows.sparkSession.sparkContext.defaultParallelism
+    return spread(rows, *keys, n_tasks=n_tasks) if is_large else rows
