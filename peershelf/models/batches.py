@@ -34,11 +34,16 @@ class Batch:
 
 
 def map_groups(
-    rows: DataFrame, keys: Sequence[str], kernel: Callable[[Batch], tuple[np.ndarray, dict]], columns: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    kernel: Callable[[Batch], tuple[np.ndarray, dict]],
+    columns: str,
+    n_tasks: int = 1,
 ) -> DataFrame:
     """Run `kernel` over groups that are each known to be small, with their rows in a reproducible order.
 
     It returns the position in the batch of each output row's group, and arrays for the declared `columns`.
+    The groups are dealt to at least `n_tasks` tasks.
     """
     schema = StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(columns)]).toNullable()
     arrow_schema = to_arrow_schema(schema)
@@ -50,5 +55,5 @@ def map_groups(
                 yield pa.record_batch({**{key: batch[key].take(group) for key in keys}, **found}, schema=arrow_schema)
 
     values = ", ".join(column for column in rows.columns if column not in keys)
-    packed = spread(rows, *keys).groupBy(*keys).agg(*named(members=f"sort_array(collect_list(struct({values})))"))
-    return packed.mapInArrow(run, schema)
+    members = named(members=f"sort_array(collect_list(struct({values})))")
+    return spread(rows, *keys, n_tasks=n_tasks).groupBy(*keys).agg(*members).mapInArrow(run, schema)

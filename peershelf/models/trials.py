@@ -19,11 +19,11 @@ class Trial(NamedTuple):
     target: str
 
 
-def score_test_rows(frame: DataFrame, trials: Mapping[str, Trial], keep: Sequence[str]) -> DataFrame:
+def score_test_rows(frame: DataFrame, trials: Mapping[str, Trial], keep: Sequence[str], n_tasks: int = 1) -> DataFrame:
     """The "test" rows with a column per trial: the probability by a model of the same store's "train" rows.
 
     `keep` names the columns that are handed through; the first one has to tell a store's rows apart. No model
-    sees a test label.
+    sees a test label. The stores are dealt to at least `n_tasks` tasks.
     """
 
     def run(batch: Batch) -> tuple[np.ndarray, dict]:
@@ -39,4 +39,4 @@ def score_test_rows(frame: DataFrame, trials: Mapping[str, Trial], keep: Sequenc
     rows = frame.selectExpr(*STORE_LINE, "split = 'test' AS is_test", *keep, *dict.fromkeys(inputs))
     types = dict(frame.dtypes)
     columns = [*(f"{name} {types[name]}" for name in keep), *(f"{name} double" for name in trials)]
-    return map_groups(rows, STORE_LINE, run, ", ".join(columns))
+    return map_groups(rows, STORE_LINE, run, ", ".join(columns), n_tasks)

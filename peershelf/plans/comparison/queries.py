@@ -113,7 +113,8 @@ def model_accuracy(
     spark: SparkSession, data_dir: str, *, schedule: Schedule = SCHEDULE, rules: Rules = RULES
 ) -> DataFrame:
     """Test accuracy and kinds of error of both forests and the logistic model, per store."""
-    scaled = standardise(model_frame(spark, data_dir, schedule=schedule, rules=rules), MODEL_FEATURES)
+    frame, n_tasks = _sized_frame(spark, data_dir, schedule, rules)
+    scaled = standardise(frame, MODEL_FEATURES)
     trials = {
         "forest": Trial(FOREST.score_batch, ["pred_qty"], "label"),
         "forest_promo": Trial(FOREST.score_batch, MODEL_FEATURES, "label"),
@@ -123,7 +124,7 @@ def model_accuracy(
         'forest', label, int(forest > 0.5),
         'forest_promo', label, int(forest_promo > 0.5),
         'ridge', label3, {logistic.predicted_class("ridge")}) AS (model, truth, predicted)"""
-    scores = score_test_rows(scaled, trials, ["item_id", "label", "label3"]).selectExpr("*", verdicts)
+    scores = score_test_rows(scaled, trials, ["item_id", "label", "label3"], n_tasks).selectExpr("*", verdicts)
     return accuracy(scores.where("predicted IS NOT NULL"), "truth", ["model"])
 
 

@@ -39,3 +39,17 @@ def test_the_model_frame_is_built_in_tasks_of_bounded_size(session, dealt_rows,
     assert_sized_by_rows(rows)
     assert max(values(rows.groupBy(F.spark_partition_id()).count(), "count")) <= 2 * dealt_rows
     assert_same_rows(rows, tiny_sql.table("model_frame"))
+
+
+MODELLING = [
+    "model_accuracy",
+]
+
+
+@pytest.mark.parametrize("name", MODELLING)
+def test_stores_are_modelled_in_as_many_tasks_as_their_rows_need(session, tiny_dir, name):
+    assert_sized_by_rows(QUERIES[name](session, tiny_dir))
+
+
+def test_the_number_of_tasks_changes_no_model(spark, session, tiny_dir):
+    assert_same_rows(*(QUERIES["model_accuracy"](each, tiny_dir) for each in (session, spark)))
