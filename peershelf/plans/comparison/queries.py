@@ -145,13 +145,14 @@ def model_comparison(
     into the folder `reports/model_comparison`, which a rerun replaces.
     """
     check_model(features, target, forest_target)
-    scaled = standardise(model_frame(spark, data_dir, schedule=schedule, rules=rules), features)
+    frame, n_tasks = _sized_frame(spark, data_dir, schedule, rules)
+    scaled = standardise(frame, features)
     trials = {
         "logit_probability": _ridge(features, target),
         "forest_probability": Trial(FOREST.score_batch, features, forest_target),
     }
     facts = ["store_name", "item_name", "pred_qty", "real_qty", *dict.fromkeys([forest_target, target])]
-    both = score_test_rows(scaled, trials, ["item_id", *facts]).where("logit_probability IS NOT NULL")
+    both = score_test_rows(scaled, trials, ["item_id", *facts], n_tasks).where("logit_probability IS NOT NULL")
     judged = both.selectExpr(
         *ITEM_KEY,
         *facts,

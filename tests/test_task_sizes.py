@@ -1,12 +1,14 @@
 """From the predictions to the models, more stores get more tasks instead of larger ones."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peershelf.plans.catalog import all_queries
+from peershelf.plans.comparison import queries as comparison
 from tests.compare import assert_same_rows, plan_of, values
 
 pytestmark = pytest.mark.usefixtures("shared_preparation")
@@ -53,3 +55,9 @@ def test_stores_are_modelled_in_as_many_tasks_as_their_rows_need(session, tiny_d
 
 def test_the_number_of_tasks_changes_no_model(spark, session, tiny_dir):
     assert_same_rows(*(QUERIES["model_accuracy"](each, tiny_dir) for each in (session, spark)))
+
+
+def test_the_models_are_compared_in_as_many_tasks_as_their_rows_need(session, tiny_dir, monkeypatch):
+    monkeypatch.setattr(comparison, "materialize", storing := Mock(wraps=comparison.materialize))
+    assert comparison.model_comparison(session, tiny_dir).count() > 0
+    assert_sized_by_rows(storing.call_args.args[0])
