@@ -17,9 +17,11 @@ class Forest:
     depth: int = 2
     seed: int = 123
 
-    def score_stores(self, frame: DataFrame, features: Sequence[str], target: str, keep: Sequence[str]) -> DataFrame:
+    def score_stores(
+        self, frame: DataFrame, features: Sequence[str], target: str, keep: Sequence[str], n_tasks: int = 1
+    ) -> DataFrame:
         """Train on each store's "train" rows and give its "test" rows a `probability` and the class `predicted`."""
-        scores = score_test_rows(frame, {"probability": Trial(self.score_batch, features, target)}, keep)
+        scores = score_test_rows(frame, {"probability": Trial(self.score_batch, features, target)}, keep, n_tasks)
         return scores.selectExpr("*", "int(probability > 0.5) AS predicted")
 
     def score_batch(self, x: np.ndarray, y: np.ndarray, is_test: np.ndarray, sizes: np.ndarray) -> np.ndarray:

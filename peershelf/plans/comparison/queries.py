@@ -97,8 +97,8 @@ def store_forest_promo_scores(
 ) -> DataFrame:
     """Test scores of a random forest per store, on the predicted quantity and current and coming promotions."""
     check_model(features, target)
-    frame = model_frame(spark, data_dir, schedule=schedule, rules=rules)
-    scores = FOREST.score_stores(frame, features, target, keep=["item_id", "pred_qty", target])
+    frame, n_tasks = _sized_frame(spark, data_dir, schedule, rules)
+    scores = FOREST.score_stores(frame, features, target, keep=["item_id", "pred_qty", target], n_tasks=n_tasks)
     return scores.selectExpr(*ITEM_KEY, "pred_qty", target, "probability", "predicted")
 
 
