@@ -46,6 +46,7 @@ def test_the_model_frame_is_built_in_tasks_of_bounded_size(session, dealt_rows,
 MODELLING = [
     "model_accuracy",
     "store_forest_promo_scores",
+    "store_forest_scores",
 ]
 
 
