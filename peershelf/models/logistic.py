@@ -25,9 +25,9 @@ MAX_STEPS = 200
 
 
 def fit_small_groups(
-    rows: DataFrame, keys: Sequence[str], terms: Mapping[str, str], target: str, penalty: float
+    rows: DataFrame, keys: Sequence[str], terms: Mapping[str, str], target: str, penalty: float, n_tasks: int = 1
 ) -> DataFrame:
-    """One model per group of bounded size that has both values of `target`.
+    """One model per group of bounded size that has both values of `target`, fitted in at least `n_tasks` tasks.
 
     Returns the keys, `n_rows`, `n_top` (rows with target 1), `intercept` and the weights.
     """
@@ -43,7 +43,7 @@ def fit_small_groups(
         return np.flatnonzero(mixed), counts | dict(zip(["intercept", *terms], coefficients.T))
 
     columns = ", ".join(["n_rows bigint", "n_top bigint", *(f"{name} double" for name in ["intercept", *terms])])
-    return map_groups(rows.selectExpr(*keys, *features, target), keys, fit, columns)
+    return map_groups(rows.selectExpr(*keys, *features, target), keys, fit, columns, n_tasks)
 
 
 def fit_large_groups(

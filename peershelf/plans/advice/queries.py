@@ -46,7 +46,7 @@ def recommendation_list(
     prepared = {"item_predictions": scoring.peers.predictions, "item_idf": scoring.peers.sales.rarity}
     models, _ = together(
         spark,
-        lambda: write_models(scoring.labelled, outputs, schedule.train_period),
+        lambda: write_models(scoring.labelled, outputs, schedule.train_period, scoring.peers.n_tasks),
         lambda: outputs.publish_all({name: of_period(rows, period) for name, rows in prepared.items()}, [period]),
     )
     scores = write_scores(scoring.unlabelled, models, outputs, schedule.score_period)

@@ -438,9 +438,10 @@ def with_labels(
     return labels.attach_labels(of_period(predictions, *periods), outcomes, chain.stores, n_tasks)
 
 
-def fit_store_models(labelled: DataFrame) -> DataFrame:
+def fit_store_models(labelled: DataFrame, n_tasks: int = 1) -> DataFrame:
     """The top-seller model of each store that has both labels."""
-    return logistic.fit_small_groups(labelled, [*GROUP, "store_id"], TOP_SELLER_TERMS, "label", TOP_SELLER_PENALTY)
+    keys = [*GROUP, "store_id"]
+    return logistic.fit_small_groups(labelled, keys, TOP_SELLER_TERMS, "label", TOP_SELLER_PENALTY, n_tasks)
 
 
 def apply_store_models(rows: DataFrame, models: DataFrame) -> DataFrame:
@@ -487,7 +488,7 @@ class Scoring:
     def outcomes(self) -> DataFrame:
         """The top-seller labels of the period after the scoring period."""
         sold = of_period(self.peers.sales.item_daily, next_period(self.schedule.score_period))
-        return labels.top_sellers(sold, self.rules.top_share)
+        return labels.top_sellers(sold, self.rules.top_share, self.peers.n_tasks)
 
     @cached_property
     def modelled_stores(self) -> DataFrame:
@@ -501,7 +502,8 @@ class Scoring:
 
     @cached_property
     def scored(self) -> "Shelves":
-        scores = materialize(apply_store_models(self.unlabelled, fit_store_models(self.labelled)), "scores")
+        models = fit_store_models(self.labelled, self.peers.n_tasks)
+        scores = materialize(apply_store_models(self.unlabelled, models), "scores")
         return Shelves(self.chain, scores, self.schedule, self.rules)
 
 

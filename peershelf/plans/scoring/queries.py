@@ -14,6 +14,7 @@ from peershelf.plans import flow
 from peershelf.plans.flow import ITEM_KEY, TOP_SELLER_TERMS, Outputs, Peers, Sales, Scoring
 from peershelf.plans.scoring.tables import write_models
 from peershelf.sources.scratch import materialize
+from peershelf.tuning import deal
 
 _EXAMPLE = [*STORE_ITEM, *TOP_SELLER_TERMS.values(), "label"]
 
@@ -49,7 +50,8 @@ def store_logit_scores(
 ) -> DataFrame:
     """Score every item of the scoring period with its store's stored model."""
     scoring = Scoring(spark, data_dir, schedule, rules, (*flow.PREPARATION_TABLES, "item_status"), selection=selection)
-    models = write_models(scoring.labelled, Outputs(spark, output_dir, selection), schedule.train_period)
+    outputs = Outputs(spark, output_dir, selection)
+    models = write_models(scoring.labelled, outputs, schedule.train_period, scoring.peers.n_tasks)
     values = ["pred_tfidf", "pred_qty", "carried", "real_qty", "probability", "predicted"]
     return (
         flow.with_names(scoring.chain, flow.apply_store_models(scoring.unlabelled, models))
@@ -63,7 +65,9 @@ def store_logit_accuracy(
 ) -> DataFrame:
     """How often each store's model was right about the top sellers of the half-month after the scoring period."""
     scoring = Scoring(spark, data_dir, schedule, rules, outcomes=True)
-    return accuracy(labels.with_outcome(scoring.scored.rows, scoring.outcomes, "label"), "label")
+    n_tasks = scoring.peers.n_tasks
+    judged = labels.with_outcome(scoring.scored.rows, scoring.outcomes, "label", n_tasks=n_tasks)
+    return accuracy(deal(judged, *STORE_LINE, n_tasks=n_tasks), "label")
 
 
 def pooled_logit_scores(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from peershelf.keys import STORE_ITEM
 from peershelf.plans.flow import PREDICTED, TOP_SELLER_TERMS, Outputs, apply_store_models, fit_store_models
 from peershelf.sources.schemas import SchemaError
+from peershelf.tuning import tasks_for
 
 MODEL_COLUMNS = {
     **dict.fromkeys(["store_type", "line_id", "store_id"], "string"),
@@ -16,9 +17,13 @@ MODEL_COLUMNS = {
 }
 
 
-def write_models(training: DataFrame, outputs: Outputs, period: date) -> DataFrame:
-    """Fit each store's model on the rows of `period`, and return `store_models` as read back."""
-    return outputs.publish(fit_store_models(training), "store_models", [period])
+def write_models(training: DataFrame, outputs: Outputs, period: date, n_tasks: int | None = None) -> DataFrame:
+    """Fit each store's model on the rows of `period`, and return `store_models` as read back.
+
+    Without `n_tasks` the rows are counted first, so they should be stored ones.
+    """
+    models = fit_store_models(training, n_tasks or tasks_for(outputs.spark, training.count()))
+    return outputs.publish(models, "store_models", [period])
 
 
 def read_models(outputs: Outputs, period: date) -> DataFrame:

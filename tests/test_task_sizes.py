@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peershelf.plans import flow
 from peershelf.plans.catalog import all_queries
 from peershelf.plans.comparison import queries as comparison
 from tests.compare import assert_same_rows, plan_of, values
@@ -63,3 +64,11 @@ def test_the_models_are_compared_in_as_many_tasks_as_their_rows_need(session, ti
     monkeypatch.setattr(comparison, "materialize", storing := Mock(wraps=comparison.materialize))
     assert comparison.model_comparison(session, tiny_dir).count() > 0
     assert_sized_by_rows(storing.call_args.args[0])
+
+
+def test_store_models_are_fitted_and_judged_in_sized_tasks(session, tiny_dir, tiny_sql, monkeypatch):
+    monkeypatch.setattr(flow, "apply_store_models", scoring := Mock(wraps=flow.apply_store_models))
+    rows = QUERIES["store_logit_accuracy"](session, tiny_dir)
+    assert_sized_by_rows(scoring.call_args.args[1])
+    assert_sized_by_rows(rows)
+    assert_same_rows(rows, tiny_sql.table("store_logit_accuracy"))
