@@ -80,8 +80,9 @@ def store_ridge_scores(
 ) -> DataFrame:
     """Test scores of a penalised logistic model per store, on standardised features."""
     check_model(features, target)
-    scaled = standardise(model_frame(spark, data_dir, schedule=schedule, rules=rules), features)
-    scores = score_test_rows(scaled, {"probability": _ridge(features, target)}, ["item_id", target])
+    frame, n_tasks = _sized_frame(spark, data_dir, schedule, rules)
+    scaled = standardise(frame, features)
+    scores = score_test_rows(scaled, {"probability": _ridge(features, target)}, ["item_id", target], n_tasks)
     predicted = f"{logistic.predicted_class('probability')} AS predicted"
     return scores.where("probability IS NOT NULL").selectExpr(*ITEM_KEY, target, "probability", predicted)
 

@@ -48,6 +48,7 @@ MODELLING = [
     "model_accuracy",
     "store_forest_promo_scores",
     "store_forest_scores",
+    "store_ridge_scores",
 ]
 
 
