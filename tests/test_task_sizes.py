@@ -49,6 +49,7 @@ MODELLING = [
     "store_forest_promo_scores",
     "store_forest_scores",
     "store_ridge_scores",
+    "model_frame_profile",
 ]
 
 
