@@ -51,13 +51,13 @@ def trainable(labelled: DataFrame) -> DataFrame:
     return labelled.withColumn("mixed", F.expr(mixed)).where("mixed").drop("mixed")
 
 
-def backtest(predictions: DataFrame, item_daily: DataFrame) -> DataFrame:
+def backtest(predictions: DataFrame, item_daily: DataFrame, n_tasks: int = 1) -> DataFrame:
     """Errors against the next period's daily sales, apart for carried and newly taken up items.
 
     `naive_rmse` is the error of assuming that a carried item goes on selling as it did.
     """
     return (
-        with_outcome(predictions, item_daily, "daily_qty AS next_qty", how="left")
+        with_outcome(predictions, item_daily, "daily_qty AS next_qty", how="left", n_tasks=n_tasks)
         .groupBy(*GROUP, "carried")
         .agg(
             *named(
@@ -71,13 +71,13 @@ def backtest(predictions: DataFrame, item_daily: DataFrame) -> DataFrame:
     )
 
 
-def follow_up(advice: DataFrame, labels: DataFrame) -> DataFrame:
+def follow_up(advice: DataFrame, labels: DataFrame, n_tasks: int = 1) -> DataFrame:
     """Per group and kind of advice, how many items were sold next period and how many became top sellers.
 
     `pred_qty` and `next_qty` total the predicted and the real daily units of the items for which both are known.
     """
     return (
-        with_outcome(advice, labels, "label", "daily_qty", how="left")
+        with_outcome(advice, labels, "label", "daily_qty", how="left", n_tasks=n_tasks)
         .groupBy(*GROUP, "kind")
         .agg(
             *named(

@@ -10,6 +10,7 @@ from peershelf.functions.text import store_of_code
 from peershelf.keys import TYPE_LINE
 from peershelf.operators.joins import match
 from peershelf.operators.skew import describe
+from peershelf.tuning import deal
 
 STOCK_KEY = ["store_id", "item_id"]
 QUANTITIES = ["buy_qty", "stock_qty", "sold_qty"]
@@ -42,11 +43,11 @@ def count_active(headers: DataFrame, types: DataFrame, period: date) -> DataFram
     return types.join(active, "store_id").groupBy(*TYPE_LINE).agg(*named(n_active="count(*)"))
 
 
-def carry_rates(scored: DataFrame, stock: DataFrame, active: DataFrame) -> DataFrame:
+def carry_rates(scored: DataFrame, stock: DataFrame, active: DataFrame, n_tasks: int = 1) -> DataFrame:
     """Per type, line and item, the scored stores that received or sold it, as a share of the active stores."""
-    handled = stock.where("buy_qty > 0 OR sold_qty > 0").select(*STOCK_KEY).distinct()
+    handled = deal(stock.where("buy_qty > 0 OR sold_qty > 0").select(*STOCK_KEY), *STOCK_KEY, n_tasks=n_tasks)
     return (
-        match(scored, handled, STOCK_KEY)
+        match(deal(scored, *STOCK_KEY, n_tasks=n_tasks), handled.distinct(), STOCK_KEY)
         .groupBy(*TYPE_LINE, "item_id")
         .agg(*named(n_stores="count(*)"))
         .join(active, TYPE_LINE)

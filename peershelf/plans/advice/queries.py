@@ -50,7 +50,8 @@ def recommendation_list(
         lambda: outputs.publish_all({name: of_period(rows, period) for name, rows in prepared.items()}, [period]),
     )
     scores = write_scores(scoring.unlabelled, models, outputs, schedule.score_period)
-    return write_advice(Shelves(scoring.chain, scores, schedule, rules), outputs).drop("period_start", "run")
+    shelves = Shelves(scoring.chain, scores, schedule, rules, scoring.peers.n_tasks)
+    return write_advice(shelves, outputs).drop("period_start", "run")
 
 
 def swap_report(
@@ -228,4 +229,4 @@ def recommendation_outcomes(
 ) -> DataFrame:
     """How the items to add and to keep really sold in the half-month after the scoring period."""
     scoring = Scoring(spark, data_dir, schedule, rules, ADVICE_TABLES, outcomes=True)
-    return labels.follow_up(scoring.scored.advice, scoring.outcomes).drop("period_start")
+    return labels.follow_up(scoring.scored.advice, scoring.outcomes, scoring.peers.n_tasks).drop("period_start")

@@ -40,7 +40,7 @@ from peershelf.session import short_scans, together
 from peershelf.sources.scratch import materialize, output_folder
 from peershelf.sources.table import Table
 from peershelf.sources.warehouse import Warehouse
-from peershelf.tuning import limit, spread, tasks_for
+from peershelf.tuning import deal, limit, spread, tasks_for
 
 MART_TABLES = ("pos_lines", "pos_headers", "store_types", "item_catalog")
 PREPARATION_TABLES = (*MART_TABLES, "store_history", "set_components", "promotions")
@@ -498,23 +498,27 @@ class Scoring:
     def scorable(self) -> "Shelves":
         """The shelves of the stores that can be given a model, for results that do not need its scores."""
         rows = self.unlabelled.join(self.modelled_stores, STORE_LINE, "left_semi")
-        return Shelves(self.chain, rows, self.schedule, self.rules)
+        return Shelves(self.chain, rows, self.schedule, self.rules, self.peers.n_tasks)
 
     @cached_property
     def scored(self) -> "Shelves":
         models = fit_store_models(self.labelled, self.peers.n_tasks)
         scores = materialize(apply_store_models(self.unlabelled, models), "scores")
-        return Shelves(self.chain, scores, self.schedule, self.rules)
+        return Shelves(self.chain, scores, self.schedule, self.rules, self.peers.n_tasks)
 
 
 class Shelves:
-    """Advice drawn from the `rows` of the scoring period. Candidates and best items need them scored."""
+    """Advice drawn from the `rows` of the scoring period. Candidates and best items need them scored.
 
-    def __init__(self, chain: Chain, rows: DataFrame, schedule: Schedule, rules: Rules):
+    Steps that sort all carried rows deal them to `n_tasks` tasks.
+    """
+
+    def __init__(self, chain: Chain, rows: DataFrame, schedule: Schedule, rules: Rules, n_tasks: int = 1):
         self.chain = chain
         self.rows = with_names(chain, rows)
         self.schedule = schedule
         self.rules = rules
+        self.n_tasks = n_tasks
 
     @cached_property
     def movements(self) -> DataFrame:
@@ -529,7 +533,7 @@ class Shelves:
     @cached_property
     def carry_rates(self) -> DataFrame:
         active = stock.count_active(self.chain.read("pos_headers"), self.chain.types, self.schedule.score_period)
-        return stock.carry_rates(self.rows, self.movements, active)
+        return stock.carry_rates(self.rows, self.movements, active, self.n_tasks)
 
     @cached_property
     def candidates(self) -> DataFrame:
@@ -538,7 +542,7 @@ class Shelves:
 
     @cached_property
     def weakest(self) -> DataFrame:
-        return recommend.rank_weakest(self.rows, self.chain.prices, self.rules)
+        return recommend.rank_weakest(deal(self.rows, *STORE, n_tasks=self.n_tasks), self.chain.prices, self.rules)
 
     @cached_property
     def swaps(self) -> DataFrame:
@@ -551,7 +555,7 @@ class Shelves:
 
     @cached_property
     def best(self) -> DataFrame:
-        return recommend.best_items(self.rows)
+        return recommend.best_items(deal(self.rows, *STORE, n_tasks=self.n_tasks))
 
     @cached_property
     def advice(self) -> DataFrame:

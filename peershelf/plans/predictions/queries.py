@@ -79,7 +79,7 @@ def prediction_backtest(
     """A period's predictions against what the stores really sold in the next one."""
     peers = Peers.open(spark, data_dir, [period], rules, outcomes=True)
     sold = of_period(peers.sales.item_daily, next_period(period))
-    return labels.backtest(peers.fresh_predictions, sold).drop("period_start")
+    return labels.backtest(peers.fresh_predictions, sold, peers.n_tasks).drop("period_start")
 
 
 def latent_demand_model(

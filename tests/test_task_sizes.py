@@ -74,3 +74,10 @@ def test_store_models_are_fitted_and_judged_in_sized_tasks(session, tiny_dir, ti
     assert_sized_by_rows(scoring.call_args.args[1])
     assert_sized_by_rows(rows)
     assert_same_rows(rows, tiny_sql.table("store_logit_accuracy"))
+
+
+def test_advice_is_drawn_and_followed_up_in_sized_tasks(session, tiny_dir, tiny_sql):
+    scoring = flow.Scoring(session, tiny_dir, tables=flow.ADVICE_TABLES, outcomes=True)
+    for rows in (scoring.scored.weakest, scoring.scored.best, scoring.outcomes):
+        assert_sized_by_rows(rows)
+    assert_same_rows(QUERIES["recommendation_outcomes"](session, tiny_dir), tiny_sql.table("recommendation_outcomes"))
