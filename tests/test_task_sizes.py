@@ -50,6 +50,7 @@ MODELLING = [
     "store_forest_scores",
     "store_ridge_scores",
     "model_frame_profile",
+    "standardised_features",
 ]
 
 
