@@ -8,6 +8,8 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from peershelf.tuning import limit
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -47,9 +49,26 @@ def recommended(spark: SparkSession, setting: str, value: str | None = None) ->
             spark.conf.unset(setting)
 
 
-def short_scans(spark: SparkSession) -> AbstractContextManager[bool]:
-    """Cut files into small splits for the block: Spark's usual 128 MB of Parquet are some 30 million till lines."""
-    return recommended(spark, "spark.sql.files.maxPartitionBytes", "16m")
+@contextmanager
+def short_scans(spark: SparkSession) -> Iterator[None]:
+    """Cut files into splits of at most `scanBytes` for the block, even if the session asks for larger ones.
+
+    Spark's usual 128 MB of Parquet are some 30 million till lines, and a task that feeds a wide shuffle holds all the
+    rows of its split in memory.
+    """
+    setting, most = "spark.sql.files.maxPartitionBytes", limit(spark, "scanBytes")
+    own = spark.conf.get(setting, None)
+    if own and spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(own) <= most:
+        yield
+        return
+    spark.conf.set(setting, most)
+    try:
+        yield
+    finally:
+        if own:
+            spark.conf.set(setting, own)
+        else:
+            spark.conf.unset(setting)
 
 
 def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[bool]:

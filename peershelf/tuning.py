@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 DEFAULTS = {
     # Input smaller than one scan partition needs no guard against skew.
     "taskBytes": 64 * 1024 * 1024,
+    # Most bytes of files that a task scans where it has to hold their rows.
+    "scanBytes": 16 * 1024 * 1024,
     # Most rows of one key that are sorted in one task.
     "taskRows": 2_000_000,
     # Rows that a task gets on average where a shuffle is sized by counting them.
