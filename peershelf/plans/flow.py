@@ -267,7 +267,9 @@ class Sales:
     @cached_property
     def frequencies(self) -> DataFrame:
         """`totals` with term frequencies. Everything later reads this instead of the till lines."""
-        return materialize(tfidf.term_frequencies(self.totals), "item_totals")
+        fresh = tfidf.term_frequencies(self.totals)
+        with short_scans(self.chain.spark):
+            return materialize(fresh, "item_totals")
 
     @cached_property
     def item_daily(self) -> DataFrame:

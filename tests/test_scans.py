@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from peershelf.plans.comparison import queries as comparison
 from peershelf.session import short_scans
 from peershelf.sources.scratch import Scratch
-from tests.compare import values
+from tests.compare import assert_same_rows, values
 
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 SHORT = str(16 * 1024 * 1024)
@@ -60,3 +60,9 @@ def test_till_lines_reach_the_forests_in_short_splits(session, splits_of, tiny_d
     session.conf.set("spark.peershelf.taskBytes", 0)
     assert comparison.store_forest_scores(session, tiny_dir).count() > 0
     assert splits_of("pos_lines") == {SHORT}
+
+
+def test_the_stored_tally_reaches_the_frame_profile_in_short_splits(session, splits_of, tiny_dir, tiny_sql):
+    session.conf.set("spark.peershelf.taskBytes", 0)
+    assert_same_rows(comparison.model_frame_profile(session, tiny_dir), tiny_sql.table("model_frame_profile"))
+    assert splits_of("colocate") == {SHORT}
