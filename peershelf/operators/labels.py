@@ -32,9 +32,12 @@ def with_outcome(rows: DataFrame, later: DataFrame, *columns: str, how: str = "i
 
 def attach_labels(predictions: DataFrame, labels: DataFrame, stores: DataFrame, n_tasks: int = 1) -> DataFrame:
     """Add the next period's `label` and `target_qty`, for items sold then in stores open beyond this period."""
+    labelled = with_outcome(predictions, labels, "label", "daily_qty AS target_qty", n_tasks=n_tasks)
+    # Stores that are too many to broadcast would impose their own number of partitions on the rows.
+    closings = deal(stores.select("store_id", "close_date"), "store_id", n_tasks=n_tasks)
     return (
-        with_outcome(predictions, labels, "label", "daily_qty AS target_qty", n_tasks=n_tasks)
-        .join(stores.select("store_id", "close_date"), "store_id")
+        deal(labelled, "store_id", n_tasks=n_tasks)
+        .join(closings, "store_id")
         .where(f"close_date IS NULL OR close_date > {last_day_of('period_start')}")
         .drop("close_date")
     )

@@ -1,12 +1,14 @@
 """From the predictions to the models, more stores get more tasks instead of larger ones."""
 
 import re
+from datetime import date
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peershelf.operators import labels
 from peershelf.plans import flow
 from peershelf.plans.catalog import all_queries
 from peershelf.plans.comparison import queries as comparison
@@ -82,3 +84,19 @@ def test_advice_is_drawn_and_followed_up_in_sized_tasks(session, tiny_dir, tiny_
     for rows in (scoring.scored.weakest, scoring.scored.best, scoring.outcomes):
         assert_sized_by_rows(rows)
     assert_same_rows(QUERIES["recommendation_outcomes"](session, tiny_dir), tiny_sql.table("recommendation_outcomes"))
+
+
+def test_labelled_rows_stay_in_sized_tasks_when_the_stores_are_too_many_to_broadcast(spark, frame):
+    session, n_tasks = spark.newSession(), 5 * max(spark.sparkContext.defaultParallelism, 8)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    ids = [f"V{number}" for number in range(10 * n_tasks)]
+    key = "store_id string, store_type string, line_id string, item_id string, period_start date"
+    predictions = frame(key, [(store, "A1", "39", "tea", date(2021, 4, 1)) for store in ids], session)
+    sold = [(store, "A1", "39", "tea", date(2021, 4, 16), 1, 2.0) for store in ids]
+    outcomes = frame(f"{key}, label int, daily_qty double", sold, session)
+    spells = [(ids[1], date(2021, 4, 15)), *((store, None) for store in ids[2:])]
+    stores = frame("store_id string, close_date date", spells, session).dropDuplicates(["store_id"])
+    rows = labels.attach_labels(predictions, outcomes, stores, n_tasks)
+
+    assert sorted(values(rows, "store_id")) == sorted(ids[2:])
+    assert max(values(rows.groupBy(F.spark_partition_id()).count(), "count")) <= 25
